@@ -1,0 +1,66 @@
+"""Between Arrow batches and NumPy, for the steps that are matrix arithmetic."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+T = TypeVar("T")
+
+_FAN_IN = 16
+_SUMMARY = "task int, summary binary"
+_CACHE_VALUES = 1 << 17
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix of doubles."""
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return np.asarray(whole.flatten(), np.float64).reshape(len(whole), -1)
+
+
+def as_arrays(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def row_chunks(rows: int, values_per_row: int) -> Iterator[slice]:
+    """Slices of ``rows`` whose intermediate results fit the processor's cache."""
+    step = max(1, _CACHE_VALUES // max(1, values_per_row))
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def reduce_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T]) -> T | None:
+    """Reduce a scan or checkpoint to one summary of fixed size, or None if it is empty.
+
+    Summaries are merged in a tree of tasks, so that no process receives more than a few, however many
+    partitions the table has.
+    """
+
+    def merged(summaries: Iterable[T]) -> T | None:
+        return reduce(lambda total, summary: summary if total is None else merge(total, summary), summaries, None)
+
+    def emit(total: T | None) -> Iterator[pa.RecordBatch]:
+        if total is not None:
+            task = pa.array([TaskContext.get().partitionId()], pa.int32())
+            yield pa.record_batch({"task": task, "summary": [cloudpickle.dumps(total)]})
+
+    def summarize_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from emit(merged(summarize(batch) for batch in batches if batch.num_rows))
+
+    def merge_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from emit(merged(pickle.loads(item.as_py()) for batch in batches for item in batch["summary"]))
+
+    tasks = df.rdd.getNumPartitions()
+    summaries = df.mapInArrow(summarize_task, _SUMMARY)
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        regrouped = summaries.repartitionById(tasks, F.col("task") % tasks).sortWithinPartitions("task")
+        summaries = regrouped.mapInArrow(merge_task, _SUMMARY)
+    return merged(pickle.loads(row.summary) for row in summaries.collect())

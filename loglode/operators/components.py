@@ -1,0 +1,92 @@
+"""Connected components by repeated local contraction.
+
+Each task merges the nodes that its own share of the edges connects. Nodes that different tasks put under
+different roots tie those roots together, which gives a much smaller graph, and so on until nothing is left to
+tie. Roots are picked by a hash that changes from level to level, so the graph shrinks by a constant factor
+whatever its shape or numbering (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
+Contractions", 2018).
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loglode.operators.joins import lookup
+from loglode.operators.snapshots import Snapshot, materialize, snapshot
+from loglode.session import EDGES_PER_TASK
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node_id`` named by a ``src_id`` or ``dst_id``, with its ``component_id`` and that component's ``size``.
+
+    A link with one null end only contributes its node.
+    """
+    edges = links.selectExpr("coalesce(src_id, dst_id) AS src", "coalesce(dst_id, src_id) AS dst").dropna()
+    nodes = materialize(label_components(edges))
+    sizes = nodes.groupBy("component_id").agg(F.count("*").alias("size"))
+    return lookup(nodes, sizes, "component_id").select("node_id", "component_id", "size")
+
+
+def label_components(edges: DataFrame) -> DataFrame:
+    """Each ``node_id`` of the undirected ``src``-``dst`` edges, with the smallest id it reaches as ``component_id``."""
+    limit = EDGES_PER_TASK.of(edges)
+    forest = snapshot(_contract(edges.select("src", "dst"), limit))
+    roots = _roots(forest, limit, level=1)
+    if forest.rows > limit:
+        roots = materialize(roots)
+        smallest = roots.groupBy("root").agg(F.min("node").alias("smallest"))
+        roots = lookup(roots, smallest, "root").select("node", "smallest")
+    return roots.toDF("node_id", "component_id")
+
+
+def _roots(edges: Snapshot, limit: int, level: int) -> DataFrame:
+    """One ``root`` per ``node``, the same for all nodes of a component."""
+    if edges.rows <= limit:
+        return _contract(edges.df.coalesce(1), limit)
+    # Bringing a node's edges together only speeds up the shrinking, so Spark is free to split those of a hub.
+    by_node = edges.df.union(edges.df.select("root", "node")).hint("rebalance", "node").sortWithinPartitions("node")
+    # A node has at most one row per contracted share, which bounds this window even for a hub.
+    favorite = F.min_by("root", F.xxhash64("root", F.lit(level))).over(Window.partitionBy("node"))
+    votes = materialize(_contract(by_node, limit, level).repartition("node").distinct().withColumn("parent", favorite))
+    ties = snapshot(votes.where("root != parent").selectExpr("root AS node", "parent AS root").distinct())
+    parents = votes.where("root = parent").select("node", "parent")
+    above = _roots(ties, limit, level + 1).withColumnRenamed("node", "parent")
+    return lookup(parents, above, "parent", "left").select("node", F.coalesce("root", "parent").alias("root"))
+
+
+def _contract(edges: DataFrame, limit: int, level: int = 0) -> DataFrame:
+    """Replace each share of about ``limit`` edges by one edge from each of its nodes to that node's root."""
+
+    def contract_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, size = [], 0
+        for batch in batches:
+            share.append(np.stack([column.to_numpy() for column in batch.columns]))
+            size += batch.num_rows
+            if size > limit:
+                yield _stars(np.hstack(share), level)
+                share, size = [], 0
+        if size:
+            yield _stars(np.hstack(share), level)
+
+    return edges.mapInArrow(contract_shares, "node long, root long")
+
+
+def _stars(ends: np.ndarray, level: int) -> pa.RecordBatch:
+    """Union-find over a 2-by-n array of edges. A group's root is its least node, by id or above level 0 by hash."""
+    codes, nodes = pd.factorize(ends.ravel())
+    order = np.argsort(pd.util.hash_array(nodes ^ level) if level else nodes)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    a, b = rank[codes].reshape(2, -1)
+    root = np.arange(len(order))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return pa.record_batch({"node": nodes[order], "root": nodes[order[root]]})

@@ -1,0 +1,140 @@
+"""Crowds: many distinct sites packed so tightly that all are neighbors of one another.
+
+The pairs in a crowd grow with the square of its size. A crowd is therefore summarized as a ball, and the
+triangle inequality settles most questions about it without a look at its members. Sites outside crowds, the
+*loose* ones, are thinly spread by definition, so any site has only a bounded number of them nearby.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.operators.components import label_components
+from loglode.operators.grid import SLACK
+from loglode.operators.joins import lookup, match
+from loglode.operators.neighborhood import Neighborhood, measure_pairs
+from loglode.operators.snapshots import Snapshot, snapshot, spread
+from loglode.session import CROWD_SITES
+
+
+@dataclass(frozen=True)
+class Crowds:
+    """All ``sites`` with a ``crowd_id`` (its smallest ``site_id``, null if loose), and one ball per crowd.
+
+    A ball looks like a site at the crowd's mean with the crowd's whole weight. Its members lie between
+    ``inner`` and ``outer`` from it. ``balls`` is None if there are no crowds.
+    """
+
+    hood: Neighborhood
+    sites: Snapshot
+    balls: Snapshot | None
+
+    @classmethod
+    def find(cls, hood: Neighborhood, min_sites: int = 1, diameter: float | None = None, fine: bool = False) -> "Crowds":
+        """Find the cubes of the given ``diameter``, by default the radius, that hold many sites.
+
+        ``fine`` cuts each further, the more the fuller it is. Smaller balls straddle a probe's radius less often,
+        which is what exact counting gains from.
+        """
+        sites, metric = hood.sites, hood.metric
+        none = cls(hood, sites.derive(sites.df.withColumn("crowd_id", F.lit(None).cast("long"))), None)
+        least = max(min_sites, CROWD_SITES.of(sites.df))
+        if metric.cube_diameter is None or hood.isolated or sites.rows < least:
+            return none
+        width = F.lit((diameter or hood.radius) / metric.cube_diameter / SLACK)
+
+        def cube(side: Column) -> Column:
+            return F.transform(metric.axes(F.col("coords")), lambda value: F.rint(value / side))
+
+        cubed = sites.df.withColumn("_cube", cube(width))
+        census = cubed.groupBy("_cube").agg(F.min("site_id").alias("crowd_id"), F.count("*").alias("_size"))
+        full = snapshot(census.where(F.col("_size") >= least))
+        if not full.rows:
+            return none
+        marked = lookup(cubed, full, "_cube", "left")
+        if fine:
+            cuts = F.greatest(F.pow("_size", 1 / (sites.dims + 1)) / 2, F.lit(1.0))
+            part = F.when(_crowded(), F.struct("crowd_id", cube(width / cuts).alias("cube")))
+            cut = marked.withColumn("_cube", part).drop("crowd_id")
+            parts = cut.where(F.col("_cube").isNotNull()).groupBy("_cube").agg(F.min("site_id").alias("crowd_id"))
+            marked = lookup(cut, parts, "_cube", "left")
+        stored = snapshot(marked.drop("_cube", "_size"))
+        return cls(hood, stored, _balls(hood, stored.df.where(_crowded())))
+
+    @property
+    def loose(self) -> Snapshot:
+        return self.sites.where(~_crowded())
+
+    @property
+    def members(self) -> Snapshot:
+        return self.sites.where(_crowded())
+
+    def neighbors(self, probes: DataFrame) -> DataFrame:
+        """As ``Neighborhood.pairs``, but a crowd wholly in reach is one row, fit for summing ``near_weight``.
+
+        That row holds the least value of each other column among the members.
+        """
+        hood, distance = self.hood, F.col("distance")
+        found = hood.pairs(probes, self.loose)
+        if self.balls is None:
+            return found
+        touched = hood.pairs(probes, self.balls, (hood.radius + self.balls.stats["outer"]) * SLACK)
+        inside = (distance + F.col("near_outer")) * SLACK <= hood.radius
+        straddling = touched.where(~inside & (distance <= (F.col("near_outer") + hood.radius) * SLACK))
+        one_by_one = measure_pairs(
+            straddling.select(*probes.columns, F.col("near_crowd_id").alias("_crowd")),
+            self.members.derive(self.members.df.withColumn("_crowd", F.col("crowd_id"))),
+            "_crowd",
+            hood.metric,
+            hood.radius,
+        )
+        return found.unionByName(touched.where(inside).select(*found.columns)).unionByName(one_by_one)
+
+    def links(self, radius: float) -> DataFrame:
+        """Enough ``src``-``dst`` edges between crowd ids to connect all crowds that have members within ``radius``.
+
+        Most are certain from the balls alone. Members are compared only for crowds that those certain edges
+        leave apart, and only the members that face the other crowd. There must be at least one crowd.
+        """
+        distance = F.col("distance")
+        adjacent = snapshot(
+            self.hood.pairs(self.balls.df, self.balls, (radius + 2 * self.balls.stats["outer"]) * SLACK)
+            .where(distance <= (F.col("outer") + F.col("near_outer") + radius) * SLACK)
+            .withColumn("certain", (distance + F.col("inner") + F.col("near_inner")) * SLACK <= radius)
+            .selectExpr("crowd_id AS src", "near_crowd_id AS dst", "certain", "near_coords AS center", "near_outer")
+        )
+        groups = snapshot(label_components(adjacent.df.where("certain OR src = dst")))
+        edges = groups.df.toDF("src", "dst")
+        doubtful = adjacent.df.where("NOT certain")
+        for end in ("src", "dst"):
+            doubtful = lookup(doubtful, groups.derive(groups.df.toDF(end, f"{end}_group")), end)
+        apart = snapshot(doubtful.where("src_group != dst_group"))
+        if not apart.rows:
+            return edges
+        to_center = self.hood.metric.distance(F.col("coords"), F.col("center"))
+        facing = snapshot(
+            match(self.members.df.selectExpr("crowd_id AS src", "coords"), apart, "src")
+            .where(to_center <= (F.col("near_outer") + radius) * SLACK)
+            .select("src", "dst", "coords", F.array_sort(F.array("src", "dst")).alias("_pair"))
+        )
+        lower, upper = spread(facing.df, "coords").where("src < dst"), facing.where(F.expr("src > dst"))
+        touching = measure_pairs(lower, upper, "_pair", self.hood.metric, radius)
+        return edges.union(touching.select("src", "dst").distinct())
+
+
+def _crowded() -> Column:
+    return F.col("crowd_id").isNotNull()
+
+
+def _balls(hood: Neighborhood, members: DataFrame) -> Snapshot:
+    center = F.array(*(F.expr(f"avg(coords[{dim}])") for dim in range(hood.sites.dims)))
+    least = [F.min(name).alias(name) for name in members.columns if name not in ("crowd_id", "coords", "weight")]
+    centers = snapshot(members.groupBy("crowd_id").agg(center.alias("coords"), F.sum("weight").alias("weight"), *least))
+    offset = hood.metric.distance(F.col("member"), F.col("coords"))
+    shells = (
+        lookup(members.selectExpr("crowd_id", "coords AS member"), centers, "crowd_id")
+        .groupBy("crowd_id")
+        .agg(F.min(offset).alias("inner"), F.max(offset).alias("outer"))
+    )
+    return snapshot(centers.df.join(shells, "crowd_id"), outer=F.max("outer"))

@@ -1,0 +1,258 @@
+"""Density clustering (DBSCAN; Ester, Kriegel, Sander and Xu, 1996) as joins and connected components.
+
+A point with at least ``min_pts`` points within ``eps``, itself included, is *core*. Clusters are the connected
+groups of neighboring core points, and a cluster's id is its smallest core id plus 1. Any other point joins the
+lowest cluster among its core neighbors as a *border* point, or is noise. Nothing depends on row order or on how
+the data is partitioned.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglode.functions.metrics import MetricChoice, resolve_metric
+from loglode.operators.components import label_components
+from loglode.operators.crowds import Crowds
+from loglode.operators.grid import SLACK
+from loglode.operators.joins import lookup
+from loglode.operators.neighborhood import Neighborhood
+from loglode.operators.neighbors import count_around
+from loglode.operators.sites import Sites, to_points
+from loglode.operators.snapshots import Snapshot, snapshot
+
+NOISE = 0
+NEW_CLUSTER = -1
+
+_SETTINGS_SCHEMA = "eps double, min_pts int, metric string, border_as_noise boolean"
+_POINTS_SCHEMA = "point_id long, coords array<double>, cluster_id long, is_core boolean"
+
+
+@dataclass(frozen=True)
+class DbscanSettings:
+    """``metric`` is a name, a function of two coords columns, or a ``Metric``."""
+
+    eps: float = 1e-4
+    min_pts: int = 3
+    metric: MetricChoice = "euclidean"
+    border_as_noise: bool = False
+
+    def __post_init__(self):
+        if not (0 < self.eps < math.inf and self.min_pts >= 1):
+            raise ValueError(f"eps and min_pts must be positive, not {self.eps} and {self.min_pts}.")
+        resolve_metric(self.metric, 1)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the settings in a new folder. A caller's own metric is code, and isn't stored."""
+        values = {**vars(self), "metric": self.metric if isinstance(self.metric, str) else ""}
+        spark.range(1, numPartitions=1).select(*(F.lit(v).alias(name) for name, v in values.items())).write.json(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, metric: MetricChoice | None = None) -> "DbscanSettings":
+        stored = spark.read.schema(_SETTINGS_SCHEMA).json(path).first().asDict()
+        if not (stored["metric"] or metric):
+            raise ValueError(f"The settings in {path} use a custom distance; pass it as `metric`.")
+        return cls(**{**stored, "metric": stored["metric"] or metric})
+
+
+@dataclass(frozen=True)
+class DbscanModel:
+    """The training points, their ``sites`` with ``cluster_id`` and ``is_core``, and the settings."""
+
+    training: DataFrame
+    sites: Sites
+    settings: DbscanSettings
+
+    @cached_property
+    def points(self) -> DataFrame:
+        """The training points with ``cluster_id``, ``is_core`` and ``role`` (core, border or noise)."""
+        verdicts = self.sites.derive(self.sites.df.select("coords", "cluster_id", "is_core"))
+        role = F.when(F.col("is_core"), "core").when(F.col("cluster_id") != NOISE, "border").otherwise("noise")
+        return to_points(self.training, verdicts).withColumn("role", role)
+
+    def clustered_points(self) -> DataFrame:
+        """The core and border points."""
+        return self.points.where(F.col("cluster_id") != NOISE)
+
+    def noise_points(self) -> DataFrame:
+        """The points outside every cluster, with their ``n_neighbors``."""
+        noise = self.sites.df.where(F.col("cluster_id") == NOISE)
+        return to_points(self.training, count_around(noise, self._crowds))
+
+    def with_neighbor_counts(self) -> DataFrame:
+        """All labelled points with their ``n_neighbors``."""
+        return to_points(self.points, count_around(self.sites.df, self._crowds))
+
+    def predict(self, probes: DataFrame, id_column: str = "probe_id") -> DataFrame:
+        """Add to new points their ``n_neighbors`` in the model, core or not, and the ``cluster_id`` they would get.
+
+        That is the first of: the lowest cluster with ``min_pts - 1`` of the neighbors; the lowest cluster with any;
+        ``NEW_CLUSTER`` if ``min_pts - 1`` of them are noise; ``NOISE``. For ``strict_cluster_id``, border points
+        count as noise and the second rule is skipped; a model with ``border_as_noise`` gives that answer in both.
+        """
+        places = Sites.of(probes, id_column)
+        if places.rows and self.sites.rows and places.dims != self.sites.dims:
+            raise ValueError(f"The model has {self.sites.dims} dimensions, but the new points have {places.dims}.")
+        needed = self.settings.min_pts - 1
+        cluster = F.nullif("near_cluster_id", F.lit(NOISE)).alias("cluster")
+        votes = (
+            self._crowds.neighbors(places.df.select("site_id", "coords"))
+            .groupBy("site_id", cluster)
+            .agg(F.expr("sum(near_weight) AS n"), F.expr("sum(if(near_is_core, near_weight, NULL)) AS n_core"))
+            .groupBy("site_id")
+            .agg(
+                F.expr("sum(n) AS n"),
+                F.expr("sum(n_core) AS n_core"),
+                F.expr("sum(if(cluster IS NULL, n, 0)) AS n_noise"),
+                F.expr("min(cluster) AS touched"),
+                F.expr(f"min(if(n >= {needed}, cluster, NULL)) AS joined"),
+                F.expr(f"min(if(n_core >= {needed}, cluster, NULL)) AS strictly_joined"),
+            )
+        )
+
+        def unclustered(n_noise: Column) -> Column:
+            return F.when(n_noise >= needed, NEW_CLUSTER).otherwise(NOISE)
+
+        strict = F.coalesce("strictly_joined", unclustered(F.zeroifnull("n") - F.zeroifnull("n_core")))
+        lenient = F.coalesce("joined", "touched", unclustered(F.zeroifnull("n_noise")))
+        verdicts = places.df.join(votes, "site_id", "left").select(
+            "coords",
+            F.zeroifnull("n").alias("n_neighbors"),
+            (strict if self.settings.border_as_noise else lenient).alias("cluster_id"),
+            strict.alias("strict_cluster_id"),
+        )
+        return to_points(probes, verdicts)
+
+    def save(self, path: str) -> None:
+        """Store the labelled points and then the settings in a new folder."""
+        self.points.select("point_id", "coords", "cluster_id", "is_core").write.parquet(f"{path}/points")
+        self.settings.save(self.training.sparkSession, f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, metric: MetricChoice | None = None) -> "DbscanModel":
+        """Read a stored model. ``metric`` is needed only if it was trained with one of the caller's own."""
+        settings = DbscanSettings.load(spark, f"{path}/settings", metric)
+        points = spark.read.schema(_POINTS_SCHEMA).parquet(f"{path}/points")
+        sites = Sites.of(points, cluster_id=F.min("cluster_id"), is_core=F.min("is_core"))
+        return cls(points.select("point_id", "coords"), sites, settings)
+
+    @cached_property
+    def _crowds(self) -> Crowds:
+        """Crowds of at least ``min_pts`` sites are all core and in one cluster, so one row can stand for each."""
+        hood = Neighborhood(self.sites, self.settings.eps, self.settings.metric)
+        return Crowds.find(hood, self.settings.min_pts, fine=True)
+
+
+def dbscan(points: DataFrame, settings: DbscanSettings, sites: Sites | None = None) -> DbscanModel:
+    """Cluster points with a unique, non-negative ``point_id`` and finite ``coords``.
+
+    A caller that already has the points' ``sites`` passes them, and then the points need no ``point_id``.
+    """
+    sites = sites or Sites.of(points)
+    rooted = root_sites(sites, settings)
+    cluster_id = F.coalesce(F.col("root") + 1, F.lit(NOISE)).alias("cluster_id")
+    return DbscanModel(points, sites.derive(rooted.select("site_id", "coords", "weight", cluster_id, "is_core")), settings)
+
+
+def approximate_dbscan(points: DataFrame, eps: float, min_pts: int, slack: float = 0.1) -> DataFrame:
+    """Euclidean DBSCAN in which points between ``eps`` and ``eps * (1 + slack)`` apart may or may not be neighbors.
+
+    Points are snapped to a lattice so fine that no distance changes by more than half the slack, and the
+    lattice is clustered exactly at the middle radius. However crowded a place is, it then holds a bounded
+    number of sites. Adds ``cluster_id`` and ``is_core``.
+    """
+    step = eps * slack / 2 / SLACK / F.sqrt(F.size("original"))
+    snapped = points.withColumnRenamed("coords", "original").withColumn(
+        "coords", F.transform("original", lambda value: F.rint(value / step) * step)
+    )
+    clustered = dbscan(snapped, DbscanSettings(eps * (1 + slack / 2), min_pts)).points
+    return clustered.drop("coords", "role").withColumnRenamed("original", "coords")
+
+
+def cluster_profiles(model: DbscanModel) -> DataFrame:
+    """Per cluster: its size, core points, ``centroid``, bounding box and Euclidean ``radius`` about the centroid."""
+    members, dims = model.sites.df.where(F.col("cluster_id") != NOISE), model.sites.dims
+
+    def per_dim(template: str) -> Column:
+        return F.array(*(F.expr(template.format(f"coords[{dim}]")) for dim in range(dims)))
+
+    shapes = snapshot(
+        members.groupBy("cluster_id").agg(
+            F.sum("weight").alias("n_points"),
+            F.sum(F.when(F.col("is_core"), F.col("weight"))).alias("n_core"),
+            per_dim("sum({} * weight) / sum(weight)").alias("centroid"),
+            per_dim("min({})").alias("lo"),
+            per_dim("max({})").alias("hi"),
+        )
+    )
+    offset = resolve_metric("euclidean", dims).distance(F.col("coords"), F.col("centroid"))
+    radii = lookup(members, shapes, "cluster_id").groupBy("cluster_id").agg(F.max(offset).alias("radius"))
+    return shapes.df.join(radii, "cluster_id")
+
+
+def root_sites(sites: Sites, settings: DbscanSettings) -> DataFrame:
+    """Each site with ``is_core`` and ``root``: the smallest core ``site_id`` of its cluster, null for noise.
+
+    When points are added to an earlier clustering, the sites that were core carry their old root as
+    ``known_root``. They stay core and connected, so they are neither counted nor searched around again.
+    """
+    hood = Neighborhood(sites, settings.eps, settings.metric)
+    if hood.isolated:
+        is_core = F.col("weight") >= settings.min_pts
+        return sites.df.withColumns({"is_core": is_core, "root": F.when(is_core, F.col("site_id"))})
+    crowds = Crowds.find(hood, settings.min_pts)
+    marked = _mark_cores(crowds, settings.min_pts)
+    roots = label_components(_core_edges(crowds, marked.where(F.col("is_core")))).toDF("node", "root")
+    rooted = snapshot(lookup(marked.df, roots, "node", "left"))
+    if settings.border_as_noise:
+        return rooted.df
+    cores = rooted.derive(rooted.df.where("is_core").select("coords", "root"))
+    borders = (
+        hood.pairs(rooted.df.where("NOT is_core AND has_company").select("site_id", "coords"), cores)
+        .groupBy("site_id")
+        .agg(F.min("near_root").alias("border_root"))
+    )
+    joined = rooted.df.join(borders, "site_id", "left")
+    return snapshot(joined.selectExpr("site_id", "coords", "weight", "is_core", "coalesce(root, border_root) AS root")).df
+
+
+def _mark_cores(crowds: Crowds, min_pts: int) -> Snapshot:
+    """Add ``is_core``, ``has_company`` and ``node``, the id under which a site enters the graph."""
+    sites = crowds.sites.df
+    if "known_root" not in sites.columns:
+        sites = sites.withColumn("known_root", F.lit(None).cast("long"))
+    surely_core = F.coalesce("crowd_id", "known_root").isNotNull()
+    targets = crowds.sites.derive(sites.select("coords", "weight"))
+    counts = (
+        crowds.hood.pairs(sites.where(~surely_core).select("site_id", "coords"), targets)
+        .groupBy("site_id")
+        .agg(F.sum("near_weight").alias("n"))
+    )
+    columns = {
+        "is_core": surely_core | (F.col("n") >= min_pts),
+        "has_company": F.col("n") > F.col("weight"),
+        "node": F.coalesce("crowd_id", "site_id"),
+    }
+    return snapshot(sites.join(counts, "site_id", "left").withColumns(columns).drop("n"))
+
+
+def _core_edges(crowds: Crowds, cores: Snapshot) -> DataFrame:
+    """Edges that connect the nodes of neighboring core sites. Only loose sites search, so the pairs stay linear."""
+    hood = crowds.hood
+    loose, fresh = F.col("crowd_id").isNull(), F.col("known_root").isNull()
+
+    def edges(probing: Column, probed: Column) -> DataFrame:
+        targets = cores.derive(cores.df.where(probed).select("node", "coords", probing.alias("probes_too")))
+        pairs = hood.pairs(cores.df.where(probing).select("node", "coords"), targets)
+        return pairs.where("node <= near_node OR NOT near_probes_too").selectExpr("node AS src", "near_node AS dst")
+
+    found = edges(loose & fresh, F.lit(True))
+    if crowds.balls is not None:
+        found = found.union(crowds.links(hood.radius))
+    if "known_root" in crowds.sites.df.columns:
+        found = found.union(cores.df.where(~fresh).select("node", "known_root"))
+        if crowds.balls is not None:
+            found = found.union(edges(loose & ~fresh, ~loose & fresh))
+    return found

@@ -1,0 +1,121 @@
+"""Comparing DBSCAN settings before settling on one."""
+
+from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.metrics import MetricChoice
+from loglode.operators.components import label_components
+from loglode.operators.crowds import Crowds
+from loglode.operators.nearest import core_distances
+from loglode.operators.neighborhood import Neighborhood
+from loglode.operators.sites import Sites
+from loglode.operators.snapshots import Snapshot, materialize, snapshot
+
+_MOST_SETTINGS = 63
+_QUANTILE_ACCURACY = 10_000
+
+
+def core_distance_quantiles(
+    points: DataFrame, min_pts: int, percents: Sequence[int], metric: MetricChoice = "euclidean"
+) -> DataFrame:
+    """For each ``percent``, the ``eps`` at which that share of all ``n_points`` would be core.
+
+    Every point's core distance is exact; the quantiles come from a mergeable sketch instead of a sort.
+    """
+    quantiles = F.percentile_approx("core_distance", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    return (
+        core_distances(points, min_pts, metric)
+        .agg(quantiles.alias("eps"), F.count("*").alias("n_points"))
+        .select(F.inline(F.arrays_zip(F.lit(list(percents)), "eps")).alias("percent", "eps"), "n_points")
+    )
+
+
+def sweep_settings(
+    points: DataFrame, radii: Sequence[float], minimums: Sequence[int], metric: MetricChoice = "euclidean"
+) -> DataFrame:
+    """Summarize the clustering for every pairing of an ``eps`` in ``radii`` with a ``min_pts`` in ``minimums``.
+
+    All settings share the same joins, run at the largest radius, and one search for components. A bit mask on
+    each site and each pair tells for which settings it is core or in reach.
+    """
+    settings = list(product(radii, minimums))
+    if not 0 < len(settings) <= _MOST_SETTINGS:
+        raise ValueError(f"A sweep takes 1 to {_MOST_SETTINGS} settings, not {len(settings)}.")
+    sites = Sites.of(points)
+    # Ids that leave room for one graph node per site and setting.
+    spaced_ids = sites.df.withColumn("site_id", F.monotonically_increasing_id() * len(settings))
+    hood = Neighborhood(sites.derive(materialize(spaced_ids)), max(radii), metric)
+    crowds = Crowds.find(hood, max(minimums), diameter=min(radii))
+    marked = _mark_cores(crowds, settings)
+
+    table = pa.table(dict(zip(("eps", "min_pts"), zip(*settings)), setting=range(len(settings))))
+    figures = [_cluster_figures(crowds, marked, settings), _role_figures(hood, marked, settings)]
+    report = reduce(lambda left, right: left.join(right, "setting", "left"), figures, points.sparkSession.createDataFrame(table))
+    counts = ("n_clusters", "n_core", "n_border", "n_noise", "largest_core")
+    return report.select("eps", "min_pts", *(F.zeroifnull(name).alias(name) for name in counts))
+
+
+def _mask(conditions: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions)))
+
+
+def _in_reach(settings: list[tuple[float, int]]) -> Column:
+    return _mask([f"distance <= {float(eps)!r}D" for eps, _ in settings])
+
+
+def _per_setting(df: DataFrame, settings: list[tuple[float, int]]) -> DataFrame:
+    return df.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
+
+
+def _mark_cores(crowds: Crowds, settings: list[tuple[float, int]]) -> Snapshot:
+    """Add each site's graph ``node`` and its ``core`` mask. Members of crowds are core in every setting."""
+    enough = [f"sum(if(distance <= {float(eps)!r}D, near_weight, 0)) >= {int(least)}" for eps, least in settings]
+    masks = crowds.hood.pairs(crowds.loose.df, crowds.sites).groupBy("site_id").agg(_mask(enough).alias("core"))
+    columns = {"core": F.coalesce("core", F.lit((1 << len(settings)) - 1)), "node": F.coalesce("crowd_id", "site_id")}
+    return snapshot(crowds.sites.df.join(masks, "site_id", "left").withColumns(columns))
+
+
+def _cluster_figures(crowds: Crowds, marked: Snapshot, settings: list[tuple[float, int]]) -> DataFrame:
+    cores = marked.where(F.col("core") != 0)
+    pairs = (
+        crowds.hood.pairs(cores.df.where("crowd_id IS NULL"), cores)
+        .where("node <= near_node OR near_crowd_id IS NOT NULL")
+        .select("node", "near_node", F.expr("core & near_core").bitwiseAND(_in_reach(settings)).alias("linked"))
+    )
+    if crowds.balls is not None:
+        for radius in {eps for eps, _ in settings}:
+            mask = sum(1 << bit for bit, (eps, _) in enumerate(settings) if eps == radius)
+            pairs = pairs.union(crowds.links(radius).withColumn("linked", F.lit(mask)))
+    edges = _per_setting(pairs, settings).where("getbit(linked, setting) = 1")
+    components = label_components(edges.selectExpr("node + setting AS src", "near_node + setting AS dst"))
+    weights = (
+        _per_setting(cores.df.groupBy("node", "core").agg(F.sum("weight").alias("weight")), settings)
+        .where("getbit(core, setting) = 1")
+        .selectExpr("node + setting AS node_id", "setting", "weight")
+    )
+    return (
+        components.join(weights, "node_id")
+        .groupBy("setting", "component_id")
+        .agg(F.sum("weight").alias("size"))
+        .groupBy("setting")
+        .agg(F.count("*").alias("n_clusters"), F.max("size").alias("largest_core"))
+    )
+
+
+def _role_figures(hood: Neighborhood, marked: Snapshot, settings: list[tuple[float, int]]) -> DataFrame:
+    beside_core = (
+        hood.pairs(marked.df.where(F.bit_count("core") < len(settings)), marked.where(F.col("core") != 0))
+        .groupBy("site_id")
+        .agg(F.bit_or(F.col("near_core").bitwiseAND(_in_reach(settings))).alias("beside_core"))
+    )
+    role = "CASE WHEN getbit(core, setting) = 1 THEN 'core' WHEN getbit(beside_core, setting) = 1 THEN 'border' ELSE 'noise' END"
+    return (
+        _per_setting(marked.df.join(beside_core, "site_id", "left"), settings)
+        .groupBy("setting")
+        .agg(*(F.expr(f"sum(if({role} = '{name}', weight, 0)) AS n_{name}") for name in ("core", "border", "noise")))
+    )

@@ -1,0 +1,62 @@
+"""The extent and spread of values: bounding boxes and equal-width histograms."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.arrays import is_finite_vector
+from loglode.functions.bins import Bins
+from loglode.operators.snapshots import snapshot
+
+BUCKETS = 16
+
+
+def bounding_box(rows: DataFrame, dims: int) -> DataFrame:
+    """Per ``dim``: ``lo`` and ``hi`` of the ``n_points`` rows with ``dims`` finite coords, and the ``n_rejected``."""
+    usable = F.when(is_finite_vector(F.col("coords"), dims), F.col("coords")).alias("coords")
+    sides = [F.expr(f"struct({dim} AS dim, min(coords[{dim}]) AS lo, max(coords[{dim}]) AS hi)") for dim in range(dims)]
+    counts = [F.count("coords").alias("n_points"), F.count_if(F.isnull("coords")).alias("n_rejected")]
+    box = rows.select(usable).agg(F.array(*sides).alias("sides"), *counts)
+    return box.where("n_points > 0").select(F.inline("sides"), "n_points", "n_rejected")
+
+
+def coordinate_histograms(points: DataFrame, dims: int, buckets: int = BUCKETS) -> DataFrame:
+    """The ``histogram`` of each ``dim``, all from the same two scans."""
+    box = bounding_box(points, dims).collect()
+    if not box:
+        raise ValueError("A histogram needs at least one point.")
+    return _count_bins(points, [(F.col("coords")[side.dim], _bins(side.lo, side.hi, buckets)) for side in box])
+
+
+def histogram(rows: DataFrame, column: str, buckets: int = BUCKETS) -> DataFrame:
+    """Count the non-null values in equal buckets from the least to the greatest: ``bucket``, ``lo``, ``hi``, ``n``.
+
+    A bucket holds its ``lo``, and the last its ``hi`` too. Empty buckets appear. Equal values give one bucket.
+    """
+    values = snapshot(rows.select(F.col(column).cast("double").alias("value")), lo=F.min("value"), hi=F.max("value"))
+    if values.stats["lo"] is None:
+        raise ValueError(f"A histogram of {column} needs at least one value.")
+    bins = _bins(values.stats["lo"], values.stats["hi"], buckets)
+    return _count_bins(values.df.where("value IS NOT NULL"), [(F.col("value"), bins)]).drop("dim")
+
+
+def _bins(lo: float, hi: float, buckets: int) -> Bins:
+    if buckets < 1 or not hi - lo < float("inf"):
+        raise ValueError(f"Can't divide the values from {lo} to {hi} into {buckets} buckets.")
+    return Bins(lo, hi, buckets if lo < hi else 1)
+
+
+def _count_bins(rows: DataFrame, axes: Sequence[tuple[Column, Bins]]) -> DataFrame:
+    indexes = F.posexplode(F.array(*(bins.index(value) for value, bins in axes))).alias("dim", "bucket")
+    counts = rows.select(indexes).groupBy("dim", "bucket").agg(F.count("*").alias("n"))
+    bucket = F.col("id")
+    edges = [
+        rows.sparkSession.range(bins.count, numPartitions=1).select(
+            F.lit(dim).alias("dim"), bucket.alias("bucket"), bins.edge(bucket).alias("lo"), bins.edge(bucket + 1).alias("hi")
+        )
+        for dim, (_, bins) in enumerate(axes)
+    ]
+    filled = reduce(DataFrame.union, edges).join(counts, ["dim", "bucket"], "left")
+    return filled.select("dim", F.col("bucket").cast("int"), "lo", "hi", F.zeroifnull("n").alias("n"))

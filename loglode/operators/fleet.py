@@ -1,0 +1,74 @@
+"""Reports on the files and hosts that logs come from."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loglode.operators.dbscan import NOISE
+from loglode.operators.joins import fill_missing_keys, lookup
+from loglode.operators.nearest import nearest_neighbors
+from loglode.operators.ordering import max_before
+from loglode.operators.snapshots import materialize, snapshot
+from loglode.operators.syslog import LogCalendar, dated_lines, long_lines
+from loglode.operators.tfidf import TfidfCorpus
+
+_STATUS_COUNTS = {"missing": "n_null", "short": "n_short", "ok": "n_good", "bad_header": "n_bad_header"}
+
+
+def file_quality(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+    """Per ``source_path``: its rows by status, its repeated texts, and its good lines that are out of order."""
+    by_status = [F.count_if(F.col("status") == status).alias(name) for status, name in _STATUS_COUNTS.items()]
+    counts = (
+        lines.withColumn("status", log_calendar.status(F.col("line")))
+        .groupBy("source_path")
+        .agg(F.count("*").alias("n_rows"), *by_status, (F.count("line") - F.count_distinct("line")).alias("n_repeats"))
+    )
+    times = materialize(dated_lines(long_lines(lines), log_calendar).select("source_path", "line_id", "epoch_s"))
+    late = (
+        max_before(times, ["source_path"], ["line_id"], "epoch_s", "latest")
+        .groupBy("source_path")
+        .agg(F.count_if(F.col("epoch_s") < F.col("latest")).alias("n_late"))
+    )
+    return fill_missing_keys(counts, late, "source_path", {"n_late": 0})
+
+
+def silent_hosts(archive: DataFrame, feed: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+    """Every host of the archive with its lines there and in the feed, and when it was last heard."""
+
+    def activity(lines: DataFrame, name: str) -> DataFrame:
+        by_host = dated_lines(lines, log_calendar).groupBy("host")
+        return by_host.agg(F.count("*").alias(f"n_{name}"), F.max("epoch_s").alias(f"last_{name}"))
+
+    return fill_missing_keys(activity(archive, "archive"), activity(feed, "feed"), "host", {"n_feed": 0}).select(
+        "host",
+        "n_archive",
+        "n_feed",
+        (F.col("n_feed") == 0).alias("silent"),
+        F.greatest("last_archive", "last_feed").alias("last_epoch_s"),
+    )
+
+
+def noise_by_host(clustered: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+    """Per host: its lines, how many of them density clustering left as noise, and its distinct clusters."""
+    cluster_id = F.col("cluster_id")
+    return (
+        dated_lines(clustered, log_calendar)
+        .groupBy("host")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(cluster_id == NOISE).alias("n_noise"),
+            F.count_distinct(F.when(cluster_id != NOISE, cluster_id)).alias("n_clusters"),
+        )
+        .withColumn("noise_share", F.col("n_noise") / F.col("n_lines"))
+    )
+
+
+def nearest_peers(corpus: TfidfCorpus, log_calendar: LogCalendar) -> DataFrame:
+    """Per host: the ``peer`` whose mean TF-IDF vector is nearest to its own, and the ``distance`` to it."""
+    profile = F.array(*(F.avg(F.col("counts")[bucket]) * idf for bucket, idf in enumerate(corpus.weights.idf)))
+    hosts = snapshot(
+        dated_lines(corpus.lines, log_calendar)
+        .groupBy("host")
+        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("point_id"), profile.alias("coords"))
+    )
+    names = hosts.derive(hosts.df.select(F.col("point_id").alias("neighbor_id"), F.col("host").alias("peer")))
+    return lookup(nearest_neighbors(hosts.df), names, "neighbor_id", "left").select("host", "n_lines", "peer", "distance")

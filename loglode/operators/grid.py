@@ -1,0 +1,89 @@
+"""Grids that turn "close in space" into "equal in a join key"."""
+
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.metrics import Metric, MetricChoice, resolve_metric
+from loglode.operators.sites import Sites
+
+# Searches reach this much farther than they must, so that no pair is lost to floating-point error.
+SLACK = 1 + 1e-6
+
+GRID_AXES = 3
+
+
+class Axis(NamedTuple):
+    """One of a metric's axes, with the interval that holds all sites but the outermost."""
+
+    index: int
+    lo: float
+    hi: float
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Cubic cells along some of a metric's axes. Grids with different ``layer`` values share no cell.
+
+    ``shift`` moves the cell walls off zero and other plain numbers, where data tends to gather.
+    """
+
+    metric: Metric
+    axes: tuple[int, ...]
+    width: Column
+    layer: Column | int = 0
+    shift: float = 0.382
+
+    def own_cell(self, df: DataFrame, name: str = "_cell") -> DataFrame:
+        """Add the key of the cell that holds each row's ``coords``."""
+        steps = [self._step(F.col("_axes")[axis]) for axis in self.axes]
+        return self._with_axes(df).select(*df.columns, F.xxhash64(F.lit(self.layer), *steps).alias(name))
+
+    def cells_within(self, df: DataFrame, radius: Column) -> DataFrame:
+        """Repeat each row for every ``_cell`` that can hold a point within ``radius`` of its ``coords``."""
+        reach = self.metric.reach(radius) * SLACK
+        rows = self._with_axes(df)
+        for axis in self.axes:
+            value = F.col("_axes")[axis]
+            steps = F.sequence(self._step(value - reach), self._step(value + reach))
+            rows = rows.select("*", F.explode_outer(steps).alias(f"_step{axis}"))
+        cell = F.xxhash64(F.lit(self.layer), *(f"_step{axis}" for axis in self.axes))
+        return rows.select(*df.columns, cell.alias("_cell"))
+
+    def _with_axes(self, df: DataFrame) -> DataFrame:
+        return df.select("*", self.metric.axes(F.col("coords")).alias("_axes"))
+
+    def _step(self, value: Column) -> Column:
+        return F.floor(value / self.width + self.shift)
+
+
+def metric_with_axes(choice: MetricChoice, sites: Sites) -> Metric:
+    """Resolve a metric. One without axes gets the distances to a few outlying sites as its axes.
+
+    By the triangle inequality, two points differ in their distance to a pivot by no more than their own distance.
+    """
+    metric = resolve_metric(choice, sites.dims)
+    if metric.axes is not None:
+        return metric
+    extremes = [F.min_by("coords", F.col("coords")[dim]) for dim in range(min(sites.dims, GRID_AXES))]
+    pivots = [F.lit(pivot).cast("array<double>") for pivot in sites.df.agg(*extremes).first()]
+    return replace(
+        metric, axes=lambda coords: F.array(*(metric.distance(coords, pivot) for pivot in pivots)), cube_diameter=None
+    )
+
+
+def measure_axes(sites: Sites, metric: Metric) -> list[Axis]:
+    """The metric's axes, the one along which the sites spread most first."""
+    values = sites.df.select(F.posexplode(metric.axes(F.col("coords"))).alias("axis", "value"))
+    spans = values.groupBy("axis").agg(F.percentile_approx("value", [0.02, 0.98], 200).alias("span")).collect()
+    axes = [Axis(row.axis, *row.span) for row in spans] or [Axis(0, 0.0, 0.0)]
+    return sorted(axes, key=lambda axis: (axis.lo - axis.hi, axis.index))
+
+
+def widest_axes(sites: Sites, metric: Metric) -> tuple[int, ...]:
+    """The indexes of up to ``GRID_AXES`` axes that tell the sites apart best."""
+    if sites.dims <= GRID_AXES:
+        return tuple(range(sites.dims))
+    return tuple(axis.index for axis in measure_axes(sites, metric)[:GRID_AXES])

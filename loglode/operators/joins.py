@@ -1,0 +1,72 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.session import BROADCAST_BYTES, KEY_SLICE_ROWS, PAIR_SLICE_ROWS
+
+SALTS = ["_left_slice", "_right_slice"]
+
+# A list of this many hot keys takes a few megabytes and can always be broadcast.
+_HOT_KEYS = 100_000
+
+
+def lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table that holds each key once. ``how`` is inner, left, left_semi or left_anti.
+
+    The table is broadcast if its measured size allows; otherwise the rows of hot keys are salted.
+    """
+    measured = table if isinstance(table, Snapshot) else snapshot(table)
+    return _join(rows, measured, on, how, KEY_SLICE_ROWS.of(rows))
+
+
+def match(left: DataFrame, right: Snapshot, on: str) -> DataFrame:
+    """Inner join in which both sides repeat keys. Work grows with their product, so slices are kept small."""
+    return _join(left, right, on, "inner", PAIR_SLICE_ROWS.of(left))
+
+
+def salt_hot_keys(left: DataFrame, right: DataFrame, on: str, slice_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Add the ``SALTS`` columns, so that a group of key and salts holds about ``slice_rows`` rows of each side.
+
+    Each side of a hot key is cut into slices, and every left slice meets every right slice once. A row's slice
+    is a hash of its values, so a task that is run again makes the same choice.
+    """
+    key = F.xxhash64(on).alias("_key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    sizes = [F.count_if("is_left"), F.count_if(~F.col("is_left"))]
+    slices = [F.ceil(size / slice_rows).alias(salt) for size, salt in zip(sizes, SALTS)]
+    hot = snapshot(sides.groupBy("_key").agg(*slices).where(F.greatest(*SALTS) > 1))
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        if not hot.rows:
+            return side.withColumns(dict.fromkeys(SALTS, F.lit(0)))
+        if hot.rows <= _HOT_KEYS:
+            marked = side.select("*", key).join(F.broadcast(hot.df), "_key", "left")
+        else:
+            marked = _join(side.select("*", key), hot, "_key", "left", slice_rows * 100)
+        return marked.select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.greatest(own, F.lit(1))).alias(own),
+            F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other),
+        )
+
+    return salted(left, *SALTS), salted(right, *reversed(SALTS))
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose key occurs in ``keys``, each once however often its key does."""
+    return lookup(rows, keys.select(on).dropna().distinct(), on, "left_semi")
+
+
+def fill_missing_keys(keys: DataFrame, values: DataFrame, on: str, defaults: dict[str, object]) -> DataFrame:
+    """Every row of ``keys`` with its one row of ``values``, or with ``defaults`` where there is none."""
+    filled = {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
+    return lookup(keys, values, on, "left").withColumns(filled)
+
+
+def _join(left: DataFrame, right: Snapshot, on: str, how: str, slice_rows: int) -> DataFrame:
+    if right.size <= BROADCAST_BYTES.of(left):
+        return left.join(F.broadcast(right.df), on, how)
+    salted_left, salted_right = salt_hot_keys(left, right.df, on, slice_rows)
+    return salted_left.join(salted_right.hint("merge"), [on, *SALTS], how).drop(*SALTS)

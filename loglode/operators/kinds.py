@@ -1,0 +1,81 @@
+"""Reports by kind of message: the words that remain of a message without its numbers and identifiers."""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loglode.functions.text import message_fields, message_kind, with_letters
+from loglode.operators.joins import lookup
+from loglode.operators.labels import shared_fields
+from loglode.operators.snapshots import materialize, snapshot
+from loglode.operators.syslog import LogCalendar, dated_lines, window_start, with_header
+
+# A frequent-items sketch that tracks n items miscounts none by more than this many n-ths of all rows.
+_SKETCH_ERROR = 3.5
+
+
+def with_kind(lines: DataFrame) -> DataFrame:
+    """Add each line's ``kind``."""
+    return lines.withColumn("kind", message_kind(F.col("line")))
+
+
+def summarize_kinds(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+    """Per kind: its lines, the first of them, and the hosts and time span of those with a valid header."""
+    return (
+        with_kind(with_header(lines, log_calendar))
+        .groupBy("kind")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("line_id").alias("first_line_id"),
+            F.count_distinct("host").alias("n_hosts"),
+            F.min("epoch_s").alias("first_epoch_s"),
+            F.max("epoch_s").alias("last_epoch_s"),
+        )
+    )
+
+
+def find_bursts(lines: DataFrame, log_calendar: LogCalendar, min_lines: int = 5, factor: int = 10) -> DataFrame:
+    """The hours in which a kind has at least ``min_lines`` lines and ``factor`` times its ``usual`` number.
+
+    The usual number is the kind's mean over all hours in which anything was logged. All headers fall in one
+    year, which bounds both the set of hours and the window over one kind.
+    """
+    hourly = snapshot(
+        with_kind(dated_lines(lines, log_calendar))
+        .groupBy("kind", window_start(3600).alias("hour_s"))
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("host").alias("n_hosts")),
+        hours=F.size(F.collect_set("hour_s")),
+    )
+    hours, n_lines, total = hourly.stats["hours"], F.col("n_lines"), F.col("total")
+    return (
+        hourly.df.withColumn("total", F.sum(n_lines).over(Window.partitionBy("kind")))
+        .where((n_lines >= min_lines) & (n_lines * hours >= total * factor))
+        .select(*hourly.df.columns, (total / hours).alias("usual"))
+    )
+
+
+def frequent_kinds(lines: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
+    """The kinds with at least ``min_share`` of all lines, from one pass with a sketch of fixed size.
+
+    No such kind is missed and none below ``min_share - tolerance`` is reported. ``n_lines`` is off by at most
+    ``tolerance`` times the exact ``n_total``.
+    """
+    cut = min_share - tolerance / 2
+    most_kinds = math.ceil(1 / cut)
+    tracked = max(most_kinds, math.ceil(2 * _SKETCH_ERROR / tolerance))
+    return (
+        with_kind(lines)
+        .agg(F.expr(f"approx_top_k(kind, {most_kinds}, {tracked})").alias("top"), F.count("*").alias("n_total"))
+        .select(F.inline("top").alias("kind", "n_lines"), "n_total")
+        .where(F.col("n_lines") >= F.col("n_total") * cut)
+    )
+
+
+def constant_fields(lines: DataFrame) -> DataFrame:
+    """Per kind: ``n_lines`` and the ``common`` fields that all of them share, in its first line's order."""
+    fields = with_letters(message_fields(F.col("line"))).alias("fields")
+    split = materialize(with_kind(lines).select("line_id", "kind", fields))
+    kinds = snapshot(split.groupBy("kind").agg(F.min("line_id").alias("kind_id"), F.count("*").alias("n_lines")))
+    common = shared_fields(lookup(split, kinds, "kind"), "kind_id", "line_id")
+    return kinds.df.join(common, "kind_id").select("kind", "n_lines", "common")

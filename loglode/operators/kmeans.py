@@ -1,0 +1,245 @@
+"""K-means over weighted sites.
+
+``pyspark.ml``'s k-means can't start from stored centers, leaves ties to floating-point error, and ignores weights
+while it seeds. Here each of Lloyd's iterations is one pass that reduces the sites to per-center sums.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.metrics import squared_distance
+from loglode.operators.batches import as_arrays, as_matrix, reduce_batches, row_chunks
+from loglode.operators.sites import Sites
+from loglode.operators.snapshots import materialize, snapshot
+from loglode.session import MODEL_VALUES
+
+SEED = 42
+MAX_ITERATIONS = 20
+
+_NEAREST = "struct<sq_distance: double, center_id: long>"
+_SEED_CANDIDATES_PER_CENTER = 20
+
+# Fitting stops once an iteration lowers the cost by less than this share.
+_TOLERANCE = 0.002
+
+
+@dataclass(frozen=True)
+class KMeansModel:
+    """The ``centers``, and for each the weight (``sizes``) and summed squared distance (``costs``) of its points."""
+
+    centers: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add the nearest center's ``cluster_id``, the lowest on ties, and the ``sq_distance`` to it."""
+        nearest = _nearest_column(np.arange(len(self.centers)), self.centers)
+        assigned = points.where(F.lit(len(self.centers) > 0)).withColumn("_nearest", nearest)
+        return assigned.select(*points.columns, F.col("_nearest.center_id").alias("cluster_id"), "_nearest.sq_distance")
+
+    def to_arrow(self) -> pa.Table:
+        """One row per ``cluster_id`` with its ``center``, ``n_points`` and ``cost``."""
+        ids = np.arange(len(self.centers), dtype=np.int32)
+        return pa.table({"cluster_id": ids, "center": as_arrays(self.centers), "n_points": self.sizes, "cost": self.costs})
+
+
+@dataclass(frozen=True)
+class Spread:
+    """The total ``weight`` of a table of sites, their ``mean``, and the ``cost`` of that one center."""
+
+    weight: int
+    mean: np.ndarray
+    cost: float
+
+    @classmethod
+    def of(cls, sites: Sites) -> "Spread":
+        def summarize(batch: pa.RecordBatch) -> Spread:
+            coords, weights = as_matrix(batch["coords"]), batch["weight"].to_numpy()
+            mean = np.average(coords, axis=0, weights=weights)
+            return cls(int(weights.sum()), mean, float(weights @ np.square(coords - mean).sum(axis=1)))
+
+        def merge(a: Spread, b: Spread) -> Spread:
+            weight, gap = a.weight + b.weight, b.mean - a.mean
+            between = float(gap @ gap) * a.weight * b.weight / weight
+            return cls(weight, a.mean + gap * (b.weight / weight), a.cost + b.cost + between)
+
+        return reduce_batches(sites.df, summarize, merge) or cls(0, np.zeros(sites.dims), 0.0)
+
+
+def fit_kmeans(sites: Sites, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> KMeansModel:
+    """Fit at most ``k`` centers; there are fewer only if there are fewer sites."""
+    return _fit_many(sites, Spread.of(sites), [k], max_iterations, seed)[0]
+
+
+def sweep_k(sites: Sites, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> DataFrame:
+    """Per ``k``: the fitted ``centers`` and their ``cost``, next to the one-center ``total_cost`` of all ``n_points``.
+
+    All fits advance in the same passes over the sites.
+    """
+    spread = Spread.of(sites)
+    models = _fit_many(sites, spread, ks, max_iterations, seed)
+    report = {
+        "k": pa.array(ks, pa.int32()),
+        "n_points": [spread.weight] * len(ks),
+        "total_cost": [spread.cost] * len(ks),
+        "centers": pa.array([model.centers.tolist() for model in models], pa.list_(pa.list_(pa.float64()))),
+        "cost": [float(model.costs.sum()) for model in models],
+    }
+    return sites.df.sparkSession.createDataFrame(pa.table(report)).where("n_points > 0")
+
+
+def refine_centers(points: DataFrame, centers: DataFrame, iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """Move stored centers to the means of their points, ``iterations`` times. One without points stays put.
+
+    Returns ``center_id``, the final ``coords``, and the ``n_points`` of the last iteration.
+    """
+    sites = Sites.of(points)
+    most = _most_centers(sites.df, sites.dims)
+    stored = centers.select("center_id", "coords").limit(most + 1).toArrow().sort_by("center_id")
+    _check_model_size(sites, stored.num_rows)
+    if not stored.num_rows:
+        return centers.select("center_id", "coords", F.lit(0).cast("long").alias("n_points"))
+    places, sizes = as_matrix(stored["coords"]), np.zeros(stored.num_rows, np.int64)
+    for _ in range(iterations if sites.rows else 0):
+        [(model, places)] = _lloyd_step(sites, [places])
+        sizes = model.sizes
+        if np.array_equal(places, model.centers):
+            break
+    refined = pa.table({"center_id": stored["center_id"], "coords": as_arrays(places), "n_points": sizes})
+    return points.sparkSession.createDataFrame(refined)
+
+
+def assign_to_centers(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """Add the nearest stored center's ``center_id``, the smallest on ties, and the ``sq_distance`` to it.
+
+    The points are never shuffled. Centers that don't fit in a task at once are applied share by share.
+    """
+    stored = snapshot(centers.select("center_id", "coords"), dims=F.max(F.size("coords")))
+    most = _most_centers(points, stored.stats["dims"] or 1)
+    in_order = sorted(stored.df.collect()) if stored.rows <= most else stored.df.orderBy("center_id").toLocalIterator()
+    best = points.withColumn("_nearest", F.lit(None).cast(_NEAREST)).where(F.lit(stored.rows > 0))
+    for number, share in enumerate(batched(in_order, most)):
+        ids, coords = map(np.array, zip(*share))
+        so_far = materialize(best) if number else best
+        best = so_far.withColumn("_nearest", F.least("_nearest", _nearest_column(ids, coords)))
+    return best.select(*points.columns, "_nearest.center_id", "_nearest.sq_distance")
+
+
+def squared_distances(coords: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, float]:
+    """All squared distances between the rows of two matrices as one matrix product, and a bound on their error."""
+    origin = coords[0]
+    left, right = coords - origin, others - origin
+    left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
+    padded_left = np.column_stack([-2 * left, left_norms, np.ones(len(left))])
+    padded_right = np.column_stack([right, np.ones(len(right)), right_norms])
+    return padded_left @ padded_right.T, 1e-12 * (left_norms.max() + right_norms.max())
+
+
+def nearest_centers(coords: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest center, the first on ties, and the squared distance to it. Near ties are measured directly."""
+    nearest = np.empty(len(coords), np.int64)
+    for chunk in row_chunks(len(coords), min(len(centers), 512)):
+        squared, error = squared_distances(coords[chunk], centers)
+        nearest[chunk] = best = squared.argmin(axis=1)
+        rivals = squared <= (squared[np.arange(len(best)), best] + 2 * error)[:, None]
+        if np.count_nonzero(rivals) > len(best):
+            rows, columns = np.nonzero(rivals)
+            squared.fill(np.inf)
+            squared[rows, columns] = np.square(coords[chunk][rows] - centers[columns]).sum(axis=1)
+            nearest[chunk] = squared.argmin(axis=1)
+    return nearest, np.square(coords - centers[nearest]).sum(axis=1)
+
+
+def _nearest_column(ids: np.ndarray, centers: np.ndarray) -> Column:
+    @F.arrow_udf(_NEAREST)
+    def nearest_center(coords: pa.Array) -> pa.Array:
+        nearest, squared = nearest_centers(as_matrix(coords), centers)
+        return pa.StructArray.from_arrays([squared, ids[nearest]], ["sq_distance", "center_id"])
+
+    return nearest_center("coords")
+
+
+def _most_centers(df: DataFrame, dims: int) -> int:
+    return max(1, MODEL_VALUES.of(df) // (dims * _SEED_CANDIDATES_PER_CENTER))
+
+
+def _check_model_size(sites: Sites, k: int) -> None:
+    if k > (most := _most_centers(sites.df, sites.dims)):
+        raise ValueError(f"Every task holds all centers, and at most {most} fit. See {MODEL_VALUES.key}.")
+
+
+def _fit_many(sites: Sites, spread: Spread, ks: Sequence[int], max_iterations: int, seed: int) -> list[KMeansModel]:
+    if min(ks) < 1 or max_iterations < 1:
+        raise ValueError("k and the number of iterations must be at least 1.")
+    _check_model_size(sites, max(ks))
+    if not sites.rows:
+        return [KMeansModel(np.empty((0, sites.dims)), np.empty(0, np.int64), np.empty(0)) for _ in ks]
+    candidates, weights = _seed_candidates(sites, spread, max(ks) * _SEED_CANDIDATES_PER_CENTER, seed)
+    moving = {k: _pick_seeds(candidates, weights, k, np.random.default_rng(seed)) for k in ks}
+    models: dict[int, KMeansModel] = {}
+    for _ in range(max_iterations):
+        steps = dict(zip(moving, _lloyd_step(sites, list(moving.values()))))
+        moving = {
+            k: means
+            for k, (model, means) in steps.items()
+            if k not in models or model.costs.sum() < models[k].costs.sum() * (1 - _TOLERANCE)
+        }
+        models.update({k: model for k, (model, _) in steps.items()})
+        if not moving:
+            break
+    return [models[k] for k in ks]
+
+
+def _lloyd_step(sites: Sites, center_sets: list[np.ndarray]) -> list[tuple[KMeansModel, np.ndarray]]:
+    """For each set of centers: how well it fits, and the means of its clusters."""
+
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        coords, weights = as_matrix(batch["coords"]), batch["weight"].to_numpy()
+        tables = []
+        for centers in center_sets:
+            nearest, squared = nearest_centers(coords, centers)
+            tables.append([np.bincount(nearest, weights * value, len(centers)) for value in (1, squared, *coords.T)])
+        return np.hstack(tables)
+
+    totals = reduce_batches(sites.df, summarize, np.add)
+    steps = []
+    for centers, table in zip(center_sets, np.hsplit(totals, np.cumsum([len(centers) for centers in center_sets]))):
+        sizes, costs, sums = table[0], table[1], table[2:]
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers.T).T
+        steps.append((KMeansModel(centers, sizes.astype(np.int64), costs), np.ascontiguousarray(means)))
+    return steps
+
+
+def _seed_candidates(sites: Sites, spread: Spread, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``size`` sites to seed from, weighted to stand for all.
+
+    Heavy and outlying sites are the most likely to be drawn (Bachem, Lucic and Krause, "Scalable k-Means
+    Clustering via Lightweight Coresets", 2018).
+    """
+    offset = squared_distance(F.col("coords"), F.lit(spread.mean), sites.dims)
+    importance = F.col("weight") * (offset / (spread.cost or 1.0) + 1 / spread.weight)
+    luck = (F.shiftrightunsigned(F.xxhash64("site_id", F.lit(seed)), 11) + 1) / float(1 << 53)
+    ranked = sites.df.select("coords", "weight", importance.alias("importance"), (importance / luck).alias("priority"))
+    top = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
+    bar = top["priority"][size].as_py() if top.num_rows > size else 0.0
+    drawn = top.slice(0, size)
+    return as_matrix(drawn["coords"]), drawn["weight"].to_numpy() * np.maximum(1, bar / drawn["importance"].to_numpy())
+
+
+def _pick_seeds(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: draw a few candidates by their present cost and keep the one that lowers the total most."""
+    chosen = [random.choice(len(candidates), p=weights / weights.sum())]
+    squared = np.square(candidates - candidates[chosen[0]]).sum(axis=1)
+    while len(chosen) < k and (cost := weights @ squared) > 0:
+        trials = random.choice(len(candidates), 2 + int(math.log(k)), p=weights * squared / cost)
+        outcomes = np.minimum(squared, squared_distances(candidates[trials], candidates)[0]) @ weights
+        chosen.append(trials[outcomes.argmin()])
+        squared = np.minimum(squared, np.square(candidates - candidates[chosen[-1]]).sum(axis=1))
+    return candidates[chosen]

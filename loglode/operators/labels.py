@@ -1,0 +1,82 @@
+"""Naming clusters of log lines after the words that their lines share.
+
+The operators here take *clustered lines*: rows with ``line_id``, ``line`` and ``cluster_id``.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loglode.functions.arrays import run_lengths
+from loglode.functions.text import message_fields, with_letters
+from loglode.operators.joins import lookup
+from loglode.operators.ordering import number_rows
+from loglode.operators.terms import StopList, with_terms
+
+SEED = 42
+SAMPLE_LINES = 5
+LABEL_FIELDS = 20
+NO_LABEL = "unidentified_group"
+
+
+def cluster_sizes(clustered: DataFrame, name: str) -> DataFrame:
+    """The number of rows per ``cluster_id``."""
+    return clustered.groupBy("cluster_id").agg(F.count("*").alias(name))
+
+
+def sample_clusters(clustered: DataFrame, size: int = SAMPLE_LINES, seed: int = SEED) -> DataFrame:
+    """Up to ``size`` lines of each cluster, numbered by ``draw`` from 1.
+
+    The lines with the smallest digest of seed and id are drawn, which is fair and repeatable. Spark applies
+    the limit before the shuffle too, so a huge cluster sends only ``size`` lines per input partition.
+    """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("line_id").cast("string")))
+    draw = F.row_number().over(Window.partitionBy("cluster_id").orderBy(digest, "line_id"))
+    return clustered.select("cluster_id", "line_id", "line", draw.alias("draw")).where(F.col("draw") <= size)
+
+
+def shared_fields(lines: DataFrame, group: str, order: str, limit: int = LABEL_FIELDS) -> DataFrame:
+    """Per group, as ``common``: the first ``limit`` of its first line's ``fields`` that all its lines hold.
+
+    Every row must carry the group's size as ``n_lines``. Repeats count: the second ``error`` of a line is
+    shared if all lines have a second ``error``. Numbering the repeats turns this intersection into a count.
+    """
+    placed = F.transform("fields", lambda field, place: F.struct(field.alias("field"), place.alias("place")))
+    repeats = F.flatten(F.transform(run_lengths(F.col("placed.field")), lambda n: F.sequence(F.lit(1), n)))
+    occurrences = F.inline_outer(F.arrays_zip("placed", repeats)).alias("at", "repeat")
+    in_all = (F.col("holders") == F.col("n_lines")) & F.col("field").isNotNull()
+    common = F.sort_array(F.collect_list(F.when(in_all, F.struct("place", "field"))))["field"]
+    return (
+        lines.select(group, order, "n_lines", F.sort_array(placed).alias("placed"))
+        .select(group, order, "n_lines", occurrences)
+        .groupBy(group, "n_lines", F.col("at.field").alias("field"), "repeat")
+        .agg(F.count("*").alias("holders"), F.min_by("at.place", order).alias("place"))
+        .groupBy(group)
+        .agg(F.slice(common, 1, limit).alias("common"))
+    )
+
+
+def name_clusters(clustered: DataFrame, stop_list: StopList, seed: int = SEED) -> DataFrame:
+    """Each ``cluster_id`` with its ``label``: the terms of the fields that a sample of its lines shares."""
+    sample = sample_clusters(clustered, seed=seed).withColumns(
+        {
+            "n_lines": F.count("*").over(Window.partitionBy("cluster_id")),
+            "fields": with_letters(message_fields(F.col("line"))),
+        }
+    )
+    shared = with_terms(shared_fields(sample, "cluster_id", "draw"), stop_list, F.array_join("common", " "))
+    label = F.when(F.size("terms") > 0, F.array_join("terms", "_")).otherwise(NO_LABEL)
+    return shared.select("cluster_id", label.alias("label"))
+
+
+def with_dense_ids(clusters: DataFrame) -> DataFrame:
+    """Add ``dense_id`` to a table with one row per cluster: the rank of ``cluster_id`` from 0."""
+    return number_rows(clusters, ["cluster_id"], "dense_id")
+
+
+def label_lines(clustered: DataFrame, stop_list: StopList, seed: int = SEED, renumber: bool = False) -> DataFrame:
+    """Add each line's cluster ``label``. With ``renumber``, the cluster ids in use become 0, 1, 2, ..."""
+    names = name_clusters(clustered, stop_list, seed)
+    if not renumber:
+        return lookup(clustered, names, "cluster_id")
+    labelled = lookup(clustered, with_dense_ids(names), "cluster_id")
+    return labelled.drop("cluster_id").withColumnRenamed("dense_id", "cluster_id")

@@ -1,0 +1,119 @@
+"""Exact nearest neighbors, however far away they are.
+
+Sites that follow each other along a Z-order curve are usually close, which gives each site an upper bound on
+the distance to its k-th neighbor. One join then finds everything within that bound: each site searches a grid
+whose cells are about as wide as its own bound, so knots and lone outliers both meet few candidates.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loglode.functions.metrics import Metric, MetricChoice
+from loglode.operators.grid import GRID_AXES, Axis, Grid, measure_axes, metric_with_axes
+from loglode.operators.neighborhood import measure_pairs
+from loglode.operators.sites import Sites, to_points, with_twins
+from loglode.operators.snapshots import snapshot, spread
+
+_CURVE_AXES = 8
+_LAYER_FACTOR = 4.0
+
+
+def nearest_neighbors(points: DataFrame, metric: MetricChoice = "euclidean") -> DataFrame:
+    """Add the ``distance`` to the nearest other point and its ``neighbor_id``, the smallest on ties.
+
+    Both are null only if there is no other point.
+    """
+    sites = Sites.of(points)
+    nearest = (
+        _within_bound(sites, metric, k=1, searching="weight = 1")
+        .where("site_id != near_site_id")
+        .groupBy("site_id")
+        .agg(F.min(F.struct("distance", "near_site_id")).alias("nearest"))
+    )
+    return prefer_twins(with_twins(points, sites, nearest.select("site_id", "nearest.*"), "point_id"))
+
+
+def prefer_twins(points: DataFrame) -> DataFrame:
+    """Set ``neighbor_id`` to the point's twin at ``distance`` 0, or failing that to its ``near_site_id``."""
+    distance = F.when(F.col("twin_id").isNotNull(), 0.0).otherwise(F.col("distance"))
+    chosen = points.withColumns({"neighbor_id": F.coalesce("twin_id", "near_site_id"), "distance": distance})
+    return chosen.drop("twin_id", "near_site_id")
+
+
+def core_distances(points: DataFrame, min_pts: int, metric: MetricChoice = "euclidean") -> DataFrame:
+    """Add ``core_distance``: the least radius that holds ``min_pts`` points, the point itself among them.
+
+    There are no rows if the table has fewer points than that.
+    """
+    sites = Sites.of(points)
+    outward = Window.partitionBy("site_id").orderBy("distance", "near_site_id")
+    reached = (
+        _within_bound(sites, metric, k=max(1, min_pts - 1), searching=f"weight < {int(min_pts)}")
+        .select("site_id", "near_site_id", "near_weight", "distance", F.row_number().over(outward).alias("place"))
+        .where(F.col("place") <= min_pts)
+        .withColumn("held", F.sum("near_weight").over(outward))
+        .where(F.col("held") >= min_pts)
+        .groupBy("site_id")
+        .agg(F.min("distance").alias("distance"))
+    )
+    distance = F.when(F.col("weight") >= min_pts, 0.0).otherwise(F.col("distance")).alias("core_distance")
+    return to_points(points, sites.df.join(reached, "site_id", "left").select("coords", distance).dropna())
+
+
+def _within_bound(sites: Sites, choice: MetricChoice, k: int, searching: str) -> DataFrame:
+    """Pair each searching site with itself and at least its ``k`` nearest other sites, ties included."""
+    metric = metric_with_axes(choice, sites)
+    axes = measure_axes(sites, metric)
+    layer = F.col("_layer")
+    own_layer = F.ceil(F.log(_LAYER_FACTOR, F.greatest(metric.reach(F.col("_bound")), F.lit(1e-300))))
+    bounded = _with_bound(sites, metric, axes[:_CURVE_AXES], k).where(searching).withColumn("_layer", own_layer)
+    probes = snapshot(bounded, layers=F.collect_set(layer))
+
+    grid = Grid(metric, tuple(axis.index for axis in axes[:GRID_AXES]), F.pow(_LAYER_FACTOR, layer), layer)
+    layers = sorted(probes.stats["layers"])
+    in_all_layers = sites.df.withColumn("_layer", F.explode(F.lit(layers).cast("array<long>")))
+    targets = sites.derive(grid.own_cell(in_all_layers).drop("_layer"), copies=len(layers))
+    searches = grid.cells_within(spread(probes.df, "site_id"), F.col("_bound"))
+    return measure_pairs(searches, targets, "_cell", metric, F.col("_bound"))
+
+
+def _with_bound(sites: Sites, metric: Metric, axes: list[Axis], k: int) -> DataFrame:
+    """Add ``_bound``: the k-th smallest distance to the sites just before and after on the curve."""
+    along_curve = Window.partitionBy("_run").orderBy("_coarse", "_fine", "site_id")
+    offsets = [offset for offset in range(-k - 3, k + 4) if offset]
+    beside = F.array(*(F.lag("coords", offset).over(along_curve) for offset in offsets))
+
+    def distances(others: str) -> Column:
+        return F.sort_array(F.transform(F.array_compact(others), lambda other: metric.distance(F.col("coords"), other)))
+
+    # Any k + 1 sites bound the distance too, which serves the sites of a partition with too few rows.
+    anywhere = F.lit([row.coords for row in sites.df.select("coords").take(k + 1)]).cast("array<array<double>>")
+    return (
+        _with_curve_position(sites.df, metric, axes)
+        .repartitionByRange("_coarse", "_fine", "site_id")
+        .withColumn("_run", F.spark_partition_id())
+        .withColumns({"_beside": beside, "_anywhere": anywhere})
+        .withColumn("_bound", F.coalesce(F.get(distances("_beside"), k - 1), F.array_max(distances("_anywhere"))))
+        .select(*sites.df.columns, "_bound")
+    )
+
+
+def _with_curve_position(sites: DataFrame, metric: Metric, axes: list[Axis]) -> DataFrame:
+    """Add the interleaved bits of the sites' positions, the leading ones as ``_coarse`` and the rest as ``_fine``."""
+    bits = min(24, 62 // len(axes))
+    top = (1 << 2 * bits) - 1
+    span = 16 * (axes[0].hi - axes[0].lo) or 1.0
+    positions = {
+        f"_at{place}": F.floor(F.greatest(F.least((F.col("_axes")[axis.index] - axis.lo) / span + 0.5, F.lit(1)), F.lit(0)) * top)
+        for place, axis in enumerate(axes)
+    }
+    digit = " + ".join(f"getbit({name}, bit) * {1 << place}" for place, name in enumerate(positions))
+
+    def interleaved(first: int, last: int) -> Column:
+        return F.expr(f"aggregate(sequence({first}, {last}), 0L, (key, bit) -> shiftleft(key, {len(axes)}) + {digit})")
+
+    return (
+        sites.withColumn("_axes", metric.axes(F.col("coords")))
+        .withColumns(positions)
+        .select(*sites.columns, interleaved(2 * bits - 1, bits).alias("_coarse"), interleaved(bits - 1, 0).alias("_fine"))
+    )

@@ -1,0 +1,70 @@
+"""The radius join between sites, as an equi-join on grid cells."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.metrics import Metric, MetricChoice
+from loglode.operators.grid import GRID_AXES, Grid, measure_axes, metric_with_axes
+from loglode.operators.joins import match
+from loglode.operators.sites import Sites
+from loglode.operators.snapshots import Snapshot
+
+_MOST_AXES = 8
+_CELLS_PER_PROBE = 8
+
+# Under these metrics, two points are at least as far apart as they differ in any one position.
+_NORMS = ("euclidean", "manhattan", "chebyshev")
+
+
+class Neighborhood:
+    """Finds the rows within ``radius`` of one another, inclusive, under one metric.
+
+    Each target goes to its own cell, each probe to the few cells that its radius touches, and only rows that
+    meet in a cell are measured. ``isolated`` tells that no two sites can be neighbors at all.
+    """
+
+    def __init__(self, sites: Sites, radius: float, metric: MetricChoice = "euclidean"):
+        if not 0 < radius < math.inf:
+            raise ValueError(f"The radius must be a positive number, not {radius}.")
+        self.sites = sites
+        self.radius = float(radius)
+        self.metric = metric_with_axes(metric, sites)
+        self.isolated = metric in _NORMS and sites.spacing > radius
+        self._axes = self._choose_axes()
+
+    def pairs(self, probes: DataFrame, targets: Snapshot, radius: float | None = None) -> DataFrame:
+        """Each probe with each target in reach, whose columns get the prefix ``near_``, and their ``distance``."""
+        limit = F.lit(radius or self.radius)
+        if self.isolated:
+            left, right = (side.withColumn("_cell", F.xxhash64("coords")) for side in (probes, targets.df))
+        else:
+            grid = Grid(self.metric, self._axes, self.metric.reach(limit) * _cell_width(len(self._axes)))
+            left, right = grid.cells_within(probes, limit), grid.own_cell(targets.df)
+        return measure_pairs(left, targets.derive(right), "_cell", self.metric, limit)
+
+    def _choose_axes(self) -> tuple[int, ...]:
+        """More axes need wider cells, so use as many as rule out the most pairs."""
+        if self.sites.dims <= GRID_AXES or self.isolated:
+            return tuple(range(self.sites.dims))
+        axes = measure_axes(self.sites, self.metric)[:_MOST_AXES]
+
+        def pruning(count: int) -> float:
+            searched = (_cell_width(count) + 2) * self.radius
+            return math.prod(max(1.0, (axis.hi - axis.lo) / searched) for axis in axes[:count])
+
+        return tuple(axis.index for axis in axes[: max(range(GRID_AXES, _MOST_AXES + 1), key=pruning)])
+
+
+def measure_pairs(probes: DataFrame, targets: Snapshot, on: str, metric: Metric, limit: Column | float) -> DataFrame:
+    """As ``Neighborhood.pairs``, for the probes and targets that agree in the column ``on``, which is dropped."""
+    near = targets.df.toDF(*(name if name == on else f"near_{name}" for name in targets.df.columns))
+    distance = metric.distance(F.col("coords"), F.col("near_coords"))
+    joined = match(probes, targets.derive(near), on).drop(on)
+    return joined.select("*", distance.alias("distance")).where(F.col("distance") <= limit)
+
+
+def _cell_width(axes: int) -> float:
+    """The cell width, in radii, at which the average probe touches no more than ``_CELLS_PER_PROBE`` cells."""
+    return 2 * max(1.0, 1 / (_CELLS_PER_PROBE ** (1 / axes) - 1))

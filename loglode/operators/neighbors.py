@@ -1,0 +1,57 @@
+"""Radius joins and neighbor counts over points: rows with a unique ``point_id`` and finite ``coords``."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.metrics import MetricChoice, resolve_metric
+from loglode.operators.crowds import Crowds
+from loglode.operators.joins import lookup
+from loglode.operators.neighborhood import Neighborhood
+from loglode.operators.sites import Sites, to_points
+from loglode.operators.snapshots import snapshot
+
+
+def radius_search(probes: DataFrame, points: DataFrame, radius: float, metric: MetricChoice = "euclidean") -> DataFrame:
+    """Every ``probe_id`` with every ``point_id`` within ``radius``, inclusive, and their ``distance``."""
+    targets = Sites.each(points)
+    pairs = Neighborhood(targets, radius, metric).pairs(probes.select("probe_id", "coords"), targets)
+    return pairs.selectExpr("probe_id", "near_site_id AS point_id", "distance")
+
+
+def radius_self_join(points: DataFrame, radius: float, metric: MetricChoice = "euclidean") -> DataFrame:
+    """Every pair within ``radius``, inclusive, once: ``left_id`` below ``right_id``, and their ``distance``.
+
+    The pairs are the result here, so a crowded place yields them all, shared out over many tasks. To count
+    neighbors or to cluster, use the operators that never list them.
+    """
+    targets = Sites.each(points)
+    pairs = Neighborhood(targets, radius, metric).pairs(targets.df, targets).where("site_id < near_site_id")
+    return pairs.selectExpr("site_id AS left_id", "near_site_id AS right_id", "distance")
+
+
+def neighbor_counts(points: DataFrame, radius: float, metric: MetricChoice = "euclidean") -> DataFrame:
+    """Add ``n_neighbors``: the number of points within ``radius``, inclusive, the point itself among them."""
+    sites = Sites.of(points)
+    return to_points(points, count_around(sites.df, Crowds.find(Neighborhood(sites, radius, metric), fine=True)))
+
+
+def count_around(probes: DataFrame, crowds: Crowds) -> DataFrame:
+    """For each probing site, its ``coords`` and the total weight ``n_neighbors`` of the sites in reach."""
+    places = probes.select("site_id", "coords")
+    totals = crowds.neighbors(places).groupBy("site_id").agg(F.sum("near_weight").alias("n"))
+    return places.join(totals, "site_id", "left").select("coords", F.zeroifnull("n").alias("n_neighbors"))
+
+
+def pair_distances(pairs: DataFrame, points: DataFrame, metrics: Mapping[str, MetricChoice]) -> DataFrame:
+    """Each distinct ``src_id`` and ``dst_id`` that name two points, with one distance column per metric."""
+    places = snapshot(points.select("point_id", "coords"), dims=F.max(F.size("coords")))
+    located = pairs.select("src_id", "dst_id").dropna().distinct()
+    for end in ("src", "dst"):
+        located = lookup(located, places.derive(places.df.toDF(f"{end}_id", end)), f"{end}_id")
+    distances = [
+        resolve_metric(metric, places.stats["dims"] or 1).distance(F.col("src"), F.col("dst")).alias(name)
+        for name, metric in metrics.items()
+    ]
+    return located.select("src_id", "dst_id", *distances)

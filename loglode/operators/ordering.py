@@ -1,0 +1,66 @@
+"""Row numbers and running aggregates that never bring a whole table or group into one task.
+
+The table is sorted into range partitions. Each partition works alone and is then corrected by a summary of
+the partitions before it. The corrections are at most one row per partition, and so can be broadcast.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loglode.operators.snapshots import materialize
+
+Order = Sequence[str | Column]
+
+
+def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number the rows from 0 by an order without ties. The result is stored, and lies in that order."""
+    runs = _sorted_runs(df, order)
+    sizes = sorted(runs.groupBy("_run").agg(F.count("*").alias("rows"), F.min("_place").alias("first")).collect())
+    starts = accumulate((size.rows for size in sizes), initial=0)
+    shifts = {
+        "_run": pa.array([size["_run"] for size in sizes], pa.int32()),
+        "_shift": pa.array([start - size.first for size, start in zip(sizes, starts)], pa.int64()),
+    }
+    shifted = runs.join(F.broadcast(df.sparkSession.createDataFrame(pa.table(shifts))), "_run")
+    return shifted.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
+def total_before(df: DataFrame, by: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the same group, 0 for the first."""
+    return _before(df, by, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def max_before(df: DataFrame, by: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` of the earlier rows of the same group, null for the first."""
+    return _before(df, by, order, value, name, F.max, F.greatest)
+
+
+def _sorted_runs(df: DataFrame, order: Order) -> DataFrame:
+    places = {"_run": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(df.orderBy(*order).withColumns(places))
+
+
+def _before(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    value: str,
+    name: str,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    runs = _sorted_runs(df, [*by, *order])
+    earlier_runs = Window.partitionBy(*by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*by, "_run").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        runs.groupBy(*by, "_run")
+        .agg(aggregate(value).alias(value))
+        .select(*by, "_run", aggregate(value).over(earlier_runs).alias("_carried"))
+        .dropna(subset="_carried")
+    )
+    result = combine(F.col("_carried"), aggregate(value).over(earlier_rows))
+    return runs.join(F.broadcast(carried), [*by, "_run"], "left").select(*df.columns, result.alias(name))

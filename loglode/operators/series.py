@@ -1,0 +1,44 @@
+"""Labelled log lines as a metric time series."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.operators.ordering import number_rows
+from loglode.operators.snapshots import materialize
+from loglode.operators.syslog import LogCalendar, dated_lines, window_start, with_header
+
+METRIC_NAME = "log.clustering"
+
+
+def number_events(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+    """Add ``epoch_s``, ``host`` and ``unique_id``, which counts from 0 by time and then ``line_id``.
+
+    The rows lie in that order. Lines with a bad header come last and have nulls in all three columns.
+    """
+    dated = materialize(with_header(lines, log_calendar))
+    numbered = number_rows(dated, [F.asc_nulls_last("epoch_s"), "line_id"], "unique_id")
+    return numbered.withColumn("unique_id", F.when(F.col("epoch_s").isNotNull(), F.col("unique_id")))
+
+
+def series_record(metric: str = METRIC_NAME, cluster: str = "label", unique_id: str = "unique_id") -> Column:
+    """``<metric> <epoch_s> 1 clusterId=<cluster> ip=<host> uniqueId=<unique_id>``, as OpenTSDB imports it."""
+    tags = {"clusterId": cluster, "ip": "host", "uniqueId": unique_id}
+    pairs = [F.concat(F.lit(f"{tag}="), F.col(name).cast("string")) for tag, name in tags.items()]
+    return F.concat_ws(" ", F.lit(metric), F.col("epoch_s").cast("string"), F.lit("1"), *pairs)
+
+
+def parse_series_records(records: DataFrame) -> DataFrame:
+    """Split each ``record`` back into ``epoch_s``, ``label``, ``host`` and ``unique_id``."""
+    parts = F.split("record", " ")
+    label, host, unique_id = (F.split(parts[place], "=", 2)[1] for place in (3, 4, 5))
+    columns = {"epoch_s": parts[1].cast("long"), "label": label, "host": host, "unique_id": unique_id.cast("long")}
+    return records.withColumns(columns)
+
+
+def hourly_counts(labelled: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+    """Events and distinct clusters per ``label``, ``host`` and hour."""
+    return (
+        dated_lines(labelled, log_calendar)
+        .groupBy("label", "host", window_start(3600).alias("hour_s"))
+        .agg(F.count("*").alias("n_events"), F.count_distinct("cluster_id").alias("n_clusters"))
+    )

@@ -1,0 +1,67 @@
+"""Reliable checkpoints that are measured while they are written."""
+
+from dataclasses import dataclass, replace
+from typing import Any, Self
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from loglode.session import shared_folder
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A checkpointed table with its number of rows, its size in bytes and any other aggregates asked for."""
+
+    df: DataFrame
+    rows: int
+    size: int
+    stats: dict[str, Any]
+
+    def derive(self, df: DataFrame, copies: int = 1) -> Self:
+        """Describe ``df``, which holds each row at most ``copies`` times. Its measures are upper bounds."""
+        return replace(self, df=df, rows=self.rows * copies, size=self.size * copies)
+
+    def where(self, condition: Column) -> Self:
+        return self.derive(self.df.where(condition))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once into the shared folder, where it survives the loss of any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def snapshot(df: DataFrame, **aggregates: Column) -> Snapshot:
+    """Materialize a table and, in the same pass, measure it and evaluate the given aggregates over it."""
+    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
+    measures = {"_rows": F.expr("count(1)"), "_size": F.expr(f"coalesce(sum({row_size}), 0)"), **aggregates}
+    observation = Observation()
+    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    stats = dict(observation.get)
+    return Snapshot(stored, stats.pop("_rows"), stats.pop("_size"), stats)
+
+
+def leaves_cores_idle(df: DataFrame) -> bool:
+    """Whether a scan or checkpoint has partitions for no more than half of the cores."""
+    return 2 * df.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small scan or checkpoint. Larger inputs are left alone and not shuffled."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys) if leaves_cores_idle(df) else df
+
+
+def _size_sql(value: str, data_type: DataType, depth: int = 0) -> str:
+    """SQL for the bytes that a value takes in one of Spark's rows."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(_size_sql(f"{value}.`{field.name}`", field.dataType, depth) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        item = _size_sql(f"item{depth}", data_type.elementType, depth + 1)
+        if item.isdigit():
+            return f"24 + coalesce({item}L * array_size({value}), 0)"
+        return f"24 + coalesce(aggregate({value}, 0L, (total{depth}, item{depth}) -> total{depth} + {item}), 0)"
+    return "8"

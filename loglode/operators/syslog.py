@@ -1,0 +1,85 @@
+"""Selecting log lines and reading their ``MMM d HH:mm:ss host`` headers."""
+
+import calendar
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.text import is_long, message_fields
+
+# The month names that syslog writes in every locale.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+_DAYS_FROM_20 = {28: "2[0-8]", 29: r"2\d", 30: r"2\d|30", 31: r"2\d|3[01]"}
+
+
+@dataclass(frozen=True)
+class LogCalendar:
+    """The year and time zone that headers leave out. Neither the clock nor the session's zone is consulted."""
+
+    year: int
+    zone: str = "UTC"
+
+    def has_header(self, line: Column) -> Column:
+        """Whether the line starts with a date and time that exist in this year, and a host. Never null."""
+        lengths = {name: calendar.monthrange(self.year, number)[1] for number, name in enumerate(MONTHS, 1)}
+        dates = "|".join(rf"{name}\s++(?:{_DAYS_FROM_20[days]}|1\d|0?[1-9])" for name, days in lengths.items())
+        return F.coalesce(line.rlike(rf"^(?i:{dates})\s++(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\s++\S"), F.lit(False))
+
+    def status(self, line: Column) -> Column:
+        """Why a line can't enter a time series (``missing``, ``short`` or ``bad_header``), or else ``ok``."""
+        return (
+            F.when(line.isNull(), "missing")
+            .when(~is_long(line), "short")
+            .when(~self.has_header(line), "bad_header")
+            .otherwise("ok")
+        )
+
+
+def long_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is long enough to be mined."""
+    return lines.where(is_long(F.col("line")))
+
+
+def with_header(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+    """Add ``epoch_s`` and ``host``, both null where the header isn't valid."""
+    return _add_header(lines, log_calendar, log_calendar.has_header(F.col("line")))
+
+
+def dated_lines(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+    """The rows with a valid header, with their ``epoch_s`` and ``host``."""
+    return _add_header(lines.where(log_calendar.has_header(F.col("line"))), log_calendar, F.lit(True))
+
+
+def parse_records(lines: DataFrame, log_calendar: LogCalendar, strict: bool = False) -> DataFrame:
+    """Add ``valid``, ``epoch_s``, ``host`` and ``message``. A bad header gives nulls, or fails if ``strict``."""
+    line = F.col("line")
+    if strict:
+        complaint = F.concat_ws(" ", F.lit("Not a syslog header:"), line)
+        lines = lines.where(F.assert_true(log_calendar.has_header(line), complaint).isNull())
+    valid = F.col("host").isNotNull()
+    message = F.when(valid, F.array_join(message_fields(line), " "))
+    return with_header(lines, log_calendar).withColumns({"valid": valid, "message": message})
+
+
+def window_start(seconds: int) -> Column:
+    """The greatest multiple of ``seconds`` that doesn't exceed ``epoch_s``."""
+    return F.col("epoch_s") - F.pmod("epoch_s", F.lit(seconds))
+
+
+def utc_day() -> Column:
+    """The date of ``epoch_s`` in UTC, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.col("epoch_s") / 86_400).cast("int"))
+
+
+def _add_header(lines: DataFrame, log_calendar: LogCalendar, valid: Column) -> DataFrame:
+    header = F.col("_header")
+    month = F.find_in_set(F.lower(header[0]), F.lit(",".join(MONTHS)))
+    clock = [F.substring(header[2], start, 2).cast("int") for start in (1, 4, 7)]
+    time = F.make_timestamp(F.lit(log_calendar.year), month, header[1].cast("int"), *clock, F.lit(log_calendar.zone))
+    return (
+        lines.withColumn("_header", F.when(valid, F.split("line", r"\s+", 5)))
+        .withColumns({"epoch_s": F.unix_seconds(time), "host": header[3]})
+        .drop("_header")
+    )

@@ -1,0 +1,191 @@
+"""Terms of log lines: stop words, counts, the vocabulary and count vectors.
+
+A *document* is a row with a ``terms`` array. Its other columns identify it and pass through unchanged.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loglode.functions.arrays import run_lengths
+from loglode.functions.text import words
+from loglode.operators.joins import lookup
+from loglode.operators.ordering import number_rows, total_before
+from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.session import INLINE_STOPWORDS
+
+VOCABULARY_SIZE = 10_000
+
+# The largest vocabulary that is picked by a top-k; larger ones are ranked by a distributed sort.
+_TOP_K_TERMS = 200_000
+
+# 2**14 registers give a standard error below 1%.
+_SKETCH_BITS = 14
+
+
+class StopList:
+    """Terms to leave out, compared exactly; an entry with a capital never matches a lower-case word.
+
+    A short list becomes a set inside the row expression, which needs no shuffle. A longer one is joined.
+    """
+
+    def __init__(self, entries: DataFrame | None = None):
+        self._inline: list[str] = []
+        self._table: Snapshot | None = None
+        if entries is not None:
+            # Nothing but letters can equal a word, and letters need no quoting in SQL.
+            terms = entries.select("term").where(F.col("term").rlike(r"\A\p{L}++\z"))
+            limit = INLINE_STOPWORDS.of(entries)
+            head = terms.take(limit + 1)
+            if len(head) <= limit:
+                self._inline = sorted({row.term for row in head})
+            else:
+                self._table = snapshot(terms.distinct().withColumn("_stopped", F.lit(True)))
+
+    def remove(self, documents: DataFrame) -> DataFrame:
+        """Drop the listed words from ``terms``, keeping the order and repeats of the rest."""
+        if self._table is not None:
+            keys = _keys(documents)
+            occurrences = documents.select(*keys, F.posexplode_outer("terms").alias("_place", "term"))
+            kept = F.when(F.col("_stopped").isNull() & F.col("term").isNotNull(), F.struct("_place", "term"))
+            marked = lookup(occurrences, self._table, "term", "left")
+            return marked.groupBy(*keys).agg(F.sort_array(F.collect_list(kept))["term"].alias("terms"))
+        if not self._inline:
+            return documents
+        listed = ", ".join(f"'{term}'" for term in self._inline)
+        return documents.withColumn("terms", F.expr(f"filter(terms, term -> term NOT IN ({listed}))"))
+
+
+@dataclass(frozen=True)
+class Bags:
+    """Lines grouped by their terms regardless of order. Logs repeat, so models work on far fewer rows.
+
+    ``table`` has ``bag_id`` (the smallest ``line_id``), ``terms`` and ``weight`` (the number of lines).
+    """
+
+    lines: Snapshot
+    table: Snapshot
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> "Bags":
+        lines = snapshot(documents)
+        bags = lines.df.groupBy(F.sort_array("terms").alias("terms"))
+        return cls(lines, snapshot(bags.agg(F.min("line_id").alias("bag_id"), F.count("*").alias("weight"))))
+
+    def to_lines(self, results: DataFrame) -> DataFrame:
+        """Give every line the columns that ``results`` holds for its ``bag_id``."""
+        by_terms = self.table.df.select("bag_id", "terms").join(results, "bag_id").drop("bag_id")
+        return lookup(self.lines.df.withColumn("terms", F.sort_array("terms")), by_terms, "terms").drop("terms")
+
+
+def with_terms(lines: DataFrame, stop_list: StopList, text: Column | None = None) -> DataFrame:
+    """Add ``terms``: the words of ``text``, by default the whole ``line``, without stop words."""
+    return stop_list.remove(lines.withColumn("terms", words(F.col("line") if text is None else text)))
+
+
+def occurrences(documents: DataFrame) -> DataFrame:
+    """One row per occurrence of a ``term``, and one with a null term for a document that has none."""
+    return documents.select(*_keys(documents), F.explode_outer("terms").alias("term"))
+
+
+def term_counts(documents: DataFrame) -> DataFrame:
+    """Each ``term`` with its number of occurrences ``n``. A document counts ``weight`` times if it has one."""
+    weight = F.col("weight") if "weight" in documents.columns else F.lit(1)
+    return occurrences(documents).groupBy("term").agg(F.sum(weight).alias("n")).dropna(subset="term")
+
+
+def ranked_terms(documents: DataFrame) -> DataFrame:
+    """Every term with its occurrences ``n``, the ``n_lines`` that hold it, and its rank ``term_id``."""
+    ordered = documents.select(F.sort_array("terms").alias("terms"))
+    is_first = ~F.get("terms", F.col("place") - 1).eqNullSafe(F.col("term"))
+    counts = (
+        ordered.select("terms", F.posexplode_outer("terms").alias("place", "term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n"), F.count_if(is_first).alias("n_lines"))
+        .dropna(subset="term")
+    )
+    return number_rows(counts, [F.desc("n"), "term"], "term_id")
+
+
+def choose_vocabulary(documents: DataFrame, size: int | None = VOCABULARY_SIZE) -> Snapshot:
+    """The ``size`` most frequent terms, or all for None, as ``term_id``, ``term``, ``n`` and ``coverage``.
+
+    Ties go by code point order. ``coverage`` is the share of all occurrences that the terms up to this one
+    account for. The statistic ``n_tokens`` sums ``n``.
+    """
+    counts = snapshot(term_counts(documents), total=F.sum("n"))
+    order = [F.desc("n"), "term"]
+    if size is not None and size <= _TOP_K_TERMS:
+        so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        places = {"term_id": F.row_number().over(so_far) - 1, "covered": F.sum("n").over(so_far)}
+        chosen = counts.df.orderBy(*order).limit(size).withColumns(places)
+    else:
+        ranked = number_rows(counts.df, order, "term_id").where(F.col("term_id") < (size or counts.rows))
+        chosen = total_before(ranked, [], ["term_id"], "n", "before").withColumn("covered", F.expr("before + n"))
+    coverage = (F.col("covered") / F.lit(counts.stats["total"] or 1)).alias("coverage")
+    vocabulary = chosen.select(F.col("term_id").cast("int"), "term", "n", coverage)
+    return snapshot(vocabulary, n_tokens=F.coalesce(F.sum("n"), F.lit(0)))
+
+
+def count_vectors(documents: DataFrame, vocabulary: Snapshot) -> DataFrame:
+    """Replace ``terms`` by a sparse vector: ascending ``term_ids`` and their ``counts``. Both can be empty."""
+    ids = vocabulary.derive(vocabulary.df.select("term", "term_id"))
+    keys = _keys(documents)
+    return (
+        lookup(occurrences(documents), ids, "term", "left")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("term_id")).alias("ids"))
+        .select(*keys, F.array_distinct("ids").alias("term_ids"), run_lengths(F.col("ids")).alias("counts"))
+    )
+
+
+def corpus_summary(n_lines: int, vocabulary: Snapshot) -> DataFrame:
+    """One row: ``n_lines``, the vocabulary's ``n_terms`` and their ``n_tokens`` occurrences."""
+    return vocabulary.df.agg(
+        F.lit(n_lines).cast("long").alias("n_lines"),
+        F.count("*").alias("n_terms"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_tokens"),
+    )
+
+
+def vocabulary_coverage(documents: DataFrame, vocabulary: Snapshot, by: str) -> DataFrame:
+    """For each group of new documents, how many of their terms the vocabulary lacks."""
+    per_term = (
+        documents.select(by, F.posexplode_outer("terms").alias("place", "term"))
+        .groupBy(by, "term")
+        .agg(F.count("term").alias("n"), F.count_if(F.zeroifnull("place") == 0).alias("n_lines"))
+    )
+    unknown = F.col("term").isNotNull() & F.col("term_id").isNull()
+    return (
+        lookup(per_term, vocabulary.derive(vocabulary.df.select("term", "term_id")), "term", "left")
+        .groupBy(by)
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n").alias("n_tokens"),
+            F.sum(F.when(unknown, F.col("n")).otherwise(0)).alias("n_unknown"),
+            F.count_if(unknown).alias("n_unknown_terms"),
+        )
+        .withColumn("coverage", F.try_divide(F.col("n_tokens") - F.col("n_unknown"), "n_tokens"))
+    )
+
+
+def estimate_distinct_terms(documents: DataFrame) -> DataFrame:
+    """Exact ``n_tokens`` and estimated ``n_terms`` per ``source_path`` (scope ``file``) and overall (``all``).
+
+    Only HyperLogLog sketches are shuffled, and the overall figure is the union of the files' sketches.
+    """
+    sketches = (
+        occurrences(documents.select("source_path", "terms"))
+        .groupBy("source_path")
+        .agg(F.count("term").alias("n_tokens"), F.hll_sketch_agg("term", _SKETCH_BITS).alias("sketch"))
+    )
+    files = sketches.select(
+        F.lit("file").alias("scope"), "source_path", "n_tokens", F.hll_sketch_estimate("sketch").alias("n_terms")
+    )
+    n_tokens = F.coalesce(F.sum("n_tokens"), F.lit(0))
+    return files.union(sketches.agg(F.lit("all"), F.lit(""), n_tokens, F.hll_sketch_estimate(F.hll_union_agg("sketch"))))
+
+
+def _keys(documents: DataFrame) -> list[str]:
+    return [name for name in documents.columns if name != "terms"]

@@ -1,0 +1,73 @@
+"""Hashed TF-IDF vectors of log lines."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.hashing import bucket_counts
+from loglode.functions.text import message_text
+from loglode.operators.sites import Sites
+from loglode.operators.snapshots import snapshot
+
+BUCKETS = 10
+
+
+@dataclass(frozen=True)
+class IdfWeights:
+    """``ln((lines + 1) / (lines that use the bucket + 1))`` for each hash bucket."""
+
+    idf: tuple[float, ...]
+
+    @property
+    def spacing(self) -> float:
+        """Counts are whole numbers, so unequal vectors differ by at least this much in some position."""
+        return min((weight for weight in self.idf if weight > 0), default=math.inf)
+
+    def weigh(self, counts: Column) -> Column:
+        return F.array(*(counts[bucket] * weight for bucket, weight in enumerate(self.idf)))
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        """Add the vectors of new lines as ``coords``."""
+        return with_bucket_counts(lines, len(self.idf)).withColumn("coords", self.weigh(F.col("counts"))).drop("counts")
+
+
+@dataclass(frozen=True)
+class TfidfCorpus:
+    """Lines with their bucket ``counts`` and their unnormalized vectors ``coords``, and the fitted weights."""
+
+    lines: DataFrame
+    weights: IdfWeights
+
+    @classmethod
+    def fit(cls, lines: DataFrame, buckets: int = BUCKETS, keep_text: bool = True) -> "TfidfCorpus":
+        """Hash every line once, and count the buckets' users in the same pass."""
+        counted = with_bucket_counts(lines.select("line_id", "line"), buckets)
+        stored = snapshot(counted if keep_text else counted.drop("line"), users=_bucket_users(buckets))
+        weights = IdfWeights(tuple(math.log((stored.rows + 1) / (users + 1)) for users in stored.stats["users"]))
+        return cls(stored.df.withColumn("coords", weights.weigh(F.col("counts"))), weights)
+
+    def sites(self) -> Sites:
+        """The distinct vectors, each weighted by its number of lines."""
+        return Sites.of(self.lines, "line_id", self.weights.spacing)
+
+
+def with_bucket_counts(lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Add ``counts``: the line's message fields in each hash bucket."""
+    return lines.withColumn("counts", bucket_counts(message_text(F.col("line")), buckets))
+
+
+def bucket_usage(lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """One row per ``bucket``: the ``n_lines`` in all and the ``df`` of them that use it. Usages add up."""
+    totals = with_bucket_counts(lines, buckets).agg(F.count("*").alias("n_lines"), _bucket_users(buckets).alias("users"))
+    return totals.select("n_lines", F.posexplode("users").alias("bucket", "df")).select("bucket", "n_lines", "df")
+
+
+def with_idf(usage: DataFrame, name: str = "idf") -> DataFrame:
+    """Add the weight that follows from each bucket's usage."""
+    return usage.withColumn(name, F.log((F.col("n_lines") + 1) / (F.col("df") + 1)))
+
+
+def _bucket_users(buckets: int) -> Column:
+    return F.array(*(F.expr(f"count(CASE WHEN counts[{bucket}] > 0 THEN 1 END)") for bucket in range(buckets)))

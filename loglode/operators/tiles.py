@@ -1,0 +1,123 @@
+"""Adaptive tiles: boxes that cover the points and are finer where the points are dense.
+
+Starting from the bounding box, a tile's longest side is cut into equal parts. All tiles of one depth have the
+same shape, so the box alone fixes the order of the cuts, and plain arithmetic gives each point its deepest cell.
+One count per cell then decides the whole tiling. A tile is named ``r`` followed by one digit per cut.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.bins import Bins
+from loglode.operators.extent import bounding_box
+from loglode.operators.joins import lookup
+from loglode.operators.snapshots import Snapshot, snapshot
+
+ROOT = "r"
+
+
+@dataclass(frozen=True)
+class TileSettings:
+    """A tile is cut into ``splits`` parts if one of them would hold at least ``points_per_tile`` points.
+
+    It is left whole once it is ``levels`` cuts deep, or if a side of the parts would be shorter than ``2 * eps``.
+    """
+
+    eps: float
+    points_per_tile: int = 50_000
+    levels: int = 10
+    splits: int = 2
+
+    def __post_init__(self):
+        if not (self.eps > 0 and self.points_per_tile > 0 and 2 <= self.splits <= 10 and 0 <= self.levels):
+            raise ValueError(f"Need a positive eps and tile size, 2 to 10 splits and no negative levels: {self}.")
+        if self.splits**self.levels > 2**52:
+            raise ValueError(f"{self.levels} levels are finer than doubles can tell apart.")
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """The deepest ``cells`` per dimension, the dimension of each cut, and the ``tree`` of inhabited boxes.
+
+    ``tree`` has each ``path`` of any depth with its number of points ``n`` and whether it ``is_cut``.
+    """
+
+    settings: TileSettings
+    cells: list[Bins]
+    cuts: list[int]
+    tree: Snapshot
+
+    @classmethod
+    def fit(cls, points: DataFrame, dims: int, settings: TileSettings) -> "Tiling":
+        box = [(side.lo, side.hi) for side in bounding_box(points, dims).collect()] or [(0.0, 0.0)] * dims
+        cuts = _plan_cuts([hi - lo for lo, hi in box], settings)
+        cells = [Bins(lo, hi, settings.splits ** cuts.count(dim)) for dim, (lo, hi) in enumerate(box)]
+        deepest = _with_path(points, cells, cuts, settings.splits).groupBy("path").agg(F.count("*").alias("n"))
+        depth = F.explode(F.sequence(F.lit(1), F.lit(len(cuts) + 1))).alias("length")
+        # A box with a full part lies in boxes that have one too, so no walk from the root is needed.
+        tree = (
+            deepest.select("*", depth)
+            .groupBy(F.left("path", "length").alias("path"), F.expr("substr(path, length + 1, 1)").alias("part"))
+            .agg(F.sum("n").alias("n"))
+            .groupBy("path")
+            .agg(F.sum("n").alias("n"), F.expr(f"bool_or(part != '' AND n >= {settings.points_per_tile}) AS is_cut"))
+        )
+        return cls(settings, cells, cuts, snapshot(tree))
+
+    def tiles(self) -> DataFrame:
+        """Every final ``tile``, empty ones too, with its corners ``lo`` and ``hi`` and its ``n`` points."""
+        digits = F.explode(F.lit([str(digit) for digit in range(self.settings.splits)])).alias("digit")
+        parts = self.tree.df.where("is_cut").select("path", digits).select(F.concat("path", "digit").alias("path"))
+        reached = parts.union(self.tree.df.where(F.col("path") == ROOT).select("path"))
+        final = lookup(reached, self.tree, "path", "left").where("is_cut IS NOT TRUE")
+        tiles = final.select(F.col("path").alias("tile"), F.zeroifnull("n").alias("n"))
+        return self._with_corners(tiles).select("tile", "lo", "hi", "n")
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add to the fitted points the ``tile`` that holds each, with its corners ``lo`` and ``hi``."""
+        deepest = self.tree.df.where(F.length("path") == len(self.cuts) + 1).selectExpr("path AS cell")
+        above = F.explode(F.expr("transform(sequence(1, length(cell)), size -> left(cell, size))")).alias("path")
+        uncut = lookup(deepest.select("cell", above), self.tree.where(~F.col("is_cut")), "path")
+        homes = uncut.groupBy("cell").agg(F.min("path").alias("tile")).withColumnRenamed("cell", "path")
+        located = _with_path(points, self.cells, self.cuts, self.settings.splits)
+        return lookup(located, self._with_corners(homes), "path").drop("path")
+
+    def boundary_points(self, points: DataFrame) -> DataFrame:
+        """The fitted points whose ``margin`` to the nearest face of their tile is at most ``eps``."""
+        gaps = [F.expr(f"abs(coords[{dim}] - {face}[{dim}])") for dim in range(len(self.cells)) for face in ("lo", "hi")]
+        return self.assign(points).withColumn("margin", F.least(*gaps)).where(F.col("margin") <= self.settings.eps)
+
+    def _with_corners(self, tiles: DataFrame) -> DataFrame:
+        """A tile's name, padded with the lowest or highest digit, names its first or last cell."""
+        splits = self.settings.splits
+
+        def corner(padding: int, offset: int) -> Column:
+            cell = f"rpad(tile, {len(self.cuts) + 1}, '{padding}')"
+            edges = []
+            for dim, bins in enumerate(self.cells):
+                digits = "".join(f" || substr({cell}, {at}, 1)" for at, cut in enumerate(self.cuts, 2) if cut == dim)
+                edges.append(bins.edge(F.expr(f"bigint(conv('0'{digits}, {splits}, 10)) + {offset}")))
+            return F.array(*edges)
+
+        return tiles.withColumns({"lo": corner(0, 0), "hi": corner(splits - 1, 1)})
+
+
+def _plan_cuts(sides: list[float], settings: TileSettings) -> list[int]:
+    cuts = []
+    while len(cuts) < settings.levels:
+        longest = sides.index(max(sides))
+        sides = [side / settings.splits if dim == longest else side for dim, side in enumerate(sides)]
+        if min(sides) < 2 * settings.eps:
+            break
+        cuts.append(longest)
+    return cuts
+
+
+def _with_path(points: DataFrame, cells: list[Bins], cuts: list[int], splits: int) -> DataFrame:
+    """Add the name of each point's deepest cell. A dimension's cuts are the digits of the point's bin there."""
+    indexes = {f"_bin{dim}": cells[dim].index(F.col("coords")[dim]) for dim in set(cuts)}
+    digits = [f"string(_bin{dim} div {splits ** cuts[at:].count(dim)} % {splits})" for at, dim in enumerate(cuts, 1)]
+    path = F.concat(F.lit(ROOT), *map(F.expr, digits))
+    return points.select("*", *(index.alias(name) for name, index in indexes.items())).select(*points.columns, path.alias("path"))

@@ -1,0 +1,60 @@
+"""Applying and describing topic models that are stored as rows of ``topic_id``, ``term`` and raw ``weight``."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.operators.joins import lookup, match
+from loglode.operators.ordering import number_rows
+from loglode.operators.snapshots import snapshot
+from loglode.operators.terms import occurrences
+from loglode.operators.word_vectors import WordVectors
+from loglode.session import TOPIC_COLUMNS
+
+
+def usable_topics(topics: DataFrame) -> DataFrame:
+    """The rows with a finite, positive weight."""
+    return topics.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
+
+
+def dominant_topic(scores: Column) -> Column:
+    """The position, from 0, of the first largest value."""
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
+class TopicScorer:
+    """Gives each document the topic whose raw weights sum highest over the occurrences of its terms.
+
+    A few topics are summed side by side as columns, so that one row per document is shuffled. Many topics are
+    summed as rows.
+    """
+
+    def __init__(self, topics: DataFrame):
+        self._topics = snapshot(usable_topics(topics), first=F.min("topic_id"))
+        limit = TOPIC_COLUMNS.of(topics)
+        self._ids = sorted(row.topic_id for row in self._topics.df.select("topic_id").distinct().take(limit + 1))
+        self._by_term = None
+        if 0 < len(self._ids) <= limit:
+            weights = ", ".join(f"max(if(topic_id = {topic_id}L, weight, 0))" for topic_id in self._ids)
+            table = snapshot(self._topics.df.groupBy("term").agg(F.expr(f"array({weights}) AS vector")))
+            self._by_term = WordVectors(table, len(self._ids))
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Replace ``terms`` by the best ``topic_id``, the smallest on ties, and its ``score``. No topics, no rows."""
+        keys = documents.drop("terms").columns
+        if self._by_term is not None:
+            topic_id = F.lit(self._ids).cast("array<long>")[dominant_topic(F.col("vector"))]
+            return self._by_term.embed(documents).select(*keys, topic_id.alias("topic_id"), F.array_max("vector").alias("score"))
+        matched = match(occurrences(documents), self._topics, "term").groupBy(*keys, "topic_id").agg(F.sum("weight").alias("score"))
+        fallback = documents.select(*keys, F.lit(self._topics.stats["first"]).cast("long").alias("topic_id"), F.lit(0.0))
+        best = F.max(F.struct("score", F.bitwise_not("topic_id").alias("lower_id_wins"), "topic_id")).alias("best")
+        candidates = matched.union(fallback.where("topic_id IS NOT NULL"))
+        return candidates.groupBy(*keys).agg(best).select(*keys, "best.topic_id", "best.score")
+
+
+def describe_topics(topics: DataFrame) -> DataFrame:
+    """Add each term's ``share`` of its topic's weight and its ``rank`` from 1, by weight and then code point order."""
+    numbered = number_rows(usable_topics(topics), ["topic_id", F.desc("weight"), "term"], "number")
+    totals = numbered.groupBy("topic_id").agg(F.min("number").alias("first"), F.sum("weight").alias("total"))
+    return lookup(numbered, totals, "topic_id").selectExpr(
+        *topics.columns, "int(number - first + 1) AS rank", "weight / total AS share"
+    )

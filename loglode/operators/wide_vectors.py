@@ -1,0 +1,166 @@
+"""Euclidean neighbors among vectors too wide for a grid to tell apart.
+
+K-means cells take the grid's place. Each site visits only the cells that can matter to it, and there a matrix
+product measures a bounded slice of visitors against a bounded slice of residents. No pair ever becomes a row.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loglode.operators.batches import as_arrays, as_matrix, reduce_batches, row_chunks
+from loglode.operators.grid import SLACK
+from loglode.operators.joins import SALTS, salt_hot_keys
+from loglode.operators.kmeans import SEED, fit_kmeans, nearest_centers, squared_distances
+from loglode.operators.nearest import prefer_twins
+from loglode.operators.sites import Sites, with_twins
+from loglode.operators.snapshots import materialize
+from loglode.session import PAIR_SLICE_ROWS
+
+_MOST_CELLS = 4096
+_COUNTING_CELL_SITES = 16_384
+_RINGS_PER_RADIUS = 4
+_MOST_RINGS = 8
+_TEST_QUERIES = 500
+_NO_ID = np.iinfo(np.int64).max
+
+
+def close_counts(points: DataFrame, sites: Sites, threshold: float, id_column: str) -> DataFrame:
+    """Add the exact number ``n_close`` of other points at a squared distance below ``threshold``, and the least id.
+
+    Cells are cut into rings about their centers. By the triangle inequality many rings lie wholly within or
+    wholly beyond a site's reach, and count in full or not at all. The site visits the rest.
+    """
+    radius = math.sqrt(threshold)
+    cells = fit_kmeans(sites, min(_MOST_CELLS, sites.rows // _COUNTING_CELL_SITES + 1), max_iterations=2)
+    ring = F.least(F.floor(F.sqrt("sq_distance") * (_RINGS_PER_RADIUS / radius)), F.lit(_MOST_RINGS - 1))
+    residents = materialize(cells.assign(sites.df).withColumn("cell", F.col("cluster_id") * _MOST_RINGS + ring))
+    figures = ["sqrt(min(sq_distance))", "sqrt(max(sq_distance))", "sum(weight)", "min(site_id)"]
+    rings = residents.groupBy("cell").agg(*map(F.expr, figures)).toArrow()
+    keys, inner, outer, weights, first_ids = (column.to_numpy() for column in rings.columns)
+
+    @F.arrow_udf("struct<n: long, first_id: long, visits: array<long>>")
+    def judge_rings(coords: pa.Array, homes: pa.Array) -> pa.Array:
+        places, verdicts = as_matrix(coords), []
+        for chunk in row_chunks(len(places), min(len(keys), 512)):
+            squared, error = squared_distances(places[chunk], cells.centers)
+            least, most = (np.sqrt((squared + side).clip(0))[:, keys // _MOST_RINGS] for side in (-error, error))
+            within = ((most + outer) * SLACK < radius) & (keys != homes.to_numpy()[chunk, None])
+            visits = ~within & (least <= (outer + radius) * SLACK) & (inner <= (most + radius) * SLACK)
+            lists = pa.ListArray.from_arrays(np.append(0, visits.sum(axis=1).cumsum()), keys[visits.nonzero()[1]])
+            columns = [within @ weights, np.where(within, first_ids, _NO_ID).min(axis=1), lists]
+            verdicts.append(pa.StructArray.from_arrays(columns, ["n", "first_id", "visits"]))
+        return pa.concat_arrays(verdicts)
+
+    def count(visitors: np.ndarray, hosts: pa.Table, squared: np.ndarray, error: float) -> list[np.ndarray]:
+        close = squared < threshold + error
+        if np.count_nonzero(close) > np.count_nonzero(certain := squared < threshold - error):
+            rows, columns = np.nonzero(close & ~certain)
+            close[rows, columns] = np.square(visitors[rows] - as_matrix(hosts["coords"])[columns]).sum(axis=1) < threshold
+        totals = (close.astype(np.float64) @ hosts["weight"].to_numpy().astype(np.float64)).astype(np.int64)
+        return [totals, np.where(totals > 0, hosts["site_id"].to_numpy()[close.argmax(axis=1)], _NO_ID)]
+
+    judged = materialize(residents.select("site_id", "coords", judge_rings("coords", "cell").alias("rings")))
+    visits = judged.select("site_id", "coords", F.explode("rings.visits").alias("cell"))
+    others = (
+        _visit(visits, residents, count, {"n": "long", "first_id": "long"})
+        .union(judged.select("site_id", "rings.n", "rings.first_id"))
+        .union(sites.df.select("site_id", F.col("weight") - 1, F.lit(_NO_ID)))
+        .groupBy("site_id")
+        .agg(F.sum("n").alias("n_close"), F.min("first_id").alias("first_id"))
+    )
+    first = F.when(F.col("n_close") > 0, F.least("first_id", "twin_id"))
+    return with_twins(points, sites, others, id_column).withColumn("first_close_id", first).drop("first_id", "twin_id")
+
+
+def approximate_nearest(points: DataFrame, ratio: float = 1.1, recall: float = 0.98, seed: int = SEED) -> DataFrame:
+    """Add a near other point's ``neighbor_id`` and the true ``distance`` to it; an equal point always wins.
+
+    For about a ``recall`` share of the points it is at most ``ratio`` times as far as the nearest. The number of
+    cells to visit is not a guess: it is measured on test queries whose exact answers one scan provides.
+    """
+    sites = Sites.of(points)
+    cells = fit_kmeans(sites, min(_MOST_CELLS, math.isqrt(sites.rows) + 1), max_iterations=3, seed=seed)
+    inhabited = np.flatnonzero(cells.sizes)
+    centers = cells.centers[inhabited]
+    visits_each = _cells_needed(sites, centers, ratio, recall, seed) if sites.rows else 0
+
+    @F.arrow_udf("array<long>")
+    def nearest_cells(coords: pa.Array) -> pa.Array:
+        places = as_matrix(coords)
+        chunks = row_chunks(len(places), min(len(centers), 512))
+        orders = [squared_distances(places[chunk], centers)[0].argsort(axis=1)[:, :visits_each] for chunk in chunks]
+        return as_arrays(inhabited[np.vstack(orders)])
+
+    def closest(visitors: np.ndarray, hosts: pa.Table, squared: np.ndarray, _: float) -> list[np.ndarray]:
+        best = squared.argmin(axis=1)
+        return [np.linalg.norm(visitors - as_matrix(hosts["coords"])[best], axis=1), hosts["site_id"].to_numpy()[best]]
+
+    placed = materialize(cells.assign(sites.df).withColumn("visits", nearest_cells("coords")))
+    visits = placed.select("site_id", "coords", F.explode("visits").alias("cell"))
+    nearest = (
+        _visit(visits, placed.withColumnRenamed("cluster_id", "cell"), closest, {"distance": "double", "near_site_id": "long"})
+        .where("site_id != near_site_id")
+        .groupBy("site_id")
+        .agg(F.min(F.struct("distance", "near_site_id")).alias("nearest"))
+    )
+    return prefer_twins(with_twins(points, sites, nearest.select("site_id", "nearest.*"), "point_id"))
+
+
+def _cells_needed(sites: Sites, centers: np.ndarray, ratio: float, recall: float, seed: int) -> int:
+    """How many of its nearest cells a site must visit, at least two so that it meets a site other than itself."""
+    tests = sites.df.orderBy(F.xxhash64("site_id", F.lit(seed + 1))).limit(_TEST_QUERIES).toArrow()
+    queries, query_ids = as_matrix(tests["coords"]), tests["site_id"].to_numpy()
+
+    def best_per_cell(batch: pa.RecordBatch) -> np.ndarray:
+        coords, ids = as_matrix(batch["coords"]), batch["site_id"].to_numpy()
+        homes = nearest_centers(coords, centers)[0]
+        by_home = np.argsort(homes)
+        squared = squared_distances(queries, coords[by_home])[0].clip(0)
+        squared[query_ids[:, None] == ids[by_home]] = np.inf
+        present, starts = np.unique(homes[by_home], return_index=True)
+        best = np.full((len(queries), len(centers)), np.inf)
+        best[:, present] = np.minimum.reduceat(squared, starts, axis=1)
+        return best
+
+    best = reduce_batches(sites.df, best_per_cell, np.minimum)
+    in_visiting_order = np.take_along_axis(best, squared_distances(queries, centers)[0].argsort(axis=1), axis=1)
+    needed = (in_visiting_order <= best.min(axis=1, keepdims=True) * ratio**2).argmax(axis=1) + 1
+    return max(2, int(np.quantile(needed, recall, method="higher")))
+
+
+def _visit(visits: DataFrame, residents: DataFrame, judge: Callable, results: dict[str, str]) -> DataFrame:
+    """Let ``judge`` reduce each visitor's squared distances to a slice of the residents of the ``cell`` it visits.
+
+    It gets the visitors' coords, the residents in ``site_id`` order, the squared distances, with a site infinitely
+    far from itself, and their error bound. It returns one array per column of ``results``.
+    """
+    arrow_types = {"long": pa.int64(), "double": pa.float64()}
+    columns = {"site_id": "long", **results}
+    schema = pa.schema((name, arrow_types[kind]) for name, kind in columns.items())
+
+    def meet(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        if not (visitors.num_rows and hosts.num_rows):
+            return schema.empty_table()
+        hosts = hosts.sort_by("site_id").combine_chunks()
+        ids, host_ids = visitors["site_id"].to_numpy(), hosts["site_id"].to_numpy()
+        coords, host_coords = as_matrix(visitors["coords"]), as_matrix(hosts["coords"])
+        own = np.searchsorted(host_ids, ids).clip(max=len(host_ids) - 1)
+        verdicts = []
+        for chunk in row_chunks(len(ids), min(len(host_ids), 1024)):
+            squared, error = squared_distances(coords[chunk], host_coords)
+            at_home = np.flatnonzero(host_ids[own[chunk]] == ids[chunk])
+            squared[at_home, own[chunk][at_home]] = np.inf
+            verdicts.append(pa.table([ids[chunk], *judge(coords[chunk], hosts, squared, error)], schema=schema))
+        return pa.concat_tables(verdicts)
+
+    hosts = residents.select("site_id", "coords", "weight", "cell")
+    sides = salt_hot_keys(visits, hosts, "cell", PAIR_SLICE_ROWS.of(visits))
+    # The work here grows faster than the bytes, so the partitions must not be merged by size.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.toDF(*side.columns).repartition(tasks, "cell", *SALTS).groupBy("cell", *SALTS) for side in sides)
+    return left.cogroup(right).applyInArrow(meet, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

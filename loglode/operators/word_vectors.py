@@ -1,0 +1,98 @@
+"""Word vectors, and lines embedded as their sums."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglode.functions.arrays import is_finite_vector
+from loglode.operators.joins import lookup
+from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.operators.terms import Bags, occurrences, term_counts
+from loglode.session import MODEL_VALUES
+
+# The partitions' models are averaged, which dilutes what each has learned; each should see this many tokens.
+_TOKENS_PER_PARTITION = 100_000
+
+
+@dataclass(frozen=True)
+class Word2VecSettings:
+    """Skip-gram vectors of ``size`` values for the terms that occur at least ``min_count`` times."""
+
+    size: int = 100
+    window: int = 5
+    min_count: int = 5
+    passes: int = 1
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """A ``table`` with one ``vector`` of ``size`` doubles per ``term``."""
+
+    table: Snapshot
+    size: int
+
+    @classmethod
+    def of(cls, stored: DataFrame, size: int) -> "WordVectors":
+        """Take the stored vectors that have exactly ``size`` finite values."""
+        doubles = stored.withColumn("vector", F.col("vector").cast("array<double>"))
+        return cls(snapshot(doubles.where(is_finite_vector(F.col("vector"), size))), size)
+
+    @classmethod
+    def fit(cls, bags: Bags, settings: Word2VecSettings = Word2VecSettings()) -> "WordVectors":
+        """Learn a vector for every frequent term, each line being one sentence. The table has their counts ``n``.
+
+        Training holds the model in every task. If the terms are too many for that, it takes the most frequent,
+        and each of the others gets the mean of the learned vectors that share its lines.
+        """
+        counts = term_counts(bags.table.df).where(F.col("n") >= settings.min_count)
+        frequent = snapshot(counts, tokens=F.sum("n"), most=F.max("n"))
+        room = MODEL_VALUES.of(counts) // settings.size
+        min_count = settings.min_count
+        if frequent.rows > room:
+            min_count = frequent.df.orderBy(F.desc("n")).limit(room + 1).agg(F.min("n")).first()[0] + 1
+        if (frequent.stats["most"] or 0) >= min_count:
+            vectors = _skip_gram(bags.lines.df, settings, min_count, frequent.stats["tokens"])
+        else:
+            vectors = counts.sparkSession.createDataFrame([], "term string, vector array<double>")
+        if frequent.rows > room:
+            learned = cls.of(vectors, settings.size)
+            vectors = learned.table.df.union(learned._infer(bags, frequent.where(F.col("n") < min_count)))
+        return cls(snapshot(frequent.df.join(vectors, "term")), settings.size)
+
+    def embed(self, documents: DataFrame) -> DataFrame:
+        """Replace ``terms`` by the sum ``vector`` over the ``n_known`` occurrences of terms that have one."""
+        terms = occurrences(documents)
+        vectors = self.table.derive(self.table.df.select("term", "vector"))
+        return (
+            lookup(terms, vectors, "term", "left")
+            .groupBy(*terms.drop("term").columns)
+            .agg(F.count("vector").cast("int").alias("n_known"), self._each("coalesce(sum(vector[{}]), 0)").alias("vector"))
+        )
+
+    def _infer(self, bags: Bags, wanted: Snapshot) -> DataFrame:
+        """Mean context vectors, with a trace of hashed noise that keeps terms with equal contexts apart."""
+        contexts = self.embed(bags.table.df.select("bag_id", "terms")).join(bags.table.df, "bag_id")
+        mean = "sum(vector[{0}] * weight) / greatest(sum(n_known * weight), 1) + hash(term, {0}) / 1e12"
+        return lookup(occurrences(contexts), wanted, "term").groupBy("term").agg(self._each(mean).alias("vector"))
+
+    def _each(self, template: str) -> Column:
+        return F.expr(f"array({', '.join(template.format(place) for place in range(self.size))})")
+
+
+def _skip_gram(sentences: DataFrame, settings: Word2VecSettings, min_count: int, tokens: int) -> DataFrame:
+    cores = sentences.sparkSession.sparkContext.defaultParallelism
+    estimator = Word2Vec(
+        inputCol="terms",
+        vectorSize=settings.size,
+        windowSize=settings.window,
+        minCount=min_count,
+        maxIter=settings.passes,
+        seed=settings.seed,
+        numPartitions=min(cores, tokens // _TOKENS_PER_PARTITION + 1),
+    )
+    learned = estimator.fit(sentences.select("terms")).getVectors()
+    return learned.select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
