@@ -4,7 +4,7 @@ import math
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -37,6 +37,16 @@ class Metric:
     cube_diameter: float | None = None
     reach: Callable[[Column], Column] = lambda radius: radius
 
+    @cached_property
+    def to_near(self) -> Column:
+        """The distance between the columns ``coords`` and ``near_coords``."""
+        return self.distance(F.col("coords"), F.col("near_coords"))
+
+    @cached_property
+    def on_axes(self) -> Column:
+        """The axes of the column ``coords``."""
+        return self.axes(F.col("coords"))
+
 
 MetricChoice = str | Distance | Metric
 
@@ -57,7 +67,7 @@ def _unchanged(coords: Column) -> Column:
 
 def squared_distance(a: Column, b: Column, dims: int) -> Column:
     """The sum of the squared differences."""
-    return _fold(a, b, dims, lambda x, y: (x - y) * (x - y))
+    return _fold(a, b, dims, lambda x, y: (gap := x - y) * gap)
 
 
 def euclidean(dims: int) -> Metric:

@@ -14,9 +14,11 @@ from loglode.operators.components import label_components
 from loglode.operators.grid import SLACK
 from loglode.operators.joins import lookup, match
 from loglode.operators.neighborhood import Neighborhood, measure_pairs
-from loglode.operators.snapshots import Snapshot, snapshot, spread
+from loglode.operators.snapshots import Snapshot, snapshot
 from loglode.session import CROWD_SITES
 
+_SAMPLED_PER_CROWD = 32
+
 
 @dataclass(frozen=True)
 class Crowds:
@@ -38,21 +40,24 @@ class Crowds:
         which is what exact counting gains from.
         """
         sites, metric = hood.sites, hood.metric
-        none = cls(hood, sites.derive(sites.df.withColumn("crowd_id", F.lit(None).cast("long"))), None)
-        least = max(min_sites, CROWD_SITES.of(sites.df))
-        if metric.cube_diameter is None or hood.isolated or sites.rows < least:
+        none = cls(hood, sites.select("*", F.expr("bigint(NULL) AS crowd_id")), None)
+        many = max(min_sites, CROWD_SITES.of(sites.df))
+        if metric.cube_diameter is None or hood.isolated or sites.rows < many:
             return none
         width = F.lit((diameter or hood.radius) / metric.cube_diameter / SLACK)
 
         def cube(side: Column) -> Column:
-            return F.transform(metric.axes(F.col("coords")), lambda value: F.rint(value / side))
+            return F.transform(metric.on_axes, lambda value: F.rint(value / side))
 
-        cubed = sites.df.withColumn("_cube", cube(width))
-        census = cubed.groupBy("_cube").agg(F.min("site_id").alias("crowd_id"), F.count("*").alias("_size"))
-        full = snapshot(census.where(F.col("_size") >= least))
+        # A cube with enough sampled sites has at least as many in all, and missing a crowd only costs time.
+        enough = min(many, max(min_sites, _SAMPLED_PER_CROWD))
+        census = sites.df.sample(enough / many, seed=1).groupBy(cube(width).alias("_cube")).count()
+        full = snapshot(census.where(F.col("count") >= enough).select("_cube"))
         if not full.rows:
             return none
-        marked = lookup(cubed, full, "_cube", "left")
+        cubed = sites.df.withColumn("_cube", cube(width))
+        crowds = lookup(cubed, full, "_cube").groupBy("_cube").agg(F.expr("min(site_id) crowd_id"), F.expr("count(*) _size"))
+        marked = lookup(cubed, full.derive(crowds, copies=2), "_cube", "left")
         if fine:
             cuts = F.greatest(F.pow("_size", 1 / (sites.dims + 1)) / 2, F.lit(1.0))
             part = F.when(_crowded(), F.struct("crowd_id", cube(width / cuts).alias("cube")))
@@ -118,7 +123,7 @@ class Crowds:
             .where(to_center <= (F.col("near_outer") + radius) * SLACK)
             .select("src", "dst", "coords", F.array_sort(F.array("src", "dst")).alias("_pair"))
         )
-        lower, upper = spread(facing.df, "coords").where("src < dst"), facing.where(F.expr("src > dst"))
+        lower, upper = facing.spread("coords").where("src < dst"), facing.where(F.expr("src > dst"))
         touching = measure_pairs(lower, upper, "_pair", self.hood.metric, radius)
         return edges.union(touching.select("src", "dst").distinct())
 

@@ -17,17 +17,18 @@ from loglode.functions.metrics import MetricChoice, resolve_metric
 from loglode.operators.components import label_components
 from loglode.operators.crowds import Crowds
 from loglode.operators.grid import SLACK
-from loglode.operators.joins import lookup
+from loglode.operators.joins import extend, lookup
 from loglode.operators.neighborhood import Neighborhood
 from loglode.operators.neighbors import count_around
-from loglode.operators.sites import Sites, to_points
-from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.operators.sites import Sites
+from loglode.operators.snapshots import Snapshot, materialize, snapshot
 
 NOISE = 0
 NEW_CLUSTER = -1
 
+_VERDICT = ("cluster_id", "is_core", "n_neighbors")
 _SETTINGS_SCHEMA = "eps double, min_pts int, metric string, border_as_noise boolean"
-_POINTS_SCHEMA = "point_id long, coords array<double>, cluster_id long, is_core boolean"
+_POINTS_SCHEMA = "point_id long, coords array<double>, cluster_id long, is_core boolean, n_neighbors long"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,10 @@ class DbscanSettings:
 
 @dataclass(frozen=True)
 class DbscanModel:
-    """The training points, their ``sites`` with ``cluster_id`` and ``is_core``, and the settings."""
+    """The training points, their ``sites`` and the settings.
+
+    Sites have ``cluster_id``, ``is_core`` and ``n_neighbors``, which is null where a crowd made counting needless.
+    """
 
     training: DataFrame
     sites: Sites
@@ -68,9 +72,9 @@ class DbscanModel:
     @cached_property
     def points(self) -> DataFrame:
         """The training points with ``cluster_id``, ``is_core`` and ``role`` (core, border or noise)."""
-        verdicts = self.sites.derive(self.sites.df.select("coords", "cluster_id", "is_core"))
+        verdicts = self.sites.select("coords", "cluster_id", "is_core")
         role = F.when(F.col("is_core"), "core").when(F.col("cluster_id") != NOISE, "border").otherwise("noise")
-        return to_points(self.training, verdicts).withColumn("role", role)
+        return lookup(self.training, verdicts, "coords").withColumn("role", role)
 
     def clustered_points(self) -> DataFrame:
         """The core and border points."""
@@ -78,12 +82,14 @@ class DbscanModel:
 
     def noise_points(self) -> DataFrame:
         """The points outside every cluster, with their ``n_neighbors``."""
-        noise = self.sites.df.where(F.col("cluster_id") == NOISE)
-        return to_points(self.training, count_around(noise, self._crowds))
+        noise = self.sites.where(F.col("cluster_id") == NOISE)
+        return lookup(self.training, noise.select("coords", "n_neighbors"), "coords")
 
     def with_neighbor_counts(self) -> DataFrame:
-        """All labelled points with their ``n_neighbors``."""
-        return to_points(self.points, count_around(self.sites.df, self._crowds))
+        """All labelled points with their ``n_neighbors``, which are counted again only if training skipped some."""
+        if self.sites.df.where("n_neighbors IS NULL").isEmpty():
+            return lookup(self.points, self.sites.select("coords", "n_neighbors"), "coords")
+        return count_around(self.points, self.sites, self._crowds)
 
     def predict(self, probes: DataFrame, id_column: str = "probe_id") -> DataFrame:
         """Add to new points their ``n_neighbors`` in the model, core or not, and the ``cluster_id`` they would get.
@@ -98,7 +104,7 @@ class DbscanModel:
         needed = self.settings.min_pts - 1
         cluster = F.nullif("near_cluster_id", F.lit(NOISE)).alias("cluster")
         votes = (
-            self._crowds.neighbors(places.df.select("site_id", "coords"))
+            self._crowds.neighbors(places.select("site_id", "coords").spread("site_id"))
             .groupBy("site_id", cluster)
             .agg(F.expr("sum(near_weight) AS n"), F.expr("sum(if(near_is_core, near_weight, NULL)) AS n_core"))
             .groupBy("site_id")
@@ -117,17 +123,18 @@ class DbscanModel:
 
         strict = F.coalesce("strictly_joined", unclustered(F.zeroifnull("n") - F.zeroifnull("n_core")))
         lenient = F.coalesce("joined", "touched", unclustered(F.zeroifnull("n_noise")))
-        verdicts = places.df.join(votes, "site_id", "left").select(
+        verdicts = extend(places, votes, "site_id").select(
             "coords",
             F.zeroifnull("n").alias("n_neighbors"),
             (strict if self.settings.border_as_noise else lenient).alias("cluster_id"),
             strict.alias("strict_cluster_id"),
         )
-        return to_points(probes, verdicts)
+        return lookup(probes, verdicts, "coords")
 
     def save(self, path: str) -> None:
         """Store the labelled points and then the settings in a new folder."""
-        self.points.select("point_id", "coords", "cluster_id", "is_core").write.parquet(f"{path}/points")
+        labelled = lookup(self.training.select("point_id", "coords"), self.sites.select("coords", *_VERDICT), "coords")
+        labelled.write.parquet(f"{path}/points")
         self.settings.save(self.training.sparkSession, f"{path}/settings")
 
     @classmethod
@@ -135,7 +142,7 @@ class DbscanModel:
         """Read a stored model. ``metric`` is needed only if it was trained with one of the caller's own."""
         settings = DbscanSettings.load(spark, f"{path}/settings", metric)
         points = spark.read.schema(_POINTS_SCHEMA).parquet(f"{path}/points")
-        sites = Sites.of(points, cluster_id=F.min("cluster_id"), is_core=F.min("is_core"))
+        sites = Sites.of(points, **{name: F.min(name) for name in _VERDICT})
         return cls(points.select("point_id", "coords"), sites, settings)
 
     @cached_property
@@ -151,9 +158,8 @@ def dbscan(points: DataFrame, settings: DbscanSettings, sites: Sites | None = No
     A caller that already has the points' ``sites`` passes them, and then the points need no ``point_id``.
     """
     sites = sites or Sites.of(points)
-    rooted = root_sites(sites, settings)
-    cluster_id = F.coalesce(F.col("root") + 1, F.lit(NOISE)).alias("cluster_id")
-    return DbscanModel(points, sites.derive(rooted.select("site_id", "coords", "weight", cluster_id, "is_core")), settings)
+    clustered = root_sites(sites, settings).withColumn("cluster_id", F.coalesce(F.col("root") + 1, F.lit(NOISE)))
+    return DbscanModel(points, sites.derive(clustered.select("site_id", "coords", "weight", *_VERDICT)), settings)
 
 
 def approximate_dbscan(points: DataFrame, eps: float, min_pts: int, slack: float = 0.1) -> DataFrame:
@@ -193,66 +199,52 @@ def cluster_profiles(model: DbscanModel) -> DataFrame:
 
 
 def root_sites(sites: Sites, settings: DbscanSettings) -> DataFrame:
-    """Each site with ``is_core`` and ``root``: the smallest core ``site_id`` of its cluster, null for noise.
+    """Add ``n_neighbors``, ``is_core`` and ``root``: the smallest core ``site_id`` of the cluster, null for noise.
 
     When points are added to an earlier clustering, the sites that were core carry their old root as
     ``known_root``. They stay core and connected, so they are neither counted nor searched around again.
     """
     hood = Neighborhood(sites, settings.eps, settings.metric)
     if hood.isolated:
-        is_core = F.col("weight") >= settings.min_pts
-        return sites.df.withColumns({"is_core": is_core, "root": F.when(is_core, F.col("site_id"))})
+        is_core = f"weight >= {int(settings.min_pts)}"
+        return sites.df.selectExpr("*", "weight n_neighbors", f"{is_core} is_core", f"if({is_core}, site_id, NULL) root")
     crowds = Crowds.find(hood, settings.min_pts)
     marked = _mark_cores(crowds, settings.min_pts)
-    roots = label_components(_core_edges(crowds, marked.where(F.col("is_core")))).toDF("node", "root")
-    rooted = snapshot(lookup(marked.df, roots, "node", "left"))
-    if settings.border_as_noise:
-        return rooted.df
-    cores = rooted.derive(rooted.df.where("is_core").select("coords", "root"))
-    borders = (
-        hood.pairs(rooted.df.where("NOT is_core AND has_company").select("site_id", "coords"), cores)
-        .groupBy("site_id")
-        .agg(F.min("near_root").alias("border_root"))
-    )
-    joined = rooted.df.join(borders, "site_id", "left")
-    return snapshot(joined.selectExpr("site_id", "coords", "weight", "is_core", "coalesce(root, border_root) AS root")).df
+    cores = marked.where("is_core")
+    roots = marked.derive(label_components(_core_edges(crowds, cores)).toDF("node", "root"))
+    attached = cores.df.select("site_id", "node")
+    if not settings.border_as_noise:
+        beside = hood.pairs(marked.df.where("NOT is_core AND n_neighbors > weight"), cores)
+        attached = attached.union(beside.select("site_id", "near_node"))
+    lowest = lookup(attached, roots, "node").groupBy("site_id").agg(F.min("root").alias("root"))
+    return materialize(extend(marked, lowest, "site_id").df.drop("crowd_id", "known_root", "node"))
 
 
 def _mark_cores(crowds: Crowds, min_pts: int) -> Snapshot:
-    """Add ``is_core``, ``has_company`` and ``node``, the id under which a site enters the graph."""
-    sites = crowds.sites.df
-    if "known_root" not in sites.columns:
-        sites = sites.withColumn("known_root", F.lit(None).cast("long"))
-    surely_core = F.coalesce("crowd_id", "known_root").isNotNull()
-    targets = crowds.sites.derive(sites.select("coords", "weight"))
-    counts = (
-        crowds.hood.pairs(sites.where(~surely_core).select("site_id", "coords"), targets)
-        .groupBy("site_id")
-        .agg(F.sum("near_weight").alias("n"))
+    """Add ``n_neighbors``, ``is_core`` and ``node``, the id under which a site enters the graph."""
+    sites = crowds.sites
+    if "known_root" not in sites.df.columns:
+        sites = sites.select("*", F.expr("bigint(NULL) AS known_root"))
+    in_question = sites.where("crowd_id IS NULL AND known_root IS NULL").spread("site_id")
+    counts = crowds.hood.pairs(in_question, sites).groupBy("site_id").agg(F.sum("near_weight").alias("n_neighbors"))
+    marked = extend(sites, counts, "site_id").df.selectExpr(
+        "*", f"coalesce(n_neighbors >= {int(min_pts)}, true) AS is_core", "coalesce(crowd_id, site_id) AS node"
     )
-    columns = {
-        "is_core": surely_core | (F.col("n") >= min_pts),
-        "has_company": F.col("n") > F.col("weight"),
-        "node": F.coalesce("crowd_id", "site_id"),
-    }
-    return snapshot(sites.join(counts, "site_id", "left").withColumns(columns).drop("n"))
+    return sites.derive(materialize(marked))
 
 
 def _core_edges(crowds: Crowds, cores: Snapshot) -> DataFrame:
     """Edges that connect the nodes of neighboring core sites. Only loose sites search, so the pairs stay linear."""
-    hood = crowds.hood
-    loose, fresh = F.col("crowd_id").isNull(), F.col("known_root").isNull()
-
-    def edges(probing: Column, probed: Column) -> DataFrame:
-        targets = cores.derive(cores.df.where(probed).select("node", "coords", probing.alias("probes_too")))
-        pairs = hood.pairs(cores.df.where(probing).select("node", "coords"), targets)
-        return pairs.where("node <= near_node OR NOT near_probes_too").selectExpr("node AS src", "near_node AS dst")
-
-    found = edges(loose & fresh, F.lit(True))
+    hood, ends = crowds.hood, ("node AS src", "near_node AS dst")
+    searching = cores.where("crowd_id IS NULL AND known_root IS NULL").spread("site_id")
+    not_found_from_the_other_end = "node <= near_node OR near_crowd_id IS NOT NULL OR near_known_root IS NOT NULL"
+    edges = hood.pairs(searching, cores).where(not_found_from_the_other_end).selectExpr(*ends)
     if crowds.balls is not None:
-        found = found.union(crowds.links(hood.radius))
+        edges = edges.union(crowds.links(hood.radius))
     if "known_root" in crowds.sites.df.columns:
-        found = found.union(cores.df.where(~fresh).select("node", "known_root"))
+        known = cores.df.where("known_root IS NOT NULL")
+        edges = edges.union(known.select("node", "known_root"))
         if crowds.balls is not None:
-            found = found.union(edges(loose & ~fresh, ~loose & fresh))
-    return found
+            newly_crowded = cores.where("crowd_id IS NOT NULL AND known_root IS NULL")
+            edges = edges.union(hood.pairs(known.where("crowd_id IS NULL"), newly_crowded).selectExpr(*ends))
+    return edges

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loglode.functions.metrics import MetricChoice
 from loglode.operators.components import label_components
 from loglode.operators.crowds import Crowds
+from loglode.operators.joins import extend
 from loglode.operators.nearest import core_distances
 from loglode.operators.neighborhood import Neighborhood
 from loglode.operators.sites import Sites
@@ -75,15 +76,16 @@ def _per_setting(df: DataFrame, settings: list[tuple[float, int]]) -> DataFrame:
 def _mark_cores(crowds: Crowds, settings: list[tuple[float, int]]) -> Snapshot:
     """Add each site's graph ``node`` and its ``core`` mask. Members of crowds are core in every setting."""
     enough = [f"sum(if(distance <= {float(eps)!r}D, near_weight, 0)) >= {int(least)}" for eps, least in settings]
-    masks = crowds.hood.pairs(crowds.loose.df, crowds.sites).groupBy("site_id").agg(_mask(enough).alias("core"))
+    pairs = crowds.hood.pairs(crowds.loose.spread("site_id"), crowds.sites)
+    masks = pairs.groupBy("site_id").agg(_mask(enough).alias("core"))
     columns = {"core": F.coalesce("core", F.lit((1 << len(settings)) - 1)), "node": F.coalesce("crowd_id", "site_id")}
-    return snapshot(crowds.sites.df.join(masks, "site_id", "left").withColumns(columns))
+    return snapshot(extend(crowds.sites, masks, "site_id").df.withColumns(columns))
 
 
 def _cluster_figures(crowds: Crowds, marked: Snapshot, settings: list[tuple[float, int]]) -> DataFrame:
     cores = marked.where(F.col("core") != 0)
     pairs = (
-        crowds.hood.pairs(cores.df.where("crowd_id IS NULL"), cores)
+        crowds.hood.pairs(cores.where("crowd_id IS NULL").spread("site_id"), cores)
         .where("node <= near_node OR near_crowd_id IS NOT NULL")
         .select("node", "near_node", F.expr("core & near_core").bitwiseAND(_in_reach(settings)).alias("linked"))
     )
@@ -109,13 +111,13 @@ def _cluster_figures(crowds: Crowds, marked: Snapshot, settings: list[tuple[floa
 
 def _role_figures(hood: Neighborhood, marked: Snapshot, settings: list[tuple[float, int]]) -> DataFrame:
     beside_core = (
-        hood.pairs(marked.df.where(F.bit_count("core") < len(settings)), marked.where(F.col("core") != 0))
+        hood.pairs(marked.where(F.bit_count("core") < len(settings)).spread("site_id"), marked.where("core != 0"))
         .groupBy("site_id")
         .agg(F.bit_or(F.col("near_core").bitwiseAND(_in_reach(settings))).alias("beside_core"))
     )
     role = "CASE WHEN getbit(core, setting) = 1 THEN 'core' WHEN getbit(beside_core, setting) = 1 THEN 'border' ELSE 'noise' END"
     return (
-        _per_setting(marked.df.join(beside_core, "site_id", "left"), settings)
+        _per_setting(extend(marked, beside_core, "site_id").df, settings)
         .groupBy("setting")
         .agg(*(F.expr(f"sum(if({role} = '{name}', weight, 0)) AS n_{name}") for name in ("core", "border", "noise")))
     )

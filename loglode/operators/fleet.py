@@ -70,5 +70,5 @@ def nearest_peers(corpus: TfidfCorpus, log_calendar: LogCalendar) -> DataFrame:
         .groupBy("host")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("point_id"), profile.alias("coords"))
     )
-    names = hosts.derive(hosts.df.select(F.col("point_id").alias("neighbor_id"), F.col("host").alias("peer")))
+    names = hosts.select(F.col("point_id").alias("neighbor_id"), F.col("host").alias("peer"))
     return lookup(nearest_neighbors(hosts.df), names, "neighbor_id", "left").select("host", "n_lines", "peer", "distance")

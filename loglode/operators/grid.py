@@ -38,25 +38,24 @@ class Grid:
 
     def own_cell(self, df: DataFrame, name: str = "_cell") -> DataFrame:
         """Add the key of the cell that holds each row's ``coords``."""
-        steps = [self._step(F.col("_axes")[axis]) for axis in self.axes]
-        return self._with_axes(df).select(*df.columns, F.xxhash64(F.lit(self.layer), *steps).alias(name))
+        steps = ", ".join(self._step(f"_axes[{axis}]") for axis in self.axes)
+        return self._placed(df).selectExpr(*_quoted(df), f"xxhash64(_grid, {steps}) AS {name}")
 
     def cells_within(self, df: DataFrame, radius: Column) -> DataFrame:
         """Repeat each row for every ``_cell`` that can hold a point within ``radius`` of its ``coords``."""
-        reach = self.metric.reach(radius) * SLACK
-        rows = self._with_axes(df)
+        rows = self._placed(df, (self.metric.reach(radius) * SLACK).alias("_reach"))
         for axis in self.axes:
-            value = F.col("_axes")[axis]
-            steps = F.sequence(self._step(value - reach), self._step(value + reach))
-            rows = rows.select("*", F.explode_outer(steps).alias(f"_step{axis}"))
-        cell = F.xxhash64(F.lit(self.layer), *(f"_step{axis}" for axis in self.axes))
-        return rows.select(*df.columns, cell.alias("_cell"))
+            first, last = self._step(f"_axes[{axis}] - _reach"), self._step(f"_axes[{axis}] + _reach")
+            rows = rows.selectExpr("*", f"explode_outer(sequence({first}, {last}, 1L)) AS _step{axis}")
+        steps = ", ".join(f"_step{axis}" for axis in self.axes)
+        return rows.selectExpr(*_quoted(df), f"xxhash64(_grid, {steps}) AS _cell")
 
-    def _with_axes(self, df: DataFrame) -> DataFrame:
-        return df.select("*", self.metric.axes(F.col("coords")).alias("_axes"))
+    def _placed(self, df: DataFrame, *more: Column) -> DataFrame:
+        columns = {"_axes": self.metric.on_axes, "_width": self.width, "_grid": F.lit(self.layer)}
+        return df.select("*", *(column.alias(name) for name, column in columns.items()), *more)
 
-    def _step(self, value: Column) -> Column:
-        return F.floor(value / self.width + self.shift)
+    def _step(self, value: str) -> str:
+        return f"floor(({value}) / _width + {self.shift!r}D)"
 
 
 def metric_with_axes(choice: MetricChoice, sites: Sites) -> Metric:
@@ -76,7 +75,7 @@ def metric_with_axes(choice: MetricChoice, sites: Sites) -> Metric:
 
 def measure_axes(sites: Sites, metric: Metric) -> list[Axis]:
     """The metric's axes, the one along which the sites spread most first."""
-    values = sites.df.select(F.posexplode(metric.axes(F.col("coords"))).alias("axis", "value"))
+    values = sites.df.select(F.posexplode(metric.on_axes).alias("axis", "value"))
     spans = values.groupBy("axis").agg(F.percentile_approx("value", [0.02, 0.98], 200).alias("span")).collect()
     axes = [Axis(row.axis, *row.span) for row in spans] or [Axis(0, 0.0, 0.0)]
     return sorted(axes, key=lambda axis: (axis.lo - axis.hi, axis.index))
@@ -87,3 +86,7 @@ def widest_axes(sites: Sites, metric: Metric) -> tuple[int, ...]:
     if sites.dims <= GRID_AXES:
         return tuple(range(sites.dims))
     return tuple(axis.index for axis in measure_axes(sites, metric)[:GRID_AXES])
+
+
+def _quoted(df: DataFrame) -> list[str]:
+    return [f"`{name}`" for name in df.columns]

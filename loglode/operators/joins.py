@@ -1,15 +1,29 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglode.operators.snapshots import Snapshot, snapshot
 from loglode.session import BROADCAST_BYTES, KEY_SLICE_ROWS, PAIR_SLICE_ROWS
 
-SALTS = ["_left_slice", "_right_slice"]
+_SALTS = ("_left_slice", "_right_slice")
+_SAMPLED_PER_SLICE = 100
+
+# The list of salted keys is broadcast. A key that this many others outweigh can't unbalance a join.
+_SALTED_KEYS = 200_000
+
+
+class Salted(NamedTuple):
+    """Two tables, and the ``keys`` on which they now meet."""
+
+    left: DataFrame
+    right: DataFrame
+    keys: list[str]
 
-# A list of this many hot keys takes a few megabytes and can always be broadcast.
-_HOT_KEYS = 100_000
+    def join(self, how: str) -> DataFrame:
+        return self.left.join(self.right.hint("merge"), self.keys, how).drop(*_SALTS)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "inner") -> DataFrame:
@@ -18,40 +32,53 @@ def lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "in
     The table is broadcast if its measured size allows; otherwise the rows of hot keys are salted.
     """
     measured = table if isinstance(table, Snapshot) else snapshot(table)
-    return _join(rows, measured, on, how, KEY_SLICE_ROWS.of(rows))
+    if _fits_broadcast(measured):
+        return rows.join(F.broadcast(measured.df), on, how)
+    return salt_hot_keys(rows, measured.df, on, KEY_SLICE_ROWS.of(rows), right_is_unique=True).join(how)
+
+
+def extend(table: Snapshot, values: DataFrame, on: str) -> Snapshot:
+    """Add a few numbers to each row of a table by its unique key; they are null where ``values`` has no row.
+
+    ``values`` has at most one row per row of the table, whose size therefore bounds it, and no key can be hot.
+    """
+    joined = table.df.join(F.broadcast(values) if _fits_broadcast(table) else values.hint("merge"), on, "left")
+    return table.derive(joined)
 
 
 def match(left: DataFrame, right: Snapshot, on: str) -> DataFrame:
     """Inner join in which both sides repeat keys. Work grows with their product, so slices are kept small."""
-    return _join(left, right, on, "inner", PAIR_SLICE_ROWS.of(left))
+    if _fits_broadcast(right):
+        return left.join(F.broadcast(right.df), on)
+    return salt_hot_keys(left, right.df, on, PAIR_SLICE_ROWS.of(left)).join("inner")
 
 
-def salt_hot_keys(left: DataFrame, right: DataFrame, on: str, slice_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Add the ``SALTS`` columns, so that a group of key and salts holds about ``slice_rows`` rows of each side.
+def salt_hot_keys(left: DataFrame, right: DataFrame, on: str, slice_rows: int, right_is_unique: bool = False) -> Salted:
+    """Cut each side of a hot key into slices of about ``slice_rows``, so that every two slices meet once.
 
-    Each side of a hot key is cut into slices, and every left slice meets every right slice once. A row's slice
-    is a hash of its values, so a task that is run again makes the same choice.
+    Hot keys are found in a sample and stored, and a row's slice is a hash of its values. So the sample affects
+    only the balance, and a task that is run again makes the same choices.
     """
-    key = F.xxhash64(on).alias("_key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = [F.count_if("is_left"), F.count_if(~F.col("is_left"))]
-    slices = [F.ceil(size / slice_rows).alias(salt) for size, salt in zip(sizes, SALTS)]
-    hot = snapshot(sides.groupBy("_key").agg(*slices).where(F.greatest(*SALTS) > 1))
-
-    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
-        if not hot.rows:
-            return side.withColumns(dict.fromkeys(SALTS, F.lit(0)))
-        if hot.rows <= _HOT_KEYS:
-            marked = side.select("*", key).join(F.broadcast(hot.df), "_key", "left")
-        else:
-            marked = _join(side.select("*", key), hot, "_key", "left", slice_rows * 100)
+    key = F.xxhash64(F.col(on).cast(left.select(on).union(right.select(on)).schema[0].dataType)).alias("_key")
+    share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
+    sample = left.select(key, F.lit(0).alias("side")).sample(share, seed=1)
+    if not right_is_unique:
+        sample = sample.union(right.select(key, F.lit(1)).sample(share, seed=2))
+    slices = [F.expr(f"ceil(count_if(side = {i}) / {slice_rows * share}D) AS {salt}") for i, salt in enumerate(_SALTS)]
+    heat = F.greatest(*_SALTS)
+    hot = snapshot(sample.groupBy("_key").agg(*slices).where(heat > 1).orderBy(heat.desc()).limit(_SALTED_KEYS))
+    if not hot.rows:
+        return Salted(left, right, [on])
+
+    def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
+        marked = side.select("*", key).join(F.broadcast(hot.df), "_key", "left")
         return marked.select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), F.greatest(own, F.lit(1))).alias(own),
             F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other),
         )
 
-    return salted(left, *SALTS), salted(right, *reversed(SALTS))
+    return Salted(sliced(left, *_SALTS), sliced(right, *reversed(_SALTS)), [on, *_SALTS])
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
@@ -60,13 +87,10 @@ def keep_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 
 def fill_missing_keys(keys: DataFrame, values: DataFrame, on: str, defaults: dict[str, object]) -> DataFrame:
-    """Every row of ``keys`` with its one row of ``values``, or with ``defaults`` where there is none."""
+    """Every row of ``keys`` with its row of ``values``, or with ``defaults``. Both hold each key at most once."""
     filled = {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
-    return lookup(keys, values, on, "left").withColumns(filled)
+    return keys.join(values.hint("merge"), on, "left").withColumns(filled)
 
 
-def _join(left: DataFrame, right: Snapshot, on: str, how: str, slice_rows: int) -> DataFrame:
-    if right.size <= BROADCAST_BYTES.of(left):
-        return left.join(F.broadcast(right.df), on, how)
-    salted_left, salted_right = salt_hot_keys(left, right.df, on, slice_rows)
-    return salted_left.join(salted_right.hint("merge"), [on, *SALTS], how).drop(*SALTS)
+def _fits_broadcast(table: Snapshot) -> bool:
+    return table.size <= BROADCAST_BYTES.of(table.df)

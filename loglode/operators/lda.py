@@ -4,33 +4,28 @@
 the training mixes. Here an iteration is one pass over the distinct bags: tasks infer each bag's topic mix under
 the broadcast topics and reduce the bags to expected term-topic counts. No state is kept per bag, so the topics
 are all that a lost task or a restarted job needs.
-
-The two methods differ only in how they smooth counts into weights (Asuncion, Welling, Smyth and Teh, "On
-Smoothing and Inference for Topic Models", 2009).
 """
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.batches import as_arrays, as_matrix, reduce_batches, row_chunks
-from loglode.operators.snapshots import Snapshot, snapshot, spread
+from loglode.operators.batches import as_arrays, as_matrix, reduce_batches
+from loglode.operators.snapshots import Snapshot, snapshot
 from loglode.operators.terms import VOCABULARY_SIZE, Bags, choose_vocabulary, count_vectors
+from loglode.operators.topic_inference import TermCounts, Topics
 from loglode.operators.topics import dominant_topic
 from loglode.session import MODEL_VALUES
 from loglode.sources.versions import VersionedFolder
 
-_EM_SWEEPS = 5
-_VARIATIONAL_SWEEPS = 25
-_SETTLED = 0.01
-
 _BATCH_SHARE = 0.05
+_LEARNING_OFFSET = 1
 _LEARNING_DECAY = 0.51
 
 
@@ -64,17 +59,15 @@ class CountCorpus:
         bags = Bags.of(documents)
         vocabulary = choose_vocabulary(bags.table.df, vocabulary_size)
         checksum = F.bit_xor(F.xxhash64("bag_id", "weight", "term_ids", "counts"))
-        return cls(bags, vocabulary, snapshot(count_vectors(spread(bags.table.df, "bag_id"), vocabulary), checksum=checksum))
+        return cls(bags, vocabulary, snapshot(count_vectors(bags.table.spread("bag_id"), vocabulary), checksum=checksum))
 
 
 @dataclass(frozen=True)
 class LdaModel:
-    """Topics as raw, smoothed ``weights``, with one row per vocabulary term and one column per topic."""
+    """The ``topics`` that were learned from a ``corpus``."""
 
     corpus: CountCorpus
-    weights: np.ndarray
-    line_prior: float
-    online: bool
+    topics: Topics
 
     @classmethod
     def fit_em(cls, corpus: CountCorpus, settings: LdaSettings = LdaSettings()) -> "LdaModel":
@@ -82,11 +75,12 @@ class LdaModel:
         line_prior, term_prior = settings.line_prior or 1 + 50 / settings.k, settings.term_prior or 1.1
         if min(line_prior, term_prior) <= 1:
             raise ValueError("Expectation maximization needs priors above 1.")
+        topics = partial(Topics, line_prior=line_prior, variational=False)
 
         def step(weights: np.ndarray, _: int) -> np.ndarray:
-            return cls(corpus, weights, line_prior, online=False)._expected_counts(corpus.vectors.df) + term_prior - 1
+            return _expected_counts(corpus.vectors.df, topics(weights)) + (term_prior - 1)
 
-        return cls(corpus, _train(corpus, settings, "em", step), line_prior, online=False)
+        return cls(corpus, topics(_train(corpus, settings, "em", step)))
 
     @classmethod
     def fit_online(cls, corpus: CountCorpus, settings: LdaSettings = LdaSettings()) -> "LdaModel":
@@ -94,60 +88,43 @@ class LdaModel:
         line_prior, term_prior = settings.line_prior or 1 / settings.k, settings.term_prior or 1 / settings.k
         if min(line_prior, term_prior) <= 0:
             raise ValueError("Online learning needs positive priors.")
+        topics = partial(Topics, line_prior=line_prior, variational=True)
         share = min(1.0, _BATCH_SHARE + 1 / max(1, corpus.bags.lines.rows))
-        any_line_drawn = 1 - F.pow(F.lit(1 - share), "weight")
+        any_line_drawn = f"(1 - pow({1 - share!r}D, weight))"
 
         def step(weights: np.ndarray, iteration: int) -> np.ndarray:
-            luck = F.shiftrightunsigned(F.xxhash64("bag_id", F.lit(settings.seed), F.lit(iteration)), 11) / float(1 << 53)
-            drawn = corpus.vectors.df.where(luck < any_line_drawn).withColumn("weight", F.col("weight") / any_line_drawn)
-            estimate = cls(corpus, weights, line_prior, online=True)._expected_counts(drawn) + term_prior
-            rate = (iteration + 1) ** -_LEARNING_DECAY
-            return (1 - rate) * weights + rate * estimate
+            luck = f"shiftrightunsigned(xxhash64(bag_id, {settings.seed}, {iteration}), 11) / {1 << 53}"
+            drawn = corpus.vectors.df.where(f"{luck} < {any_line_drawn}")
+            scaled_up = drawn.withColumn("weight", F.expr(f"weight / {any_line_drawn}"))
+            rate = (iteration + _LEARNING_OFFSET) ** -_LEARNING_DECAY
+            return (1 - rate) * weights + rate * (_expected_counts(scaled_up, topics(weights)) + term_prior)
 
-        return cls(corpus, _train(corpus, settings, "online", step), line_prior, online=True)
+        return cls(corpus, topics(_train(corpus, settings, "online", step)))
 
     def mixes(self) -> DataFrame:
         """Per ``bag_id``: its ``weight``, ``n_tokens``, topic ``mix``, dominant ``topic`` and ``log_likelihood``."""
-        context = self.corpus.vectors.df.sparkSession.sparkContext
-        topics = context.broadcast((self._term_weights(), self.weights / self.weights.sum(axis=0)))
-        smooth, pseudo_count = self._line_weights(), self.line_prior if self.online else self.line_prior - 1
-
-        def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            term_weights, probabilities = topics.value
-            for block in (block for batch in batches for block in _blocks(batch, probabilities.shape[1])):
-                mix = _topic_counts(block, term_weights, smooth) + pseudo_count
-                mix /= mix.sum(axis=1, keepdims=True)
-                likelihood = (block.counts * np.log(np.matvec(probabilities[block.term_ids], mix))).sum(axis=1)
-                columns = [block.bag_ids, block.weights, block.counts.sum(axis=1, dtype=np.int32), as_arrays(mix), likelihood]
-                yield pa.record_batch(columns, ["bag_id", "weight", "n_tokens", "mix", "log_likelihood"])
-
         schema = "bag_id long, weight long, n_tokens int, mix array<double>, log_likelihood double"
-        return self.corpus.vectors.df.mapInArrow(describe, schema).withColumn("topic", dominant_topic(F.col("mix")))
+        return self._per_bag(Topics.mixes, schema).withColumn("topic", dominant_topic(F.col("mix")))
 
     def best_scoring_topics(self) -> DataFrame:
         """Per ``bag_id``: the first ``topic`` with the greatest sum of count times raw weight."""
-        topics = self.corpus.vectors.df.sparkSession.sparkContext.broadcast(self.weights)
-
-        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in _blocks(batch, topics.value.shape[1])):
-                scores = np.vecmat(block.counts, topics.value[block.term_ids])
-                yield pa.record_batch({"bag_id": block.bag_ids, "topic": scores.argmax(axis=1).astype(np.int32)})
-
-        return self.corpus.vectors.df.mapInArrow(score, "bag_id long, topic int")
+        return self._per_bag(Topics.best_scoring, "bag_id long, topic int")
 
     def topic_terms(self) -> DataFrame:
         """Every ``term`` of every ``topic_id`` with its count ``n``, raw ``weight``, ``share`` and ``rank``, in order."""
-        spark, k = self.corpus.vectors.df.sparkSession, self.weights.shape[1]
+        spark, k = self.corpus.vectors.df.sparkSession, self.topics.weights.shape[1]
         vocabulary = self.corpus.vocabulary.df.select("term_id", "term", "n").toArrow().sort_by("term")
-        model = spark.sparkContext.broadcast((vocabulary.drop("term_id"), self.weights[vocabulary["term_id"].to_numpy()]))
+        by_topic = np.ascontiguousarray(self.topics.weights[vocabulary["term_id"].to_numpy()].T)
+        model = spark.sparkContext.broadcast((vocabulary.drop("term_id"), by_topic))
 
         def rank_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms, weights = model.value
+            terms, all_weights = model.value
             for topic in (topic for batch in batches for topic in batch["id"].to_pylist()):
-                shares = weights[:, topic] / weights[:, topic].sum()
+                weights = all_weights[topic].astype(np.float64)
+                shares = weights / weights.sum()
                 order = np.argsort(-shares, kind="stable")
                 ranks = np.arange(1, len(order) + 1, dtype=np.int32)
-                columns = [np.full_like(ranks, topic), *terms.take(order).columns, weights[order, topic], shares[order], ranks]
+                columns = [np.full_like(ranks, topic), *terms.take(order).columns, weights[order], shares[order], ranks]
                 yield from pa.table(columns, ["topic_id", "term", "n", "weight", "share", "rank"]).to_batches()
 
         return spark.range(k).mapInArrow(rank_terms, "topic_id int, term string, n long, weight double, share double, rank int")
@@ -163,72 +140,26 @@ class LdaModel:
             *(f"if({n_tokens} > 0, sum({name}) / {n_lines}, NULL) AS {name}" for name in ("baseline", "log_likelihood")),
         )
 
-    def _term_weights(self) -> np.ndarray:
-        totals = self.weights.sum(axis=0)
-        return _exp_digamma(self.weights) / _exp_digamma(totals) if self.online else self.weights / totals
-
-    def _line_weights(self) -> Callable[[np.ndarray], np.ndarray]:
-        prior = self.line_prior
-        return (lambda counts: _exp_digamma(counts + prior)) if self.online else (lambda counts: counts + (prior - 1))
-
-    def _expected_counts(self, vectors: DataFrame) -> np.ndarray:
-        """How many of each term's occurrences in the weighted ``vectors`` each topic accounts for."""
-        term_weights, smooth = self._term_weights(), self._line_weights()
-        topics = vectors.sparkSession.sparkContext.broadcast(term_weights)
-
-        def summarize(batch: pa.RecordBatch) -> np.ndarray:
-            totals = np.zeros_like(topics.value)
-            for block in _blocks(batch, totals.shape[1]):
-                mix = smooth(_topic_counts(block, topics.value, smooth))
-                terms, columns = np.unique(block.term_ids, return_inverse=True)
-                by_term = np.zeros((len(mix), len(terms)))
-                np.put_along_axis(by_term, columns, block.counts / np.matvec(topics.value[block.term_ids], mix), axis=1)
-                totals[terms] += by_term.T @ (mix * block.weights[:, None])
-            return totals
-
-        totals = reduce_batches(vectors, summarize, np.add)
-        topics.destroy()
-        return np.zeros_like(term_weights) if totals is None else totals * term_weights
-
-
-class _Block(NamedTuple):
-    """Bags with equally many distinct terms, so that ``term_ids`` and ``counts`` are matrices."""
-
-    bag_ids: np.ndarray
-    weights: np.ndarray
-    term_ids: np.ndarray
-    counts: np.ndarray
-
-
-def _blocks(batch: pa.RecordBatch, k: int) -> Iterator[_Block]:
-    bag_ids, weights = batch["bag_id"].to_numpy(), batch["weight"].to_numpy()
-    term_ids, counts = batch["term_ids"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()
-    lengths = batch["term_ids"].value_lengths().to_numpy()
-    starts = lengths.cumsum() - lengths
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        for chunk in row_chunks(len(alike), max(8, length) * max(64, k)):
-            rows = alike[chunk]
-            cells = starts[rows, None] + np.arange(length)
-            yield _Block(bag_ids[rows], weights[rows], term_ids[cells], counts[cells])
-
-
-def _topic_counts(block: _Block, term_weights: np.ndarray, smooth: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Share each bag's tokens among the topics, alternating with its mix until the shares settle."""
-    weights = term_weights[block.term_ids]
-    counts = np.ones((len(weights), weights.shape[2]))
-    for _ in range(_VARIATIONAL_SWEEPS):
-        mix = smooth(counts)
-        counts, before = mix * np.vecmat(block.counts / np.matvec(weights, mix), weights), counts
-        if np.abs(counts - before).max() < _SETTLED:
-            break
-    return counts
+    def _per_bag(self, describe: Callable[[Topics, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        vectors = self.corpus.vectors.df
+        shared = vectors.sparkSession.sparkContext.broadcast(vars(self.topics))
+
+        def describe_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from describe(Topics(**shared.value), batch)
 
+        return vectors.mapInArrow(describe_batches, schema)
 
-def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """``exp(digamma(x))`` to about five digits, kept above zero: two steps of the recurrence, then the series."""
-    shifted = x + 1.5
-    return (shifted + (1 / 24 - 37 / 5760 / shifted**2) / shifted) * np.exp(-np.minimum(1 / x + 1 / (x + 1), 200))
+
+def _expected_counts(vectors: DataFrame, topics: Topics) -> np.ndarray:
+    """How many of each term's occurrences in the weighted ``vectors`` each topic accounts for."""
+    shared = vectors.sparkSession.sparkContext.broadcast(vars(topics))
+    found = reduce_batches(vectors, lambda batch: Topics(**shared.value).expected_counts(batch), TermCounts.plus)
+    shared.destroy()
+    counts = np.zeros_like(topics.weights)
+    if found is not None:
+        counts[found.term_ids] = found.counts
+    return counts
 
 
 def _train(corpus: CountCorpus, settings: LdaSettings, method: str, step: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
@@ -238,7 +169,8 @@ def _train(corpus: CountCorpus, settings: LdaSettings, method: str, step: Callab
         raise ValueError(f"k, the iterations and the checkpoint interval must be at least 1: {settings}.")
     if shape[0] * shape[1] > MODEL_VALUES.of(vectors.df):
         raise ValueError(f"Every task holds the {shape} topic matrix; choose fewer terms or raise {MODEL_VALUES.key}.")
-    weights, done, saved = np.random.default_rng(settings.seed).gamma(100, 1 / 100, shape), 0, None
+    weights = np.random.default_rng(settings.seed).gamma(100, 1 / 100, shape).astype(np.float32)
+    done, saved = 0, None
     if not weights.size:
         return weights
     if settings.checkpoint_dir:
@@ -246,7 +178,7 @@ def _train(corpus: CountCorpus, settings: LdaSettings, method: str, step: Callab
         name = f"lda-{method}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
         saved = VersionedFolder(vectors.df.sparkSession, f"{settings.checkpoint_dir}/{name}")
         if done := saved.latest(before=settings.iterations + 1) or 0:
-            weights = as_matrix(saved.read(done).toArrow().sort_by("term_id")["weights"])
+            weights = as_matrix(saved.read(done).toArrow().sort_by("term_id")["weights"]).astype(np.float32)
     for iteration in range(done + 1, settings.iterations + 1):
         weights = step(weights, iteration)
         if saved and iteration % settings.checkpoint_interval == 0:

@@ -19,7 +19,7 @@ from loglode.operators.batches import as_arrays, as_matrix
 from loglode.operators.grid import SLACK, Grid, widest_axes
 from loglode.operators.neighborhood import Neighborhood
 from loglode.operators.ordering import number_rows
-from loglode.operators.sites import Sites, to_points
+from loglode.operators.sites import Sites
 from loglode.operators.snapshots import Snapshot, snapshot
 from loglode.session import LEADER_SITES_PER_TASK
 
@@ -41,11 +41,11 @@ def leader_clusters(points: DataFrame, threshold: float = SQUARED_THRESHOLD, sit
     hood = Neighborhood(sites, math.sqrt(threshold))
     leaders = number_rows(_elect(hood, threshold), ["site_id"], "rank")
     memberships = (
-        _close_pairs(hood, threshold, sites.df, snapshot(leaders))
+        _close_pairs(hood, threshold, sites.spread("site_id"), snapshot(leaders))
         .groupBy("site_id")
         .agg((F.min("near_rank") + 1).alias("cluster_id"), F.min("near_site_id").alias("leader_id"))
     )
-    return to_points(points, sites.df.join(memberships, "site_id").select("coords", "cluster_id", "leader_id"))
+    return sites.to_points(points, memberships)
 
 
 def _close_pairs(hood: Neighborhood, threshold: float, sites: DataFrame, leaders: Snapshot) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from loglode.functions.metrics import Metric, MetricChoice
 from loglode.operators.grid import GRID_AXES, Axis, Grid, measure_axes, metric_with_axes
 from loglode.operators.neighborhood import measure_pairs
-from loglode.operators.sites import Sites, to_points, with_twins
-from loglode.operators.snapshots import snapshot, spread
+from loglode.operators.sites import Sites
+from loglode.operators.snapshots import snapshot
 
 _CURVE_AXES = 8
 _LAYER_FACTOR = 4.0
@@ -30,7 +30,7 @@ def nearest_neighbors(points: DataFrame, metric: MetricChoice = "euclidean") ->
         .groupBy("site_id")
         .agg(F.min(F.struct("distance", "near_site_id")).alias("nearest"))
     )
-    return prefer_twins(with_twins(points, sites, nearest.select("site_id", "nearest.*"), "point_id"))
+    return prefer_twins(sites.to_points_with_twins(points, nearest.select("site_id", "nearest.*")))
 
 
 def prefer_twins(points: DataFrame) -> DataFrame:
@@ -54,10 +54,10 @@ def core_distances(points: DataFrame, min_pts: int, metric: MetricChoice = "eucl
         .withColumn("held", F.sum("near_weight").over(outward))
         .where(F.col("held") >= min_pts)
         .groupBy("site_id")
-        .agg(F.min("distance").alias("distance"))
+        .agg(F.min("distance").alias("core_distance"))
     )
-    distance = F.when(F.col("weight") >= min_pts, 0.0).otherwise(F.col("distance")).alias("core_distance")
-    return to_points(points, sites.df.join(reached, "site_id", "left").select("coords", distance).dropna())
+    on_the_spot = sites.df.where(F.col("weight") >= min_pts).select("site_id", F.lit(0.0))
+    return sites.to_points(points, reached.union(on_the_spot)).where("core_distance IS NOT NULL")
 
 
 def _within_bound(sites: Sites, choice: MetricChoice, k: int, searching: str) -> DataFrame:
@@ -73,7 +73,7 @@ def _within_bound(sites: Sites, choice: MetricChoice, k: int, searching: str) ->
     layers = sorted(probes.stats["layers"])
     in_all_layers = sites.df.withColumn("_layer", F.explode(F.lit(layers).cast("array<long>")))
     targets = sites.derive(grid.own_cell(in_all_layers).drop("_layer"), copies=len(layers))
-    searches = grid.cells_within(spread(probes.df, "site_id"), F.col("_bound"))
+    searches = grid.cells_within(probes.spread("site_id"), F.col("_bound"))
     return measure_pairs(searches, targets, "_cell", metric, F.col("_bound"))
 
 
@@ -113,7 +113,7 @@ def _with_curve_position(sites: DataFrame, metric: Metric, axes: list[Axis]) ->
         return F.expr(f"aggregate(sequence({first}, {last}), 0L, (key, bit) -> shiftleft(key, {len(axes)}) + {digit})")
 
     return (
-        sites.withColumn("_axes", metric.axes(F.col("coords")))
+        sites.withColumn("_axes", metric.on_axes)
         .withColumns(positions)
         .select(*sites.columns, interleaved(2 * bits - 1, bits).alias("_coarse"), interleaved(bits - 1, 0).alias("_fine"))
     )

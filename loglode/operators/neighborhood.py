@@ -60,9 +60,8 @@ class Neighborhood:
 def measure_pairs(probes: DataFrame, targets: Snapshot, on: str, metric: Metric, limit: Column | float) -> DataFrame:
     """As ``Neighborhood.pairs``, for the probes and targets that agree in the column ``on``, which is dropped."""
     near = targets.df.toDF(*(name if name == on else f"near_{name}" for name in targets.df.columns))
-    distance = metric.distance(F.col("coords"), F.col("near_coords"))
     joined = match(probes, targets.derive(near), on).drop(on)
-    return joined.select("*", distance.alias("distance")).where(F.col("distance") <= limit)
+    return joined.select("*", metric.to_near.alias("distance")).where(F.col("distance") <= limit)
 
 
 def _cell_width(axes: int) -> float:

@@ -9,7 +9,7 @@ from loglode.functions.metrics import MetricChoice, resolve_metric
 from loglode.operators.crowds import Crowds
 from loglode.operators.joins import lookup
 from loglode.operators.neighborhood import Neighborhood
-from loglode.operators.sites import Sites, to_points
+from loglode.operators.sites import Sites
 from loglode.operators.snapshots import snapshot
 
 
@@ -27,21 +27,20 @@ def radius_self_join(points: DataFrame, radius: float, metric: MetricChoice = "e
     neighbors or to cluster, use the operators that never list them.
     """
     targets = Sites.each(points)
-    pairs = Neighborhood(targets, radius, metric).pairs(targets.df, targets).where("site_id < near_site_id")
-    return pairs.selectExpr("site_id AS left_id", "near_site_id AS right_id", "distance")
+    pairs = Neighborhood(targets, radius, metric).pairs(targets.spread("site_id"), targets)
+    return pairs.where("site_id < near_site_id").selectExpr("site_id AS left_id", "near_site_id AS right_id", "distance")
 
 
 def neighbor_counts(points: DataFrame, radius: float, metric: MetricChoice = "euclidean") -> DataFrame:
     """Add ``n_neighbors``: the number of points within ``radius``, inclusive, the point itself among them."""
     sites = Sites.of(points)
-    return to_points(points, count_around(sites.df, Crowds.find(Neighborhood(sites, radius, metric), fine=True)))
+    return count_around(points, sites, Crowds.find(Neighborhood(sites, radius, metric), fine=True))
 
 
-def count_around(probes: DataFrame, crowds: Crowds) -> DataFrame:
-    """For each probing site, its ``coords`` and the total weight ``n_neighbors`` of the sites in reach."""
-    places = probes.select("site_id", "coords")
-    totals = crowds.neighbors(places).groupBy("site_id").agg(F.sum("near_weight").alias("n"))
-    return places.join(totals, "site_id", "left").select("coords", F.zeroifnull("n").alias("n_neighbors"))
+def count_around(points: DataFrame, sites: Sites, crowds: Crowds) -> DataFrame:
+    """The points that lie on ``sites``, with the total weight ``n_neighbors`` of all sites in their reach."""
+    neighbors = crowds.neighbors(sites.select("site_id", "coords").spread("site_id"))
+    return sites.to_points(points, neighbors.groupBy("site_id").agg(F.sum("near_weight").alias("n_neighbors")))
 
 
 def pair_distances(pairs: DataFrame, points: DataFrame, metrics: Mapping[str, MetricChoice]) -> DataFrame:

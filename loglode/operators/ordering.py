@@ -5,9 +5,7 @@ the partitions before it. The corrections are at most one row per partition, and
 """
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +17,13 @@ Order = Sequence[str | Column]
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the rows from 0 by an order without ties. The result is stored, and lies in that order."""
     runs = _sorted_runs(df, order)
-    sizes = sorted(runs.groupBy("_run").agg(F.count("*").alias("rows"), F.min("_place").alias("first")).collect())
-    starts = accumulate((size.rows for size in sizes), initial=0)
-    shifts = {
-        "_run": pa.array([size["_run"] for size in sizes], pa.int32()),
-        "_shift": pa.array([start - size.first for size, start in zip(sizes, starts)], pa.int64()),
-    }
-    shifted = runs.join(F.broadcast(df.sparkSession.createDataFrame(pa.table(shifts))), "_run")
-    return shifted.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    sizes = sorted(runs.groupBy("_run").agg(F.count("*"), F.min("_place")).collect())
+    shifts, start = [0] * (sizes[-1]["_run"] + 1 if sizes else 1), 0
+    for run, rows, first_place in sizes:
+        shifts[run] = start - first_place
+        start += rows
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_run]")
+    return runs.select(*df.columns, (F.col("_place") + shift).alias(name))
 
 
 def total_before(df: DataFrame, by: Sequence[str], order: Order, value: str, name: str) -> DataFrame:

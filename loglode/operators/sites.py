@@ -6,19 +6,16 @@ its number of points, and hands its results back to the points at the very end.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.joins import lookup
-from loglode.operators.snapshots import Snapshot, leaves_cores_idle, materialize, snapshot, spread
-
-# Below this many sites, more tasks cost more than they save.
-_SPREAD_ROWS = 10_000
+from loglode.operators.joins import extend, lookup
+from loglode.operators.snapshots import Snapshot, snapshot
 
 
 @dataclass(frozen=True)
 class Sites(Snapshot):
-    """A snapshot of ``site_id`` (the smallest id on the spot), ``coords`` and ``weight``.
+    """A snapshot of ``coords``, ``site_id`` (the smallest id on the spot) and ``weight``.
 
     ``spacing`` is a promise that any two sites differ by at least this much in some position.
     """
@@ -27,17 +24,34 @@ class Sites(Snapshot):
     spacing: float
 
     @classmethod
-    def of(cls, points: DataFrame, id_column: str = "point_id", spacing: float = 0.0, **aggregates) -> "Sites":
+    def of(cls, points: DataFrame, id_column: str = "point_id", spacing: float = 0.0, **aggregates: Column) -> "Sites":
         """Group points with finite ``coords``. A point counts ``weight`` times if it has that column."""
         weight = F.sum("weight") if "weight" in points.columns else F.count("*")
-        columns = {"site_id": F.min(id_column), "weight": weight, **aggregates}
-        grouped = points.groupBy("coords").agg(*(value.alias(name) for name, value in columns.items()))
-        return cls._store(grouped, spacing)
+        columns = {"site_id": F.min(id_column).cast("long"), "weight": weight, **aggregates}
+        return cls._store(points.groupBy("coords").agg(*(columns[name].alias(name) for name in columns)), spacing)
 
     @classmethod
     def each(cls, points: DataFrame) -> "Sites":
         """Make every point a site of its own, for the results that name each point of a spot."""
-        return cls._store(points.selectExpr("coords", "point_id AS site_id", "1L AS weight"), spacing=0.0)
+        return cls._store(points.selectExpr("coords", "point_id AS site_id"), spacing=0.0)
+
+    def to_points(self, points: DataFrame, values: DataFrame) -> DataFrame:
+        """Give every point the numbers that ``values`` holds for its ``site_id``, null if there are none."""
+        by_site = extend(self.select("site_id", "coords"), values, "site_id")
+        return lookup(points, by_site.derive(by_site.df.drop("site_id")), "coords")
+
+    def to_points_with_twins(self, points: DataFrame, values: DataFrame, id_column: str = "point_id") -> DataFrame:
+        """As ``to_points``, and add ``twin_id``: the smallest other id on the same spot, if there is one."""
+        point_id, site_id = F.col(id_column), F.col("site_id")
+        seconds = (
+            lookup(points.select(id_column, "coords"), self.where("weight > 1"), "coords")
+            .where(point_id != site_id)
+            .groupBy("site_id")
+            .agg(F.min(point_id).alias("second_id"))
+        )
+        by_site = extend(extend(self.select("site_id", "coords"), values, "site_id"), seconds, "site_id")
+        twin = F.when(point_id == site_id, F.col("second_id")).otherwise(site_id)
+        return lookup(points, by_site, "coords").withColumn("twin_id", twin).drop("site_id", "second_id")
 
     @classmethod
     def _store(cls, sites: DataFrame, spacing: float) -> "Sites":
@@ -45,30 +59,4 @@ class Sites(Snapshot):
         narrowest, widest = table.stats["narrowest"], table.stats["widest"]
         if narrowest != widest:
             raise ValueError(f"All points must be equally wide, but they have {narrowest} to {widest} values.")
-        stored = table.df
-        if table.rows >= _SPREAD_ROWS and leaves_cores_idle(stored):
-            stored = materialize(spread(stored, "site_id"))
-        return cls(stored, table.rows, table.size, {}, widest or 1, spacing)
-
-
-def to_points(points: DataFrame, results: DataFrame | Snapshot) -> DataFrame:
-    """Give every point the columns that ``results`` holds for its ``coords``."""
-    return lookup(points, results, "coords")
-
-
-def with_twins(points: DataFrame, sites: Sites, results: DataFrame, id_column: str) -> DataFrame:
-    """Give every point the ``results`` of its ``site_id``, null if there are none, and a ``twin_id``.
-
-    The twin is the smallest other id on the same spot, or null for a point that is alone there.
-    """
-    point_id, site_id = F.col(id_column), F.col("site_id")
-    shared = sites.derive(sites.df.where(F.col("weight") > 1).select("coords", "site_id"))
-    seconds = (
-        to_points(points.select(id_column, "coords"), shared)
-        .where(point_id != site_id)
-        .groupBy("site_id")
-        .agg(F.min(point_id).alias("second_id"))
-    )
-    by_site = sites.df.select("site_id", "coords").join(results, "site_id", "left").join(seconds, "site_id", "left")
-    twin = F.when(point_id == site_id, F.col("second_id")).otherwise(site_id)
-    return to_points(points, by_site).withColumn("twin_id", twin).drop("site_id", "second_id")
+        return cls(table.df, table.rows, table.size, {}, widest or 1, spacing)

@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from loglode.session import shared_folder
 
+_ROWS_WORTH_SPREADING = 5000
+_BYTES_PER_CORE = 8 << 20
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -23,9 +26,18 @@ class Snapshot:
         """Describe ``df``, which holds each row at most ``copies`` times. Its measures are upper bounds."""
         return replace(self, df=df, rows=self.rows * copies, size=self.size * copies)
 
-    def where(self, condition: Column) -> Self:
+    def where(self, condition: str | Column) -> Self:
         return self.derive(self.df.where(condition))
 
+    def select(self, *columns: str | Column) -> Self:
+        return self.derive(self.df.select(*columns))
+
+    def spread(self, key: str) -> DataFrame:
+        """The rows, shared among all cores if they are so few bytes that Spark would give them to just a few."""
+        cores = self.df.sparkSession.sparkContext.defaultParallelism
+        is_compact = self.rows >= _ROWS_WORTH_SPREADING and self.size < cores * _BYTES_PER_CORE
+        return self.df.repartition(cores, key) if is_compact else self.df
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it survives the loss of any executor."""
@@ -43,14 +55,10 @@ def snapshot(df: DataFrame, **aggregates: Column) -> Snapshot:
     return Snapshot(stored, stats.pop("_rows"), stats.pop("_size"), stats)
 
 
-def leaves_cores_idle(df: DataFrame) -> bool:
-    """Whether a scan or checkpoint has partitions for no more than half of the cores."""
-    return 2 * df.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small scan or checkpoint. Larger inputs are left alone and not shuffled."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys) if leaves_cores_idle(df) else df
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small scan. Larger inputs are left alone and not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
 def _size_sql(value: str, data_type: DataType, depth: int = 0) -> str:

@@ -11,6 +11,7 @@ from loglode.functions.text import is_long, message_fields
 # The month names that syslog writes in every locale.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
+_STAMP = r"^\S++\s++\S++\s++\S++"
 _DAYS_FROM_20 = {28: "2[0-8]", 29: r"2\d", 30: r"2\d|30", 31: r"2\d|3[01]"}
 
 
@@ -74,12 +75,10 @@ def utc_day() -> Column:
 
 
 def _add_header(lines: DataFrame, log_calendar: LogCalendar, valid: Column) -> DataFrame:
-    header = F.col("_header")
-    month = F.find_in_set(F.lower(header[0]), F.lit(",".join(MONTHS)))
-    clock = [F.substring(header[2], start, 2).cast("int") for start in (1, 4, 7)]
-    time = F.make_timestamp(F.lit(log_calendar.year), month, header[1].cast("int"), *clock, F.lit(log_calendar.zone))
-    return (
-        lines.withColumn("_header", F.when(valid, F.split("line", r"\s+", 5)))
-        .withColumns({"epoch_s": F.unix_seconds(time), "host": header[3]})
-        .drop("_header")
-    )
+    month = f"find_in_set(lower(left(_stamp, 3)), '{','.join(MONTHS)}')"
+    day = "int(substr(_stamp, 4, length(_stamp) - 11))"
+    clock = [f"int(substr(_stamp, {start}, 2))" for start in (-8, -5, -2)]
+    time = F.make_timestamp(F.lit(log_calendar.year), *map(F.expr, [month, day, *clock]), F.lit(log_calendar.zone))
+    host = F.when(F.isnotnull("_stamp"), F.regexp_extract("line", rf"{_STAMP}\s++(\S++)", 1))
+    stamped = lines.withColumn("_stamp", F.when(valid, F.regexp_extract("line", _STAMP, 0)))
+    return stamped.select(*lines.columns, F.unix_seconds(time).alias("epoch_s"), host.alias("host"))

@@ -130,7 +130,7 @@ def choose_vocabulary(documents: DataFrame, size: int | None = VOCABULARY_SIZE)
 
 def count_vectors(documents: DataFrame, vocabulary: Snapshot) -> DataFrame:
     """Replace ``terms`` by a sparse vector: ascending ``term_ids`` and their ``counts``. Both can be empty."""
-    ids = vocabulary.derive(vocabulary.df.select("term", "term_id"))
+    ids = vocabulary.select("term", "term_id")
     keys = _keys(documents)
     return (
         lookup(occurrences(documents), ids, "term", "left")
@@ -158,7 +158,7 @@ def vocabulary_coverage(documents: DataFrame, vocabulary: Snapshot, by: str) ->
     )
     unknown = F.col("term").isNotNull() & F.col("term_id").isNull()
     return (
-        lookup(per_term, vocabulary.derive(vocabulary.df.select("term", "term_id")), "term", "left")
+        lookup(per_term, vocabulary.select("term", "term_id"), "term", "left")
         .groupBy(by)
         .agg(
             F.sum("n_lines").alias("n_lines"),

@@ -1,0 +1,120 @@
+"""The matrix arithmetic that one task applies to one batch of count vectors while topics are learned."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from loglode.operators.batches import as_arrays, row_chunks
+
+_MOST_SWEEPS = 20
+_SETTLED_TOKENS = 0.02
+
+
+class TermCounts(NamedTuple):
+    """Expected ``counts`` per topic for the ascending ``term_ids`` that occurred."""
+
+    term_ids: np.ndarray
+    counts: np.ndarray
+
+    def plus(self, other: "TermCounts") -> "TermCounts":
+        term_ids = np.union1d(self.term_ids, other.term_ids)
+        counts = np.zeros((len(term_ids), self.counts.shape[1]), self.counts.dtype)
+        counts[term_ids.searchsorted(self.term_ids)] = self.counts
+        counts[term_ids.searchsorted(other.term_ids)] += other.counts
+        return TermCounts(term_ids, counts)
+
+
+class _Block(NamedTuple):
+    """The ``rows`` of a batch with equally many distinct terms, so that ``terms`` and ``counts`` are matrices."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+
+@dataclass(frozen=True)
+class Topics:
+    """Raw, smoothed ``weights`` with one row per vocabulary term and one column per topic.
+
+    Expectation maximization and ``variational`` Bayes differ only in how they turn counts into factors (Asuncion,
+    Welling, Smyth and Teh, "On Smoothing and Inference for Topic Models", 2009).
+    """
+
+    weights: np.ndarray
+    line_prior: float
+    variational: bool
+
+    def expected_counts(self, batch: pa.RecordBatch) -> TermCounts:
+        """Share every occurrence among the topics, and sum the shares by term, each bag counting ``weight`` times."""
+        term_ids, blocks = self._blocks(batch)
+        factors, bag_weights = self._term_factors(term_ids), batch["weight"].to_numpy()
+        totals = np.zeros_like(factors)
+        for block in blocks:
+            used = factors[block.terms]
+            mix = self._line_factors(self._topic_counts(block, used))
+            terms, columns = np.unique(block.terms, return_inverse=True)
+            by_term = np.zeros((len(mix), len(terms)))
+            np.put_along_axis(by_term, columns, block.counts / np.matvec(used, mix), axis=1)
+            totals[terms] += by_term.T @ (mix * bag_weights[block.rows, None])
+        return TermCounts(term_ids, (totals * factors).astype(np.float32))
+
+    def mixes(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each bag's number of tokens, its smoothed topic shares and the log-likelihood of its tokens under them."""
+        term_ids, blocks = self._blocks(batch)
+        factors, probabilities = self._term_factors(term_ids), self.weights[term_ids] / self._totals()
+        for block in blocks:
+            mix = self._topic_counts(block, factors[block.terms]) + self.line_prior - (not self.variational)
+            mix /= mix.sum(axis=1, keepdims=True)
+            likelihood = (block.counts * np.log(np.matvec(probabilities[block.terms], mix))).sum(axis=1)
+            bags = {name: batch[name].take(block.rows) for name in ("bag_id", "weight")}
+            n_tokens = block.counts.sum(axis=1, dtype=np.int32)
+            yield pa.record_batch({**bags, "n_tokens": n_tokens, "mix": as_arrays(mix), "log_likelihood": likelihood})
+
+    def best_scoring(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each bag's first topic with the greatest sum of count times raw weight."""
+        term_ids, blocks = self._blocks(batch)
+        weights, best = self.weights[term_ids].astype(np.float64), np.empty(batch.num_rows, np.int32)
+        for block in blocks:
+            best[block.rows] = np.vecmat(block.counts, weights[block.terms]).argmax(axis=1)
+        yield pa.record_batch({"bag_id": batch["bag_id"], "topic": best})
+
+    def _blocks(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list[_Block]]:
+        """The term ids that a batch uses, and its blocks, whose ``terms`` index that list."""
+        term_ids, terms = np.unique(batch["term_ids"].flatten().to_numpy(), return_inverse=True)
+        counts, lengths = batch["counts"].flatten().to_numpy(), batch["counts"].value_lengths().to_numpy()
+        starts, blocks = lengths.cumsum() - lengths, []
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for chunk in row_chunks(len(alike), max(8, int(length)) * max(64, self.weights.shape[1])):
+                cells = starts[alike[chunk], None] + np.arange(length)
+                blocks.append(_Block(alike[chunk], terms[cells], counts[cells]))
+        return term_ids, blocks
+
+    def _topic_counts(self, block: _Block, factors: np.ndarray) -> np.ndarray:
+        """Share each bag's tokens among the topics, alternating with its mix until the shares settle."""
+        counts = np.ones((len(factors), factors.shape[2]))
+        for _ in range(_MOST_SWEEPS):
+            mix = self._line_factors(counts)
+            counts, before = mix * np.vecmat(block.counts / np.matvec(factors, mix), factors), counts
+            if np.abs(counts - before).sum() < _SETTLED_TOKENS * len(counts):
+                break
+        return counts
+
+    def _totals(self) -> np.ndarray:
+        return self.weights.sum(axis=0, dtype=np.float64)
+
+    def _term_factors(self, term_ids: np.ndarray) -> np.ndarray:
+        weights = self.weights[term_ids].astype(np.float64)
+        return _exp_digamma(weights) / _exp_digamma(self._totals()) if self.variational else weights / self._totals()
+
+    def _line_factors(self, counts: np.ndarray) -> np.ndarray:
+        return _exp_digamma(counts + self.line_prior) if self.variational else counts + (self.line_prior - 1)
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """``exp(digamma(x))`` to about four digits, kept above zero: two steps of the recurrence, then the series."""
+    shifted = x + 1.5
+    return (shifted + (1 / 24 - 37 / 5760 / shifted**2) / shifted) * np.exp(-np.minimum(1 / x + 1 / (x + 1), 200))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from loglode.operators.batches import as_arrays, as_matrix, reduce_batches, row_chunks
 from loglode.operators.grid import SLACK
-from loglode.operators.joins import SALTS, salt_hot_keys
+from loglode.operators.joins import salt_hot_keys
 from loglode.operators.kmeans import SEED, fit_kmeans, nearest_centers, squared_distances
 from loglode.operators.nearest import prefer_twins
-from loglode.operators.sites import Sites, with_twins
+from loglode.operators.sites import Sites
 from loglode.operators.snapshots import materialize
 from loglode.session import PAIR_SLICE_ROWS
 
@@ -74,7 +74,8 @@ def close_counts(points: DataFrame, sites: Sites, threshold: float, id_column: s
         .agg(F.sum("n").alias("n_close"), F.min("first_id").alias("first_id"))
     )
     first = F.when(F.col("n_close") > 0, F.least("first_id", "twin_id"))
-    return with_twins(points, sites, others, id_column).withColumn("first_close_id", first).drop("first_id", "twin_id")
+    counted = sites.to_points_with_twins(points, others, id_column)
+    return counted.withColumn("first_close_id", first).drop("first_id", "twin_id")
 
 
 def approximate_nearest(points: DataFrame, ratio: float = 1.1, recall: float = 0.98, seed: int = SEED) -> DataFrame:
@@ -108,7 +109,7 @@ def approximate_nearest(points: DataFrame, ratio: float = 1.1, recall: float = 0
         .groupBy("site_id")
         .agg(F.min(F.struct("distance", "near_site_id")).alias("nearest"))
     )
-    return prefer_twins(with_twins(points, sites, nearest.select("site_id", "nearest.*"), "point_id"))
+    return prefer_twins(sites.to_points_with_twins(points, nearest.select("site_id", "nearest.*")))
 
 
 def _cells_needed(sites: Sites, centers: np.ndarray, ratio: float, recall: float, seed: int) -> int:
@@ -159,8 +160,8 @@ def _visit(visits: DataFrame, residents: DataFrame, judge: Callable, results: di
         return pa.concat_tables(verdicts)
 
     hosts = residents.select("site_id", "coords", "weight", "cell")
-    sides = salt_hot_keys(visits, hosts, "cell", PAIR_SLICE_ROWS.of(visits))
+    *sides, keys = salt_hot_keys(visits, hosts, "cell", PAIR_SLICE_ROWS.of(visits))
     # The work here grows faster than the bytes, so the partitions must not be merged by size.
     tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.toDF(*side.columns).repartition(tasks, "cell", *SALTS).groupBy("cell", *SALTS) for side in sides)
+    left, right = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in sides)
     return left.cogroup(right).applyInArrow(meet, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

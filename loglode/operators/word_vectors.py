@@ -66,7 +66,7 @@ class WordVectors:
     def embed(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by the sum ``vector`` over the ``n_known`` occurrences of terms that have one."""
         terms = occurrences(documents)
-        vectors = self.table.derive(self.table.df.select("term", "vector"))
+        vectors = self.table.select("term", "vector")
         return (
             lookup(terms, vectors, "term", "left")
             .groupBy(*terms.drop("term").columns)

@@ -15,7 +15,7 @@ from loglode.operators.lda import CountCorpus, LdaModel, LdaSettings
 from loglode.operators.leader import SQUARED_THRESHOLD, leader_clusters
 from loglode.operators.series import METRIC_NAME, number_events
 from loglode.operators.sites import Sites
-from loglode.operators.snapshots import materialize, spread
+from loglode.operators.snapshots import materialize
 from loglode.operators.syslog import LogCalendar, long_lines
 from loglode.operators.terms import VOCABULARY_SIZE, Bags, StopList, corpus_summary, with_terms
 from loglode.operators.tfidf import BUCKETS, TfidfCorpus
@@ -156,7 +156,7 @@ def _cluster(points: DataFrame, sites: Sites, settings: MiningSettings) -> DataF
 def _cluster_by_word_vectors(documents: DataFrame, settings: MiningSettings) -> DataFrame:
     bags = Bags.of(documents)
     vectors = WordVectors.fit(bags, Word2VecSettings(seed=settings.seed))
-    points = materialize(vectors.embed(spread(bags.table.df, "bag_id")).withColumnRenamed("vector", "coords"))
+    points = materialize(vectors.embed(bags.table.spread("bag_id")).withColumnRenamed("vector", "coords"))
     return materialize(bags.to_lines(_cluster(points, Sites.of(points, "bag_id"), settings).drop("weight")))
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from loglode.functions.metrics import MetricChoice
 from loglode.operators.dbscan import NOISE, DbscanModel, DbscanSettings, root_sites
+from loglode.operators.joins import lookup
 from loglode.operators.kinds import with_kind
-from loglode.operators.sites import Sites, to_points
+from loglode.operators.sites import Sites
 from loglode.operators.snapshots import snapshot
 from loglode.operators.syslog import LogCalendar, with_header
 from loglode.operators.tfidf import BUCKETS, bucket_usage, with_idf
@@ -155,7 +156,7 @@ class GrowingDbscanModel:
         sites = Sites.of(members, "key", known_root=F.min(F.when(F.col("is_core"), F.col("root"))))
         settings = DbscanSettings.load(self._folder.spark, f"{self._path}/settings", metric)
         verdicts = sites.derive(root_sites(sites, settings).select("coords", "is_core", "root"))
-        self._folder.publish(latest + 1, to_points(members.drop("is_core", "root"), verdicts).write.parquet)
+        self._folder.publish(latest + 1, lookup(members.drop("is_core", "root"), verdicts, "coords").write.parquet)
 
     def members(self) -> DataFrame:
         """Each member's ``origin``, ``id``, ``coords``, ``old_cluster_id`` and ``cluster``, null for noise.

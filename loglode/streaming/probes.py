@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector
 from loglode.operators.dbscan import DbscanModel
+from loglode.operators.snapshots import materialize
 from loglode.streaming.job import StreamJob, Writes
 
 _TALLY = "cluster_id long, n_probes long, first_seen_s long, last_seen_s long"
@@ -37,7 +38,7 @@ class ProbeVerdicts(StreamJob):
         return stream.dropDuplicates(["probe_id"])
 
     def _writes(self, changes: DataFrame) -> Writes:
-        verdicts = self._model.predict(changes.where(self._usable)).drop("coords")
+        verdicts = materialize(self._model.predict(changes.where(self._usable)).drop("coords"))
         seen = F.unix_seconds("seen_at")
         tally = _add_up(verdicts.withColumns({"n_probes": F.lit(1), "first_seen_s": seen, "last_seen_s": seen}))
         return {
