@@ -1,5 +1,7 @@
 """Matrices held as tables."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from loglode.operators.joins import lookup
 
 SINGULAR_RATIO = 1e-6
 
+_WELL_CONDITIONED_RATIO = 1e-2
+
 
 class SingularMatrixError(ValueError):
     """The matrix has dependent columns, so it has no inverse."""
@@ -21,22 +25,22 @@ def pseudo_inverse(rows: DataFrame, singular_ratio: float = SINGULAR_RATIO) -> D
     A tall-skinny QR factorization reduces the rows to one small triangle with the same singular values, without
     squaring the condition number as the normal equations would. The inverse itself stays distributed.
     """
-
-    def triangle(matrix: np.ndarray) -> np.ndarray:
-        return np.linalg.qr(matrix, mode="r")
-
-    factor = reduce_batches(
-        rows.select("coords"), lambda batch: triangle(as_matrix(batch["coords"])), lambda a, b: triangle(np.vstack([a, b]))
-    )
+    factor = _triangular_factor(rows, lambda matrix: matrix)
     if factor is None or factor.shape[0] < factor.shape[1]:
         raise SingularMatrixError("The matrix is singular: it has fewer rows than columns.")
     _, values, directions = np.linalg.svd(factor)
     if values[-1] <= singular_ratio * values[0]:
-        raise SingularMatrixError(f"The matrix is singular: its singular values run from {values[-1]:g} to {values[0]:g}.")
+        raise SingularMatrixError(f"The matrix is singular: its singular values span {values[-1]:g} to {values[0]:g}.")
+    whiten = directions.T / values
+    unwhiten = whiten.T
+    if values[-1] < _WELL_CONDITIONED_RATIO * values[0]:
+        # The whitened columns are then not quite orthonormal; a second pass measures by how much.
+        residual = _triangular_factor(rows, lambda matrix: matrix @ whiten)
+        unwhiten = np.linalg.solve(residual.T @ residual, whiten.T)
 
     @F.arrow_udf("array<double>")
     def inverse_column(coords: pa.Array) -> pa.Array:
-        return as_arrays((as_matrix(coords) @ directions.T / values**2) @ directions)
+        return as_arrays((as_matrix(coords) @ whiten) @ unwhiten)
 
     return rows.withColumn("inverse_column", inverse_column("coords"))
 
@@ -60,3 +64,11 @@ def cells_to_rows(cells: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(struct(pos div height AS place, cell))) AS stored"))
         .selectExpr("matrix_id", "row_idx", f"concat({padded}, {tail}) AS cells")
     )
+
+
+def _triangular_factor(rows: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+    return reduce_batches(
+        rows.select("coords"),
+        lambda batch: np.linalg.qr(prepare(as_matrix(batch["coords"])), mode="r"),
+        lambda upper, lower: np.linalg.qr(np.vstack([upper, lower]), mode="r"),
+    )
