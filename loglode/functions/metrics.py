@@ -15,7 +15,7 @@ from loglode.functions.arrays import running_totals
 Distance = Callable[[Column, Column], Column]
 
 # Up to this width a distance is spelled out per position and compiles; wider ones would outgrow a JVM method.
-_SPELLED_OUT_DIMS = 16
+SPELLED_OUT_DIMS = 16
 
 # Keeps the logarithm of every positive double above zero, so that its sign can carry the number's sign.
 _LOG_SHIFT = 800.0
@@ -37,11 +37,6 @@ class Metric:
     cube_diameter: float | None = None
     reach: Callable[[Column], Column] = lambda radius: radius
 
-    @cached_property
-    def to_near(self) -> Column:
-        """The distance between the columns ``coords`` and ``near_coords``."""
-        return self.distance(F.col("coords"), F.col("near_coords"))
-
     @cached_property
     def on_axes(self) -> Column:
         """The axes of the column ``coords``."""
@@ -52,7 +47,7 @@ MetricChoice = str | Distance | Metric
 
 
 def _fold(a: Column, b: Column, dims: int, term: Distance, merge: Distance = operator.add) -> Column:
-    if dims <= _SPELLED_OUT_DIMS:
+    if dims <= SPELLED_OUT_DIMS:
         return reduce(merge, (term(a[i], b[i]) for i in range(dims)))
     return F.aggregate(F.zip_with(a, b, term), F.lit(0.0), lambda total, value: merge(total, value))
 
@@ -89,7 +84,7 @@ def earth_movers(dims: int) -> Metric:
     """The sum of the absolute running totals of the differences: a Manhattan distance between running totals."""
 
     def distance(a: Column, b: Column) -> Column:
-        if dims <= _SPELLED_OUT_DIMS:
+        if dims <= SPELLED_OUT_DIMS:
             return reduce(operator.add, map(F.abs, accumulate(a[i] - b[i] for i in range(dims))))
         carried = running_totals(F.zip_with(a, b, lambda x, y: x - y))
         return F.aggregate(carried, F.lit(0.0), lambda total, value: total + F.abs(value))

@@ -34,24 +34,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 def label_components(edges: DataFrame) -> DataFrame:
     """Each ``node_id`` of the undirected ``src``-``dst`` edges, with the smallest id it reaches as ``component_id``."""
     limit = EDGES_PER_TASK.of(edges)
-    forest = snapshot(_contract(edges.select("src", "dst"), limit))
-    roots = _roots(forest, limit, level=1)
-    if forest.rows > limit:
-        roots = materialize(roots)
-        smallest = roots.groupBy("root").agg(F.min("node").alias("smallest"))
-        roots = lookup(roots, smallest, "root").select("node", "smallest")
-    return roots.toDF("node_id", "component_id")
+    stars = snapshot(_contract(edges.select("src", "dst"), limit))
+    if stars.rows <= limit:
+        return _roots(stars, limit, level=0).toDF("node_id", "component_id")
+    roots = materialize(_merge(stars.df, limit, level=0))
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component_id"))
+    return lookup(roots, smallest, "root").selectExpr("node AS node_id", "component_id")
 
 
 def _roots(edges: Snapshot, limit: int, level: int) -> DataFrame:
-    """One ``root`` per ``node``, the same for all nodes of a component."""
+    """One ``root`` per ``node``, the same throughout a component. If one share holds all edges, it is the least."""
     if edges.rows <= limit:
         return _contract(edges.df.coalesce(1), limit)
     # Bringing a node's edges together only speeds up the shrinking, so Spark is free to split those of a hub.
     by_node = edges.df.union(edges.df.select("root", "node")).hint("rebalance", "node").sortWithinPartitions("node")
-    # A node has at most one row per contracted share, which bounds this window even for a hub.
+    return _merge(_contract(by_node, limit, level), limit, level)
+
+
+def _merge(stars: DataFrame, limit: int, level: int) -> DataFrame:
+    """Resolve the several roots that different shares gave to a node, through the smaller graph of their ties."""
+    # A node has at most one row per share, which bounds this window even for a hub.
     favorite = F.min_by("root", F.xxhash64("root", F.lit(level))).over(Window.partitionBy("node"))
-    votes = materialize(_contract(by_node, limit, level).repartition("node").distinct().withColumn("parent", favorite))
+    votes = materialize(stars.repartition("node").distinct().withColumn("parent", favorite))
     ties = snapshot(votes.where("root != parent").selectExpr("root AS node", "parent AS root").distinct())
     parents = votes.where("root = parent").select("node", "parent")
     above = _roots(ties, limit, level + 1).withColumnRenamed("node", "parent")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from loglode.operators.components import label_components
 from loglode.operators.grid import SLACK
 from loglode.operators.joins import lookup, match
-from loglode.operators.neighborhood import Neighborhood, measure_pairs
+from loglode.operators.neighborhood import Neighborhood
 from loglode.operators.snapshots import Snapshot, snapshot
-from loglode.session import CROWD_SITES
+from loglode.session import CROWD_PAIRS, CROWD_SITES
 
-_SAMPLED_PER_CROWD = 32
+_SAMPLED_PER_CROWD = 8
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class Crowds:
     def find(cls, hood: Neighborhood, min_sites: int = 1, diameter: float | None = None, fine: bool = False) -> "Crowds":
         """Find the cubes of the given ``diameter``, by default the radius, that hold many sites.
 
+        They are ignored if all of them together hold so few pairs that listing those is the quicker way.
         ``fine`` cuts each further, the more the fuller it is. Smaller balls straddle a probe's radius less often,
         which is what exact counting gains from.
         """
@@ -52,8 +53,8 @@ class Crowds:
         # A cube with enough sampled sites has at least as many in all, and missing a crowd only costs time.
         enough = min(many, max(min_sites, _SAMPLED_PER_CROWD))
         census = sites.df.sample(enough / many, seed=1).groupBy(cube(width).alias("_cube")).count()
-        full = snapshot(census.where(F.col("count") >= enough).select("_cube"))
-        if not full.rows:
+        full = snapshot(census.where(F.col("count") >= enough), pairs=F.expr(f"sum(pow(count * {many} / {enough}, 2))"))
+        if not full.rows or full.stats["pairs"] < CROWD_PAIRS.of(sites.df):
             return none
         cubed = sites.df.withColumn("_cube", cube(width))
         crowds = lookup(cubed, full, "_cube").groupBy("_cube").agg(F.expr("min(site_id) crowd_id"), F.expr("count(*) _size"))
@@ -64,7 +65,7 @@ class Crowds:
             cut = marked.withColumn("_cube", part).drop("crowd_id")
             parts = cut.where(F.col("_cube").isNotNull()).groupBy("_cube").agg(F.min("site_id").alias("crowd_id"))
             marked = lookup(cut, parts, "_cube", "left")
-        stored = snapshot(marked.drop("_cube", "_size"))
+        stored = snapshot(marked.drop("_cube", "_size").sortWithinPartitions("crowd_id"))
         return cls(hood, stored, _balls(hood, stored.df.where(_crowded())))
 
     @property
@@ -75,26 +76,30 @@ class Crowds:
     def members(self) -> Snapshot:
         return self.sites.where(_crowded())
 
-    def neighbors(self, probes: DataFrame) -> DataFrame:
-        """As ``Neighborhood.pairs``, but a crowd wholly in reach is one row, fit for summing ``near_weight``.
+    def weigh_neighbors(self, probes: DataFrame, *by: str) -> DataFrame:
+        """Partial sums ``n`` of the weight in reach of each probe's ``site_id``, split by columns of the sites.
 
-        That row holds the least value of each other column among the members.
+        The members of a crowd must agree in those columns, because a crowd wholly in reach counts as one.
         """
         hood, distance = self.hood, F.col("distance")
-        found = hood.pairs(probes, self.loose)
+
+        def summed(pairs: DataFrame) -> DataFrame:
+            groups = pairs.groupBy("site_id", *(F.col(f"near_{name}").alias(name) for name in by))
+            return groups.agg(F.sum("near_weight").alias("n"))
+
+        found = summed(hood.pairs(probes, self.loose))
         if self.balls is None:
             return found
         touched = hood.pairs(probes, self.balls, (hood.radius + self.balls.stats["outer"]) * SLACK)
         inside = (distance + F.col("near_outer")) * SLACK <= hood.radius
         straddling = touched.where(~inside & (distance <= (F.col("near_outer") + hood.radius) * SLACK))
-        one_by_one = measure_pairs(
+        one_by_one = hood.meter.pairs(
             straddling.select(*probes.columns, F.col("near_crowd_id").alias("_crowd")),
             self.members.derive(self.members.df.withColumn("_crowd", F.col("crowd_id"))),
             "_crowd",
-            hood.metric,
             hood.radius,
         )
-        return found.unionByName(touched.where(inside).select(*found.columns)).unionByName(one_by_one)
+        return found.union(summed(touched.where(inside))).union(summed(one_by_one))
 
     def links(self, radius: float) -> DataFrame:
         """Enough ``src``-``dst`` edges between crowd ids to connect all crowds that have members within ``radius``.
@@ -104,7 +109,7 @@ class Crowds:
         """
         distance = F.col("distance")
         adjacent = snapshot(
-            self.hood.pairs(self.balls.df, self.balls, (radius + 2 * self.balls.stats["outer"]) * SLACK)
+            self.hood.pairs(self.balls.spread("crowd_id"), self.balls, (radius + 2 * self.balls.stats["outer"]) * SLACK)
             .where(distance <= (F.col("outer") + F.col("near_outer") + radius) * SLACK)
             .withColumn("certain", (distance + F.col("inner") + F.col("near_inner")) * SLACK <= radius)
             .selectExpr("crowd_id AS src", "near_crowd_id AS dst", "certain", "near_coords AS center", "near_outer")
@@ -124,7 +129,7 @@ class Crowds:
             .select("src", "dst", "coords", F.array_sort(F.array("src", "dst")).alias("_pair"))
         )
         lower, upper = facing.spread("coords").where("src < dst"), facing.where(F.expr("src > dst"))
-        touching = measure_pairs(lower, upper, "_pair", self.hood.metric, radius)
+        touching = self.hood.meter.pairs(lower, upper, "_pair", radius)
         return edges.union(touching.select("src", "dst").distinct())
 
 

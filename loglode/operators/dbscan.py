@@ -102,11 +102,11 @@ class DbscanModel:
         if places.rows and self.sites.rows and places.dims != self.sites.dims:
             raise ValueError(f"The model has {self.sites.dims} dimensions, but the new points have {places.dims}.")
         needed = self.settings.min_pts - 1
-        cluster = F.nullif("near_cluster_id", F.lit(NOISE)).alias("cluster")
+        cluster = F.nullif("cluster_id", F.lit(NOISE)).alias("cluster")
         votes = (
-            self._crowds.neighbors(places.select("site_id", "coords").spread("site_id"))
+            self._crowds.weigh_neighbors(places.spread("site_id"), "cluster_id", "is_core")
             .groupBy("site_id", cluster)
-            .agg(F.expr("sum(near_weight) AS n"), F.expr("sum(if(near_is_core, near_weight, NULL)) AS n_core"))
+            .agg(F.expr("sum(n) AS n"), F.expr("sum(if(is_core, n, NULL)) AS n_core"))
             .groupBy("site_id")
             .agg(
                 F.expr("sum(n) AS n"),
@@ -240,7 +240,7 @@ def _core_edges(crowds: Crowds, cores: Snapshot) -> DataFrame:
     not_found_from_the_other_end = "node <= near_node OR near_crowd_id IS NOT NULL OR near_known_root IS NOT NULL"
     edges = hood.pairs(searching, cores).where(not_found_from_the_other_end).selectExpr(*ends)
     if crowds.balls is not None:
-        edges = edges.union(crowds.links(hood.radius))
+        edges = edges.distinct().union(crowds.links(hood.radius))
     if "known_root" in crowds.sites.df.columns:
         known = cores.df.where("known_root IS NOT NULL")
         edges = edges.union(known.select("node", "known_root"))

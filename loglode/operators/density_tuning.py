@@ -90,6 +90,7 @@ def _cluster_figures(crowds: Crowds, marked: Snapshot, settings: list[tuple[floa
         .select("node", "near_node", F.expr("core & near_core").bitwiseAND(_in_reach(settings)).alias("linked"))
     )
     if crowds.balls is not None:
+        pairs = pairs.distinct()
         for radius in {eps for eps, _ in settings}:
             mask = sum(1 << bit for bit, (eps, _) in enumerate(settings) if eps == radius)
             pairs = pairs.union(crowds.links(radius).withColumn("linked", F.lit(mask)))

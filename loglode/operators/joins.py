@@ -32,7 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "in
     The table is broadcast if its measured size allows; otherwise the rows of hot keys are salted.
     """
     measured = table if isinstance(table, Snapshot) else snapshot(table)
-    if _fits_broadcast(measured):
+    if fits_broadcast(measured):
         return rows.join(F.broadcast(measured.df), on, how)
     return salt_hot_keys(rows, measured.df, on, KEY_SLICE_ROWS.of(rows), right_is_unique=True).join(how)
 
@@ -42,13 +42,13 @@ def extend(table: Snapshot, values: DataFrame, on: str) -> Snapshot:
 
     ``values`` has at most one row per row of the table, whose size therefore bounds it, and no key can be hot.
     """
-    joined = table.df.join(F.broadcast(values) if _fits_broadcast(table) else values.hint("merge"), on, "left")
+    joined = table.df.join(F.broadcast(values) if fits_broadcast(table) else values.hint("merge"), on, "left")
     return table.derive(joined)
 
 
 def match(left: DataFrame, right: Snapshot, on: str) -> DataFrame:
     """Inner join in which both sides repeat keys. Work grows with their product, so slices are kept small."""
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(F.broadcast(right.df), on)
     return salt_hot_keys(left, right.df, on, PAIR_SLICE_ROWS.of(left)).join("inner")
 
@@ -92,5 +92,6 @@ def fill_missing_keys(keys: DataFrame, values: DataFrame, on: str, defaults: dic
     return keys.join(values.hint("merge"), on, "left").withColumns(filled)
 
 
-def _fits_broadcast(table: Snapshot) -> bool:
+def fits_broadcast(table: Snapshot) -> bool:
+    """Whether a table's measured size allows a copy in every executor."""
     return table.size <= BROADCAST_BYTES.of(table.df)

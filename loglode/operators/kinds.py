@@ -73,9 +73,17 @@ def frequent_kinds(lines: DataFrame, min_share: float = 0.005, tolerance: float
 
 
 def constant_fields(lines: DataFrame) -> DataFrame:
-    """Per kind: ``n_lines`` and the ``common`` fields that all of them share, in its first line's order."""
-    fields = with_letters(message_fields(F.col("line"))).alias("fields")
-    split = materialize(with_kind(lines).select("line_id", "kind", fields))
-    kinds = snapshot(split.groupBy("kind").agg(F.min("line_id").alias("kind_id"), F.count("*").alias("n_lines")))
-    common = shared_fields(lookup(split, kinds, "kind"), "kind_id", "line_id")
-    return kinds.df.join(common, "kind_id").select("kind", "n_lines", "common")
+    """Per kind: ``n_lines`` and the ``common`` fields that all of them share, in its first line's order.
+
+    Without the fields that the first line lacks, most lines of a kind are equal, and are compared only once.
+    """
+    split = materialize(with_kind(lines).select("line_id", "kind", message_fields(F.col("line")).alias("fields")))
+    first_fields = with_letters(F.min_by("fields", "line_id")).alias("candidates")
+    kinds = snapshot(split.groupBy("kind").agg(F.expr("min(line_id) kind_id"), F.expr("count(*) n_lines"), first_fields))
+    candidates = F.filter("fields", lambda field: F.array_contains("candidates", field)).alias("fields")
+    variants = (
+        lookup(split, kinds, "kind")
+        .groupBy("kind_id", "n_lines", candidates)
+        .agg(F.min("line_id").alias("line_id"), F.count("*").alias("weight"))
+    )
+    return kinds.df.join(shared_fields(variants, "kind_id", "line_id"), "kind_id").select("kind", "n_lines", "common")

@@ -37,8 +37,8 @@ def sample_clusters(clustered: DataFrame, size: int = SAMPLE_LINES, seed: int =
 def shared_fields(lines: DataFrame, group: str, order: str, limit: int = LABEL_FIELDS) -> DataFrame:
     """Per group, as ``common``: the first ``limit`` of its first line's ``fields`` that all its lines hold.
 
-    Every row must carry the group's size as ``n_lines``. Repeats count: the second ``error`` of a line is
-    shared if all lines have a second ``error``. Numbering the repeats turns this intersection into a count.
+    A row stands for ``weight`` lines and carries its group's total as ``n_lines``. Repeats count: a line's second
+    ``error`` is shared if all lines have a second one. Numbering the repeats turns this intersection into a count.
     """
     placed = F.transform("fields", lambda field, place: F.struct(field.alias("field"), place.alias("place")))
     repeats = F.flatten(F.transform(run_lengths(F.col("placed.field")), lambda n: F.sequence(F.lit(1), n)))
@@ -46,10 +46,10 @@ def shared_fields(lines: DataFrame, group: str, order: str, limit: int = LABEL_F
     in_all = (F.col("holders") == F.col("n_lines")) & F.col("field").isNotNull()
     common = F.sort_array(F.collect_list(F.when(in_all, F.struct("place", "field"))))["field"]
     return (
-        lines.select(group, order, "n_lines", F.sort_array(placed).alias("placed"))
-        .select(group, order, "n_lines", occurrences)
+        lines.select(group, order, "weight", "n_lines", F.sort_array(placed).alias("placed"))
+        .select(group, order, "weight", "n_lines", occurrences)
         .groupBy(group, "n_lines", F.col("at.field").alias("field"), "repeat")
-        .agg(F.count("*").alias("holders"), F.min_by("at.place", order).alias("place"))
+        .agg(F.sum("weight").alias("holders"), F.min_by("at.place", order).alias("place"))
         .groupBy(group)
         .agg(F.slice(common, 1, limit).alias("common"))
     )
@@ -59,6 +59,7 @@ def name_clusters(clustered: DataFrame, stop_list: StopList, seed: int = SEED) -
     """Each ``cluster_id`` with its ``label``: the terms of the fields that a sample of its lines shares."""
     sample = sample_clusters(clustered, seed=seed).withColumns(
         {
+            "weight": F.lit(1),
             "n_lines": F.count("*").over(Window.partitionBy("cluster_id")),
             "fields": with_letters(message_fields(F.col("line"))),
         }

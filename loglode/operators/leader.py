@@ -49,8 +49,9 @@ def leader_clusters(points: DataFrame, threshold: float = SQUARED_THRESHOLD, sit
 
 
 def _close_pairs(hood: Neighborhood, threshold: float, sites: DataFrame, leaders: Snapshot) -> DataFrame:
+    """Pairs exactly at the radius are judged by their squared distance, which the root may have blurred."""
     squared = squared_distance(F.col("coords"), F.col("near_coords"), hood.sites.dims)
-    return hood.pairs(sites.select("site_id", "coords"), leaders).where(squared < threshold)
+    return hood.pairs(sites, leaders).where((F.col("distance") < hood.radius) | (squared < threshold))
 
 
 def _elect(hood: Neighborhood, threshold: float) -> DataFrame:
@@ -69,7 +70,7 @@ def _elect(hood: Neighborhood, threshold: float) -> DataFrame:
         elected.append(leaders.df.drop("overflow"))
         if tasks == 1 and not leaders.stats["overflow"]:
             break
-        covered = _close_pairs(hood, threshold, undecided.df, leaders).select("site_id")
+        covered = _close_pairs(hood, threshold, undecided.spread("site_id"), leaders).select("site_id")
         undecided = snapshot(undecided.df.join(covered, "site_id", "left_anti"))
         if not undecided.rows:
             break

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from loglode.functions.metrics import Metric, MetricChoice
 from loglode.operators.grid import GRID_AXES, Axis, Grid, measure_axes, metric_with_axes
-from loglode.operators.neighborhood import measure_pairs
+from loglode.operators.neighborhood import PairMeter
 from loglode.operators.sites import Sites
 from loglode.operators.snapshots import snapshot
 
-_CURVE_AXES = 8
+_CURVE_AXES = 5
 _LAYER_FACTOR = 4.0
 
 
@@ -65,7 +65,7 @@ def _within_bound(sites: Sites, choice: MetricChoice, k: int, searching: str) ->
     metric = metric_with_axes(choice, sites)
     axes = measure_axes(sites, metric)
     layer = F.col("_layer")
-    own_layer = F.ceil(F.log(_LAYER_FACTOR, F.greatest(metric.reach(F.col("_bound")), F.lit(1e-300))))
+    own_layer = F.ceil(F.log(_LAYER_FACTOR, F.greatest(2 * metric.reach(F.col("_bound")), F.lit(1e-300))))
     bounded = _with_bound(sites, metric, axes[:_CURVE_AXES], k).where(searching).withColumn("_layer", own_layer)
     probes = snapshot(bounded, layers=F.collect_set(layer))
 
@@ -74,46 +74,41 @@ def _within_bound(sites: Sites, choice: MetricChoice, k: int, searching: str) ->
     in_all_layers = sites.df.withColumn("_layer", F.explode(F.lit(layers).cast("array<long>")))
     targets = sites.derive(grid.own_cell(in_all_layers).drop("_layer"), copies=len(layers))
     searches = grid.cells_within(probes.spread("site_id"), F.col("_bound"))
-    return measure_pairs(searches, targets, "_cell", metric, F.col("_bound"))
+    return PairMeter(metric, sites.dims).pairs(searches, targets, "_cell", F.col("_bound"))
 
 
 def _with_bound(sites: Sites, metric: Metric, axes: list[Axis], k: int) -> DataFrame:
     """Add ``_bound``: the k-th smallest distance to the sites just before and after on the curve."""
-    along_curve = Window.partitionBy("_run").orderBy("_coarse", "_fine", "site_id")
-    offsets = [offset for offset in range(-k - 3, k + 4) if offset]
-    beside = F.array(*(F.lag("coords", offset).over(along_curve) for offset in offsets))
-
-    def distances(others: str) -> Column:
-        return F.sort_array(F.transform(F.array_compact(others), lambda other: metric.distance(F.col("coords"), other)))
-
+    along_curve = "OVER (PARTITION BY _run ORDER BY _coarse, _fine, site_id)"
+    beside = ", ".join(f"{side}(coords, {steps}) {along_curve}" for side in ("lag", "lead") for steps in range(1, k + 3))
     # Any k + 1 sites bound the distance too, which serves the sites of a partition with too few rows.
     anywhere = F.lit([row.coords for row in sites.df.select("coords").take(k + 1)]).cast("array<array<double>>")
+    candidates = F.when(F.size("_beside") > k, F.col("_beside")).otherwise(anywhere)
+    distances = F.sort_array(F.transform(candidates, lambda other: metric.distance(F.col("coords"), other)))
+    place = F.when(F.size("_beside") > k, k).otherwise(-1)
     return (
         _with_curve_position(sites.df, metric, axes)
         .repartitionByRange("_coarse", "_fine", "site_id")
         .withColumn("_run", F.spark_partition_id())
-        .withColumns({"_beside": beside, "_anywhere": anywhere})
-        .withColumn("_bound", F.coalesce(F.get(distances("_beside"), k - 1), F.array_max(distances("_anywhere"))))
-        .select(*sites.df.columns, "_bound")
+        .withColumn("_beside", F.expr(f"array_compact(array({beside}))"))
+        .select(*sites.df.columns, F.element_at(distances, place).alias("_bound"))
     )
 
 
 def _with_curve_position(sites: DataFrame, metric: Metric, axes: list[Axis]) -> DataFrame:
     """Add the interleaved bits of the sites' positions, the leading ones as ``_coarse`` and the rest as ``_fine``."""
     bits = min(24, 62 // len(axes))
-    top = (1 << 2 * bits) - 1
     span = 16 * (axes[0].hi - axes[0].lo) or 1.0
-    positions = {
-        f"_at{place}": F.floor(F.greatest(F.least((F.col("_axes")[axis.index] - axis.lo) / span + 0.5, F.lit(1)), F.lit(0)) * top)
-        for place, axis in enumerate(axes)
-    }
-    digit = " + ".join(f"getbit({name}, bit) * {1 << place}" for place, name in enumerate(positions))
+    shares = ((F.col("_axes")[axis.index] - axis.lo) / span + 0.5 for axis in axes)
+    positions = [F.floor(F.greatest(F.least(share, F.lit(1)), F.lit(0)) * (4**bits - 1)) for share in shares]
 
-    def interleaved(first: int, last: int) -> Column:
-        return F.expr(f"aggregate(sequence({first}, {last}), 0L, (key, bit) -> shiftleft(key, {len(axes)}) + {digit})")
+    def interleaved(part: str) -> Column:
+        """Reading a number's binary digits in base ``2 ** n`` leaves ``n - 1`` free bits between them."""
+        spaced = (f"bigint(conv(bin(_at{i} {part}), {2 ** len(axes)}, 10)) * {2**i}" for i in range(len(axes)))
+        return F.expr(" + ".join(spaced))
 
     return (
         sites.withColumn("_axes", metric.on_axes)
-        .withColumns(positions)
-        .select(*sites.columns, interleaved(2 * bits - 1, bits).alias("_coarse"), interleaved(bits - 1, 0).alias("_fine"))
+        .select(*sites.columns, *(position.alias(f"_at{i}") for i, position in enumerate(positions)))
+        .withColumns({"_coarse": interleaved(f"div {2**bits}"), "_fine": interleaved(f"% {2**bits}")})
     )

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.functions.metrics import Metric, MetricChoice
+from loglode.functions.metrics import SPELLED_OUT_DIMS, Metric, MetricChoice
 from loglode.operators.grid import GRID_AXES, Grid, measure_axes, metric_with_axes
 from loglode.operators.joins import match
 from loglode.operators.sites import Sites
@@ -18,6 +18,31 @@ _CELLS_PER_PROBE = 8
 _NORMS = ("euclidean", "manhattan", "chebyshev")
 
 
+class PairMeter:
+    """Joins probes to targets on a key and measures the pairs that meet."""
+
+    def __init__(self, metric: Metric, dims: int):
+        # Pairs far outnumber rows, so narrow coords are unpacked into plain columns once, before the join.
+        positions = range(dims if dims <= SPELLED_OUT_DIMS else 0)
+        self._unpacked = [f"coalesce(coords[{i}], 0) AS _x{i}" for i in positions]
+        self._temporary = [f"{side}_x{i}" for side in ("", "near_") for i in positions]
+        ends = (
+            f"array({', '.join(f'{side}_x{i}' for i in positions)})" if positions else f"{side}coords"
+            for side in ("", "near_")
+        )
+        self._distance = metric.distance(*map(F.expr, ends)).alias("distance")
+
+    def pairs(self, probes: DataFrame, targets: Snapshot, on: str, limit: Column | float) -> DataFrame:
+        """Each probe with each target that agrees in ``on`` and whose ``distance`` is at most ``limit``.
+
+        The target's columns get the prefix ``near_``, and the key is dropped.
+        """
+        near = targets.df.selectExpr("*", *self._unpacked)
+        near = near.toDF(*(name if name == on else f"near_{name}" for name in near.columns))
+        joined = match(probes.selectExpr("*", *self._unpacked), targets.derive(near), on)
+        return joined.select("*", self._distance).where(F.col("distance") <= limit).drop(on, *self._temporary)
+
+
 class Neighborhood:
     """Finds the rows within ``radius`` of one another, inclusive, under one metric.
 
@@ -31,6 +56,7 @@ class Neighborhood:
         self.sites = sites
         self.radius = float(radius)
         self.metric = metric_with_axes(metric, sites)
+        self.meter = PairMeter(self.metric, sites.dims)
         self.isolated = metric in _NORMS and sites.spacing > radius
         self._axes = self._choose_axes()
 
@@ -42,7 +68,7 @@ class Neighborhood:
         else:
             grid = Grid(self.metric, self._axes, self.metric.reach(limit) * _cell_width(len(self._axes)))
             left, right = grid.cells_within(probes, limit), grid.own_cell(targets.df)
-        return measure_pairs(left, targets.derive(right), "_cell", self.metric, limit)
+        return self.meter.pairs(left, targets.derive(right), "_cell", limit)
 
     def _choose_axes(self) -> tuple[int, ...]:
         """More axes need wider cells, so use as many as rule out the most pairs."""
@@ -57,13 +83,6 @@ class Neighborhood:
         return tuple(axis.index for axis in axes[: max(range(GRID_AXES, _MOST_AXES + 1), key=pruning)])
 
 
-def measure_pairs(probes: DataFrame, targets: Snapshot, on: str, metric: Metric, limit: Column | float) -> DataFrame:
-    """As ``Neighborhood.pairs``, for the probes and targets that agree in the column ``on``, which is dropped."""
-    near = targets.df.toDF(*(name if name == on else f"near_{name}" for name in targets.df.columns))
-    joined = match(probes, targets.derive(near), on).drop(on)
-    return joined.select("*", metric.to_near.alias("distance")).where(F.col("distance") <= limit)
-
-
 def _cell_width(axes: int) -> float:
     """The cell width, in radii, at which the average probe touches no more than ``_CELLS_PER_PROBE`` cells."""
     return 2 * max(1.0, 1 / (_CELLS_PER_PROBE ** (1 / axes) - 1))

@@ -39,8 +39,8 @@ def neighbor_counts(points: DataFrame, radius: float, metric: MetricChoice = "eu
 
 def count_around(points: DataFrame, sites: Sites, crowds: Crowds) -> DataFrame:
     """The points that lie on ``sites``, with the total weight ``n_neighbors`` of all sites in their reach."""
-    neighbors = crowds.neighbors(sites.select("site_id", "coords").spread("site_id"))
-    return sites.to_points(points, neighbors.groupBy("site_id").agg(F.sum("near_weight").alias("n_neighbors")))
+    neighbors = crowds.weigh_neighbors(sites.select("site_id", "coords").spread("site_id"))
+    return sites.to_points(points, neighbors.groupBy("site_id").agg(F.sum("n").alias("n_neighbors")))
 
 
 def pair_distances(pairs: DataFrame, points: DataFrame, metrics: Mapping[str, MetricChoice]) -> DataFrame:

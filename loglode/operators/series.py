@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglode.operators.ordering import number_rows
-from loglode.operators.snapshots import materialize
 from loglode.operators.syslog import LogCalendar, dated_lines, window_start, with_header
 
 METRIC_NAME = "log.clustering"
@@ -15,8 +14,7 @@ def number_events(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
 
     The rows lie in that order. Lines with a bad header come last and have nulls in all three columns.
     """
-    dated = materialize(with_header(lines, log_calendar))
-    numbered = number_rows(dated, [F.asc_nulls_last("epoch_s"), "line_id"], "unique_id")
+    numbered = number_rows(with_header(lines, log_calendar), [F.asc_nulls_last("epoch_s"), "line_id"], "unique_id")
     return numbered.withColumn("unique_id", F.when(F.col("epoch_s").isNotNull(), F.col("unique_id")))
 
 

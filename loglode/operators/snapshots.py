@@ -35,8 +35,9 @@ class Snapshot:
     def spread(self, key: str) -> DataFrame:
         """The rows, shared among all cores if they are so few bytes that Spark would give them to just a few."""
         cores = self.df.sparkSession.sparkContext.defaultParallelism
-        is_compact = self.rows >= _ROWS_WORTH_SPREADING and self.size < cores * _BYTES_PER_CORE
-        return self.df.repartition(cores, key) if is_compact else self.df
+        if self.rows < _ROWS_WORTH_SPREADING or self.size >= cores * _BYTES_PER_CORE:
+            return self.df
+        return self.df.repartition(cores, key)
 
 
 def materialize(df: DataFrame) -> DataFrame:

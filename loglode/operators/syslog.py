@@ -11,7 +11,8 @@ from loglode.functions.text import is_long, message_fields
 # The month names that syslog writes in every locale.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_STAMP = r"^\S++\s++\S++\s++\S++"
+_FOUR_FIELDS = r"^(?:\S++\s++){3}\S++"
+_BLANKS = " \t\n\v\f\r"
 _DAYS_FROM_20 = {28: "2[0-8]", 29: r"2\d", 30: r"2\d|30", 31: r"2\d|3[01]"}
 
 
@@ -22,11 +23,16 @@ class LogCalendar:
     year: int
     zone: str = "UTC"
 
-    def has_header(self, line: Column) -> Column:
-        """Whether the line starts with a date and time that exist in this year, and a host. Never null."""
+    @property
+    def header_pattern(self) -> str:
+        """A regular expression for a date and time that exist in this year, and a host."""
         lengths = {name: calendar.monthrange(self.year, number)[1] for number, name in enumerate(MONTHS, 1)}
         dates = "|".join(rf"{name}\s++(?:{_DAYS_FROM_20[days]}|1\d|0?[1-9])" for name, days in lengths.items())
-        return F.coalesce(line.rlike(rf"^(?i:{dates})\s++(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\s++\S"), F.lit(False))
+        return rf"^(?i:{dates})\s++(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\s++\S++"
+
+    def has_header(self, line: Column) -> Column:
+        """Whether the line starts with a valid header. Never null."""
+        return F.coalesce(line.rlike(self.header_pattern), F.lit(False))
 
     def status(self, line: Column) -> Column:
         """Why a line can't enter a time series (``missing``, ``short`` or ``bad_header``), or else ``ok``."""
@@ -45,12 +51,12 @@ def long_lines(lines: DataFrame) -> DataFrame:
 
 def with_header(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
     """Add ``epoch_s`` and ``host``, both null where the header isn't valid."""
-    return _add_header(lines, log_calendar, log_calendar.has_header(F.col("line")))
+    return _add_header(lines, log_calendar, log_calendar.header_pattern)
 
 
 def dated_lines(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
     """The rows with a valid header, with their ``epoch_s`` and ``host``."""
-    return _add_header(lines.where(log_calendar.has_header(F.col("line"))), log_calendar, F.lit(True))
+    return _add_header(lines.where(log_calendar.has_header(F.col("line"))), log_calendar, _FOUR_FIELDS)
 
 
 def parse_records(lines: DataFrame, log_calendar: LogCalendar, strict: bool = False) -> DataFrame:
@@ -74,11 +80,13 @@ def utc_day() -> Column:
     return F.date_from_unix_date(F.floor(F.col("epoch_s") / 86_400).cast("int"))
 
 
-def _add_header(lines: DataFrame, log_calendar: LogCalendar, valid: Column) -> DataFrame:
-    month = f"find_in_set(lower(left(_stamp, 3)), '{','.join(MONTHS)}')"
-    day = "int(substr(_stamp, 4, length(_stamp) - 11))"
-    clock = [f"int(substr(_stamp, {start}, 2))" for start in (-8, -5, -2)]
+def _add_header(lines: DataFrame, log_calendar: LogCalendar, pattern: str) -> DataFrame:
+    """One match cuts out the header; its parts then lie at fixed places around its first colon."""
+    colon = "instr(_header, ':')"
+    month = f"find_in_set(lower(left(_header, 3)), '{','.join(MONTHS)}')"
+    day = f"int(substr(_header, 4, {colon} - 6))"
+    clock = [f"int(substr(_header, {colon} + {offset}, 2))" for offset in (-2, 1, 4)]
     time = F.make_timestamp(F.lit(log_calendar.year), *map(F.expr, [month, day, *clock]), F.lit(log_calendar.zone))
-    host = F.when(F.isnotnull("_stamp"), F.regexp_extract("line", rf"{_STAMP}\s++(\S++)", 1))
-    stamped = lines.withColumn("_stamp", F.when(valid, F.regexp_extract("line", _STAMP, 0)))
-    return stamped.select(*lines.columns, F.unix_seconds(time).alias("epoch_s"), host.alias("host"))
+    host = F.ltrim(F.expr(f"substr(_header, {colon} + 7)"), F.lit(_BLANKS))
+    matched = lines.withColumn("_header", F.regexp_substr("line", F.lit(pattern)))
+    return matched.select(*lines.columns, F.unix_seconds(time).alias("epoch_s"), host.alias("host"))

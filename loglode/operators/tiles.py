@@ -5,6 +5,7 @@ same shape, so the box alone fixes the order of the cuts, and plain arithmetic g
 One count per cell then decides the whole tiling. A tile is named ``r`` followed by one digit per cut.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,8 @@ class TileSettings:
 class Tiling:
     """The deepest ``cells`` per dimension, the dimension of each cut, and the ``tree`` of inhabited boxes.
 
-    ``tree`` has each ``path`` of any depth with its number of points ``n`` and whether it ``is_cut``.
+    ``tree`` has each ``path`` of any depth with its number of points ``n`` and whether it ``is_cut``. The deepest
+    paths also have their ``cell`` number.
     """
 
     settings: TileSettings
@@ -54,15 +56,17 @@ class Tiling:
         box = [(side.lo, side.hi) for side in bounding_box(points, dims).collect()] or [(0.0, 0.0)] * dims
         cuts = _plan_cuts([hi - lo for lo, hi in box], settings)
         cells = [Bins(lo, hi, settings.splits ** cuts.count(dim)) for dim, (lo, hi) in enumerate(box)]
-        deepest = _with_path(points, cells, cuts, settings.splits).groupBy("path").agg(F.count("*").alias("n"))
+        counts = points.groupBy(_cell(cells)).agg(F.count("*").alias("n"))
+        deepest = counts.withColumn("path", _path_of_cell(cells, cuts, settings.splits))
         depth = F.explode(F.sequence(F.lit(1), F.lit(len(cuts) + 1))).alias("length")
+        totals = [F.sum("n").alias("n"), F.min("cell").alias("cell")]
         # A box with a full part lies in boxes that have one too, so no walk from the root is needed.
         tree = (
             deepest.select("*", depth)
             .groupBy(F.left("path", "length").alias("path"), F.expr("substr(path, length + 1, 1)").alias("part"))
-            .agg(F.sum("n").alias("n"))
+            .agg(*totals)
             .groupBy("path")
-            .agg(F.sum("n").alias("n"), F.expr(f"bool_or(part != '' AND n >= {settings.points_per_tile}) AS is_cut"))
+            .agg(*totals, F.expr(f"bool_or(part != '' AND n >= {settings.points_per_tile}) AS is_cut"))
         )
         return cls(settings, cells, cuts, snapshot(tree))
 
@@ -77,12 +81,11 @@ class Tiling:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add to the fitted points the ``tile`` that holds each, with its corners ``lo`` and ``hi``."""
-        deepest = self.tree.df.where(F.length("path") == len(self.cuts) + 1).selectExpr("path AS cell")
-        above = F.explode(F.expr("transform(sequence(1, length(cell)), size -> left(cell, size))")).alias("path")
-        uncut = lookup(deepest.select("cell", above), self.tree.where(~F.col("is_cut")), "path")
-        homes = uncut.groupBy("cell").agg(F.min("path").alias("tile")).withColumnRenamed("cell", "path")
-        located = _with_path(points, self.cells, self.cuts, self.settings.splits)
-        return lookup(located, self._with_corners(homes), "path").drop("path")
+        deepest = self.tree.df.where(F.length("path") == len(self.cuts) + 1)
+        above = F.explode(F.expr("transform(sequence(1, length(path)), size -> left(path, size))")).alias("path")
+        uncut = lookup(deepest.select("cell", above), self.tree.where("NOT is_cut").select("path"), "path")
+        homes = self._with_corners(uncut.groupBy("cell").agg(F.min("path").alias("tile")))
+        return lookup(points.select("*", _cell(self.cells)), homes, "cell").drop("cell")
 
     def boundary_points(self, points: DataFrame) -> DataFrame:
         """The fitted points whose ``margin`` to the nearest face of their tile is at most ``eps``."""
@@ -115,9 +118,18 @@ def _plan_cuts(sides: list[float], settings: TileSettings) -> list[int]:
     return cuts
 
 
-def _with_path(points: DataFrame, cells: list[Bins], cuts: list[int], splits: int) -> DataFrame:
-    """Add the name of each point's deepest cell. A dimension's cuts are the digits of the point's bin there."""
-    indexes = {f"_bin{dim}": cells[dim].index(F.col("coords")[dim]) for dim in set(cuts)}
-    digits = [f"string(_bin{dim} div {splits ** cuts[at:].count(dim)} % {splits})" for at, dim in enumerate(cuts, 1)]
-    path = F.concat(F.lit(ROOT), *map(F.expr, digits))
-    return points.select("*", *(index.alias(name) for name, index in indexes.items())).select(*points.columns, path.alias("path"))
+def _strides(cells: list[Bins]) -> list[int]:
+    return [math.prod(bins.count for bins in cells[:dim]) for dim in range(len(cells))]
+
+
+def _cell(cells: list[Bins]) -> Column:
+    """The number of the deepest cell that holds a point."""
+    parts = (bins.index(F.col("coords")[dim]) * stride for dim, (bins, stride) in enumerate(zip(cells, _strides(cells))))
+    return F.zeroifnull(sum(parts)).alias("cell")
+
+
+def _path_of_cell(cells: list[Bins], cuts: list[int], splits: int) -> Column:
+    """The cuts along a dimension are the digits of the cell's bin there, the first cut being the highest digit."""
+    strides = _strides(cells)
+    places = [strides[dim] * splits ** cuts[at:].count(dim) for at, dim in enumerate(cuts, 1)]
+    return F.concat(F.lit(ROOT), *(F.expr(f"string(cell div {place} % {splits})") for place in places))

@@ -28,7 +28,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.loglode.broadcastBytes", 48 << 20)
 KEY_SLICE_ROWS = Limit("spark.loglode.keySliceRows", 500_000)
 PAIR_SLICE_ROWS = Limit("spark.loglode.pairSliceRows", 4096)
-CROWD_SITES = Limit("spark.loglode.crowdSites", 256)
+CROWD_SITES = Limit("spark.loglode.crowdSites", 32)
+CROWD_PAIRS = Limit("spark.loglode.crowdPairs", 2_000_000)
 EDGES_PER_TASK = Limit("spark.loglode.edgesPerTask", 1_000_000)
 LEADER_SITES_PER_TASK = Limit("spark.loglode.leaderSitesPerTask", 16_000)
 INLINE_STOPWORDS = Limit("spark.loglode.inlineStopwords", 10_000)

@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 from loglode import session
 from loglode.sources.tables import SCHEMAS
 
+SMALL_CROWDS = {session.CROWD_SITES.key: 6, session.CROWD_PAIRS.key: 0}
 AT_SCALE = {
+    **SMALL_CROWDS,
     session.BROADCAST_BYTES.key: -1,
     session.KEY_SLICE_ROWS.key: 20,
     session.PAIR_SLICE_ROWS.key: 40,
-    session.CROWD_SITES.key: 6,
     session.EDGES_PER_TASK.key: 60,
     session.LEADER_SITES_PER_TASK.key: 25,
     session.INLINE_STOPWORDS.key: 1,

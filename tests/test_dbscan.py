@@ -9,10 +9,10 @@ from loglode.operators.dbscan import DbscanModel, DbscanSettings, dbscan
 from loglode.operators.density_tuning import sweep_settings
 from loglode.plans.density_model import train_density_model
 from loglode.plans.upkeep import GrowingDbscanModel
-from loglode.session import CROWD_SITES, session_conf
+from loglode.session import session_conf
 from tests import brute_force
 from tests.point_sets import mixed_points
-from tests.support import column, points_table, rows_of, table
+from tests.support import SMALL_CROWDS, column, points_table, rows_of, table
 
 # The fifth point is exactly eps from a core point of each of two clusters.
 ON_A_LINE = [[x] for x in (0, 0.25, 0.5, 1, 2, 3, 3.5, 3.75, 4, 10, 10.5, 11, 20)]
@@ -20,7 +20,7 @@ ON_A_LINE = [[x] for x in (0, 0.25, 0.5, 1, 2, 3, 3.5, 3.75, 4, 10, 10.5, 11, 20
 
 @pytest.fixture
 def small_crowds(spark):
-    with session_conf(spark, {CROWD_SITES.key: 6}):
+    with session_conf(spark, SMALL_CROWDS):
         yield
 
 

@@ -63,9 +63,9 @@ def test_counts_include_the_point_once(spark, both_plans, metric, radius):
 
 def test_a_tight_crowd_is_counted_without_listing_its_pairs(spark):
     sites = Sites.of(points_table(spark, np.random.default_rng(0).uniform(5, 5.01, (5000, 3))))
-    rows = Crowds.find(Neighborhood(sites, 2), fine=True).neighbors(sites.df)
-    n_rows, n_pairs = rows.agg(F.count("*"), F.sum("near_weight")).first()
-    assert n_pairs == 5000**2 and n_rows <= 8 * 5000
+    crowds = Crowds.find(Neighborhood(sites, 2), fine=True)
+    assert crowds.loose.df.isEmpty() and crowds.balls.rows <= 8 and crowds.balls.stats["outer"] < 0.02
+    assert crowds.weigh_neighbors(sites.df).agg(F.sum("n")).first()[0] == 5000**2
 
 
 def test_huge_coordinates_do_not_overflow_the_grid(spark):
