@@ -47,7 +47,9 @@ def _roots(edges: Snapshot, limit: int, level: int) -> DataFrame:
     if edges.rows <= limit:
         return _contract(edges.df.coalesce(1), limit)
     # Bringing a node's edges together only speeds up the shrinking, so Spark is free to split those of a hub.
-    by_node = edges.df.union(edges.df.select("root", "node")).hint("rebalance", "node").sortWithinPartitions("node")
+    # Sorted, the edges fall into the same shares if a task has to be run again.
+    both_ways = edges.df.union(edges.df.select("root", "node"))
+    by_node = both_ways.hint("rebalance", "node").sortWithinPartitions("node", "root")
     return _merge(_contract(by_node, limit, level), limit, level)
 
 

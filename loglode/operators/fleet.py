@@ -8,7 +8,7 @@ from loglode.operators.joins import fill_missing_keys, lookup
 from loglode.operators.nearest import nearest_neighbors
 from loglode.operators.ordering import max_before
 from loglode.operators.snapshots import materialize, snapshot
-from loglode.operators.syslog import LogCalendar, dated_lines, long_lines
+from loglode.operators.syslog import LogCalendar, dated_lines, long_lines, with_header
 from loglode.operators.tfidf import TfidfCorpus
 
 _STATUS_COUNTS = {"missing": "n_null", "short": "n_short", "ok": "n_good", "bad_header": "n_bad_header"}
@@ -62,11 +62,12 @@ def noise_by_host(clustered: DataFrame, log_calendar: LogCalendar) -> DataFrame:
     )
 
 
-def nearest_peers(corpus: TfidfCorpus, log_calendar: LogCalendar) -> DataFrame:
+def nearest_peers(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
     """Per host: the ``peer`` whose mean TF-IDF vector is nearest to its own, and the ``distance`` to it."""
+    corpus = TfidfCorpus.fit(with_header(lines, log_calendar).drop("epoch_s"), keep_text=False)
     profile = F.array(*(F.avg(F.col("counts")[bucket]) * idf for bucket, idf in enumerate(corpus.weights.idf)))
     hosts = snapshot(
-        dated_lines(corpus.lines, log_calendar)
+        corpus.lines.where("host IS NOT NULL")
         .groupBy("host")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("point_id"), profile.alias("coords"))
     )

@@ -14,6 +14,8 @@ SLACK = 1 + 1e-6
 
 GRID_AXES = 3
 
+_SITES_TO_MEASURE = 2000
+
 
 class Axis(NamedTuple):
     """One of a metric's axes, with the interval that holds all sites but the outermost."""
@@ -74,8 +76,9 @@ def metric_with_axes(choice: MetricChoice, sites: Sites) -> Metric:
 
 
 def measure_axes(sites: Sites, metric: Metric) -> list[Axis]:
-    """The metric's axes, the one along which the sites spread most first."""
-    values = sites.df.select(F.posexplode(metric.on_axes).alias("axis", "value"))
+    """The metric's axes, widest first. They only steer how fast a search is, so a sample will do."""
+    sample = sites.df.sample(min(1.0, _SITES_TO_MEASURE / max(1, sites.rows)), seed=1)
+    values = sample.select(F.posexplode(metric.on_axes).alias("axis", "value"))
     spans = values.groupBy("axis").agg(F.percentile_approx("value", [0.02, 0.98], 200).alias("span")).collect()
     axes = [Axis(row.axis, *row.span) for row in spans] or [Axis(0, 0.0, 0.0)]
     return sorted(axes, key=lambda axis: (axis.lo - axis.hi, axis.index))

@@ -1,20 +1,20 @@
-"""Labelled log lines as a metric time series."""
+"""Log lines with a ``label``, ``epoch_s`` and ``host`` as a metric time series."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglode.operators.ordering import number_rows
-from loglode.operators.syslog import LogCalendar, dated_lines, window_start, with_header
+from loglode.operators.syslog import window_start
 
 METRIC_NAME = "log.clustering"
 
 
-def number_events(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
-    """Add ``epoch_s``, ``host`` and ``unique_id``, which counts from 0 by time and then ``line_id``.
+def number_events(lines: DataFrame) -> DataFrame:
+    """Add ``unique_id``, which counts from 0 by ``epoch_s`` and then ``line_id``.
 
-    The rows lie in that order. Lines with a bad header come last and have nulls in all three columns.
+    The rows lie in that order. Lines without a time come last and have no number.
     """
-    numbered = number_rows(with_header(lines, log_calendar), [F.asc_nulls_last("epoch_s"), "line_id"], "unique_id")
+    numbered = number_rows(lines, [F.asc_nulls_last("epoch_s"), "line_id"], "unique_id")
     return numbered.withColumn("unique_id", F.when(F.col("epoch_s").isNotNull(), F.col("unique_id")))
 
 
@@ -33,10 +33,10 @@ def parse_series_records(records: DataFrame) -> DataFrame:
     return records.withColumns(columns)
 
 
-def hourly_counts(labelled: DataFrame, log_calendar: LogCalendar) -> DataFrame:
+def hourly_counts(lines: DataFrame) -> DataFrame:
     """Events and distinct clusters per ``label``, ``host`` and hour."""
     return (
-        dated_lines(labelled, log_calendar)
+        lines.where("epoch_s IS NOT NULL")
         .groupBy("label", "host", window_start(3600).alias("hour_s"))
         .agg(F.count("*").alias("n_events"), F.count_distinct("cluster_id").alias("n_clusters"))
     )

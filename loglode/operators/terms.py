@@ -5,14 +5,12 @@ A *document* is a row with a ``terms`` array. Its other columns identify it and
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import run_lengths
 from loglode.functions.text import words
+from loglode.functions.vocabulary import count_vector
 from loglode.operators.joins import fits_broadcast, lookup
 from loglode.operators.ordering import number_rows, total_before
 from loglode.operators.snapshots import Snapshot, snapshot
@@ -138,7 +136,7 @@ def count_vectors(documents: DataFrame, vocabulary: Snapshot) -> DataFrame:
     """
     keys, ids = _keys(documents), vocabulary.select("term", "term_id")
     if fits_broadcast(ids):
-        vector = _count_vector(ids.df.toArrow().sort_by("term_id")["term"].combine_chunks())
+        vector = count_vector(F.col("terms"), ids.df.toArrow().sort_by("term_id")["term"].combine_chunks())
         return documents.select(*keys, vector.alias("_vector")).select(*keys, "_vector.*")
     return (
         lookup(occurrences(documents), ids, "term", "left")
@@ -195,20 +193,5 @@ def estimate_distinct_terms(documents: DataFrame) -> DataFrame:
     return files.union(sketches.agg(F.lit("all"), F.lit(""), n_tokens, F.hll_sketch_estimate(F.hll_union_agg("sketch"))))
 
 
-def _count_vector(vocabulary: pa.Array) -> Column:
-    """An Arrow function, because SQL has no hashed lookup that works inside an array."""
-
-    @F.arrow_udf("struct<term_ids: array<int>, counts: array<int>>")
-    def count_terms(terms: pa.Array) -> pa.Array:
-        ids = pc.index_in(terms.flatten(), vocabulary).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(terms)), terms.value_lengths())
-        cells, counts = np.unique((rows << 32 | ids)[ids >= 0], return_counts=True)
-        offsets = cells.searchsorted(np.arange(len(terms) + 1) << 32)
-        arrays = [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (cells % (1 << 32), counts)]
-        return pa.StructArray.from_arrays(arrays, ["term_ids", "counts"])
-
-    return count_terms("terms")
-
-
 def _keys(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "terms"]

@@ -43,7 +43,7 @@ class TfidfCorpus:
     @classmethod
     def fit(cls, lines: DataFrame, buckets: int = BUCKETS, keep_text: bool = True) -> "TfidfCorpus":
         """Hash every line once, and count the buckets' users in the same pass."""
-        counted = with_bucket_counts(lines.select("line_id", "line"), buckets)
+        counted = with_bucket_counts(lines, buckets)
         stored = snapshot(counted if keep_text else counted.drop("line"), users=_bucket_users(buckets))
         weights = IdfWeights(tuple(math.log((stored.rows + 1) / (users + 1)) for users in stored.stats["users"]))
         return cls(stored.df.withColumn("coords", weights.weigh(F.col("counts"))), weights)

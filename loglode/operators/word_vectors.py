@@ -1,6 +1,7 @@
 """Word vectors, and lines embedded as their sums."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
@@ -8,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector
-from loglode.operators.joins import lookup
-from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.functions.vocabulary import vector_sum
+from loglode.operators.batches import as_matrix
+from loglode.operators.joins import fits_broadcast, lookup
+from loglode.operators.snapshots import Snapshot, materialize, snapshot
 from loglode.operators.terms import Bags, occurrences, term_counts
 from loglode.session import MODEL_VALUES
 
@@ -64,18 +67,25 @@ class WordVectors:
         return cls(snapshot(frequent.df.join(vectors, "term")), settings.size)
 
     def embed(self, documents: DataFrame) -> DataFrame:
-        """Replace ``terms`` by the sum ``vector`` over the ``n_known`` occurrences of terms that have one."""
-        terms = occurrences(documents)
-        vectors = self.table.select("term", "vector")
-        return (
-            lookup(terms, vectors, "term", "left")
-            .groupBy(*terms.drop("term").columns)
-            .agg(F.count("vector").cast("int").alias("n_known"), self._each("coalesce(sum(vector[{}]), 0)").alias("vector"))
-        )
+        """Replace ``terms`` by the sum ``vector`` over the ``n_known`` occurrences of terms that have one.
+
+        Vectors that may be broadcast are applied row by row, without a shuffle. More than that are joined.
+        """
+        keys = documents.drop("terms").columns
+        if self.table.rows and fits_broadcast(self.table):
+            return documents.select(*keys, self._row_by_row.alias("_sum")).select(*keys, "_sum.*")
+        total = self._each("coalesce(sum(vector[{}]), 0)").alias("vector")
+        known = lookup(occurrences(documents), self.table.select("term", "vector"), "term", "left")
+        return known.groupBy(*keys).agg(F.count("vector").cast("int").alias("n_known"), total)
+
+    @cached_property
+    def _row_by_row(self) -> Column:
+        stored = self.table.df.select("term", "vector").toArrow().sort_by("term")
+        return vector_sum(F.col("terms"), stored["term"].combine_chunks(), as_matrix(stored["vector"]))
 
     def _infer(self, bags: Bags, wanted: Snapshot) -> DataFrame:
         """Mean context vectors, with a trace of hashed noise that keeps terms with equal contexts apart."""
-        contexts = self.embed(bags.table.df.select("bag_id", "terms")).join(bags.table.df, "bag_id")
+        contexts = materialize(self.embed(bags.table.df.select("bag_id", "terms")).join(bags.table.df, "bag_id"))
         mean = "sum(vector[{0}] * weight) / greatest(sum(n_known * weight), 1) + hash(term, {0}) / 1e12"
         return lookup(occurrences(contexts), wanted, "term").groupBy("term").agg(self._each(mean).alias("vector"))
 

@@ -16,7 +16,7 @@ from loglode.operators.leader import SQUARED_THRESHOLD, leader_clusters
 from loglode.operators.series import METRIC_NAME, number_events
 from loglode.operators.sites import Sites
 from loglode.operators.snapshots import materialize
-from loglode.operators.syslog import LogCalendar, long_lines
+from loglode.operators.syslog import LogCalendar, long_lines, with_header
 from loglode.operators.terms import VOCABULARY_SIZE, Bags, StopList, corpus_summary, with_terms
 from loglode.operators.tfidf import BUCKETS, TfidfCorpus
 from loglode.operators.word_vectors import Word2VecSettings, WordVectors
@@ -101,7 +101,9 @@ def mine_logs(
     series_folder = f"{job_folder}/{TFIDF_SERIES_FOLDER}" if settings.algorithm == "tfidf" else folder
     require_absent(spark, folder, series_folder)
     lines = long_lines(load_lines(spark, inputs, "line_id"))
-    stop_list = load_stop_list(spark, stopwords)
+    stop_list = StopList()
+    if settings.exports_series:
+        lines, stop_list = with_header(lines, settings.calendar), load_stop_list(spark, stopwords)
 
     if settings.algorithm == "tfidf":
         clustered = cluster_by_tfidf(lines, settings)
@@ -114,7 +116,7 @@ def mine_logs(
     if settings.exports_series:
         # Density and leader ids have a meaning of their own, and TF-IDF ids must match the lines written above.
         renumber = settings.method in (None, "kmeans") and settings.algorithm != "tfidf"
-        clustered = number_events(label_lines(clustered, stop_list, settings.seed, renumber), settings.calendar)
+        clustered = number_events(label_lines(clustered, stop_list, settings.seed, renumber))
         writes += series_writes(clustered, series_folder, settings.metric_name)
     run_together(spark, *writes)
     return clustered

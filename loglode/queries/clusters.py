@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglode.operators import labels, series
 from loglode.operators.fleet import noise_by_host
+from loglode.operators.syslog import with_header
 from loglode.plans.mining import MiningSettings, cluster_by_tfidf, series_writes
 from loglode.queries.sql_parts import CLUSTERED_LINES, STOP_LIST, shared_fields, statement, words
 from loglode.session import run_together, scratch_path
@@ -26,13 +27,17 @@ names AS (
 labelled AS (SELECT clustered.*, label FROM clustered JOIN names USING (cluster_id))"""
 
 
-def _clustered(tables: Tables) -> DataFrame:
-    return cluster_by_tfidf(tables.lines(), MiningSettings("tfidf", "dbscan"))
+def _clustered(lines: DataFrame) -> DataFrame:
+    return cluster_by_tfidf(lines, MiningSettings("tfidf", "dbscan"))
+
+
+def _events(tables: Tables) -> DataFrame:
+    return labels.label_lines(_clustered(with_header(tables.lines(), CALENDAR)), tables.stop_list())
 
 
 def sample_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five example lines from every cluster, drawn fairly and repeatably."""
-    clustered = _clustered(Tables(spark, data_dir))
+    clustered = _clustered(Tables(spark, data_dir).lines())
     sample = labels.sample_clusters(clustered).join(labels.cluster_sizes(clustered, "cluster_size"), "cluster_id")
     return sample.select("cluster_id", "draw", "cluster_size", "line_id", "line")
 
@@ -45,7 +50,7 @@ SAMPLE_PER_CLUSTER_SQL = statement(
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cluster with its rank, its size and a name made of the words that five sampled lines share."""
     tables = Tables(spark, data_dir)
-    clustered = _clustered(tables)
+    clustered = _clustered(tables.lines())
     named = labels.name_clusters(clustered, tables.stop_list()).join(labels.cluster_sizes(clustered, "n_lines"), "cluster_id")
     return labels.with_dense_ids(named).select("cluster_id", "dense_id", "n_lines", "label")
 
@@ -60,7 +65,7 @@ CLUSTER_LABELS_SQL = statement(
 def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mined line with its cluster and that cluster's name."""
     tables = Tables(spark, data_dir)
-    return labels.label_lines(_clustered(tables), tables.stop_list()).select("line_id", "cluster_id", "label", "line")
+    return labels.label_lines(_clustered(tables.lines()), tables.stop_list()).select("line_id", "cluster_id", "label", "line")
 
 
 LABEL_LINES_SQL = statement(_LABELLED_CTE, "SELECT line_id, cluster_id, label, line FROM labelled")
@@ -68,7 +73,7 @@ LABEL_LINES_SQL = statement(_LABELLED_CTE, "SELECT line_id, cluster_id, label, l
 
 def event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled lines as metric records in time order, also written for a time-series store to load."""
-    events = series.number_events(label_lines(spark, data_dir), CALENDAR)
+    events = series.number_events(_events(Tables(spark, data_dir)))
     run_together(spark, *series_writes(events, scratch_path(spark, "series")))
     dated = events.where("epoch_s IS NOT NULL").withColumn("record", series.series_record())
     return dated.select("unique_id", "line_id", "epoch_s", "host", "label", "record")
@@ -87,7 +92,7 @@ EVENT_SERIES_SQL = statement(
 
 def label_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per label, host and hour, for dashboards."""
-    return series.hourly_counts(label_lines(spark, data_dir), CALENDAR)
+    return series.hourly_counts(_events(Tables(spark, data_dir)))
 
 
 LABEL_HOURLY_COUNTS_SQL = statement(
@@ -99,7 +104,7 @@ LABEL_HOURLY_COUNTS_SQL = statement(
 
 def noise_lines_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hosts write unusual lines: the share of each host's lines that are left as noise."""
-    return noise_by_host(_clustered(Tables(spark, data_dir)), CALENDAR)
+    return noise_by_host(_clustered(Tables(spark, data_dir).lines()), CALENDAR)
 
 
 NOISE_LINES_BY_HOST_SQL = statement(

@@ -60,7 +60,7 @@ TFIDF_CLOSE_COUNTS_SQL = statement(
 
 def host_nearest_peer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's most similar peer by mean TF-IDF vector; a large distance marks a host unlike all others."""
-    return nearest_peers(TfidfCorpus.fit(Tables(spark, data_dir).lines()), CALENDAR)
+    return nearest_peers(Tables(spark, data_dir).lines(), CALENDAR)
 
 
 HOST_NEAREST_PEER_SQL = statement(
