@@ -1,15 +1,17 @@
 """The command line: one subcommand per file-to-file job."""
 
-import argparse
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Collection, Sequence
 from pkgutil import resolve_name
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from loglode.functions.metrics import METRICS, MetricChoice
-from loglode.operators.dbscan import DbscanSettings
-from loglode.operators.extent import BUCKETS
-from loglode.operators.syslog import LogCalendar
+from loglode.operators.clustering.dbscan import DbscanSettings
+from loglode.operators.logs.syslog import LogCalendar
+from loglode.operators.logs.terms import VOCABULARY_SIZE
+from loglode.operators.spatial.extent import BUCKETS
 from loglode.plans import point_jobs
 from loglode.plans.held_out import score_held_out
 from loglode.plans.mining import ALGORITHMS, METHODS, MiningSettings, mine_logs
@@ -23,7 +25,6 @@ _MINING_OPTIONS = {
     "k": (int, "number of topics or k-means centers"),
     "iterations": (int, "iterations of topic learning, and the most of k-means"),
     "seed": (int, "seed of every random choice"),
-    "vocabulary_size": (int, "number of terms for topic learning; -1 keeps all"),
     "line_prior": (float, "smoothing of a line's topic mix"),
     "term_prior": (float, "smoothing of a topic's terms"),
     "checkpoint_dir": (str, "folder in which topic learning saves its state and from which it resumes"),
@@ -40,93 +41,110 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(build_session(f"loglode {args.command}", args.master), args)
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"loglode: {error}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("loglode", description="Log mining and density clustering on Spark.")
+def _mine(spark: SparkSession, args: Namespace) -> None:
+    settings = MiningSettings(
+        algorithm=args.algorithm,
+        method=args.method,
+        calendar=LogCalendar(args.year, args.zone) if args.year else None,
+        vocabulary_size=None if args.vocabulary_size < 0 else args.vocabulary_size,
+        strip_header=args.strip_header,
+        density=DbscanSettings(args.eps, args.min_pts, args.distance, args.border_as_noise),
+        tfidf_series=args.tfidf_series,
+        **{name: getattr(args, name) for name in _MINING_OPTIONS},
+    )
+    mine_logs(spark, args.inputs, args.output, args.job_name, settings, args.stopwords)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    score_held_out(spark, args.inputs, args.test, args.k, args.output)
+
+
+def _dbscan(spark: SparkSession, args: Namespace) -> None:
+    point_jobs.cluster_point_file(
+        spark, args.inputs, args.output, args.eps, args.min_pts, args.distance, args.border_as_noise
+    )
+
+
+def _nearest_histogram(spark: SparkSession, args: Namespace) -> None:
+    point_jobs.nearest_neighbor_histogram(spark, args.inputs, args.output, args.distance, args.buckets)
+
+
+def _count_histogram(spark: SparkSession, args: Namespace) -> None:
+    point_jobs.neighbor_count_histogram(spark, args.inputs, args.output, args.eps, args.distance, args.buckets)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("loglode", description="Log mining and density clustering on Spark.")
     parser.add_argument("--master", help="Spark master URL")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter)
+    def command(name: str, run: Callable[[SparkSession, Namespace], None], purpose: str) -> ArgumentParser:
+        options = commands.add_parser(name, help=purpose, formatter_class=ArgumentDefaultsHelpFormatter)
         options.add_argument("inputs", nargs="+", help="text files, folders or glob patterns")
         options.add_argument("--output", required=True, help="where to write; nothing is ever overwritten")
         options.set_defaults(run=run)
         return options
 
-    mine = command("mine", _mine)
-    mine.add_argument("--job-name", default="mining", help="subfolder of the output")
-    mine.add_argument("--algorithm", type=_one_of(ALGORITHMS), default="lda_online", help=", ".join(ALGORITHMS))
-    mine.add_argument("--method", type=_one_of(METHODS), help=f"{', '.join(METHODS)}; else the algorithm's own")
-    mine.add_argument("--year", type=int, help="year of the logs, needed for a time series")
-    mine.add_argument("--zone", default="UTC", help="time zone of the logs")
-    mine.add_argument("--stopwords", help="text file of words to ignore")
-    mine.add_argument("--strip-header", action="store_true", help="take no terms from the header")
-    mine.add_argument("--tfidf-series", action="store_true", help="export labels and a series for tfidf too")
-    for name, (kind, purpose) in _MINING_OPTIONS.items():
-        mine.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(MiningSettings, name), help=purpose)
+    mine = command("mine", _mine, "cluster log lines, name the clusters and export a metric series")
+    _add_mining_options(mine)
+    _add_density_options(mine, DbscanSettings.eps, DbscanSettings.min_pts)
 
-    score = command("score", _score)
+    score = command("score", _score, "assign new log lines to the TF-IDF k-means clusters of the inputs")
     score.add_argument("--test", required=True, help="text file or folder of the lines to assign")
     score.add_argument("--k", type=int, default=MiningSettings.k, help="number of centers")
 
-    dbscan = command("dbscan", _dbscan)
-    nearest, counts = command("nearest-histogram", _nearest_histogram), command("count-histogram", _count_histogram)
-    for options in (mine, dbscan, counts):
-        options.add_argument("--eps", type=float, required=options is not mine, default=DbscanSettings.eps, help="radius")
-    for options in (mine, dbscan):
-        required, purpose = options is dbscan, "points within eps that make a core point"
-        options.add_argument("--min-pts", type=int, required=required, default=DbscanSettings.min_pts, help=purpose)
-        options.add_argument("--border-as-noise", action="store_true", help="cluster only core points")
-    for options in (mine, dbscan, nearest, counts):
-        options.add_argument("--distance", type=_distance, default="euclidean", help=f"{', '.join(METRICS)} or module:name")
+    _add_density_options(command("dbscan", _dbscan, "find density clusters among comma-separated points"))
+
+    nearest = command("nearest-histogram", _nearest_histogram, "chart nearest-neighbor distances, to choose eps")
+    counts = command("count-histogram", _count_histogram, "chart the points within eps of each, to choose min-pts")
+    counts.add_argument("--eps", type=float, required=True, help="radius of a neighborhood")
     for options in (nearest, counts):
         options.add_argument("--buckets", type=int, default=BUCKETS, help="number of buckets")
+        _add_distance_option(options)
     return parser
 
 
-def _one_of(choices: Collection[str]) -> Callable[[str], str]:
-    def choose(text: str) -> str:
-        if (choice := _ALIASES.get(text.lower(), text.lower())) not in choices:
-            raise argparse.ArgumentTypeError(f"choose from {', '.join(choices)}")
-        return choice
-
-    return choose
-
-
-def _distance(text: str) -> MetricChoice:
-    """A built-in distance by name, or the caller's own function or ``Metric`` as ``module:name``."""
-    return resolve_name(text) if ":" in text else _one_of(METRICS)(text)
-
+def _add_mining_options(options: ArgumentParser) -> None:
+    options.add_argument("--job-name", default="mining", help="subfolder of the output")
+    options.add_argument("--algorithm", type=_one_of(ALGORITHMS), default="lda_online", help=", ".join(ALGORITHMS))
+    options.add_argument("--method", type=_one_of(METHODS), help=f"{', '.join(METHODS)}; else the algorithm's own")
+    options.add_argument("--year", type=int, help="year of the logs, needed for a time series")
+    options.add_argument("--zone", default="UTC", help="time zone of the logs")
+    options.add_argument("--stopwords", help="text file of words to ignore")
+    options.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE, help="terms for topics; -1 keeps all")
+    options.add_argument("--strip-header", action="store_true", help="take no terms from the header")
+    options.add_argument("--tfidf-series", action="store_true", help="export labels and a series for tfidf too")
+    for name, (kind, purpose) in _MINING_OPTIONS.items():
+        flag = f"--{name.replace('_', '-')}"
+        options.add_argument(flag, type=kind, default=getattr(MiningSettings, name), help=purpose)
 
-def _mine(spark: SparkSession, args: argparse.Namespace) -> None:
-    """cluster log lines, name the clusters and export a metric series"""
-    plain = {name: getattr(args, name) for name in (*_MINING_OPTIONS, "algorithm", "method", "strip_header", "tfidf_series")}
-    derived = {
-        "vocabulary_size": None if args.vocabulary_size < 0 else args.vocabulary_size,
-        "calendar": LogCalendar(args.year, args.zone) if args.year else None,
-        "density": DbscanSettings(args.eps, args.min_pts, args.distance, args.border_as_noise),
-    }
-    mine_logs(spark, args.inputs, args.output, args.job_name, MiningSettings(**plain | derived), args.stopwords)
 
+def _add_density_options(options: ArgumentParser, eps: float | None = None, min_pts: int | None = None) -> None:
+    """``eps`` and ``min_pts`` are the defaults; without them the options are required."""
+    options.add_argument("--eps", type=float, default=eps, required=not eps, help="radius of a neighborhood")
+    options.add_argument("--min-pts", type=int, default=min_pts, required=not min_pts, help="points that make a core")
+    options.add_argument("--border-as-noise", action="store_true", help="cluster only core points")
+    _add_distance_option(options)
 
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """assign new log lines to the TF-IDF k-means clusters of the inputs"""
-    score_held_out(spark, args.inputs, args.test, args.k, args.output)
 
+def _add_distance_option(options: ArgumentParser) -> None:
+    purpose = f"{', '.join(METRICS)}, or your own function or Metric as module:name"
+    options.add_argument("--distance", type=_distance, default="euclidean", help=purpose)
 
-def _dbscan(spark: SparkSession, args: argparse.Namespace) -> None:
-    """find density clusters among comma-separated points"""
-    point_jobs.cluster_point_file(spark, args.inputs, args.output, args.eps, args.min_pts, args.distance, args.border_as_noise)
 
+def _one_of(choices: Collection[str]) -> Callable[[str], str]:
+    def choose(text: str) -> str:
+        choice = _ALIASES.get(text.lower(), text.lower())
+        if choice not in choices:
+            raise ArgumentTypeError(f"choose from {', '.join(choices)}")
+        return choice
 
-def _nearest_histogram(spark: SparkSession, args: argparse.Namespace) -> None:
-    """chart the points' nearest-neighbor distances, to choose eps"""
-    point_jobs.nearest_neighbor_histogram(spark, args.inputs, args.output, args.distance, args.buckets)
+    return choose
 
 
-def _count_histogram(spark: SparkSession, args: argparse.Namespace) -> None:
-    """chart the number of points within eps of each, to choose min-pts"""
-    point_jobs.neighbor_count_histogram(spark, args.inputs, args.output, args.eps, args.distance, args.buckets)
+def _distance(text: str) -> MetricChoice:
+    return resolve_name(text) if ":" in text else _one_of(METRICS)(text)

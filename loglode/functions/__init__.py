@@ -1 +1 @@
-"""Column expressions: they work row by row and start no Spark job."""
+"""Column expressions and the batch arithmetic behind some of them. Nothing here starts a Spark job."""

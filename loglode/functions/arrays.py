@@ -14,6 +14,11 @@ def is_finite_vector(vector: Column, dims: int | None = None) -> Column:
     return F.coalesce(finite if dims is None else finite & (F.size(vector) == dims), F.lit(False))
 
 
+def per_position(template: str, size: int) -> Column:
+    """An array of one SQL expression per position ``{i}``, such as ``avg(coords[{i}])``."""
+    return F.expr(f"array({', '.join(template.format(i=i) for i in range(size))})")
+
+
 def running_totals(values: Column) -> Column:
     """The sums of the first one, two, three, ... values."""
     return F.aggregate(

@@ -13,15 +13,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.functions.metrics import MetricChoice, resolve_metric
-from loglode.operators.components import label_components
-from loglode.operators.crowds import Crowds
-from loglode.operators.grid import SLACK
-from loglode.operators.joins import extend, lookup
-from loglode.operators.neighborhood import Neighborhood
-from loglode.operators.neighbors import count_around
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import Snapshot, materialize, snapshot
+from loglode.functions.arrays import per_position
+from loglode.functions.metrics import MetricChoice, euclidean, resolve_metric
+from loglode.operators.clustering.density_graph import root_sites
+from loglode.operators.core.joins import extend, lookup
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.spatial.crowds import Crowds
+from loglode.operators.spatial.grid import SLACK
+from loglode.operators.spatial.neighborhood import Neighborhood
+from loglode.operators.spatial.neighbors import count_around
+from loglode.operators.spatial.sites import Sites
 
 NOISE = 0
 NEW_CLUSTER = -1
@@ -45,13 +46,19 @@ class DbscanSettings:
             raise ValueError(f"eps and min_pts must be positive, not {self.eps} and {self.min_pts}.")
         resolve_metric(self.metric, 1)
 
+    def root(self, sites: Sites) -> DataFrame:
+        """Cluster sites under these settings; see ``root_sites``."""
+        return root_sites(Neighborhood(sites, self.eps, self.metric), self.min_pts, not self.border_as_noise)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the settings in a new folder. A caller's own metric is code, and isn't stored."""
         values = {**vars(self), "metric": self.metric if isinstance(self.metric, str) else ""}
-        spark.range(1, numPartitions=1).select(*(F.lit(v).alias(name) for name, v in values.items())).write.json(path)
+        columns = [F.lit(value).alias(name) for name, value in values.items()]
+        spark.range(1, numPartitions=1).select(*columns).write.json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, metric: MetricChoice | None = None) -> "DbscanSettings":
+        """Read stored settings. ``metric`` is needed only if they use one of the caller's own."""
         stored = spark.read.schema(_SETTINGS_SCHEMA).json(path).first().asDict()
         if not (stored["metric"] or metric):
             raise ValueError(f"The settings in {path} use a custom distance; pass it as `metric`.")
@@ -158,7 +165,7 @@ def dbscan(points: DataFrame, settings: DbscanSettings, sites: Sites | None = No
     A caller that already has the points' ``sites`` passes them, and then the points need no ``point_id``.
     """
     sites = sites or Sites.of(points)
-    clustered = root_sites(sites, settings).withColumn("cluster_id", F.coalesce(F.col("root") + 1, F.lit(NOISE)))
+    clustered = settings.root(sites).withColumn("cluster_id", F.coalesce(F.col("root") + 1, F.lit(NOISE)))
     return DbscanModel(points, sites.derive(clustered.select("site_id", "coords", "weight", *_VERDICT)), settings)
 
 
@@ -180,71 +187,15 @@ def approximate_dbscan(points: DataFrame, eps: float, min_pts: int, slack: float
 def cluster_profiles(model: DbscanModel) -> DataFrame:
     """Per cluster: its size, core points, ``centroid``, bounding box and Euclidean ``radius`` about the centroid."""
     members, dims = model.sites.df.where(F.col("cluster_id") != NOISE), model.sites.dims
-
-    def per_dim(template: str) -> Column:
-        return F.array(*(F.expr(template.format(f"coords[{dim}]")) for dim in range(dims)))
-
     shapes = snapshot(
         members.groupBy("cluster_id").agg(
             F.sum("weight").alias("n_points"),
             F.sum(F.when(F.col("is_core"), F.col("weight"))).alias("n_core"),
-            per_dim("sum({} * weight) / sum(weight)").alias("centroid"),
-            per_dim("min({})").alias("lo"),
-            per_dim("max({})").alias("hi"),
+            per_position("sum(coords[{i}] * weight) / sum(weight)", dims).alias("centroid"),
+            per_position("min(coords[{i}])", dims).alias("lo"),
+            per_position("max(coords[{i}])", dims).alias("hi"),
         )
     )
-    offset = resolve_metric("euclidean", dims).distance(F.col("coords"), F.col("centroid"))
+    offset = euclidean(dims).distance(F.col("coords"), F.col("centroid"))
     radii = lookup(members, shapes, "cluster_id").groupBy("cluster_id").agg(F.max(offset).alias("radius"))
     return shapes.df.join(radii, "cluster_id")
-
-
-def root_sites(sites: Sites, settings: DbscanSettings) -> DataFrame:
-    """Add ``n_neighbors``, ``is_core`` and ``root``: the smallest core ``site_id`` of the cluster, null for noise.
-
-    When points are added to an earlier clustering, the sites that were core carry their old root as
-    ``known_root``. They stay core and connected, so they are neither counted nor searched around again.
-    """
-    hood = Neighborhood(sites, settings.eps, settings.metric)
-    if hood.isolated:
-        is_core = f"weight >= {int(settings.min_pts)}"
-        return sites.df.selectExpr("*", "weight n_neighbors", f"{is_core} is_core", f"if({is_core}, site_id, NULL) root")
-    crowds = Crowds.find(hood, settings.min_pts)
-    marked = _mark_cores(crowds, settings.min_pts)
-    cores = marked.where("is_core")
-    roots = marked.derive(label_components(_core_edges(crowds, cores)).toDF("node", "root"))
-    attached = cores.df.select("site_id", "node")
-    if not settings.border_as_noise:
-        beside = hood.pairs(marked.df.where("NOT is_core AND n_neighbors > weight"), cores)
-        attached = attached.union(beside.select("site_id", "near_node"))
-    lowest = lookup(attached, roots, "node").groupBy("site_id").agg(F.min("root").alias("root"))
-    return materialize(extend(marked, lowest, "site_id").df.drop("crowd_id", "known_root", "node"))
-
-
-def _mark_cores(crowds: Crowds, min_pts: int) -> Snapshot:
-    """Add ``n_neighbors``, ``is_core`` and ``node``, the id under which a site enters the graph."""
-    sites = crowds.sites
-    if "known_root" not in sites.df.columns:
-        sites = sites.select("*", F.expr("bigint(NULL) AS known_root"))
-    in_question = sites.where("crowd_id IS NULL AND known_root IS NULL").spread("site_id")
-    counts = crowds.hood.pairs(in_question, sites).groupBy("site_id").agg(F.sum("near_weight").alias("n_neighbors"))
-    marked = extend(sites, counts, "site_id").df.selectExpr(
-        "*", f"coalesce(n_neighbors >= {int(min_pts)}, true) AS is_core", "coalesce(crowd_id, site_id) AS node"
-    )
-    return sites.derive(materialize(marked))
-
-
-def _core_edges(crowds: Crowds, cores: Snapshot) -> DataFrame:
-    """Edges that connect the nodes of neighboring core sites. Only loose sites search, so the pairs stay linear."""
-    hood, ends = crowds.hood, ("node AS src", "near_node AS dst")
-    searching = cores.where("crowd_id IS NULL AND known_root IS NULL").spread("site_id")
-    not_found_from_the_other_end = "node <= near_node OR near_crowd_id IS NOT NULL OR near_known_root IS NOT NULL"
-    edges = hood.pairs(searching, cores).where(not_found_from_the_other_end).selectExpr(*ends)
-    if crowds.balls is not None:
-        edges = edges.distinct().union(crowds.links(hood.radius))
-    if "known_root" in crowds.sites.df.columns:
-        known = cores.df.where("known_root IS NOT NULL")
-        edges = edges.union(known.select("node", "known_root"))
-        if crowds.balls is not None:
-            newly_crowded = cores.where("crowd_id IS NOT NULL AND known_root IS NULL")
-            edges = edges.union(hood.pairs(known.where("crowd_id IS NULL"), newly_crowded).selectExpr(*ends))
-    return edges

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglode.functions.geometry import nearest_centers, squared_distances
 from loglode.functions.metrics import squared_distance
-from loglode.operators.batches import as_arrays, as_matrix, reduce_batches, row_chunks
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import materialize, snapshot
+from loglode.operators.core.batches import as_arrays, as_matrix, reduce_batches
+from loglode.operators.core.snapshots import materialize, snapshot
+from loglode.operators.spatial.sites import Sites
 from loglode.session import MODEL_VALUES
 
 SEED = 42
@@ -47,7 +48,8 @@ class KMeansModel:
     def to_arrow(self) -> pa.Table:
         """One row per ``cluster_id`` with its ``center``, ``n_points`` and ``cost``."""
         ids = np.arange(len(self.centers), dtype=np.int32)
-        return pa.table({"cluster_id": ids, "center": as_arrays(self.centers), "n_points": self.sizes, "cost": self.costs})
+        columns = [ids, as_arrays(self.centers), self.sizes, self.costs]
+        return pa.table(columns, names=["cluster_id", "center", "n_points", "cost"])
 
 
 @dataclass(frozen=True)
@@ -132,31 +134,6 @@ def assign_to_centers(points: DataFrame, centers: DataFrame) -> DataFrame:
     return best.select(*points.columns, "_nearest.center_id", "_nearest.sq_distance")
 
 
-def squared_distances(coords: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, float]:
-    """All squared distances between the rows of two matrices as one matrix product, and a bound on their error."""
-    origin = coords[0]
-    left, right = coords - origin, others - origin
-    left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
-    padded_left = np.column_stack([-2 * left, left_norms, np.ones(len(left))])
-    padded_right = np.column_stack([right, np.ones(len(right)), right_norms])
-    return padded_left @ padded_right.T, 1e-12 * (left_norms.max() + right_norms.max())
-
-
-def nearest_centers(coords: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's nearest center, the first on ties, and the squared distance to it. Near ties are measured directly."""
-    nearest = np.empty(len(coords), np.int64)
-    for chunk in row_chunks(len(coords), min(len(centers), 512)):
-        squared, error = squared_distances(coords[chunk], centers)
-        nearest[chunk] = best = squared.argmin(axis=1)
-        rivals = squared <= (squared[np.arange(len(best)), best] + 2 * error)[:, None]
-        if np.count_nonzero(rivals) > len(best):
-            rows, columns = np.nonzero(rivals)
-            squared.fill(np.inf)
-            squared[rows, columns] = np.square(coords[chunk][rows] - centers[columns]).sum(axis=1)
-            nearest[chunk] = squared.argmin(axis=1)
-    return nearest, np.square(coords - centers[nearest]).sum(axis=1)
-
-
 def _nearest_column(ids: np.ndarray, centers: np.ndarray) -> Column:
     @F.arrow_udf(_NEAREST)
     def nearest_center(coords: pa.Array) -> pa.Array:
@@ -185,13 +162,12 @@ def _fit_many(sites: Sites, spread: Spread, ks: Sequence[int], max_iterations: i
     moving = {k: _pick_seeds(candidates, weights, k, np.random.default_rng(seed)) for k in ks}
     models: dict[int, KMeansModel] = {}
     for _ in range(max_iterations):
-        steps = dict(zip(moving, _lloyd_step(sites, list(moving.values()))))
-        moving = {
-            k: means
-            for k, (model, means) in steps.items()
-            if k not in models or model.costs.sum() < models[k].costs.sum() * (1 - _TOLERANCE)
-        }
-        models.update({k: model for k, (model, _) in steps.items()})
+        for k, (model, means) in zip(list(moving), _lloyd_step(sites, list(moving.values()))):
+            if k in models and model.costs.sum() >= models[k].costs.sum() * (1 - _TOLERANCE):
+                del moving[k]
+            else:
+                moving[k] = means
+            models[k] = model
         if not moving:
             break
     return [models[k] for k in ks]

@@ -7,20 +7,18 @@ pass, in which the points that new leaders cover are gone and the edges lie else
 
 import math
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.functions.metrics import squared_distance
-from loglode.operators.batches import as_arrays, as_matrix
-from loglode.operators.grid import SLACK, Grid, widest_axes
-from loglode.operators.neighborhood import Neighborhood
-from loglode.operators.ordering import number_rows
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.operators.core.batches import as_arrays, as_matrix
+from loglode.operators.core.ordering import number_rows
+from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.spatial.grid import GRID_AXES, SLACK, Grid
+from loglode.operators.spatial.neighborhood import Neighborhood
+from loglode.operators.spatial.sites import Sites
 from loglode.session import LEADER_SITES_PER_TASK
 
 SQUARED_THRESHOLD = 20.0
@@ -28,6 +26,9 @@ SQUARED_THRESHOLD = 20.0
 _FIRST_TILE_RADII = 64
 _LEAST_TILE_RADII = 8
 
+# A task takes at most this many times the average share; the later sites of a fuller share wait for the next pass.
+_MOST_SHARES = 4
+
 # Spark applies a limit per group before the shuffle only up to this many rows, so larger limits use several lanes.
 _LANE_ROWS = 1000
 
@@ -35,82 +36,97 @@ _LANE_ROWS = 1000
 def leader_clusters(points: DataFrame, threshold: float = SQUARED_THRESHOLD, sites: Sites | None = None) -> DataFrame:
     """Add ``leader_id``, the earliest leader close to the point, and ``cluster_id``, that leader's rank from 1.
 
-    Two points are close if their squared Euclidean distance is strictly below ``threshold``.
+    Two points are close if their squared Euclidean distance is strictly below ``threshold``. A caller that already
+    has the points' ``sites`` passes them.
     """
     sites = sites or Sites.of(points)
     hood = Neighborhood(sites, math.sqrt(threshold))
-    leaders = number_rows(_elect(hood, threshold), ["site_id"], "rank")
+    leaders = snapshot(number_rows(_elect(hood, threshold), ["site_id"], "rank"))
     memberships = (
-        _close_pairs(hood, threshold, sites.spread("site_id"), snapshot(leaders))
+        _close_pairs(hood, threshold, sites, leaders)
         .groupBy("site_id")
         .agg((F.min("near_rank") + 1).alias("cluster_id"), F.min("near_site_id").alias("leader_id"))
     )
     return sites.to_points(points, memberships)
 
 
-def _close_pairs(hood: Neighborhood, threshold: float, sites: DataFrame, leaders: Snapshot) -> DataFrame:
+def _close_pairs(hood: Neighborhood, threshold: float, sites: Snapshot, leaders: Snapshot) -> DataFrame:
     """Pairs exactly at the radius are judged by their squared distance, which the root may have blurred."""
-    squared = squared_distance(F.col("coords"), F.col("near_coords"), hood.sites.dims)
-    return hood.pairs(sites, leaders).where((F.col("distance") < hood.radius) | (squared < threshold))
+    squared = F.expr("aggregate(zip_with(coords, near_coords, (x, y) -> (x - y) * (x - y)), 0D, (a, b) -> a + b)")
+    return hood.pairs(sites.spread("site_id"), leaders).where((F.col("distance") < hood.radius) | (squared < threshold))
 
 
 def _elect(hood: Neighborhood, threshold: float) -> DataFrame:
     """The ``site_id`` and ``coords`` of all leaders. Every pass elects at least the earliest undecided site."""
-    undecided = hood.sites.derive(hood.sites.df.select("site_id", "coords"))
+    undecided = hood.sites.select("site_id", "coords")
     per_task = LEADER_SITES_PER_TASK.of(undecided.df)
-    axes = widest_axes(hood.sites, hood.metric)
-    elected, tile_radii = [], _FIRST_TILE_RADII
-    for attempt in count(1):
-        tasks = max(1, math.ceil(undecided.rows / per_task))
-        grid = Grid(hood.metric, axes, F.lit(tile_radii * hood.radius), attempt, shift=attempt * Grid.shift % 1)
-        tiled = grid.cells_within(grid.own_cell(undecided.df, "_home"), F.lit(hood.radius))
-        task = F.pmod("_cell", F.lit(tasks))
-        shares = tiled.select("site_id", "coords", task.alias("task"), (task == F.pmod("_home", F.lit(tasks))).alias("home"))
-        leaders = snapshot(_decide_earliest(shares, threshold, 4 * per_task), overflow=F.bool_or("overflow"))
+    elected, tile_radii = [undecided.df.limit(0)], _FIRST_TILE_RADII
+    while undecided.rows:
+        tasks, attempt = math.ceil(undecided.rows / per_task), len(elected)
+        width = F.lit(tile_radii * hood.radius)
+        tiles = Grid(hood.metric, hood.axes[:GRID_AXES], width, layer=attempt, shift=attempt * Grid.shift % 1)
+        shares = _share_out(undecided.df, tiles, hood.radius, tasks)
+        leaders = snapshot(_decide_earliest(shares, threshold, _MOST_SHARES * per_task), overflow=F.bool_or("overflow"))
         elected.append(leaders.df.drop("overflow"))
         if tasks == 1 and not leaders.stats["overflow"]:
             break
-        covered = _close_pairs(hood, threshold, undecided.spread("site_id"), leaders).select("site_id")
+        covered = _close_pairs(hood, threshold, undecided, leaders).select("site_id").distinct()
         undecided = snapshot(undecided.df.join(covered, "site_id", "left_anti"))
-        if not undecided.rows:
-            break
         tile_radii = max(_LEAST_TILE_RADII, tile_radii / 2) if leaders.stats["overflow"] else tile_radii * 4
     return reduce(DataFrame.union, elected)
 
 
+def _share_out(sites: DataFrame, tiles: Grid, radius: float, tasks: int) -> DataFrame:
+    """Send each site to the ``task`` of its own tile, where it is at ``home``, and to those of the tiles in reach."""
+    tiled = tiles.cells_within(tiles.own_cell(sites, "_home"), F.lit(radius))
+    task, home_task = F.pmod("_cell", F.lit(tasks)), F.pmod("_home", F.lit(tasks))
+    return tiled.select("site_id", "coords", task.alias("task"), (task == home_task).alias("home"))
+
+
 def _decide_earliest(shares: DataFrame, threshold: float, most_sites: int) -> DataFrame:
-    """Elect leaders among the earliest ``most_sites`` of each task's share. Later sites can't affect them."""
+    """Elect leaders among the earliest ``most_sites`` of each task's share. Later sites can't affect them.
+
+    ``overflow`` tells that the leader's task had to leave sites for later.
+    """
     lane_rows = min(_LANE_ROWS, most_sites)
     lane = F.pmod(F.xxhash64("site_id"), F.lit(most_sites // lane_rows))
     place = F.row_number().over(Window.partitionBy("task", lane).orderBy("site_id", F.desc("home")))
 
     def decide(share: pa.Table) -> pa.Table:
         share = share.sort_by([("site_id", "ascending"), ("home", "descending")])
+        lane_ends = np.flatnonzero(share["place"].to_numpy() == lane_rows)
+        overflow = len(lane_ends) > 0
         # Up to the end of the first full lane, no earlier site is missing.
-        full = np.flatnonzero(share["place"].to_numpy() == lane_rows)
-        share = share.slice(0, full[0] + 1) if len(full) else share
+        share = share.slice(0, lane_ends[0] + 1) if overflow else share
         coords = as_matrix(share["coords"])
         leads = _greedy(coords, share["home"].to_numpy(), threshold)
         ids = share["site_id"].to_numpy()[leads]
-        return pa.table({"site_id": ids, "coords": as_arrays(coords[leads]), "overflow": np.full(len(ids), len(full) > 0)})
+        return pa.table({"site_id": ids, "coords": as_arrays(coords[leads]), "overflow": np.full(len(ids), overflow)})
 
     earliest = shares.withColumn("place", place).where(F.col("place") <= lane_rows)
     return earliest.groupBy("task").applyInArrow(decide, "site_id long, coords array<double>, overflow boolean")
 
 
 def _greedy(coords: np.ndarray, home: np.ndarray, threshold: float) -> np.ndarray:
-    """Which sites are certainly leaders. A site from another tile might be one, and so puts its neighbors in doubt."""
+    """Which sites are certainly leaders. One from another tile might be, and so puts its neighbors in doubt.
+
+    Each site is compared only with the strip of sites that are in reach along the widest axis.
+    """
     axis = coords.std(axis=0).argmax()
     by_axis = np.argsort(coords[:, axis])
     columns = np.ascontiguousarray(coords[by_axis].T)
     reach = math.sqrt(threshold) * SLACK
     starts = np.searchsorted(columns[axis], coords[:, axis] - reach, "left")
     ends = np.searchsorted(columns[axis], coords[:, axis] + reach, "right")
+
     leads, covered, in_doubt = np.zeros_like(home), np.zeros_like(home), ~home
     for site in range(len(coords)):
-        if not covered[site]:
-            strip = slice(starts[site], ends[site])
-            close = by_axis[strip][np.square(columns[:, strip] - coords[site, :, None]).sum(axis=0) < threshold]
-            leads[site] = not in_doubt[site]
-            (covered if leads[site] else in_doubt)[close] = True
+        if covered[site]:
+            continue
+        strip = slice(starts[site], ends[site])
+        close = by_axis[strip][np.square(columns[:, strip] - coords[site, :, None]).sum(axis=0) < threshold]
+        if in_doubt[site]:
+            in_doubt[close] = True
+        else:
+            leads[site] = covered[close] = True
     return leads

@@ -30,9 +30,9 @@ def as_arrays(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def row_chunks(rows: int, values_per_row: int) -> Iterator[slice]:
-    """Slices of ``rows`` whose intermediate results fit the processor's cache."""
-    step = max(1, _CACHE_VALUES // max(1, values_per_row))
+def row_chunks(rows: int, values_per_row: int, least_rows: int = 128) -> Iterator[slice]:
+    """Slices of ``rows`` whose intermediate results fit the processor's cache, but of at least ``least_rows``."""
+    step = max(least_rows, _CACHE_VALUES // max(1, values_per_row))
     return (slice(start, start + step) for start in range(0, rows, step))
 
 

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.operators.joins import lookup
-from loglode.operators.snapshots import Snapshot, materialize, snapshot
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.session import EDGES_PER_TASK
 
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.session import BROADCAST_BYTES, KEY_SLICE_ROWS, PAIR_SLICE_ROWS
 
 _SALTS = ("_left_slice", "_right_slice")

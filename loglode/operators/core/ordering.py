@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.operators.snapshots import materialize
+from loglode.operators.core.snapshots import materialize
 
 Order = Sequence[str | Column]
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.dbscan import NOISE
-from loglode.operators.joins import fill_missing_keys, lookup
-from loglode.operators.nearest import nearest_neighbors
-from loglode.operators.ordering import max_before
-from loglode.operators.snapshots import materialize, snapshot
-from loglode.operators.syslog import LogCalendar, dated_lines, long_lines, with_header
-from loglode.operators.tfidf import TfidfCorpus
+from loglode.operators.clustering.dbscan import NOISE
+from loglode.operators.core.joins import fill_missing_keys, lookup
+from loglode.operators.core.ordering import max_before
+from loglode.operators.core.snapshots import materialize, snapshot
+from loglode.operators.logs.syslog import LogCalendar, dated_lines, long_lines, with_header
+from loglode.operators.logs.tfidf import TfidfCorpus
+from loglode.operators.spatial.nearest import nearest_neighbors
 
 _STATUS_COUNTS = {"missing": "n_null", "short": "n_short", "ok": "n_good", "bad_header": "n_bad_header"}
 
@@ -72,4 +72,5 @@ def nearest_peers(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("point_id"), profile.alias("coords"))
     )
     names = hosts.select(F.col("point_id").alias("neighbor_id"), F.col("host").alias("peer"))
-    return lookup(nearest_neighbors(hosts.df), names, "neighbor_id", "left").select("host", "n_lines", "peer", "distance")
+    peers = lookup(nearest_neighbors(hosts.df), names, "neighbor_id", "left")
+    return peers.select("host", "n_lines", "peer", "distance")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.functions.text import message_fields, message_kind, with_letters
-from loglode.operators.joins import lookup
-from loglode.operators.labels import shared_fields
-from loglode.operators.snapshots import materialize, snapshot
-from loglode.operators.syslog import LogCalendar, dated_lines, window_start, with_header
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.snapshots import materialize, snapshot
+from loglode.operators.logs.labels import shared_fields
+from loglode.operators.logs.syslog import LogCalendar, dated_lines, window_start, with_header
 
 # A frequent-items sketch that tracks n items miscounts none by more than this many n-ths of all rows.
 _SKETCH_ERROR = 3.5
@@ -78,8 +78,13 @@ def constant_fields(lines: DataFrame) -> DataFrame:
     Without the fields that the first line lacks, most lines of a kind are equal, and are compared only once.
     """
     split = materialize(with_kind(lines).select("line_id", "kind", message_fields(F.col("line")).alias("fields")))
-    first_fields = with_letters(F.min_by("fields", "line_id")).alias("candidates")
-    kinds = snapshot(split.groupBy("kind").agg(F.expr("min(line_id) kind_id"), F.expr("count(*) n_lines"), first_fields))
+    kinds = snapshot(
+        split.groupBy("kind").agg(
+            F.min("line_id").alias("kind_id"),
+            F.count("*").alias("n_lines"),
+            with_letters(F.min_by("fields", "line_id")).alias("candidates"),
+        )
+    )
     candidates = F.filter("fields", lambda field: F.array_contains("candidates", field)).alias("fields")
     variants = (
         lookup(split, kinds, "kind")

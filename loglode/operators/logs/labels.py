@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from loglode.functions.arrays import run_lengths
 from loglode.functions.text import message_fields, with_letters
-from loglode.operators.joins import lookup
-from loglode.operators.ordering import number_rows
-from loglode.operators.terms import StopList, with_terms
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.ordering import number_rows
+from loglode.operators.logs.terms import StopList, with_terms
 
 SEED = 42
 SAMPLE_LINES = 5

@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.batches import as_arrays, as_matrix, reduce_batches
-from loglode.operators.snapshots import Snapshot, snapshot
-from loglode.operators.terms import VOCABULARY_SIZE, Bags, choose_vocabulary, count_vectors
-from loglode.operators.topic_inference import TermCounts, Topics
-from loglode.operators.topics import dominant_topic
+from loglode.operators.core.batches import as_arrays, as_matrix, reduce_batches
+from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.logs.terms import VOCABULARY_SIZE, Bags, choose_vocabulary, count_vectors
+from loglode.operators.logs.topic_inference import TermCounts, Topics
+from loglode.operators.logs.topics import dominant_topic
 from loglode.session import MODEL_VALUES
 from loglode.sources.versions import VersionedFolder
 
@@ -59,7 +59,8 @@ class CountCorpus:
         bags = Bags.of(documents)
         vocabulary = choose_vocabulary(bags.table.df, vocabulary_size)
         checksum = F.bit_xor(F.xxhash64("bag_id", "weight", "term_ids", "counts"))
-        return cls(bags, vocabulary, snapshot(count_vectors(bags.table.spread("bag_id"), vocabulary), checksum=checksum))
+        vectors = count_vectors(bags.table.spread("bag_id"), vocabulary)
+        return cls(bags, vocabulary, snapshot(vectors, checksum=checksum))
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ class LdaModel:
         return self._per_bag(Topics.best_scoring, "bag_id long, topic int")
 
     def topic_terms(self) -> DataFrame:
-        """Every ``term`` of every ``topic_id`` with its count ``n``, raw ``weight``, ``share`` and ``rank``, in order."""
+        """Each ``topic_id`` and ``term`` with its count ``n``, raw ``weight``, ``share`` and ``rank``, in order."""
         spark, k = self.corpus.vectors.df.sparkSession, self.topics.weights.shape[1]
         vocabulary = self.corpus.vocabulary.df.select("term_id", "term", "n").toArrow().sort_by("term")
         by_topic = np.ascontiguousarray(self.topics.weights[vocabulary["term_id"].to_numpy()].T)
@@ -127,20 +128,22 @@ class LdaModel:
                 columns = [np.full_like(ranks, topic), *terms.take(order).columns, weights[order], shares[order], ranks]
                 yield from pa.table(columns, ["topic_id", "term", "n", "weight", "share", "rank"]).to_batches()
 
-        return spark.range(k).mapInArrow(rank_terms, "topic_id int, term string, n long, weight double, share double, rank int")
+        schema = "topic_id int, term string, n long, weight double, share double, rank int"
+        return spark.range(k).mapInArrow(rank_terms, schema)
 
     def fit_report(self, mixes: DataFrame) -> DataFrame:
         """One row: the ``log_likelihood`` per line under ``mixes``, and the ``baseline`` of plain term frequencies."""
         n_lines, n_tokens = self.corpus.bags.lines.rows, self.corpus.vocabulary.stats["n_tokens"]
         by_topics = mixes.selectExpr("weight * log_likelihood AS log_likelihood")
         by_frequency = self.corpus.vocabulary.df.selectExpr(f"n * ln(n / {n_tokens}) AS baseline")
-        return by_topics.unionByName(by_frequency, allowMissingColumns=True).selectExpr(
-            f"{n_lines}L AS n_lines",
-            f"{n_tokens}L AS n_tokens",
-            *(f"if({n_tokens} > 0, sum({name}) / {n_lines}, NULL) AS {name}" for name in ("baseline", "log_likelihood")),
+        per_line = F.lit(1 / n_lines if n_tokens else None)
+        return by_topics.unionByName(by_frequency, allowMissingColumns=True).agg(
+            F.lit(n_lines).cast("long").alias("n_lines"),
+            F.lit(n_tokens).cast("long").alias("n_tokens"),
+            *((F.sum(name) * per_line).alias(name) for name in ("baseline", "log_likelihood")),
         )
 
-    def _per_bag(self, describe: Callable[[Topics, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def _per_bag(self, describe: Callable[[Topics, pa.RecordBatch], Iterator], schema: str) -> DataFrame:
         vectors = self.corpus.vectors.df
         shared = vectors.sparkSession.sparkContext.broadcast(vars(self.topics))
 
@@ -162,7 +165,9 @@ def _expected_counts(vectors: DataFrame, topics: Topics) -> np.ndarray:
     return counts
 
 
-def _train(corpus: CountCorpus, settings: LdaSettings, method: str, step: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+def _train(
+    corpus: CountCorpus, settings: LdaSettings, method: str, step: Callable[[np.ndarray, int], np.ndarray]
+) -> np.ndarray:
     """Apply ``step`` to random topics, or to the latest saved ones, until the iterations are done."""
     vectors, shape = corpus.vectors, (corpus.vocabulary.rows, settings.k)
     if min(settings.k, settings.iterations, settings.checkpoint_interval) < 1:

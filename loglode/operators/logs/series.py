@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.ordering import number_rows
-from loglode.operators.syslog import window_start
+from loglode.operators.core.ordering import number_rows
+from loglode.operators.logs.syslog import window_start
 
 METRIC_NAME = "log.clustering"
 

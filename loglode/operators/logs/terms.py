@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import run_lengths
 from loglode.functions.text import words
 from loglode.functions.vocabulary import count_vector
-from loglode.operators.joins import fits_broadcast, lookup
-from loglode.operators.ordering import number_rows, total_before
-from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.operators.core.joins import fits_broadcast, lookup
+from loglode.operators.core.ordering import number_rows, total_before
+from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.session import INLINE_STOPWORDS
 
 VOCABULARY_SIZE = 10_000
@@ -189,8 +189,8 @@ def estimate_distinct_terms(documents: DataFrame) -> DataFrame:
     files = sketches.select(
         F.lit("file").alias("scope"), "source_path", "n_tokens", F.hll_sketch_estimate("sketch").alias("n_terms")
     )
-    n_tokens = F.coalesce(F.sum("n_tokens"), F.lit(0))
-    return files.union(sketches.agg(F.lit("all"), F.lit(""), n_tokens, F.hll_sketch_estimate(F.hll_union_agg("sketch"))))
+    n_tokens, n_terms = F.coalesce(F.sum("n_tokens"), F.lit(0)), F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return files.union(sketches.agg(F.lit("all"), F.lit(""), n_tokens, n_terms))
 
 
 def _keys(documents: DataFrame) -> list[str]:

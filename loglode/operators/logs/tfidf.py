@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglode.functions.arrays import per_position
 from loglode.functions.hashing import bucket_counts
 from loglode.functions.text import message_text
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import snapshot
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.spatial.sites import Sites
 
 BUCKETS = 10
 
@@ -60,7 +61,8 @@ def with_bucket_counts(lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 def bucket_usage(lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row per ``bucket``: the ``n_lines`` in all and the ``df`` of them that use it. Usages add up."""
-    totals = with_bucket_counts(lines, buckets).agg(F.count("*").alias("n_lines"), _bucket_users(buckets).alias("users"))
+    counted = with_bucket_counts(lines, buckets)
+    totals = counted.agg(F.count("*").alias("n_lines"), _bucket_users(buckets).alias("users"))
     return totals.select("n_lines", F.posexplode("users").alias("bucket", "df")).select("bucket", "n_lines", "df")
 
 
@@ -70,4 +72,4 @@ def with_idf(usage: DataFrame, name: str = "idf") -> DataFrame:
 
 
 def _bucket_users(buckets: int) -> Column:
-    return F.array(*(F.expr(f"count(CASE WHEN counts[{bucket}] > 0 THEN 1 END)") for bucket in range(buckets)))
+    return per_position("count(CASE WHEN counts[{i}] > 0 THEN 1 END)", buckets)

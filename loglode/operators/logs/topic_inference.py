@@ -7,11 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from loglode.operators.batches import as_arrays, row_chunks
+from loglode.operators.core.batches import as_arrays, row_chunks
 
 _MOST_SWEEPS = 20
 _SETTLED_TOKENS = 0.02
 
+# Keeps blocks of short bags small too, because a block is spread into a dense matrix of bags by terms.
+_LEAST_VALUES_PER_BAG = 800
+
 
 class TermCounts(NamedTuple):
     """Expected ``counts`` per topic for the ascending ``term_ids`` that occurred."""
@@ -65,8 +68,9 @@ class Topics:
         """Each bag's number of tokens, its smoothed topic shares and the log-likelihood of its tokens under them."""
         term_ids, blocks = self._blocks(batch)
         factors, probabilities = self._term_factors(term_ids), self.weights[term_ids] / self._totals()
+        pseudo_count = self.line_prior if self.variational else self.line_prior - 1
         for block in blocks:
-            mix = self._topic_counts(block, factors[block.terms]) + self.line_prior - (not self.variational)
+            mix = self._topic_counts(block, factors[block.terms]) + pseudo_count
             mix /= mix.sum(axis=1, keepdims=True)
             likelihood = (block.counts * np.log(np.matvec(probabilities[block.terms], mix))).sum(axis=1)
             bags = {name: batch[name].take(block.rows) for name in ("bag_id", "weight")}
@@ -88,7 +92,8 @@ class Topics:
         starts, blocks = lengths.cumsum() - lengths, []
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
-            for chunk in row_chunks(len(alike), max(8, int(length)) * max(64, self.weights.shape[1])):
+            values_per_bag = max(_LEAST_VALUES_PER_BAG, int(length) * self.weights.shape[1])
+            for chunk in row_chunks(len(alike), values_per_bag, least_rows=1):
                 cells = starts[alike[chunk], None] + np.arange(length)
                 blocks.append(_Block(alike[chunk], terms[cells], counts[cells]))
         return term_ids, blocks

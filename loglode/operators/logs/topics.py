@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.joins import lookup, match
-from loglode.operators.ordering import number_rows
-from loglode.operators.snapshots import snapshot
-from loglode.operators.terms import occurrences
-from loglode.operators.word_vectors import WordVectors
+from loglode.operators.core.joins import lookup, match
+from loglode.operators.core.ordering import number_rows
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.logs.terms import occurrences
+from loglode.operators.logs.word_vectors import WordVectors
 from loglode.session import TOPIC_COLUMNS
 
 
@@ -24,8 +24,7 @@ def dominant_topic(scores: Column) -> Column:
 class TopicScorer:
     """Gives each document the topic whose raw weights sum highest over the occurrences of its terms.
 
-    A few topics are summed side by side as columns, so that one row per document is shuffled. Many topics are
-    summed as rows.
+    A few topics are summed side by side, as one vector per term. Many topics are summed as rows.
     """
 
     def __init__(self, topics: DataFrame):
@@ -41,14 +40,23 @@ class TopicScorer:
     def score(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by the best ``topic_id``, the smallest on ties, and its ``score``. No topics, no rows."""
         keys = documents.drop("terms").columns
-        if self._by_term is not None:
-            topic_id = F.lit(self._ids).cast("array<long>")[dominant_topic(F.col("vector"))]
-            return self._by_term.embed(documents).select(*keys, topic_id.alias("topic_id"), F.array_max("vector").alias("score"))
-        matched = match(occurrences(documents), self._topics, "term").groupBy(*keys, "topic_id").agg(F.sum("weight").alias("score"))
-        fallback = documents.select(*keys, F.lit(self._topics.stats["first"]).cast("long").alias("topic_id"), F.lit(0.0))
-        best = F.max(F.struct("score", F.bitwise_not("topic_id").alias("lower_id_wins"), "topic_id")).alias("best")
-        candidates = matched.union(fallback.where("topic_id IS NOT NULL"))
-        return candidates.groupBy(*keys).agg(best).select(*keys, "best.topic_id", "best.score")
+        if self._by_term is None:
+            return self._score_as_rows(documents, keys)
+        topic_id = F.lit(self._ids).cast("array<long>")[dominant_topic(F.col("vector"))]
+        scores = self._by_term.embed(documents)
+        return scores.select(*keys, topic_id.alias("topic_id"), F.array_max("vector").alias("score"))
+
+    def _score_as_rows(self, documents: DataFrame, keys: list[str]) -> DataFrame:
+        weights = match(occurrences(documents), self._topics, "term").select(*keys, "topic_id", "weight")
+        first_topic = F.lit(self._topics.stats["first"]).cast("long")
+        fallback = documents.where(first_topic.isNotNull()).select(*keys, first_topic, F.lit(0.0))
+        return (
+            weights.union(fallback)
+            .groupBy(*keys, "topic_id")
+            .agg(F.sum("weight").alias("score"))
+            .groupBy(*keys)
+            .agg(F.expr("min_by(topic_id, (-score, topic_id)) AS topic_id"), F.max("score").alias("score"))
+        )
 
 
 def describe_topics(topics: DataFrame) -> DataFrame:

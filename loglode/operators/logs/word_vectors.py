@@ -8,12 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.functions.arrays import is_finite_vector
+from loglode.functions.arrays import is_finite_vector, per_position
 from loglode.functions.vocabulary import vector_sum
-from loglode.operators.batches import as_matrix
-from loglode.operators.joins import fits_broadcast, lookup
-from loglode.operators.snapshots import Snapshot, materialize, snapshot
-from loglode.operators.terms import Bags, occurrences, term_counts
+from loglode.operators.core.batches import as_matrix
+from loglode.operators.core.joins import fits_broadcast, lookup
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
+from loglode.operators.logs.terms import Bags, occurrences, term_counts
 from loglode.session import MODEL_VALUES
 
 # The partitions' models are averaged, which dilutes what each has learned; each should see this many tokens.
@@ -74,7 +74,7 @@ class WordVectors:
         keys = documents.drop("terms").columns
         if self.table.rows and fits_broadcast(self.table):
             return documents.select(*keys, self._row_by_row.alias("_sum")).select(*keys, "_sum.*")
-        total = self._each("coalesce(sum(vector[{}]), 0)").alias("vector")
+        total = per_position("coalesce(sum(vector[{i}]), 0)", self.size).alias("vector")
         known = lookup(occurrences(documents), self.table.select("term", "vector"), "term", "left")
         return known.groupBy(*keys).agg(F.count("vector").cast("int").alias("n_known"), total)
 
@@ -86,11 +86,9 @@ class WordVectors:
     def _infer(self, bags: Bags, wanted: Snapshot) -> DataFrame:
         """Mean context vectors, with a trace of hashed noise that keeps terms with equal contexts apart."""
         contexts = materialize(self.embed(bags.table.df.select("bag_id", "terms")).join(bags.table.df, "bag_id"))
-        mean = "sum(vector[{0}] * weight) / greatest(sum(n_known * weight), 1) + hash(term, {0}) / 1e12"
-        return lookup(occurrences(contexts), wanted, "term").groupBy("term").agg(self._each(mean).alias("vector"))
-
-    def _each(self, template: str) -> Column:
-        return F.expr(f"array({', '.join(template.format(place) for place in range(self.size))})")
+        mean = "sum(vector[{i}] * weight) / greatest(sum(n_known * weight), 1)"
+        vector = per_position(mean + " + hash(term, {i}) / 1e12", self.size).alias("vector")
+        return lookup(occurrences(contexts), wanted, "term").groupBy("term").agg(vector)
 
 
 def _skip_gram(sentences: DataFrame, settings: Word2VecSettings, min_count: int, tokens: int) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.batches import as_arrays, as_matrix, reduce_batches
-from loglode.operators.joins import lookup
+from loglode.operators.core.batches import as_arrays, as_matrix, reduce_batches
+from loglode.operators.core.joins import lookup
 
 SINGULAR_RATIO = 1e-6
 
@@ -52,20 +52,28 @@ def cells_to_rows(cells: DataFrame) -> DataFrame:
     negative position or no positive ``n_rows`` are ignored. Only one row of one matrix is ever gathered.
     """
     valid = cells.where("pos >= 0 AND n_rows >= 1")
-    shapes = valid.groupBy("matrix_id").agg(F.expr("max(n_rows) AS height"), F.expr("max(pos) div max(n_rows) + 1 AS width"))
-    # Each cell follows the nulls for the gap before it; a repeat has a negative gap and adds nothing.
-    padded = """flatten(transform(stored, (entry, i) -> slice(
-        array_append(array_repeat(double(NULL), int(entry.place - coalesce(get(stored, i - 1).place, -1) - 1)), entry.cell),
-        1, int(entry.place - coalesce(get(stored, i - 1).place, -1)))))"""
-    tail = "array_repeat(double(NULL), int(width - 1 - element_at(stored, -1).place))"
+    shapes = valid.groupBy("matrix_id").agg(F.max("n_rows").alias("height"), F.max("pos").alias("last_pos"))
     return (
         lookup(valid, shapes, "matrix_id")
-        .groupBy("matrix_id", "width", F.expr("pos % height AS row_idx"))
+        .groupBy("matrix_id", F.expr("last_pos div height + 1 AS width"), F.expr("pos % height AS row_idx"))
         .agg(F.expr("sort_array(collect_set(struct(pos div height AS place, cell))) AS stored"))
-        .selectExpr("matrix_id", "row_idx", f"concat({padded}, {tail}) AS cells")
+        .select("matrix_id", "row_idx", _fill_gaps(F.col("stored"), F.col("width")).alias("cells"))
     )
 
 
+def _fill_gaps(stored: Column, width: Column) -> Column:
+    """A dense array from entries of ``place`` and ``cell`` that are sorted by place."""
+
+    def nulls(count: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("double"), count.cast("int"))
+
+    def after_its_gap(entry: Column, index: Column) -> Column:
+        gap = entry.place - F.coalesce(F.get(stored, index - 1).place + 1, F.lit(0))
+        return F.when(gap >= 0, F.array_append(nulls(gap), entry.cell)).otherwise(F.array())
+
+    return F.concat(F.flatten(F.transform(stored, after_its_gap)), nulls(width - 1 - F.element_at(stored, -1).place))
+
+
 def _triangular_factor(rows: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
     return reduce_batches(
         rows.select("coords"),

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector
 from loglode.functions.bins import Bins
-from loglode.operators.snapshots import snapshot
+from loglode.operators.core.snapshots import snapshot
 
 BUCKETS = 16
 
@@ -51,12 +51,12 @@ def _bins(lo: float, hi: float, buckets: int) -> Bins:
 def _count_bins(rows: DataFrame, axes: Sequence[tuple[Column, Bins]]) -> DataFrame:
     indexes = F.posexplode(F.array(*(bins.index(value) for value, bins in axes))).alias("dim", "bucket")
     counts = rows.select(indexes).groupBy("dim", "bucket").agg(F.count("*").alias("n"))
-    bucket = F.col("id")
-    edges = [
-        rows.sparkSession.range(bins.count, numPartitions=1).select(
-            F.lit(dim).alias("dim"), bucket.alias("bucket"), bins.edge(bucket).alias("lo"), bins.edge(bucket + 1).alias("hi")
-        )
-        for dim, (_, bins) in enumerate(axes)
-    ]
+    edges = [_edges(rows.sparkSession, bins).withColumn("dim", F.lit(dim)) for dim, (_, bins) in enumerate(axes)]
     filled = reduce(DataFrame.union, edges).join(counts, ["dim", "bucket"], "left")
     return filled.select("dim", F.col("bucket").cast("int"), "lo", "hi", F.zeroifnull("n").alias("n"))
+
+
+def _edges(spark: SparkSession, bins: Bins) -> DataFrame:
+    bucket = F.col("bucket")
+    buckets = spark.range(bins.count, numPartitions=1).toDF("bucket")
+    return buckets.withColumns({"lo": bins.edge(bucket), "hi": bins.edge(bucket + 1)})

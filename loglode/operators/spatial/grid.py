@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import Metric, MetricChoice, resolve_metric
-from loglode.operators.sites import Sites
+from loglode.operators.spatial.sites import Sites
 
 # Searches reach this much farther than they must, so that no pair is lost to floating-point error.
 SLACK = 1 + 1e-6
@@ -84,12 +84,5 @@ def measure_axes(sites: Sites, metric: Metric) -> list[Axis]:
     return sorted(axes, key=lambda axis: (axis.lo - axis.hi, axis.index))
 
 
-def widest_axes(sites: Sites, metric: Metric) -> tuple[int, ...]:
-    """The indexes of up to ``GRID_AXES`` axes that tell the sites apart best."""
-    if sites.dims <= GRID_AXES:
-        return tuple(range(sites.dims))
-    return tuple(axis.index for axis in measure_axes(sites, metric)[:GRID_AXES])
-
-
 def _quoted(df: DataFrame) -> list[str]:
     return [f"`{name}`" for name in df.columns]

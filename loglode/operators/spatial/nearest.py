@@ -5,16 +5,20 @@ the distance to its k-th neighbor. One join then finds everything within that bo
 whose cells are about as wide as its own bound, so knots and lone outliers both meet few candidates.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import Metric, MetricChoice
-from loglode.operators.grid import GRID_AXES, Axis, Grid, measure_axes, metric_with_axes
-from loglode.operators.neighborhood import PairMeter
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import snapshot
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.spatial.grid import GRID_AXES, Axis, Grid, measure_axes, metric_with_axes
+from loglode.operators.spatial.neighborhood import PairMeter
+from loglode.operators.spatial.sites import Sites
 
 _CURVE_AXES = 5
+
+# Each grid's cells are this many times as wide as those of the next finer one.
 _LAYER_FACTOR = 4.0
 
 
@@ -24,20 +28,22 @@ def nearest_neighbors(points: DataFrame, metric: MetricChoice = "euclidean") ->
     Both are null only if there is no other point.
     """
     sites = Sites.of(points)
+    return with_nearest(points, sites, _within_bound(sites, metric, k=1))
+
+
+def with_nearest(points: DataFrame, sites: Sites, candidates: DataFrame) -> DataFrame:
+    """Add as ``neighbor_id`` an equal point, or else the ``near_site_id`` at the least ``distance`` from the site."""
     nearest = (
-        _within_bound(sites, metric, k=1, searching="weight = 1")
-        .where("site_id != near_site_id")
+        candidates.where("site_id != near_site_id")
         .groupBy("site_id")
         .agg(F.min(F.struct("distance", "near_site_id")).alias("nearest"))
+        .select("site_id", "nearest.*")
     )
-    return prefer_twins(sites.to_points_with_twins(points, nearest.select("site_id", "nearest.*")))
-
-
-def prefer_twins(points: DataFrame) -> DataFrame:
-    """Set ``neighbor_id`` to the point's twin at ``distance`` 0, or failing that to its ``near_site_id``."""
-    distance = F.when(F.col("twin_id").isNotNull(), 0.0).otherwise(F.col("distance"))
-    chosen = points.withColumns({"neighbor_id": F.coalesce("twin_id", "near_site_id"), "distance": distance})
-    return chosen.drop("twin_id", "near_site_id")
+    columns = {
+        "neighbor_id": F.coalesce("twin_id", "near_site_id"),
+        "distance": F.when(F.isnotnull("twin_id"), 0.0).otherwise(F.col("distance")),
+    }
+    return sites.to_points_with_twins(points, nearest).withColumns(columns).drop("twin_id", "near_site_id")
 
 
 def core_distances(points: DataFrame, min_pts: int, metric: MetricChoice = "euclidean") -> DataFrame:
@@ -48,7 +54,7 @@ def core_distances(points: DataFrame, min_pts: int, metric: MetricChoice = "eucl
     sites = Sites.of(points)
     outward = Window.partitionBy("site_id").orderBy("distance", "near_site_id")
     reached = (
-        _within_bound(sites, metric, k=max(1, min_pts - 1), searching=f"weight < {int(min_pts)}")
+        _within_bound(sites, metric, k=min_pts - 1)
         .select("site_id", "near_site_id", "near_weight", "distance", F.row_number().over(outward).alias("place"))
         .where(F.col("place") <= min_pts)
         .withColumn("held", F.sum("near_weight").over(outward))
@@ -60,47 +66,50 @@ def core_distances(points: DataFrame, min_pts: int, metric: MetricChoice = "eucl
     return sites.to_points(points, reached.union(on_the_spot)).where("core_distance IS NOT NULL")
 
 
-def _within_bound(sites: Sites, choice: MetricChoice, k: int, searching: str) -> DataFrame:
-    """Pair each searching site with itself and at least its ``k`` nearest other sites, ties included."""
+def _within_bound(sites: Sites, choice: MetricChoice, k: int) -> DataFrame:
+    """Pair each site of at most ``k`` points with itself and at least its ``k`` nearest others, ties included."""
     metric = metric_with_axes(choice, sites)
     axes = measure_axes(sites, metric)
-    layer = F.col("_layer")
-    own_layer = F.ceil(F.log(_LAYER_FACTOR, F.greatest(2 * metric.reach(F.col("_bound")), F.lit(1e-300))))
-    bounded = _with_bound(sites, metric, axes[:_CURVE_AXES], k).where(searching).withColumn("_layer", own_layer)
-    probes = snapshot(bounded, layers=F.collect_set(layer))
+    bound, layer = F.col("_bound"), F.col("_layer")
+    own_layer = F.ceil(F.log(_LAYER_FACTOR, F.greatest(2 * metric.reach(bound), F.lit(1e-300))))
+    bounded = _with_bound(sites, metric, axes[:_CURVE_AXES], k).where(F.col("weight") <= k)
+    probes = snapshot(bounded.withColumn("_layer", own_layer), layers=F.collect_set(layer))
 
     grid = Grid(metric, tuple(axis.index for axis in axes[:GRID_AXES]), F.pow(_LAYER_FACTOR, layer), layer)
     layers = sorted(probes.stats["layers"])
     in_all_layers = sites.df.withColumn("_layer", F.explode(F.lit(layers).cast("array<long>")))
     targets = sites.derive(grid.own_cell(in_all_layers).drop("_layer"), copies=len(layers))
-    searches = grid.cells_within(probes.spread("site_id"), F.col("_bound"))
-    return PairMeter(metric, sites.dims).pairs(searches, targets, "_cell", F.col("_bound"))
+    searches = grid.cells_within(probes.spread("site_id"), bound)
+    return PairMeter(metric, sites.dims).pairs(searches, targets, "_cell", bound)
 
 
 def _with_bound(sites: Sites, metric: Metric, axes: list[Axis], k: int) -> DataFrame:
-    """Add ``_bound``: the k-th smallest distance to the sites just before and after on the curve."""
+    """Add ``_bound``: the k-th smallest distance to the sites just before and after on the curve.
+
+    A site whose partition is too small for that takes the farthest of any ``k + 1`` sites instead.
+    """
     along_curve = "OVER (PARTITION BY _run ORDER BY _coarse, _fine, site_id)"
-    beside = ", ".join(f"{side}(coords, {steps}) {along_curve}" for side in ("lag", "lead") for steps in range(1, k + 3))
-    # Any k + 1 sites bound the distance too, which serves the sites of a partition with too few rows.
+    beside = [f"{side}(coords, {steps}) {along_curve}" for side in ("lag", "lead") for steps in range(1, k + 3)]
     anywhere = F.lit([row.coords for row in sites.df.select("coords").take(k + 1)]).cast("array<array<double>>")
-    candidates = F.when(F.size("_beside") > k, F.col("_beside")).otherwise(anywhere)
-    distances = F.sort_array(F.transform(candidates, lambda other: metric.distance(F.col("coords"), other)))
-    place = F.when(F.size("_beside") > k, k).otherwise(-1)
+    has_enough = F.size("_beside") >= k
+    others = F.when(has_enough, F.col("_beside")).otherwise(anywhere)
+    distances = F.sort_array(F.transform(others, lambda other: metric.distance(F.col("coords"), other)))
+    bound = F.get(distances, F.when(has_enough, k).otherwise(F.size(anywhere)) - 1)
     return (
         _with_curve_position(sites.df, metric, axes)
         .repartitionByRange("_coarse", "_fine", "site_id")
         .withColumn("_run", F.spark_partition_id())
-        .withColumn("_beside", F.expr(f"array_compact(array({beside}))"))
-        .select(*sites.df.columns, F.element_at(distances, place).alias("_bound"))
+        .withColumn("_beside", F.expr(f"array_compact(array({', '.join(beside)}))"))
+        .select(*sites.df.columns, bound.alias("_bound"))
     )
 
 
 def _with_curve_position(sites: DataFrame, metric: Metric, axes: list[Axis]) -> DataFrame:
     """Add the interleaved bits of the sites' positions, the leading ones as ``_coarse`` and the rest as ``_fine``."""
     bits = min(24, 62 // len(axes))
-    span = 16 * (axes[0].hi - axes[0].lo) or 1.0
-    shares = ((F.col("_axes")[axis.index] - axis.lo) / span + 0.5 for axis in axes)
-    positions = [F.floor(F.greatest(F.least(share, F.lit(1)), F.lit(0)) * (4**bits - 1)) for share in shares]
+    span = min(16 * (axes[0].hi - axes[0].lo), sys.float_info.max) or 1.0
+    shares = [f"greatest(0, least(1, (_axes[{axis.index}] - {axis.lo!r}D) / {span!r}D + 0.5))" for axis in axes]
+    positions = [f"floor({share} * {4**bits - 1}) AS _at{i}" for i, share in enumerate(shares)]
 
     def interleaved(part: str) -> Column:
         """Reading a number's binary digits in base ``2 ** n`` leaves ``n - 1`` free bits between them."""
@@ -109,6 +118,6 @@ def _with_curve_position(sites: DataFrame, metric: Metric, axes: list[Axis]) ->
 
     return (
         sites.withColumn("_axes", metric.on_axes)
-        .select(*sites.columns, *(position.alias(f"_at{i}") for i, position in enumerate(positions)))
+        .selectExpr(*sites.columns, *positions)
         .withColumns({"_coarse": interleaved(f"div {2**bits}"), "_fine": interleaved(f"% {2**bits}")})
     )

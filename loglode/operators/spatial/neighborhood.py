@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import SPELLED_OUT_DIMS, Metric, MetricChoice
-from loglode.operators.grid import GRID_AXES, Grid, measure_axes, metric_with_axes
-from loglode.operators.joins import match
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import Snapshot
+from loglode.operators.core.joins import match
+from loglode.operators.core.snapshots import Snapshot
+from loglode.operators.spatial.grid import GRID_AXES, Grid, measure_axes, metric_with_axes
+from loglode.operators.spatial.sites import Sites
 
 _MOST_AXES = 8
 _CELLS_PER_PROBE = 8
@@ -58,7 +58,7 @@ class Neighborhood:
         self.metric = metric_with_axes(metric, sites)
         self.meter = PairMeter(self.metric, sites.dims)
         self.isolated = metric in _NORMS and sites.spacing > radius
-        self._axes = self._choose_axes()
+        self.axes = self._choose_axes()
 
     def pairs(self, probes: DataFrame, targets: Snapshot, radius: float | None = None) -> DataFrame:
         """Each probe with each target in reach, whose columns get the prefix ``near_``, and their ``distance``."""
@@ -66,7 +66,7 @@ class Neighborhood:
         if self.isolated:
             left, right = (side.withColumn("_cell", F.xxhash64("coords")) for side in (probes, targets.df))
         else:
-            grid = Grid(self.metric, self._axes, self.metric.reach(limit) * _cell_width(len(self._axes)))
+            grid = Grid(self.metric, self.axes, self.metric.reach(limit) * _cell_width(len(self.axes)))
             left, right = grid.cells_within(probes, limit), grid.own_cell(targets.df)
         return self.meter.pairs(left, targets.derive(right), "_cell", limit)
 

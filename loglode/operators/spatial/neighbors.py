@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import MetricChoice, resolve_metric
-from loglode.operators.crowds import Crowds
-from loglode.operators.joins import lookup
-from loglode.operators.neighborhood import Neighborhood
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import snapshot
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.spatial.crowds import Crowds
+from loglode.operators.spatial.neighborhood import Neighborhood
+from loglode.operators.spatial.sites import Sites
 
 
 def radius_search(probes: DataFrame, points: DataFrame, radius: float, metric: MetricChoice = "euclidean") -> DataFrame:
@@ -28,7 +28,7 @@ def radius_self_join(points: DataFrame, radius: float, metric: MetricChoice = "e
     """
     targets = Sites.each(points)
     pairs = Neighborhood(targets, radius, metric).pairs(targets.spread("site_id"), targets)
-    return pairs.where("site_id < near_site_id").selectExpr("site_id AS left_id", "near_site_id AS right_id", "distance")
+    return pairs.selectExpr("site_id AS left_id", "near_site_id AS right_id", "distance").where("left_id < right_id")
 
 
 def neighbor_counts(points: DataFrame, radius: float, metric: MetricChoice = "euclidean") -> DataFrame:

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.joins import extend, lookup
-from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.operators.core.joins import extend, lookup
+from loglode.operators.core.snapshots import Snapshot, snapshot
 
 
 @dataclass(frozen=True)

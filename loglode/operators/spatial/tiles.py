@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglode.functions.arrays import per_position
 from loglode.functions.bins import Bins
-from loglode.operators.extent import bounding_box
-from loglode.operators.joins import lookup
-from loglode.operators.snapshots import Snapshot, snapshot
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.spatial.extent import bounding_box
 
 ROOT = "r"
 
@@ -89,8 +90,8 @@ class Tiling:
 
     def boundary_points(self, points: DataFrame) -> DataFrame:
         """The fitted points whose ``margin`` to the nearest face of their tile is at most ``eps``."""
-        gaps = [F.expr(f"abs(coords[{dim}] - {face}[{dim}])") for dim in range(len(self.cells)) for face in ("lo", "hi")]
-        return self.assign(points).withColumn("margin", F.least(*gaps)).where(F.col("margin") <= self.settings.eps)
+        gaps = per_position("least(coords[{i}] - lo[{i}], hi[{i}] - coords[{i}])", len(self.cells))
+        return self.assign(points).withColumn("margin", F.array_min(gaps)).where(F.col("margin") <= self.settings.eps)
 
     def _with_corners(self, tiles: DataFrame) -> DataFrame:
         """A tile's name, padded with the lowest or highest digit, names its first or last cell."""
@@ -124,8 +125,8 @@ def _strides(cells: list[Bins]) -> list[int]:
 
 def _cell(cells: list[Bins]) -> Column:
     """The number of the deepest cell that holds a point."""
-    parts = (bins.index(F.col("coords")[dim]) * stride for dim, (bins, stride) in enumerate(zip(cells, _strides(cells))))
-    return F.zeroifnull(sum(parts)).alias("cell")
+    indexes = (bins.index(F.col("coords")[dim]) for dim, bins in enumerate(cells))
+    return F.zeroifnull(sum(index * stride for index, stride in zip(indexes, _strides(cells)))).alias("cell")
 
 
 def _path_of_cell(cells: list[Bins], cuts: list[int], splits: int) -> Column:

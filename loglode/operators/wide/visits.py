@@ -1,0 +1,65 @@
+"""Bringing sites to the cells that they must be measured against."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from loglode.functions.geometry import squared_distances
+from loglode.operators.core.batches import as_matrix, row_chunks
+from loglode.operators.core.joins import salt_hot_keys
+from loglode.session import PAIR_SLICE_ROWS
+
+
+class Meeting(NamedTuple):
+    """Some visitors and a slice of a cell's residents, the latter in id order.
+
+    ``squared`` holds their squared distances to within ``error``, with a site infinitely far from itself.
+    """
+
+    visitors: np.ndarray
+    residents: np.ndarray
+    resident_ids: np.ndarray
+    resident_weights: np.ndarray
+    squared: np.ndarray
+    error: float
+
+
+def visit_cells(
+    visits: DataFrame, residents: DataFrame, judge: Callable[[Meeting], list[np.ndarray]], results: str
+) -> DataFrame:
+    """Let each visiting site meet the residents of the ``cell`` it visits, slice by slice.
+
+    ``judge`` reduces a meeting to one array per column of the schema ``results``, with one value per visitor. Returns
+    those columns after the visitor's ``site_id``.
+    """
+    schema = StructType.fromDDL(f"site_id long, {results}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def meet(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        if not (visitors.num_rows and hosts.num_rows):
+            return arrow_schema.empty_table()
+        hosts = hosts.sort_by("site_id")
+        ids, host_ids = visitors["site_id"].to_numpy(), hosts["site_id"].to_numpy()
+        coords, host_coords = as_matrix(visitors["coords"]), as_matrix(hosts["coords"])
+        own_place = np.searchsorted(host_ids, ids).clip(max=len(host_ids) - 1)
+        verdicts = []
+        for chunk in row_chunks(len(ids), len(host_ids)):
+            squared, error = squared_distances(coords[chunk], host_coords)
+            at_home = np.flatnonzero(host_ids[own_place[chunk]] == ids[chunk])
+            squared[at_home, own_place[chunk][at_home]] = np.inf
+            meeting = Meeting(coords[chunk], host_coords, host_ids, hosts["weight"].to_numpy(), squared, error)
+            verdicts.append(pa.table([ids[chunk], *judge(meeting)], schema=arrow_schema))
+        return pa.concat_tables(verdicts)
+
+    sides = visits.select("site_id", "coords", "cell"), residents.select("site_id", "coords", "weight", "cell")
+    *salted, keys = salt_hot_keys(*sides, "cell", PAIR_SLICE_ROWS.of(visits))
+    # The work grows faster than the bytes, so Spark must not merge these partitions by size. Both sides usually
+    # stem from one table, and toDF gives each its own columns.
+    tasks = 2 * visits.sparkSession.sparkContext.defaultParallelism
+    left, right = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in salted)
+    return left.cogroup(right).applyInArrow(meet, schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector
-from loglode.operators.dbscan import DbscanModel, DbscanSettings, dbscan
+from loglode.operators.clustering.dbscan import DbscanModel, DbscanSettings, dbscan
 from loglode.session import run_together
 from loglode.sources.files import require_absent
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.operators.dbscan import DbscanSettings, dbscan
-from loglode.operators.kmeans import MAX_ITERATIONS, SEED, fit_kmeans
-from loglode.operators.snapshots import materialize
-from loglode.operators.syslog import long_lines
-from loglode.operators.tfidf import TfidfCorpus
+from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
+from loglode.operators.clustering.kmeans import MAX_ITERATIONS, SEED, fit_kmeans
+from loglode.operators.core.snapshots import materialize
+from loglode.operators.logs.syslog import long_lines
+from loglode.operators.logs.tfidf import TfidfCorpus
 from loglode.sources.files import require_absent
 from loglode.sources.sinks import write_clustered_lines
 from loglode.sources.text_files import LineSource, load_lines

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.text import message_text
-from loglode.operators.dbscan import DbscanSettings, dbscan
-from loglode.operators.kmeans import fit_kmeans
-from loglode.operators.labels import label_lines
-from loglode.operators.lda import CountCorpus, LdaModel, LdaSettings
-from loglode.operators.leader import SQUARED_THRESHOLD, leader_clusters
-from loglode.operators.series import METRIC_NAME, number_events
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import materialize
-from loglode.operators.syslog import LogCalendar, long_lines, with_header
-from loglode.operators.terms import VOCABULARY_SIZE, Bags, StopList, corpus_summary, with_terms
-from loglode.operators.tfidf import BUCKETS, TfidfCorpus
-from loglode.operators.word_vectors import Word2VecSettings, WordVectors
+from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
+from loglode.operators.clustering.kmeans import fit_kmeans
+from loglode.operators.clustering.leader import SQUARED_THRESHOLD, leader_clusters
+from loglode.operators.core.snapshots import materialize
+from loglode.operators.logs.labels import label_lines
+from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
+from loglode.operators.logs.series import METRIC_NAME, number_events
+from loglode.operators.logs.syslog import LogCalendar, long_lines, with_header
+from loglode.operators.logs.terms import VOCABULARY_SIZE, Bags, StopList, corpus_summary, with_terms
+from loglode.operators.logs.tfidf import BUCKETS, TfidfCorpus
+from loglode.operators.logs.word_vectors import Word2VecSettings, WordVectors
+from loglode.operators.spatial.sites import Sites
 from loglode.session import run_together
 from loglode.sources.files import require_absent
 from loglode.sources.sinks import write_clustered_lines, write_series, write_summary, write_topic_report

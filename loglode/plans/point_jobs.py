@@ -7,11 +7,11 @@ its result to ``clusters`` or ``histogram`` there, and sets the lines that it ca
 from pyspark.sql import DataFrame, SparkSession
 
 from loglode.functions.metrics import MetricChoice, resolve_metric
-from loglode.operators.dbscan import DbscanSettings, dbscan
-from loglode.operators.extent import BUCKETS, histogram
-from loglode.operators.nearest import nearest_neighbors
-from loglode.operators.neighbors import neighbor_counts
-from loglode.operators.snapshots import materialize
+from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
+from loglode.operators.core.snapshots import materialize
+from loglode.operators.spatial.extent import BUCKETS, histogram
+from loglode.operators.spatial.nearest import nearest_neighbors
+from loglode.operators.spatial.neighbors import neighbor_counts
 from loglode.session import run_together
 from loglode.sources.files import require_absent
 from loglode.sources.sinks import write_histogram, write_point_clusters

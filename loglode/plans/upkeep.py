@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import MetricChoice
-from loglode.operators.dbscan import NOISE, DbscanModel, DbscanSettings, root_sites
-from loglode.operators.joins import lookup
-from loglode.operators.kinds import with_kind
-from loglode.operators.sites import Sites
-from loglode.operators.snapshots import snapshot
-from loglode.operators.syslog import LogCalendar, with_header
-from loglode.operators.tfidf import BUCKETS, bucket_usage, with_idf
+from loglode.operators.clustering.dbscan import NOISE, DbscanModel, DbscanSettings
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.logs.kinds import with_kind
+from loglode.operators.logs.syslog import LogCalendar, with_header
+from loglode.operators.logs.tfidf import BUCKETS, bucket_usage, with_idf
+from loglode.operators.spatial.sites import Sites
 from loglode.session import run_together
 from loglode.sources.files import require_absent
 from loglode.sources.versions import VersionedFolder
@@ -155,7 +155,7 @@ class GrowingDbscanModel:
         members = stored.unionByName(new.df, allowMissingColumns=True)
         sites = Sites.of(members, "key", known_root=F.min(F.when(F.col("is_core"), F.col("root"))))
         settings = DbscanSettings.load(self._folder.spark, f"{self._path}/settings", metric)
-        verdicts = sites.derive(root_sites(sites, settings).select("coords", "is_core", "root"))
+        verdicts = sites.derive(settings.root(sites).select("coords", "is_core", "root"))
         self._folder.publish(latest + 1, lookup(members.drop("is_core", "root"), verdicts, "coords").write.parquet)
 
     def members(self) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglode.operators import kmeans, leader
-from loglode.operators.sites import Sites
+from loglode.operators.clustering import kmeans, leader
+from loglode.operators.spatial.sites import Sites
 from loglode.queries.sql_parts import GAUGE_GAPS, POINTS, statement, usable
 from loglode.sources.tables import Tables
 

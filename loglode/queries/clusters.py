@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglode.operators import labels, series
-from loglode.operators.fleet import noise_by_host
-from loglode.operators.syslog import with_header
+from loglode.operators.logs import labels, series
+from loglode.operators.logs.fleet import noise_by_host
+from loglode.operators.logs.syslog import with_header
 from loglode.plans.mining import MiningSettings, cluster_by_tfidf, series_writes
 from loglode.queries.sql_parts import CLUSTERED_LINES, STOP_LIST, shared_fields, statement, words
 from loglode.session import run_together, scratch_path
@@ -51,8 +51,8 @@ def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cluster with its rank, its size and a name made of the words that five sampled lines share."""
     tables = Tables(spark, data_dir)
     clustered = _clustered(tables.lines())
-    named = labels.name_clusters(clustered, tables.stop_list()).join(labels.cluster_sizes(clustered, "n_lines"), "cluster_id")
-    return labels.with_dense_ids(named).select("cluster_id", "dense_id", "n_lines", "label")
+    names, sizes = labels.name_clusters(clustered, tables.stop_list()), labels.cluster_sizes(clustered, "n_lines")
+    return labels.with_dense_ids(names.join(sizes, "cluster_id")).select("cluster_id", "dense_id", "n_lines", "label")
 
 
 CLUSTER_LABELS_SQL = statement(
@@ -65,7 +65,8 @@ CLUSTER_LABELS_SQL = statement(
 def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mined line with its cluster and that cluster's name."""
     tables = Tables(spark, data_dir)
-    return labels.label_lines(_clustered(tables.lines()), tables.stop_list()).select("line_id", "cluster_id", "label", "line")
+    labelled = labels.label_lines(_clustered(tables.lines()), tables.stop_list())
+    return labelled.select("line_id", "cluster_id", "label", "line")
 
 
 LABEL_LINES_SQL = statement(_LABELLED_CTE, "SELECT line_id, cluster_id, label, line FROM labelled")
@@ -97,7 +98,8 @@ def label_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LABEL_HOURLY_COUNTS_SQL = statement(
     _LABELLED_CTE,
-    """SELECT label, host, epoch_s // 3600 * 3600 AS hour_s, count(*) AS n_events, count(DISTINCT cluster_id) AS n_clusters
+    """SELECT label, host, epoch_s // 3600 * 3600 AS hour_s, count(*) AS n_events,
+        count(DISTINCT cluster_id) AS n_clusters
     FROM labelled WHERE host IS NOT NULL GROUP BY ALL""",
 )
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import Metric, squared_distance
-from loglode.operators import dbscan as density
-from loglode.operators.dbscan import DbscanModel, DbscanSettings
-from loglode.operators.density_tuning import sweep_settings
-from loglode.operators.sites import Sites
+from loglode.operators.clustering import dbscan as density
+from loglode.operators.clustering.dbscan import DbscanModel, DbscanSettings
+from loglode.operators.clustering.density_tuning import sweep_settings
+from loglode.operators.spatial.sites import Sites
 from loglode.plans import point_jobs
 from loglode.plans.density_model import train_density_model
 from loglode.queries import sql_parts
@@ -39,7 +39,8 @@ def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DBSCAN_SQL = statement(
-    MODEL, "SELECT id AS point_id, cluster_id, if(is_core, 'core', if(cluster_id > 0, 'border', 'noise')) AS role FROM model"
+    MODEL,
+    "SELECT id AS point_id, cluster_id, if(is_core, 'core', if(cluster_id > 0, 'border', 'noise')) AS role FROM model",
 )
 
 
@@ -48,7 +49,9 @@ def dbscan_border_as_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, border_as_noise=True).points.select("point_id", "cluster_id")
 
 
-DBSCAN_BORDER_AS_NOISE_SQL = statement(MODEL, "SELECT id AS point_id, if(is_core, cluster_id, 0) AS cluster_id FROM model")
+DBSCAN_BORDER_AS_NOISE_SQL = statement(
+    MODEL, "SELECT id AS point_id, if(is_core, cluster_id, 0) AS cluster_id FROM model"
+)
 
 
 def dbscan_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,9 @@ def dbscan_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 DBSCAN_BY_METRIC_SQL = statement(
     POINTS,
     *(sql_parts.dbscan(name, "points", 2, 5, GAUGE_DISTANCES[name]) for name in _COMPARED_METRICS),
-    " UNION ALL ".join(f"SELECT '{name}' AS metric, id AS point_id, cluster_id FROM {name}" for name in _COMPARED_METRICS),
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS metric, id AS point_id, cluster_id FROM {name}" for name in _COMPARED_METRICS
+    ),
 )
 
 
@@ -89,7 +94,11 @@ def _cylinder_distance(a: Column, b: Column) -> Column:
 
 def dbscan_custom_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters under a caller's distance: Euclidean in the first two gauges, or twice the gap in the third if more."""
-    cylinder = Metric(_cylinder_distance, lambda coords: F.array(coords[0], coords[1], 2 * coords[2]), math.sqrt(2))
+    cylinder = Metric(
+        _cylinder_distance,
+        axes=lambda coords: F.array(coords[0], coords[1], 2 * coords[2]),
+        cube_diameter=math.sqrt(2),
+    )
     return _train(spark, data_dir, metric=cylinder).points.select("point_id", "cluster_id")
 
 
@@ -119,7 +128,9 @@ def clustered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir).clustered_points().select("point_id", "coords", "cluster_id", "is_core")
 
 
-CLUSTERED_POINTS_SQL = statement(MODEL, "SELECT id AS point_id, coords, cluster_id, is_core FROM model WHERE cluster_id > 0")
+CLUSTERED_POINTS_SQL = statement(
+    MODEL, "SELECT id AS point_id, coords, cluster_id, is_core FROM model WHERE cluster_id > 0"
+)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +146,12 @@ CLUSTER_PROFILES_SQL = statement(
     """shapes AS (
         SELECT cluster_id, count(*) AS n_points, count(*) FILTER (is_core) AS n_core,
             [avg(coords[1]), avg(coords[2]), avg(coords[3])] AS centroid,
-            [min(coords[1]), min(coords[2]), min(coords[3])] AS lo, [max(coords[1]), max(coords[2]), max(coords[3])] AS hi
+            [min(coords[1]), min(coords[2]), min(coords[3])] AS lo,
+            [max(coords[1]), max(coords[2]), max(coords[3])] AS hi
         FROM model WHERE cluster_id > 0 GROUP BY cluster_id
     )""",
-    "SELECT shapes.*, max(list_distance(coords, centroid)) AS radius FROM shapes JOIN model USING (cluster_id) GROUP BY ALL",
+    """SELECT shapes.*, max(list_distance(coords, centroid)) AS radius
+    FROM shapes JOIN model USING (cluster_id) GROUP BY ALL""",
 )
 
 
@@ -166,7 +179,11 @@ def dbscan_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DBSCAN_PARAMETER_SWEEP_SQL = statement(
     POINTS,
-    *(sql_parts.dbscan(f"run_{eps}_{least}", "points", eps, least) for eps in _SWEPT_RADII for least in _SWEPT_MINIMUMS),
+    *(
+        sql_parts.dbscan(f"run_{eps}_{least}", "points", eps, least)
+        for eps in _SWEPT_RADII
+        for least in _SWEPT_MINIMUMS
+    ),
     " UNION ALL ".join(
         f"""SELECT {eps} AS eps, {least} AS min_pts, count(DISTINCT nullif(cluster_id, 0)) AS n_clusters,
             count(*) FILTER (is_core) AS n_core, count(*) FILTER (cluster_id > 0 AND NOT is_core) AS n_border,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions import text
-from loglode.operators import fleet, kinds
-from loglode.operators.syslog import long_lines, parse_records
+from loglode.operators.logs import fleet, kinds
+from loglode.operators.logs.syslog import long_lines, parse_records
 from loglode.queries.sql_parts import ARCHIVE, FEED, shared_fields, statement
 from loglode.sources.tables import CALENDAR, Tables
 
@@ -55,7 +55,8 @@ def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mined line's message fields: all of them, those that aren't numbers, and those that hold a letter."""
     split = Tables(spark, data_dir).lines().select("line_id", text.message_fields(F.col("line")).alias("fields"))
     fields = F.col("fields")
-    return split.withColumns({"without_numbers": text.without_numbers(fields), "with_letters": text.with_letters(fields)})
+    subsets = {"without_numbers": text.without_numbers(fields), "with_letters": text.with_letters(fields)}
+    return split.withColumns(subsets)
 
 
 MESSAGE_FIELDS_SQL = statement(

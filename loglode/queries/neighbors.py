@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector
-from loglode.operators import neighbors
-from loglode.operators.density_tuning import core_distance_quantiles
-from loglode.operators.nearest import nearest_neighbors
-from loglode.operators.wide_vectors import approximate_nearest
+from loglode.operators.clustering.density_tuning import core_distance_quantiles
+from loglode.operators.spatial import neighbors
+from loglode.operators.spatial.nearest import nearest_neighbors
+from loglode.operators.wide.approximate_nearest import approximate_nearest
 from loglode.plans import point_jobs
 from loglode.queries.sql_parts import GAUGE_DISTANCES, POINT_LINES, POINTS, PROBES, histogram, statement, within
 from loglode.session import scratch_path
@@ -16,6 +16,8 @@ from loglode.sources.tables import Tables
 RADIUS = 2.0
 EMBEDDING_SIZE = 64
 
+_PAIRS_CTE = within("pairs", "points", "points", RADIUS)
+
 
 def radius_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of points within 2 of each other, each pair once."""
@@ -23,7 +25,7 @@ def radius_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RADIUS_SELF_JOIN_SQL = statement(
-    POINTS, within("pairs", "points", "points", 2), "SELECT a AS left_id, b AS right_id, distance FROM pairs WHERE a < b"
+    POINTS, _PAIRS_CTE, "SELECT a AS left_id, b AS right_id, distance FROM pairs WHERE a < b"
 )
 
 
@@ -34,7 +36,10 @@ def radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RADIUS_SEARCH_SQL = statement(
-    POINTS, PROBES, within("pairs", "probes", "points", 2), "SELECT a AS probe_id, b AS point_id, distance FROM pairs"
+    POINTS,
+    PROBES,
+    within("pairs", "probes", "points", RADIUS),
+    "SELECT a AS probe_id, b AS point_id, distance FROM pairs",
 )
 
 
@@ -44,7 +49,7 @@ def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEIGHBOR_COUNTS_SQL = statement(
-    POINTS, within("pairs", "points", "points", 2), "SELECT a AS point_id, count(*) AS n_neighbors FROM pairs GROUP BY a"
+    POINTS, _PAIRS_CTE, "SELECT a AS point_id, count(*) AS n_neighbors FROM pairs GROUP BY a"
 )
 
 
@@ -93,7 +98,7 @@ def neighbor_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEIGHBOR_COUNT_HISTOGRAM_SQL = statement(
     POINT_LINES,
-    within("pairs", "points", "points", 2),
+    _PAIRS_CTE,
     "counts AS (SELECT 0 AS dim, count(*) AS value FROM pairs GROUP BY a)",
     histogram("counts"),
     "SELECT bucket, lo, hi, n FROM histogram",

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import METRICS, euclidean
-from loglode.operators import components, extent, joins, matrices
-from loglode.operators.neighbors import pair_distances
-from loglode.operators.tiles import TileSettings, Tiling
+from loglode.operators import matrices
+from loglode.operators.core import components, joins
+from loglode.operators.spatial import extent
+from loglode.operators.spatial.neighbors import pair_distances
+from loglode.operators.spatial.tiles import TileSettings, Tiling
 from loglode.queries import sql_parts
 from loglode.queries.sql_parts import GAUGE_DISTANCES, POINT_LINES, POINTS, statement
 from loglode.session import scratch_path
@@ -114,7 +116,9 @@ def coordinate_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return extent.coordinate_histograms(Tables(spark, data_dir).points(), GAUGES)
 
 
-COORDINATE_HISTOGRAMS_SQL = statement(POINTS, _VALUES_CTE, sql_parts.histogram("coordinates"), "SELECT * FROM histogram")
+COORDINATE_HISTOGRAMS_SQL = statement(
+    POINTS, _VALUES_CTE, sql_parts.histogram("coordinates"), "SELECT * FROM histogram"
+)
 
 
 def density_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,9 @@ def assign_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tiling.fit(points, GAUGES, _TILES).assign(points).select("point_id", "tile", norm.alias("norm"))
 
 
-ASSIGN_TILES_SQL = statement(_TILES_CTE, "SELECT id AS point_id, tile, list_distance(coords, [0, 0, 0]) AS norm FROM tiled")
+ASSIGN_TILES_SQL = statement(
+    _TILES_CTE, "SELECT id AS point_id, tile, list_distance(coords, [0, 0, 0]) AS norm FROM tiled"
+)
 
 
 def tile_boundary_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,10 +185,12 @@ def matrix_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MATRIX_TO_ROWS_SQL = statement(
     "stored AS (SELECT DISTINCT * FROM matrix_cells WHERE pos >= 0 AND n_rows >= 1)",
-    "shapes AS (SELECT matrix_id, max(n_rows) AS height, max(pos) // height + 1 AS width FROM stored GROUP BY matrix_id)",
+    """shapes AS (
+        SELECT matrix_id, max(n_rows) AS height, max(pos) // height + 1 AS width FROM stored GROUP BY matrix_id
+    )""",
     """places AS (
         SELECT matrix_id, row_idx, unnest(range(width)) * height + row_idx AS pos
-        FROM (SELECT DISTINCT matrix_id, height, width, pos % height AS row_idx FROM stored JOIN shapes USING (matrix_id))
+        FROM (SELECT DISTINCT matrix_id, height, width, pos % height AS row_idx FROM stored NATURAL JOIN shapes)
     )""",
     """SELECT matrix_id, row_idx, list(cell ORDER BY pos) AS cells
     FROM places LEFT JOIN stored USING (matrix_id, pos) GROUP BY ALL""",

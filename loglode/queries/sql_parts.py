@@ -61,7 +61,8 @@ FEED = _parsed("feed", "(SELECT DISTINCT * FROM syslog_feed)")
 
 STOP_LIST = r"""
 stop_list AS (
-    SELECT coalesce(flatten(list(string_split_regex(regexp_replace(line, '^[ \t]*\|', ''), '[\t-\r ]+'))), []) AS stopped
+    SELECT coalesce(flatten(list(string_split_regex(regexp_replace(line, '^[ \t]*\|', ''), '[\t-\r ]+'))), [])
+        AS stopped
     FROM stopword_lines WHERE line IS NOT NULL
 )"""
 
@@ -122,11 +123,10 @@ def hashed(name: str, lines: str) -> str:
     units = """flatten(list_transform(list_transform(string_split(field, ''), lambda c: unicode(c)::BIGINT),
         lambda c: if(c > 65535, [55232 + c // 1024, 56320 + c % 1024], [c])))"""
     unsigned = f"list_reduce({units}, lambda total, unit: (31 * total + unit) % 4294967296)"
+    signed = f"(({unsigned} + 2147483648) % 4294967296 - 2147483648)"
     return f"""
 {name}_buckets AS (
-    SELECT *, list_transform(fields, lambda field: ((({unsigned} + 2147483648) % 4294967296 - 2147483648) % 10 + 10) % 10)
-        AS buckets
-    FROM {lines}
+    SELECT *, list_transform(fields, lambda field: ({signed} % 10 + 10) % 10) AS buckets FROM {lines}
 ),
 {name} AS (
     SELECT *, list_transform(range(10), lambda bucket: len(list_filter(buckets, lambda b: b = bucket))::INT) AS counts
@@ -244,7 +244,8 @@ def histogram(values: str) -> str:
     return f"""
 spans AS (SELECT dim, min(value)::DOUBLE AS least, max(value)::DOUBLE AS most FROM {values} GROUP BY dim),
 edges AS (
-    SELECT dim, bucket::INT AS bucket, bucket = 15 OR least = most AS is_last, least + bucket * ((most - least) / 16) AS lo,
+    SELECT dim, bucket::INT AS bucket, bucket = 15 OR least = most AS is_last,
+        least + bucket * ((most - least) / 16) AS lo,
         if(is_last, most, least + (bucket + 1) * ((most - least) / 16)) AS hi
     FROM spans, range(16) AS all_buckets(bucket) WHERE bucket = 0 OR least < most
 ),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglode.operators.dbscan import DbscanModel
+from loglode.operators.clustering.dbscan import DbscanModel
 from loglode.plans.density_model import train_density_model
 from loglode.queries import sql_parts
 from loglode.queries.density import SETTINGS

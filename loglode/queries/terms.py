@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.text import words
-from loglode.operators import terms
-from loglode.operators.snapshots import materialize
-from loglode.operators.syslog import dated_lines, long_lines, utc_day
-from loglode.operators.word_vectors import WordVectors
+from loglode.operators.core.snapshots import materialize
+from loglode.operators.logs import terms
+from loglode.operators.logs.syslog import dated_lines, long_lines, utc_day
+from loglode.operators.logs.word_vectors import WordVectors
 from loglode.queries.sql_parts import ARCHIVE, DOCUMENTS, FEED, RANKED_TERMS, documents, statement
 from loglode.session import scratch_path
 from loglode.sources.sinks import write_summary
@@ -112,7 +112,8 @@ VOCABULARY_COVERAGE_SQL = statement(
     )""",
     """SELECT DATE '1970-01-01' + (epoch_s // 86400)::INT AS day, count(DISTINCT feed_id) AS n_lines,
         count(term) AS n_tokens, count(term) FILTER (is_new) AS n_unknown,
-        count(DISTINCT term) FILTER (is_new) AS n_unknown_terms, (n_tokens - n_unknown) / nullif(n_tokens, 0) AS coverage
+        count(DISTINCT term) FILTER (is_new) AS n_unknown_terms,
+        (n_tokens - n_unknown) / nullif(n_tokens, 0) AS coverage
     FROM feed_terms LEFT JOIN new_terms USING (feed_id) WHERE host IS NOT NULL GROUP BY day""",
 )
 

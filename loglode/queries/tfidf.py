@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglode.operators.dbscan import DbscanSettings
-from loglode.operators.fleet import nearest_peers
-from loglode.operators.kmeans import sweep_k
-from loglode.operators.leader import SQUARED_THRESHOLD
-from loglode.operators.tfidf import TfidfCorpus, bucket_usage, with_bucket_counts, with_idf
-from loglode.operators.wide_vectors import close_counts
+from loglode.operators.clustering.dbscan import DbscanSettings
+from loglode.operators.clustering.kmeans import sweep_k
+from loglode.operators.clustering.leader import SQUARED_THRESHOLD
+from loglode.operators.logs.fleet import nearest_peers
+from loglode.operators.logs.tfidf import TfidfCorpus, bucket_usage, with_bucket_counts, with_idf
+from loglode.operators.wide.close_counts import close_counts
 from loglode.plans import held_out
 from loglode.queries.sql_parts import CLUSTERED_LINES, EUCLIDEAN, FEED, TFIDF, hashed, predictions, statement, weighted
 from loglode.session import scratch_path
@@ -48,7 +48,9 @@ def tfidf_close_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TFIDF_CLOSE_COUNTS_SQL = statement(
     TFIDF,
-    "spots AS (SELECT coords, count(*) AS weight, min(line_id) AS id, min(line_id, 2)[2] AS second FROM vectors GROUP BY 1)",
+    """spots AS (
+        SELECT coords, count(*) AS weight, min(line_id) AS id, min(line_id, 2)[2] AS second FROM vectors GROUP BY 1
+    )""",
     """close AS (
         SELECT a.id, sum(b.weight) AS total, min(b.id) FILTER (b.id != a.id) AS elsewhere
         FROM spots a JOIN spots b ON list_distance(a.coords, b.coords) < sqrt(20) GROUP BY a.id

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglode.operators import topics
-from loglode.operators.lda import CountCorpus, LdaModel
-from loglode.operators.snapshots import materialize
+from loglode.operators.core.snapshots import materialize
+from loglode.operators.logs import topics
+from loglode.operators.logs.lda import CountCorpus, LdaModel
 from loglode.queries.sql_parts import DOCUMENTS, best_topics, statement
 from loglode.session import run_together, scratch_path
 from loglode.sources.sinks import write_topic_report

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglode.operators.dbscan import dbscan
+from loglode.operators.clustering.dbscan import dbscan
 from loglode.plans.upkeep import GrowingDbscanModel, IdfStore, KindCatalog
 from loglode.queries import sql_parts
 from loglode.queries.density import SETTINGS
@@ -24,7 +24,8 @@ KIND_CATALOG_UPSERT_SQL = statement(
     FEED,
     """SELECT kind, count(*) AS n_lines, min(epoch_s) AS first_epoch_s, max(epoch_s) AS last_epoch_s,
         if(count(feed_id) = 0, 'unchanged', if(count(line_id) = 0, 'inserted', 'updated')) AS change
-    FROM (SELECT kind, epoch_s, line_id FROM long_archive UNION ALL BY NAME SELECT kind, epoch_s, feed_id FROM long_feed)
+    FROM (SELECT kind, epoch_s, line_id FROM long_archive
+        UNION ALL BY NAME SELECT kind, epoch_s, feed_id FROM long_feed)
     GROUP BY kind""",
 )
 

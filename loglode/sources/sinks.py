@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.series import METRIC_NAME, series_record
+from loglode.operators.logs.series import METRIC_NAME, series_record
 
 
 def write_clustered_lines(lines: DataFrame, path: str, key: str = "cluster_id", id_column: str = "line_id") -> None:

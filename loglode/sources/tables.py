@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector
-from loglode.operators.snapshots import spread
-from loglode.operators.syslog import LogCalendar, long_lines
-from loglode.operators.terms import StopList, with_terms
+from loglode.operators.core.snapshots import spread
+from loglode.operators.logs.syslog import LogCalendar, long_lines
+from loglode.operators.logs.terms import StopList, with_terms
 from loglode.sources.text_files import load_stop_list
 
 SCHEMAS = {

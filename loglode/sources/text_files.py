@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector
-from loglode.operators.joins import lookup
-from loglode.operators.ordering import number_rows, total_before
-from loglode.operators.snapshots import materialize, snapshot, spread
-from loglode.operators.terms import StopList
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.ordering import number_rows, total_before
+from loglode.operators.core.snapshots import materialize, snapshot, spread
+from loglode.operators.logs.terms import StopList
 
 # A table with a ``line`` column, or one or more text files, folders or glob patterns.
 LineSource = DataFrame | str | Sequence[str]

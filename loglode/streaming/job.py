@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loglode.operators.snapshots import materialize
+from loglode.operators.core.snapshots import materialize
 from loglode.session import run_together, session_conf
 from loglode.sources.versions import VersionedFolder
 from loglode.streaming.feeds import read_feed
@@ -36,7 +36,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
-    def start(self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Process ``stream`` every ``interval``, such as ``"1 minute"``, or without one just what is there now.
 
         The first start fixes ``state_partitions``, by default one per core.

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.operators.joins import lookup
-from loglode.operators.kinds import with_kind
-from loglode.operators.series import METRIC_NAME, parse_series_records, series_record
-from loglode.operators.snapshots import snapshot
-from loglode.operators.syslog import LogCalendar, dated_lines, long_lines, utc_day, window_start, with_header
-from loglode.operators.terms import StopList, with_terms
-from loglode.operators.topics import TopicScorer
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.logs.kinds import with_kind
+from loglode.operators.logs.series import METRIC_NAME, parse_series_records, series_record
+from loglode.operators.logs.syslog import LogCalendar, dated_lines, long_lines, utc_day, window_start, with_header
+from loglode.operators.logs.terms import StopList, with_terms
+from loglode.operators.logs.topics import TopicScorer
 from loglode.streaming.job import StreamJob, Writes
 
 

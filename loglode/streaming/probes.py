@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector
-from loglode.operators.dbscan import DbscanModel
-from loglode.operators.snapshots import materialize
+from loglode.operators.clustering.dbscan import DbscanModel
+from loglode.operators.core.snapshots import materialize
 from loglode.streaming.job import StreamJob, Writes
 
 _TALLY = "cluster_id long, n_probes long, first_seen_s long, last_seen_s long"

@@ -7,6 +7,9 @@ from functools import reduce
 import numpy as np
 import regex
 
+CHARACTER_CLASSES = regex.compile(r"(?<han>\p{Han})|(?<hira>\p{Hiragana})|(?<kata>\p{Katakana})|(?<other>[\pL\pN\pM])")
+JOINERS = regex.compile(r"""[\p{Pd}_.'"]""")
+
 
 def distances(a, b, metric="euclidean"):
     a, b = np.asarray(a, float)[:, None], np.asarray(b, float)[None]
@@ -94,7 +97,7 @@ def words(text):
     """Walk the text character by character, starting a new run wherever the class changes."""
 
     def class_of(character):
-        script = regex.match(r"(?<han>\p{Han})|(?<hira>\p{Hiragana})|(?<kata>\p{Katakana})|(?<other>[\pL\pN\pM])", character)
+        script = CHARACTER_CLASSES.match(character)
         return script and script.lastgroup
 
     def is_plain_letter(place):
@@ -102,7 +105,7 @@ def words(text):
 
     runs, previous = [], None
     for place, character in enumerate(text):
-        joins = regex.match(r"""[\p{Pd}_.'"]""", character) and is_plain_letter(place - 1) and is_plain_letter(place + 1)
+        joins = JOINERS.match(character) and is_plain_letter(place - 1) and is_plain_letter(place + 1)
         current = "other" if joins else class_of(character)
         if current and current == previous:
             runs[-1] += character

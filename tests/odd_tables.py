@@ -12,7 +12,14 @@ from tests.support import arrow_table
 WIDE = 1 << 60
 PADDING = " 0" * 20
 
-STAMPS = ["Mar  1 10:00:00", "mAR 01\t10:59:59", "Jan  1 00:00:01", "Feb 29 10:00:00", " Mar  1 10:00:00", "Dec 31 23:59:59"]
+STAMPS = [
+    "Mar  1 10:00:00",
+    "mAR 01\t10:59:59",
+    "Jan  1 00:00:01",
+    "Feb 29 10:00:00",
+    " Mar  1 10:00:00",
+    "Dec 31 23:59:59",
+]
 HOSTS = ["web", "Web", "db-1", "a=b"]
 MESSAGES = [
     f"kernel: disk error on the sector error{PADDING}",
@@ -25,6 +32,11 @@ MESSAGES = [
     "short",
 ]
 UNUSABLE_COORDS = [None, [], [1.0, 2.0], [1.0, 2.0, 3.0, 4.0], [1.0, None, 3.0], [np.nan, 0.0, 0.0], [0.0, np.inf, 0.0]]
+CELLS = [(1, 2, 0, 1.0), (1, 3, 7, None), (1, 2, 4, np.nan), (WIDE, 1, 2, 5.0), (2, 0, 0, 1.0), (3, 1, -1, 1.0)]
+VECTORS = [("disk", [0.5] * 16), ("Error", [1.0] * 16), ("error", [1.0] * 15), ("again", [np.nan] * 16)]
+TOPICS = [(WIDE, "disk", 1.0), (3, "error", 0.5), (3, "Disk", 9.0), (4, "again", 0.25)]
+UNUSABLE_TOPICS = [(1, "disk", np.nan), (2, "for", 0.0)]
+EMBEDDINGS = [(0, None), (1, [1.0] * 64), (2, [1.0] * 64), (3, [1.0] * 63), (4, [np.nan] * 64), (WIDE, [0.0] * 64)]
 
 
 def _log_lines(random, count, messages):
@@ -42,21 +54,21 @@ def odd_rows():
     coords = mixed_points().clip(max=900).tolist() + UNUSABLE_COORDS
     probes = [(i, times[i % 3], place) for i, place in enumerate(mixed_points(1)[:100].tolist() + UNUSABLE_COORDS)]
     ends = [None, 5, *(WIDE + 3 * i for i in range(0, len(coords), 4))]
-    topics = [(WIDE, "disk", 1.0), (3, "error", 0.5), (3, "Disk", 9.0), (4, "again", 0.25), (1, "disk", np.nan), (2, "for", 0.0)]
-    cells = [(1, 2, 0, 1.0), (1, 3, 7, None), (1, 2, 4, np.nan), (WIDE, 1, 2, 5.0), (2, 0, 0, 1.0), (3, 1, -1, 1.0)]
+    archive = _log_lines(random, 150, MESSAGES)
+    plane = [f"{x}, {y}," for x, y in mixed_points(dims=2)]
     return {
-        "syslog_lines": [(WIDE + 7 * i, HOSTS[i % 3], line) for i, line in enumerate(_log_lines(random, 150, MESSAGES))],
+        "syslog_lines": [(WIDE + 7 * i, HOSTS[i % 3], line) for i, line in enumerate(archive)],
         "syslog_feed": feed + feed[::4],
         "stopword_lines": list(enumerate([" | the on", None, "Error ||for", "déjà mar", "the"])),
-        "point_lines": list(enumerate(["x,y", None, "1e999", *(f"{x}, {y}," for x, y in mixed_points(dims=2)), "1", "\t"])),
+        "point_lines": list(enumerate(["x,y", None, "1e999", *plane, "1", "\t"])),
         "metric_points": [(WIDE + 3 * i, place) for i, place in enumerate(coords)],
         "probe_points": probes + probes[::4],
         "point_links": [(ends[a], ends[b]) for a, b in random.integers(len(ends), size=(70, 2))] * 2 + [(None, None)],
-        "matrix_cells": cells * 2,
-        "imported_vectors": [("disk", [0.5] * 16), ("Error", [1.0] * 16), ("error", [1.0] * 15), ("again", [np.nan] * 16)],
-        "imported_topics": topics,
+        "matrix_cells": CELLS * 2,
+        "imported_vectors": VECTORS,
+        "imported_topics": TOPICS + UNUSABLE_TOPICS,
         "start_centers": [(9, [0.0, 0.0, 0.0]), (4, [0.0, 0.0, 0.0]), (WIDE, [30.0, 30.0, 30.0]), (1, [1.0])],
-        "embeddings": [(0, None), (1, [1.0] * 64), (2, [1.0] * 64), (3, [1.0] * 63), (4, [np.nan] * 64), (WIDE, [0.0] * 64)],
+        "embeddings": EMBEDDINGS,
     }
 
 

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from loglode.operators.kmeans import assign_to_centers, fit_kmeans, nearest_centers, refine_centers
-from loglode.operators.leader import leader_clusters
-from loglode.operators.sites import Sites
+from loglode.functions.geometry import nearest_centers
+from loglode.operators.clustering.kmeans import assign_to_centers, fit_kmeans, refine_centers
+from loglode.operators.clustering.leader import leader_clusters
+from loglode.operators.spatial.sites import Sites
 from loglode.session import LEADER_SITES_PER_TASK, MODEL_VALUES, session_conf
 from tests import brute_force
 from tests.point_sets import mixed_points
@@ -20,7 +21,8 @@ LEADER_INPUTS = {
 
 def test_closeness_does_not_chain(spark):
     led = leader_clusters(points_table(spark, [[0], [4], [8], [12], [1]]), threshold=20)
-    assert rows_of(led, "point_id", "cluster_id", "leader_id") == [(0, 1, 0), (1, 1, 0), (2, 2, 2), (3, 2, 2), (4, 1, 0)]
+    assert column(led, "cluster_id") == [1, 1, 2, 2, 1]
+    assert column(led, "leader_id") == [0, 0, 2, 2, 0]
 
 
 @pytest.mark.parametrize(("coords", "threshold"), LEADER_INPUTS.values(), ids=LEADER_INPUTS)

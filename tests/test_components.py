@@ -4,7 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from loglode.operators.components import connected_components
+from loglode.operators.core.components import connected_components
 from loglode.session import session_conf
 from tests import brute_force
 from tests.support import rows_of, table

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from loglode.functions.metrics import chebyshev
-from loglode.operators.dbscan import DbscanModel, DbscanSettings, dbscan
-from loglode.operators.density_tuning import sweep_settings
+from loglode.operators.clustering.dbscan import DbscanModel, DbscanSettings, dbscan
+from loglode.operators.clustering.density_tuning import sweep_settings
 from loglode.plans.density_model import train_density_model
 from loglode.plans.upkeep import GrowingDbscanModel
 from loglode.session import session_conf
@@ -40,7 +40,8 @@ def test_a_border_point_joins_the_lower_cluster_and_merges_nothing(spark):
 )
 def test_crowds_do_not_change_the_clusters(spark, small_crowds, metric, eps, dims):
     coords = mixed_points(seed=dims, dims=dims)
-    found = rows_of(dbscan(points_table(spark, coords), DbscanSettings(eps, 5, metric)).points, "point_id", "cluster_id", "is_core")
+    model = dbscan(points_table(spark, coords), DbscanSettings(eps, 5, metric))
+    found = rows_of(model.points, "point_id", "cluster_id", "is_core")
     assert found == list(zip(range(len(coords)), *brute_force.dbscan(coords, eps, 5, metric)))
 
 
@@ -101,7 +102,8 @@ def test_adding_points_in_steps_equals_retraining(spark, small_crowds, tmp_path)
 
     names = [("stored", i) for i in range(80)] + [("probe", i) for i in range(len(coords) - 80)]
     now, before = brute_force.dbscan(coords, 2, 5)[0], dict(zip(names, brute_force.dbscan(coords[:80], 2, 5)[0]))
-    expected = [(*name, "{}:{}".format(*names[new - 1]) if new else None, before.get(name)) for name, new in zip(names, now)]
+    clusters = ["{}:{}".format(*names[cluster_id - 1]) if cluster_id else None for cluster_id in now]
+    expected = [(*name, cluster, before.get(name)) for name, cluster in zip(names, clusters)]
     assert rows_of(model.members(), "origin", "id", "cluster", "old_cluster_id") == sorted(expected)
 
 

@@ -24,21 +24,24 @@ def test_lines_are_numbered_in_path_order_however_files_are_split(spark, both_pl
 
 
 def test_each_source_is_written_to_one_file_in_id_order(spark, tmp_path):
-    rows = [(9, "a", "late"), (2, "a", ""), (3, "A", "other"), (4, "a", None), (5, "a", "two\nlines"), (1, "a", "early")]
-    sources = write_log_files(table(spark, rows, "line_id long, source_path string, line string"), str(tmp_path / "logs"))
+    rows = [(9, "a", "late"), (2, "a", ""), (3, "A", "other"), (1, "a", "early")]
+    unwritable = [(4, "a", None), (5, "a", "two\nlines")]
+    lines = table(spark, rows + unwritable, "line_id long, source_path string, line string")
+    sources = write_log_files(lines, str(tmp_path / "logs"))
     written = {path: written_lines(tmp_path / "logs" / f"source={source}") for path, source in sources.collect()}
     assert written == {"A": ["other"], "a": ["early", "", "late"]}
 
 
 def test_point_lines_are_accepted_or_given_a_reason(spark):
+    malformed = ["x,y", "1e999,1,1", "NaN,1", "1,,2", '"1",2', ",", "1,2, ", "1d,2", ".,1"]
     expected = [
-        *((line, "bad_number", None) for line in ["x,y", "1e999,1,1", "NaN,1", "1,,2", '"1",2', ",", "1,2, ", "1d,2", ".,1"]),
+        *((line, "bad_number", None) for line in malformed),
         *((line, "blank", None) for line in [None, "", " \t"]),
         (" +1.5 ,\t-2E1,,", "ok", [1.5, -20]),
         ("5.,.5", "ok", [5, 0.5]),
         *((line, "bad_width", None) for line in ["1", "1,2,3"]),
     ]
-    parsed = parse_point_lines(table(spark, [(i, row[0]) for i, row in enumerate(expected)], "point_id long, line string"))
+    parsed = parse_point_lines(table(spark, enumerate(row[0] for row in expected), "point_id long, line string"))
     assert [row[1:] for row in rows_of(parsed, "point_id", "line", "status", "coords")] == expected
 
 

@@ -1,11 +1,12 @@
 """The file-to-file jobs, through the command line. All log lines here are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 
 from loglode.cli import main
-from loglode.operators.syslog import LogCalendar
+from loglode.operators.logs.syslog import LogCalendar
 from loglode.plans.mining import MiningSettings
 from loglode.plans.upkeep import IdfStore, KindCatalog
 from tests.support import lines_table, rows_of, table, written_lines
@@ -64,7 +65,7 @@ def test_topic_mining_writes_its_reports_and_checkpoints(run, tmp_path):
     topic_rows = [row.split("\t") for row in written_lines(folder / "describeTopics")]
     assert written_lines(folder / "corpusSummary") == ["n_lines: 4", "n_terms: 15", "n_tokens: 32"]
     assert float(dict(row.split(": ") for row in written_lines(folder / "logLikelihood"))["log_likelihood"]) < 0
-    assert [(int(row[0]), int(row[1])) for row in topic_rows] == [(topic, rank) for topic in (0, 1) for rank in range(1, 16)]
+    assert [(int(row[0]), int(row[1])) for row in topic_rows] == list(product((0, 1), range(1, 16)))
     assert sum(float(row[4]) for row in topic_rows) == pytest.approx(2)
     assert {row.split(",")[0] for row in written_lines(folder / "origin")} == {f"({DISK_LABEL}", f"({LOGIN_LABEL}"}
     assert sorted(path.name for path in tmp_path.glob("saved/*/version=*")) == ["version=2", "version=4"]
@@ -113,7 +114,8 @@ def test_unknown_choices_are_rejected(choices):
 
 def test_the_catalog_takes_each_feed_line_once(spark, tmp_path):
     catalog = KindCatalog(spark, str(tmp_path / "catalog"), LogCalendar(1970))
-    feed = table(spark, [(1, "Jan 1 00:00:09 h both"), (1, "Jan 1 00:00:09 h both"), (2, "? ? ? h new")], "feed_id long, line string")
+    deliveries = [(1, "Jan 1 00:00:09 h both"), (1, "Jan 1 00:00:09 h both"), (2, "? ? ? h new")]
+    feed = table(spark, deliveries, "feed_id long, line string")
     with pytest.raises(FileNotFoundError):
         catalog.merge(feed)
     catalog.create(lines_table(spark, ["Jan 1 00:00:05 h both", "Jan 1 00:00:07 h old"]))

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import METRICS, manhattan
-from loglode.operators.crowds import Crowds
-from loglode.operators.nearest import core_distances, nearest_neighbors
-from loglode.operators.neighborhood import Neighborhood
-from loglode.operators.neighbors import neighbor_counts, pair_distances, radius_search, radius_self_join
-from loglode.operators.sites import Sites
-from loglode.operators.wide_vectors import approximate_nearest, close_counts
+from loglode.operators.spatial.crowds import Crowds
+from loglode.operators.spatial.nearest import core_distances, nearest_neighbors
+from loglode.operators.spatial.neighborhood import Neighborhood
+from loglode.operators.spatial.neighbors import neighbor_counts, pair_distances, radius_search, radius_self_join
+from loglode.operators.spatial.sites import Sites
+from loglode.operators.wide.approximate_nearest import approximate_nearest
+from loglode.operators.wide.close_counts import close_counts
 from tests import brute_force
 from tests.point_sets import mixed_points
 from tests.support import column, points_table, rows_of, table
@@ -44,7 +45,8 @@ def test_self_join_finds_exactly_the_pairs_in_reach(spark, metric, radius, dims)
 
 def test_a_bare_distance_function_is_searched_by_pivots(spark):
     points = points_table(spark, mixed_points())
-    assert rows_of(radius_self_join(points, 2, manhattan(3).distance)) == rows_of(radius_self_join(points, 2, "manhattan"))
+    by_pivots = radius_self_join(points, 2, manhattan(3).distance)
+    assert rows_of(by_pivots) == rows_of(radius_self_join(points, 2, "manhattan"))
 
 
 def test_search_pairs_probes_with_stored_points(spark, both_plans):
@@ -85,7 +87,7 @@ def test_bad_arguments_are_rejected(spark):
 @pytest.mark.parametrize(("metric", "dims"), [("euclidean", 3), ("earth_movers", 10), ("canberra", 2)])
 def test_nearest_neighbors_are_exact_and_ties_go_to_the_smallest_id(spark, at_scale, metric, dims):
     coords = mixed_points(dims=dims)
-    found = sorted(nearest_neighbors(points_table(spark, coords), metric).select("point_id", "neighbor_id", "distance").collect())
+    found = nearest_neighbors(points_table(spark, coords), metric).orderBy("point_id").collect()
     distances = to_others(coords, metric)
     assert [row.neighbor_id for row in found] == distances.argmin(axis=1).tolist()
     assert [row.distance for row in found] == pytest.approx(distances.min(axis=1))
@@ -114,8 +116,8 @@ def test_close_counts_are_strict_at_the_threshold(spark, both_plans):
 def test_approximate_neighbors_are_close_and_prefer_equal_vectors(spark, both_plans):
     random = np.random.default_rng(0)
     coords = np.vstack([random.normal(size=(600, 24)), random.normal(50, 0.01, (300, 24)), np.ones((3, 24))])
-    found = sorted(approximate_nearest(points_table(spark, coords)).select("point_id", "neighbor_id", "distance").collect())
+    found = approximate_nearest(points_table(spark, coords)).orderBy("point_id").collect()
     distances = to_others(coords)
-    assert [row.distance for row in found] == pytest.approx([distances[i, j] for i, j, _ in found])
+    assert all(row.distance == pytest.approx(distances[row.point_id, row.neighbor_id]) for row in found)
     assert np.mean([row.distance for row in found] <= 1.1 * distances.min(axis=1)) >= 0.94
     assert [row.neighbor_id for row in found[-3:]] == [901, 900, 900]

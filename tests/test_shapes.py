@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from loglode.operators.extent import histogram
 from loglode.operators.matrices import SingularMatrixError, cells_to_rows, pseudo_inverse
-from loglode.operators.tiles import TileSettings, Tiling
+from loglode.operators.spatial.extent import histogram
+from loglode.operators.spatial.tiles import TileSettings, Tiling
 from tests.support import column, points_table, rows_of, table
 
 
@@ -50,7 +50,8 @@ def test_tiles_cover_the_box_and_hold_their_points(spark, both_plans):
 
 def test_a_flat_box_is_never_cut(spark):
     points = points_table(spark, [[x, 7] for x in range(100)])
-    assert rows_of(Tiling.fit(points, 2, TileSettings(eps=1, points_per_tile=2)).tiles()) == [("r", [0, 7], [99, 7], 100)]
+    tiling = Tiling.fit(points, 2, TileSettings(eps=1, points_per_tile=2))
+    assert rows_of(tiling.tiles()) == [("r", [0, 7], [99, 7], 100)]
 
 
 def test_a_square_matrix_gets_its_true_inverse(spark):

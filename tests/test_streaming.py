@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loglode.operators.dbscan import DbscanSettings, dbscan
-from loglode.operators.syslog import LogCalendar
-from loglode.operators.terms import StopList
+from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
+from loglode.operators.logs.syslog import LogCalendar
+from loglode.operators.logs.terms import StopList
 from loglode.sources.tables import SCHEMAS
 from loglode.streaming.feeds import read_feed
 from loglode.streaming.logs import KindCounts, LogIngest, NewKindWatch, TopicSeries

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector, run_lengths
-from loglode.operators.batches import reduce_batches
-from loglode.operators.joins import fill_missing_keys, keep_keys, lookup, match, salt_hot_keys
-from loglode.operators.ordering import max_before, number_rows, total_before
-from loglode.operators.snapshots import snapshot
+from loglode.operators.core.batches import reduce_batches
+from loglode.operators.core.joins import fill_missing_keys, keep_keys, lookup, match, salt_hot_keys
+from loglode.operators.core.ordering import max_before, number_rows, total_before
+from loglode.operators.core.snapshots import snapshot
 from loglode.session import session_conf, shared_folder
 from tests.support import column, rows_of, table
 
@@ -81,7 +81,7 @@ def test_rows_are_numbered_across_partitions(spark, skewed, unmerged_partitions)
 
 def test_running_aggregates_carry_across_partitions(spark, unmerged_partitions):
     values = np.random.default_rng(0).integers(100, size=300).tolist()
-    rows = table(spark, [(i, "hot" if i < 290 else "cold", v) for i, v in enumerate(values)], "id long, g string, v long")
+    rows = table(spark, zip(range(300), ["hot"] * 290 + ["cold"] * 10, values), "id long, g string, v long")
     assert column(total_before(rows, [], ["id"], "v", "out"), "out", "id") == [0, *accumulate(values[:-1])]
     expected = [None, *accumulate(values[:289], max), None, *accumulate(values[290:-1], max)]
     assert column(max_before(rows, ["g"], ["id"], "v", "out"), "out", "id") == expected

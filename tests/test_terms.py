@@ -5,13 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from loglode.operators import lda, terms
-from loglode.operators.dbscan import DbscanSettings, dbscan
-from loglode.operators.labels import name_clusters, sample_clusters
-from loglode.operators.lda import CountCorpus, LdaModel, LdaSettings
-from loglode.operators.tfidf import TfidfCorpus
-from loglode.operators.topics import TopicScorer, describe_topics
-from loglode.operators.word_vectors import Word2VecSettings, WordVectors
+from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
+from loglode.operators.logs import lda, terms
+from loglode.operators.logs.labels import name_clusters, sample_clusters
+from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
+from loglode.operators.logs.tfidf import TfidfCorpus
+from loglode.operators.logs.topics import TopicScorer, describe_topics
+from loglode.operators.logs.word_vectors import Word2VecSettings, WordVectors
 from loglode.session import MODEL_VALUES, session_conf
 from loglode.sources.text_files import load_stop_list
 from tests.support import column, lines_table, rows_of, table
@@ -41,7 +41,8 @@ def test_stop_words_match_exactly_and_order_is_kept(spark, both_plans, tmp_path)
 @pytest.mark.parametrize(("size", "expected"), [(2, 2), (None, 4), (10**6, 4)])
 def test_vocabulary_ties_go_by_code_point(spark, size, expected):
     vocabulary = terms.choose_vocabulary(documents(spark, ["z é b z", "é b", "z a", ""]), size)
-    assert rows_of(vocabulary.df) == [(0, "z", 3, 3 / 8), (1, "b", 2, 5 / 8), (2, "é", 2, 7 / 8), (3, "a", 1, 1)][:expected]
+    ranking = [(0, "z", 3, 3 / 8), (1, "b", 2, 5 / 8), (2, "é", 2, 7 / 8), (3, "a", 1, 1)]
+    assert rows_of(vocabulary.df) == ranking[:expected]
 
 
 def test_count_vectors_keep_lines_without_vocabulary_terms(spark, both_plans):
@@ -52,7 +53,8 @@ def test_count_vectors_keep_lines_without_vocabulary_terms(spark, both_plans):
 
 def test_tfidf_weights_counts_without_normalizing(spark):
     messages = ["error error disk", "error password", "Accepted password"]
-    vectors = column(TfidfCorpus.fit(lines_table(spark, [f"a b c d {text}" for text in messages])).lines, "coords", "line_id")
+    corpus = TfidfCorpus.fit(lines_table(spark, [f"a b c d {text}" for text in messages]))
+    vectors = column(corpus.lines, "coords", "line_id")
     expected = np.zeros((3, 10))
     expected[[0, 0, 1, 1, 2], [4, 7, 4, 5, 5]] = 0.575364, 0.693147, 0.287682, 0.287682, 0.575364
     assert np.allclose(vectors, expected)
@@ -83,14 +85,16 @@ def test_terms_beyond_the_model_limit_still_get_vectors(spark, two_themes):
 
 
 def test_the_best_topic_uses_raw_weights_and_the_smallest_id_on_ties(spark, both_plans):
-    rows = [(7, "a", 2.0), (9, "a", 2.0), (9, "b", 0.5), (4, "z", 90.0), (1, "a", np.nan), (1, "b", -1.0), (2, "a", np.inf)]
+    rows = [(7, "a", 2.0), (9, "a", 2.0), (9, "b", 0.5), (4, "z", 90.0)]
+    rows += [(1, "a", np.nan), (1, "b", -1.0), (2, "a", np.inf)]
     scored = TopicScorer(table(spark, rows, TOPICS)).score(documents(spark, ["a a", "a b", "unknown", ""]))
     assert rows_of(scored) == [(0, 7, 4), (1, 9, 2.5), (2, 4, 0), (3, 4, 0)]
     assert TopicScorer(table(spark, [], TOPICS)).score(documents(spark, ["a"])).isEmpty()
 
 
 def test_topics_are_described_by_rank_and_share(spark):
-    described = describe_topics(table(spark, [(1, "b", 1.0), (1, "Z", 1.0), (1, "c", 2.0), (2, "a", 5.0), (2, "b", 0.0)], TOPICS))
+    rows = [(1, "b", 1.0), (1, "Z", 1.0), (1, "c", 2.0), (2, "a", 5.0), (2, "b", 0.0)]
+    described = describe_topics(table(spark, rows, TOPICS))
     expected = [(1, 1, "c", 0.5), (1, 2, "Z", 0.25), (1, 3, "b", 0.25), (2, 1, "a", 1)]
     assert rows_of(described, "topic_id", "rank", "term", "share") == expected
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loglode.functions import text
 from loglode.functions.hashing import bucket_counts
-from loglode.operators.syslog import LogCalendar, parse_records
+from loglode.operators.logs.syslog import LogCalendar, parse_records
 from tests import brute_force
 from tests.support import column, lines_table
 
@@ -24,7 +24,9 @@ def evaluate(spark, expression, lines):
 
 def test_identifiers_are_dropped_whole(spark):
     expected = {
-        "Jul  6 03:14:07 node1 sshd[42]: Failed password for root from 10.0.0.1": "jul sshd failed password for root from",
+        "Jul  6 03:14:07 node1 sshd[42]: Failed password for root from 10.0.0.1": (
+            "jul sshd failed password for root from"
+        ),
         "eth0: link-up can't pam_unix(cron:session) /var/log/app.log a.b.com": "cron session var log",
         "Échec DÉJÀ vu. Next one! end.Start": "échec déjà vu next one",
         "user=bob uid=0 x86_64 db-00-west a--b": "user bob uid db west a b",
@@ -95,7 +97,8 @@ def test_only_real_dates_and_times_make_a_header(spark):
 
 
 def test_year_and_zone_are_settings(spark):
-    [record] = parse_records(lines_table(spark, ["Feb 29 09:00:00 Host a  b"]), LogCalendar(2024, "Asia/Tokyo")).collect()
+    lines = lines_table(spark, ["Feb 29 09:00:00 Host a  b"])
+    [record] = parse_records(lines, LogCalendar(2024, "Asia/Tokyo")).collect()
     assert (record.epoch_s, record.host, record.message) == (1709164800, "Host", "a b")
 
 

@@ -145,7 +145,8 @@ def test_held_out_lines_get_archive_weights_and_their_nearest_center(spark, data
     assert scored.feed_id.equals(expected.feed_id) and np.allclose(vectors, np.stack(expected.coords))
     assert len(np.unique(own_centers, axis=0)) == scored.cluster_id.nunique()
     assert np.allclose(scored.sq_distance, np.square(vectors - own_centers).sum(axis=1))
-    assert np.allclose(scored.sq_distance, brute_force.distances(vectors, np.unique(own_centers, axis=0)).min(axis=1) ** 2)
+    to_all_centers = brute_force.distances(vectors, np.unique(own_centers, axis=0))
+    assert np.allclose(scored.sq_distance, to_all_centers.min(axis=1) ** 2)
 
 
 def test_line_leaders_match_the_greedy_walk(spark, data_dir, lines):
@@ -188,7 +189,7 @@ def test_core_distance_quantiles_are_within_a_percent_of_rank(spark, data_dir, p
 
 def test_approximate_clusters_lie_between_the_exact_ones(spark, data_dir):
     loose, tight = (
-        frame(data_dir, sql_parts.POINTS, sql_parts.dbscan("model", "points", eps, 5), "SELECT * FROM model ORDER BY id")
+        frame(data_dir, sql_parts.POINTS, sql_parts.dbscan("model", "points", eps, 5), "FROM model ORDER BY id")
         for eps in (2.2, 2)
     )
     approximate = result(density.dbscan_approximate, spark, data_dir, "point_id")
