@@ -30,6 +30,14 @@ def running_totals(values: Column) -> Column:
     )
 
 
+def only_those_in(values: Column, allowed: Column) -> Column:
+    """The values that ``allowed`` holds, in order and, unlike ``array_intersect``, with their repeats."""
+    return _once(
+        F.array_except(values, allowed),
+        lambda foreign: F.filter(values, lambda value: ~F.array_contains(foreign, value)),
+    )
+
+
 def run_lengths(ordered: Column) -> Column:
     """How often each distinct value of a sorted array without nulls occurs, in one pass."""
 

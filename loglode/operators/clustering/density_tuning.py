@@ -18,7 +18,7 @@ from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.operators.spatial.sites import Sites
 
 _MOST_SETTINGS = 63
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 1000
 _FIGURES = ("n_clusters", "n_core", "n_border", "n_noise", "largest_core")
 
 

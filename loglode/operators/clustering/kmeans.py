@@ -26,6 +26,7 @@ MAX_ITERATIONS = 20
 
 _NEAREST = "struct<sq_distance: double, center_id: long>"
 _SEED_CANDIDATES_PER_CENTER = 20
+_SEED_POOL_FACTOR = 100
 
 # Fitting stops once an iteration lowers the cost by less than this share.
 _TOLERANCE = 0.002
@@ -76,7 +77,7 @@ class Spread:
 
 
 def fit_kmeans(sites: Sites, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> KMeansModel:
-    """Fit at most ``k`` centers; there are fewer only if there are fewer sites."""
+    """Fit ``k`` centers, or fewer if the points lie on fewer spots."""
     return _fit_many(sites, Spread.of(sites), [k], max_iterations, seed)[0]
 
 
@@ -203,6 +204,9 @@ def _seed_candidates(sites: Sites, spread: Spread, size: int, seed: int) -> tupl
     importance = F.col("weight") * (offset / (spread.cost or 1.0) + 1 / spread.weight)
     luck = (F.shiftrightunsigned(F.xxhash64("site_id", F.lit(seed)), 11) + 1) / float(1 << 53)
     ranked = sites.df.select("coords", "weight", importance.alias("importance"), (importance / luck).alias("priority"))
+    if sites.rows > _SEED_POOL_FACTOR * size:
+        # The importances sum to 2, so this leaves the top-k a pool that doesn't grow with the table.
+        ranked = ranked.where(F.col("priority") > 2 / (_SEED_POOL_FACTOR * size))
     top = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
     bar = top["priority"][size].as_py() if top.num_rows > size else 0.0
     drawn = top.slice(0, size)

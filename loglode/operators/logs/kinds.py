@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglode.functions.arrays import only_those_in
 from loglode.functions.text import message_fields, message_kind, with_letters
 from loglode.operators.core.joins import lookup
 from loglode.operators.core.snapshots import materialize, snapshot
@@ -13,6 +14,7 @@ from loglode.operators.logs.syslog import LogCalendar, dated_lines, window_start
 
 # A frequent-items sketch that tracks n items miscounts none by more than this many n-ths of all rows.
 _SKETCH_ERROR = 3.5
+_SKETCH_GROUPS = 1000
 
 
 def with_kind(lines: DataFrame) -> DataFrame:
@@ -59,14 +61,20 @@ def frequent_kinds(lines: DataFrame, min_share: float = 0.005, tolerance: float
     """The kinds with at least ``min_share`` of all lines, from one pass with a sketch of fixed size.
 
     No such kind is missed and none below ``min_share - tolerance`` is reported. ``n_lines`` is off by at most
-    ``tolerance`` times the exact ``n_total``.
+    ``tolerance`` times the exact ``n_total``. The partitions' sketches are merged in two steps, so that no task has
+    to read them all.
     """
     cut = min_share - tolerance / 2
     most_kinds = math.ceil(1 / cut)
     tracked = max(most_kinds, math.ceil(2 * _SKETCH_ERROR / tolerance))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_kinds})")
     return (
         with_kind(lines)
-        .agg(F.expr(f"approx_top_k(kind, {most_kinds}, {tracked})").alias("top"), F.count("*").alias("n_total"))
+        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(kind, {tracked})").alias("sketch"), F.count("*").alias("n_total"))
+        # Spark can't combine the sketches of an empty partition; with a key, even a constant, it never tries.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("n_total").alias("n_total"))
         .select(F.inline("top").alias("kind", "n_lines"), "n_total")
         .where(F.col("n_lines") >= F.col("n_total") * cut)
     )
@@ -85,7 +93,7 @@ def constant_fields(lines: DataFrame) -> DataFrame:
             with_letters(F.min_by("fields", "line_id")).alias("candidates"),
         )
     )
-    candidates = F.filter("fields", lambda field: F.array_contains("candidates", field)).alias("fields")
+    candidates = only_those_in(F.col("fields"), F.col("candidates")).alias("fields")
     variants = (
         lookup(split, kinds, "kind")
         .groupBy("kind_id", "n_lines", candidates)

@@ -87,6 +87,6 @@ def _add_header(lines: DataFrame, log_calendar: LogCalendar, pattern: str) -> Da
     day = f"int(substr(_header, 4, {colon} - 6))"
     clock = [f"int(substr(_header, {colon} + {offset}, 2))" for offset in (-2, 1, 4)]
     time = F.make_timestamp(F.lit(log_calendar.year), *map(F.expr, [month, day, *clock]), F.lit(log_calendar.zone))
-    host = F.ltrim(F.expr(f"substr(_header, {colon} + 7)"), F.lit(_BLANKS))
+    host = F.expr(f"trim(LEADING '{_BLANKS}' FROM substr(_header, {colon} + 7))")
     matched = lines.withColumn("_header", F.regexp_substr("line", F.lit(pattern)))
     return matched.select(*lines.columns, F.unix_seconds(time).alias("epoch_s"), host.alias("host"))

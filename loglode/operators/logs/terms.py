@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.functions.arrays import run_lengths
+from loglode.functions.arrays import per_position, run_lengths
 from loglode.functions.text import words
 from loglode.functions.vocabulary import count_vector
 from loglode.operators.core.joins import fits_broadcast, lookup
@@ -115,12 +115,15 @@ def choose_vocabulary(documents: DataFrame, size: int | None = VOCABULARY_SIZE)
     Ties go by code point order. ``coverage`` is the share of all occurrences that the terms up to this one
     account for. The statistic ``n_tokens`` sums ``n``.
     """
-    counts = snapshot(term_counts(documents), total=F.sum("n"))
+    reaching_each_power_of_2 = per_position("count(CASE WHEN n >= shiftleft(1L, {i}) THEN 1 END)", 32)
+    counts = snapshot(term_counts(documents), total=F.sum("n"), reaching=reaching_each_power_of_2)
     order = [F.desc("n"), "term"]
     if size is not None and size <= _TOP_K_TERMS:
+        # Without the long tail of rare terms, each partition has little to send to the top-k.
+        floor = max((1 << power for power, terms in enumerate(counts.stats["reaching"]) if terms >= size), default=1)
         so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         places = {"term_id": F.row_number().over(so_far) - 1, "covered": F.sum("n").over(so_far)}
-        chosen = counts.df.orderBy(*order).limit(size).withColumns(places)
+        chosen = counts.df.where(F.col("n") >= floor).orderBy(*order).limit(size).withColumns(places)
     else:
         ranked = number_rows(counts.df, order, "term_id").where(F.col("term_id") < (size or counts.rows))
         chosen = total_before(ranked, [], ["term_id"], "n", "before").withColumn("covered", F.expr("before + n"))

@@ -53,7 +53,8 @@ def _closest(meeting: Meeting) -> list[np.ndarray]:
 
 def _cells_needed(sites: Sites, centers: np.ndarray, ratio: float, recall: float, seed: int) -> int:
     """How many of its nearest cells a site must visit; at least two, so that it meets a site other than itself."""
-    tests = sites.df.orderBy(F.xxhash64("site_id", F.lit(seed + 1))).limit(_TEST_QUERIES).toArrow()
+    pool = sites.df.sample(min(1.0, 2 * _TEST_QUERIES / sites.rows), seed=seed)
+    tests = pool.orderBy(F.xxhash64("site_id", F.lit(seed + 1))).limit(_TEST_QUERIES).toArrow()
     queries, query_ids = as_matrix(tests["coords"]), tests["site_id"].to_numpy()
 
     def best_per_cell(batch: pa.RecordBatch) -> np.ndarray:

@@ -79,7 +79,8 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
     that of the first well-formed line by ``point_id``.
     """
     line, coords = F.col("line"), F.col("coords")
-    numbers = F.when(line.rlike(_NUMBERS), F.split(F.rtrim(line, F.lit(",")), ",").cast("array<double>"))
+    pieces = F.array_remove(F.split(line, ","), "")
+    numbers = F.when(line.rlike(_NUMBERS), pieces.cast("array<double>"))
     first_width = F.min_by(F.size(coords), F.when(is_finite_vector(coords), F.col("point_id")))
     parsed = snapshot(lines.withColumn("coords", numbers), width=first_width)
     accepted = is_finite_vector(coords, parsed.stats["width"])

@@ -1,5 +1,9 @@
-"""Streams of Parquet files."""
+"""Feeds that deliver at least once, as streams of Parquet files."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,3 +11,18 @@ from pyspark.sql.types import StructType
 def read_feed(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive in a folder."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's row once, however late it comes again.
+
+    Spark's streaming deduplication shuffles every copy, so the copies within an Arrow batch are dropped beforehand.
+    A relay that is stuck on one row then can't swamp the task that holds its id.
+    """
+
+    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([id_column])

@@ -10,6 +10,7 @@ from loglode.operators.logs.series import METRIC_NAME, parse_series_records, ser
 from loglode.operators.logs.syslog import LogCalendar, dated_lines, long_lines, utc_day, window_start, with_header
 from loglode.operators.logs.terms import StopList, with_terms
 from loglode.operators.logs.topics import TopicScorer
+from loglode.streaming.feeds import first_deliveries
 from loglode.streaming.job import StreamJob, Writes
 
 
@@ -31,7 +32,7 @@ class LogIngest(StreamJob):
         return self._output("quarantine").read_all(self._SCHEMA)
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["feed_id"]).withColumn("status", self._calendar.status(F.col("line")))
+        return first_deliveries(stream, "feed_id").withColumn("status", self._calendar.status(F.col("line")))
 
     def _writes(self, changes: DataFrame) -> Writes:
         timing = {"delay_s": F.unix_seconds("received_at") - F.col("epoch_s"), "day": utc_day()}
@@ -45,7 +46,7 @@ class LogIngest(StreamJob):
 class KindCounts(StreamJob):
     """Keeps the lines and distinct hosts per kind of message and window of header time in ``counts``.
 
-    Each batch stores the new totals of the windows that it touched.
+    Each batch stores the new totals that it touched. They are kept by host, so no state row holds a set of hosts.
     """
 
     def __init__(self, spark: SparkSession, path: str, log_calendar: LogCalendar, window_seconds: int = 600):
@@ -55,20 +56,20 @@ class KindCounts(StreamJob):
 
     def counts(self) -> DataFrame:
         """The present ``n_lines`` and ``n_hosts`` per ``window_s`` and ``kind``. Totals only ever grow."""
-        updates = self._output("counts").read_all("window_s long, kind string, n_lines long, n_hosts long")
-        return updates.groupBy("window_s", "kind").agg(*(F.max(name).alias(name) for name in ("n_lines", "n_hosts")))
+        return (
+            self._output("counts")
+            .read_all("window_s long, kind string, host string, n_lines long")
+            .groupBy("window_s", "kind", "host")
+            .agg(F.max("n_lines").alias("n_lines"))
+            .groupBy("window_s", "kind")
+            .agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_hosts"))
+        )
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        # A line leaves two marks: its id, and its host in its window. One deduplication then serves both counts,
-        # and no state row has to hold a set of hosts.
-        marks = F.expr("stack(2, feed_id, NULL, NULL, struct(window_s, kind, host)) AS (line_mark, host_mark)")
         return (
-            with_kind(dated_lines(long_lines(stream), self._calendar))
-            .withColumn("window_s", window_start(self._window_seconds))
-            .select("window_s", "kind", marks)
-            .dropDuplicates(["line_mark", "host_mark"])
-            .groupBy("window_s", "kind")
-            .agg(F.count("line_mark").alias("n_lines"), F.count("host_mark").alias("n_hosts"))
+            with_kind(dated_lines(_mined_lines(stream), self._calendar))
+            .groupBy(window_start(self._window_seconds).alias("window_s"), "kind", "host")
+            .agg(F.count("*").alias("n_lines"))
         )
 
     def _writes(self, changes: DataFrame) -> Writes:
@@ -95,7 +96,7 @@ class NewKindWatch(StreamJob):
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return (
-            with_kind(long_lines(stream).dropDuplicates(["feed_id"]))
+            with_kind(_mined_lines(stream))
             .groupBy("kind")
             .agg(
                 F.count("*").alias("n_lines"),
@@ -133,8 +134,12 @@ class TopicSeries(StreamJob):
         return records.selectExpr("unique_id AS feed_id", "epoch_s", "host", "bigint(label) AS topic_id", "record")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return dated_lines(long_lines(stream).select("feed_id", "line").dropDuplicates(["feed_id"]), self._calendar)
+        return dated_lines(_mined_lines(stream), self._calendar)
 
     def _writes(self, changes: DataFrame) -> Writes:
         scored = self._scorer.score(with_terms(changes, self._stop_list).drop("line"))
         return {"series": scored.select(series_record(self._metric_name, "topic_id", "feed_id")).write.text}
+
+
+def _mined_lines(stream: DataFrame) -> DataFrame:
+    return first_deliveries(long_lines(stream).select("feed_id", "line"), "feed_id")

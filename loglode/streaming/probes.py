@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import is_finite_vector
 from loglode.operators.clustering.dbscan import DbscanModel
 from loglode.operators.core.snapshots import materialize
+from loglode.streaming.feeds import first_deliveries
 from loglode.streaming.job import StreamJob, Writes
 
 _TALLY = "cluster_id long, n_probes long, first_seen_s long, last_seen_s long"
@@ -35,7 +36,7 @@ class ProbeVerdicts(StreamJob):
         return _add_up(self._output("tally").read_all(_TALLY))
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["probe_id"])
+        return first_deliveries(stream, "probe_id")
 
     def _writes(self, changes: DataFrame) -> Writes:
         verdicts = materialize(self._model.predict(changes.where(self._usable)).drop("coords"))

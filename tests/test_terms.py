@@ -7,6 +7,7 @@ import pytest
 
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
 from loglode.operators.logs import lda, terms
+from loglode.operators.logs.kinds import frequent_kinds
 from loglode.operators.logs.labels import name_clusters, sample_clusters
 from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
 from loglode.operators.logs.tfidf import TfidfCorpus
@@ -155,3 +156,11 @@ def test_samples_are_fair_and_independent_of_row_order(spark):
     drawn = rows_of(sample_clusters(clustered), "cluster_id", "draw", "line_id")
     assert drawn == rows_of(sample_clusters(clustered.repartition(7)), "cluster_id", "draw", "line_id")
     assert len(drawn) == 1000 and np.mean([line_id for *_, line_id in drawn]) == pytest.approx(10_000, abs=600)
+
+
+def test_frequent_kinds_survive_a_long_tail_of_rare_ones(spark):
+    rare = "translate(string(id), '0123456789', 'abcdefghij')"
+    kind = f"CASE WHEN id % 3 = 0 THEN '' WHEN id < 900 THEN 'early' WHEN id < 1400 THEN 'scarce' ELSE {rare} END"
+    lines = spark.range(120_000, numPartitions=3).selectExpr(f"'a b c d ' || {kind} AS line")
+    found = dict(rows_of(frequent_kinds(lines, min_share=0.005, tolerance=0.001), "kind", "n_lines"))
+    assert found == pytest.approx({"": 40_000, "early": 600}, abs=120)
