@@ -54,7 +54,7 @@ class KMeansModel:
 
 
 @dataclass(frozen=True)
-class Spread:
+class Moments:
     """The total ``weight`` of a table of sites, their ``mean``, and the ``cost`` of that one center."""
 
     weight: int
@@ -62,13 +62,13 @@ class Spread:
     cost: float
 
     @classmethod
-    def of(cls, sites: Sites) -> "Spread":
-        def summarize(batch: pa.RecordBatch) -> Spread:
+    def of(cls, sites: Sites) -> "Moments":
+        def summarize(batch: pa.RecordBatch) -> Moments:
             coords, weights = as_matrix(batch["coords"]), batch["weight"].to_numpy()
             mean = np.average(coords, axis=0, weights=weights)
             return cls(int(weights.sum()), mean, float(weights @ np.square(coords - mean).sum(axis=1)))
 
-        def merge(a: Spread, b: Spread) -> Spread:
+        def merge(a: Moments, b: Moments) -> Moments:
             weight, gap = a.weight + b.weight, b.mean - a.mean
             between = float(gap @ gap) * a.weight * b.weight / weight
             return cls(weight, a.mean + gap * (b.weight / weight), a.cost + b.cost + between)
@@ -78,7 +78,7 @@ class Spread:
 
 def fit_kmeans(sites: Sites, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> KMeansModel:
     """Fit ``k`` centers, or fewer if the points lie on fewer spots."""
-    return _fit_many(sites, Spread.of(sites), [k], max_iterations, seed)[0]
+    return _fit_many(sites, Moments.of(sites), [k], max_iterations, seed)[0]
 
 
 def sweep_k(sites: Sites, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> DataFrame:
@@ -86,12 +86,12 @@ def sweep_k(sites: Sites, ks: Sequence[int], max_iterations: int = MAX_ITERATION
 
     All fits advance in the same passes over the sites.
     """
-    spread = Spread.of(sites)
-    models = _fit_many(sites, spread, ks, max_iterations, seed)
+    moments = Moments.of(sites)
+    models = _fit_many(sites, moments, ks, max_iterations, seed)
     report = {
         "k": pa.array(ks, pa.int32()),
-        "n_points": [spread.weight] * len(ks),
-        "total_cost": [spread.cost] * len(ks),
+        "n_points": [moments.weight] * len(ks),
+        "total_cost": [moments.cost] * len(ks),
         "centers": pa.array([model.centers.tolist() for model in models], pa.list_(pa.list_(pa.float64()))),
         "cost": [float(model.costs.sum()) for model in models],
     }
@@ -153,13 +153,13 @@ def _check_model_size(sites: Sites, k: int) -> None:
         raise ValueError(f"Every task holds all centers, and at most {most} fit. See {MODEL_VALUES.key}.")
 
 
-def _fit_many(sites: Sites, spread: Spread, ks: Sequence[int], max_iterations: int, seed: int) -> list[KMeansModel]:
+def _fit_many(sites: Sites, moments: Moments, ks: Sequence[int], max_iterations: int, seed: int) -> list[KMeansModel]:
     if min(ks) < 1 or max_iterations < 1:
         raise ValueError("k and the number of iterations must be at least 1.")
     _check_model_size(sites, max(ks))
     if not sites.rows:
         return [KMeansModel(np.empty((0, sites.dims)), np.empty(0, np.int64), np.empty(0)) for _ in ks]
-    candidates, weights = _seed_candidates(sites, spread, max(ks) * _SEED_CANDIDATES_PER_CENTER, seed)
+    candidates, weights = _seed_candidates(sites, moments, max(ks) * _SEED_CANDIDATES_PER_CENTER, seed)
     moving = {k: _pick_seeds(candidates, weights, k, np.random.default_rng(seed)) for k in ks}
     models: dict[int, KMeansModel] = {}
     for _ in range(max_iterations):
@@ -177,31 +177,32 @@ def _fit_many(sites: Sites, spread: Spread, ks: Sequence[int], max_iterations: i
 def _lloyd_step(sites: Sites, center_sets: list[np.ndarray]) -> list[tuple[KMeansModel, np.ndarray]]:
     """For each set of centers: how well it fits, and the means of its clusters."""
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+    def summarize(batch: pa.RecordBatch) -> list[np.ndarray]:
+        """One table per set, with a row per center: the weight, the cost and the coordinate sums of its sites."""
         coords, weights = as_matrix(batch["coords"]), batch["weight"].to_numpy()
         tables = []
         for centers in center_sets:
             nearest, squared = nearest_centers(coords, centers)
-            tables.append([np.bincount(nearest, weights * value, len(centers)) for value in (1, squared, *coords.T)])
-        return np.hstack(tables)
+            columns = [np.bincount(nearest, weights * value, len(centers)) for value in (1, squared, *coords.T)]
+            tables.append(np.column_stack(columns))
+        return tables
 
-    totals = reduce_batches(sites.df, summarize, np.add)
     steps = []
-    for centers, table in zip(center_sets, np.hsplit(totals, np.cumsum([len(centers) for centers in center_sets]))):
-        sizes, costs, sums = table[0], table[1], table[2:]
-        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers.T).T
-        steps.append((KMeansModel(centers, sizes.astype(np.int64), costs), np.ascontiguousarray(means)))
+    for centers, table in zip(center_sets, reduce_batches(sites.df, summarize, lambda a, b: list(map(np.add, a, b)))):
+        sizes, costs, sums = table[:, :1], table[:, 1], table[:, 2:]
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
+        steps.append((KMeansModel(centers, sizes.ravel().astype(np.int64), costs), means))
     return steps
 
 
-def _seed_candidates(sites: Sites, spread: Spread, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _seed_candidates(sites: Sites, moments: Moments, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``size`` sites to seed from, weighted to stand for all.
 
     Heavy and outlying sites are the most likely to be drawn (Bachem, Lucic and Krause, "Scalable k-Means
     Clustering via Lightweight Coresets", 2018).
     """
-    offset = squared_distance(F.col("coords"), F.lit(spread.mean), sites.dims)
-    importance = F.col("weight") * (offset / (spread.cost or 1.0) + 1 / spread.weight)
+    offset = squared_distance(F.col("coords"), F.lit(moments.mean), sites.dims)
+    importance = F.col("weight") * (offset / (moments.cost or 1.0) + 1 / moments.weight)
     luck = (F.shiftrightunsigned(F.xxhash64("site_id", F.lit(seed)), 11) + 1) / float(1 << 53)
     ranked = sites.df.select("coords", "weight", importance.alias("importance"), (importance / luck).alias("priority"))
     if sites.rows > _SEED_POOL_FACTOR * size:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.operators.core.batches import as_arrays, as_matrix
+from loglode.operators.core.joins import extend
 from loglode.operators.core.ordering import number_rows
 from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.spatial.grid import GRID_AXES, SLACK, Grid
@@ -66,12 +67,13 @@ def _elect(hood: Neighborhood, threshold: float) -> DataFrame:
         width = F.lit(tile_radii * hood.radius)
         tiles = Grid(hood.metric, hood.axes[:GRID_AXES], width, layer=attempt, shift=attempt * Grid.shift % 1)
         shares = _share_out(undecided.df, tiles, hood.radius, tasks)
-        leaders = snapshot(_decide_earliest(shares, threshold, _MOST_SHARES * per_task), overflow=F.bool_or("overflow"))
+        decided = _decide_earliest(shares, threshold, tasks, _MOST_SHARES * per_task)
+        leaders = snapshot(decided, overflow=F.bool_or("overflow"))
         elected.append(leaders.df.drop("overflow"))
         if tasks == 1 and not leaders.stats["overflow"]:
             break
-        covered = _close_pairs(hood, threshold, undecided, leaders).select("site_id").distinct()
-        undecided = snapshot(undecided.df.join(covered, "site_id", "left_anti"))
+        covered = _close_pairs(hood, threshold, undecided, leaders).groupBy("site_id").count()
+        undecided = snapshot(extend(undecided, covered, "site_id").df.where("count IS NULL").drop("count"))
         tile_radii = max(_LEAST_TILE_RADII, tile_radii / 2) if leaders.stats["overflow"] else tile_radii * 4
     return reduce(DataFrame.union, elected)
 
@@ -80,10 +82,10 @@ def _share_out(sites: DataFrame, tiles: Grid, radius: float, tasks: int) -> Data
     """Send each site to the ``task`` of its own tile, where it is at ``home``, and to those of the tiles in reach."""
     tiled = tiles.cells_within(tiles.own_cell(sites, "_home"), F.lit(radius))
     task, home_task = F.pmod("_cell", F.lit(tasks)), F.pmod("_home", F.lit(tasks))
-    return tiled.select("site_id", "coords", task.alias("task"), (task == home_task).alias("home"))
+    return tiled.select("site_id", "coords", task.cast("int").alias("task"), (task == home_task).alias("home"))
 
 
-def _decide_earliest(shares: DataFrame, threshold: float, most_sites: int) -> DataFrame:
+def _decide_earliest(shares: DataFrame, threshold: float, tasks: int, most_sites: int) -> DataFrame:
     """Elect leaders among the earliest ``most_sites`` of each task's share. Later sites can't affect them.
 
     ``overflow`` tells that the leader's task had to leave sites for later.
@@ -103,7 +105,7 @@ def _decide_earliest(shares: DataFrame, threshold: float, most_sites: int) -> Da
         ids = share["site_id"].to_numpy()[leads]
         return pa.table({"site_id": ids, "coords": as_arrays(coords[leads]), "overflow": np.full(len(ids), overflow)})
 
-    earliest = shares.withColumn("place", place).where(F.col("place") <= lane_rows)
+    earliest = shares.withColumn("place", place).where(F.col("place") <= lane_rows).repartitionById(tasks, "task")
     return earliest.groupBy("task").applyInArrow(decide, "site_id long, coords array<double>, overflow boolean")
 
 

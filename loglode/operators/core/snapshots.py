@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from loglode.session import shared_folder
 
 _ROWS_WORTH_SPREADING = 5000
-_BYTES_PER_CORE = 8 << 20
+_FEW_BYTES = 8 << 20
+_BYTES_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -32,12 +33,16 @@ class Snapshot:
     def select(self, *columns: str | Column) -> Self:
         return self.derive(self.df.select(*columns))
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks costly work on these rows deserves. Spark judges by bytes alone, and would use too few."""
+        return max(self.df.sparkSession.sparkContext.defaultParallelism, self.size // _BYTES_PER_TASK)
+
     def spread(self, key: str) -> DataFrame:
-        """The rows, shared among all cores if they are so few bytes that Spark would give them to just a few."""
-        cores = self.df.sparkSession.sparkContext.defaultParallelism
-        if self.rows < _ROWS_WORTH_SPREADING or self.size >= cores * _BYTES_PER_CORE:
-            return self.df
-        return self.df.repartition(cores, key)
+        """The rows in that many ``tasks``. A table large enough to fill them anyway is not shuffled."""
+        tasks = self.tasks
+        is_worth_it = self.rows >= _ROWS_WORTH_SPREADING and self.size < tasks * _FEW_BYTES
+        return self.df.repartition(tasks, key) if is_worth_it else self.df
 
 
 def materialize(df: DataFrame) -> DataFrame:

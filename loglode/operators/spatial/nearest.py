@@ -96,9 +96,10 @@ def _with_bound(sites: Sites, metric: Metric, axes: list[Axis], k: int) -> DataF
     distances = F.sort_array(F.transform(others, lambda other: metric.distance(F.col("coords"), other)))
     bound = F.get(distances, F.when(has_enough, k).otherwise(F.size(anywhere)) - 1)
     return (
-        _with_curve_position(sites.df, metric, axes)
-        .repartitionByRange("_coarse", "_fine", "site_id")
+        _with_curve_position(sites.spread("site_id"), metric, axes)
+        .repartitionByRange(sites.tasks, "_coarse", "_fine", "site_id")
         .withColumn("_run", F.spark_partition_id())
+        .repartitionById(sites.tasks, "_run")
         .withColumn("_beside", F.expr(f"array_compact(array({', '.join(beside)}))"))
         .select(*sites.df.columns, bound.alias("_bound"))
     )

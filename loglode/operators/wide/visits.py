@@ -60,6 +60,6 @@ def visit_cells(
     *salted, keys = salt_hot_keys(*sides, "cell", PAIR_SLICE_ROWS.of(visits))
     # The work grows faster than the bytes, so Spark must not merge these partitions by size. Both sides usually
     # stem from one table, and toDF gives each its own columns.
-    tasks = 2 * visits.sparkSession.sparkContext.defaultParallelism
+    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, 4 * residents.rdd.getNumPartitions())
     left, right = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in salted)
     return left.cogroup(right).applyInArrow(meet, schema)

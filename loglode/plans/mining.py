@@ -1,7 +1,7 @@
 """The log mining job: turn lines into vectors or topics, cluster them, name the clusters and export a series."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,7 +164,7 @@ def _cluster_by_word_vectors(documents: DataFrame, settings: MiningSettings) ->
 
 def _cluster_by_topics(documents: DataFrame, settings: MiningSettings, folder: str) -> tuple[DataFrame, list[Write]]:
     corpus = CountCorpus.of(documents, settings.vocabulary_size)
-    lda = LdaSettings(**{name: getattr(settings, name) for name in LdaSettings.__dataclass_fields__})
+    lda = LdaSettings(**{field.name: getattr(settings, field.name) for field in fields(LdaSettings)})
     summary = corpus_summary(corpus.bags.lines.rows, corpus.vocabulary)
     writes = [partial(write_summary, summary, f"{folder}/corpusSummary")]
     if settings.algorithm == "lda_em":

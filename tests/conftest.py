@@ -3,6 +3,7 @@ import os
 import pytest
 
 from loglode.session import build_session, session_conf
+from tests.query_runs import QueryRuns
 from tests.support import AT_SCALE
 
 
@@ -26,6 +27,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def on_full_tables(spark, data_dir):
+    return QueryRuns(spark, data_dir)
+
+
 @pytest.fixture
 def at_scale(spark):
     """Shrink every size limit, so that a few rows take the plans that are meant for huge tables."""

@@ -1,78 +1,50 @@
 """Every query against the SQL beside it: on the full tables, on odd rows and on empty tables."""
 
-import importlib
-import inspect
-import pkgutil
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from loglode import queries
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import assert_same_rows, run_sql
-
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "loglode.queries.")]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
-SQL = {name[:-4].lower(): text for module in MODULES for name, text in vars(module).items() if name.endswith("_SQL")}
-NEED_POINTS = {"coordinate_histograms", "matrix_inverse", "nearest_neighbor_histogram", "neighbor_count_histogram"}
-
-
-def run_all(spark, folder, names):
-    """Run the queries a few at a time; on small tables each mostly waits for Spark to plan its next step."""
-
-    def run(name):
-        result = QUERIES[name](spark, folder)
-        return result.columns, result.collect()
+from tests.query_runs import QUERIES, SQL, QueryRuns
+from tests.support import assert_same_rows
 
-    with ThreadPoolExecutor(4) as pool:
-        return folder, {name: pool.submit(run, name) for name in names}
-
-
-@pytest.fixture(scope="module")
-def on_full_tables(spark, data_dir):
-    return run_all(spark, data_dir, SQL)
+NEED_POINTS = {"coordinate_histograms", "matrix_inverse", "nearest_neighbor_histogram", "neighbor_count_histogram"}
 
 
 @pytest.fixture(scope="module")
 def on_odd_rows(spark, tmp_path_factory):
-    return run_all(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_rows()), QUERIES)
+    return QueryRuns(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_rows()))
 
 
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory):
-    return run_all(spark, write_tables(tmp_path_factory.mktemp("empty"), {}), QUERIES)
+    return QueryRuns(spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
-def check(name, folder, runs):
-    columns, rows = runs[name].result()
+def check(name, runs):
+    actual = runs.actual(name)
+    rows = [tuple(row.values()) for row in actual.to_pylist()]
     if name in SQL:
-        expected_columns, expected_rows = run_sql(SQL[name], folder)
-        assert columns == expected_columns
+        expected_columns, expected_rows = runs.expected(name)
+        assert actual.column_names == expected_columns
         assert_same_rows(rows, expected_rows)
     return rows
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_full_tables(name, on_full_tables):
-    assert check(name, *on_full_tables)
+    assert check(name, on_full_tables)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_odd_rows(name, on_odd_rows):
-    assert check(name, *on_odd_rows) or name in SQL
+    assert check(name, on_odd_rows) or name in SQL
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_POINTS))
 def test_empty_tables(name, on_empty_tables):
-    check(name, *on_empty_tables)
+    check(name, on_empty_tables)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_POINTS))
 def test_having_no_points_is_a_clear_error(name, on_empty_tables):
     with pytest.raises(ValueError, match="at least one|singular"):
-        check(name, *on_empty_tables)
+        on_empty_tables.actual(name)

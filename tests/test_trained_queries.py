@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loglode.queries import centers, density, logs, mining, neighbors, sql_parts, terms, tfidf, topics
+from loglode.queries import sql_parts
 from tests import brute_force
 from tests.support import run_sql
 
@@ -16,8 +16,9 @@ def frame(data_dir, *parts):
     return pd.DataFrame(rows, columns=names)
 
 
-def result(query, spark, data_dir, *order):
-    return query(spark, data_dir).toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+@pytest.fixture
+def result(on_full_tables):
+    return lambda name, *order: on_full_tables.actual(name).to_pandas().sort_values(list(order), ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -53,9 +54,9 @@ def assert_labels_follow_the_rule(lines, mined, data_dir):
         assert set(members.label) == {brute_force.label(dict(zip(members.line_id, members.line)), stopwords)}
 
 
-@pytest.mark.parametrize("query", [mining.mine_lda_online, mining.mine_lda_em, mining.mine_word2vec_kmeans])
-def test_mining_groups_names_and_numbers_every_line(spark, data_dir, lines, query):
-    mined = result(query, spark, data_dir, "line_id")
+@pytest.mark.parametrize("query", ["mine_lda_online", "mine_lda_em", "mine_word2vec_kmeans"])
+def test_mining_groups_names_and_numbers_every_line(result, data_dir, lines, query):
+    mined = result(query, "line_id")
     pd.testing.assert_frame_equal(mined[["line_id", "epoch_s", "host"]], lines[["line_id", "epoch_s", "host"]])
     assert set(mined.cluster_id) == set(range(mined.cluster_id.nunique()))
     assert_clusters_follow_kinds(lines, mined.cluster_id)
@@ -66,8 +67,8 @@ def test_mining_groups_names_and_numbers_every_line(spark, data_dir, lines, quer
     assert in_time_order.unique_id.tolist() == list(range(len(in_time_order)))
 
 
-def test_word_vector_density_clusters_are_the_repeated_wordings(spark, data_dir, lines):
-    mined = result(mining.mine_word2vec_dbscan, spark, data_dir, "line_id")
+def test_word_vector_density_clusters_are_the_repeated_wordings(result, data_dir, lines):
+    mined = result("mine_word2vec_dbscan", "line_id")
     counts = Counter(term for bag in lines.terms for term in bag)
     known = lines.terms.map(lambda bag: sorted(term for term in bag if counts[term] >= 5))
     wording = lines.line_id.groupby(known.str.join(" "))
@@ -76,8 +77,8 @@ def test_word_vector_density_clusters_are_the_repeated_wordings(spark, data_dir,
     assert_labels_follow_the_rule(lines, mined, data_dir)
 
 
-def test_word_vectors_of_terms_that_share_lines_are_more_alike(spark, data_dir, lines):
-    learned = result(terms.word2vec_fit, spark, data_dir, "term")
+def test_word_vectors_of_terms_that_share_lines_are_more_alike(result, lines):
+    learned = result("word2vec_fit", "term")
     counts = Counter(term for bag in lines.terms for term in bag)
     assert dict(zip(learned.term, learned.n)) == {term: n for term, n in counts.items() if n >= 5}
     vectors = np.stack(learned.vector)
@@ -92,8 +93,8 @@ def test_word_vectors_of_terms_that_share_lines_are_more_alike(spark, data_dir,
     assert cosines[share_a_line & ~np.eye(len(place), dtype=bool)].mean() > cosines[~share_a_line].mean() + 0.02
 
 
-def test_online_topics_explain_lines_better_than_term_frequencies(spark, data_dir, lines, vocabulary):
-    model = result(topics.lda_online_topics, spark, data_dir, "topic", "rank")
+def test_online_topics_explain_lines_better_than_term_frequencies(result, lines, vocabulary):
+    model = result("lda_online_topics", "topic", "rank")
     assert model.equals(model.sort_values(["topic", "share", "term"], ascending=[True, False, True], ignore_index=True))
     assert model["rank"].tolist() == list(range(1, len(vocabulary) + 1)) * 100
     assert model.n.tolist() == vocabulary[model.term].tolist()
@@ -104,8 +105,8 @@ def test_online_topics_explain_lines_better_than_term_frequencies(spark, data_di
     assert under_best_topic > 0.9 * (vocabulary * np.log(vocabulary / vocabulary.sum())).sum()
 
 
-def test_topic_mixes_are_shares_and_follow_kinds(spark, data_dir, lines, vocabulary):
-    mixed = result(topics.lda_em_topic_mix, spark, data_dir, "line_id")
+def test_topic_mixes_are_shares_and_follow_kinds(result, lines, vocabulary):
+    mixed = result("lda_em_topic_mix", "line_id")
     mixes = np.stack(mixed.mix)
     assert mixed.n_tokens.tolist() == [sum(term in vocabulary.index for term in bag) for bag in lines.terms]
     assert mixes.shape == (len(lines), 100) and mixes.min() > 0 and np.allclose(mixes.sum(axis=1), 1, rtol=1e-12)
@@ -113,22 +114,22 @@ def test_topic_mixes_are_shares_and_follow_kinds(spark, data_dir, lines, vocabul
     assert_clusters_follow_kinds(lines, mixed.topic)
 
 
-def test_log_likelihood_beats_term_frequencies(spark, data_dir, lines, vocabulary):
-    [report] = topics.lda_log_likelihood(spark, data_dir).collect()
+def test_log_likelihood_beats_term_frequencies(result, lines, vocabulary):
+    [report] = result("lda_log_likelihood").itertuples()
     assert (report.n_lines, report.n_tokens) == (len(lines), vocabulary.sum())
     assert report.baseline == pytest.approx((vocabulary * np.log(vocabulary / vocabulary.sum())).sum() / len(lines))
     assert report.baseline < report.log_likelihood < 0
 
 
-def test_line_kmeans_is_as_good_as_kmeans_plus_plus(spark, data_dir, lines, line_cost_limit):
-    mined = result(mining.mine_tfidf_kmeans, spark, data_dir, "line_id")
+def test_line_kmeans_is_as_good_as_kmeans_plus_plus(result, lines, line_cost_limit):
+    mined = result("mine_tfidf_kmeans", "line_id")
     assert mined.line.equals(lines.line) and set(mined.cluster_id) <= set(range(100))
     assert mined.groupby(lines.coords.map(tuple)).cluster_id.nunique().max() == 1
     assert brute_force.cluster_cost(np.stack(lines.coords), mined.cluster_id) < line_cost_limit
 
 
-def test_k_sweep_reports_the_true_costs(spark, data_dir, lines, line_cost_limit):
-    sweep, vectors = result(tfidf.kmeans_k_sweep, spark, data_dir, "k"), np.stack(lines.coords)
+def test_k_sweep_reports_the_true_costs(result, lines, line_cost_limit):
+    sweep, vectors = result("kmeans_k_sweep", "k"), np.stack(lines.coords)
     assert sweep.k.tolist() == sweep.centers.map(len).tolist() == [25, 50, 100, 200]
     assert sweep.cost.is_monotonic_decreasing and sweep.cost[2] < line_cost_limit
     for fit in sweep.itertuples():
@@ -137,8 +138,8 @@ def test_k_sweep_reports_the_true_costs(spark, data_dir, lines, line_cost_limit)
         assert (fit.n_lines, fit.total_cost, fit.cost) == pytest.approx(expected)
 
 
-def test_held_out_lines_get_archive_weights_and_their_nearest_center(spark, data_dir):
-    scored = result(tfidf.score_held_out, spark, data_dir, "feed_id")
+def test_held_out_lines_get_archive_weights_and_their_nearest_center(result, data_dir):
+    scored = result("score_held_out", "feed_id")
     hashed, weighted = sql_parts.hashed("hashed_feed", "long_feed"), sql_parts.weighted("new", "hashed_feed")
     expected = frame(data_dir, sql_parts.TFIDF, sql_parts.FEED, hashed, weighted, "SELECT * FROM new ORDER BY feed_id")
     vectors, own_centers = np.stack(scored.vector), np.stack(scored.center)
@@ -149,20 +150,20 @@ def test_held_out_lines_get_archive_weights_and_their_nearest_center(spark, data
     assert np.allclose(scored.sq_distance, to_all_centers.min(axis=1) ** 2)
 
 
-def test_line_leaders_match_the_greedy_walk(spark, data_dir, lines):
-    mined = result(mining.mine_tfidf_leader, spark, data_dir, "line_id")
+def test_line_leaders_match_the_greedy_walk(result, lines):
+    mined = result("mine_tfidf_leader", "line_id")
     assert mined.leader_id.tolist() == lines.line_id[brute_force.leaders(np.stack(lines.coords), 20)].tolist()
     assert mined.cluster_id.tolist() == mined.leader_id.rank(method="dense").tolist()
 
 
-def test_point_leaders_match_the_greedy_walk(spark, data_dir, points):
-    led = result(centers.leader_clusters, spark, data_dir, "point_id")
+def test_point_leaders_match_the_greedy_walk(result, points):
+    led = result("leader_clusters", "point_id")
     assert led.leader_id.tolist() == points.id[brute_force.leaders(np.stack(points.coords), 20)].tolist()
     assert led.cluster_id.tolist() == led.leader_id.rank(method="dense").tolist()
 
 
-def test_point_kmeans_reports_the_true_sizes_and_costs(spark, data_dir, points):
-    fit, coords = result(centers.kmeans_fit, spark, data_dir, "cluster_id"), np.stack(points.coords)
+def test_point_kmeans_reports_the_true_sizes_and_costs(result, points):
+    fit, coords = result("kmeans_fit", "cluster_id"), np.stack(points.coords)
     squared = brute_force.distances(coords, np.stack(fit.center)) ** 2
     assert fit.cluster_id.tolist() == list(range(100))
     assert fit.n_points.tolist() == np.bincount(squared.argmin(axis=1), minlength=100).tolist()
@@ -170,29 +171,29 @@ def test_point_kmeans_reports_the_true_sizes_and_costs(spark, data_dir, points):
     assert fit.cost.sum() < 1.1 * brute_force.kmeans_plus_plus_cost(coords, 100)
 
 
-def test_refined_centers_match_twenty_plain_iterations(spark, data_dir, points):
+def test_refined_centers_match_twenty_plain_iterations(result, data_dir, points):
     start = frame(data_dir, sql_parts.usable("start", "start_centers", "center_id"), "SELECT * FROM start ORDER BY id")
     expected, nearest = brute_force.lloyd(np.stack(points.coords), np.stack(start.coords), 20)
-    refined = result(centers.kmeans_refine, spark, data_dir, "center_id")
+    refined = result("kmeans_refine", "center_id")
     assert refined.center_id.equals(start.id) and np.allclose(np.stack(refined.coords), expected, rtol=1e-12)
     assert refined.n_points.tolist() == np.bincount(nearest, minlength=len(start)).tolist()
 
 
-def test_core_distance_quantiles_are_within_a_percent_of_rank(spark, data_dir, points):
+def test_core_distance_quantiles_are_within_a_percent_of_rank(result, points):
     coords = np.stack(points.coords)
     exact = np.sqrt([np.partition(np.square(coords - point).sum(axis=1), 4)[4] for point in coords])
-    quantiles = result(neighbors.approx_core_distance_quantiles, spark, data_dir, "percent")
+    quantiles = result("approx_core_distance_quantiles", "percent")
     assert quantiles.percent.tolist() == [10, 25, 50, 75, 90, 95] and set(quantiles.n_points) == {len(points)}
     for percent, eps in zip(quantiles.percent, quantiles.eps):
         assert 100 * np.mean(exact <= eps) >= percent - 1 and 100 * np.mean(exact < eps) <= percent + 1
 
 
-def test_approximate_clusters_lie_between_the_exact_ones(spark, data_dir):
+def test_approximate_clusters_lie_between_the_exact_ones(result, data_dir):
     loose, tight = (
         frame(data_dir, sql_parts.POINTS, sql_parts.dbscan("model", "points", eps, 5), "FROM model ORDER BY id")
         for eps in (2.2, 2)
     )
-    approximate = result(density.dbscan_approximate, spark, data_dir, "point_id")
+    approximate = result("dbscan_approximate", "point_id")
     for finer, coarser in [(tight, approximate), (approximate, loose)]:
         assert coarser.is_core[finer.is_core].all() and coarser.cluster_id[finer.cluster_id > 0].all()
         assert coarser.cluster_id[finer.is_core].groupby(finer.cluster_id).nunique().max() == 1
@@ -200,26 +201,26 @@ def test_approximate_clusters_lie_between_the_exact_ones(spark, data_dir):
     assert (first_cores + 1).tolist() == first_cores.index.tolist()
 
 
-def test_approximate_neighbors_of_embeddings_are_nearly_the_nearest(spark, data_dir):
+def test_approximate_neighbors_of_embeddings_are_nearly_the_nearest(result, data_dir):
     _, rows = run_sql("SELECT vec_id, embedding FROM embeddings WHERE len(embedding) = 64 ORDER BY vec_id", data_dir)
     ids, vectors = map(np.array, zip(*rows))
-    found = result(neighbors.approx_nearest_wide, spark, data_dir, "vec_id")
+    found = result("approx_nearest_wide", "vec_id")
     nearest = np.array([np.partition(np.linalg.norm(vectors - vector, axis=1), 1)[1] for vector in vectors])
     assert found.vec_id.tolist() == ids.tolist() and (found.vec_id != found.neighbor_id).all()
     assert np.allclose(found.distance, np.linalg.norm(vectors - vectors[ids.searchsorted(found.neighbor_id)], axis=1))
     assert np.mean(found.distance <= 1.1 * nearest) >= 0.94
 
 
-def test_frequent_kinds_keep_their_bounds(spark, data_dir, lines):
-    reported = result(logs.approx_frequent_kinds, spark, data_dir, "kind").set_index("kind")
+def test_frequent_kinds_keep_their_bounds(result, lines):
+    reported = result("approx_frequent_kinds", "kind").set_index("kind")
     shares = lines.kind.value_counts(normalize=True)
     assert set(shares[shares >= 0.005].index) <= set(reported.index) <= set(shares[shares >= 0.004].index)
     assert set(reported.n_total) == {len(lines)}
     assert (reported.n_lines / len(lines) - shares[reported.index]).abs().max() <= 0.001
 
 
-def test_vocabulary_sizes_are_within_five_percent(spark, data_dir, lines):
-    estimates = result(terms.approx_vocabulary_size, spark, data_dir, "scope", "source_path")
+def test_vocabulary_sizes_are_within_five_percent(result, lines):
+    estimates = result("approx_vocabulary_size", "scope", "source_path")
     groups = {("all", ""): lines, **{("file", path): rows for path, rows in lines.groupby("source_path")}}
     assert list(zip(estimates.scope, estimates.source_path)) == list(groups)
     for estimate, rows in zip(estimates.itertuples(), groups.values()):
