@@ -55,7 +55,7 @@ def reduce_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], T], merg
         yield from emit(merged(summarize(batch) for batch in batches if batch.num_rows))
 
     def merge_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from emit(merged(pickle.loads(item.as_py()) for batch in batches for item in batch["summary"]))
+        yield from emit(merged(_unpacked(batches)))
 
     tasks = df.rdd.getNumPartitions()
     summaries = df.mapInArrow(summarize_task, _SUMMARY)
@@ -63,4 +63,8 @@ def reduce_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], T], merg
         tasks = math.ceil(tasks / _FAN_IN)
         regrouped = summaries.repartitionById(tasks, F.col("task") % tasks).sortWithinPartitions("task")
         summaries = regrouped.mapInArrow(merge_task, _SUMMARY)
-    return merged(pickle.loads(row.summary) for row in summaries.collect())
+    return merged(_unpacked(summaries.toArrow().to_batches()))
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    return (pickle.loads(summary.as_buffer()) for batch in batches for summary in batch["summary"])

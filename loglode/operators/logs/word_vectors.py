@@ -19,6 +19,8 @@ from loglode.session import MODEL_VALUES
 # The partitions' models are averaged, which dilutes what each has learned; each should see this many tokens.
 _TOKENS_PER_PARTITION = 100_000
 
+_WHOLE_LINE = 1 << 30
+
 
 @dataclass(frozen=True)
 class Word2VecSettings:
@@ -99,6 +101,7 @@ def _skip_gram(sentences: DataFrame, settings: Word2VecSettings, min_count: int,
         windowSize=settings.window,
         minCount=min_count,
         maxIter=settings.passes,
+        maxSentenceLength=_WHOLE_LINE,
         seed=settings.seed,
         numPartitions=min(cores, tokens // _TOKENS_PER_PARTITION + 1),
     )
