@@ -25,12 +25,8 @@ def root_sites(hood: Neighborhood, min_pts: int, with_borders: bool) -> DataFram
     marked = _mark_cores(crowds, min_pts)
     cores = marked.where("is_core")
     roots = marked.derive(label_components(_core_edges(crowds, cores)).toDF("node", "root"))
-    attached = cores.df.select("site_id", "node")
-    if with_borders:
-        beside_a_core = hood.pairs(marked.df.where("NOT is_core AND n_neighbors > weight"), cores)
-        attached = attached.union(beside_a_core.select("site_id", "near_node"))
-    lowest = lookup(attached, roots, "node").groupBy("site_id").agg(F.min("root").alias("root"))
-    return materialize(extend(marked, lowest, "site_id").df.drop("crowd_id", "known_root", "node"))
+    rooted = snapshot(lookup(marked.df, roots, "node", "left").drop("crowd_id", "known_root", "node"))
+    return _attach_borders(hood, rooted) if with_borders else rooted.df
 
 
 def _mark_cores(crowds: Crowds, min_pts: int) -> Snapshot:
@@ -62,3 +58,12 @@ def _core_edges(crowds: Crowds, cores: Snapshot) -> DataFrame:
             newly_crowded = cores.where("crowd_id IS NOT NULL AND known_root IS NULL")
             edges = edges.union(hood.pairs(known.where("crowd_id IS NULL"), newly_crowded).selectExpr(*ends))
     return edges
+
+
+def _attach_borders(hood: Neighborhood, sites: Snapshot) -> DataFrame:
+    """Give each site that isn't core the lowest root among its core neighbors, of which it has only a few."""
+    may_be_border = F.expr("NOT is_core AND n_neighbors > weight")
+    candidates = sites.derive(sites.df.where(may_be_border).drop("root"))
+    beside_a_core = hood.pairs(candidates.spread("site_id"), sites.where("is_core"))
+    lowest = beside_a_core.groupBy("site_id").agg(F.min("near_root").alias("root"))
+    return sites.df.where(~may_be_border).unionByName(materialize(extend(candidates, lowest, "site_id").df))

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.session import BROADCAST_BYTES, KEY_SLICE_ROWS, PAIR_SLICE_ROWS
@@ -23,7 +24,7 @@ class Salted(NamedTuple):
     keys: list[str]
 
     def join(self, how: str) -> DataFrame:
-        return self.left.join(self.right.hint("merge"), self.keys, how).drop(*_SALTS)
+        return _join(self.left, self.right.hint("merge"), self.keys, how).drop(*_SALTS)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "inner") -> DataFrame:
@@ -33,7 +34,7 @@ def lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "in
     """
     measured = table if isinstance(table, Snapshot) else snapshot(table)
     if fits_broadcast(measured):
-        return rows.join(F.broadcast(measured.df), on, how)
+        return _join(rows, F.broadcast(measured.df), [on], how)
     return salt_hot_keys(rows, measured.df, on, KEY_SLICE_ROWS.of(rows), right_is_unique=True).join(how)
 
 
@@ -49,7 +50,7 @@ def extend(table: Snapshot, values: DataFrame, on: str) -> Snapshot:
 def match(left: DataFrame, right: Snapshot, on: str) -> DataFrame:
     """Inner join in which both sides repeat keys. Work grows with their product, so slices are kept small."""
     if fits_broadcast(right):
-        return left.join(F.broadcast(right.df), on)
+        return _join(left, F.broadcast(right.df), [on], "inner")
     return salt_hot_keys(left, right.df, on, PAIR_SLICE_ROWS.of(left)).join("inner")
 
 
@@ -95,3 +96,18 @@ def fill_missing_keys(keys: DataFrame, values: DataFrame, on: str, defaults: dic
 def fits_broadcast(table: Snapshot) -> bool:
     """Whether a table's measured size allows a copy in every executor."""
     return table.size <= BROADCAST_BYTES.of(table.df)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """An equi-join. Spark sorts and hashes nested keys slowly, so it gets their hash and checks the matches."""
+    key, *salts = keys
+    if not isinstance(left.schema[key].dataType, ArrayType | StructType):
+        return left.join(right, keys, how)
+    others = {name: f"_other_{name}" for name in keys}
+    # Stated as a range, the check isn't taken for one more join key.
+    conditions = [
+        f"xxhash64(`{key}`) = xxhash64(`{others[key]}`)",
+        f"`{key}` <= `{others[key]}` AND `{key}` >= `{others[key]}`",
+        *(f"{salt} = {others[salt]}" for salt in salts),
+    ]
+    return left.join(right.withColumnsRenamed(others), F.expr(" AND ".join(conditions)), how).drop(*others.values())

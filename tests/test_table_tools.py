@@ -48,6 +48,14 @@ def test_lookup_equals_a_plain_join(spark, both_plans, skewed, how):
     assert rows_of(lookup(skewed, names, "key", how)) == rows_of(skewed.join(names, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_lookup_by_array_equals_a_plain_join(spark, both_plans, skewed, how):
+    rows = skewed.selectExpr("id", "if(key IS NULL, NULL, array(-double(key), 1)) AS key")
+    names = spark.range(0, -60, -2).selectExpr("array(double(id), 1) AS key", "string(id) AS name")
+    expected = rows.join(names, "key", how)
+    assert rows_of(lookup(rows, names, "key", how), *expected.columns) == rows_of(expected)
+
+
 def test_match_equals_a_plain_join(both_plans, skewed):
     other = skewed.toDF("other_id", "key")
     assert rows_of(match(skewed, snapshot(other), "key")) == rows_of(skewed.join(other, "key"))
