@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.operators.core.batches import as_arrays, as_matrix
-from loglode.operators.core.joins import extend
+from loglode.operators.core.joins import lookup
 from loglode.operators.core.ordering import number_rows
 from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.spatial.grid import GRID_AXES, SLACK, Grid
@@ -72,8 +72,8 @@ def _elect(hood: Neighborhood, threshold: float) -> DataFrame:
         elected.append(leaders.df.drop("overflow"))
         if tasks == 1 and not leaders.stats["overflow"]:
             break
-        covered = _close_pairs(hood, threshold, undecided, leaders).groupBy("site_id").count()
-        undecided = snapshot(extend(undecided, covered, "site_id").df.where("count IS NULL").drop("count"))
+        covered = _close_pairs(hood, threshold, undecided, leaders).select("site_id").distinct()
+        undecided = snapshot(lookup(undecided.df, undecided.derive(covered), "site_id", "left_anti"))
         tile_radii = max(_LEAST_TILE_RADII, tile_radii / 2) if leaders.stats["overflow"] else tile_radii * 4
     return reduce(DataFrame.union, elected)
 

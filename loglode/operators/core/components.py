@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def label_components(edges: DataFrame) -> DataFrame:
     """Each ``node_id`` of the undirected ``src``-``dst`` edges, with the smallest id it reaches as ``component_id``."""
     limit = EDGES_PER_TASK.of(edges)
-    stars = snapshot(_contract(edges.select("src", "dst"), limit))
+    stars = snapshot(_contract(edges.selectExpr("bigint(src)", "bigint(dst)"), limit))
     if stars.rows <= limit:
         return _roots(stars, limit, level=0).toDF("node_id", "component_id")
     roots = materialize(_merge(stars.df, limit, level=0))

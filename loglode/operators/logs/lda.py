@@ -90,7 +90,8 @@ class LdaModel:
         if min(line_prior, term_prior) <= 0:
             raise ValueError("Online learning needs positive priors.")
         topics = partial(Topics, line_prior=line_prior, variational=True)
-        share = min(1.0, _BATCH_SHARE + 1 / max(1, corpus.bags.lines.rows))
+        share = min(1.0, _BATCH_SHARE + 1 / max(1, corpus.bags.n_lines))
+        # A bag is drawn as often as at least one of its lines would be, and then stands for the draws that miss it.
         any_line_drawn = f"(1 - pow({1 - share!r}D, weight))"
 
         def step(weights: np.ndarray, iteration: int) -> np.ndarray:
@@ -133,7 +134,7 @@ class LdaModel:
 
     def fit_report(self, mixes: DataFrame) -> DataFrame:
         """One row: the ``log_likelihood`` per line under ``mixes``, and the ``baseline`` of plain term frequencies."""
-        n_lines, n_tokens = self.corpus.bags.lines.rows, self.corpus.vocabulary.stats["n_tokens"]
+        n_lines, n_tokens = self.corpus.bags.n_lines, self.corpus.vocabulary.stats["n_tokens"]
         by_topics = mixes.selectExpr("weight * log_likelihood AS log_likelihood")
         by_frequency = self.corpus.vocabulary.df.selectExpr(f"n * ln(n / {n_tokens}) AS baseline")
         per_line = F.lit(1 / n_lines if n_tokens else None)
@@ -169,24 +170,28 @@ def _train(
     corpus: CountCorpus, settings: LdaSettings, method: str, step: Callable[[np.ndarray, int], np.ndarray]
 ) -> np.ndarray:
     """Apply ``step`` to random topics, or to the latest saved ones, until the iterations are done."""
-    vectors, shape = corpus.vectors, (corpus.vocabulary.rows, settings.k)
+    shape = (corpus.vocabulary.rows, settings.k)
     if min(settings.k, settings.iterations, settings.checkpoint_interval) < 1:
         raise ValueError(f"k, the iterations and the checkpoint interval must be at least 1: {settings}.")
-    if shape[0] * shape[1] > MODEL_VALUES.of(vectors.df):
+    if shape[0] * shape[1] > MODEL_VALUES.of(corpus.vectors.df):
         raise ValueError(f"Every task holds the {shape} topic matrix; choose fewer terms or raise {MODEL_VALUES.key}.")
     weights = np.random.default_rng(settings.seed).gamma(100, 1 / 100, shape).astype(np.float32)
-    done, saved = 0, None
     if not weights.size:
         return weights
-    if settings.checkpoint_dir:
-        identity = (vectors.stats["checksum"], shape, settings.line_prior, settings.term_prior, settings.seed)
-        name = f"lda-{method}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
-        saved = VersionedFolder(vectors.df.sparkSession, f"{settings.checkpoint_dir}/{name}")
-        if done := saved.latest(before=settings.iterations + 1) or 0:
-            weights = as_matrix(saved.read(done).toArrow().sort_by("term_id")["weights"]).astype(np.float32)
-    for iteration in range(done + 1, settings.iterations + 1):
+    saved = _saved_states(corpus, settings, method) if settings.checkpoint_dir else None
+    done = saved.latest(before=settings.iterations + 1) if saved else None
+    if done:
+        weights = as_matrix(saved.read(done).toArrow().sort_by("term_id")["weights"]).astype(np.float32)
+    for iteration in range((done or 0) + 1, settings.iterations + 1):
         weights = step(weights, iteration)
         if saved and iteration % settings.checkpoint_interval == 0:
             state = pa.table({"term_id": np.arange(len(weights)), "weights": as_arrays(weights)})
-            saved.publish(iteration, vectors.df.sparkSession.createDataFrame(state).write.parquet)
+            saved.publish(iteration, saved.spark.createDataFrame(state).write.parquet)
     return weights
+
+
+def _saved_states(corpus: CountCorpus, settings: LdaSettings, method: str) -> VersionedFolder:
+    """A folder named after everything that the topics depend on, so that no other fit resumes from them."""
+    identity = (corpus.vectors.stats["checksum"], settings.k, settings.line_prior, settings.term_prior, settings.seed)
+    name = f"lda-{method}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
+    return VersionedFolder(corpus.vectors.df.sparkSession, f"{settings.checkpoint_dir}/{name}")

@@ -13,7 +13,7 @@ from loglode.functions.text import words
 from loglode.functions.vocabulary import count_vector
 from loglode.operators.core.joins import fits_broadcast, lookup
 from loglode.operators.core.ordering import number_rows, total_before
-from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.session import INLINE_STOPWORDS
 
 VOCABULARY_SIZE = 10_000
@@ -48,9 +48,9 @@ class StopList:
         """Drop the listed words from ``terms``, keeping the order and repeats of the rest."""
         if self._table is not None:
             keys = _keys(documents)
-            occurrences = documents.select(*keys, F.posexplode_outer("terms").alias("_place", "term"))
+            placed = documents.select(*keys, F.posexplode_outer("terms").alias("_place", "term"))
             kept = F.when(F.col("_stopped").isNull() & F.col("term").isNotNull(), F.struct("_place", "term"))
-            marked = lookup(occurrences, self._table, "term", "left")
+            marked = lookup(placed, self._table, "term", "left")
             return marked.groupBy(*keys).agg(F.sort_array(F.collect_list(kept))["term"].alias("terms"))
         if not self._inline:
             return documents
@@ -65,19 +65,22 @@ class Bags:
     ``table`` has ``bag_id`` (the smallest ``line_id``), ``terms`` and ``weight`` (the number of lines).
     """
 
-    lines: Snapshot
+    lines: DataFrame
     table: Snapshot
+    n_lines: int
 
     @classmethod
     def of(cls, documents: DataFrame) -> "Bags":
-        lines = snapshot(documents)
-        bags = lines.df.groupBy(F.sort_array("terms").alias("terms"))
-        return cls(lines, snapshot(bags.agg(F.min("line_id").alias("bag_id"), F.count("*").alias("weight"))))
+        lines = materialize(documents)
+        groups = lines.groupBy(F.sort_array("terms").alias("terms"))
+        bags = groups.agg(F.min("line_id").alias("bag_id"), F.count("*").alias("weight"))
+        table = snapshot(bags, n_lines=F.sum("weight"))
+        return cls(lines, table, table.stats["n_lines"] or 0)
 
     def to_lines(self, results: DataFrame) -> DataFrame:
         """Give every line the columns that ``results`` holds for its ``bag_id``."""
         by_terms = self.table.df.select("bag_id", "terms").join(results, "bag_id").drop("bag_id")
-        return lookup(self.lines.df.withColumn("terms", F.sort_array("terms")), by_terms, "terms").drop("terms")
+        return lookup(self.lines.withColumn("terms", F.sort_array("terms")), by_terms, "terms").drop("terms")
 
 
 def with_terms(lines: DataFrame, stop_list: StopList, text: Column | None = None) -> DataFrame:
@@ -117,16 +120,10 @@ def choose_vocabulary(documents: DataFrame, size: int | None = VOCABULARY_SIZE)
     """
     reaching_each_power_of_2 = per_position("count(CASE WHEN n >= shiftleft(1L, {i}) THEN 1 END)", 32)
     counts = snapshot(term_counts(documents), total=F.sum("n"), reaching=reaching_each_power_of_2)
-    order = [F.desc("n"), "term"]
-    if size is not None and size <= _TOP_K_TERMS:
-        # Without the long tail of rare terms, each partition has little to send to the top-k.
-        floor = max((1 << power for power, terms in enumerate(counts.stats["reaching"]) if terms >= size), default=1)
-        so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        places = {"term_id": F.row_number().over(so_far) - 1, "covered": F.sum("n").over(so_far)}
-        chosen = counts.df.where(F.col("n") >= floor).orderBy(*order).limit(size).withColumns(places)
-    else:
-        ranked = number_rows(counts.df, order, "term_id").where(F.col("term_id") < (size or counts.rows))
-        chosen = total_before(ranked, [], ["term_id"], "n", "before").withColumn("covered", F.expr("before + n"))
+    size = counts.rows if size is None else size
+    # The long tail of rare terms can't make the cut, and needn't be ranked.
+    floor = max((1 << power for power, terms in enumerate(counts.stats["reaching"]) if terms >= size), default=1)
+    chosen = _most_frequent(counts.df.where(F.col("n") >= floor), size)
     coverage = (F.col("covered") / F.lit(counts.stats["total"] or 1)).alias("coverage")
     vocabulary = chosen.select(F.col("term_id").cast("int"), "term", "n", coverage)
     return snapshot(vocabulary, n_tokens=F.coalesce(F.sum("n"), F.lit(0)))
@@ -196,5 +193,16 @@ def estimate_distinct_terms(documents: DataFrame) -> DataFrame:
     return files.union(sketches.agg(F.lit("all"), F.lit(""), n_tokens, n_terms))
 
 
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The first ``size`` terms with their ``term_id`` and the occurrences ``covered`` up to each."""
+    order = [F.desc("n"), "term"]
+    if size > _TOP_K_TERMS:
+        ranked = number_rows(counts, order, "term_id").where(F.col("term_id") < size)
+        return total_before(ranked, [], ["term_id"], "n", "before").withColumn("covered", F.expr("before + n"))
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    top = counts.orderBy(*order).limit(size)
+    return top.withColumns({"term_id": F.row_number().over(so_far) - 1, "covered": F.sum("n").over(so_far)})
+
+
 def _keys(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "terms"]

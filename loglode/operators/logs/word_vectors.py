@@ -60,7 +60,7 @@ class WordVectors:
         if frequent.rows > room:
             min_count = frequent.df.orderBy(F.desc("n")).limit(room + 1).agg(F.min("n")).first()[0] + 1
         if (frequent.stats["most"] or 0) >= min_count:
-            vectors = _skip_gram(bags.lines.df, settings, min_count, frequent.stats["tokens"])
+            vectors = _skip_gram(bags.lines, settings, min_count, frequent.stats["tokens"])
         else:
             vectors = counts.sparkSession.createDataFrame([], "term string, vector array<double>")
         if frequent.rows > room:

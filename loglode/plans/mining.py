@@ -165,7 +165,7 @@ def _cluster_by_word_vectors(documents: DataFrame, settings: MiningSettings) ->
 def _cluster_by_topics(documents: DataFrame, settings: MiningSettings, folder: str) -> tuple[DataFrame, list[Write]]:
     corpus = CountCorpus.of(documents, settings.vocabulary_size)
     lda = LdaSettings(**{field.name: getattr(settings, field.name) for field in fields(LdaSettings)})
-    summary = corpus_summary(corpus.bags.lines.rows, corpus.vocabulary)
+    summary = corpus_summary(corpus.bags.n_lines, corpus.vocabulary)
     writes = [partial(write_summary, summary, f"{folder}/corpusSummary")]
     if settings.algorithm == "lda_em":
         model = LdaModel.fit_em(corpus, lda)

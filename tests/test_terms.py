@@ -108,7 +108,7 @@ def test_online_topics_tell_two_themes_apart(two_themes):
 
 def test_the_log_likelihood_follows_from_the_mixes_and_topics(two_themes):
     model = LdaModel.fit_em(two_themes, LdaSettings(k=2, iterations=8, line_prior=1.5))
-    lines = sorted(two_themes.bags.lines.df.join(two_themes.bags.to_lines(model.mixes()), "line_id").collect())
+    lines = sorted(two_themes.bags.lines.join(two_themes.bags.to_lines(model.mixes()), "line_id").collect())
     shares = {(row.topic_id, row.term): row.share for row in model.topic_terms().collect()}
     expected = sum(math.log(np.dot(row.mix, [shares[0, term], shares[1, term]])) for row in lines for term in row.terms)
     report = model.fit_report(model.mixes()).first()
