@@ -16,6 +16,7 @@ from loglode.plans import point_jobs
 from loglode.plans.held_out import score_held_out
 from loglode.plans.mining import ALGORITHMS, METHODS, MiningSettings, mine_logs
 from loglode.session import build_session
+from loglode.sources.text_files import LineSource
 
 # Other spellings of algorithms and methods, in lower case.
 _ALIASES = {"onlinelda": "lda_online", "emlda": "lda_em", "dbscandirect": "leader"}
@@ -40,12 +41,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        args.run(build_session(f"loglode {args.command}", args.master), args)
+        spark = build_session(f"loglode {args.command}", args.master)
+        args.run(spark, spark.read.parquet(*args.inputs) if args.parquet else args.inputs, args)
     except (ValueError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"loglode: {error}\n")
 
 
-def _mine(spark: SparkSession, args: Namespace) -> None:
+def _mine(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
     settings = MiningSettings(
         algorithm=args.algorithm,
         method=args.method,
@@ -56,25 +58,26 @@ def _mine(spark: SparkSession, args: Namespace) -> None:
         tfidf_series=args.tfidf_series,
         **{name: getattr(args, name) for name in _MINING_OPTIONS},
     )
-    mine_logs(spark, args.inputs, args.output, args.job_name, settings, args.stopwords)
+    mine_logs(spark, inputs, args.output, args.job_name, settings, args.stopwords)
 
 
-def _score(spark: SparkSession, args: Namespace) -> None:
-    score_held_out(spark, args.inputs, args.test, args.k, args.output)
+def _score(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
+    test = spark.read.parquet(args.test) if args.parquet else args.test
+    score_held_out(spark, inputs, test, args.k, args.output)
 
 
-def _dbscan(spark: SparkSession, args: Namespace) -> None:
+def _dbscan(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
     point_jobs.cluster_point_file(
-        spark, args.inputs, args.output, args.eps, args.min_pts, args.distance, args.border_as_noise
+        spark, inputs, args.output, args.eps, args.min_pts, args.distance, args.border_as_noise
     )
 
 
-def _nearest_histogram(spark: SparkSession, args: Namespace) -> None:
-    point_jobs.nearest_neighbor_histogram(spark, args.inputs, args.output, args.distance, args.buckets)
+def _nearest_histogram(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
+    point_jobs.nearest_neighbor_histogram(spark, inputs, args.output, args.distance, args.buckets)
 
 
-def _count_histogram(spark: SparkSession, args: Namespace) -> None:
-    point_jobs.neighbor_count_histogram(spark, args.inputs, args.output, args.eps, args.distance, args.buckets)
+def _count_histogram(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
+    point_jobs.neighbor_count_histogram(spark, inputs, args.output, args.eps, args.distance, args.buckets)
 
 
 def _parser() -> ArgumentParser:
@@ -82,10 +85,11 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master URL")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable[[SparkSession, Namespace], None], purpose: str) -> ArgumentParser:
+    def command(name: str, run: Callable[[SparkSession, LineSource, Namespace], None], purpose: str) -> ArgumentParser:
         options = commands.add_parser(name, help=purpose, formatter_class=ArgumentDefaultsHelpFormatter)
         options.add_argument("inputs", nargs="+", help="text files, folders or glob patterns")
         options.add_argument("--output", required=True, help="where to write; nothing is ever overwritten")
+        options.add_argument("--parquet", action="store_true", help="read tables of an id and a line instead of text")
         options.set_defaults(run=run)
         return options
 

@@ -26,12 +26,14 @@ class IdfWeights:
         """Counts are whole numbers, so unequal vectors differ by at least this much in some position."""
         return min((weight for weight in self.idf if weight > 0), default=math.inf)
 
-    def weigh(self, counts: Column) -> Column:
-        return F.array(*(counts[bucket] * weight for bucket, weight in enumerate(self.idf)))
+    def weigh(self, counted: DataFrame) -> DataFrame:
+        """Add ``coords``: the bucket ``counts`` times their weights."""
+        products = ", ".join(f"counts[{bucket}] * {weight!r}D" for bucket, weight in enumerate(self.idf))
+        return counted.withColumn("coords", F.expr(f"array({products})"))
 
     def transform(self, lines: DataFrame) -> DataFrame:
         """Add the vectors of new lines as ``coords``."""
-        return with_bucket_counts(lines, len(self.idf)).withColumn("coords", self.weigh(F.col("counts"))).drop("counts")
+        return self.weigh(with_bucket_counts(lines, len(self.idf))).drop("counts")
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class TfidfCorpus:
         counted = with_bucket_counts(lines, buckets)
         stored = snapshot(counted if keep_text else counted.drop("line"), users=_bucket_users(buckets))
         weights = IdfWeights(tuple(math.log((stored.rows + 1) / (users + 1)) for users in stored.stats["users"]))
-        return cls(stored.df.withColumn("coords", weights.weigh(F.col("counts"))), weights)
+        return cls(weights.weigh(stored.df), weights)
 
     def sites(self) -> Sites:
         """The distinct vectors, each weighted by its number of lines."""

@@ -1,6 +1,7 @@
 """The radius join between sites, as an equi-join on grid cells."""
 
 import math
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +57,13 @@ class Neighborhood:
         self.sites = sites
         self.radius = float(radius)
         self.metric = metric_with_axes(metric, sites)
-        self.meter = PairMeter(self.metric, sites.dims)
         self.isolated = metric in _NORMS and sites.spacing > radius
         self.axes = self._choose_axes()
 
+    @cached_property
+    def meter(self) -> PairMeter:
+        return PairMeter(self.metric, self.sites.dims)
+
     def pairs(self, probes: DataFrame, targets: Snapshot, radius: float | None = None) -> DataFrame:
         """Each probe with each target in reach, whose columns get the prefix ``near_``, and their ``distance``."""
         limit = F.lit(radius or self.radius)

@@ -17,7 +17,8 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("loglode-tests", "local[4]", conf)
+    # Four cores, and a second attempt for a failed task as on a cluster.
+    session = build_session("loglode-tests", "local[4,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

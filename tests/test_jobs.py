@@ -71,8 +71,11 @@ def test_topic_mining_writes_its_reports_and_checkpoints(run, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("saved/*/version=*")) == ["version=2", "version=4"]
 
 
-def test_held_out_lines_are_written_by_cluster(run, tmp_path):
-    run("score @a.log @b.log --test @b.log --k 2 --output @out")
+@pytest.mark.parametrize("inputs", ["@a.log @b.log --test @b.log", "--parquet @archive --test @new"])
+def test_held_out_lines_are_written_by_cluster(spark, run, tmp_path, inputs):
+    lines_table(spark, LOG).write.parquet(str(tmp_path / "archive"))
+    lines_table(spark, LOG[2:]).write.parquet(str(tmp_path / "new"))
+    run(f"score {inputs} --k 2 --output @out")
     assert written_lines(tmp_path / "out") in ([f"({n},{line})" for line in LOG[2:4]] for n in (0, 1))
 
 
