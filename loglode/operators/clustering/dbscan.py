@@ -109,28 +109,13 @@ class DbscanModel:
         if places.rows and self.sites.rows and places.dims != self.sites.dims:
             raise ValueError(f"The model has {self.sites.dims} dimensions, but the new points have {places.dims}.")
         needed = self.settings.min_pts - 1
-        cluster = F.nullif("cluster_id", F.lit(NOISE)).alias("cluster")
-        votes = (
-            self._crowds.weigh_neighbors(places.spread("site_id"), "cluster_id", "is_core")
-            .groupBy("site_id", cluster)
-            .agg(F.expr("sum(n) AS n"), F.expr("sum(if(is_core, n, NULL)) AS n_core"))
-            .groupBy("site_id")
-            .agg(
-                F.expr("sum(n) AS n"),
-                F.expr("sum(n_core) AS n_core"),
-                F.expr("sum(if(cluster IS NULL, n, 0)) AS n_noise"),
-                F.expr("min(cluster) AS touched"),
-                F.expr(f"min(if(n >= {needed}, cluster, NULL)) AS joined"),
-                F.expr(f"min(if(n_core >= {needed}, cluster, NULL)) AS strictly_joined"),
-            )
-        )
 
         def unclustered(n_noise: Column) -> Column:
             return F.when(n_noise >= needed, NEW_CLUSTER).otherwise(NOISE)
 
         strict = F.coalesce("strictly_joined", unclustered(F.zeroifnull("n") - F.zeroifnull("n_core")))
         lenient = F.coalesce("joined", "touched", unclustered(F.zeroifnull("n_noise")))
-        verdicts = extend(places, votes, "site_id").select(
+        verdicts = extend(places, self._votes(places, needed), "site_id").select(
             "coords",
             F.zeroifnull("n").alias("n_neighbors"),
             (strict if self.settings.border_as_noise else lenient).alias("cluster_id"),
@@ -152,6 +137,24 @@ class DbscanModel:
         sites = Sites.of(points, **{name: F.min(name) for name in _VERDICT})
         return cls(points.select("point_id", "coords"), sites, settings)
 
+    def _votes(self, places: Sites, needed: int) -> DataFrame:
+        """Per place with neighbors: how many there are by role, and the lowest cluster that meets each rule."""
+        cluster = F.nullif("cluster_id", F.lit(NOISE)).alias("cluster")
+        return (
+            self._crowds.weigh_neighbors(places.spread("site_id"), "cluster_id", "is_core")
+            .groupBy("site_id", cluster)
+            .agg(F.expr("sum(n) AS n"), F.expr("sum(if(is_core, n, NULL)) AS n_core"))
+            .groupBy("site_id")
+            .agg(
+                F.expr("sum(n) AS n"),
+                F.expr("sum(n_core) AS n_core"),
+                F.expr("sum(if(cluster IS NULL, n, 0)) AS n_noise"),
+                F.expr("min(cluster) AS touched"),
+                F.expr(f"min(if(n >= {needed}, cluster, NULL)) AS joined"),
+                F.expr(f"min(if(n_core >= {needed}, cluster, NULL)) AS strictly_joined"),
+            )
+        )
+
     @cached_property
     def _crowds(self) -> Crowds:
         """Crowds of at least ``min_pts`` sites are all core and in one cluster, so one row can stand for each."""

@@ -63,6 +63,8 @@ class Moments:
 
     @classmethod
     def of(cls, sites: Sites) -> "Moments":
+        """Measure the sites in one pass, merging partial moments so that large offsets lose no precision."""
+
         def summarize(batch: pa.RecordBatch) -> Moments:
             coords, weights = as_matrix(batch["coords"]), batch["weight"].to_numpy()
             mean = np.average(coords, axis=0, weights=weights)

@@ -28,9 +28,11 @@ class Snapshot:
         return replace(self, df=df, rows=self.rows * copies, size=self.size * copies)
 
     def where(self, condition: str | Column) -> Self:
+        """Some of the rows, with the measures of all as upper bounds."""
         return self.derive(self.df.where(condition))
 
     def select(self, *columns: str | Column) -> Self:
+        """Some of the columns, with the measures of all as upper bounds."""
         return self.derive(self.df.select(*columns))
 
     @property

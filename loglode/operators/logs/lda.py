@@ -56,6 +56,7 @@ class CountCorpus:
 
     @classmethod
     def of(cls, documents: DataFrame, vocabulary_size: int | None = VOCABULARY_SIZE) -> "CountCorpus":
+        """Choose the vocabulary of documents that have a ``line_id``, and count its terms in each bag."""
         bags = Bags.of(documents)
         vocabulary = choose_vocabulary(bags.table.df, vocabulary_size)
         checksum = F.bit_xor(F.xxhash64("bag_id", "weight", "term_ids", "counts"))

@@ -71,6 +71,7 @@ class Bags:
 
     @classmethod
     def of(cls, documents: DataFrame) -> "Bags":
+        """Group documents that have a ``line_id``."""
         lines = materialize(documents)
         groups = lines.groupBy(F.sort_array("terms").alias("terms"))
         bags = groups.agg(F.min("line_id").alias("bag_id"), F.count("*").alias("weight"))

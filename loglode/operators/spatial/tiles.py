@@ -54,6 +54,7 @@ class Tiling:
 
     @classmethod
     def fit(cls, points: DataFrame, dims: int, settings: TileSettings) -> "Tiling":
+        """Tile the points in two scans: one for their box and one for the counts."""
         box = [(side.lo, side.hi) for side in bounding_box(points, dims).collect()] or [(0.0, 0.0)] * dims
         cuts = _plan_cuts([hi - lo for lo, hi in box], settings)
         cells = [Bins(lo, hi, settings.splits ** cuts.count(dim)) for dim, (lo, hi) in enumerate(box)]

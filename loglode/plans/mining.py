@@ -80,6 +80,7 @@ class MiningSettings:
 
     @property
     def exports_series(self) -> bool:
+        """Whether the job names its clusters and writes a time series."""
         return self.algorithm != "tfidf" or self.tfidf_series
 
 

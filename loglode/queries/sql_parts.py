@@ -28,6 +28,7 @@ def statement(*parts: str) -> str:
 
 
 def words(text: str) -> str:
+    """The list of the words of a text expression."""
     runs = f"list_transform(regexp_extract_all({text}, '{_RUN}'), lambda run: lower(run))"
     return rf"list_filter({runs}, lambda run: regexp_full_match(run, '\p{{L}}+'))"
 
@@ -68,6 +69,7 @@ stop_list AS (
 
 
 def documents(name: str, lines: str) -> str:
+    """The ``lines`` with their ``terms``."""
     return f"""
 {name} AS (
     SELECT {lines}.*, list_filter(words, lambda word: NOT list_contains(stopped, word)) AS terms FROM {lines}, stop_list
@@ -135,6 +137,7 @@ def hashed(name: str, lines: str) -> str:
 
 
 def weighted(name: str, lines: str) -> str:
+    """The hashed ``lines`` with their ``coords`` under the archive's weights."""
     return f"""
 {name} AS (
     SELECT {lines}.*, list_transform(counts, lambda n, i: n * weights[i]) AS coords

@@ -22,18 +22,30 @@ class Limit:
     default: int
 
     def of(self, df: DataFrame) -> int:
+        """The limit in the table's session."""
         return int(df.sparkSession.conf.get(self.key, str(self.default)))
 
 
+# The largest table that a join broadcasts.
 BROADCAST_BYTES = Limit("spark.loglode.broadcastBytes", 48 << 20)
+
+# The rows of one key that a task gets in a lookup, and in a join that pairs them with many others.
 KEY_SLICE_ROWS = Limit("spark.loglode.keySliceRows", 500_000)
 PAIR_SLICE_ROWS = Limit("spark.loglode.pairSliceRows", 4096)
+
+# The mutual neighbors that make a crowd, and the pairs that all crowds must hold to be worth summarizing.
 CROWD_SITES = Limit("spark.loglode.crowdSites", 32)
 CROWD_PAIRS = Limit("spark.loglode.crowdPairs", 2_000_000)
+
+# What one task holds in memory when it merges components or elects leaders.
 EDGES_PER_TASK = Limit("spark.loglode.edgesPerTask", 1_000_000)
 LEADER_SITES_PER_TASK = Limit("spark.loglode.leaderSitesPerTask", 16_000)
+
+# The most stop words and topics that are built into an expression instead of being joined as rows.
 INLINE_STOPWORDS = Limit("spark.loglode.inlineStopwords", 10_000)
 TOPIC_COLUMNS = Limit("spark.loglode.topicColumns", 64)
+
+# The most numbers in a model that every task must hold.
 MODEL_VALUES = Limit("spark.loglode.modelValues", 20_000_000)
 
 

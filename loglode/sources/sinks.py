@@ -9,7 +9,10 @@ from loglode.operators.logs.series import METRIC_NAME, series_record
 def write_clustered_lines(lines: DataFrame, path: str, key: str = "cluster_id", id_column: str = "line_id") -> None:
     """Write ``(key,line)`` by cluster. Sorting by id as well lets a huge cluster span many files."""
     text = F.concat(F.lit("("), F.col(key).cast("string"), F.lit(","), "line", F.lit(")"))
-    lines.orderBy("cluster_id", id_column).select(text).write.text(path)
+    # Repeated lines compress so well that Spark, which judges by shuffled bytes, would merge their ranges again.
+    files = max(lines.rdd.getNumPartitions(), lines.sparkSession.sparkContext.defaultParallelism)
+    order = ("cluster_id", id_column)
+    lines.repartitionByRange(files, *order).sortWithinPartitions(*order).select(text).write.text(path)
 
 
 def write_series(events: DataFrame, path: str, metric: str = METRIC_NAME, with_log: bool = False) -> None:

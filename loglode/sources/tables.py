@@ -39,6 +39,7 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is stored, under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def raw_lines(self) -> DataFrame:
@@ -58,6 +59,7 @@ class Tables:
         return long_lines(self.raw_feed()).select("feed_id", "line")
 
     def stop_list(self) -> StopList:
+        """The hand-kept stop words."""
         return load_stop_list(self.spark, self.read("stopword_lines"))
 
     def documents(self) -> DataFrame:

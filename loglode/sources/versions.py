@@ -24,6 +24,7 @@ class VersionedFolder:
     path: str
 
     def location(self, version: int) -> str:
+        """The folder of a version, whether or not it exists."""
         return f"{self.path}/{_PREFIX}{version}"
 
     def versions(self, before: int | None = None) -> list[int]:
@@ -33,6 +34,7 @@ class VersionedFolder:
         return [number for number in numbers if before is None or number < before]
 
     def latest(self, before: int | None = None) -> int | None:
+        """The last of ``versions``, or None."""
         return max(self.versions(before), default=None)
 
     def publish(self, version: int, write: Callable[[str], None]) -> None:
