@@ -120,6 +120,6 @@ class Topics:
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """``exp(digamma(x))`` to about four digits, kept above zero: two steps of the recurrence, then the series."""
+    """``exp(digamma(x))`` to within 0.03%, kept above zero: two steps of the recurrence, then the series."""
     shifted = x + 1.5
     return (shifted + (1 / 24 - 37 / 5760 / shifted**2) / shifted) * np.exp(-np.minimum(1 / x + 1 / (x + 1), 200))

@@ -4,6 +4,7 @@ import json
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglode.cli import main
 from loglode.operators.logs.syslog import LogCalendar
@@ -86,6 +87,15 @@ def test_points_are_clustered_from_file_to_file(run, tmp_path):
     assert rejected == [(0, "bad_number", "x,y"), (5, "bad_width", "7")]
 
 
+def first_position_only(a, b):
+    return F.abs(a[0] - b[0])
+
+
+def test_a_distance_can_be_named_by_its_module(run, tmp_path):
+    run(f"dbscan @points --output @out --eps 0.5 --min-pts 2 --distance {__name__}:first_position_only")
+    assert sorted(written_lines(tmp_path / "out/clusters")) == ["0.0,0.0,2", "0.0,1.0,2", "1.0,1.0,0", "9.0,9.0,0"]
+
+
 def test_histograms_are_written_in_bucket_order(run, tmp_path):
     run("nearest-histogram @points --output @nearest --distance chebyshev --buckets 2")
     run("count-histogram @points --output @counts --eps 1 --buckets 2")

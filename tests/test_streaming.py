@@ -76,6 +76,14 @@ def test_late_lines_count_in_their_own_window(spark, tmp_path):
     assert rows_of(job.counts()) == [(0, "disk_full", 3, 2), (172_800, "fan_slow", 1, 1)]
 
 
+def test_a_stuck_relay_and_a_repeated_backfill_add_nothing(spark, tmp_path):
+    job = KindCounts(spark, str(tmp_path), CALENDAR)
+    for _ in range(2):
+        job.backfill(table(spark, EARLY + LATE + [EARLY[0]] * 1000, SCHEMAS["syslog_feed"]), batches=2)
+    assert len(list(tmp_path.glob("counts/version=*"))) == 4
+    assert rows_of(job.counts()) == [(0, "disk_full", 3, 2), (172_800, "fan_slow", 1, 1)]
+
+
 def test_each_new_kind_raises_one_alert(spark, tmp_path):
     archive = lines_table(spark, [line("Jan  1 00:00:00", "z", "Fan slow")])
     job = deliver_with_failure(NewKindWatch(spark, str(tmp_path), archive), [EARLY, LATE])

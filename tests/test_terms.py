@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
-from loglode.operators.logs import lda, terms
+from loglode.operators.logs import lda, terms, topic_inference
 from loglode.operators.logs.kinds import frequent_kinds
 from loglode.operators.logs.labels import name_clusters, sample_clusters
 from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
@@ -100,6 +100,12 @@ def test_topics_are_described_by_rank_and_share(spark):
     assert rows_of(described, "topic_id", "rank", "term", "share") == expected
 
 
+def test_the_digamma_series_matches_the_slope_of_log_gamma():
+    x = np.geomspace(0.01, 1e4, 50)
+    slopes = [(math.lgamma(value * (1 + 1e-6)) - math.lgamma(value * (1 - 1e-6))) / (2e-6 * value) for value in x]
+    assert np.allclose(topic_inference._exp_digamma(x), np.exp(slopes), rtol=3e-4, atol=0)
+
+
 def test_online_topics_tell_two_themes_apart(two_themes):
     model = LdaModel.fit_online(two_themes, LdaSettings(k=2, iterations=10))
     topics = column(two_themes.bags.to_lines(model.best_scoring_topics()), "topic", "line_id")
