@@ -32,7 +32,7 @@ def running_totals(values: Column) -> Column:
 
 def only_those_in(values: Column, allowed: Column) -> Column:
     """The values that ``allowed`` holds, in order and, unlike ``array_intersect``, with their repeats."""
-    return _once(
+    return once(
         F.array_except(values, allowed),
         lambda foreign: F.filter(values, lambda value: ~F.array_contains(foreign, value)),
     )
@@ -48,9 +48,9 @@ def run_lengths(ordered: Column) -> Column:
     def gaps(bounds: Column) -> Column:
         return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda end, i: end - bounds[i])
 
-    return _once(_once(ordered, run_bounds), gaps)
+    return once(once(ordered, run_bounds), gaps)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, where a lambda in ``use`` would otherwise do so for every element."""
     return F.transform(F.array(value), use)[0]

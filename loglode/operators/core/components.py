@@ -73,15 +73,15 @@ def _contract(edges: DataFrame, limit: int, level: int = 0) -> DataFrame:
             share.append(np.stack([column.to_numpy() for column in batch.columns]))
             size += batch.num_rows
             if size > limit:
-                yield _stars(np.hstack(share), level)
+                yield spanning_stars(np.hstack(share), level)
                 share, size = [], 0
         if size:
-            yield _stars(np.hstack(share), level)
+            yield spanning_stars(np.hstack(share), level)
 
     return edges.mapInArrow(contract_shares, "node long, root long")
 
 
-def _stars(ends: np.ndarray, level: int) -> pa.RecordBatch:
+def spanning_stars(ends: np.ndarray, level: int) -> pa.RecordBatch:
     """Union-find over a 2-by-n array of edges. A group's root is its least node, by id or above level 0 by hash."""
     codes, nodes = pd.factorize(ends.ravel())
     order = np.argsort(pd.util.hash_array(nodes ^ level) if level else nodes)

@@ -35,7 +35,12 @@ def lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "in
     measured = table if isinstance(table, Snapshot) else snapshot(table)
     if fits_broadcast(measured):
         return _join(rows, F.broadcast(measured.df), [on], how)
-    return salt_hot_keys(rows, measured.df, on, KEY_SLICE_ROWS.of(rows), right_is_unique=True).join(how)
+    return shuffled_lookup(rows, measured.df, on, how)
+
+
+def shuffled_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A ``lookup`` in a table that is about as large as the rows, and so isn't worth measuring for a broadcast."""
+    return salt_hot_keys(rows, table, on, KEY_SLICE_ROWS.of(rows), right_is_unique=True).join(how)
 
 
 def extend(table: Snapshot, values: DataFrame, on: str) -> Snapshot:

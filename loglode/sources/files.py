@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
@@ -18,18 +18,19 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, or none if it doesn't exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free, in one step wherever the file system can."""
     require_absent(spark, target)
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]) or exists(spark, f"{target}/{location.getName()}"):
+    system, location = resolve(spark, source)
+    if not system.rename(location, resolve(spark, target)[1]) or exists(spark, f"{target}/{location.getName()}"):
         raise OSError(f"Could not rename {source} to {target}; another job may be writing there.")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
