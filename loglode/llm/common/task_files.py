@@ -45,6 +45,6 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
     scheme = urlsplit(address).scheme
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), posixpath.abspath(address.removeprefix("file:"))
     return fs.FileSystem.from_uri(quote("s3" + address.removeprefix(scheme) if scheme == "s3a" else address, "/:@"))
