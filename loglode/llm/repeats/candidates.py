@@ -1,8 +1,9 @@
 """Narrowing a corpus down to the pieces of text that may hold a repeated window, in groups of bounded size.
 
 Only anchors are shuffled at first. Text whose anchor occurs once, which is most of a corpus, can't repeat and is
-never cut out. Under a *busy* anchor, identical pieces are folded into one. If that still leaves too many, as at the
-edges of a passage that a third of all documents share, they are cut again by longer anchors. No window is lost.
+never cut out. Under a *busy* anchor, identical pieces are folded into those of their first document. If that
+leaves too many, as at the edges of a passage that a third of all documents share, they are cut again by longer
+anchors. No window is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -39,8 +40,8 @@ class Candidates(NamedTuple):
     """Stretches of text from symbol ``start`` up to ``stop`` of a ``doc``.
 
     ``pieces`` have their ``content``, in which the first anchor begins at byte ``lead``. Any two equal windows among
-    them lie in the same ``group``. ``copies`` are all the occurrences of folded pieces that occur more than once. The
-    one with the least doc_id, ``first_id``, stands for them in ``pieces``.
+    them lie in the same ``group``. ``copies`` are all the occurrences of folded pieces that occur more than once.
+    Those with the least doc_id, ``first_id``, stand for them in ``pieces``.
     """
 
     pieces: DataFrame
@@ -57,19 +58,21 @@ def find_candidates(
     """
     wanted = _shared_anchors(texts, windows, limits, workspace, join_segments)
     cut = workspace.store(_cut_documents(texts.join(wanted.hint("merge"), "doc"), windows, join_segments))
-    settled, copies, busy = [cut.where("NOT busy")], [], cut.where("busy")
+    columns = cut.drop("busy").columns
+    settled, copies, busy = [cut.where("NOT busy").select(columns)], [], cut.where("busy")
     for longer in [*windows.anchor_lengths[1:], None]:
-        distinct, repeated = _fold(busy, workspace)
-        copies.append(repeated)
-        sizes = workspace.store(distinct.groupBy("group").count().where("count > 1"))
-        sized = shuffled_lookup(distinct, sizes, "group")
-        is_crowded = F.col("count") > limits.crowded
+        folded = _fold(busy, workspace)
+        copies.append(folded.where("copies > 1").select("doc", "start", "stop", "first_id"))
+        firsts = folded.where("content IS NOT NULL")
+        variety = F.count("*").alias("size"), F.expr("min(digest) != max(digest) AS is_varied")
+        sizes = workspace.store(firsts.groupBy("group").agg(*variety).where("is_varied"))
+        sized, is_crowded = shuffled_lookup(firsts, sizes, "group"), F.col("size") > limits.crowded
         if longer is None or sizes.where(is_crowded).isEmpty():
-            settled.append(sized.drop("count"))
+            settled.append(sized.select(columns))
             break
-        settled.append(sized.where(~is_crowded).drop("count"))
+        settled.append(sized.where(~is_crowded).select(columns))
         busy = workspace.store(_cut_again(sized.where(is_crowded), windows, longer))
-    return Candidates(reduce(DataFrame.unionByName, settled).drop("busy"), reduce(DataFrame.unionByName, copies))
+    return Candidates(reduce(DataFrame.union, settled), reduce(DataFrame.union, copies))
 
 
 def _shared_anchors(
@@ -166,11 +169,10 @@ def _pieces(
         )
 
 
-def _fold(pieces: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The first occurrence of each distinct piece, and all the occurrences of those that have several."""
-    first = F.min(F.struct(*pieces.drop("content").columns)).alias("first")
-    folded = workspace.store(pieces.groupBy("content").agg(first, F.count("*").alias("copies")))
+def _fold(pieces: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add each piece's ``digest``, ``copies`` and ``first_id``. Only the pieces of that document keep their content."""
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    repeated = folded.where("copies > 1").select(digest, F.col("first.doc.doc_id").alias("first_id"))
-    copies = shuffled_lookup(pieces.select(digest, "doc", "start", "stop"), repeated, "digest")
-    return folded.select("first.*", "content"), copies.drop("digest")
+    totals = F.min("doc.doc_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = pieces.groupBy("group", "lead", "content").agg(*totals).select("*", digest)
+    occurrences = shuffled_lookup(pieces.select(digest, "doc", "start", "stop"), workspace.store(distinct), "digest")
+    return workspace.store(occurrences.withColumn("content", F.expr("if(doc.doc_id <=> first_id, content, NULL)")))
