@@ -31,7 +31,7 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:stops[i]]``. Text ``t`` has the words from ``bounds[t]`` up to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:stops[i]]``. Text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""
 
     data: np.ndarray
     text_bounds: np.ndarray

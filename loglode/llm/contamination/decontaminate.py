@@ -24,7 +24,9 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Every ``window`` consecutive words of each item as a query. A shorter item is one query."""
     items = benchmark.select(F.col("item_id").alias("query_id"), words_of(text()).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    return items.select("*", F.explode(starts).alias("at")).select("query_id", F.slice("words", "at", window).alias("words"))
+    return items.select("*", F.explode(starts).alias("at")).select(
+        "query_id", F.slice("words", "at", window).alias("words")
+    )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
@@ -63,4 +65,6 @@ def _judged(texts: DataFrame, hits: Snapshot, how: str, rule: ContaminationRule)
         F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))).alias("items"),
         matches.alias("matches"),
     )
-    return measured.withColumn("contaminated", (F.col("n_hit") > 0) & (rule.one_in * F.col("n_hit") >= F.col("n_words")))
+    return measured.withColumn(
+        "contaminated", (F.col("n_hit") > 0) & (rule.one_in * F.col("n_hit") >= F.col("n_words"))
+    )

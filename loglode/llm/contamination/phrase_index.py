@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglode.functions.arrays import once
 from loglode.llm.common.documents import keyed_texts
-from loglode.operators.core.joins import lookup, match
+from loglode.operators.core.joins import keep_keys, lookup, match
 from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.core.workspace import write_table
 
@@ -85,7 +85,7 @@ class PhraseIndex:
         return self._verify(places, probed, spans)
 
     def proximity_matches(self, queries: DataFrame, within: int) -> DataFrame:
-        """Every stretch of at most ``within`` words that holds all of a query's words and has no word to spare at either end."""
+        """Every stretch of at most ``within`` words that holds all of a query's words and couldn't be shorter."""
         probed = self._with_probes(queries.select("query_id", F.array_distinct("words").alias("words")), in_order=False)
         block = F.floor(F.col("position") / within).cast("int")
         places = self._intersect(probed, F.explode(F.array(block - 1, block))).where("place >= 0")
@@ -99,18 +99,20 @@ class PhraseIndex:
                 return F.when((F.array_min(firsts) > 0) & needs_head, _span(candidate, start, start + length))
 
             starts = F.sequence(candidate["place"] * within, (candidate["place"] + 1) * within - 1)
-            return F.transform(starts, lambda at: once(F.slice(words, at + 1, within), lambda part: starting_at(at, part)))
+            return F.transform(
+                starts, lambda at: once(F.slice(words, at + 1, within), lambda part: starting_at(at, part))
+            )
 
         return self._verify(places, probed, spans)
 
     def _with_probes(self, queries: DataFrame, in_order: bool) -> Snapshot:
-        """Give each query its ``probe``: its rarest terms, each with its ``shift`` from the rarest, which is word ``lead``.
+        """Give each query a ``probe``: its rarest terms, each with its ``shift`` from the rarest, word ``lead``.
 
         Overlapping queries mostly get the same probe, and then share its intersection.
         """
         asked = queries.where(F.size("words") > 0).select("query_id", "words").distinct()
         terms = asked.select("*", F.posexplode("words").alias("offset", "word")).withColumn("term", F.xxhash64("word"))
-        frequencies = lookup(self.postings, terms.select("term").distinct(), "term", "left_semi").groupBy("term").count()
+        frequencies = keep_keys(self.postings, terms, "term").groupBy("term").count()
         by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "offset", "term")))
         rarest = (
             lookup(terms, frequencies, "term", "left")
@@ -121,7 +123,9 @@ class PhraseIndex:
         lead = F.col("rarest")[0]["offset"]
 
         def entry(rare: Column) -> Column:
-            return F.struct(rare["term"].alias("term"), (rare["offset"] - lead if in_order else F.lit(0)).alias("shift"))
+            return F.struct(
+                rare["term"].alias("term"), (rare["offset"] - lead if in_order else F.lit(0)).alias("shift")
+            )
 
         probed = rarest.select("query_id", "words", lead.alias("lead"), F.transform("rarest", entry).alias("probe"))
         return snapshot(probed.withColumn("probe_id", F.xxhash64("probe")))

@@ -29,7 +29,7 @@ _PRIORITY_STEPS_PER_DOUBLING = 16
 
 @dataclass(frozen=True)
 class MixSettings:
-    """Sources share ``budget`` times the corpus's words by their ``weights``, but none repeats over ``max_repeats`` times.
+    """Sources share ``budget`` times the corpus's words by ``weights``, each up to ``max_repeats`` times its size.
 
     What a source can't take is shared among the others. ``weights`` maps names to weights, with 0 for a source that it
     lacks; or it is a list that is dealt out over and over to the sources in code point order, null last.
@@ -63,7 +63,7 @@ def mix_sources(docs: DataFrame, settings: MixSettings, priority: Column | None
 
 
 def _measured(docs: DataFrame, settings: MixSettings, priority: Column | None, *carried: Column) -> DataFrame:
-    """Each row's ``size``, its ``priority`` on a fine geometric scale, and a ``draw`` between 0 and 1 fixed by its content."""
+    """Each row's ``size``, its ``priority`` on a fine geometric scale, and a ``draw`` that its content fixes."""
     random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), doc_id(), text()), 12)
     rows = docs.select(
         doc_id(),
@@ -99,7 +99,9 @@ def _plan(rows: DataFrame, settings: MixSettings) -> DataFrame:
 def _weighted_sources(rows: DataFrame, settings: MixSettings) -> DataFrame:
     sizes = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
     if isinstance(settings.weights, Mapping):
-        named = (F.when(F.col("source").eqNullSafe(F.lit(name)), float(value)) for name, value in settings.weights.items())
+        named = (
+            F.when(F.col("source").eqNullSafe(F.lit(name)), float(value)) for name, value in settings.weights.items()
+        )
         weight = F.coalesce(*named, F.lit(0.0))
     else:
         turn = (F.col("source_number") % len(settings.weights)).cast("int")

@@ -28,7 +28,7 @@ _BATCH_TOKENS = 1 << 20
 def pack_documents(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, sequence_length: int = 2048, shard_bytes: int = 32 << 20
 ) -> DataFrame:
-    """Write a new folder with one ``Shard`` per ``shard_bytes`` of text, and last their ``manifest``, which is returned.
+    """Write a new folder with one ``Shard`` per ``shard_bytes`` of text. Write their ``manifest`` last, and return it.
 
     Every row's tokens and one end-of-text token are in exactly one place, and the same token pads the sequences. So a
     null or empty text is that token alone, and repeated rows are packed as often as they occur. A null id stays null.
@@ -45,7 +45,9 @@ def pack_documents(
             number = batches[0]["shard"][0].as_py()
             shard = _packed(pa.Table.from_batches(batches), sequence_length, dtype, end_id)
             shard.save(_stem(address, number))
-            yield pa.record_batch({"shard": [number], "n_sequences": [len(shard.ids)], "n_tokens": shard.cu_seqlens[-1:]})
+            yield pa.record_batch(
+                {"shard": [number], "n_sequences": [len(shard.ids)], "n_tokens": shard.cu_seqlens[-1:]}
+            )
 
     segments = _segments(texts, vocabulary, sequence_length)
     dealt = segments.withColumn("shard", F.pmod(F.xxhash64("doc_hash", "repeat", "offset"), F.lit(shards)).cast("int"))

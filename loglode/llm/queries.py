@@ -25,7 +25,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BENCHMARK_CONTAMINATION_SQL = r"""
-WITH texts AS (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
 worded AS MATERIALIZED (
     SELECT row_number() OVER () AS row, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -92,7 +93,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def spelled(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"])), ",")
+        return F.array_join(
+            F.transform(findings, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"])), ","
+        )
 
     kinds = [shape.kind for shape in SHAPES]
     return scan_secrets(Corpus(spark, data_dir).documents()).select(
@@ -115,12 +118,12 @@ WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 windows AS (
-    SELECT row, doc_id, place, word, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT row, doc_id, place, word, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM (SELECT row, doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
     WINDOW ahead AS (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
 marked AS (
     SELECT row, place, word,
-           coalesce(bool_or(first_id < doc_id) OVER (PARTITION BY row ORDER BY place ROWS 49 PRECEDING), false) AS removed
+           bool_or((first_id < doc_id) IS TRUE) OVER (PARTITION BY row ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM windows LEFT JOIN (SELECT passage, min(doc_id) AS first_id FROM windows GROUP BY passage) USING (passage))
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256

@@ -30,7 +30,7 @@ _SEGMENTS_PER_PIECE = 128
 
 @dataclass(frozen=True)
 class GroupLimits:
-    """An anchor with more than ``busy`` segments is folded, and cut again if over ``crowded`` distinct pieces remain."""
+    """An anchor with more than ``busy`` segments is folded, and cut again if over ``crowded`` pieces remain."""
 
     busy: int = 64
     crowded: int = 2048

@@ -70,7 +70,7 @@ class Segments(NamedTuple):
         return type(self)(*(column[rows] for column in self))
 
     def merged(self, label: np.ndarray, most: int) -> tuple[Self, np.ndarray]:
-        """Join up to ``most`` adjoining segments that have one label. Also tells which segment each result starts with."""
+        """Join up to ``most`` adjoining segments that have one label, and tell each result's first segment."""
         adjoining = np.cumsum(self.first != np.roll(self.last, 1) + 1)
         sizes = np.diff(run_bounds(self.text, label, adjoining))
         heads = np.flatnonzero(ranges(np.zeros_like(sizes), sizes) % most == 0)

@@ -107,7 +107,7 @@ def _first_parts(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By position in the text: how many symbols a suffix shares with the next smaller one, and where that one starts."""
+    """In text order: how many symbols each suffix shares with the next smaller one, and where that one starts."""
     previous = np.empty_like(order)
     previous[order] = np.roll(order, 1)
     # Where both suffixes follow the same symbol, they share one symbol less than the two that start there.

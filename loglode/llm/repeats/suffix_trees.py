@@ -73,7 +73,7 @@ class Subtrees:
         return cls(leaves, branches)
 
     def nodes_at(self, depth: int) -> np.ndarray:
-        """For each string, a number for the highest node on its path that is at least ``depth`` deep, or for its leaf."""
+        """For each string, a number for the first node on its path that is ``depth`` deep, or else for its leaf."""
         nodes = np.empty_like(self.leaves)
         nodes[self.leaves] = np.cumsum(self.branches < depth)
         return nodes

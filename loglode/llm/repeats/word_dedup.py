@@ -49,7 +49,9 @@ def remove_repeated_words(
         suffix = F.expr("string(substring(content, lead + 1))")
         lengths = [4**power for power in range(length) if 4**power < windows.anchor_lengths[0]]
         prefixes = [*(F.xxhash64(F.substring_index(suffix, " ", words)) for words in lengths), F.col("group")]
-        placed = partition_by_prefix(pieces, prefixes, subtree_leaves).select("subtree", "doc", "start", "lead", "content")
+        placed = partition_by_prefix(pieces, prefixes, subtree_leaves).select(
+            "subtree", "doc", "start", "lead", "content"
+        )
         forests = placed.repartition("subtree").sortWithinPartitions("subtree")
         found = forests.mapInArrow(search_subtrees, f"doc {KEY_TYPE}, start int, stop int")
         spans = merge_spans(found.unionByName(copies.where("first_id < doc.doc_id").drop("first_id")))

@@ -26,7 +26,7 @@ class Finding(NamedTuple):
 
 
 class Shape(NamedTuple):
-    """Among the leftmost matches of ``pattern``, a secret is each last group with at least ``least_length`` characters."""
+    """The last group of each leftmost match of ``pattern`` is a secret if it has ``least_length`` characters."""
 
     kind: str
     pattern: str
@@ -34,7 +34,7 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """In a run of ``characters``, a secret is all that is covered by a ``window`` of at least ``least_bits`` per character."""
+    """In a run of ``characters``, every ``window`` with ``least_bits`` per character is part of a secret."""
 
     kind: str
     characters: str
@@ -79,7 +79,7 @@ class AllowList:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Known ``shapes`` are always reported. Entropy adds what they don't cover and the ``allow_list`` doesn't excuse."""
+    """Known ``shapes`` are always reported. Entropy adds what they don't cover, unless it is on the ``allow_list``."""
 
     shapes: tuple[Shape, ...] = SHAPES
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
@@ -105,15 +105,17 @@ class SecretScanner:
     def _random_stretches(self, texts: pa.Array) -> Iterator[tuple[int, Finding]]:
         if not self.classes:
             return
-        alphabet, shortest = "".join(each.characters for each in self.classes), min(each.window for each in self.classes)
+        alphabet = "".join(each.characters for each in self.classes)
+        shortest = min(each.window for each in self.classes)
         for row, candidate in _matches(texts, f"[{alphabet}]{{{shortest},}}"):
             if self.allow_list.allows(candidate[0]):
                 continue
             for kind, characters, window, least_bits in self.classes:
                 for run in re.finditer(f"[{characters}]{{{window},}}", candidate[0]):
                     offset = candidate.start() + run.start()
-                    for start, end in [] if self.allow_list.allows(run[0]) else random_spans(run[0], window, least_bits):
-                        yield row, Finding(kind, offset + start, offset + end)
+                    if not self.allow_list.allows(run[0]):
+                        for start, end in random_spans(run[0], window, least_bits):
+                            yield row, Finding(kind, offset + start, offset + end)
 
 
 def window_entropies(run: str, window: int) -> Iterator[float]:

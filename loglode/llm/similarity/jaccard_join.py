@@ -33,7 +33,9 @@ _TILE_BATCH_BYTES = 1 << 20
 _LEAST_TEXT_BYTES = 4096
 
 
-def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings(), block_bytes: int = 2 << 20) -> DataFrame:
+def similar_pairs(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings(), block_bytes: int = 2 << 20
+) -> DataFrame:
     """Every link between two different texts, once: ``left_id``, ``right_id`` and their exact ``similarity``.
 
     A text goes by the least ``doc_id`` that has it.
@@ -97,7 +99,9 @@ def _linked_texts(docs: DataFrame, settings: JaccardSettings, block_bytes: int)
         )
         first = F.min(F.struct(F.col("first_id").isNull().alias("is_last"), "first_id", "digest")).alias("first")
         classes = linked.groupBy("component_id").agg(first, F.sum("copies").alias("class_size"))
-        described = ["digest", "n_links", "first.first_id AS class_id", "class_size", "first.digest = digest AS is_first"]
+        described = [
+            "digest", "n_links", "first.first_id AS class_id", "class_size", "first.digest = digest AS is_first"
+        ]
         return snapshot(lookup(linked, classes, "component_id").selectExpr(*described))
 
 
@@ -116,7 +120,7 @@ def _nodes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame, settings: JaccardSettings, block_bytes: int, workspace: Workspace) -> DataFrame:
-    """Each node once for every ``tile`` it is in, with its ``side`` and a bit for each of its ``bands`` in that home."""
+    """Each node once per ``tile``, with its ``side`` and a bit for each of its ``bands`` in that tile's home."""
     band_bytes = 4 * settings.band_hashes
     banded = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))).alias("band"))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
@@ -129,7 +133,8 @@ def _tiles(nodes: DataFrame, settings: JaccardSettings, block_bytes: int, worksp
         .groupBy("node")
         .agg(F.collect_list(F.struct("home", "bands")).alias("homes"))
     )
-    members = workspace.store(lookup(nodes.drop("digest"), memberships, "node")).select("*", F.inline("homes")).drop("homes")
+    candidates = workspace.store(lookup(nodes.drop("digest"), memberships, "node"))
+    members = candidates.select("*", F.inline("homes")).drop("homes")
     filled = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES)))
     large_homes = members.groupBy("home").agg(F.ceil(filled / block_bytes).alias("blocks")).where("blocks > 1")
 
@@ -138,7 +143,9 @@ def _tiles(nodes: DataFrame, settings: JaccardSettings, block_bytes: int, worksp
     tile = F.xxhash64("home", F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, BOTH).when(own < other, LEFT).otherwise(RIGHT)
     met = lookup(members, large_homes, "home", "left").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return met.select(tile.alias("tile"), side.alias("side"), "bands", "node", "first_id", "copies", "signature", "text")
+    return met.select(
+        tile.alias("tile"), side.alias("side"), "bands", "node", "first_id", "copies", "signature", "text"
+    )
 
 
 def _search(
@@ -161,5 +168,9 @@ def _summarized(tiles: pa.RecordBatch, links: Links) -> pa.RecordBatch:
     ends = tiles["node"].to_numpy()[rows]
     stars = spanning_stars(ends, level=0)
     partners = np.zeros(stars.num_rows, np.int64)
-    np.add.at(partners, np.searchsorted(stars["node"].to_numpy(), ends.ravel()), tiles["copies"].to_numpy()[rows[::-1]].ravel())
+    np.add.at(
+        partners,
+        np.searchsorted(stars["node"].to_numpy(), ends.ravel()),
+        tiles["copies"].to_numpy()[rows[::-1]].ravel(),
+    )
     return pa.record_batch({"src": stars["node"], "dst": stars["root"], "partners": partners})

@@ -19,7 +19,7 @@ from loglode.llm.common.words import Words, fold_windows, odd_multipliers, split
 
 @dataclass(frozen=True)
 class JaccardSettings:
-    """Two texts are linked if their sets of ``ngram`` lower-cased words have a Jaccard similarity of ``threshold`` or more.
+    """Texts are linked if the Jaccard similarity of their runs of ``ngram`` lower-cased words reaches ``threshold``.
 
     Candidates agree in one of ``bands`` runs of ``band_hashes`` MinHash values. Their values are then compared ``step``
     at a time, until the chance that they reach the threshold is below ``tolerance``. With the defaults, a pair right
@@ -45,7 +45,9 @@ class JaccardSettings:
     def least_matches(self) -> dict[int, int]:
         """After so many comparisons, the fewest matches with which a pair stays."""
         return {
-            compared: sum(chance_to_reach(self.threshold, matches, compared) < self.tolerance for matches in range(compared))
+            compared: sum(
+                chance_to_reach(self.threshold, matches, compared) < self.tolerance for matches in range(compared)
+            )
             for compared in [*range(self.step, self.hashes, self.step), self.hashes]
         }
 
@@ -86,13 +88,15 @@ def ngram_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
 
     words = split_words(pc.utf8_lower(texts))
     padded, starts, counts = _lay_out(words, words.encoded()[0].astype(np.int64) + 1, ngram)
-    members = np.sort(np.repeat(np.arange(len(texts)), counts) << 32 | fold_windows(padded, ngram, number_pairs)[starts])
+    members = np.sort(
+        np.repeat(np.arange(len(texts)), counts) << 32 | fold_windows(padded, ngram, number_pairs)[starts]
+    )
     members = members[changes(members)]
     return members.astype(np.uint32), np.searchsorted(members, np.arange(len(texts) + 1) << 32)
 
 
 def _lay_out(words: Words, symbols: np.ndarray, ngram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols with zeros after each text, where the n-grams start, and how many each text has. A short text has one."""
+    """The symbols with zeros after each text, where the n-grams start, and how many each text has."""
     sizes = np.diff(words.bounds)
     counts = np.maximum(sizes - ngram + 1, sizes > 0)
     padded = np.insert(symbols, np.repeat(words.bounds[1:], ngram - 1), 0)

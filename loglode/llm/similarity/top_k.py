@@ -38,7 +38,7 @@ def is_usable(vector: Column) -> Column:
 def exact_top_k(
     queries: DataFrame, corpus: DataFrame, k: int, skip_own_id: bool = False, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Each query's ``k`` best rows of the corpus, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best corpus rows, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``vector``; other columns are ignored. Ranks count from 1, and ties go to the
     smaller id. If both hold integers, scores are exact longs, which stop at the ends of that range; else doubles.
@@ -66,7 +66,9 @@ def exact_top_k(
 
 def _numbered(vectors: DataFrame, number: str) -> Snapshot:
     usable = vectors.where(F.col("vec_id").isNotNull() & is_usable(F.col("vector")))
-    rows = usable.selectExpr("bigint(vec_id)", f"cast(vector AS array<{number}>)", "monotonically_increasing_id() AS row")
+    rows = usable.selectExpr(
+        "bigint(vec_id)", f"cast(vector AS array<{number}>)", "monotonically_increasing_id() AS row"
+    )
     return snapshot(rows, width=F.max(F.size("vector")))
 
 

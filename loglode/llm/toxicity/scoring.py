@@ -101,7 +101,9 @@ class ToxicityModel:
         @F.arrow_udf("score double, hits array<struct<word: string, term: string, abuse: double>>")
         def judged(batch: pa.Array) -> pa.Array:
             features, hits = self.evidence(batch)
-            return pa.StructArray.from_arrays([logistic((features * self.coefficients).sum(axis=1)), hits], ["score", "hits"])
+            return pa.StructArray.from_arrays(
+                [logistic((features * self.coefficients).sum(axis=1)), hits], ["score", "hits"]
+            )
 
         return judged(texts)
 

@@ -36,7 +36,10 @@ class TrainingSettings:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, prior: ToxicityModel = ToxicityModel(), settings: TrainingSettings = TrainingSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    prior: ToxicityModel = ToxicityModel(),
+    settings: TrainingSettings = TrainingSettings(),
 ) -> ToxicityModel:
     """Extend and calibrate the ``prior`` model with the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
@@ -107,10 +110,13 @@ def _telling_terms(
         # Among thousands of words, some reach the least evidence by chance; hardly any reach twice as much.
         belief = 1 / (1 + math.exp(2 * settings.least_evidence - row.evidence))
         terms[row.word] = Term(row.word, belief * excess(row.toxic, row.clean))
-    seen = {row.word: row for row in vocabulary.where(F.col("word").isin([term.word for term in prior.terms])).collect()}
+    seen = {
+        row.word: row for row in vocabulary.where(F.col("word").isin([term.word for term in prior.terms])).collect()
+    }
     for term in prior.terms:
         row = seen.get(term.word)
-        terms[term.word] = term._replace(weight=excess(row.toxic + term.weight, row.clean + 1 - term.weight)) if row else term
+        weight = excess(row.toxic + term.weight, row.clean + 1 - term.weight) if row else term.weight
+        terms[term.word] = term._replace(weight=weight)
     return list(terms.values())
 
 
@@ -143,7 +149,9 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> tuple[float, ...]:
     def features_of(texts: pa.Array) -> pa.Array:
         return as_arrays(model.evidence(texts).features.round(2))
 
-    counted = examples.groupBy(features_of("text").alias("features")).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows"))
+    counted = examples.groupBy(features_of("text").alias("features")).agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("rows")
+    )
     table = counted.toArrow()
     table = table.take(np.lexsort(as_matrix(table["features"]).T))
     features, toxic, rows = as_matrix(table["features"]), table["toxic"].to_numpy(), table["rows"].to_numpy()
