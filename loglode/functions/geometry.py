@@ -15,6 +15,15 @@ def squared_distances(coords: np.ndarray, others: np.ndarray) -> tuple[np.ndarra
     return padded_left @ padded_right.T, 1e-12 * (left_norms.max() + right_norms.max())
 
 
+def closer_than(coords: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each squared distance is strictly below ``threshold``. Those right at it are measured again directly."""
+    squared, error = squared_distances(coords, others)
+    close = squared < threshold - error
+    rows, columns = np.nonzero(~close & ~(squared > threshold + error))
+    close[rows, columns] = np.square(coords[rows] - others[columns]).sum(axis=1) < threshold
+    return close
+
+
 def nearest_centers(coords: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's nearest center, the first on ties, and the squared distance to it."""
     chunks = (coords[start : start + _CHUNK_ROWS] for start in range(0, len(coords), _CHUNK_ROWS))

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -19,10 +21,10 @@ _SUMMARY = "task int, summary binary"
 _CACHE_VALUES = 1 << 17
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix of doubles."""
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return np.asarray(whole.flatten(), np.float64).reshape(len(whole), -1)
+    return np.asarray(whole.flatten(), dtype).reshape(len(whole), -1)
 
 
 def as_arrays(matrix: np.ndarray) -> pa.ListArray:
@@ -36,6 +38,26 @@ def row_chunks(rows: int, values_per_row: int, least_rows: int = 128) -> Iterato
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def meet_groups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    tasks: int,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``meet`` with both sides' rows of each key that both have. The caller sees to it that groups are bounded."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def meet_if_both(some: pa.Table, others: pa.Table) -> pa.Table:
+        return meet(some, others).cast(columns) if some.num_rows and others.num_rows else columns.empty_table()
+
+    # The work grows faster than the bytes, so Spark must not merge these partitions by size. Both sides often
+    # stem from one table, and toDF gives each its own columns.
+    some, others = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
+    return some.cogroup(others).applyInArrow(meet_if_both, schema)
+
+
 def reduce_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T]) -> T | None:
     """Reduce a scan or checkpoint to one summary of fixed size, or None if it is empty.
 

@@ -40,7 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "in
 
 def shuffled_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """A ``lookup`` in a table that is about as large as the rows, and so isn't worth measuring for a broadcast."""
-    return salt_hot_keys(rows, table, on, KEY_SLICE_ROWS.of(rows), right_is_unique=True).join(how)
+    return salt_hot_keys(rows, table, on, KEY_SLICE_ROWS.of(rows), keep_right_whole=True).join(how)
 
 
 def extend(table: Snapshot, values: DataFrame, on: str) -> Snapshot:
@@ -52,14 +52,23 @@ def extend(table: Snapshot, values: DataFrame, on: str) -> Snapshot:
     return table.derive(joined)
 
 
-def match(left: DataFrame, right: Snapshot, on: str) -> DataFrame:
-    """Inner join in which both sides repeat keys. Work grows with their product, so slices are kept small."""
+def match(left: DataFrame | Snapshot, right: Snapshot, on: str) -> DataFrame:
+    """Inner join in which both sides repeat keys. Work grows with their product, so slices are kept small.
+
+    If either side is measured and small enough, it is broadcast, and the other isn't shuffled.
+    """
+    if isinstance(left, Snapshot):
+        if fits_broadcast(left):
+            return _join(F.broadcast(left.df), right.df, [on], "inner")
+        left = left.df
     if fits_broadcast(right):
         return _join(left, F.broadcast(right.df), [on], "inner")
     return salt_hot_keys(left, right.df, on, PAIR_SLICE_ROWS.of(left)).join("inner")
 
 
-def salt_hot_keys(left: DataFrame, right: DataFrame, on: str, slice_rows: int, right_is_unique: bool = False) -> Salted:
+def salt_hot_keys(
+    left: DataFrame, right: DataFrame, on: str, slice_rows: int, keep_right_whole: bool = False
+) -> Salted:
     """Cut each side of a hot key into slices of about ``slice_rows``, so that every two slices meet once.
 
     Hot keys are found in a sample and stored, and a row's slice is a hash of its values. So the sample affects
@@ -68,7 +77,7 @@ def salt_hot_keys(left: DataFrame, right: DataFrame, on: str, slice_rows: int, r
     key = F.xxhash64(F.col(on).cast(left.select(on).union(right.select(on)).schema[0].dataType)).alias("_key")
     share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
     sample = left.select(key, F.lit(0).alias("side")).sample(share, seed=1)
-    if not right_is_unique:
+    if not keep_right_whole:
         sample = sample.union(right.select(key, F.lit(1)).sample(share, seed=2))
     slices = [F.expr(f"ceil(count_if(side = {i}) / {slice_rows * share}D) AS {salt}") for i, salt in enumerate(_SALTS)]
     heat = F.greatest(*_SALTS)

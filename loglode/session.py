@@ -37,15 +37,16 @@ PAIR_SLICE_ROWS = Limit("spark.loglode.pairSliceRows", 4096)
 CROWD_SITES = Limit("spark.loglode.crowdSites", 32)
 CROWD_PAIRS = Limit("spark.loglode.crowdPairs", 2_000_000)
 
-# What one task holds in memory when it merges components or elects leaders.
+# What one task holds in memory when it merges components, searches a tree of boxes or elects leaders.
 EDGES_PER_TASK = Limit("spark.loglode.edgesPerTask", 1_000_000)
+TREE_SITES_PER_TASK = Limit("spark.loglode.treeSitesPerTask", 32_768)
 LEADER_SITES_PER_TASK = Limit("spark.loglode.leaderSitesPerTask", 16_000)
 
 # The most stop words and topics that are built into an expression instead of being joined as rows.
 INLINE_STOPWORDS = Limit("spark.loglode.inlineStopwords", 10_000)
 TOPIC_COLUMNS = Limit("spark.loglode.topicColumns", 64)
 
-# The most numbers in a model that every task must hold.
+# The most numbers in a model that every task holds. Larger topic models stay in a table.
 MODEL_VALUES = Limit("spark.loglode.modelValues", 20_000_000)
 
 

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from loglode.operators.spatial import neighborhood
 from loglode.session import build_session, session_conf
+from tests.odd_tables import odd_rows, write_tables
 from tests.query_runs import QueryRuns
 from tests.support import AT_SCALE
 
@@ -24,8 +26,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR doesn't name the folder of the test tables")
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +40,11 @@ def on_full_tables(spark, data_dir):
     return QueryRuns(spark, data_dir)
 
 
+@pytest.fixture(scope="session")
+def on_odd_rows(spark, tmp_path_factory):
+    return QueryRuns(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_rows()))
+
+
 @pytest.fixture
 def at_scale(spark):
     """Shrink every size limit, so that a few rows take the plans that are meant for huge tables."""
@@ -45,3 +57,20 @@ def both_plans(request):
     """Run a test once with the usual limits and once with shrunken ones."""
     if request.param == "at_scale":
         request.getfixturevalue("at_scale")
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """A list that gets every table that is checkpointed, as it was before."""
+    tables, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda df: tables.append(df) or checkpoint(df))
+    return tables
+
+
+@pytest.fixture
+def pairs_measured(monkeypatch):
+    """A function that tells how many pairs have met in distance joins since it was last called."""
+    joins, match = [], neighborhood.match
+    monkeypatch.setattr(neighborhood, "match", lambda *sides: joins.append(match(*sides)) or joins[-1])
+    return lambda: sum(joins.pop().count() for _ in range(len(joins)))

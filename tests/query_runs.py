@@ -25,6 +25,7 @@ class QueryRuns:
     """
 
     def __init__(self, spark, folder):
+        self.folder = folder
         with ThreadPoolExecutor(6) as pool:
             self._actual = {name: pool.submit(self._run, query, spark, folder) for name, query in QUERIES.items()}
             self._expected = {name: pool.submit(run_sql, text, folder) for name, text in SQL.items()}

@@ -19,6 +19,7 @@ AT_SCALE = {
     session.KEY_SLICE_ROWS.key: 20,
     session.PAIR_SLICE_ROWS.key: 40,
     session.EDGES_PER_TASK.key: 60,
+    session.TREE_SITES_PER_TASK.key: 30,
     session.LEADER_SITES_PER_TASK.key: 25,
     session.INLINE_STOPWORDS.key: 1,
     session.TOPIC_COLUMNS.key: 1,
@@ -52,6 +53,20 @@ def rows_of(df, *names):
     return sorted((tuple(row) for row in df.select(*names or df.columns).collect()), key=_sort_key)
 
 
+def rows_shuffled(df):
+    """The rows that shuffles have written while a table was computed."""
+
+    def under(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return under(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return under(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(under(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    return under(df._jdf.queryExecution().executedPlan())
+
+
 def written_lines(folder):
     """The lines of a folder's part files, in file order."""
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").split("\n")[:-1]]
