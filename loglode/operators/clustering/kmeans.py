@@ -28,9 +28,6 @@ _NEAREST = "struct<sq_distance: double, center_id: long>"
 _SEED_CANDIDATES_PER_CENTER = 20
 _SEED_POOL_FACTOR = 100
 
-# Fitting stops once an iteration lowers the cost by less than this share.
-_TOLERANCE = 0.002
-
 
 @dataclass(frozen=True)
 class KMeansModel:
@@ -79,7 +76,7 @@ class Moments:
 
 
 def fit_kmeans(sites: Sites, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> KMeansModel:
-    """Fit ``k`` centers, or fewer if the points lie on fewer spots."""
+    """Fit ``k`` centers, or fewer if the points lie on fewer spots. Iterations end early only if nothing moves."""
     return _fit_many(sites, Moments.of(sites), [k], max_iterations, seed)[0]
 
 
@@ -164,9 +161,10 @@ def _fit_many(sites: Sites, moments: Moments, ks: Sequence[int], max_iterations:
     candidates, weights = _seed_candidates(sites, moments, max(ks) * _SEED_CANDIDATES_PER_CENTER, seed)
     moving = {k: _pick_seeds(candidates, weights, k, np.random.default_rng(seed)) for k in ks}
     models: dict[int, KMeansModel] = {}
-    for _ in range(max_iterations):
+    # A step measures the centers that it starts from, so one more is needed to measure the last ones.
+    for _ in range(max_iterations + 1):
         for k, (model, means) in zip(list(moving), _lloyd_step(sites, list(moving.values()))):
-            if k in models and model.costs.sum() >= models[k].costs.sum() * (1 - _TOLERANCE):
+            if np.array_equal(means, model.centers):
                 del moving[k]
             else:
                 moving[k] = means
