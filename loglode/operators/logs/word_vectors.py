@@ -3,8 +3,6 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,25 +10,9 @@ from loglode.functions.arrays import is_finite_vector, per_position
 from loglode.functions.vocabulary import vector_sum
 from loglode.operators.core.batches import as_matrix
 from loglode.operators.core.joins import fits_broadcast, lookup
-from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
+from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.logs.skip_gram import Word2VecSettings, learn_vectors
 from loglode.operators.logs.terms import Bags, occurrences, term_counts
-from loglode.session import MODEL_VALUES
-
-# The partitions' models are averaged, which dilutes what each has learned; each should see this many tokens.
-_TOKENS_PER_PARTITION = 100_000
-
-_WHOLE_LINE = 1 << 30
-
-
-@dataclass(frozen=True)
-class Word2VecSettings:
-    """Skip-gram vectors of ``size`` values for the terms that occur at least ``min_count`` times."""
-
-    size: int = 100
-    window: int = 5
-    min_count: int = 5
-    passes: int = 1
-    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -48,25 +30,10 @@ class WordVectors:
 
     @classmethod
     def fit(cls, bags: Bags, settings: Word2VecSettings = Word2VecSettings()) -> "WordVectors":
-        """Learn a vector for every frequent term, each line being one sentence. The table has their counts ``n``.
-
-        Training holds the model in every task. If the terms are too many for that, it takes the most frequent,
-        and each of the others gets the mean of the learned vectors that share its lines.
-        """
-        counts = term_counts(bags.table.df).where(F.col("n") >= settings.min_count)
-        frequent = snapshot(counts, tokens=F.sum("n"), most=F.max("n"))
-        room = MODEL_VALUES.of(counts) // settings.size
-        min_count = settings.min_count
-        if frequent.rows > room:
-            min_count = frequent.df.orderBy(F.desc("n")).limit(room + 1).agg(F.min("n")).first()[0] + 1
-        if (frequent.stats["most"] or 0) >= min_count:
-            vectors = _skip_gram(bags.lines, settings, min_count, frequent.stats["tokens"])
-        else:
-            vectors = counts.sparkSession.createDataFrame([], "term string, vector array<double>")
-        if frequent.rows > room:
-            learned = cls.of(vectors, settings.size)
-            vectors = learned.table.df.union(learned._infer(bags, frequent.where(F.col("n") < min_count)))
-        return cls(snapshot(frequent.df.join(vectors, "term")), settings.size)
+        """Learn a vector for every frequent term, each line being one sentence. The table has their counts ``n``."""
+        frequent = snapshot(term_counts(bags.table.df).where(F.col("n") >= settings.min_count))
+        vectors = learn_vectors(bags.lines.select("terms"), frequent, settings)
+        return cls(snapshot(lookup(vectors, frequent, "term")), settings.size)
 
     def embed(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by the sum ``vector`` over the ``n_known`` occurrences of terms that have one.
@@ -84,26 +51,3 @@ class WordVectors:
     def _row_by_row(self) -> Column:
         stored = self.table.df.select("term", "vector").toArrow().sort_by("term")
         return vector_sum(F.col("terms"), stored["term"].combine_chunks(), as_matrix(stored["vector"]))
-
-    def _infer(self, bags: Bags, wanted: Snapshot) -> DataFrame:
-        """Mean context vectors, with a trace of hashed noise that keeps terms with equal contexts apart."""
-        contexts = materialize(self.embed(bags.table.df.select("bag_id", "terms")).join(bags.table.df, "bag_id"))
-        mean = "sum(vector[{i}] * weight) / greatest(sum(n_known * weight), 1)"
-        vector = per_position(mean + " + hash(term, {i}) / 1e12", self.size).alias("vector")
-        return lookup(occurrences(contexts), wanted, "term").groupBy("term").agg(vector)
-
-
-def _skip_gram(sentences: DataFrame, settings: Word2VecSettings, min_count: int, tokens: int) -> DataFrame:
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    estimator = Word2Vec(
-        inputCol="terms",
-        vectorSize=settings.size,
-        windowSize=settings.window,
-        minCount=min_count,
-        maxIter=settings.passes,
-        maxSentenceLength=_WHOLE_LINE,
-        seed=settings.seed,
-        numPartitions=min(cores, tokens // _TOKENS_PER_PARTITION + 1),
-    )
-    learned = estimator.fit(sentences.select("terms")).getVectors()
-    return learned.select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
