@@ -2,24 +2,23 @@
 
 ``pyspark.ml``'s LDA takes no row weights, so it would process every repeat of a log line, and it doesn't return
 the training mixes. Here an iteration is one pass over the distinct bags: tasks infer each bag's topic mix under
-the broadcast topics and reduce the bags to expected term-topic counts. No state is kept per bag, so the topics
+the present topics and reduce the bags to expected term-topic counts. No state is kept per bag, so the topics
 are all that a lost task or a restarted job needs.
 """
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.core.batches import as_arrays, as_matrix, reduce_batches
 from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.logs.terms import VOCABULARY_SIZE, Bags, choose_vocabulary, count_vectors
-from loglode.operators.logs.topic_inference import TermCounts, Topics
+from loglode.operators.logs.topic_inference import TermCounts, Topics, lines_drawn
+from loglode.operators.logs.topic_weights import HeldWeights, Inference, StoredWeights, TopicWeights, Update
 from loglode.operators.logs.topics import dominant_topic
 from loglode.session import MODEL_VALUES
 from loglode.sources.versions import VersionedFolder
@@ -69,7 +68,7 @@ class LdaModel:
     """The ``topics`` that were learned from a ``corpus``."""
 
     corpus: CountCorpus
-    topics: Topics
+    topics: TopicWeights
 
     @classmethod
     def fit_em(cls, corpus: CountCorpus, settings: LdaSettings = LdaSettings()) -> "LdaModel":
@@ -77,12 +76,8 @@ class LdaModel:
         line_prior, term_prior = settings.line_prior or 1 + 50 / settings.k, settings.term_prior or 1.1
         if min(line_prior, term_prior) <= 1:
             raise ValueError("Expectation maximization needs priors above 1.")
-        topics = partial(Topics, line_prior=line_prior, variational=False)
-
-        def step(weights: np.ndarray, _: int) -> np.ndarray:
-            return _expected_counts(corpus.vectors.df, topics(weights)) + (term_prior - 1)
-
-        return cls(corpus, topics(_train(corpus, settings, "em", step)))
+        whole_corpus = Update(corpus.vectors.df, Topics.expected_counts, rate=1.0, smoothing=term_prior - 1)
+        return cls(corpus, _train(corpus, settings, Inference(line_prior, variational=False), lambda _: whole_corpus))
 
     @classmethod
     def fit_online(cls, corpus: CountCorpus, settings: LdaSettings = LdaSettings()) -> "LdaModel":
@@ -90,48 +85,39 @@ class LdaModel:
         line_prior, term_prior = settings.line_prior or 1 / settings.k, settings.term_prior or 1 / settings.k
         if min(line_prior, term_prior) <= 0:
             raise ValueError("Online learning needs positive priors.")
-        topics = partial(Topics, line_prior=line_prior, variational=True)
         share = min(1.0, _BATCH_SHARE + 1 / max(1, corpus.bags.n_lines))
-        # A bag is drawn as often as at least one of its lines would be, and then stands for the draws that miss it.
-        any_line_drawn = f"(1 - pow({1 - share!r}D, weight))"
 
-        def step(weights: np.ndarray, iteration: int) -> np.ndarray:
-            luck = f"shiftrightunsigned(xxhash64(bag_id, {settings.seed}, {iteration}), 11) / {1 << 53}"
-            drawn = corpus.vectors.df.where(f"{luck} < {any_line_drawn}")
-            scaled_up = drawn.withColumn("weight", F.expr(f"weight / {any_line_drawn}"))
+        def counts_of_drawn_lines(topics: Topics, bags: pa.RecordBatch) -> TermCounts:
+            drawn = lines_drawn(bags["weight"].to_numpy(), share, bags["luck"].to_numpy())
+            return topics.expected_counts(
+                bags.drop_columns("weight").append_column("weight", drawn / share).filter(drawn > 0)
+            )
+
+        def update(iteration: int) -> Update:
+            luck = F.expr(f"shiftrightunsigned(xxhash64(bag_id, {settings.seed}, {iteration}), 11) / {1 << 53}")
             rate = (iteration + _LEARNING_OFFSET) ** -_LEARNING_DECAY
-            return (1 - rate) * weights + rate * (_expected_counts(scaled_up, topics(weights)) + term_prior)
+            return Update(corpus.vectors.df.withColumn("luck", luck), counts_of_drawn_lines, rate, term_prior)
 
-        return cls(corpus, topics(_train(corpus, settings, "online", step)))
+        return cls(corpus, _train(corpus, settings, Inference(line_prior, variational=True), update))
 
     def mixes(self) -> DataFrame:
         """Per ``bag_id``: its ``weight``, ``n_tokens``, topic ``mix``, dominant ``topic`` and ``log_likelihood``."""
         schema = "bag_id long, weight long, n_tokens int, mix array<double>, log_likelihood double"
-        return self._per_bag(Topics.mixes, schema).withColumn("topic", dominant_topic(F.col("mix")))
+        mixed = self.topics.per_bag(self.corpus.vectors.df, Topics.mixes, schema)
+        return mixed.withColumn("topic", dominant_topic(F.col("mix")))
 
     def best_scoring_topics(self) -> DataFrame:
         """Per ``bag_id``: the first ``topic`` with the greatest sum of count times raw weight."""
-        return self._per_bag(Topics.best_scoring, "bag_id long, topic int")
+        return self.topics.per_bag(self.corpus.vectors.df, Topics.best_scoring, "bag_id long, topic int")
+
+    def term_weights(self) -> DataFrame:
+        """Each ``term`` with its ``term_id``, its count ``n`` and its raw ``weights`` in topic order."""
+        named = self.topics.table().join(self.corpus.vocabulary.df, "term_id")
+        return named.select("term", "term_id", "n", F.col("weights").cast("array<double>"))
 
     def topic_terms(self) -> DataFrame:
         """Each ``topic_id`` and ``term`` with its count ``n``, raw ``weight``, ``share`` and ``rank``, in order."""
-        spark, k = self.corpus.vectors.df.sparkSession, self.topics.weights.shape[1]
-        vocabulary = self.corpus.vocabulary.df.select("term_id", "term", "n").toArrow().sort_by("term")
-        by_topic = np.ascontiguousarray(self.topics.weights[vocabulary["term_id"].to_numpy()].T)
-        model = spark.sparkContext.broadcast((vocabulary.drop("term_id"), by_topic))
-
-        def rank_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms, all_weights = model.value
-            for topic in (topic for batch in batches for topic in batch["id"].to_pylist()):
-                weights = all_weights[topic].astype(np.float64)
-                shares = weights / weights.sum()
-                order = np.argsort(-shares, kind="stable")
-                ranks = np.arange(1, len(order) + 1, dtype=np.int32)
-                columns = [np.full_like(ranks, topic), *terms.take(order).columns, weights[order], shares[order], ranks]
-                yield from pa.table(columns, ["topic_id", "term", "n", "weight", "share", "rank"]).to_batches()
-
-        schema = "topic_id int, term string, n long, weight double, share double, rank int"
-        return spark.range(k).mapInArrow(rank_terms, schema)
+        return self.topics.ranked_terms(self.corpus.vocabulary)
 
     def fit_report(self, mixes: DataFrame) -> DataFrame:
         """One row: the ``log_likelihood`` per line under ``mixes``, and the ``baseline`` of plain term frequencies."""
@@ -145,50 +131,26 @@ class LdaModel:
             *((F.sum(name) * per_line).alias(name) for name in ("baseline", "log_likelihood")),
         )
 
-    def _per_bag(self, describe: Callable[[Topics, pa.RecordBatch], Iterator], schema: str) -> DataFrame:
-        vectors = self.corpus.vectors.df
-        shared = vectors.sparkSession.sparkContext.broadcast(vars(self.topics))
-
-        def describe_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from describe(Topics(**shared.value), batch)
-
-        return vectors.mapInArrow(describe_batches, schema)
-
-
-def _expected_counts(vectors: DataFrame, topics: Topics) -> np.ndarray:
-    """How many of each term's occurrences in the weighted ``vectors`` each topic accounts for."""
-    shared = vectors.sparkSession.sparkContext.broadcast(vars(topics))
-    found = reduce_batches(vectors, lambda batch: Topics(**shared.value).expected_counts(batch), TermCounts.plus)
-    shared.destroy()
-    counts = np.zeros_like(topics.weights)
-    if found is not None:
-        counts[found.term_ids] = found.counts
-    return counts
-
 
 def _train(
-    corpus: CountCorpus, settings: LdaSettings, method: str, step: Callable[[np.ndarray, int], np.ndarray]
-) -> np.ndarray:
-    """Apply ``step`` to random topics, or to the latest saved ones, until the iterations are done."""
-    shape = (corpus.vocabulary.rows, settings.k)
+    corpus: CountCorpus, settings: LdaSettings, inference: Inference, update: Callable[[int], Update]
+) -> TopicWeights:
+    """Apply each iteration's ``update`` to random topics, or to the latest saved ones."""
     if min(settings.k, settings.iterations, settings.checkpoint_interval) < 1:
         raise ValueError(f"k, the iterations and the checkpoint interval must be at least 1: {settings}.")
-    if shape[0] * shape[1] > MODEL_VALUES.of(corpus.vectors.df):
-        raise ValueError(f"Every task holds the {shape} topic matrix; choose fewer terms or raise {MODEL_VALUES.key}.")
-    weights = np.random.default_rng(settings.seed).gamma(100, 1 / 100, shape).astype(np.float32)
-    if not weights.size:
-        return weights
+    spark, n_terms = corpus.vectors.df.sparkSession, corpus.vocabulary.rows
+    kind = HeldWeights if n_terms * settings.k <= MODEL_VALUES.of(corpus.vectors.df) else StoredWeights
+    method = "online" if inference.variational else "em"
     saved = _saved_states(corpus, settings, method) if settings.checkpoint_dir else None
-    done = saved.latest(before=settings.iterations + 1) if saved else None
-    if done:
-        weights = as_matrix(saved.read(done).toArrow().sort_by("term_id")["weights"]).astype(np.float32)
-    for iteration in range((done or 0) + 1, settings.iterations + 1):
-        weights = step(weights, iteration)
+    done = (saved.latest(before=settings.iterations + 1) if saved else None) or 0
+    topics = kind.of(saved.read(done), inference) if done else kind.random(
+        spark, n_terms, settings.k, settings.seed, inference
+    )
+    for iteration in range(done + 1, settings.iterations + 1) if n_terms else ():
+        topics = topics.updated(update(iteration))
         if saved and iteration % settings.checkpoint_interval == 0:
-            state = pa.table({"term_id": np.arange(len(weights)), "weights": as_arrays(weights)})
-            saved.publish(iteration, saved.spark.createDataFrame(state).write.parquet)
-    return weights
+            saved.publish(iteration, topics.table().write.parquet)
+    return topics
 
 
 def _saved_states(corpus: CountCorpus, settings: LdaSettings, method: str) -> VersionedFolder:

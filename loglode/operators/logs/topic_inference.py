@@ -9,9 +9,12 @@ import pyarrow as pa
 
 from loglode.operators.core.batches import as_arrays, row_chunks
 
-_MOST_SWEEPS = 20
+# A bag's inference ends with the first sweep that moves less than this many of its tokens.
 _SETTLED_TOKENS = 0.02
 
+# Up to this mean, a binomial distribution is inverted term by term.
+_SMALL_MEAN = 16
+
 # Keeps blocks of short bags small too, because a block is spread into a dense matrix of bags by terms.
 _LEAST_VALUES_PER_BAG = 800
 
@@ -40,13 +43,17 @@ class _Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Topics:
-    """Raw, smoothed ``weights`` with one row per vocabulary term and one column per topic.
+    """Raw, smoothed ``weights`` with one row for each of the ascending ``term_ids`` and one column per topic.
+
+    The terms may be only some of the vocabulary; ``totals`` sums each topic over all of it.
 
     Expectation maximization and ``variational`` Bayes differ only in how they turn counts into factors (Asuncion,
     Welling, Smyth and Teh, "On Smoothing and Inference for Topic Models", 2009).
     """
 
+    term_ids: np.ndarray
     weights: np.ndarray
+    totals: np.ndarray
     line_prior: float
     variational: bool
 
@@ -67,7 +74,7 @@ class Topics:
     def mixes(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each bag's number of tokens, its smoothed topic shares and the log-likelihood of its tokens under them."""
         term_ids, blocks = self._blocks(batch)
-        factors, probabilities = self._term_factors(term_ids), self.weights[term_ids] / self._totals()
+        factors, probabilities = self._term_factors(term_ids), self._rows(term_ids) / self.totals
         pseudo_count = self.line_prior if self.variational else self.line_prior - 1
         for block in blocks:
             mix = self._topic_counts(block, factors[block.terms]) + pseudo_count
@@ -80,7 +87,7 @@ class Topics:
     def best_scoring(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each bag's first topic with the greatest sum of count times raw weight."""
         term_ids, blocks = self._blocks(batch)
-        weights, best = self.weights[term_ids].astype(np.float64), np.empty(batch.num_rows, np.int32)
+        weights, best = self._rows(term_ids), np.empty(batch.num_rows, np.int32)
         for block in blocks:
             best[block.rows] = np.vecmat(block.counts, weights[block.terms]).argmax(axis=1)
         yield pa.record_batch({"bag_id": batch["bag_id"], "topic": best})
@@ -99,26 +106,45 @@ class Topics:
         return term_ids, blocks
 
     def _topic_counts(self, block: _Block, factors: np.ndarray) -> np.ndarray:
-        """Share each bag's tokens among the topics, alternating with its mix until the shares settle."""
-        counts = np.ones((len(factors), factors.shape[2]))
-        for _ in range(_MOST_SWEEPS):
+        """Share each bag's tokens among the topics, alternating with its mix until its own shares settle."""
+        settled = np.empty((len(factors), factors.shape[2]))
+        rows, tokens, counts = np.arange(len(factors)), block.counts, np.ones_like(settled)
+        while len(rows):
             mix = self._line_factors(counts)
-            counts, before = mix * np.vecmat(block.counts / np.matvec(factors, mix), factors), counts
-            if np.abs(counts - before).sum() < _SETTLED_TOKENS * len(counts):
-                break
-        return counts
+            counts, before = mix * np.vecmat(tokens / np.matvec(factors, mix), factors), counts
+            if not (moving := np.abs(counts - before).sum(axis=1) >= _SETTLED_TOKENS).all():
+                settled[rows] = counts
+                rows, tokens, counts, factors = rows[moving], tokens[moving], counts[moving], factors[moving]
+        return settled
 
-    def _totals(self) -> np.ndarray:
-        return self.weights.sum(axis=0, dtype=np.float64)
+    def _rows(self, term_ids: np.ndarray) -> np.ndarray:
+        return self.weights[self.term_ids.searchsorted(term_ids)].astype(np.float64)
 
     def _term_factors(self, term_ids: np.ndarray) -> np.ndarray:
-        weights = self.weights[term_ids].astype(np.float64)
-        return _exp_digamma(weights) / _exp_digamma(self._totals()) if self.variational else weights / self._totals()
+        weights = self._rows(term_ids)
+        return _exp_digamma(weights) / _exp_digamma(self.totals) if self.variational else weights / self.totals
 
     def _line_factors(self, counts: np.ndarray) -> np.ndarray:
         return _exp_digamma(counts + self.line_prior) if self.variational else counts + (self.line_prior - 1)
 
 
+def lines_drawn(lines: np.ndarray, share: float, luck: np.ndarray) -> np.ndarray:
+    """How many of each bag's ``lines`` a random ``share`` holds: a binomial number, fixed by a ``luck`` below 1."""
+    if share == 1:
+        return lines
+    drawn = np.zeros_like(lines)
+    is_small = lines * -np.log1p(-share) <= _SMALL_MEAN
+    for bag in np.flatnonzero(~is_small):
+        drawn[bag] = np.random.default_rng(int(luck[bag] * 2**53)).binomial(lines[bag], share)
+    chance = (1 - share) ** lines
+    rest = np.where(is_small, luck - chance, -1)
+    while len(bags := np.flatnonzero((rest >= 0) & (chance > 0) & (drawn < lines))):
+        chance[bags] *= (lines[bags] - drawn[bags]) / (drawn[bags] + 1) * share / (1 - share)
+        rest[bags] -= chance[bags]
+        drawn[bags] += 1
+    return drawn
+
+
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """``exp(digamma(x))`` to within 0.03%, kept above zero: two steps of the recurrence, then the series."""
     shifted = x + 1.5

@@ -6,17 +6,21 @@ import numpy as np
 import pytest
 
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
-from loglode.operators.logs import lda, terms, topic_inference
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.logs import terms, topic_inference
 from loglode.operators.logs.kinds import frequent_kinds
 from loglode.operators.logs.labels import name_clusters, sample_clusters
 from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
+from loglode.operators.logs.skip_gram import Word2VecSettings, count_pairs
 from loglode.operators.logs.tfidf import TfidfCorpus
+from loglode.operators.logs.topic_weights import HeldWeights, StoredWeights
 from loglode.operators.logs.topics import TopicScorer, describe_topics
-from loglode.operators.logs.word_vectors import Word2VecSettings, WordVectors
+from loglode.operators.logs.word_vectors import WordVectors
 from loglode.session import MODEL_VALUES, session_conf
 from loglode.sources.text_files import load_stop_list
-from tests.support import column, lines_table, rows_of, table
+from tests.support import AT_SCALE, column, lines_table, rows_of, table
 
+THEMES = ["disk sector failed read block".split(), "user login granted key session".split()]
 TOPICS = "topic_id long, term string, weight double"
 
 
@@ -28,8 +32,7 @@ def documents(spark, texts):
 def two_themes(spark):
     """Even lines speak of disks and odd lines of logins; the last has no terms."""
     random = np.random.default_rng(0)
-    themes = ["disk sector failed read block".split(), "user login granted key session".split()]
-    return CountCorpus.of(documents(spark, [*(" ".join(random.choice(themes[i % 2], 8)) for i in range(600)), ""]))
+    return CountCorpus.of(documents(spark, [*(" ".join(random.choice(THEMES[i % 2], 8)) for i in range(600)), ""]))
 
 
 def test_stop_words_match_exactly_and_order_is_kept(spark, both_plans, tmp_path):
@@ -78,11 +81,35 @@ def test_lines_are_embedded_as_sums(spark, both_plans):
     ]
 
 
-def test_terms_beyond_the_model_limit_still_get_vectors(spark, two_themes):
-    with session_conf(spark, {MODEL_VALUES.key: 8 * 7}):
-        learned = WordVectors.fit(two_themes.bags, Word2VecSettings(size=8))
-    vectors = np.array(column(learned.table.df, "vector", "term"))
-    assert np.isfinite(vectors).all() and np.unique(vectors, axis=0).shape == (10, 8)
+def test_pairs_are_weighted_by_nearness_and_skip_unknown_terms(spark, both_plans):
+    vocabulary = snapshot(table(spark, [("a",), ("b",), ("c",), ("d",)], "term string"))
+    pairs = count_pairs(documents(spark, ["a x b c a", "a x b c a", "d", ""]).drop("line_id"), vocabulary, window=2)
+    assert rows_of(pairs.where("term <= context")) == [
+        *[("a", "a", 0), ("a", "b", 6), ("a", "c", 6)],
+        *[("b", "b", 0), ("b", "c", 4), ("c", "c", 0), ("d", "d", 0)],
+    ]
+    assert rows_of(pairs) == rows_of(pairs, "context", "term", "weight")
+
+
+def learned_vectors(corpus, **choices):
+    """The vectors of block, disk, failed, read and sector, then those of the other theme."""
+    learned = dict(
+        rows_of(WordVectors.fit(corpus.bags, Word2VecSettings(size=8, **choices)).table.df, "term", "vector")
+    )
+    return np.array([learned[term] for theme in THEMES for term in sorted(theme)])
+
+
+@pytest.mark.parametrize("contexts_per_fit", [100, 2], ids=["whole", "in parts"])
+def test_terms_of_one_theme_get_similar_vectors(two_themes, contexts_per_fit):
+    vectors = learned_vectors(two_themes, contexts_per_fit=contexts_per_fit)
+    unit, same_theme = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.kron(np.eye(2), np.ones((5, 5))) > 0
+    assert (unit @ unit.T)[same_theme].min() > (unit @ unit.T)[~same_theme].max() + 0.2
+
+
+def test_no_size_limit_changes_a_word_vector(spark, two_themes):
+    usual = learned_vectors(two_themes, rounds=2)
+    with session_conf(spark, {**AT_SCALE, MODEL_VALUES.key: 1}):
+        assert np.allclose(learned_vectors(two_themes, rounds=2), usual, atol=1e-5)
 
 
 def test_the_best_topic_uses_raw_weights_and_the_smallest_id_on_ties(spark, both_plans):
@@ -126,14 +153,43 @@ def test_topic_learning_resumes_from_its_checkpoint(two_themes, tmp_path, monkey
     saving = {"k": 2, "checkpoint_dir": str(tmp_path), "checkpoint_interval": 2}
     uninterrupted = LdaModel.fit_em(two_themes, LdaSettings(k=2, iterations=3))
     LdaModel.fit_em(two_themes, LdaSettings(iterations=2, **saving))
-    passes, one_pass = [], lda._expected_counts
-    monkeypatch.setattr(lda, "_expected_counts", lambda *args: passes.append(args) or one_pass(*args))
+    passes, one_pass = [], HeldWeights.updated
+    monkeypatch.setattr(HeldWeights, "updated", lambda *args: passes.append(args) or one_pass(*args))
     resumed = LdaModel.fit_em(two_themes, LdaSettings(iterations=3, **saving))
     assert len(passes) == 1 and np.array_equal(resumed.topics.weights, uninterrupted.topics.weights)
     LdaModel.fit_em(two_themes, LdaSettings(iterations=2, seed=7, **saving))
     assert len(passes) == 3
 
 
+@pytest.mark.parametrize("fit", [LdaModel.fit_em, LdaModel.fit_online], ids=["em", "online"])
+def test_topics_too_large_for_a_task_are_the_same_in_a_table(spark, two_themes, tmp_path, fit):
+    held = fit(two_themes, LdaSettings(k=2, iterations=2))
+    with session_conf(spark, {MODEL_VALUES.key: 1}):
+        for iterations in 1, 2:
+            stored = fit(two_themes, LdaSettings(2, iterations, checkpoint_dir=str(tmp_path), checkpoint_interval=1))
+    assert isinstance(stored.topics, StoredWeights)
+    for report, order, name in [
+        (LdaModel.term_weights, "term", "weights"),
+        (LdaModel.mixes, "bag_id", "mix"),
+        (LdaModel.best_scoring_topics, "bag_id", "topic"),
+        (LdaModel.topic_terms, "topic_id", "share"),
+    ]:
+        assert np.allclose(column(report(stored), name, order), column(report(held), name, order), rtol=1e-3)
+
+
+def test_a_mix_does_not_depend_on_the_other_lines_in_its_batch(spark, two_themes):
+    model = LdaModel.fit_em(two_themes, LdaSettings(k=3, iterations=3, line_prior=1.5))
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        one_by_one = column(model.mixes(), "mix", "bag_id")
+    assert np.allclose(column(model.mixes(), "mix", "bag_id"), one_by_one, rtol=1e-12, atol=0)
+
+
+@pytest.mark.parametrize("lines", [1, 7, 300, 10**6])
+def test_online_rounds_draw_a_binomial_share_of_each_bag(lines):
+    drawn = topic_inference.lines_drawn(np.full(20_000, lines), 0.05, np.random.default_rng(0).random(20_000))
+    assert (drawn.mean(), drawn.var()) == pytest.approx((lines * 0.05, lines * 0.05 * 0.95), rel=0.08)
+
+
 def test_labels_keep_repeats_and_fall_back_when_nothing_is_shared(spark):
     messages = [
         (1, "kernel: disk error on sector 4711 error count error"),
