@@ -1,31 +1,38 @@
 """Greedy leader clustering, with exactly the result of visiting the points in id order.
 
-A point is a leader if no earlier leader is close to it. Only earlier points nearby can affect that, so tiles of
-space decide their own points side by side. What depends on a point across the tile's edge waits for the next
-pass, in which the points that new leaders cover are gone and the edges lie elsewhere.
+A point is a leader if no earlier leader is close to it, so the earliest few points can be decided on their own.
+Where points lie densely, the leaders among those few cover most others, and a scan sieves these out. What is left
+is spread thinly. There, tiles of space decide their own points side by side. What depends on a point across the
+tile's edge waits for the next pass, in which the points that new leaders cover are gone and the edges lie elsewhere.
 """
 
 import math
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.operators.core.batches import as_arrays, as_matrix
+from loglode.functions.geometry import closer_than
+from loglode.operators.core.batches import as_arrays, as_matrix, row_chunks
 from loglode.operators.core.joins import lookup
 from loglode.operators.core.ordering import number_rows
-from loglode.operators.core.snapshots import Snapshot, snapshot
-from loglode.operators.spatial.grid import GRID_AXES, SLACK, Grid
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
+from loglode.operators.spatial.grid import GRID_AXES, SLACK, Grid, measure_axes
 from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.operators.spatial.sites import Sites
 from loglode.session import LEADER_SITES_PER_TASK
 
 SQUARED_THRESHOLD = 20.0
 
-_FIRST_TILE_RADII = 64
+# A sieve decides this many of the earliest sites, and is repeated while it leaves at most this share undecided.
+_SIEVE_SITES = 1000
+_SIEVE_REST = 0.75
+
 _LEAST_TILE_RADII = 8
+_WIDEST_FIRST_TILE_RADII = 64
 
 # A task takes at most this many times the average share; the later sites of a fuller share wait for the next pass.
 _MOST_SHARES = 4
@@ -41,14 +48,44 @@ def leader_clusters(points: DataFrame, threshold: float = SQUARED_THRESHOLD, sit
     has the points' ``sites`` passes them.
     """
     sites = sites or Sites.of(points)
-    hood = Neighborhood(sites, math.sqrt(threshold))
-    leaders = snapshot(number_rows(_elect(hood, threshold), ["site_id"], "rank"))
-    memberships = (
-        _close_pairs(hood, threshold, sites, leaders)
-        .groupBy("site_id")
-        .agg((F.min("near_rank") + 1).alias("cluster_id"), F.min("near_site_id").alias("leader_id"))
+    followers, rest = _sieve(sites.select("site_id", "coords"), threshold)
+    if rest.rows:
+        hood = Neighborhood(rest, math.sqrt(threshold))
+        close = _close_pairs(hood, threshold, rest, snapshot(_elect(hood, threshold)))
+        followers = followers.union(materialize(close.groupBy("site_id").agg(F.min("near_site_id"))))
+    ranks = number_rows(followers.where("site_id = leader_id").select("leader_id"), ["leader_id"], "rank")
+    clusters = sites.derive(ranks.selectExpr("leader_id", "rank + 1 AS cluster_id"))
+    return sites.to_points(
+        points, lookup(followers, clusters, "leader_id").select("site_id", "cluster_id", "leader_id")
     )
-    return sites.to_points(points, memberships)
+
+
+def _sieve(undecided: Sites, threshold: float) -> tuple[DataFrame, Sites]:
+    """The ``site_id`` and ``leader_id`` of the sites that the earliest leaders cover, and all other sites."""
+    followers = undecided.df.selectExpr("site_id", "site_id AS leader_id").limit(0)
+    at_once = min(_SIEVE_SITES, LEADER_SITES_PER_TASK.of(undecided.df))
+    while before := undecided.rows:
+        earliest = undecided.df.orderBy("site_id").limit(at_once).toArrow()
+        coords = as_matrix(earliest["coords"])
+        leads = _greedy(coords, np.ones(len(coords), bool), threshold)
+        leader_id = _first_close(earliest["site_id"].to_numpy()[leads], coords[leads], threshold)
+        judged = snapshot(undecided.df.withColumn("leader_id", leader_id), covered=F.count("leader_id"))
+        followers = followers.union(judged.df.where("leader_id IS NOT NULL").select("site_id", "leader_id"))
+        rest = judged.df.where("leader_id IS NULL").drop("leader_id")
+        undecided = replace(undecided, df=rest, rows=before - judged.stats["covered"])
+        if undecided.rows > _SIEVE_REST * before:
+            break
+    return followers, undecided
+
+
+def _first_close(ids: np.ndarray, leaders: np.ndarray, threshold: float) -> Column:
+    @F.arrow_udf("long")
+    def first_close(coords: pa.Array) -> pa.Array:
+        places = as_matrix(coords)
+        close = np.vstack([closer_than(places[rows], leaders, threshold) for rows in row_chunks(len(places), len(ids))])
+        return pa.array(ids[close.argmax(axis=1)], mask=~close.any(axis=1))
+
+    return first_close("coords")
 
 
 def _close_pairs(hood: Neighborhood, threshold: float, sites: Snapshot, leaders: Snapshot) -> DataFrame:
@@ -61,7 +98,7 @@ def _elect(hood: Neighborhood, threshold: float) -> DataFrame:
     """The ``site_id`` and ``coords`` of all leaders. Every pass elects at least the earliest undecided site."""
     undecided = hood.sites.select("site_id", "coords")
     per_task = LEADER_SITES_PER_TASK.of(undecided.df)
-    elected, tile_radii = [undecided.df.limit(0)], _FIRST_TILE_RADII
+    elected, tile_radii = [undecided.df.limit(0)], _first_tile_radii(hood, math.ceil(undecided.rows / per_task))
     while undecided.rows:
         tasks, attempt = math.ceil(undecided.rows / per_task), len(elected)
         width = F.lit(tile_radii * hood.radius)
@@ -78,6 +115,13 @@ def _elect(hood: Neighborhood, threshold: float) -> DataFrame:
     return reduce(DataFrame.union, elected)
 
 
+def _first_tile_radii(hood: Neighborhood, tasks: int) -> float:
+    """A tile width, in radii, that cuts the sites' measured span into several tiles per task."""
+    widest = measure_axes(hood.sites, hood.metric)[0]
+    radii = (widest.hi - widest.lo) / hood.radius / (4 * tasks) ** (1 / min(GRID_AXES, hood.sites.dims))
+    return min(max(radii, _LEAST_TILE_RADII), _WIDEST_FIRST_TILE_RADII)
+
+
 def _share_out(sites: DataFrame, tiles: Grid, radius: float, tasks: int) -> DataFrame:
     """Send each site to the ``task`` of its own tile, where it is at ``home``, and to those of the tiles in reach."""
     tiled = tiles.cells_within(tiles.own_cell(sites, "_home"), F.lit(radius))

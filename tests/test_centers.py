@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from loglode.functions.geometry import nearest_centers
+from loglode.operators.clustering import leader
 from loglode.operators.clustering.kmeans import assign_to_centers, fit_kmeans, refine_centers
 from loglode.operators.clustering.leader import leader_clusters
 from loglode.operators.spatial.sites import Sites
@@ -32,6 +33,15 @@ def test_leaders_found_by_many_small_tasks_match_the_greedy_walk(spark, coords,
     assert found == brute_force.leaders(coords, threshold).tolist()
 
 
+def test_no_task_elects_among_most_of_many_dense_vectors(spark, monkeypatch):
+    coords = np.random.default_rng(0).poisson(1.2, (6000, 10)) * np.linspace(0.4, 0.9, 10)
+    shares, share_out = [], leader._share_out
+    monkeypatch.setattr(leader, "_share_out", lambda *args: shares.append(share_out(*args)) or shares[-1])
+    found = column(leader_clusters(points_table(spark, coords)), "leader_id")
+    assert found == brute_force.leaders(coords, 20).tolist()
+    assert all(row["count"] < 1000 for share in shares for row in share.groupBy("task").count().collect())
+
+
 def test_ties_go_to_the_first_center_even_far_from_the_origin():
     centers = np.array([[0.0, 0], [1e9 + 2, 5], [1e9, 5], [1e9, 5]])
     nearest, squared = nearest_centers(np.array([[0.0, 1], [1e9 + 1, 5], [1e9, 5], [1e9 + 0.75, 5]]), centers)
@@ -59,6 +69,17 @@ def test_repeated_points_weigh_in_and_centers_never_outnumber_sites(spark):
     assert sorted(fit_kmeans(sites, 5).sizes) == [1, 9]
 
 
+def test_the_last_iteration_moves_the_centers_too(spark):
+    model = fit_kmeans(Sites.of(points_table(spark, [[0], [10]])), 1, max_iterations=1)
+    assert (model.centers.tolist(), model.sizes.tolist(), model.costs.tolist()) == ([[5.0]], [2], [50.0])
+
+
+def test_fitting_goes_on_until_nothing_moves(spark):
+    coords = np.random.default_rng(0).random((3000, 2))
+    centers = fit_kmeans(Sites.of(points_table(spark, coords)), 4, max_iterations=100).centers
+    assert np.allclose(brute_force.lloyd(coords, centers, 1)[0], centers, rtol=1e-12, atol=0)
+
+
 def test_a_model_too_large_for_a_task_is_refused(spark):
     with pytest.raises(ValueError, match=MODEL_VALUES.key):
         fit_kmeans(Sites.of(points_table(spark, [[0]])), 10**9)
