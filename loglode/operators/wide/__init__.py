@@ -1,5 +1,4 @@
 """Euclidean neighbors among vectors too wide for a grid to tell apart.
 
-K-means cells take the grid's place. Each site visits only the cells that can matter to it, and there a matrix
-product measures a bounded slice of visitors against a bounded slice of residents. No pair ever becomes a row.
+Trees take the grid's place, and within their leaves a matrix product measures a bounded number of sites at once.
 """

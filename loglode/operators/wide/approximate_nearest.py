@@ -1,75 +1,119 @@
-"""Approximate nearest neighbors: each site searches only the k-means cells whose centers are nearest to it."""
+"""Approximate nearest neighbors from random projection trees, refined through the neighbors of neighbors.
+
+A tree halves the sites along one random direction after another, and then halves the same directions again. So a
+site's path is a sort key, and one sort builds the whole tree (Tao, Yi, Sheng and Kalnis, "Quality and Efficiency in
+High Dimensional Nearest Neighbor Search", 2009). A site is measured only against the few others in its leaves and
+against its neighbors' neighbors (Dong, Charikar and Li, 2011), so a round's work per site doesn't grow with the table.
+"""
 
 import math
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.functions.geometry import nearest_centers, squared_distances
-from loglode.operators.clustering.kmeans import SEED, fit_kmeans
-from loglode.operators.core.batches import as_arrays, as_matrix, reduce_batches, row_chunks
-from loglode.operators.core.snapshots import materialize
+from loglode.functions.geometry import squared_distances
+from loglode.functions.metrics import euclidean
+from loglode.operators.clustering.kmeans import SEED, Moments
+from loglode.operators.core.batches import as_matrix
+from loglode.operators.core.joins import lookup, match
+from loglode.operators.core.ordering import number_rows
+from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.spatial.nearest import with_nearest
 from loglode.operators.spatial.sites import Sites
-from loglode.operators.wide.visits import Meeting, visit_cells
 
-_MOST_CELLS = 4096
-_TEST_QUERIES = 500
+_PAIR = ("site_id", "near_site_id")
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Each round grows ``trees`` with at most ``leaf_sites`` in a leaf, and keeps as many ``neighbors`` per site."""
+
+    trees: int = 4
+    leaf_sites: int = 256
+    neighbors: int = 6
 
 
-def approximate_nearest(points: DataFrame, ratio: float = 1.1, recall: float = 0.98, seed: int = SEED) -> DataFrame:
+def approximate_nearest(
+    points: DataFrame, ratio: float = 1.1, recall: float = 0.98, seed: int = SEED, forest: Forest = Forest()
+) -> DataFrame:
     """Add a near other point's ``neighbor_id`` and the true ``distance`` to it; an equal point always wins.
 
-    For about a ``recall`` share of the points it is at most ``ratio`` times as far as the nearest. The number of
-    cells to visit is not a guess: it is measured on test queries whose exact answers one scan provides.
+    Rounds go on until one leaves a ``recall`` share of all sites without a neighbor ``ratio`` times nearer than before.
     """
     sites = Sites.of(points)
-    cells = fit_kmeans(sites, min(_MOST_CELLS, math.isqrt(sites.rows) + 1), max_iterations=3, seed=seed)
-    inhabited = np.flatnonzero(cells.sizes)
-    centers = cells.centers[inhabited]
-    visits_each = _cells_needed(sites, centers, ratio, recall, seed) if sites.rows else 0
-
-    @F.arrow_udf("array<long>")
-    def nearest_cells(coords: pa.Array) -> pa.Array:
-        places = as_matrix(coords)
-        chunks = row_chunks(len(places), len(centers))
-        return as_arrays(inhabited[np.vstack([_by_nearness(places[rows], centers, visits_each) for rows in chunks])])
-
-    placed = materialize(cells.assign(sites.spread("site_id")).withColumn("visits", nearest_cells("coords")))
-    visits, residents = placed.withColumn("cell", F.explode("visits")), placed.withColumnRenamed("cluster_id", "cell")
-    return with_nearest(points, sites, visit_cells(visits, residents, _closest, "distance double, near_site_id long"))
-
-
-def _by_nearness(coords: np.ndarray, centers: np.ndarray, count: int) -> np.ndarray:
-    return squared_distances(coords, centers)[0].argsort(axis=1)[:, :count].copy()
-
-
-def _closest(meeting: Meeting) -> list[np.ndarray]:
-    best = meeting.squared.argmin(axis=1)
-    return [np.linalg.norm(meeting.visitors - meeting.residents[best], axis=1), meeting.resident_ids[best]]
-
-
-def _cells_needed(sites: Sites, centers: np.ndarray, ratio: float, recall: float, seed: int) -> int:
-    """How many of its nearest cells a site must visit; at least two, so that it meets a site other than itself."""
-    pool = sites.df.sample(min(1.0, 2 * _TEST_QUERIES / sites.rows), seed=seed)
-    tests = pool.orderBy(F.xxhash64("site_id", F.lit(seed + 1))).limit(_TEST_QUERIES).toArrow()
-    queries, query_ids = as_matrix(tests["coords"]), tests["site_id"].to_numpy()
-
-    def best_per_cell(batch: pa.RecordBatch) -> np.ndarray:
-        """Each query's least squared distance to another site in each cell."""
-        coords, ids = as_matrix(batch["coords"]), batch["site_id"].to_numpy()
-        homes, _ = nearest_centers(coords, centers)
-        by_home = np.argsort(homes)
-        squared = squared_distances(queries, coords[by_home])[0].clip(0)
-        squared[query_ids[:, None] == ids[by_home]] = np.inf
-        present, starts = np.unique(homes[by_home], return_index=True)
-        best = np.full((len(queries), len(centers)), np.inf)
-        best[:, present] = np.minimum.reduceat(squared, starts, axis=1)
-        return best
-
-    best = reduce_batches(sites.df, best_per_cell, np.minimum)
-    in_visiting_order = np.take_along_axis(best, _by_nearness(queries, centers, len(centers)), axis=1)
-    needed = (in_visiting_order <= best.min(axis=1, keepdims=True) * ratio**2).argmax(axis=1) + 1
-    return max(2, int(np.quantile(needed, recall, method="higher")))
+    moments, random, graph = Moments.of(sites), np.random.default_rng(seed), None
+    for rounds in count(1):
+        found = _leaf_neighbors(sites, moments, forest, random).withColumn("is_old", F.lit(False))
+        if graph:
+            old = graph.df.select(*_PAIR, "distance", F.lit(True))
+            found = found.union(old).union(_through_neighbors(graph, sites).withColumn("is_old", F.lit(False)))
+        graph = _nearest_few(found, forest.neighbors, ratio)
+        if sites.rows <= forest.leaf_sites or (rounds > 1 and graph.stats["improved"] <= (1 - recall) * sites.rows):
+            return with_nearest(points, sites, graph.df)
+
+
+def _leaf_neighbors(sites: Sites, moments: Moments, forest: Forest, random: np.random.Generator) -> DataFrame:
+    """Each site's nearest others in its leaf of each of some new trees."""
+
+    def measure(leaf: pa.Table) -> pa.Table:
+        ids, coords = leaf["site_id"].to_numpy(), as_matrix(leaf["coords"])
+        squared = squared_distances(coords, coords)[0]
+        np.fill_diagonal(squared, np.inf)
+        nearest = squared.argsort(axis=1)[:, : min(forest.neighbors, len(ids) - 1)]
+        distances = np.linalg.norm(coords[:, None] - coords[nearest], axis=2)
+        return pa.table([ids.repeat(nearest.shape[1]), ids[nearest.ravel()], distances.ravel()], [*_PAIR, "distance"])
+
+    leaves = math.ceil(sites.rows / forest.leaf_sites)
+    directions = random.normal(size=(forest.trees if leaves > 1 else 1, sites.dims, leaves.bit_length() + 1))
+    paths = sites.spread("site_id").select("site_id", F.posexplode(_paths(directions, moments)).alias("tree", "path"))
+    placed = number_rows(paths, ["tree", "path", "site_id"], "number")
+    leaf = F.expr(f"cast(number AS decimal(19)) * {leaves} div {sites.rows or 1}")
+    members = lookup(placed.select("site_id", leaf.alias("leaf")), sites.select("site_id", "coords"), "site_id")
+    by_leaf = members.repartition(sites.tasks, "leaf").groupBy("leaf")
+    return by_leaf.applyInArrow(measure, "site_id long, near_site_id long, distance double")
+
+
+def _paths(directions: np.ndarray, moments: Moments) -> Column:
+    """For each tree, the interleaved bits of a site's places along that tree's ``directions``."""
+    spread = math.sqrt(moments.cost / (moments.weight or 1)) or 1.0
+
+    @F.arrow_udf("array<binary>")
+    def paths(coords: pa.Array) -> pa.Array:
+        by_tree = (as_matrix(coords) - moments.mean) @ directions / spread
+        projected = by_tree.swapaxes(0, 1).reshape(-1, directions.shape[2])
+        places = ((np.arctan(projected) / np.pi + 0.5) * (2**32 - 1)).astype(">u4", order="C")
+        bits = np.unpackbits(places.view(np.uint8), axis=1).reshape(*places.shape, 32)
+        keys = np.packbits(bits.swapaxes(1, 2).reshape(len(places), -1), axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(coords) + 1) * len(directions), [key.tobytes() for key in keys])
+
+    return paths("coords")
+
+
+def _through_neighbors(graph: Snapshot, sites: Sites) -> DataFrame:
+    """Each site with its neighbors' neighbors."""
+    onward = graph.select(F.col("site_id").alias("via"), "near_site_id")
+    pairs = match(graph.df.selectExpr("site_id", "near_site_id AS via"), onward, "via").where("site_id != near_site_id")
+    pairs = pairs.select(*_PAIR).repartition(sites.tasks, "site_id").distinct()
+    for end in "", "near_":
+        pairs = lookup(
+            pairs, sites.select(*(F.col(name).alias(end + name) for name in ("site_id", "coords"))), f"{end}site_id"
+        )
+    return pairs.select(*_PAIR, euclidean(sites.dims).distance(F.col("coords"), F.col("near_coords")))
+
+
+def _nearest_few(found: DataFrame, neighbors: int, ratio: float) -> Snapshot:
+    """Each site's nearest candidates. The statistic ``improved`` counts the sites whose old ones were much farther."""
+    outward = Window.partitionBy("site_id").orderBy("distance", "near_site_id")
+    before = F.min(F.when(F.col("is_old"), F.col("distance"))).over(Window.partitionBy("site_id"))
+    ranked = (
+        found.repartition("site_id")
+        .groupBy(*_PAIR)
+        .agg(F.min("distance").alias("distance"), F.bool_or("is_old").alias("is_old"))
+        .withColumns({"place": F.row_number().over(outward), "before": before})
+    )
+    improved = F.count_if((F.col("place") == 1) & (F.col("before") > ratio * F.col("distance")))
+    return snapshot(ranked.where(F.col("place") <= neighbors), improved=improved)

@@ -1,51 +1,38 @@
 """Exact counts of close points where a large share of all pairs is close.
 
-K-means cells are cut into rings about their centers. By the triangle inequality, many rings lie wholly within or
-wholly beyond a site's reach, and so count in full or not at all. The site visits only the others.
+Each site walks down a tree of boxes. A box that lies wholly within its reach counts in full, one wholly beyond
+doesn't count, and only the others are opened. The upper levels of the tree are tables. A *cell* whose sites fit in a
+task is finished there, by a tree that goes on down to a few dozen sites. No pair ever becomes a row.
 """
 
-import math
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.functions.geometry import squared_distances
-from loglode.operators.clustering.kmeans import fit_kmeans
-from loglode.operators.core.batches import as_matrix, row_chunks
-from loglode.operators.core.snapshots import materialize
-from loglode.operators.spatial.grid import SLACK
+from loglode.functions.arrays import per_position
+from loglode.operators.core.batches import as_matrix, meet_groups
+from loglode.operators.core.joins import lookup, salt_hot_keys
+from loglode.operators.core.snapshots import materialize, snapshot
 from loglode.operators.spatial.sites import Sites
-from loglode.operators.wide.visits import Meeting, visit_cells
+from loglode.operators.wide.boxes import NO_ID, Spots, count_close, judge_box, sort_into_boxes
+from loglode.session import PAIR_SLICE_ROWS, TREE_SITES_PER_TASK
 
-_SITES_PER_CELL = 32_768
-_RINGS_PER_RADIUS = 4
-
-# Every task holds a summary of each ring, and these two bound their number.
-_MOST_CELLS = 1024
-_MOST_RINGS = 8
-
-_NO_ID = np.iinfo(np.int64).max
+_COUNTS = "site_id long, n long, first_id long"
+_SAMPLED_PER_CELL = 1000
+_LEAST_BOXES_PER_CELL = 8
 
 
 def close_counts(points: DataFrame, sites: Sites, threshold: float, id_column: str) -> DataFrame:
     """Add the number ``n_close`` of other points at a squared distance below ``threshold``, and the least of their
     ids as ``first_close_id``.
     """
-    radius = math.sqrt(threshold)
-    cells = fit_kmeans(sites, min(_MOST_CELLS, sites.rows // _SITES_PER_CELL + 1), max_iterations=2)
-    ring = F.least(F.floor(F.sqrt("sq_distance") * (_RINGS_PER_RADIUS / radius)), F.lit(_MOST_RINGS - 1))
-    ringed = cells.assign(sites.spread("site_id")).withColumn("cell", F.col("cluster_id") * _MOST_RINGS + ring)
-    residents = materialize(ringed)
-    judged = materialize(residents.withColumn("rings", _judge_rings(residents, cells.centers, radius)))
-
-    visits = judged.withColumn("cell", F.explode("rings.visits"))
-    without_visits = judged.selectExpr("site_id", "rings.n + weight - 1", "rings.first_id")
     totals = (
-        visit_cells(visits, residents, partial(_count_close, threshold), "n long, first_id long")
-        .union(without_visits)
+        _partial_counts(sites, threshold)
+        .unionByName(sites.df.selectExpr("site_id", "weight - 1 AS n"), allowMissingColumns=True)
         .groupBy("site_id")
         .agg(F.sum("n").alias("n_close"), F.min("first_id").alias("first_id"))
     )
@@ -54,39 +41,83 @@ def close_counts(points: DataFrame, sites: Sites, threshold: float, id_column: s
     return counted.withColumn("first_close_id", first).drop("first_id", "twin_id")
 
 
-def _judge_rings(residents: DataFrame, centers: np.ndarray, radius: float) -> Column:
-    """For each site: the weight ``n`` and ``first_id`` of the rings wholly in reach, and the rings it ``visits``.
+def _partial_counts(sites: Sites, threshold: float) -> DataFrame:
+    """Several rows per ``site_id``, each with the weight ``n`` and the ``first_id`` of some of its close sites."""
+    room = TREE_SITES_PER_TASK.of(sites.df)
+    residents = sites.df.select("site_id", "coords", "weight", F.lit(0).cast("long").alias("cell"))
+    visitors, is_large = residents.drop("weight"), F.col("is_large")
+    visit = partial(_visit, tasks=sites.tasks)
+    finish = partial(visit, meet=partial(_count_in_cell, threshold), schema=_COUNTS)
+    if sites.rows <= room:
+        return finish(visitors, residents)
+
+    counts = []
+    while True:
+        residents = _in_smaller_cells(residents, sites.tasks)
+        corners = (per_position(f"{end}(coords[{{i}}])", sites.dims).alias(end) for end in ("min", "max"))
+        figures = map(F.expr, ["sum(weight) AS weight", "min(site_id) AS first_id", f"count(*) > {room} AS is_large"])
+        boxes = snapshot(residents.groupBy("parent", "cell").agg(*corners, *figures), large=F.count_if(is_large))
+        by_parent = boxes.df.withColumnRenamed("cell", "child").withColumnRenamed("parent", "cell")
+        schema = f"{_COUNTS}, coords array<double>, opened array<struct<cell: long, is_large: boolean>>"
+        judged = materialize(visit(visitors, by_parent, meet=partial(_judge_boxes, threshold), schema=schema))
+
+        visitors = judged.select("site_id", "coords", F.inline("opened"))
+        residents = lookup(residents.drop("parent"), boxes.select("cell", "is_large"), "cell")
+        counts += judged.select("site_id", "n", "first_id"), finish(
+            visitors.where(~is_large), residents.where(~is_large)
+        )
+        if not boxes.stats["large"]:
+            return reduce(DataFrame.union, counts)
+        visitors, residents = (side.where(is_large).drop("is_large") for side in (visitors, residents))
+
+
+def _visit(
+    visitors: DataFrame, hosts: DataFrame, tasks: int, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Let each slice of a ``cell``'s visitors meet all of its hosts, which must be few enough for one task."""
+    salted = salt_hot_keys(visitors, hosts, "cell", PAIR_SLICE_ROWS.of(hosts), keep_right_whole=True)
+    return meet_groups(*salted, tasks, meet, schema)
+
+
+def _in_smaller_cells(residents: DataFrame, tasks: int) -> DataFrame:
+    """Move every site from its cell, now its ``parent``, to one of the boxes that a sample of that cell suggests."""
+
+    def place(sites: pa.Table, sample: pa.Table) -> pa.Table:
+        most = max(1, sample.num_rows // _LEAST_BOXES_PER_CELL)
+        cells = sort_into_boxes(as_matrix(sites["coords"]), _spots(sample), most)
+        kept = sites.select(["site_id", "coords", "weight"])
+        return kept.append_column("parent", sites["cell"]).append_column("cell", pa.array(cells))
+
+    draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("site_id")))
+    sample = residents.withColumn("draw", draw).where(F.col("draw") <= _SAMPLED_PER_CELL)
+    schema = "site_id long, coords array<double>, weight long, parent long, cell long"
+    return materialize(_visit(residents, sample, tasks, place, schema))
+
+
+def _judge_boxes(threshold: float, visitors: pa.Table, boxes: pa.Table) -> pa.Table:
+    """For each visitor: what the boxes wholly in its reach hold, and the boxes that have to be ``opened``."""
+    coords = as_matrix(visitors["coords"])
+    verdicts = [
+        judge_box(coords, lo, hi, threshold) for lo, hi in zip(as_matrix(boxes["min"]), as_matrix(boxes["max"]))
+    ]
+    reaches_all, undecided = np.transpose(verdicts, (1, 2, 0))
+    rows, opened = np.nonzero(undecided)
+    children = pa.StructArray.from_arrays(
+        [boxes[name].to_numpy()[opened] for name in ("child", "is_large")], ["cell", "is_large"]
+    )
+    found = {
+        "n": reaches_all @ boxes["weight"].to_numpy(),
+        "first_id": np.where(reaches_all, boxes["first_id"].to_numpy(), NO_ID).min(axis=1),
+        "coords": visitors["coords"],
+        "opened": pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(coords) + 1)), children),
+    }
+    return pa.table({"site_id": visitors["site_id"], **found})
 
-    A site always visits its own ring, so that it doesn't count itself.
-    """
-    figures = ["sqrt(min(sq_distance))", "sqrt(max(sq_distance))", "sum(weight)", "min(site_id)"]
-    summary = residents.groupBy("cell").agg(*map(F.expr, figures)).toArrow()
-    rings, inner, outer, weights, first_ids = (column.to_numpy() for column in summary.columns)
-
-    def judge(coords: np.ndarray, own_rings: np.ndarray) -> pa.Array:
-        squared, error = squared_distances(coords, centers)
-        least, most = (np.sqrt((squared + side).clip(0))[:, rings // _MOST_RINGS] for side in (-error, error))
-        within = ((most + outer) * SLACK < radius) & (rings != own_rings[:, None])
-        beyond = (least > (outer + radius) * SLACK) | (inner > (most + radius) * SLACK)
-        rows, visited = np.nonzero(~within & ~beyond)
-        visits = pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(coords) + 1)), rings[visited])
-        columns = [within @ weights, np.where(within, first_ids, _NO_ID).min(axis=1), visits]
-        return pa.StructArray.from_arrays(columns, ["n", "first_id", "visits"])
-
-    @F.arrow_udf("struct<n: long, first_id: long, visits: array<long>>")
-    def judge_rings(coords: pa.Array, cells: pa.Array) -> pa.Array:
-        places, own_rings = as_matrix(coords), cells.to_numpy()
-        return pa.concat_arrays([judge(places[rows], own_rings[rows]) for rows in row_chunks(len(places), len(rings))])
-
-    return judge_rings("coords", "cell")
-
-
-def _count_close(threshold: float, meeting: Meeting) -> list[np.ndarray]:
-    """The weight and least id of each visitor's close residents. Pairs at the threshold are measured directly."""
-    close = meeting.squared < threshold - meeting.error
-    maybe = meeting.squared < threshold + meeting.error
-    if np.count_nonzero(maybe) > np.count_nonzero(close):
-        rows, columns = np.nonzero(maybe & ~close)
-        close[rows, columns] = np.square(meeting.visitors[rows] - meeting.residents[columns]).sum(axis=1) < threshold
-    totals = (close.astype(np.float64) @ meeting.resident_weights.astype(np.float64)).astype(np.int64)
-    return [totals, np.where(totals > 0, meeting.resident_ids[close.argmax(axis=1)], _NO_ID)]
+
+def _count_in_cell(threshold: float, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    totals, first_ids = count_close(_spots(visitors), _spots(residents), residents["weight"].to_numpy(), threshold)
+    return pa.table({"site_id": visitors["site_id"], "n": totals, "first_id": first_ids})
+
+
+def _spots(sites: pa.Table) -> Spots:
+    return Spots(sites["site_id"].to_numpy(), as_matrix(sites["coords"]))
