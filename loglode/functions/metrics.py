@@ -29,7 +29,7 @@ class Metric:
     ``reach(r)`` in each. Without it, searches use the distances to a few pivot points as axes.
 
     ``cube_diameter`` is the greatest distance between two points that differ by at most 1 on every axis. If it
-    is known, a tight crowd of points is handled as one instead of pair by pair.
+    is known, tight crowds of points are found in one pass; otherwise they are gathered around pivots.
     """
 
     distance: Distance

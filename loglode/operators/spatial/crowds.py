@@ -6,6 +6,7 @@ triangle inequality settles most questions about it without a look at its member
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,14 @@ from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.session import CROWD_PAIRS, CROWD_SITES
 
 _SAMPLED_PER_CROWD = 8
+_LEAST_SHARE_TAKEN = 0.1
 
 
 @dataclass(frozen=True)
 class Crowds:
     """All ``sites`` with a ``crowd_id`` (its smallest ``site_id``, null if loose), and one ball per crowd.
 
-    A ball looks like a site at the crowd's mean with the crowd's whole weight. Its members lie between
+    A ball looks like a site at the crowd's mean with the crowd's whole weight. Its ``n_sites`` lie between
     ``inner`` and ``outer`` from it. ``balls`` is None if there are no crowds.
     """
 
@@ -34,30 +36,14 @@ class Crowds:
     balls: Snapshot | None
 
     @classmethod
-    def find(
-        cls, hood: Neighborhood, min_sites: int = 1, diameter: float | None = None, fine: bool = False
-    ) -> "Crowds":
-        """Find the cubes of the given ``diameter``, by default the radius, that hold many sites.
-
-        ``fine`` cuts each further, the more the fuller it is. Smaller balls straddle a probe's radius less often,
-        which is what exact counting gains from.
-        """
-        full = width = None
-        if hood.metric.cube_diameter is not None and not hood.isolated:
-            width = F.lit((diameter or hood.radius) / hood.metric.cube_diameter / SLACK)
-            full = _full_cubes(hood, width, min_sites)
-        if full is None:
+    def find(cls, hood: Neighborhood, min_sites: int = 1, diameter: float | None = None) -> "Crowds":
+        """Find groups of many sites that are at most ``diameter`` apart, by default the radius."""
+        gather = _around_pivots if hood.metric.cube_diameter is None else _in_cubes
+        marked = None if hood.isolated else gather(hood, (diameter or hood.radius) / SLACK, min_sites)
+        if marked is None:
             return cls(hood, hood.sites.select("*", F.expr("bigint(NULL) AS crowd_id")), None)
-
-        cubed = hood.sites.df.withColumn("_cube", _cube(hood, width))
-        marked = _name_crowds(cubed, lookup(cubed, full, "_cube"))
-        if fine:
-            cuts = F.greatest(F.pow("_size", 1 / (hood.sites.dims + 1)) / 2, F.lit(1.0))
-            part = F.struct("crowd_id", _cube(hood, width / cuts).alias("part"))
-            cut = marked.withColumn("_cube", F.when(F.isnotnull("crowd_id"), part)).drop("crowd_id", "_size")
-            marked = _name_crowds(cut, cut.where("_cube IS NOT NULL"))
-        stored = snapshot(marked.drop("_cube", "_size").sortWithinPartitions("crowd_id"))
-        return cls(hood, stored, _balls(hood, stored.df.where("crowd_id IS NOT NULL")))
+        stored = snapshot(marked.sortWithinPartitions("crowd_id"))
+        return cls(hood, stored, summarize_crowds(hood, stored.df.where("crowd_id IS NOT NULL")))
 
     @property
     def loose(self) -> Snapshot:
@@ -67,28 +53,6 @@ class Crowds:
     def members(self) -> Snapshot:
         return self.sites.where("crowd_id IS NOT NULL")
 
-    def weigh_neighbors(self, probes: DataFrame, *by: str) -> DataFrame:
-        """Partial sums ``n`` of the weight in reach of each probe's ``site_id``, split by columns of the sites.
-
-        The members of a crowd must agree in those columns, because a crowd wholly in reach counts as one.
-        """
-        hood = self.hood
-
-        def summed(pairs: DataFrame) -> DataFrame:
-            groups = pairs.groupBy("site_id", *(F.col(f"near_{name}").alias(name) for name in by))
-            return groups.agg(F.sum("near_weight").alias("n"))
-
-        loose = summed(hood.pairs(probes, self.loose))
-        if self.balls is None:
-            return loose
-        distance, outer = F.col("distance"), F.col("near_outer")
-        touched = hood.pairs(probes, self.balls, (hood.radius + self.balls.stats["outer"]) * SLACK)
-        is_inside = (distance + outer) * SLACK <= hood.radius
-        straddled = touched.where(~is_inside & (distance <= (outer + hood.radius) * SLACK))
-        undecided = straddled.selectExpr("site_id", "coords", "near_crowd_id AS crowd_id")
-        one_by_one = hood.meter.pairs(undecided, self.members, "crowd_id", hood.radius)
-        return loose.union(summed(touched.where(is_inside))).union(summed(one_by_one))
-
     def links(self, radius: float) -> DataFrame:
         """Enough ``src``-``dst`` edges between crowd ids to connect all crowds that have members within ``radius``.
 
@@ -123,40 +87,73 @@ class Crowds:
         return self.hood.meter.pairs(lower, upper, "_pair", radius).select("src", "dst").distinct()
 
 
+def _in_cubes(hood: Neighborhood, diameter: float, min_sites: int) -> DataFrame | None:
+    """The sites with a ``crowd_id`` for each full cube, or None if there is none."""
+    cubed = hood.sites.df.withColumn("_cube", _cube(hood, F.lit(diameter / hood.metric.cube_diameter)))
+    full = _full_cubes(hood.sites.derive(cubed), min_sites)
+    return full and name_crowds(cubed, lookup(cubed, full, "_cube")).drop("_cube")
+
+
+def _around_pivots(hood: Neighborhood, diameter: float, min_sites: int) -> DataFrame | None:
+    """As ``_in_cubes``, for a metric whose cubes may be of any size.
+
+    Under every metric, the sites within half the diameter of one pivot are near enough to each other. Each full cube
+    offers a pivot, again and again while that takes a good part of the sites that are left in such cubes.
+    """
+    loose, crowded = hood.sites, []
+    while True:
+        cubed = loose.df.withColumn("_cube", _cube(hood, hood.metric.reach(F.lit(diameter / 2))))
+        if not (full := _full_cubes(loose.derive(cubed), min_sites)):
+            break
+        is_near = hood.metric.distance(F.col("coords"), F.coalesce("_pivot", "coords")) <= diameter / 2
+        offered = lookup(cubed, full.select("_cube", "_pivot"), "_cube", "left")
+        near = materialize(offered.withColumn("_cube", F.when(F.isnotnull("_pivot") & is_near, F.col("_cube"))))
+        named = name_crowds(near, near.where("_cube IS NOT NULL"), min_sites).select(*loose.df.columns, "crowd_id")
+        marked = snapshot(named, taken=F.count("crowd_id"))
+        if marked.stats["taken"] < _LEAST_SHARE_TAKEN * full.stats["sites"]:
+            break
+        crowded.append(marked.df.where("crowd_id IS NOT NULL"))
+        loose = loose.derive(marked.df.where("crowd_id IS NULL").drop("crowd_id"))
+    return reduce(DataFrame.union, crowded).unionByName(loose.df, allowMissingColumns=True) if crowded else None
+
+
 def _cube(hood: Neighborhood, width: Column) -> Column:
     return F.transform(hood.metric.on_axes, lambda value: F.rint(value / width))
 
 
-def _full_cubes(hood: Neighborhood, width: Column, min_sites: int) -> Snapshot | None:
-    """The cubes with many sites, or None if they hold so few pairs in all that listing those is the quicker way.
+def _full_cubes(sites: Snapshot, min_sites: int) -> Snapshot | None:
+    """Each ``_cube`` with many sites and one of them as ``_pivot``, or None if listing their pairs is the quicker way.
 
     A sample will do: a cube holds at least its sampled sites, and overlooking a crowd only costs time.
     """
-    sites = hood.sites
     many = max(min_sites, CROWD_SITES.of(sites.df))
     if sites.rows < many or sites.rows**2 < CROWD_PAIRS.of(sites.df):
         return None
     enough = min(many, max(min_sites, _SAMPLED_PER_CROWD))
     share = enough / many
-    census = sites.df.sample(share, seed=1).groupBy(_cube(hood, width).alias("_cube")).count()
-    full = snapshot(census.where(F.col("count") >= enough), pairs=F.sum(F.pow(F.col("count") / share, 2)))
+    figures = F.count("*").alias("_sampled"), F.min_by("coords", "site_id").alias("_pivot")
+    census = sites.df.sample(share, seed=1).groupBy("_cube").agg(*figures).where(F.col("_sampled") >= enough)
+    size = F.col("_sampled") / share
+    full = snapshot(census, sites=F.sum(size), pairs=F.sum(size * size))
     return full if full.rows and full.stats["pairs"] >= CROWD_PAIRS.of(sites.df) else None
 
 
-def _name_crowds(sites: DataFrame, members: DataFrame) -> DataFrame:
-    """Give the sites in each ``_cube`` of the members its ``crowd_id`` and ``_size``, and all others nulls."""
+def name_crowds(sites: DataFrame, members: DataFrame, min_sites: int = 1) -> DataFrame:
+    """Give the sites in each ``_cube`` that has enough ``members`` its ``crowd_id``, and all others null."""
     crowds = members.groupBy("_cube").agg(F.min("site_id").alias("crowd_id"), F.count("*").alias("_size"))
-    return lookup(sites, crowds, "_cube", "left")
+    return lookup(sites, crowds.where(F.col("_size") >= min_sites).drop("_size"), "_cube", "left")
 
 
-def _balls(hood: Neighborhood, members: DataFrame) -> Snapshot:
+def summarize_crowds(hood: Neighborhood, members: DataFrame) -> Snapshot:
+    """One ball per ``crowd_id``. The statistics are the greatest ``outer`` and the ``n_sites`` of the ``fullest``."""
     center = per_position("avg(coords[{i}])", hood.sites.dims).alias("coords")
     others = [F.min(name).alias(name) for name in members.columns if name not in ("crowd_id", "coords", "weight")]
-    centers = snapshot(members.groupBy("crowd_id").agg(center, F.sum("weight").alias("weight"), *others))
+    sizes = F.sum("weight").alias("weight"), F.count("*").alias("n_sites")
+    centers = snapshot(members.groupBy("crowd_id").agg(center, *sizes, *others))
     offset = hood.metric.distance(F.col("member"), F.col("coords"))
     shells = (
         lookup(members.selectExpr("crowd_id", "coords AS member"), centers, "crowd_id")
         .groupBy("crowd_id")
         .agg(F.min(offset).alias("inner"), F.max(offset).alias("outer"))
     )
-    return snapshot(extend(centers, shells, "crowd_id").df, outer=F.max("outer"))
+    return snapshot(extend(centers, shells, "crowd_id").df, outer=F.max("outer"), fullest=F.max("n_sites"))

@@ -6,17 +6,22 @@ whose cells are about as wide as its own bound, so knots and lone outliers both
 """
 
 import sys
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import Metric, MetricChoice
-from loglode.operators.core.snapshots import snapshot
-from loglode.operators.spatial.grid import GRID_AXES, Axis, Grid, measure_axes, metric_with_axes
+from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.spatial.grid import Axis, Grid, measure_axes, metric_with_axes
 from loglode.operators.spatial.neighborhood import PairMeter
 from loglode.operators.spatial.sites import Sites
+from loglode.session import BROADCAST_BYTES
 
-_CURVE_AXES = 5
+_CURVE_AXES = 8
+_SEARCH_AXES = 6
 
 # Each grid's cells are this many times as wide as those of the next finer one.
 _LAYER_FACTOR = 4.0
@@ -73,14 +78,34 @@ def _within_bound(sites: Sites, choice: MetricChoice, k: int) -> DataFrame:
     bound, layer = F.col("_bound"), F.col("_layer")
     own_layer = F.ceil(F.log(_LAYER_FACTOR, F.greatest(2 * metric.reach(bound), F.lit(1e-300))))
     bounded = _with_bound(sites, metric, axes[:_CURVE_AXES], k).where(F.col("weight") <= k)
-    probes = snapshot(bounded.withColumn("_layer", own_layer), layers=F.collect_set(layer))
-
-    grid = Grid(metric, tuple(axis.index for axis in axes[:GRID_AXES]), F.pow(_LAYER_FACTOR, layer), layer)
-    layers = sorted(probes.stats["layers"])
-    in_all_layers = sites.df.withColumn("_layer", F.explode(F.lit(layers).cast("array<long>")))
-    targets = sites.derive(grid.own_cell(in_all_layers).drop("_layer"), copies=len(layers))
-    searches = grid.cells_within(probes.spread("site_id"), bound)
-    return PairMeter(metric, sites.dims).pairs(searches, targets, "_cell", bound)
+    probes = snapshot(bounded.withColumn("_layer", own_layer))
+
+    grid = Grid(metric, tuple(axis.index for axis in axes[:_SEARCH_AXES]), F.pow(_LAYER_FACTOR, layer), layer)
+    meter, found = PairMeter(metric, sites.dims), []
+    for layers, searchers in _by_crowding(probes, cells_each=2 ** len(grid.axes)):
+        in_layers = sites.spread("site_id").withColumn("_layer", F.explode(F.lit(layers).cast("array<long>")))
+        targets = sites.derive(grid.own_cell(in_layers).drop("_layer"), copies=len(layers))
+        searches = searchers.derive(grid.cells_within(searchers.spread("site_id"), bound), copies=2 ** len(grid.axes))
+        found.append(meter.pairs(searches, targets, "_cell", bound))
+    return reduce(DataFrame.union, found)
+
+
+def _by_crowding(probes: Snapshot, cells_each: int) -> Iterator[tuple[list[int], Snapshot]]:
+    """Divide the layers and their probes into the quiet ones, whose searches fit in a broadcast, and any others.
+
+    Most layers are quiet, and no copy of a site has to be shuffled for them.
+    """
+    bytes_each = probes.size // max(1, probes.rows)
+    quiet, busy, rows = [], [], 0
+    for layer, n_probes in sorted(probes.df.groupBy("_layer").count().collect(), key=lambda row: row["count"]):
+        if (rows + n_probes) * bytes_each * cells_each <= BROADCAST_BYTES.of(probes.df):
+            quiet.append(layer)
+            rows += n_probes
+        else:
+            busy.append(layer)
+    yield quiet, replace(probes.where(F.col("_layer").isin(quiet)), rows=rows, size=rows * bytes_each)
+    if busy:
+        yield busy, probes.where(F.col("_layer").isin(busy))
 
 
 def _with_bound(sites: Sites, metric: Metric, axes: list[Axis], k: int) -> DataFrame:

@@ -1,14 +1,17 @@
 """The radius join between sites, as an equi-join on grid cells."""
 
 import math
+from copy import copy
+from dataclasses import replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import SPELLED_OUT_DIMS, Metric, MetricChoice
-from loglode.operators.core.joins import match
-from loglode.operators.core.snapshots import Snapshot
+from loglode.operators.core.joins import keep_keys, match
+from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.spatial.grid import GRID_AXES, Grid, measure_axes, metric_with_axes
 from loglode.operators.spatial.sites import Sites
 
@@ -33,14 +36,14 @@ class PairMeter:
         )
         self._distance = metric.distance(*map(F.expr, ends)).alias("distance")
 
-    def pairs(self, probes: DataFrame, targets: Snapshot, on: str, limit: Column | float) -> DataFrame:
+    def pairs(self, probes: DataFrame | Snapshot, targets: Snapshot, on: str, limit: Column | float) -> DataFrame:
         """Each probe with each target that agrees in ``on`` and whose ``distance`` is at most ``limit``.
 
         The target's columns get the prefix ``near_``, and the key is dropped.
         """
         near = targets.df.selectExpr("*", *self._unpacked)
         near = near.toDF(*(name if name == on else f"near_{name}" for name in near.columns))
-        joined = match(probes.selectExpr("*", *self._unpacked), targets.derive(near), on)
+        joined = match(probes.select("*", *map(F.expr, self._unpacked)), targets.derive(near), on)
         return joined.select("*", self._distance).where(F.col("distance") <= limit).drop(on, *self._temporary)
 
 
@@ -67,13 +70,26 @@ class Neighborhood:
     def pairs(self, probes: DataFrame, targets: Snapshot, radius: float | None = None) -> DataFrame:
         """Each probe with each target in reach, whose columns get the prefix ``near_``, and their ``distance``."""
         limit = F.lit(radius or self.radius)
-        if self.isolated:
-            left, right = (side.withColumn("_cell", F.xxhash64("coords")) for side in (probes, targets.df))
-        else:
-            grid = Grid(self.metric, self.axes, self.metric.reach(limit) * _cell_width(len(self.axes)))
-            left, right = grid.cells_within(probes, limit), grid.own_cell(targets.df)
+        left, right = self._in_cells(probes, targets.df, limit)
         return self.meter.pairs(left, targets.derive(right), "_cell", limit)
 
+    def around(self, probes: DataFrame, rows: DataFrame) -> DataFrame:
+        """The ``rows`` in any cell that a probe reaches. If the probes are few, the rows are only scanned."""
+        searches, placed = self._in_cells(probes, rows, F.lit(self.radius))
+        return keep_keys(placed, searches, "_cell").drop("_cell")
+
+    def narrowed_to(self, probes: DataFrame) -> Self:
+        """The same search among only the sites ``around`` some probes."""
+        narrowed, near = copy(self), snapshot(self.around(probes, self.sites.df))
+        narrowed.sites = replace(self.sites, df=near.df, rows=near.rows, size=near.size)
+        return narrowed
+
+    def _in_cells(self, probes: DataFrame, targets: DataFrame, limit: Column) -> tuple[DataFrame, ...]:
+        if self.isolated:
+            return tuple(side.withColumn("_cell", F.xxhash64("coords")) for side in (probes, targets))
+        grid = Grid(self.metric, self.axes, self.metric.reach(limit) * _cell_width(len(self.axes)))
+        return grid.cells_within(probes, limit), grid.own_cell(targets)
+
     def _choose_axes(self) -> tuple[int, ...]:
         """More axes need wider cells, so use as many as rule out the most pairs."""
         if self.sites.dims <= GRID_AXES or self.isolated:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglode.functions.metrics import MetricChoice, resolve_metric
 from loglode.operators.core.joins import lookup
 from loglode.operators.core.snapshots import snapshot
-from loglode.operators.spatial.crowds import Crowds
+from loglode.operators.spatial.ball_tree import BallTree
 from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.operators.spatial.sites import Sites
 
@@ -34,12 +34,12 @@ def radius_self_join(points: DataFrame, radius: float, metric: MetricChoice = "e
 def neighbor_counts(points: DataFrame, radius: float, metric: MetricChoice = "euclidean") -> DataFrame:
     """Add ``n_neighbors``: the number of points within ``radius``, inclusive, the point itself among them."""
     sites = Sites.of(points)
-    return count_around(points, sites, Crowds.find(Neighborhood(sites, radius, metric), fine=True))
+    return count_around(points, sites, BallTree.of(Neighborhood(sites, radius, metric)))
 
 
-def count_around(points: DataFrame, sites: Sites, crowds: Crowds) -> DataFrame:
+def count_around(points: DataFrame, sites: Sites, tree: BallTree) -> DataFrame:
     """The points that lie on ``sites``, with the total weight ``n_neighbors`` of all sites in their reach."""
-    neighbors = crowds.weigh_neighbors(sites.select("site_id", "coords").spread("site_id"))
+    neighbors = tree.weigh_neighbors(sites.select("site_id", "coords").spread("site_id"))
     return sites.to_points(points, neighbors.groupBy("site_id").agg(F.sum("n").alias("n_neighbors")))
 
 

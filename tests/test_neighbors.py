@@ -5,16 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import METRICS, manhattan
-from loglode.operators.spatial.crowds import Crowds
+from loglode.operators.spatial.ball_tree import BallTree
 from loglode.operators.spatial.nearest import core_distances, nearest_neighbors
 from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.operators.spatial.neighbors import neighbor_counts, pair_distances, radius_search, radius_self_join
 from loglode.operators.spatial.sites import Sites
-from loglode.operators.wide.approximate_nearest import approximate_nearest
+from loglode.operators.wide import boxes
+from loglode.operators.wide.approximate_nearest import Forest, approximate_nearest
 from loglode.operators.wide.close_counts import close_counts
+from loglode.session import BROADCAST_BYTES, session_conf
 from tests import brute_force
 from tests.point_sets import mixed_points
-from tests.support import column, points_table, rows_of, table
+from tests.support import column, points_table, rows_of, rows_shuffled, table
 
 
 def to_others(coords, metric="euclidean"):
@@ -65,9 +67,42 @@ def test_counts_include_the_point_once(spark, both_plans, metric, radius):
 
 def test_a_tight_crowd_is_counted_without_listing_its_pairs(spark):
     sites = Sites.of(points_table(spark, np.random.default_rng(0).uniform(5, 5.01, (5000, 3))))
-    crowds = Crowds.find(Neighborhood(sites, 2), fine=True)
+    tree = BallTree.of(Neighborhood(sites, 2))
+    crowds = tree.crowds
     assert crowds.loose.df.isEmpty() and crowds.balls.rows <= 8 and crowds.balls.stats["outer"] < 0.02
-    assert crowds.weigh_neighbors(sites.df).agg(F.sum("n")).first()[0] == 5000**2
+    assert tree.weigh_neighbors(sites.df).agg(F.sum("n")).first()[0] == 5000**2
+
+
+def test_the_share_of_pairs_measured_falls_as_a_knot_fills(spark, pairs_measured):
+    shares = []
+    for size in 3000, 24_000:
+        coords = np.random.default_rng(0).uniform(0, 3, (size, 2))
+        counts = column(neighbor_counts(points_table(spark, coords), 2), "n_neighbors")
+        assert counts[:200] == (brute_force.distances(coords[:200], coords) <= 2).sum(axis=1).tolist()
+        shares.append(pairs_measured() / size**2)
+    assert shares[1] < 0.05 and shares[1] < shares[0] / 2
+
+
+def test_the_share_of_close_pairs_measured_falls_as_the_lattice_fills(monkeypatch):
+    measured, closer_than, shares = [], boxes.closer_than, []
+    monkeypatch.setattr(boxes, "closer_than", lambda *args: measured.append(closer_than(*args)) or measured[-1])
+    for size in 2000, 32_000:
+        coords = np.unique(np.random.default_rng(0).poisson(1.2, (size, 10)), axis=0) * np.linspace(0.4, 0.9, 10)
+        hosts = boxes.Spots(np.arange(len(coords)), coords)
+        visitors = boxes.Spots(hosts.ids[:: size // 200], coords[:: size // 200])
+        boxes.count_close(visitors, hosts, np.ones(len(coords), int), 20)
+        shares.append(sum(measured.pop().size for _ in range(len(measured))) / len(visitors.ids) / len(coords))
+    assert shares[1] < 0.75 * shares[0]
+
+
+@pytest.mark.parametrize("size", [2000, 16_000])
+def test_nearest_neighbors_need_few_candidates_and_shuffled_copies(spark, pairs_measured, size):
+    random = np.random.default_rng(0)
+    in_many_layers = [random.normal(size=(1, 3)) * 4.0**power for power in range(3, 30)]
+    points = points_table(spark, np.vstack([random.uniform(0, 10, (size, 3)), *in_many_layers]))
+    with session_conf(spark, {BROADCAST_BYTES.key: 100 * size}):
+        (found := nearest_neighbors(points)).collect()
+    assert rows_shuffled(found) < 16 * size and pairs_measured() < 200 * size
 
 
 def test_huge_coordinates_do_not_overflow_the_grid(spark):
@@ -121,3 +156,13 @@ def test_approximate_neighbors_are_close_and_prefer_equal_vectors(spark, both_pl
     assert all(row.distance == pytest.approx(distances[row.point_id, row.neighbor_id]) for row in found)
     assert np.mean([row.distance for row in found] <= 1.1 * distances.min(axis=1)) >= 0.94
     assert [row.neighbor_id for row in found[-3:]] == [901, 900, 900]
+
+
+@pytest.mark.parametrize("size", [1000, 8000])
+def test_approximate_neighbors_need_few_candidates_per_site(spark, checkpoints, size):
+    coords, forest = np.random.default_rng(0).normal(size=(size, 16)), Forest(leaf_sites=64)
+    found = column(approximate_nearest(points_table(spark, coords), forest=forest), "distance")
+    nearest = np.sort(brute_force.distances(coords[:300], coords), axis=1)[:, 1]
+    rounds = sum("before" in step.columns for step in checkpoints)
+    assert np.mean(found[:300] <= 1.1 * nearest) >= 0.94
+    assert rounds * (forest.trees * forest.leaf_sites + forest.neighbors**2) < 1500
