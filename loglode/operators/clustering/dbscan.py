@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import per_position
 from loglode.functions.metrics import MetricChoice, euclidean, resolve_metric
 from loglode.operators.clustering.density_graph import root_sites
-from loglode.operators.core.joins import extend, lookup
+from loglode.operators.core.joins import extend, fits_broadcast, lookup
 from loglode.operators.core.snapshots import snapshot
-from loglode.operators.spatial.crowds import Crowds
+from loglode.operators.spatial.ball_tree import BallTree
 from loglode.operators.spatial.grid import SLACK
 from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.operators.spatial.neighbors import count_around
@@ -46,9 +46,10 @@ class DbscanSettings:
             raise ValueError(f"eps and min_pts must be positive, not {self.eps} and {self.min_pts}.")
         resolve_metric(self.metric, 1)
 
-    def root(self, sites: Sites) -> DataFrame:
+    def root(self, sites: Sites, with_borders: bool = True) -> DataFrame:
         """Cluster sites under these settings; see ``root_sites``."""
-        return root_sites(Neighborhood(sites, self.eps, self.metric), self.min_pts, not self.border_as_noise)
+        hood = Neighborhood(sites, self.eps, self.metric)
+        return root_sites(hood, self.min_pts, with_borders and not self.border_as_noise)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the settings in a new folder. A caller's own metric is code, and isn't stored."""
@@ -96,7 +97,7 @@ class DbscanModel:
         """All labelled points with their ``n_neighbors``, which are counted again only if training skipped some."""
         if self.sites.df.where("n_neighbors IS NULL").isEmpty():
             return lookup(self.points, self.sites.select("coords", "n_neighbors"), "coords")
-        return count_around(self.points, self.sites, self._crowds)
+        return count_around(self.points, self.sites, self._whole_tree)
 
     def predict(self, probes: DataFrame, id_column: str = "probe_id") -> DataFrame:
         """Add to new points their ``n_neighbors`` in the model, core or not, and the ``cluster_id`` they would get.
@@ -141,7 +142,7 @@ class DbscanModel:
         """Per place with neighbors: how many there are by role, and the lowest cluster that meets each rule."""
         cluster = F.nullif("cluster_id", F.lit(NOISE)).alias("cluster")
         return (
-            self._crowds.weigh_neighbors(places.spread("site_id"), "cluster_id", "is_core")
+            self._tree_for(places).weigh_neighbors(places.spread("site_id"), "cluster_id", "is_core")
             .groupBy("site_id", cluster)
             .agg(F.expr("sum(n) AS n"), F.expr("sum(if(is_core, n, NULL)) AS n_core"))
             .groupBy("site_id")
@@ -155,11 +156,20 @@ class DbscanModel:
             )
         )
 
+    def _tree_for(self, places: Sites) -> BallTree:
+        """A large model isn't shuffled for a few places. It is scanned once for the part that they can reach."""
+        if fits_broadcast(places) and not fits_broadcast(self.sites):
+            return BallTree.of(self._hood.narrowed_to(places.df), self.settings.min_pts)
+        return self._whole_tree
+
+    @cached_property
+    def _hood(self) -> Neighborhood:
+        return Neighborhood(self.sites, self.settings.eps, self.settings.metric)
+
     @cached_property
-    def _crowds(self) -> Crowds:
+    def _whole_tree(self) -> BallTree:
         """Crowds of at least ``min_pts`` sites are all core and in one cluster, so one row can stand for each."""
-        hood = Neighborhood(self.sites, self.settings.eps, self.settings.metric)
-        return Crowds.find(hood, self.settings.min_pts, fine=True)
+        return BallTree.of(self._hood, self.settings.min_pts)
 
 
 def dbscan(points: DataFrame, settings: DbscanSettings, sites: Sites | None = None) -> DbscanModel:

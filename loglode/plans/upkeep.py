@@ -6,17 +6,13 @@ id and skipped. An update can therefore be stopped, repeated or fed overlapping
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.functions.metrics import MetricChoice
-from loglode.operators.clustering.dbscan import NOISE, DbscanModel, DbscanSettings
-from loglode.operators.core.joins import lookup
 from loglode.operators.core.snapshots import snapshot
 from loglode.operators.logs.kinds import with_kind
 from loglode.operators.logs.syslog import LogCalendar, with_header
 from loglode.operators.logs.tfidf import BUCKETS, bucket_usage, with_idf
-from loglode.operators.spatial.sites import Sites
 from loglode.session import run_together
 from loglode.sources.files import require_absent
 from loglode.sources.versions import VersionedFolder
@@ -38,7 +34,7 @@ class FeedSummary(ABC):
 
     def merge(self, feed: DataFrame) -> None:
         """Add the lines whose ``feed_id`` is new. If there are none, nothing changes."""
-        spark, latest = self._folder.spark, _latest(self._folder)
+        spark, latest = self._folder.spark, self._folder.require_latest()
         unseen = feed.select("feed_id", "line").dropDuplicates(["feed_id"])
         if latest:
             merged = [f"{self._folder.location(version)}/feed_ids" for version in range(1, latest + 1)]
@@ -58,7 +54,7 @@ class FeedSummary(ABC):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The summary as of a version, by default the latest."""
-        return self._folder.read(_latest(self._folder) if version is None else version, "summary")
+        return self._folder.read(self._folder.require_latest() if version is None else version, "summary")
 
     @abstractmethod
     def _summarize(self, lines: DataFrame) -> DataFrame: ...
@@ -113,68 +109,3 @@ class IdfStore(FeedSummary):
 
     def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy("bucket").agg(F.sum("n_lines").alias("n_lines"), F.sum("df").alias("df"))
-
-
-class GrowingDbscanModel:
-    """A stored density model whose clusters grow, merge and appear as probes are added, as in a full retraining.
-
-    Adding points never takes core status away or splits a cluster, so only sites that weren't core are counted
-    again, and only those that become core search for new connections.
-
-    Members are ordered by a ``key``: first the trained points, whose ids get the sign bit, then the probes.
-    """
-
-    _SIGN_BIT = -(1 << 63)
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._path = path
-        self._folder = VersionedFolder(spark, f"{path}/members")
-
-    def create(self, model: DbscanModel) -> None:
-        """Store a trained model."""
-        require_absent(self._folder.spark, self._path)
-        cluster_id = F.col("cluster_id")
-        members = model.points.select(
-            F.col("point_id").bitwiseOR(self._SIGN_BIT).alias("key"),
-            "coords",
-            cluster_id.alias("old_cluster_id"),
-            "is_core",
-            F.when(cluster_id != NOISE, (cluster_id - 1).bitwiseOR(self._SIGN_BIT)).alias("root"),
-        )
-        model.settings.save(self._folder.spark, f"{self._path}/settings")
-        self._folder.publish(0, members.write.parquet)
-
-    def add(self, probes: DataFrame, metric: MetricChoice | None = None) -> None:
-        """Add the probes whose ``probe_id`` is new. ``metric`` is needed only if it is one of the caller's own."""
-        latest = _latest(self._folder)
-        stored = self._folder.read(latest)
-        arrivals = probes.selectExpr("probe_id AS key", "coords").dropDuplicates(["key"])
-        new = snapshot(arrivals.join(stored, "key", "left_anti"))
-        if not new.rows:
-            return
-        members = stored.unionByName(new.df, allowMissingColumns=True)
-        sites = Sites.of(members, "key", known_root=F.min(F.when(F.col("is_core"), F.col("root"))))
-        settings = DbscanSettings.load(self._folder.spark, f"{self._path}/settings", metric)
-        verdicts = sites.derive(settings.root(sites).select("coords", "is_core", "root"))
-        self._folder.publish(latest + 1, lookup(members.drop("is_core", "root"), verdicts, "coords").write.parquet)
-
-    def members(self) -> DataFrame:
-        """Each member's ``origin``, ``id``, ``coords``, ``old_cluster_id`` and ``cluster``, null for noise.
-
-        A cluster is named ``<origin>:<id>`` after its first core member.
-        """
-        origin, member_id = self._origin_and_id(F.col("key"))
-        root_origin, root_id = self._origin_and_id(F.col("root"))
-        cluster = F.concat(root_origin, F.lit(":"), root_id.cast("string"))
-        return self._folder.read(_latest(self._folder)).select(
-            origin.alias("origin"), member_id.alias("id"), "coords", cluster.alias("cluster"), "old_cluster_id"
-        )
-
-    def _origin_and_id(self, key: Column) -> tuple[Column, Column]:
-        return F.when(key < 0, "stored").otherwise("probe"), key.bitwiseAND(~self._SIGN_BIT)
-
-
-def _latest(folder: VersionedFolder) -> int:
-    if (version := folder.latest()) is None:
-        raise FileNotFoundError(f"Nothing is stored in {folder.path} yet; create it first.")
-    return version

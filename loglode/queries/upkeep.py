@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loglode.operators.clustering.dbscan import dbscan
-from loglode.plans.upkeep import GrowingDbscanModel, IdfStore, KindCatalog
+from loglode.plans.growing_model import GrowingDbscanModel
+from loglode.plans.upkeep import IdfStore, KindCatalog
 from loglode.queries import sql_parts
 from loglode.queries.density import SETTINGS
 from loglode.queries.sql_parts import ARCHIVE, FEED, MODEL, PROBES, TFIDF, statement

@@ -37,6 +37,12 @@ class VersionedFolder:
         """The last of ``versions``, or None."""
         return max(self.versions(before), default=None)
 
+    def require_latest(self) -> int:
+        """The last of ``versions``, which must exist."""
+        if (version := self.latest()) is None:
+            raise FileNotFoundError(f"Nothing is stored in {self.path} yet; create it first.")
+        return version
+
     def publish(self, version: int, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a new folder and make it this version, unless an earlier attempt already did."""
         if not exists(self.spark, self.location(version)):
@@ -54,3 +60,33 @@ class VersionedFolder:
         if not self.versions():
             return self.spark.createDataFrame([], columns)
         return self.spark.read.schema(columns).format(file_format).load(self.path)
+
+
+@dataclass(frozen=True)
+class RunningSummary:
+    """A summary of batches 0, 1, 2 and so on, in a folder that is only ever added to.
+
+    ``merge`` turns any summaries' rows into one summary. As in a Fenwick tree, every second version also covers the
+    batch before it, every fourth the three before it, and so on. So after ``n`` batches, a read scans at most
+    ``log2(n + 1)`` versions, and each row has been rewritten at most that often.
+    """
+
+    folder: VersionedFolder
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The summary of all stored batches, or of those below ``before``."""
+        latest = self.folder.latest(before)
+        return self.merge(self._parts(0, 0 if latest is None else latest + 1))
+
+    def version_for(self, batch: int, rows: DataFrame) -> DataFrame:
+        """What to publish for a batch that adds these rows."""
+        return self.merge(self._parts(batch & (batch + 1), batch).unionByName(rows))
+
+    def _parts(self, start: int, stop: int) -> DataFrame:
+        locations = []
+        while stop > start:
+            locations.append(self.folder.location(stop - 1))
+            stop &= stop - 1
+        return self.folder.spark.read.schema(self.schema).parquet(*locations)

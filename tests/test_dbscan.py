@@ -4,15 +4,15 @@ from itertools import product
 import numpy as np
 import pytest
 
-from loglode.functions.metrics import chebyshev
+from loglode.functions.metrics import chebyshev, manhattan
 from loglode.operators.clustering.dbscan import DbscanModel, DbscanSettings, dbscan
 from loglode.operators.clustering.density_tuning import sweep_settings
 from loglode.plans.density_model import train_density_model
-from loglode.plans.upkeep import GrowingDbscanModel
-from loglode.session import session_conf
+from loglode.plans.growing_model import GrowingDbscanModel
+from loglode.session import BROADCAST_BYTES, session_conf
 from tests import brute_force
 from tests.point_sets import mixed_points
-from tests.support import SMALL_CROWDS, column, points_table, rows_of, table
+from tests.support import SMALL_CROWDS, column, points_table, rows_of, rows_shuffled, table
 
 # The fifth point is exactly eps from a core point of each of two clusters.
 ON_A_LINE = [[x] for x in (0, 0.25, 0.5, 1, 2, 3, 3.5, 3.75, 4, 10, 10.5, 11, 20)]
@@ -52,6 +52,37 @@ def test_two_crowds_merge_only_if_some_pair_touches(spark, small_crowds, gap, n_
     assert len(set(column(model.points, "cluster_id"))) == n_clusters
 
 
+def test_crowds_of_a_plain_distance_function_do_not_change_the_clusters(spark, small_crowds):
+    coords = mixed_points()
+    found = rows_of(
+        dbscan(points_table(spark, coords), DbscanSettings(2, 5, manhattan(3).distance)).points,
+        "point_id",
+        "cluster_id",
+    )
+    assert found == list(enumerate(brute_force.dbscan(coords, 2, 5, "manhattan")[0]))
+
+
+def test_a_plain_distance_function_measures_few_pairs_in_a_crowd(spark, pairs_measured):
+    points = points_table(spark, np.random.default_rng(0).uniform(0, 0.5, (4000, 3)))
+    assert set(column(dbscan(points, DbscanSettings(2, 5, manhattan(3).distance)).points, "cluster_id")) == {1}
+    assert pairs_measured() < 50 * 4000
+
+
+def test_a_large_model_is_not_shuffled_for_a_few_new_points(spark, tmp_path, checkpoints):
+    coords, probes = np.vsplit(np.random.default_rng(0).uniform(0, 240, (20_005, 2)), [20_000])
+    model = dbscan(points_table(spark, coords), DbscanSettings(2, 5))
+    stored = GrowingDbscanModel(spark, f"{tmp_path}/model")
+    stored.create(model)
+    new = points_table(spark, probes, id_column="probe_id")
+    expected = rows_of(model.predict(new))
+    checkpoints.clear()
+    with session_conf(spark, {BROADCAST_BYTES.key: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(model.predict(new).checkpoint()) == expected
+        stored.add(new)
+    assert 0 < max(map(rows_shuffled, checkpoints)) < len(coords) / 10
+    assert spark.read.parquet(f"{tmp_path}/model/members/version=1/*").count() < 100
+
+
 def test_training_and_prediction_with_the_plans_for_huge_tables(spark, at_scale):
     coords, probes = mixed_points(), mixed_points(seed=1)
     model = dbscan(points_table(spark, coords).repartition(3), DbscanSettings(2, 5))
