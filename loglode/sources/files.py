@@ -1,5 +1,7 @@
 """Paths on whatever file system Spark is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,30 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
 
 
+def data_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files in a folder that Spark has written, without its success marker, and their bytes."""
+    system, location = resolve(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount() - exists(spark, f"{folder}/_SUCCESS"), summary.getLength()
+
+
+def hidden_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What Spark's readers would skip at or under a glob pattern because its name starts with ``_`` or ``.``.
+
+    The markers and checksums that Spark itself leaves in a folder aren't listed.
+    """
+
+    def matching(glob: str):
+        system, location = resolve(spark, glob)
+        return system.globStatus(location) or []
+
+    found = [status.getPath() for status in matching(pattern)]
+    while len(matching(f"{pattern}/*")):
+        found += (status.getPath() for status in matching(f"{pattern}/[_.]*"))
+        pattern += "/*"
+    return [path.toString() for path in found if re.fullmatch(r"(?!_SUCCESS$|.*\.crc$)(\..*|_[^=]*)", path.getName())]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free, in one step wherever the file system can."""
     require_absent(spark, target)

@@ -1,5 +1,6 @@
 """Plain-text inputs: log files, stop-word files and point files."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,10 +11,12 @@ from loglode.operators.core.joins import lookup
 from loglode.operators.core.ordering import number_rows, total_before
 from loglode.operators.core.snapshots import materialize, snapshot, spread
 from loglode.operators.logs.terms import StopList
+from loglode.sources.files import hidden_paths
 
 # A table with a ``line`` column, or one or more text files, folders or glob patterns.
 LineSource = DataFrame | str | Sequence[str]
 
+_BYTE_ORDER_MARK = "\ufeff"
 _NUMBER = r"[ \t]*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+[ \t]*+"
 _NUMBERS = rf"\A{_NUMBER}(?:,{_NUMBER})*+,*+\z"
 
@@ -22,7 +25,8 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     """Read files and whole trees as ``position``, ``source_path``, ``line_no`` and ``line``.
 
     ``line_no`` counts from 0 in each file and ``position`` over all files in path order, however Spark splits
-    them. Only one count per split is sorted; the lines themselves stay where they were read.
+    them. Only one count per split is sorted; the lines themselves stay where they were read. Files that Spark
+    takes for hidden are named in a warning.
     """
     scanned = materialize(
         _read_text(spark, paths).select(
@@ -49,11 +53,15 @@ def write_log_files(lines: DataFrame, folder: str) -> DataFrame:
     with a line break, are left out. A file has one writer, which streams it from a sort that can spill.
     """
     writable = lines.where(~F.col("line").rlike(r"[\r\n]"))
-    numbered = number_rows(writable.select("source_path").distinct(), ["source_path"], "source")
+    firsts = writable.groupBy("source_path").agg(F.min("line_id").alias("first_id"))
+    numbered = number_rows(firsts, ["source_path"], "source")
     sources = snapshot(numbered.withColumn("source", F.format_string("%012d", "source")))
     by_file = lookup(writable, sources, "source_path").repartition("source").sortWithinPartitions("source", "line_id")
-    by_file.select("source", "line").write.option("maxRecordsPerFile", 0).partitionBy("source").text(folder)
-    return sources.df
+    # Readers drop one byte order mark from the start of a file, so a first line that begins with one needs two.
+    needs_mark = (F.col("line_id") == F.col("first_id")) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    line = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    by_file.select("source", line.alias("line")).write.option("maxRecordsPerFile", 0).partitionBy("source").text(folder)
+    return sources.df.drop("first_id")
 
 
 def load_lines(spark: SparkSession, source: LineSource, id_column: str) -> DataFrame:
@@ -100,4 +108,6 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def _read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     listed = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
+    if hidden := [path for pattern in listed for path in hidden_paths(spark, pattern)]:
+        warnings.warn(f"Spark can't read what starts with _ or . and skips: {', '.join(hidden)}", stacklevel=2)
     return spark.read.text(listed, recursiveFileLookup=True)

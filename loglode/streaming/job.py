@@ -1,5 +1,7 @@
 """What the streaming jobs share: their folder, their state store, and how they start, write and resume."""
 
+import math
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglode.operators.core.snapshots import materialize
 from loglode.session import run_together, session_conf
+from loglode.sources.files import data_size
 from loglode.sources.versions import VersionedFolder
 from loglode.streaming.feeds import read_feed
 
@@ -45,8 +48,7 @@ class StreamJob(ABC):
         """
         writer = (
             self._changes(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._store)
+            .writeStream.foreachBatch(self._store)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
         )
@@ -58,27 +60,31 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream, state_partitions=state_partitions).awaitTermination()
 
-    def backfill(self, table: DataFrame, batches: int = 3) -> None:
-        """Process a stored table in several batches, with as many state partitions as it has partitions.
+    def backfill(self, table: DataFrame, batches: int = 3, batch_bytes: int = 64 << 30) -> None:
+        """Process a stored table in about so many ``batches``, or in more if they would exceed ``batch_bytes``.
 
-        The table is spooled to the job's ``inbox`` folder, to which later backfills add.
+        The table is spooled to the job's ``inbox`` folder, without a shuffle, and later backfills add to that. There
+        are as many state partitions as the table has partitions.
         """
         inbox, partitions = f"{self.path}/inbox", max(2, table.rdd.getNumPartitions())
-        table.repartition(partitions * batches).write.mode("append").parquet(inbox)
-        self.catch_up(read_feed(self.spark, inbox, table.schema, files_per_batch=partitions), partitions)
+        delivery = f"{inbox}/{uuid.uuid4().hex}"
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(delivery)
+        files, size = data_size(self.spark, delivery)
+        files_per_batch = max(1, files // max(batches, math.ceil(size / batch_bytes)))
+        self.catch_up(read_feed(self.spark, f"{inbox}/*", table.schema, files_per_batch), partitions)
 
     def _output(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # Evaluating the batch commits the state, so it must happen exactly once even if every write is skipped.
-        writes = self._writes(materialize(batch))
+        writes = self._writes(materialize(batch), batch_id)
         run_together(self.spark, *(partial(self._output(name).publish, batch_id, writes[name]) for name in writes))
 
     @abstractmethod
     def _changes(self, stream: DataFrame) -> DataFrame:
-        """The stateful part of the job: the rows that are new or changed in each batch."""
+        """The stateful part of the job: the rows that are new in each batch."""
 
     @abstractmethod
-    def _writes(self, changes: DataFrame) -> Writes:
+    def _writes(self, changes: DataFrame, batch: int) -> Writes:
         """What to store of one batch."""

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.operators.core.joins import lookup
-from loglode.operators.core.snapshots import snapshot
+from loglode.operators.core.snapshots import materialize, snapshot
 from loglode.operators.logs.kinds import with_kind
 from loglode.operators.logs.series import METRIC_NAME, parse_series_records, series_record
 from loglode.operators.logs.syslog import LogCalendar, dated_lines, long_lines, utc_day, window_start, with_header
 from loglode.operators.logs.terms import StopList, with_terms
 from loglode.operators.logs.topics import TopicScorer
+from loglode.sources.versions import RunningSummary
 from loglode.streaming.feeds import first_deliveries
 from loglode.streaming.job import StreamJob, Writes
 
@@ -34,7 +35,7 @@ class LogIngest(StreamJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream, "feed_id").withColumn("status", self._calendar.status(F.col("line")))
 
-    def _writes(self, changes: DataFrame) -> Writes:
+    def _writes(self, changes: DataFrame, batch: int) -> Writes:
         timing = {"delay_s": F.unix_seconds("received_at") - F.col("epoch_s"), "day": utc_day()}
         good = with_header(changes.where("status = 'ok'"), self._calendar).withColumns(timing)
         return {
@@ -46,44 +47,44 @@ class LogIngest(StreamJob):
 class KindCounts(StreamJob):
     """Keeps the lines and distinct hosts per kind of message and window of header time in ``counts``.
 
-    Each batch stores the new totals that it touched. They are kept by host, so no state row holds a set of hosts.
+    The totals live in that table and not in the stream's state. They are kept by host, so no row holds a set of hosts.
     """
 
     def __init__(self, spark: SparkSession, path: str, log_calendar: LogCalendar, window_seconds: int = 600):
         super().__init__(spark, path)
         self._calendar = log_calendar
         self._window_seconds = window_seconds
+        self._by_host = RunningSummary(
+            self._output("counts"),
+            "window_s long, kind string, host string, n_lines long",
+            lambda rows: rows.groupBy("window_s", "kind", "host").agg(F.sum("n_lines").alias("n_lines")),
+        )
 
     def counts(self) -> DataFrame:
         """The present ``n_lines`` and ``n_hosts`` per ``window_s`` and ``kind``. Totals only ever grow."""
-        return (
-            self._output("counts")
-            .read_all("window_s long, kind string, host string, n_lines long")
-            .groupBy("window_s", "kind", "host")
-            .agg(F.max("n_lines").alias("n_lines"))
-            .groupBy("window_s", "kind")
-            .agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_hosts"))
-        )
+        totals = F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_hosts")
+        return self._by_host.read().groupBy("window_s", "kind").agg(*totals)
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_kind(dated_lines(_mined_lines(stream), self._calendar))
-            .groupBy(window_start(self._window_seconds).alias("window_s"), "kind", "host")
-            .agg(F.count("*").alias("n_lines"))
-        )
+        lines = with_kind(dated_lines(_mined_lines(stream), self._calendar))
+        return lines.select(window_start(self._window_seconds).alias("window_s"), "kind", "host")
 
-    def _writes(self, changes: DataFrame) -> Writes:
-        return {"counts": changes.write.parquet}
+    def _writes(self, changes: DataFrame, batch: int) -> Writes:
+        return {"counts": self._by_host.version_for(batch, changes.withColumn("n_lines", F.lit(1))).write.parquet}
 
 
 class NewKindWatch(StreamJob):
-    """Writes a row to ``alerts`` when a kind first arrives that the archive lacks, and its totals to ``kinds``."""
+    """Writes a row to ``alerts`` when a kind first arrives that the archive lacks, and its totals to ``kinds``.
+
+    Nothing is kept about the kinds that the archive has.
+    """
 
     _SCHEMA = "kind string, n_lines long, first_feed_id long, example string"
 
     def __init__(self, spark: SparkSession, path: str, archive: DataFrame):
         super().__init__(spark, path)
         self._known = snapshot(with_kind(archive).select("kind").distinct())
+        self._kinds = RunningSummary(self._output("kinds"), self._SCHEMA, self._per_kind)
 
     def alerts(self) -> DataFrame:
         """Each new kind as it stood after the batch, given as ``version``, that brought it."""
@@ -91,23 +92,26 @@ class NewKindWatch(StreamJob):
 
     def kinds(self) -> DataFrame:
         """Each new ``kind`` with its ``n_lines`` so far, and the ``example`` line with the ``first_feed_id``."""
-        latest = F.max_by(F.struct("n_lines", "first_feed_id", "example"), "version").alias("latest")
-        return self._output("kinds").read_all(self._SCHEMA).groupBy("kind").agg(latest).select("kind", "latest.*")
+        return self._kinds.read()
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_kind(_mined_lines(stream))
-            .groupBy("kind")
-            .agg(
-                F.count("*").alias("n_lines"),
-                F.min("feed_id").alias("first_feed_id"),
-                F.min_by("line", "feed_id").alias("example"),
-            )
-        )
+        lines = with_kind(_mined_lines(stream))
+        return lines.selectExpr("kind", "1L AS n_lines", "feed_id AS first_feed_id", "line AS example")
 
-    def _writes(self, changes: DataFrame) -> Writes:
-        new = lookup(changes, self._known, "kind", "left_anti")
-        return {"alerts": new.join(self.alerts(), "kind", "left_anti").write.parquet, "kinds": new.write.parquet}
+    def _writes(self, changes: DataFrame, batch: int) -> Writes:
+        new = materialize(self._per_kind(lookup(changes, self._known, "kind", "left_anti")))
+        return {
+            "alerts": new.join(self._kinds.read(before=batch), "kind", "left_anti").write.parquet,
+            "kinds": self._kinds.version_for(batch, new).write.parquet,
+        }
+
+    @staticmethod
+    def _per_kind(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("kind").agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.min("first_feed_id").alias("first_feed_id"),
+            F.min_by("example", "first_feed_id").alias("example"),
+        )
 
 
 class TopicSeries(StreamJob):
@@ -136,7 +140,7 @@ class TopicSeries(StreamJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         return dated_lines(_mined_lines(stream), self._calendar)
 
-    def _writes(self, changes: DataFrame) -> Writes:
+    def _writes(self, changes: DataFrame, batch: int) -> Writes:
         scored = self._scorer.score(with_terms(changes, self._stop_list).drop("line"))
         return {"series": scored.select(series_record(self._metric_name, "topic_id", "feed_id")).write.text}
 

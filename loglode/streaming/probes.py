@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import is_finite_vector
 from loglode.operators.clustering.dbscan import DbscanModel
 from loglode.operators.core.snapshots import materialize
+from loglode.sources.versions import RunningSummary
 from loglode.streaming.feeds import first_deliveries
 from loglode.streaming.job import StreamJob, Writes
 
@@ -13,7 +14,7 @@ _TALLY = "cluster_id long, n_probes long, first_seen_s long, last_seen_s long"
 
 
 class ProbeVerdicts(StreamJob):
-    """Appends each probe's predicted cluster to ``verdicts`` and each batch's share of the ``tally`` per cluster.
+    """Appends each probe's predicted cluster to ``verdicts`` and keeps a ``tally`` per cluster.
 
     Each ``probe_id`` counts once. Probes without ``dims`` finite coords go to ``quarantine``.
     """
@@ -22,6 +23,7 @@ class ProbeVerdicts(StreamJob):
         super().__init__(spark, path)
         self._model = model
         self._usable = is_finite_vector(F.col("coords"), dims)
+        self._tally = RunningSummary(self._output("tally"), _TALLY, _add_up)
 
     def verdicts(self) -> DataFrame:
         """Each judged probe with its ``cluster_id`` and its ``n_neighbors`` in the model."""
@@ -33,18 +35,20 @@ class ProbeVerdicts(StreamJob):
 
     def tally(self) -> DataFrame:
         """Per ``cluster_id``: its ``n_probes`` so far, and when the first and last of them were seen."""
-        return _add_up(self._output("tally").read_all(_TALLY))
+        return self._tally.read()
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream, "probe_id")
 
-    def _writes(self, changes: DataFrame) -> Writes:
+    def _writes(self, changes: DataFrame, batch: int) -> Writes:
         verdicts = materialize(self._model.predict(changes.where(self._usable)).drop("coords"))
         seen = F.unix_seconds("seen_at")
-        tally = _add_up(verdicts.withColumns({"n_probes": F.lit(1), "first_seen_s": seen, "last_seen_s": seen}))
+        each = verdicts.select(
+            "cluster_id", F.lit(1).alias("n_probes"), *map(seen.alias, ["first_seen_s", "last_seen_s"])
+        )
         return {
             "verdicts": verdicts.write.parquet,
-            "tally": tally.write.parquet,
+            "tally": self._tally.version_for(batch, each).write.parquet,
             "quarantine": changes.where(~self._usable).write.parquet,
         }
 

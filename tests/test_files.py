@@ -6,7 +6,7 @@ import pytest
 
 from loglode.session import session_conf
 from loglode.sources.text_files import parse_point_lines, read_numbered_lines, write_log_files
-from loglode.sources.versions import VersionedFolder
+from loglode.sources.versions import RunningSummary, VersionedFolder
 from tests.support import rows_of, table, written_lines
 
 
@@ -32,6 +32,32 @@ def test_each_source_is_written_to_one_file_in_id_order(spark, tmp_path):
     assert written == {"A": ["other"], "a": ["early", "", "late"]}
 
 
+def test_a_leading_byte_order_mark_survives_the_round_trip(spark, tmp_path):
+    lines = table(
+        spark, [(1, "a", "\ufeffone"), (2, "a", "\ufefftwo")], "line_id long, source_path string, line string"
+    )
+    write_log_files(lines, str(tmp_path / "logs"))
+    assert rows_of(read_numbered_lines(spark, str(tmp_path / "logs")), "line") == rows_of(lines, "line")
+
+
+def test_hidden_files_are_reported(spark, tmp_path):
+    (tmp_path / "deep").mkdir()
+    for name in "plain.log", "_gateway.log", "deep/.old.log", "_SUCCESS":
+        (tmp_path / name).write_text("a line")
+    with pytest.warns(UserWarning, match=r"skips: \S+/_gateway.log, \S+/deep/.old.log$"):
+        assert read_numbered_lines(spark, str(tmp_path)).count() == 1
+
+
+def test_a_running_summary_is_read_from_few_versions(spark, tmp_path):
+    summary = RunningSummary(
+        VersionedFolder(spark, str(tmp_path)), "id long", lambda rows: rows.selectExpr("sum(id) AS id")
+    )
+    for batch in range(13):
+        summary.folder.publish(batch, summary.version_for(batch, spark.range(2**batch, 2**batch + 1)).write.parquet)
+        assert summary.read().first().id == 2 ** (batch + 1) - 1
+    assert len(summary.read().inputFiles()) == 3 and summary.read(before=6).first().id == 2**6 - 1
+
+
 def test_point_lines_are_accepted_or_given_a_reason(spark):
     malformed = ["x,y", "1e999,1,1", "NaN,1", "1,,2", '"1",2', ",", "1,2, ", "1d,2", ".,1"]
     expected = [

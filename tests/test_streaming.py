@@ -81,6 +81,8 @@ def test_a_stuck_relay_and_a_repeated_backfill_add_nothing(spark, tmp_path):
     for _ in range(2):
         job.backfill(table(spark, EARLY + LATE + [EARLY[0]] * 1000, SCHEMAS["syslog_feed"]), batches=2)
     assert len(list(tmp_path.glob("counts/version=*"))) == 4
+    assert {Path(file).parent.name for file in job.counts().inputFiles()} == {"version=3"}
+    assert len(list(tmp_path.glob("checkpoint/state/*"))) == 1
     assert rows_of(job.counts()) == [(0, "disk_full", 3, 2), (172_800, "fan_slow", 1, 1)]
 
 
