@@ -31,6 +31,7 @@ _MINING_OPTIONS = {
     "checkpoint_dir": (str, "folder in which topic learning saves its state and from which it resumes"),
     "checkpoint_interval": (int, "iterations between two saves"),
     "hash_buckets": (int, "length of the TF-IDF vectors"),
+    "components": (int, "principal components to reduce the TF-IDF vectors to"),
     "leader_threshold": (float, "squared distance below which a line follows a leader"),
     "metric_name": (str, "name of the exported metric"),
 }
@@ -62,7 +63,7 @@ def _mine(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
 
 
 def _score(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
-    test = spark.read.parquet(args.test) if args.parquet else args.test
+    test = spark.read.parquet(*args.test) if args.parquet else args.test
     score_held_out(spark, inputs, test, args.k, args.output)
 
 
@@ -98,7 +99,7 @@ def _parser() -> ArgumentParser:
     _add_density_options(mine, DbscanSettings.eps, DbscanSettings.min_pts)
 
     score = command("score", _score, "assign new log lines to the TF-IDF k-means clusters of the inputs")
-    score.add_argument("--test", required=True, help="text file or folder of the lines to assign")
+    score.add_argument("--test", required=True, nargs="+", action="extend", help="files or folders of lines to assign")
     score.add_argument("--k", type=int, default=MiningSettings.k, help="number of centers")
 
     _add_density_options(command("dbscan", _dbscan, "find density clusters among comma-separated points"))

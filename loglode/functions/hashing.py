@@ -19,14 +19,36 @@ def bucket_counts(text: Column, buckets: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def count_buckets(texts: pa.Array) -> pa.Array:
-        _, offsets, data = texts.cast(pa.large_binary()).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] // 2
-        starts, hashes = _field_hashes(np.frombuffer(data, "<u2", bounds[-1])[bounds[0] :])
-        rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds - bounds[0])))
-        counts = np.bincount(rows * buckets + hashes % buckets, minlength=len(texts) * buckets)
+        counts = np.bincount(_cells(texts, buckets), minlength=len(texts) * buckets)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * buckets, counts.astype(np.int32))
 
-    return count_buckets(F.encode(F.concat(F.coalesce(text, F.lit("")), F.lit(" ")), "UTF-16LE"))
+    return count_buckets(_code_units(text))
+
+
+def field_buckets(text: Column, buckets: int) -> Column:
+    """The bucket of each field, in ascending order: a sparse form of ``bucket_counts``."""
+
+    @F.arrow_udf("array<int>")
+    def list_buckets(texts: pa.Array) -> pa.Array:
+        cells = np.sort(_cells(texts, buckets))
+        return pa.ListArray.from_arrays(
+            cells.searchsorted(np.arange(len(texts) + 1) * buckets), np.int32(cells % buckets)
+        )
+
+    return list_buckets(_code_units(text))
+
+
+def _code_units(text: Column) -> Column:
+    return F.encode(F.concat(F.coalesce(text, F.lit("")), F.lit(" ")), "UTF-16LE")
+
+
+def _cells(texts: pa.Array, buckets: int) -> np.ndarray:
+    """For each field, its row times ``buckets`` plus its bucket."""
+    _, offsets, data = texts.cast(pa.large_binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] // 2
+    starts, hashes = _field_hashes(np.frombuffer(data, "<u2", bounds[-1])[bounds[0] :])
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds - bounds[0])))
+    return rows * buckets + hashes % buckets
 
 
 def _field_hashes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

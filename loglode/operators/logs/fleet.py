@@ -47,11 +47,11 @@ def silent_hosts(archive: DataFrame, feed: DataFrame, log_calendar: LogCalendar)
     )
 
 
-def noise_by_host(clustered: DataFrame, log_calendar: LogCalendar) -> DataFrame:
-    """Per host: its lines, how many of them density clustering left as noise, and its distinct clusters."""
+def noise_by_host(clustered: DataFrame) -> DataFrame:
+    """Per ``host``: its lines, how many of them density clustering left as noise, and its distinct clusters."""
     cluster_id = F.col("cluster_id")
     return (
-        dated_lines(clustered, log_calendar)
+        clustered.where("host IS NOT NULL")
         .groupBy("host")
         .agg(
             F.count("*").alias("n_lines"),
@@ -64,7 +64,7 @@ def noise_by_host(clustered: DataFrame, log_calendar: LogCalendar) -> DataFrame:
 
 def nearest_peers(lines: DataFrame, log_calendar: LogCalendar) -> DataFrame:
     """Per host: the ``peer`` whose mean TF-IDF vector is nearest to its own, and the ``distance`` to it."""
-    corpus = TfidfCorpus.fit(with_header(lines, log_calendar).drop("epoch_s"), keep_text=False)
+    corpus = TfidfCorpus.fit(with_header(lines, log_calendar).drop("epoch_s"))
     profile = F.array(*(F.avg(F.col("counts")[bucket]) * idf for bucket, idf in enumerate(corpus.weights.idf)))
     hosts = snapshot(
         corpus.lines.where("host IS NOT NULL")

@@ -1,6 +1,7 @@
 """Naming clusters of log lines after the words that their lines share.
 
-The operators here take *clustered lines*: rows with ``line_id``, ``line`` and ``cluster_id``.
+The operators here take *clustered lines*: rows with ``line_id`` and ``cluster_id``. The text ``line`` is either
+among their columns, or comes from a separate table ``texts``, of which only a few rows per cluster are needed.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -31,7 +32,12 @@ def sample_clusters(clustered: DataFrame, size: int = SAMPLE_LINES, seed: int =
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("line_id").cast("string")))
     draw = F.row_number().over(Window.partitionBy("cluster_id").orderBy(digest, "line_id"))
-    return clustered.select("cluster_id", "line_id", "line", draw.alias("draw")).where(F.col("draw") <= size)
+    return clustered.withColumn("draw", draw).where(F.col("draw") <= size)
+
+
+def with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``line`` to rows with a unique ``line_id``."""
+    return lookup(texts.select("line_id", "line"), rows, "line_id")
 
 
 def shared_fields(lines: DataFrame, group: str, order: str, limit: int = LABEL_FIELDS) -> DataFrame:
@@ -55,9 +61,12 @@ def shared_fields(lines: DataFrame, group: str, order: str, limit: int = LABEL_F
     )
 
 
-def name_clusters(clustered: DataFrame, stop_list: StopList, seed: int = SEED) -> DataFrame:
+def name_clusters(
+    clustered: DataFrame, stop_list: StopList, seed: int = SEED, texts: DataFrame | None = None
+) -> DataFrame:
     """Each ``cluster_id`` with its ``label``: the terms of the fields that a sample of its lines shares."""
-    sample = sample_clusters(clustered, seed=seed).withColumns(
+    drawn = sample_clusters(clustered, seed=seed)
+    sample = (drawn if texts is None else with_text(drawn, texts)).withColumns(
         {
             "weight": F.lit(1),
             "n_lines": F.count("*").over(Window.partitionBy("cluster_id")),
@@ -74,9 +83,11 @@ def with_dense_ids(clusters: DataFrame) -> DataFrame:
     return number_rows(clusters, ["cluster_id"], "dense_id")
 
 
-def label_lines(clustered: DataFrame, stop_list: StopList, seed: int = SEED, renumber: bool = False) -> DataFrame:
+def label_lines(
+    clustered: DataFrame, stop_list: StopList, seed: int = SEED, renumber: bool = False, texts: DataFrame | None = None
+) -> DataFrame:
     """Add each line's cluster ``label``. With ``renumber``, the cluster ids in use become 0, 1, 2, ..."""
-    names = name_clusters(clustered, stop_list, seed)
+    names = name_clusters(clustered, stop_list, seed, texts)
     if not renumber:
         return lookup(clustered, names, "cluster_id")
     labelled = lookup(clustered, with_dense_ids(names), "cluster_id")

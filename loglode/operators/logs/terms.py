@@ -80,8 +80,8 @@ class Bags:
 
     def to_lines(self, results: DataFrame) -> DataFrame:
         """Give every line the columns that ``results`` holds for its ``bag_id``."""
-        by_terms = self.table.df.select("bag_id", "terms").join(results, "bag_id").drop("bag_id")
-        return lookup(self.lines.withColumn("terms", F.sort_array("terms")), by_terms, "terms").drop("terms")
+        by_digest = self.table.df.select("bag_id", _bag_digest()).join(results, "bag_id").drop("bag_id")
+        return lookup(self.lines.select(*_keys(self.lines), _bag_digest()), by_digest, "_bag").drop("_bag")
 
 
 def with_terms(lines: DataFrame, stop_list: StopList, text: Column | None = None) -> DataFrame:
@@ -205,5 +205,9 @@ def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
     return top.withColumns({"term_id": F.row_number().over(so_far) - 1, "covered": F.sum("n").over(so_far)})
 
 
+def _bag_digest() -> Column:
+    return F.unhex(F.sha2(F.array_join(F.sort_array("terms"), " "), 256)).substr(1, 16).alias("_bag")
+
+
 def _keys(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "terms"]

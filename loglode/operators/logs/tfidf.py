@@ -38,16 +38,15 @@ class IdfWeights:
 
 @dataclass(frozen=True)
 class TfidfCorpus:
-    """Lines with their bucket ``counts`` and their unnormalized vectors ``coords``, and the fitted weights."""
+    """Lines with bucket ``counts`` and unnormalized vectors ``coords`` in place of their text, and the weights."""
 
     lines: DataFrame
     weights: IdfWeights
 
     @classmethod
-    def fit(cls, lines: DataFrame, buckets: int = BUCKETS, keep_text: bool = True) -> "TfidfCorpus":
+    def fit(cls, lines: DataFrame, buckets: int = BUCKETS) -> "TfidfCorpus":
         """Hash every line once, and count the buckets' users in the same pass."""
-        counted = with_bucket_counts(lines, buckets)
-        stored = snapshot(counted if keep_text else counted.drop("line"), users=_bucket_users(buckets))
+        stored = snapshot(with_bucket_counts(lines, buckets).drop("line"), users=_bucket_users(buckets))
         weights = IdfWeights(tuple(math.log((stored.rows + 1) / (users + 1)) for users in stored.stats["users"]))
         return cls(weights.weigh(stored.df), weights)
 

@@ -1,11 +1,14 @@
 """Judging new log lines by clusters that were learned from an archive. The new lines never change the model."""
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
-from loglode.operators.clustering.kmeans import MAX_ITERATIONS, SEED, fit_kmeans
-from loglode.operators.core.snapshots import materialize
+from loglode.operators.clustering.kmeans import MAX_ITERATIONS, SEED, KMeansModel, fit_kmeans
+from loglode.operators.core.snapshots import materialize, spread
 from loglode.operators.logs.syslog import long_lines
 from loglode.operators.logs.tfidf import TfidfCorpus
 from loglode.sources.files import require_absent
@@ -13,6 +16,40 @@ from loglode.sources.sinks import write_clustered_lines
 from loglode.sources.text_files import LineSource, load_lines
 
 
+@dataclass(frozen=True)
+class HeldOutScores:
+    """Test ``lines`` with their ``corpus``, ``coords``, ``cluster_id`` and ``sq_distance`` under a fitted ``model``."""
+
+    lines: DataFrame
+    model: KMeansModel
+
+    def with_centers(self) -> DataFrame:
+        """The lines with their cluster's ``center``."""
+        return self.lines.join(F.broadcast(self._clusters().select("cluster_id", "center")), "cluster_id")
+
+    def drift(self, training_name: str = "archive") -> DataFrame:
+        """The ``n_lines`` and their ``cost`` for every cluster and ``corpus``, the training one included."""
+        clusters = self._clusters().withColumnRenamed("n_points", "n_lines")
+        used = self.lines.groupBy("corpus", "cluster_id").agg(
+            F.expr("count(*) AS n_lines"), F.expr("sum(sq_distance) AS cost")
+        )
+        used = used.union(clusters.select(F.lit(training_name), "cluster_id", "n_lines", "cost"))
+        every_cluster = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(self.model.centers) - 1)))
+        return (
+            used.groupBy("corpus")
+            .agg(F.sum("n_lines").alias("corpus_lines"))
+            .withColumn("cluster_id", every_cluster)
+            .join(F.broadcast(clusters.select("cluster_id", "center")), "cluster_id")
+            .join(used, ["corpus", "cluster_id"], "left")
+            .select("corpus", "cluster_id", "center", "n_lines", "cost", "corpus_lines")
+            .fillna(0)
+        )
+
+    def _clusters(self) -> DataFrame:
+        """At most as large as the model, which fits in every task."""
+        return self.lines.sparkSession.createDataFrame(self.model.to_arrow())
+
+
 def score_held_out(
     spark: SparkSession,
     training: LineSource,
@@ -21,24 +58,33 @@ def score_held_out(
     output: str,
     iterations: int = MAX_ITERATIONS,
     seed: int = SEED,
-) -> DataFrame:
-    """Fit TF-IDF weights and k-means centers on ``training``, and write the ``test`` lines by nearest center.
+) -> HeldOutScores:
+    """Fit TF-IDF weights and k-means centers on ``training`` once, and write all ``test`` lines by nearest center.
 
-    Both are tables of ``line_id`` and ``line``, or text files. Returns the test lines with their ``coords``,
-    ``cluster_id``, its ``center`` and the ``sq_distance`` to that.
+    Both are tables of ``line_id`` and ``line``, or text files. Each test path is one corpus; a table may name each
+    line's in a column ``corpus``.
     """
     require_absent(spark, output)
-    corpus = TfidfCorpus.fit(long_lines(load_lines(spark, training, "line_id")), keep_text=False)
+    corpus = TfidfCorpus.fit(long_lines(load_lines(spark, training, "line_id")))
     model = fit_kmeans(corpus.sites(), k, iterations, seed)
-    scored = materialize(model.assign(corpus.weights.transform(long_lines(load_lines(spark, test, "line_id")))))
+    scored = materialize(model.assign(corpus.weights.transform(long_lines(_test_lines(spark, test)))))
     write_clustered_lines(scored, output)
-    centers = spark.createDataFrame(model.to_arrow().select(["cluster_id", "center"]))
-    return scored.join(F.broadcast(centers), "cluster_id")
+    return HeldOutScores(scored, model)
+
+
+def _test_lines(spark: SparkSession, test: LineSource) -> DataFrame:
+    if isinstance(test, DataFrame):
+        named = test if "corpus" in test.columns else test.withColumn("corpus", F.lit("test"))
+        return spread(named.select("line_id", "line", "corpus"), "line_id")
+    paths = dict.fromkeys([test] if isinstance(test, str) else test)
+    return reduce(
+        DataFrame.union, (load_lines(spark, path, "line_id").withColumn("corpus", F.lit(path)) for path in paths)
+    )
 
 
 def predict_held_out(archive: DataFrame, lines: DataFrame, id_column: str, settings: DbscanSettings) -> DataFrame:
     """Give each new line its ``n_neighbors`` in the archive and the density ``cluster_id`` that it would join."""
-    corpus = TfidfCorpus.fit(archive, keep_text=False)
+    corpus = TfidfCorpus.fit(archive)
     model = dbscan(corpus.lines, settings, corpus.sites())
     verdicts = model.predict(materialize(corpus.weights.transform(lines).drop("line")), id_column)
     return verdicts.select(id_column, "n_neighbors", "cluster_id")

@@ -1,8 +1,12 @@
-"""The log mining job: turn lines into vectors or topics, cluster them, name the clusters and export a series."""
+"""The log mining job: turn lines into vectors or topics, cluster them, name the clusters and export a series.
+
+Until the export, rows carry only their ``line_id``. The text is then read again and stored once, in time order.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +16,15 @@ from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
 from loglode.operators.clustering.kmeans import fit_kmeans
 from loglode.operators.clustering.leader import SQUARED_THRESHOLD, leader_clusters
 from loglode.operators.core.snapshots import materialize
-from loglode.operators.logs.labels import label_lines
+from loglode.operators.logs.labels import label_lines, with_text
 from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
+from loglode.operators.logs.principal_components import reduce_lines
 from loglode.operators.logs.series import METRIC_NAME, number_events
+from loglode.operators.logs.skip_gram import Word2VecSettings
 from loglode.operators.logs.syslog import LogCalendar, long_lines, with_header
 from loglode.operators.logs.terms import VOCABULARY_SIZE, Bags, StopList, corpus_summary, with_terms
 from loglode.operators.logs.tfidf import BUCKETS, TfidfCorpus
-from loglode.operators.logs.word_vectors import Word2VecSettings, WordVectors
+from loglode.operators.logs.word_vectors import WordVectors
 from loglode.operators.spatial.sites import Sites
 from loglode.session import run_together
 from loglode.sources.files import require_absent
@@ -44,7 +50,8 @@ class MiningSettings:
 
     Any ``algorithm`` pairs with any cluster ``method``. Without one, the LDA algorithms put each line in its best
     topic and the others use k-means. ``k`` is the number of topics or centers. A ``vocabulary_size`` of None keeps
-    all terms, and ``strip_header`` keeps months and host names out of them.
+    all terms, and ``strip_header`` keeps months and host names out of them. With ``components``, TF-IDF vectors are
+    reduced to that many principal components first. ``keep_vectors`` returns the ``vector`` that was clustered.
 
     TF-IDF writes only the clustered lines unless ``tfidf_series`` asks for labels and a series as well. A series
     needs the ``calendar``, because syslog headers have neither year nor zone.
@@ -63,10 +70,12 @@ class MiningSettings:
     checkpoint_dir: str | None = None
     checkpoint_interval: int = 10
     hash_buckets: int = BUCKETS
+    components: int | None = None
     density: DbscanSettings = DbscanSettings()
     leader_threshold: float = SQUARED_THRESHOLD
     metric_name: str = METRIC_NAME
     tfidf_series: bool = False
+    keep_vectors: bool = False
 
     def __post_init__(self):
         if self.algorithm not in ALGORITHMS:
@@ -84,6 +93,17 @@ class MiningSettings:
         return self.algorithm != "tfidf" or self.tfidf_series
 
 
+class MiningResult(NamedTuple):
+    """The mined ``lines``, and the ``topics`` if any were learned.
+
+    Lines have their ``cluster_id`` and, where a series is exported, a ``label``, ``epoch_s``, ``host`` and
+    ``unique_id``.
+    """
+
+    lines: DataFrame
+    topics: LdaModel | None
+
+
 def mine_logs(
     spark: SparkSession,
     inputs: LineSource,
@@ -91,42 +111,46 @@ def mine_logs(
     job_name: str,
     settings: MiningSettings,
     stopwords: LineSource | None = None,
-) -> DataFrame:
-    """Mine a table of ``line_id`` and ``line``, or text files, into a new folder under ``output_root/job_name``.
-
-    Returns the mined lines with their ``cluster_id`` and, where a series is exported, their ``label``,
-    ``epoch_s``, ``host`` and ``unique_id``.
-    """
+) -> MiningResult:
+    """Mine a table of ``line_id`` and ``line``, or text files, into a new folder under ``output_root/job_name``."""
     job_folder = f"{output_root.rstrip('/')}/{job_name}"
     folder = f"{job_folder}/{ALGORITHMS[settings.algorithm]}"
     series_folder = f"{job_folder}/{TFIDF_SERIES_FOLDER}" if settings.algorithm == "tfidf" else folder
     require_absent(spark, folder, series_folder)
     lines = long_lines(load_lines(spark, inputs, "line_id"))
-    stop_list = StopList()
-    if settings.exports_series:
-        lines, stop_list = with_header(lines, settings.calendar), load_stop_list(spark, stopwords)
+    stop_list = load_stop_list(spark, stopwords if settings.exports_series else None)
 
+    topics = None
     if settings.algorithm == "tfidf":
-        clustered = cluster_by_tfidf(lines, settings)
-        writes = [partial(write_clustered_lines, clustered, folder)]
+        mined = materialize(with_text(cluster_by_tfidf(lines, settings), lines))
+        clustered, writes = mined.drop("line"), [partial(write_clustered_lines, mined, folder)]
     elif settings.algorithm == "word2vec":
         clustered, writes = _cluster_by_word_vectors(_documents(lines, stop_list, settings), settings), []
     else:
-        clustered, writes = _cluster_by_topics(_documents(lines, stop_list, settings), settings, folder)
+        topics = _learn_topics(_documents(lines, stop_list, settings), settings)
+        clustered, writes = _cluster_by_topics(topics, settings, folder)
 
     if settings.exports_series:
         # Density and leader ids have a meaning of their own, and TF-IDF ids must match the lines written above.
         renumber = settings.method in (None, "kmeans") and settings.algorithm != "tfidf"
-        clustered = number_events(label_lines(clustered, stop_list, settings.seed, renumber))
-        writes += series_writes(clustered, series_folder, settings.metric_name)
+        mined = as_events(label_lines(clustered, stop_list, settings.seed, renumber, lines), lines, settings.calendar)
+        writes += series_writes(mined, series_folder, settings.metric_name)
     run_together(spark, *writes)
-    return clustered
+    return MiningResult(mined, topics)
 
 
 def cluster_by_tfidf(lines: DataFrame, settings: MiningSettings) -> DataFrame:
-    """Add to ``line_id`` and ``line`` the ``cluster_id`` of each line's hashed TF-IDF vector."""
+    """Replace each ``line`` by the ``cluster_id`` of its hashed TF-IDF vector."""
+    if settings.components:
+        reduced = reduce_lines(lines, settings.hash_buckets, settings.components)
+        return _cluster(reduced, Sites.of(reduced, "line_id"), settings)
     corpus = TfidfCorpus.fit(lines, settings.hash_buckets)
-    return materialize(_cluster(corpus.lines.drop("counts"), corpus.sites(), settings))
+    return _cluster(corpus.lines.drop("counts"), corpus.sites(), settings)
+
+
+def as_events(labelled: DataFrame, texts: DataFrame, calendar: LogCalendar) -> DataFrame:
+    """Give labelled rows their ``line``, ``epoch_s``, ``host`` and ``unique_id``."""
+    return number_events(with_header(with_text(labelled, texts), calendar))
 
 
 def series_writes(events: DataFrame, folder: str, metric_name: str = METRIC_NAME) -> list[Write]:
@@ -142,7 +166,7 @@ def series_writes(events: DataFrame, folder: str, metric_name: str = METRIC_NAME
 
 def _documents(lines: DataFrame, stop_list: StopList, settings: MiningSettings) -> DataFrame:
     text = message_text(F.col("line")) if settings.strip_header else F.col("line")
-    return with_terms(lines, stop_list, text)
+    return with_terms(lines, stop_list, text).drop("line")
 
 
 def _cluster(points: DataFrame, sites: Sites, settings: MiningSettings) -> DataFrame:
@@ -153,7 +177,7 @@ def _cluster(points: DataFrame, sites: Sites, settings: MiningSettings) -> DataF
         clustered = leader_clusters(points, settings.leader_threshold, sites)
     else:
         clustered = fit_kmeans(sites, settings.k, settings.iterations, settings.seed).assign(points).drop("sq_distance")
-    return clustered.drop("coords")
+    return clustered.withColumnRenamed("coords", "vector") if settings.keep_vectors else clustered.drop("coords")
 
 
 def _cluster_by_word_vectors(documents: DataFrame, settings: MiningSettings) -> DataFrame:
@@ -163,17 +187,20 @@ def _cluster_by_word_vectors(documents: DataFrame, settings: MiningSettings) ->
     return materialize(bags.to_lines(_cluster(points, Sites.of(points, "bag_id"), settings).drop("weight")))
 
 
-def _cluster_by_topics(documents: DataFrame, settings: MiningSettings, folder: str) -> tuple[DataFrame, list[Write]]:
-    corpus = CountCorpus.of(documents, settings.vocabulary_size)
+def _learn_topics(documents: DataFrame, settings: MiningSettings) -> LdaModel:
     lda = LdaSettings(**{field.name: getattr(settings, field.name) for field in fields(LdaSettings)})
+    fit = LdaModel.fit_em if settings.algorithm == "lda_em" else LdaModel.fit_online
+    return fit(CountCorpus.of(documents, settings.vocabulary_size), lda)
+
+
+def _cluster_by_topics(model: LdaModel, settings: MiningSettings, folder: str) -> tuple[DataFrame, list[Write]]:
+    corpus = model.corpus
     summary = corpus_summary(corpus.bags.n_lines, corpus.vocabulary)
     writes = [partial(write_summary, summary, f"{folder}/corpusSummary")]
     if settings.algorithm == "lda_em":
-        model = LdaModel.fit_em(corpus, lda)
         topics = materialize(model.mixes() if settings.method else model.mixes().drop("mix"))
         writes.append(partial(write_summary, model.fit_report(topics), f"{folder}/logLikelihood"))
     else:
-        model = LdaModel.fit_online(corpus, lda)
         topics = materialize(model.mixes()) if settings.method else model.best_scoring_topics()
     writes.append(partial(write_topic_report, model.topic_terms(), f"{folder}/describeTopics"))
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglode.operators.core.snapshots import materialize
 from loglode.operators.logs import labels, series
 from loglode.operators.logs.fleet import noise_by_host
 from loglode.operators.logs.syslog import with_header
-from loglode.plans.mining import MiningSettings, cluster_by_tfidf, series_writes
+from loglode.plans.mining import MiningSettings, as_events, cluster_by_tfidf, series_writes
 from loglode.queries.sql_parts import CLUSTERED_LINES, STOP_LIST, shared_fields, statement, words
 from loglode.session import run_together, scratch_path
 from loglode.sources.tables import CALENDAR, Tables
@@ -28,18 +29,18 @@ labelled AS (SELECT clustered.*, label FROM clustered JOIN names USING (cluster_
 
 
 def _clustered(lines: DataFrame) -> DataFrame:
-    return cluster_by_tfidf(lines, MiningSettings("tfidf", "dbscan"))
+    return materialize(cluster_by_tfidf(lines, MiningSettings("tfidf", "dbscan")))
 
 
-def _events(tables: Tables) -> DataFrame:
-    return labels.label_lines(_clustered(with_header(tables.lines(), CALENDAR)), tables.stop_list())
+def _labelled(tables: Tables, lines: DataFrame) -> DataFrame:
+    return labels.label_lines(_clustered(lines), tables.stop_list(), texts=lines)
 
 
 def sample_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five example lines from every cluster, drawn fairly and repeatably."""
-    clustered = _clustered(Tables(spark, data_dir).lines())
+    clustered = _clustered(lines := Tables(spark, data_dir).lines())
     sample = labels.sample_clusters(clustered).join(labels.cluster_sizes(clustered, "cluster_size"), "cluster_id")
-    return sample.select("cluster_id", "draw", "cluster_size", "line_id", "line")
+    return labels.with_text(sample, lines).select("cluster_id", "draw", "cluster_size", "line_id", "line")
 
 
 SAMPLE_PER_CLUSTER_SQL = statement(
@@ -50,8 +51,9 @@ SAMPLE_PER_CLUSTER_SQL = statement(
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cluster with its rank, its size and a name made of the words that five sampled lines share."""
     tables = Tables(spark, data_dir)
-    clustered = _clustered(tables.lines())
-    names, sizes = labels.name_clusters(clustered, tables.stop_list()), labels.cluster_sizes(clustered, "n_lines")
+    clustered = _clustered(lines := tables.lines())
+    names = labels.name_clusters(clustered, tables.stop_list(), texts=lines)
+    sizes = labels.cluster_sizes(clustered, "n_lines")
     return labels.with_dense_ids(names.join(sizes, "cluster_id")).select("cluster_id", "dense_id", "n_lines", "label")
 
 
@@ -65,7 +67,7 @@ CLUSTER_LABELS_SQL = statement(
 def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mined line with its cluster and that cluster's name."""
     tables = Tables(spark, data_dir)
-    labelled = labels.label_lines(_clustered(tables.lines()), tables.stop_list())
+    labelled = labels.with_text(_labelled(tables, lines := tables.lines()), lines)
     return labelled.select("line_id", "cluster_id", "label", "line")
 
 
@@ -74,7 +76,8 @@ LABEL_LINES_SQL = statement(_LABELLED_CTE, "SELECT line_id, cluster_id, label, l
 
 def event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled lines as metric records in time order, also written for a time-series store to load."""
-    events = series.number_events(_events(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    events = as_events(_labelled(tables, lines := tables.lines()), lines, CALENDAR)
     run_together(spark, *series_writes(events, scratch_path(spark, "series")))
     dated = events.where("epoch_s IS NOT NULL").withColumn("record", series.series_record())
     return dated.select("unique_id", "line_id", "epoch_s", "host", "label", "record")
@@ -93,7 +96,8 @@ EVENT_SERIES_SQL = statement(
 
 def label_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per label, host and hour, for dashboards."""
-    return series.hourly_counts(_events(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return series.hourly_counts(_labelled(tables, with_header(tables.lines(), CALENDAR)))
 
 
 LABEL_HOURLY_COUNTS_SQL = statement(
@@ -106,7 +110,7 @@ LABEL_HOURLY_COUNTS_SQL = statement(
 
 def noise_lines_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hosts write unusual lines: the share of each host's lines that are left as noise."""
-    return noise_by_host(_clustered(Tables(spark, data_dir).lines()), CALENDAR)
+    return noise_by_host(_clustered(with_header(Tables(spark, data_dir).lines(), CALENDAR)))
 
 
 NOISE_LINES_BY_HOST_SQL = statement(

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.functions.text import words
+from loglode.functions.text import message_text, words
 from loglode.operators.core.snapshots import materialize
 from loglode.operators.logs import terms
 from loglode.operators.logs.syslog import dated_lines, long_lines, utc_day
 from loglode.operators.logs.word_vectors import WordVectors
-from loglode.queries.sql_parts import ARCHIVE, DOCUMENTS, FEED, RANKED_TERMS, documents, statement
+from loglode.queries import sql_parts
+from loglode.queries.sql_parts import ARCHIVE, DOCUMENTS, FEED, RANKED_TERMS, STOP_LIST, documents, statement
 from loglode.session import scratch_path
 from loglode.sources.sinks import write_summary
 from loglode.sources.tables import CALENDAR, Tables
@@ -50,12 +51,27 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.choose_vocabulary(Tables(spark, data_dir).documents()).df
 
 
-VOCABULARY_SQL = statement(
-    DOCUMENTS,
+_COVERAGE_SELECT = """SELECT term_id::INT AS term_id, term, n,
+    sum(n) OVER (ORDER BY term_id) / (SELECT count(*) FROM occurrences) AS coverage
+FROM vocabulary"""
+
+VOCABULARY_SQL = statement(DOCUMENTS, RANKED_TERMS, _COVERAGE_SELECT)
+
+
+def vocabulary_without_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10,000 most frequent terms of the messages alone, so that months and host names stay out of the topics."""
+    tables = Tables(spark, data_dir)
+    messages = terms.with_terms(tables.lines(), tables.stop_list(), message_text(F.col("line")))
+    return terms.choose_vocabulary(messages).df
+
+
+VOCABULARY_WITHOUT_HEADERS_SQL = statement(
+    ARCHIVE,
+    STOP_LIST,
+    f"messages AS (SELECT line_id, {sql_parts.words('message')} AS words FROM long_archive)",
+    documents("line_terms", "messages"),
     RANKED_TERMS,
-    """SELECT term_id::INT AS term_id, term, n,
-        sum(n) OVER (ORDER BY term_id) / (SELECT count(*) FROM occurrences) AS coverage
-    FROM vocabulary""",
+    _COVERAGE_SELECT,
 )
 
 

@@ -1,11 +1,13 @@
 """Queries on the hashed TF-IDF vectors of log lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglode.operators.clustering.dbscan import DbscanSettings
 from loglode.operators.clustering.kmeans import sweep_k
 from loglode.operators.clustering.leader import SQUARED_THRESHOLD
 from loglode.operators.logs.fleet import nearest_peers
+from loglode.operators.logs.syslog import utc_day
 from loglode.operators.logs.tfidf import TfidfCorpus, bucket_usage, with_bucket_counts, with_idf
 from loglode.operators.wide.close_counts import close_counts
 from loglode.plans import held_out
@@ -32,7 +34,7 @@ IDF_WEIGHTS_SQL = statement(TFIDF, "SELECT bucket, df, idf FROM idf")
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mined line's bucket counts times the archive's inverse document frequencies."""
-    corpus = TfidfCorpus.fit(Tables(spark, data_dir).lines(), keep_text=False)
+    corpus = TfidfCorpus.fit(Tables(spark, data_dir).lines())
     return corpus.lines.selectExpr("line_id", "coords AS vector")
 
 
@@ -41,7 +43,7 @@ TFIDF_VECTORS_SQL = statement(TFIDF, "SELECT line_id, coords AS vector FROM vect
 
 def tfidf_close_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each mined line, how many others lie at a squared distance below 20, and the earliest of them."""
-    corpus = TfidfCorpus.fit(Tables(spark, data_dir).lines(), keep_text=False)
+    corpus = TfidfCorpus.fit(Tables(spark, data_dir).lines())
     counted = close_counts(corpus.lines, corpus.sites(), SQUARED_THRESHOLD, "line_id")
     return counted.select("line_id", "n_close", "first_close_id")
 
@@ -80,7 +82,7 @@ HOST_NEAREST_PEER_SQL = statement(
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of k-means on the lines' vectors for 25, 50, 100 and 200 centers, for choosing k."""
-    corpus = TfidfCorpus.fit(Tables(spark, data_dir).lines(), keep_text=False)
+    corpus = TfidfCorpus.fit(Tables(spark, data_dir).lines())
     return sweep_k(corpus.sites(), [25, 50, 100, 200]).withColumnRenamed("n_points", "n_lines")
 
 
@@ -88,10 +90,23 @@ def score_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's lines assigned to 100 k-means clusters of the archive, and written by cluster."""
     tables = Tables(spark, data_dir)
     feed = tables.raw_feed().withColumnRenamed("feed_id", "line_id")
-    scored = held_out.score_held_out(spark, tables.read("syslog_lines"), feed, 100, scratch_path(spark, "held-out"))
+    scored = _held_out_scores(tables, feed).with_centers()
     return scored.selectExpr("line_id AS feed_id", "coords AS vector", "cluster_id", "center", "sq_distance")
 
 
+def held_out_corpora_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the archive and each day of the feed fill and fit 100 k-means clusters of the archive."""
+    tables = Tables(spark, data_dir)
+    feed = tables.raw_feed().selectExpr("feed_id AS line_id", "line", "unix_seconds(received_at) AS epoch_s")
+    day = F.coalesce(utc_day().cast("string"), F.lit("undated"))
+    return _held_out_scores(tables, feed.withColumn("corpus", day)).drift()
+
+
+def _held_out_scores(tables: Tables, test: DataFrame) -> held_out.HeldOutScores:
+    output = scratch_path(tables.spark, "held-out")
+    return held_out.score_held_out(tables.spark, tables.read("syslog_lines"), test, 100, output)
+
+
 def held_out_dbscan_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed line: the archive's density cluster it joins, -1 if it would form a new one, or 0 for noise."""
     tables = Tables(spark, data_dir)

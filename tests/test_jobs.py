@@ -80,6 +80,32 @@ def test_held_out_lines_are_written_by_cluster(spark, run, tmp_path, inputs):
     assert written_lines(tmp_path / "out") in ([f"({n},{line})" for line in LOG[2:4]] for n in (0, 1))
 
 
+def test_several_held_out_paths_are_scored_by_one_fit(run, tmp_path):
+    run("score @a.log @b.log --test @a.log @b.log --k 2 --output @out")
+    assert sorted(line[3:-1] for line in written_lines(tmp_path / "out")) == sorted(LOG[:4])
+
+
+@pytest.mark.parametrize(
+    ("options", "folder"),
+    [
+        ("--algorithm word2vec --method kmeans", "clusters-word2Vec"),
+        ("--algorithm word2vec --method dbscan", "clusters-word2Vec"),
+        ("--algorithm lda_online --iterations 5", "clusters-lda"),
+    ],
+)
+def test_learned_groupings_write_every_line_and_the_series(run, tmp_path, options, folder):
+    (tmp_path / "many").write_text("\n".join(LOG * 50))
+    run(f"mine @many --output @out --k 2 --year 2015 --stopwords @stop {options}")
+    written = {
+        part: written_lines(tmp_path / "out/mining" / folder / part)
+        for part in ("origin", "TS", "TSPlusLog", "badHeaders")
+    }
+    labelled = [f"({label},{line})" for label, line in zip([DISK_LABEL, DISK_LABEL, LOGIN_LABEL, LOGIN_LABEL], LOG)]
+    assert sorted(written["origin"]) == sorted(labelled * 50) and len(written["badHeaders"]) == 50
+    assert written["TS"][50] == f"log.clustering 1436152448 1 clusterId={LOGIN_LABEL} ip=node1 uniqueId=50"
+    assert written["TSPlusLog"] == [f"{record} log={LOG[[0, 2, 1][i // 50]]}" for i, record in enumerate(written["TS"])]
+
+
 def test_points_are_clustered_from_file_to_file(run, tmp_path):
     run("dbscan @points --output @out --eps 1 --min-pts 3 --distance manhattan --border-as-noise")
     assert sorted(written_lines(tmp_path / "out/clusters")) == ["0.0,0.0,0", "0.0,1.0,4", "1.0,1.0,0", "9.0,9.0,0"]

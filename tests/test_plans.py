@@ -2,7 +2,7 @@
 
 import pytest
 
-from loglode.queries import clusters, density, logs, neighbors, terms, tfidf, topics
+from loglode.queries import clusters, density, logs, mining, neighbors, terms, tfidf, topics
 from tests.odd_tables import odd_rows, write_tables
 
 
@@ -50,3 +50,12 @@ def test_small_models_are_applied_without_regrouping_the_lines(plans_of, query):
 
 def test_samples_are_cut_before_the_shuffle(plans_of):
     assert "row_number(), 5, Partial" in plans_of(clusters.sample_per_cluster)[-1]
+
+
+@pytest.mark.parametrize(
+    "query", [clusters.event_series, mining.mine_lda_em, mining.mine_tfidf_dbscan, mining.mine_word2vec_dbscan]
+)
+def test_mining_stores_the_text_of_all_lines_once(spark, tmp_path, checkpoints, query):
+    lines = [(i, "log", f"Mar  1 10:00:00 web {'disk error ' * 5}") for i in range(100)]
+    query(spark, write_tables(tmp_path, {"syslog_lines": lines}))
+    assert [step.count() for step in checkpoints if "line" in step.columns] == [100]

@@ -2,16 +2,12 @@
 
 import pytest
 
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import write_tables
 from tests.query_runs import QUERIES, SQL, QueryRuns
 from tests.support import assert_same_rows
 
 NEED_POINTS = {"coordinate_histograms", "matrix_inverse", "nearest_neighbor_histogram", "neighbor_count_histogram"}
-
-
-@pytest.fixture(scope="module")
-def on_odd_rows(spark, tmp_path_factory):
-    return QueryRuns(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_rows()))
+ROWS_WITHOUT_INPUT = {"approx_vocabulary_size": [("all", "", 0, 0)], "lda_log_likelihood": [(0, 0, None, None)]}
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +37,8 @@ def test_odd_rows(name, on_odd_rows):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_POINTS))
 def test_empty_tables(name, on_empty_tables):
-    check(name, on_empty_tables)
+    rows = check(name, on_empty_tables)
+    assert name in SQL or rows == ROWS_WITHOUT_INPUT.get(name, [])
 
 
 @pytest.mark.parametrize("name", sorted(NEED_POINTS))

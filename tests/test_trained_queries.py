@@ -1,4 +1,7 @@
-"""The queries that SQL can't state, checked on the full tables by brute force or by the quality they promise."""
+"""The queries that SQL can't state, checked by brute force on the full tables and on odd rows.
+
+The quality that they promise for real logs is checked on the full tables only.
+"""
 
 from collections import Counter
 
@@ -11,70 +14,83 @@ from tests import brute_force
 from tests.support import run_sql
 
 
-def frame(data_dir, *parts):
-    names, rows = run_sql(sql_parts.statement(*parts), data_dir)
+def frame(folder, *parts):
+    names, rows = run_sql(sql_parts.statement(*parts), folder)
     return pd.DataFrame(rows, columns=names)
 
 
+@pytest.fixture(scope="module", params=["on_full_tables", "on_odd_rows"])
+def runs(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def folder(runs):
+    return runs.folder
+
+
 @pytest.fixture
-def result(on_full_tables):
-    return lambda name, *order: on_full_tables.actual(name).to_pandas().sort_values(list(order), ignore_index=True)
+def result(runs):
+    return lambda name, *order: runs.actual(name).to_pandas().sort_values(list(order), ignore_index=True)
 
 
 @pytest.fixture(scope="module")
-def lines(data_dir):
-    parsed = frame(data_dir, sql_parts.DOCUMENTS, "SELECT * FROM line_terms ORDER BY line_id")
-    return parsed.assign(coords=frame(data_dir, sql_parts.TFIDF, "SELECT coords FROM vectors ORDER BY line_id").coords)
+def lines(folder):
+    parsed = frame(folder, sql_parts.DOCUMENTS, "SELECT * FROM line_terms ORDER BY line_id")
+    return parsed.assign(coords=frame(folder, sql_parts.TFIDF, "SELECT coords FROM vectors ORDER BY line_id").coords)
 
 
 @pytest.fixture(scope="module")
-def vocabulary(data_dir):
-    return frame(data_dir, sql_parts.DOCUMENTS, sql_parts.RANKED_TERMS, "SELECT * FROM vocabulary").set_index("term").n
+def vocabulary(folder):
+    return frame(folder, sql_parts.DOCUMENTS, sql_parts.RANKED_TERMS, "SELECT * FROM vocabulary").set_index("term").n
 
 
 @pytest.fixture(scope="module")
-def points(data_dir):
-    return frame(data_dir, sql_parts.POINTS, "SELECT id, coords FROM points ORDER BY id")
+def points(folder):
+    return frame(folder, sql_parts.POINTS, "SELECT id, coords FROM points ORDER BY id")
 
 
 @pytest.fixture(scope="module")
 def line_cost_limit(lines):
-    return 1.1 * brute_force.kmeans_plus_plus_cost(np.stack(lines.coords), 100)
+    return 1e-9 if is_tiny(lines) else 1.1 * brute_force.kmeans_plus_plus_cost(np.stack(lines.coords), 100)
+
+
+def is_tiny(rows):
+    return len(rows) < 1000
 
 
 def assert_clusters_follow_kinds(lines, clusters):
     together = lines.assign(cluster=clusters).groupby(["kind", "cluster"]).size().groupby("kind").max().sum()
-    assert clusters.value_counts(normalize=True).max() < 0.5
-    assert together / len(lines) > 0.7
+    assert is_tiny(lines) or (clusters.value_counts(normalize=True).max() < 0.5 and together / len(lines) > 0.7)
 
 
-def assert_labels_follow_the_rule(lines, mined, data_dir):
-    stopwords = set(frame(data_dir, sql_parts.STOP_LIST, "SELECT stopped FROM stop_list").stopped[0])
+def assert_labels_follow_the_rule(lines, mined, folder):
+    stopwords = set(frame(folder, sql_parts.STOP_LIST, "SELECT stopped FROM stop_list").stopped[0])
     for _, members in mined.assign(line=lines.line).groupby("cluster_id"):
         assert set(members.label) == {brute_force.label(dict(zip(members.line_id, members.line)), stopwords)}
 
 
 @pytest.mark.parametrize("query", ["mine_lda_online", "mine_lda_em", "mine_word2vec_kmeans"])
-def test_mining_groups_names_and_numbers_every_line(result, data_dir, lines, query):
+def test_mining_groups_names_and_numbers_every_line(result, folder, lines, query):
     mined = result(query, "line_id")
     pd.testing.assert_frame_equal(mined[["line_id", "epoch_s", "host"]], lines[["line_id", "epoch_s", "host"]])
     assert set(mined.cluster_id) == set(range(mined.cluster_id.nunique()))
     assert_clusters_follow_kinds(lines, mined.cluster_id)
-    assert_labels_follow_the_rule(lines, mined, data_dir)
+    assert_labels_follow_the_rule(lines, mined, folder)
     assert mined.groupby(lines.terms.map(lambda bag: " ".join(sorted(bag)))).cluster_id.nunique().max() == 1
     assert mined.unique_id.isna().equals(mined.epoch_s.isna())
     in_time_order = mined.dropna().sort_values(["epoch_s", "line_id"])
     assert in_time_order.unique_id.tolist() == list(range(len(in_time_order)))
 
 
-def test_word_vector_density_clusters_are_the_repeated_wordings(result, data_dir, lines):
+def test_word_vector_density_clusters_are_the_repeated_wordings(result, folder, lines):
     mined = result("mine_word2vec_dbscan", "line_id")
     counts = Counter(term for bag in lines.terms for term in bag)
     known = lines.terms.map(lambda bag: sorted(term for term in bag if counts[term] >= 5))
     wording = lines.line_id.groupby(known.str.join(" "))
     assert mined.n_known.tolist() == known.map(len).tolist()
     assert mined.cluster_id.tolist() == (wording.transform("min") + 1).where(wording.transform("size") >= 3, 0).tolist()
-    assert_labels_follow_the_rule(lines, mined, data_dir)
+    assert_labels_follow_the_rule(lines, mined, folder)
 
 
 def test_word_vectors_of_terms_that_share_lines_are_more_alike(result, lines):
@@ -90,7 +106,57 @@ def test_word_vectors_of_terms_that_share_lines_are_more_alike(result, lines):
         share_a_line[np.ix_(held, held)] = True
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = unit @ unit.T
-    assert cosines[share_a_line & ~np.eye(len(place), dtype=bool)].mean() > cosines[~share_a_line].mean() + 0.02
+    together = share_a_line & ~np.eye(len(place), dtype=bool)
+    for some in learned.n > 0, learned.n <= learned.n.quantile(0.1):
+        assert cosines[some][together[some]].mean() > cosines[some][~share_a_line[some]].mean() + 0.02
+
+
+def test_word_vector_leaders_match_the_greedy_walk(result, folder, lines):
+    mined = result("mine_word2vec_leader", "line_id")
+    assert mined.leader_id.tolist() == lines.line_id[brute_force.leaders(np.stack(mined.vector), 20)].tolist()
+    assert mined.cluster_id.tolist() == mined.leader_id.rank(method="dense").tolist()
+    assert_clusters_follow_kinds(lines, mined.cluster_id)
+    assert_labels_follow_the_rule(lines, mined, folder)
+
+
+def test_topics_over_all_terms_learn_the_rare_ones_too(result, lines):
+    model = result("mine_lda_all_terms", "term_id")
+    tokens, weights = lines.terms.explode().dropna(), pd.DataFrame(np.stack(model.weights), model.term)
+    assert list(zip(-model.n, model.term)) == sorted((-n, term) for term, n in Counter(tokens).items())
+    assert weights.shape[1] == 100 and weights.min(axis=None) > 0
+    clusters = weights.loc[tokens].groupby(tokens.index).sum().idxmax(axis=1).reindex(lines.index, fill_value=0)
+    assert_clusters_follow_kinds(lines, clusters)
+    is_at_home = weights.idxmax(axis=1)[tokens] == clusters[tokens.index].to_numpy()
+    assert is_tiny(lines) or is_at_home.groupby(level=0).any()[model.term.tail(len(model) // 10)].mean() > 0.1
+
+
+def test_principal_components_equal_those_of_the_wide_vectors(result, lines):
+    mined, counts = result("mine_principal_components", "line_id"), np.zeros((len(lines), 1000))
+    for row, field in lines.fields.explode().dropna().items():
+        counts[row, brute_force.java_hash(field) % 1000] += 1
+    vectors = counts * np.log((len(lines) + 1) / ((counts > 0).sum(axis=0) + 1))
+    centered = vectors - vectors.mean(axis=0)
+    variances, axes = (part[..., :-11:-1] for part in np.linalg.eigh(centered.T @ centered))
+    projections, is_fixed = np.stack(mined.projection), variances > 1e-6
+    assert np.allclose(np.abs(projections[:, is_fixed]), np.abs(vectors @ axes[:, is_fixed]), atol=1e-6)
+    assert np.allclose(mined.residual, np.square(centered - centered @ axes @ axes.T).sum(axis=1), atol=1e-6)
+    limit = 1e-6 if is_tiny(lines) else 1.2 * brute_force.kmeans_plus_plus_cost(projections, 100)
+    assert brute_force.cluster_cost(projections, mined.cluster_id) < limit
+
+
+def test_drift_counts_every_corpus_by_its_nearest_centers(result, folder):
+    drift = result("held_out_corpora_drift", "corpus", "cluster_id")
+    hashed, weighted = sql_parts.hashed("hashed_feed", "long_feed"), sql_parts.weighted("new", "hashed_feed")
+    day = "coalesce(strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%d'), 'undated')"
+    both = f"SELECT 'archive' AS corpus, coords FROM vectors UNION ALL SELECT {day}, coords FROM new"
+    corpora = frame(folder, sql_parts.TFIDF, sql_parts.FEED, hashed, weighted, both)
+    centers = np.stack(drift.center[drift.corpus == "archive"])
+    assert len(drift) == len(centers) * corpora.corpus.nunique()
+    for name, coords in corpora.groupby("corpus").coords:
+        squared, reported = brute_force.distances(np.stack(coords), centers) ** 2, drift[drift.corpus == name]
+        assert reported.n_lines.tolist() == np.bincount(squared.argmin(axis=1), minlength=len(centers)).tolist()
+        assert np.allclose(reported.cost, np.bincount(squared.argmin(axis=1), squared.min(axis=1), len(centers)))
+        assert set(reported.corpus_lines) == {len(coords)}
 
 
 def test_online_topics_explain_lines_better_than_term_frequencies(result, lines, vocabulary):
@@ -130,18 +196,19 @@ def test_line_kmeans_is_as_good_as_kmeans_plus_plus(result, lines, line_cost_lim
 
 def test_k_sweep_reports_the_true_costs(result, lines, line_cost_limit):
     sweep, vectors = result("kmeans_k_sweep", "k"), np.stack(lines.coords)
-    assert sweep.k.tolist() == sweep.centers.map(len).tolist() == [25, 50, 100, 200]
-    assert sweep.cost.is_monotonic_decreasing and sweep.cost[2] < line_cost_limit
+    assert sweep.k.tolist() == [25, 50, 100, 200]
+    assert sweep.centers.map(len).tolist() == sweep.k.clip(upper=len(np.unique(vectors, axis=0))).tolist()
+    assert sweep.cost.round(9).is_monotonic_decreasing and sweep.cost[2] < line_cost_limit
     for fit in sweep.itertuples():
         nearest = np.min([np.square(vectors - center).sum(axis=1) for center in fit.centers], axis=0)
         expected = (len(lines), vectors.var(axis=0).sum() * len(lines), nearest.sum())
         assert (fit.n_lines, fit.total_cost, fit.cost) == pytest.approx(expected)
 
 
-def test_held_out_lines_get_archive_weights_and_their_nearest_center(result, data_dir):
+def test_held_out_lines_get_archive_weights_and_their_nearest_center(result, folder):
     scored = result("score_held_out", "feed_id")
     hashed, weighted = sql_parts.hashed("hashed_feed", "long_feed"), sql_parts.weighted("new", "hashed_feed")
-    expected = frame(data_dir, sql_parts.TFIDF, sql_parts.FEED, hashed, weighted, "SELECT * FROM new ORDER BY feed_id")
+    expected = frame(folder, sql_parts.TFIDF, sql_parts.FEED, hashed, weighted, "SELECT * FROM new ORDER BY feed_id")
     vectors, own_centers = np.stack(scored.vector), np.stack(scored.center)
     assert scored.feed_id.equals(expected.feed_id) and np.allclose(vectors, np.stack(expected.coords))
     assert len(np.unique(own_centers, axis=0)) == scored.cluster_id.nunique()
@@ -171,8 +238,8 @@ def test_point_kmeans_reports_the_true_sizes_and_costs(result, points):
     assert fit.cost.sum() < 1.1 * brute_force.kmeans_plus_plus_cost(coords, 100)
 
 
-def test_refined_centers_match_twenty_plain_iterations(result, data_dir, points):
-    start = frame(data_dir, sql_parts.usable("start", "start_centers", "center_id"), "SELECT * FROM start ORDER BY id")
+def test_refined_centers_match_twenty_plain_iterations(result, folder, points):
+    start = frame(folder, sql_parts.usable("start", "start_centers", "center_id"), "SELECT * FROM start ORDER BY id")
     expected, nearest = brute_force.lloyd(np.stack(points.coords), np.stack(start.coords), 20)
     refined = result("kmeans_refine", "center_id")
     assert refined.center_id.equals(start.id) and np.allclose(np.stack(refined.coords), expected, rtol=1e-12)
@@ -188,9 +255,9 @@ def test_core_distance_quantiles_are_within_a_percent_of_rank(result, points):
         assert 100 * np.mean(exact <= eps) >= percent - 1 and 100 * np.mean(exact < eps) <= percent + 1
 
 
-def test_approximate_clusters_lie_between_the_exact_ones(result, data_dir):
+def test_approximate_clusters_lie_between_the_exact_ones(result, folder):
     loose, tight = (
-        frame(data_dir, sql_parts.POINTS, sql_parts.dbscan("model", "points", eps, 5), "FROM model ORDER BY id")
+        frame(folder, sql_parts.POINTS, sql_parts.dbscan("model", "points", eps, 5), "FROM model ORDER BY id")
         for eps in (2.2, 2)
     )
     approximate = result("dbscan_approximate", "point_id")
@@ -201,8 +268,11 @@ def test_approximate_clusters_lie_between_the_exact_ones(result, data_dir):
     assert (first_cores + 1).tolist() == first_cores.index.tolist()
 
 
-def test_approximate_neighbors_of_embeddings_are_nearly_the_nearest(result, data_dir):
-    _, rows = run_sql("SELECT vec_id, embedding FROM embeddings WHERE len(embedding) = 64 ORDER BY vec_id", data_dir)
+def test_approximate_neighbors_of_embeddings_are_nearly_the_nearest(result, folder):
+    _, rows = run_sql(
+        "SELECT vec_id, embedding AS e FROM embeddings WHERE len(e) = 64 AND isfinite(list_sum(e)) ORDER BY vec_id",
+        folder,
+    )
     ids, vectors = map(np.array, zip(*rows))
     found = result("approx_nearest_wide", "vec_id")
     nearest = np.array([np.partition(np.linalg.norm(vectors - vector, axis=1), 1)[1] for vector in vectors])
