@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from loglode.llm.common.documents import doc_id, text, whole_row
 from loglode.llm.common.words import WORD_PATTERN
-from loglode.operators.core.joins import lookup
+from loglode.operators.core.joins import lookup, shuffled_lookup
 from loglode.operators.core.ordering import number_rows, total_before
 from loglode.operators.core.snapshots import materialize
-from loglode.operators.core.workspace import write_table
-from loglode.session import scratch_path
 
 _PRIORITY_STEPS_PER_DOUBLING = 16
 
@@ -56,10 +54,11 @@ def plan_mix(docs: DataFrame, settings: MixSettings, priority: Column | None = N
 
 def mix_sources(docs: DataFrame, settings: MixSettings, priority: Column | None = None) -> DataFrame:
     """Every row of ``docs`` as many times as ``plan_mix`` gives it ``copies``."""
-    rows = write_table(_measured(docs, settings, priority, whole_row()), scratch_path(docs.sparkSession, "mix"))
-    chosen = _plan(rows.drop("row"), settings).where("copies > 0").select("number", "copies")
-    joined = rows.select("number", "row").join(chosen.hint("merge"), "number")
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    key = F.struct(doc_id(), F.xxhash64(text(), "source", whole_row().cast("string")).alias("row_hash")).alias("key")
+    planned = _plan(materialize(_measured(docs, settings, priority, key)), settings)
+    chosen = planned.where("copies > 0").select("key", "copies")
+    rows = docs.select(key, whole_row()).dropDuplicates(["key"])
+    return shuffled_lookup(chosen, rows, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def _measured(docs: DataFrame, settings: MixSettings, priority: Column | None, *carried: Column) -> DataFrame:
