@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from loglode.llm.mixing import MixSettings
 from loglode.llm.packing.encoders import Vocabulary
 from loglode.llm.packing.packer import pack_documents, read_sequences
-from loglode.operators.core.snapshots import spread
 from loglode.session import scratch_path
+from loglode.sources.files import data_size
 
 MIX = MixSettings(weights=(1, 2, 3), budget=1.0, max_repeats=3)
 TOXICITY_THRESHOLD = 0.3
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+_SMALLEST_SPLIT = 4 << 20
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -29,16 +31,24 @@ class Corpus:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
+
+    def spread(self, name: str) -> DataFrame:
+        """A table of which every core gets a share. Only one that is too small for a scan to do that is shuffled."""
+        cores, (_, size) = self.spark.sparkContext.defaultParallelism, data_size(self.spark, self._path(name))
+        return self.read(name).repartition(cores) if size < cores * _SMALLEST_SPLIT else self.read(name)
 
     def documents(self) -> DataFrame:
         """All documents."""
-        return spread(self.read("documents"), "doc_id")
+        return self.spread("documents")
 
     def training_labels(self) -> DataFrame:
         """The labels that models may learn from."""
         return self.read("labels").where(~is_held_out())
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
 
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fixed quarter that is kept for measuring models. A null id is not."""
