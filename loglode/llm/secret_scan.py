@@ -4,8 +4,6 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -79,7 +77,7 @@ class AllowList:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Known ``shapes`` are always reported. Entropy adds what they don't cover, unless it is on the ``allow_list``."""
+    """Known ``shapes`` are always reported. Entropy adds whatever looks random and isn't on the ``allow_list``."""
 
     shapes: tuple[Shape, ...] = SHAPES
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
@@ -92,30 +90,24 @@ class SecretScanner:
             for row, found in _matches(texts, pattern):
                 if len(found[found.lastindex]) >= least_length:
                     findings[row].append(Finding(kind, *found.span(found.lastindex)))
-        for row, stretches in groupby(self._random_stretches(texts), key=itemgetter(0)):
-            covered = np.zeros(len(texts[row].as_buffer()), bool)
-            for _, start, end in findings[row]:
-                covered[start:end] = True
-            for _, finding in stretches:
-                if not covered[finding.start : finding.end].all():
-                    covered[finding.start : finding.end] = True
-                    findings[row].append(finding)
+        if self.classes:
+            alphabet = "".join(each.characters for each in self.classes)
+            shortest = min(each.window for each in self.classes)
+            for row, candidate in _matches(texts, f"[{alphabet}]{{{shortest},}}"):
+                if not self.allow_list.allows(candidate[0]):
+                    findings[row] += self._random_stretches(candidate[0], candidate.start())
         return [sorted(found, key=lambda finding: finding.start) for found in findings]
 
-    def _random_stretches(self, texts: pa.Array) -> Iterator[tuple[int, Finding]]:
-        if not self.classes:
-            return
-        alphabet = "".join(each.characters for each in self.classes)
-        shortest = min(each.window for each in self.classes)
-        for row, candidate in _matches(texts, f"[{alphabet}]{{{shortest},}}"):
-            if self.allow_list.allows(candidate[0]):
-                continue
-            for kind, characters, window, least_bits in self.classes:
-                for run in re.finditer(f"[{characters}]{{{window},}}", candidate[0]):
-                    offset = candidate.start() + run.start()
-                    if not self.allow_list.allows(run[0]):
-                        for start, end in random_spans(run[0], window, least_bits):
-                            yield row, Finding(kind, offset + start, offset + end)
+    def _random_stretches(self, candidate: str, offset: int) -> Iterator[Finding]:
+        """A candidate's stretches of high entropy. A later class reports only those that add to the earlier ones."""
+        covered = np.zeros(len(candidate), bool)
+        for kind, characters, window, least_bits in self.classes:
+            runs = re.finditer(f"[{characters}]{{{window},}}", candidate)
+            for run in (run for run in runs if not self.allow_list.allows(run[0])):
+                for start, end in random_spans(run[0], window, least_bits):
+                    if not (stretch := covered[run.start() + start : run.start() + end]).all():
+                        stretch.fill(True)
+                        yield Finding(kind, offset + run.start() + start, offset + run.start() + end)
 
 
 def window_entropies(run: str, window: int) -> Iterator[float]:

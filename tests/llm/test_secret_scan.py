@@ -76,7 +76,8 @@ def test_odd_rows_are_scanned_whole_and_redacted(spark):
     found = scan_secrets(documents(spark, rows)).collect()
     expected = ((doc_id, (text or "").replace(line, 'token = "[SECRET]" or [SECRET]')) for doc_id, text in rows)
     assert Counter((row.doc_id, row.redacted) for row in found) == Counter(expected)
-    assert {tuple(each.kind for each in row.findings) for row in found} == {(), ("assign", "hex", "entropy_base64")}
+    kinds = {tuple(each.kind for each in row.findings) for row in found}
+    assert kinds == {(), ("assign", "hex", "entropy_hex", "entropy_base64")}
 
 
 def test_empty_table(spark):
