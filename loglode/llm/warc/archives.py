@@ -3,6 +3,7 @@
 import gzip
 import io
 import posixpath
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loglode.llm.common.batches import small_batches
 from loglode.llm.common.task_files import create_file, new_folder, open_file
-from loglode.llm.warc.records import RECORD_COLUMNS, Fields, Record, as_rows, digest_of, record_id_for
+from loglode.llm.warc.records import RECORD_COLUMNS, Record, as_rows, digest_of, record_id_for, with_main_fields
 from loglode.operators.core.snapshots import materialize
 
 BATCH_BYTES = 4 << 20
@@ -23,10 +24,11 @@ BATCH_BYTES = 4 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _LONGEST_LINE = 1 << 20
+_CONTENT_LENGTH = re.compile(r"\n(?i:content-length):\s*([0-9]{1,18})\s*$", re.MULTILINE)
 
 
 def response_records(fetches: DataFrame) -> DataFrame:
-    """A response record, with its digests, for each row of ``record_id``, ``url``, ``date``, ``http_head`` and ``body``.
+    """A response record for each row of ``record_id``, ``url``, ``date``, ``http_head`` and ``body``.
 
     ``http_head`` is the status line and the header lines. A null head or body is empty, and other nulls are left out.
     """
@@ -43,10 +45,12 @@ def response_records(fetches: DataFrame) -> DataFrame:
         return Record.new(fields, b"%b\r\n\r\n%b" % ((http_head or "").encode(), body or b""))
 
     def wrap_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_rows(map(wrap, *batch.to_pydict().values())) for batch in small_batches(batches, "body", BATCH_BYTES))
+        return (
+            as_rows(map(wrap, *batch.to_pydict().values())) for batch in small_batches(batches, "body", BATCH_BYTES)
+        )
 
     columns = fetches.selectExpr("record_id", "url", "date", "http_head", "binary(body) AS body")
-    return columns.mapInArrow(wrap_all, RECORD_COLUMNS)
+    return with_main_fields(columns.mapInArrow(wrap_all, RECORD_COLUMNS))
 
 
 def list_archives(spark: SparkSession, *paths: str) -> DataFrame:
@@ -70,7 +74,8 @@ def read_archives(files: DataFrame) -> DataFrame:
                     rows = rows.append_column("record_number", pa.array(range(first, first := first + len(records))))
                     yield rows.append_column("damage", pa.array(damages, pa.string()))
 
-    return files.select("file").mapInArrow(read, f"{RECORD_COLUMNS}, file string, record_number long, damage string")
+    schema = f"{RECORD_COLUMNS}, file string, record_number long, damage string"
+    return with_main_fields(files.select("file").mapInArrow(read, schema))
 
 
 def _parse(raw: io.BufferedReader) -> Iterator[tuple[Record, str | None]]:
@@ -83,14 +88,14 @@ def _parse(raw: io.BufferedReader) -> Iterator[tuple[Record, str | None]]:
             while (line := stream.readline(_LONGEST_LINE)).rstrip(b"\r\n"):
                 lines.append(line)
             header = b"".join(lines).rstrip(b"\r\n").decode(errors="replace")
-            length = Fields(header).get("content-length", "")
-            if not length.isdecimal():
+            if not (declared := _CONTENT_LENGTH.search(header)):
                 yield Record(header, b""), "bad length"
                 continue
-            block = bytearray()
-            while part := stream.read(min(int(length) - len(block), BATCH_BYTES)):
-                block += part
-            yield Record(header, bytes(block)), "truncated" if len(block) < int(length) else None
+            parts, missing = [], int(declared[1])
+            while missing and (part := stream.read(min(missing, BATCH_BYTES))):
+                parts.append(part)
+                missing -= len(part)
+            yield Record(header, b"".join(parts)), "truncated" if missing else None
     except (EOFError, zlib.error, gzip.BadGzipFile):
         yield Record("", b""), "bad compression"
 

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from loglode.llm.common.batches import small_batches
 from loglode.llm.warc.archives import BATCH_BYTES, read_archives, write_archives
 from loglode.llm.warc.payloads import Page, read_page, split_response
-from loglode.llm.warc.records import RECORD_COLUMNS, Fields, Record, as_rows, digest_holds, record_id_for
+from loglode.llm.warc.records import (
+    RECORD_COLUMNS,
+    Fields,
+    Record,
+    as_rows,
+    digest_holds,
+    record_id_for,
+    with_main_fields,
+)
 
 
 def build_derivatives(files: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +40,9 @@ def derive_records(records: DataFrame, largest_payload: int = 64 << 20) -> DataF
     response lacks are left out, a null block is empty, and repeated responses give repeated records.
     """
 
-    def derive(header: str | None, block: bytes | None, file: str | None, number: int, damage: str | None) -> list[Record]:
+    def derive(
+        header: str | None, block: bytes | None, file: str | None, number: int, damage: str | None
+    ) -> list[Record]:
         container = {"Filename": posixpath.basename(file or ""), "Record-Number": number, "Damage": damage}
         return _derived(Fields(header or ""), block or b"", container, largest_payload)
 
@@ -41,7 +51,7 @@ def derive_records(records: DataFrame, largest_payload: int = 64 << 20) -> DataF
             yield as_rows(chain.from_iterable(map(derive, *batch.to_pydict().values())))
 
     responses = records.where("warc_type = 'response'").select("header", "block", "file", "record_number", "damage")
-    return responses.mapInArrow(derive_all, RECORD_COLUMNS)
+    return with_main_fields(responses.mapInArrow(derive_all, RECORD_COLUMNS))
 
 
 def _derived(source: Fields, block: bytes, container: dict, largest_payload: int) -> list[Record]:

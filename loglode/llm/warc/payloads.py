@@ -20,8 +20,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 # The HTML elements that start a new line, those that stand side by side, and those that point to another resource.
 _LINE_ELEMENTS = (
-    "address article aside blockquote br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main "
-    "nav ol option p pre section table title tr ul"
+    "address article aside blockquote br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li "
+    "main nav ol option p pre section table title tr ul"
 ).split()
 _CELL_ELEMENTS = ["td", "th"]
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src", "form": "action"}
@@ -105,7 +105,9 @@ def _parse_markup(markup: str) -> Page:
         visible += _GAPS.get(name, ""), following
         if name in _LINK_ATTRIBUTES:
             if url := _attributes(attributes).get(_LINK_ATTRIBUTES[name]):
-                links.append({"path": f"{name.upper()}@/{_LINK_ATTRIBUTES[name]}", "url": url, "text": _line(following)})
+                links.append(
+                    {"path": f"{name.upper()}@/{_LINK_ATTRIBUTES[name]}", "url": url, "text": _line(following)}
+                )
         elif name == "meta":
             metas.append(_attributes(attributes))
         elif name == "title" and title is None:
@@ -119,4 +121,5 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _line(source: str) -> str:
-    return " ".join(html.unescape(source).split())
+    line = html.unescape(source)
+    return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())

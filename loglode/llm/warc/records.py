@@ -8,13 +8,12 @@ from collections.abc import Iterable, Mapping
 from typing import NamedTuple, Self
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A record as a row. ``header`` and ``block`` are the whole record; the rest repeats the fields that are most asked for.
-RECORD_COLUMNS = (
-    "warc_type string, record_id string, refers_to string, target_uri string, block_digest string, "
-    "header string, block binary"
-)
-_SHOWN_FIELDS = {
+RECORD_COLUMNS = "header string, block binary"
+
+_MAIN_FIELDS = {
     "warc_type": "warc-type",
     "record_id": "warc-record-id",
     "refers_to": "warc-refers-to",
@@ -31,7 +30,9 @@ class Fields:
         unfolded = _FOLDED_LINE.sub(" ", head) if "\n " in head or "\n\t" in head else head
         first_line, *lines = unfolded.split("\n")
         self.first_line = first_line.strip()
-        self.pairs = [(name.strip(), value.strip()) for name, colon, value in (x.partition(":") for x in lines) if colon]
+        self.pairs = [
+            (name.strip(), value.strip()) for name, colon, value in (x.partition(":") for x in lines) if colon
+        ]
         self._first = {name.lower(): value for name, value in reversed(self.pairs)}
 
     def get(self, lower_case_name: str, default: str | None = None) -> str | None:
@@ -64,12 +65,18 @@ class Record(NamedTuple):
 
 
 def as_rows(records: Iterable[Record]) -> pa.RecordBatch:
-    """Records with the ``RECORD_COLUMNS``."""
-    records = list(records)
-    fields = [Fields(record.header) for record in records]
-    shown = {column: pa.array([each.get(name) for each in fields], pa.string()) for column, name in _SHOWN_FIELDS.items()}
-    headers, blocks = [record.header for record in records], [record.block for record in records]
-    return pa.record_batch({**shown, "header": pa.array(headers, pa.string()), "block": pa.array(blocks, pa.binary())})
+    """At least one record, with the ``RECORD_COLUMNS``."""
+    headers, blocks = zip(*records)
+    return pa.record_batch({"header": pa.array(headers, pa.string()), "block": pa.array(blocks, pa.binary())})
+
+
+def with_main_fields(records: DataFrame) -> DataFrame:
+    """Add ``warc_type``, ``record_id``, ``refers_to``, ``target_uri`` and ``block_digest``, null if missing."""
+    values = {
+        column: F.regexp_extract_all("header", F.lit(rf"(?i)\n{name}:(?:[ \t]|\r?\n[ \t])*([^\r\n]*\S)"), 1)
+        for column, name in _MAIN_FIELDS.items()
+    }
+    return records.select(*(F.get(found, 0).alias(column) for column, found in values.items()), "*")
 
 
 def record_id_for(*parts: object) -> str:
