@@ -21,6 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _END_OF_TEXT = "<|endoftext|>"
 _REMEMBERED_WORDS = 400_000
 
+# A longer run of white space would overflow the stack of tiktoken's pattern matcher, so such runs are encoded in parts.
+_LONGEST_WORD = 400_000
+
 
 class Encoder(ABC):
     """Ids below ``size``, of which ``end_id`` ends a document. Special tokens in a text are ordinary text."""
@@ -71,6 +74,9 @@ class RankEncoder(Encoder):
         coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
         new_ids, new_bounds = [], [0]
         for word in coded.dictionary[known:].cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            while len(word) > _LONGEST_WORD:
+                new_ids += self._model.encode_ordinary(word[:_LONGEST_WORD])
+                word = word[_LONGEST_WORD:]
             new_ids += self._model.encode_ordinary(word)
             new_bounds.append(len(new_ids))
         new = binary_array(np.array(new_ids, self.dtype), np.array(new_bounds) * self.dtype.itemsize)

@@ -51,6 +51,11 @@ def test_remembering_words_changes_no_token(twin_encoders, texts):
     assert encoded(twin_encoders[0], texts) == encoded(twin_encoders[1], texts)
 
 
+def test_endless_white_space_is_encoded_whole(twin_encoders):
+    text = " " * 1_500_000 + "end"
+    assert twin_encoders[0].decode(encoded(twin_encoders[0], [text])[0]) == text
+
+
 def test_every_token_is_packed_once_and_tightly(spark, tmp_path, vocabulary, twin_encoders):
     folder, encoder = str(tmp_path / "packed"), twin_encoders[1]
     manifest = pack_documents(documents(spark, CORPUS), folder, vocabulary, 128, shard_bytes=100_000).collect()
