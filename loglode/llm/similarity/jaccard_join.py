@@ -135,7 +135,7 @@ def _tiles(nodes: DataFrame, settings: JaccardSettings, block_bytes: int, worksp
     )
     candidates = workspace.store(lookup(nodes.drop("digest"), memberships, "node"))
     members = candidates.select("*", F.inline("homes")).drop("homes")
-    filled = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES)))
+    filled = F.expr(f"sum(least(greatest(octet_length(text), {_LEAST_TEXT_BYTES}), {block_bytes}))")
     large_homes = members.groupBy("home").agg(F.ceil(filled / block_bytes).alias("blocks")).where("blocks > 1")
 
     blocks = F.coalesce("blocks", F.lit(1))
