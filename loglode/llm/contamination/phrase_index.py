@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import once
 from loglode.llm.common.documents import keyed_texts
 from loglode.operators.core.joins import keep_keys, lookup, match
-from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.operators.core.workspace import write_table
 
 # ASCII letters and digits, and every character beyond ASCII.
@@ -146,18 +146,20 @@ class PhraseIndex:
 
     def _verify(self, places: DataFrame, probed: Snapshot, spans: Callable[[Column, Column], Column]) -> DataFrame:
         """The matches that ``spans`` finds, given a document's words and one candidate place of one query."""
+        places = materialize(places)
         candidates = (
             match(places, probed, "probe_id")
             .groupBy("doc_hash")
             .agg(F.collect_list(F.struct("query_id", "words", "lead", "place")).alias("candidates"))
         )
-        texts = keyed_texts(self.docs).withColumn("doc_hash", F.xxhash64("doc"))
+        texts = keep_keys(keyed_texts(self.docs).withColumn("doc_hash", F.xxhash64("doc")), places, "doc_hash")
 
         def all_spans(words: Column) -> Column:
             return F.flatten(F.transform("candidates", lambda candidate: F.array_compact(spans(words, candidate))))
 
         found = F.inline(once(words_of(F.col("text")), all_spans))
-        return lookup(texts, candidates, "doc_hash").select("doc.doc_id", "doc", found).distinct()
+        checked = texts.distinct().join(candidates.hint("merge"), "doc_hash")
+        return checked.select("doc.doc_id", "doc", found).distinct()
 
 
 def _span(candidate: Column, start: Column, stop: Column) -> Column:
