@@ -95,7 +95,8 @@ class LdaModel:
         def update(iteration: int) -> Update:
             luck = F.expr(f"shiftrightunsigned(xxhash64(bag_id, {settings.seed}, {iteration}), 11) / {1 << 53}")
             rate = (iteration + _LEARNING_OFFSET) ** -_LEARNING_DECAY
-            return Update(corpus.vectors.df.withColumn("luck", luck), counts_of_drawn_lines, rate, term_prior)
+            with_a_line_drawn = corpus.vectors.df.withColumn("luck", luck).where(luck >= F.pow(1 - share, "weight"))
+            return Update(with_a_line_drawn, counts_of_drawn_lines, rate, term_prior)
 
         return cls(corpus, _train(corpus, settings, Inference(line_prior, variational=True), update))
 

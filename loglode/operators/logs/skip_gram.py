@@ -11,7 +11,7 @@ samples. No vector depends on how the terms fall into blocks or on the size of t
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import per_position
 from loglode.operators.core.batches import as_arrays, as_matrix, meet_groups, row_chunks
 from loglode.operators.core.joins import lookup
-from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 
 _PAIRS_PER_BLOCK = 100_000
 _NOISE_TERMS = 256
@@ -59,20 +59,39 @@ class _Noise(NamedTuple):
     weights: np.ndarray
 
 
+class _Fits(NamedTuple):
+    """A ``table`` with each ``term`` and ``part``, its ``block``, its ``start`` and a bounded list of ``contexts``.
+
+    ``needed`` lists each block's contexts once.
+    """
+
+    table: Snapshot
+    needed: DataFrame
+    blocks: int
+
+    @classmethod
+    def of(cls, pairs: Snapshot, start: str, settings: Word2VecSettings) -> Self:
+        blocks = max(pairs.tasks, math.ceil(pairs.rows / _PAIRS_PER_BLOCK))
+        parts = pairs.df.groupBy("term").agg(F.ceil(F.count("*") / settings.contexts_per_fit).alias("parts"))
+        part = F.zeroifnull(F.pmod(F.xxhash64("context"), "parts")).alias("part")
+        contexts = F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("contexts")
+        listed = lookup(pairs.df, parts.where("parts > 1"), "term", "left").groupBy("term", part).agg(contexts)
+        placed = listed.selectExpr("*", f"pmod(xxhash64(term, part), {blocks}) AS block", f"{start} AS start")
+        table = snapshot(placed, last_part=F.max("part"))
+        needed = table.df.select("block", F.explode("contexts.context").alias("term")).distinct()
+        return cls(table, materialize(needed), blocks)
+
+
 def learn_vectors(sentences: DataFrame, vocabulary: Snapshot, settings: Word2VecSettings) -> DataFrame:
     """A ``vector`` for each ``term`` of a vocabulary with counts ``n``, from rows that have ordered ``terms``."""
     spread = _FIRST_LENGTH * math.sqrt(3 / settings.size) / 2**31
     random_vector = f"transform(sequence(1, {settings.size}), i -> float(hash(term, i, {settings.seed}) * {spread!r}D))"
     vectors = vocabulary.df.selectExpr("term", f"{random_vector} AS vector")
     if vocabulary.rows:
-        pairs = snapshot(count_pairs(sentences, vocabulary, settings.window))
-        blocks = max(pairs.tasks, math.ceil(pairs.rows / _PAIRS_PER_BLOCK))
-        fits = _fits(pairs.df, settings.contexts_per_fit).selectExpr(
-            "*", f"pmod(xxhash64(term, part), {blocks}) AS block", f"{random_vector} AS start"
-        )
-        fits, noise_shares = snapshot(fits, last_part=F.max("part")), _noise_shares(vocabulary.df, settings.seed)
+        fits = _Fits.of(snapshot(count_pairs(sentences, vocabulary, settings.window)), random_vector, settings)
+        noise_shares = _noise_shares(vocabulary.df, settings.seed)
         for _ in range(settings.rounds):
-            vectors = _fit_side(fits, blocks, vectors, noise_shares, settings)
+            vectors = _fit_side(fits, vectors, noise_shares, settings)
     return vectors.selectExpr("term", "cast(vector AS array<double>)")
 
 
@@ -98,14 +117,6 @@ def count_pairs(sentences: DataFrame, vocabulary: Snapshot, window: int) -> Data
     return weighted.groupBy("term", "context").agg(F.sum("weight").alias("weight"))
 
 
-def _fits(pairs: DataFrame, contexts_per_fit: int) -> DataFrame:
-    """One row per ``term`` and ``part``, with a list of ``contexts`` of bounded length."""
-    parts = pairs.groupBy("term").agg(F.ceil(F.count("*") / contexts_per_fit).alias("parts")).where("parts > 1")
-    part = F.zeroifnull(F.pmod(F.xxhash64("context"), "parts")).alias("part")
-    contexts = F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("contexts")
-    return lookup(pairs, parts, "term", "left").groupBy("term", part).agg(contexts)
-
-
 def _noise_shares(vocabulary: DataFrame, seed: int) -> dict[str, float]:
     """A priority sample of terms that stands for their smoothed frequencies (Duffield, Lund and Thorup, 2007)."""
     mass = F.pow("n", _NOISE_POWER)
@@ -118,7 +129,7 @@ def _noise_shares(vocabulary: DataFrame, seed: int) -> dict[str, float]:
 
 
 def _fit_side(
-    fits: Snapshot, blocks: int, other_side: DataFrame, noise_shares: dict[str, float], settings: Word2VecSettings
+    fits: _Fits, other_side: DataFrame, noise_shares: dict[str, float], settings: Word2VecSettings
 ) -> DataFrame:
     """Every term's best ``vector`` against the vectors of the other side."""
     is_noise = F.array_contains(F.split(F.lit("\0".join(noise_shares)), "\0"), F.col("term"))
@@ -144,10 +155,10 @@ def _fit_side(
                 fitted[some] = descend(fitted[some], table[rows[cells]], shares.astype(np.float32))
         return pa.table({"term": block["term"], "weight": totals, "vector": as_arrays(fitted)})
 
-    needed = fits.df.select("block", F.explode("contexts.context").alias("term")).distinct()
+    sent = lookup(fits.needed, contexts, "term")
     schema = "term string, weight long, vector array<float>"
-    fitted = meet_groups(fits.df, lookup(needed, contexts, "term"), ["block"], blocks, fit_block, schema)
-    if not fits.stats["last_part"]:
+    fitted = meet_groups(fits.table.df, sent, ["block"], fits.blocks, fit_block, schema)
+    if not fits.table.stats["last_part"]:
         return fitted.drop("weight")
     mean = per_position("float(sum(vector[{i}] * weight) / sum(weight))", settings.size)
     return fitted.groupBy("term").agg(mean.alias("vector"))
