@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from loglode.functions.arrays import once
 from loglode.llm.common.batches import run_bounds, whole_groups
-from loglode.llm.common.documents import KEY_TYPE, keyed_texts
+from loglode.llm.common.documents import keyed_texts
 from loglode.llm.common.words import flat_bytes
 from loglode.llm.repeats.candidates import GroupLimits, find_candidates
 from loglode.llm.repeats.segments import Windows
-from loglode.llm.repeats.spans import merge_spans, with_spans
+from loglode.llm.repeats.spans import FINDINGS, findings_in, merge_spans, with_spans
 from loglode.llm.repeats.suffix_array import permuted_common_prefixes, suffix_array
 from loglode.operators.core.workspace import Workspace
 
@@ -38,9 +38,8 @@ def remove_repeated_bytes(
 
     with Workspace(docs.sparkSession, "suffix-arrays") as workspace:
         pieces, copies = find_candidates(texts, Windows(length, of_words=False), limits, workspace, join_segments=True)
-        shards = pieces.select("group", "doc", "start", "content").repartition("group").sortWithinPartitions("group")
-        found = shards.mapInArrow(search_shards, f"doc {KEY_TYPE}, start int, stop int")
-        spans = merge_spans(found.unionByName(copies.drop("first_id")))
+        shards = pieces.select("group", "doc", "origins", "content").repartition("group").sortWithinPartitions("group")
+        spans = merge_spans(shards.mapInArrow(search_shards, FINDINGS), copies)
 
     kept = once(F.col("text").cast("binary"), _between_spans)
     whole_characters = F.transform(kept, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
@@ -71,9 +70,7 @@ def _repeats_in(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
     runs = run_bounds(starts - np.arange(len(starts)))
     first, last, piece = starts[runs[:-1]], starts[runs[1:] - 1], piece[runs[:-1]]
-    shift = shard["start"].to_numpy()[piece] - bounds[piece]
-    ends = {"start": pa.array(first + shift, pa.int32()), "stop": pa.array(last + length + shift, pa.int32())}
-    return pa.record_batch({"doc": shard["doc"].take(piece), **ends})
+    return findings_in(shard, piece, first - bounds[piece], last + length - bounds[piece])
 
 
 def _between_spans(data: Column) -> Column:

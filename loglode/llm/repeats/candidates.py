@@ -6,6 +6,7 @@ leaves too many, as at the edges of a passage that a third of all documents shar
 anchors. No window is lost.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -22,10 +23,11 @@ from loglode.llm.repeats.segments import Segments, Symbols, Windows, find_segmen
 from loglode.operators.core.joins import shuffled_lookup
 from loglode.operators.core.workspace import Workspace
 
-_PIECES = f"doc {KEY_TYPE}, start int, stop int, group long, busy boolean, lead int, content binary"
+_PIECES = f"doc {KEY_TYPE}, origins array<int>, length int, group long, busy boolean, lead int, content binary"
 _BATCH_BYTES = 1 << 20
 _HOME_SYMBOLS = 8192
 _SEGMENTS_PER_PIECE = 128
+_SEGMENTS_PER_BATCH = 32_768
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class GroupLimits:
 
 
 class Candidates(NamedTuple):
-    """Stretches of text from symbol ``start`` up to ``stop`` of a ``doc``.
+    """Stretches of text with ``length`` symbols, which start at each of the ascending ``origins`` in a ``doc``.
 
     ``pieces`` have their ``content``, in which the first anchor begins at byte ``lead``. Any two equal windows among
     them lie in the same ``group``. ``copies`` are all the occurrences of folded pieces that occur more than once.
@@ -62,7 +64,7 @@ def find_candidates(
     settled, copies, busy = [cut.where("NOT busy").select(columns)], [], cut.where("busy")
     for longer in [*windows.anchor_lengths[1:], None]:
         folded = _fold(busy, workspace)
-        copies.append(folded.where("copies > 1").select("doc", "start", "stop", "first_id"))
+        copies.append(folded.where("copies > 1").select("doc", "origins", "length", "first_id"))
         firsts = folded.where("content IS NOT NULL")
         variety = F.count("*").alias("size"), F.expr("min(digest) != max(digest) AS is_varied")
         sizes = workspace.store(firsts.groupBy("group").agg(*variety).where("is_varied"))
@@ -121,7 +123,7 @@ def _cut_documents(texts: DataFrame, windows: Windows, join_segments: bool) -> D
                 label = np.where(busy[entry], np.arange(len(entry)), groups[entry])
                 found, heads = found.merged(label, _SEGMENTS_PER_PIECE)
                 entry = entry[heads]
-            origins = np.zeros(batch.num_rows, np.int64)
+            origins = [[0]] * batch.num_rows
             yield from _pieces(batch["doc"], origins, symbols, found, windows, groups[entry], busy[entry])
 
     return texts.mapInArrow(cut, _PIECES)
@@ -135,36 +137,41 @@ def _cut_again(pieces: DataFrame, windows: Windows, anchor_length: int) -> DataF
             symbols = windows.symbols(batch["content"])
             found = find_segments(symbols, windows.length, anchor_length)
             busy = np.ones(len(found.anchor), bool)
-            yield from _pieces(batch["doc"], batch["start"].to_numpy(), symbols, found, windows, found.anchor, busy)
+            origins = batch["origins"].to_pylist()
+            yield from _pieces(batch["doc"], origins, symbols, found, windows, found.anchor, busy)
 
-    return pieces.select("doc", "start", "content").mapInArrow(cut, _PIECES)
+    return pieces.select("doc", "origins", "content").mapInArrow(cut, _PIECES)
 
 
 def _pieces(
     docs: pa.Array,
-    origins: np.ndarray,
+    origins: list[list[int]],
     symbols: Symbols,
     segments: Segments,
     windows: Windows,
     groups: np.ndarray,
     busy: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Segments as rows. Each text begins at symbol ``origins`` of its document."""
+    """Segments as rows, given where each text stands in its document. A text's equal busy segments share one row."""
     data = symbols.data.tobytes()
-    for begin in range(0, len(groups), 4096):
-        rows = slice(begin, begin + 4096)
-        text, first, last, at, _ = segments.take(rows)
-        stop, shift = last + windows.length, origins[text] - symbols.bounds[text]
-        spelled = zip(symbols.offset_of(first).tolist(), symbols.offset_of(stop).tolist())
+    for begin in range(0, len(groups), _SEGMENTS_PER_BATCH):
+        some = np.arange(begin, min(begin + _SEGMENTS_PER_BATCH, len(groups)))
+        text, first, last, at, _ = segments.take(some)
+        lo, hi, place = symbols.offset_of(first), symbols.offset_of(last + windows.length), first - symbols.bounds[text]
+        found, starts = {}, defaultdict(list)
+        for row, (own, a, b, shift, is_busy) in enumerate(np.stack([text, lo, hi, place, busy[some]], axis=1).tolist()):
+            first_row = found.setdefault((data[a:b], own, None if is_busy else row), row)
+            starts[first_row] += (origin + shift for origin in origins[own])
+        rows = list(starts)
         yield pa.record_batch(
             {
-                "doc": docs.take(text),
-                "start": pa.array(first + shift, pa.int32()),
-                "stop": pa.array(stop + shift, pa.int32()),
-                "group": groups[rows],
-                "busy": busy[rows],
-                "lead": pa.array(symbols.offset_of(at) - symbols.offset_of(first), pa.int32()),
-                "content": pa.array([data[a:b] for a, b in spelled], pa.binary()),
+                "doc": docs.take(text[rows]),
+                "origins": pa.array(map(sorted, starts.values()), pa.list_(pa.int32())),
+                "length": pa.array((last - first + windows.length)[rows], pa.int32()),
+                "group": groups[some[rows]],
+                "busy": busy[some[rows]],
+                "lead": pa.array((symbols.offset_of(at) - lo)[rows], pa.int32()),
+                "content": pa.array([content for content, *_ in found], pa.binary()),
             }
         )
 
@@ -172,7 +179,7 @@ def _pieces(
 def _fold(pieces: DataFrame, workspace: Workspace) -> DataFrame:
     """Add each piece's ``digest``, ``copies`` and ``first_id``. Only the pieces of that document keep their content."""
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    totals = F.min("doc.doc_id").alias("first_id"), F.count("*").alias("copies")
-    distinct = pieces.groupBy("group", "lead", "content").agg(*totals).select("*", digest)
-    occurrences = shuffled_lookup(pieces.select(digest, "doc", "start", "stop"), workspace.store(distinct), "digest")
+    totals = F.min("doc.doc_id").alias("first_id"), F.sum(F.size("origins")).alias("copies")
+    distinct = pieces.groupBy("group", "length", "lead", "content").agg(*totals).select("*", digest)
+    occurrences = shuffled_lookup(pieces.select(digest, "doc", "origins"), workspace.store(distinct), "digest")
     return workspace.store(occurrences.withColumn("content", F.expr("if(doc.doc_id <=> first_id, content, NULL)")))

@@ -1,20 +1,43 @@
 """Bringing scattered findings back to their documents."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglode.functions.arrays import once
+from loglode.llm.common.documents import KEY_TYPE
 from loglode.operators.core.joins import lookup
 from loglode.operators.core.snapshots import Snapshot, snapshot
 
+# The symbols from ``start`` up to ``stop`` of a piece, wherever it stands in its document.
+FINDINGS = f"doc {KEY_TYPE}, origins array<int>, start int, stop int"
 
-def merge_spans(found: DataFrame) -> Snapshot:
-    """Per ``doc``, the longest ``spans`` that its rows from ``start`` up to ``stop`` cover without a gap, in order."""
-    ends = found.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    ends = ends.select("doc", F.sort_array("spans.start").alias("starts"), F.sort_array("spans.stop").alias("stops"))
-    # With both ends sorted on their own, there is a gap wherever a start lies beyond the stop before it.
-    starts = F.filter("starts", lambda start, i: F.coalesce(start > F.get("stops", i - 1), F.lit(True)))
-    stops = F.filter("stops", lambda stop, i: F.coalesce(stop < F.get("starts", i + 1), F.lit(True)))
-    return snapshot(ends.select("doc", F.arrays_zip(starts.alias("start"), stops.alias("stop")).alias("spans")))
+
+def findings_in(pieces: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+    """Parts of some pieces as ``FINDINGS``."""
+    found = pieces.select(["doc", "origins"]).take(rows)
+    return found.append_column("start", pa.array(starts, pa.int32())).append_column("stop", pa.array(stops, pa.int32()))
+
+
+def merge_spans(findings: DataFrame, whole_pieces: DataFrame) -> Snapshot:
+    """Per ``doc``, the longest ``spans`` that the findings and the pieces cover without a gap, in order."""
+    found = findings.union(whole_pieces.select("doc", "origins", F.lit(0), "length"))
+    placed = found.selectExpr("doc", "transform(origins, at -> (at + start AS start, at + stop AS stop)) AS spans")
+    pieced = _without_overlaps(placed).select("doc", F.explode("spans").alias("span"))
+    return snapshot(_without_overlaps(pieced.groupBy("doc").agg(F.collect_set("span").alias("spans"))))
+
+
+def _without_overlaps(rows: DataFrame) -> DataFrame:
+    """With both ends of the ``spans`` sorted on their own, a gap is wherever a start lies beyond the stop before it."""
+
+    def joined(starts: Column, stops: Column) -> Column:
+        after_gap = F.filter(starts, lambda start, i: F.coalesce(start > F.get(stops, i - 1), F.lit(True)))
+        before_gap = F.filter(stops, lambda stop, i: F.coalesce(stop < F.get(starts, i + 1), F.lit(True)))
+        return F.arrays_zip(after_gap, before_gap).cast("array<struct<start: int, stop: int>>")
+
+    starts, stops = F.sort_array("spans.start"), F.sort_array("spans.stop")
+    return rows.withColumn("spans", once(starts, lambda first: once(stops, lambda second: joined(first, second))))
 
 
 def with_spans(texts: DataFrame, spans: Snapshot) -> DataFrame:

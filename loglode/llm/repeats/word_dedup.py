@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglode.llm.common.batches import small_batches, whole_groups
-from loglode.llm.common.documents import KEY_TYPE, keyed_texts
+from loglode.llm.common.documents import keyed_texts
 from loglode.llm.common.words import split_words
 from loglode.llm.repeats.candidates import GroupLimits, find_candidates
 from loglode.llm.repeats.segments import Windows
-from loglode.llm.repeats.spans import merge_spans, with_spans
+from loglode.llm.repeats.spans import FINDINGS, findings_in, merge_spans, with_spans
 from loglode.llm.repeats.suffix_trees import Subtrees, partition_by_prefix
 from loglode.operators.core.workspace import Workspace
 
@@ -49,12 +49,9 @@ def remove_repeated_words(
         suffix = F.expr("string(substring(content, lead + 1))")
         lengths = [4**power for power in range(length) if 4**power < windows.anchor_lengths[0]]
         prefixes = [*(F.xxhash64(F.substring_index(suffix, " ", words)) for words in lengths), F.col("group")]
-        placed = partition_by_prefix(pieces, prefixes, subtree_leaves).select(
-            "subtree", "doc", "start", "lead", "content"
-        )
+        placed = partition_by_prefix(pieces, prefixes, subtree_leaves).drop("group", "length")
         forests = placed.repartition("subtree").sortWithinPartitions("subtree")
-        found = forests.mapInArrow(search_subtrees, f"doc {KEY_TYPE}, start int, stop int")
-        spans = merge_spans(found.unionByName(copies.where("first_id < doc.doc_id").drop("first_id")))
+        spans = merge_spans(forests.mapInArrow(search_subtrees, FINDINGS), copies.where("first_id < doc.doc_id"))
     return with_spans(texts, spans).select("doc.doc_id", "spans", "text").mapInArrow(_without_spans, _RESULT)
 
 
@@ -79,9 +76,7 @@ def _repeats_in(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
         last[later] = np.maximum(last[later], first[later])
 
     hit = np.flatnonzero(first < stops)
-    shift = pieces["start"].to_numpy()[hit] - starts[hit]
-    ends = {"start": pa.array(first[hit] + shift, pa.int32()), "stop": pa.array(last[hit] + length + shift, pa.int32())}
-    return pa.record_batch({"doc": pieces["doc"].take(hit), **ends})
+    return findings_in(pieces, hit, (first - starts)[hit], (last + length - starts)[hit])
 
 
 def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

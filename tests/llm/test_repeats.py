@@ -18,7 +18,7 @@ from loglode.llm.repeats.word_dedup import remove_repeated_words
 from loglode.operators.core.workspace import Workspace
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_documents, prose
-from tests.support import table
+from tests.support import rows_of, table
 
 PASSAGE = prose(120, "passage")
 TIGHT = GroupLimits(busy=3, crowded=4)
@@ -125,6 +125,15 @@ def test_a_passage_in_every_document_fills_no_group(spark):
         assert found.pieces.groupBy("group").count().where("count > 8").isEmpty()
 
 
+def test_a_long_periodic_text_makes_few_pieces(spark):
+    docs = documents(spark, [(1, "ha " * 300_000), (2, "oh " + "ha " * 300_000)])
+    with Workspace(spark, "test") as workspace:
+        found = find_candidates(keyed_texts(docs), Windows(400, False), GroupLimits(), workspace, True)
+        assert found.copies.count() < 100
+    assert rows_of(remove_repeated_bytes(docs), "doc_id", "text") == [(1, ""), (2, "oh")]
+    assert rows_of(remove_repeated_words(docs), "doc_id", "n_removed") == [(1, 0), (2, 300_000)]
+
+
 def test_prefixes_are_only_as_long_as_they_must_be(spark):
     words = table(spark, [(word,) for word in ["aaa", "aab", "aac", "aba", "abb", "baa", "bba"]], "word string")
     placed = partition_by_prefix(words, [F.substring("word", 1, length) for length in (1, 2, 3)], capacity=2)
