@@ -22,18 +22,15 @@ _BUFFER_SYMBOLS = 1 << 19
 def partition_by_prefix(suffixes: DataFrame, prefixes: Sequence[Column], capacity: int) -> DataFrame:
     """Add ``subtree``: the shortest of a row's ever longer ``prefixes`` that at most ``capacity`` rows share.
 
-    A prefix is lengthened only where it is too frequent. The last one is taken however many share it.
+    Prefixes of different lengths must differ. The last one is taken however many share it.
     """
-    shortest, *longer = prefixes
-    placed = suffixes.withColumns({"subtree": shortest, "is_open": F.lit(True)})
-    for prefix in longer:
-        sizes = placed.where("is_open").groupBy("subtree").count()
-        too_frequent = snapshot(sizes.where(F.col("count") > capacity).select("subtree", F.lit(True).alias("is_open")))
-        if not too_frequent.rows:
-            break
-        placed = lookup(placed.drop("is_open"), too_frequent, "subtree", "left")
-        placed = placed.withColumn("subtree", F.when(F.col("is_open"), prefix).otherwise(F.col("subtree")))
-    return placed.drop("is_open")
+    counts = suffixes.select(F.explode(F.array(*prefixes[:-1] or prefixes)).alias("subtree")).groupBy("subtree").count()
+    too_frequent = snapshot(counts.where(F.col("count") > capacity))
+    placed = suffixes.withColumn("subtree", prefixes[0])
+    for longer in prefixes[1:]:
+        subtree = F.when(F.isnull("count"), F.col("subtree")).otherwise(longer)
+        placed = lookup(placed, too_frequent, "subtree", "left").withColumn("subtree", subtree).drop("count")
+    return placed
 
 
 @dataclass(frozen=True)
