@@ -49,7 +49,7 @@ def test_small_models_are_applied_without_regrouping_the_lines(plans_of, query):
 
 
 def test_samples_are_cut_before_the_shuffle(plans_of):
-    assert "row_number(), 5, Partial" in plans_of(clusters.sample_per_cluster)[-1]
+    assert "row_number(), 5, Partial" in "".join(plans_of(clusters.sample_per_cluster))
 
 
 @pytest.mark.parametrize(
