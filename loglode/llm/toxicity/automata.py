@@ -50,21 +50,24 @@ class TermTrie:
         """Every word and term within the edits that the term allows. Words have 1 to ``LONGEST_WORD`` letters."""
         steps = _transitions(words, sorted(self.letters()))
         accepting = np.uint32(1) << np.strings.str_len(words).astype(np.uint32)
-
-        def walk(node: TermTrie, alive: np.ndarray, states: list[np.ndarray]) -> Iterator[np.ndarray]:
-            if node.term is not None:
-                edits = sum(state & accepting[alive] == 0 for state in states)
-                near = edits <= node.edits
-                yield np.stack([alive[near], np.full(near.sum(), node.term), edits[near]])
-            for letter, child in node.children.items():
-                after = _read_letter(states[: child.most_edits + 1], steps[letter].take(alive))
-                if len(going_on := np.flatnonzero(after[-1] != 0)) == len(alive):
-                    yield from walk(child, alive, after)
-                elif len(going_on):
-                    yield from walk(child, alive.take(going_on), [state.take(going_on) for state in after])
-
         start = [np.full(len(words), (2 << edits) - 1, np.uint32) for edits in range(self.most_edits + 1)]
-        return NearMatches(*np.hstack([np.zeros((3, 0), np.int64), *walk(self, np.arange(len(words)), start)]))
+        found = self._walk(steps, accepting, np.arange(len(words)), start)
+        return NearMatches(*np.hstack([np.zeros((3, 0), np.int64), *found]))
+
+    def _walk(
+        self, steps: dict[str, np.ndarray], accepting: np.ndarray, alive: np.ndarray, states: list[np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """The matches at and below this node, for the words that are still ``alive`` here in the given ``states``."""
+        if self.term is not None:
+            edits = sum(state & accepting[alive] == 0 for state in states)
+            near = edits <= self.edits
+            yield np.stack([alive[near], np.full(near.sum(), self.term), edits[near]])
+        for letter, child in self.children.items():
+            after = _read_letter(states[: child.most_edits + 1], steps[letter].take(alive))
+            if len(going_on := np.flatnonzero(after[-1] != 0)) == len(alive):
+                yield from child._walk(steps, accepting, alive, after)
+            elif len(going_on):
+                yield from child._walk(steps, accepting, alive[going_on], [state[going_on] for state in after])
 
 
 def _transitions(words: np.ndarray, alphabet: list[str]) -> dict[str, np.ndarray]:

@@ -14,7 +14,7 @@ from loglode.llm.common.documents import doc_id, text
 from loglode.llm.common.words import Words
 from loglode.llm.toxicity.lexicon import Lexicon, plain_words
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 # Words that address someone, and words that report or mention speech, in English, German, French and Spanish.
 _ADDRESSING = "you your youre yourself du dich dein toi tu vous eres tú usted".split()

@@ -70,7 +70,7 @@ def _distinct_words(examples: DataFrame) -> DataFrame:
     """One row per ``example`` and ``word`` that could be a term."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES // 8):
+        for batch in small_batches(batches, "text", BATCH_BYTES // 2):
             words = plain_words(batch["text"])
             codes, distinct = words.encoded()
             pairs = np.sort(np.repeat(np.arange(batch.num_rows), np.diff(words.bounds)) << 32 | codes)
