@@ -3,7 +3,7 @@
 The objective depends on the text only through how often each term has each context (Levy and Goldberg, "Neural Word
 Embedding as Implicit Matrix Factorization", 2014), so one pass over the sentences counts those pairs. Given the
 contexts' vectors, each term's vector is then a logistic regression of its own. The counts are symmetric, so the two
-sides swap roles from round to round, as in alternating least squares.
+sides swap roles from turn to turn, as in alternating least squares.
 
 Vectors stay in tables. A block of terms is sent only the vectors of its own contexts, and a fixed number of negative
 samples. No vector depends on how the terms fall into blocks or on the size of the cluster.
@@ -37,7 +37,7 @@ _START_SHARE = 0.02
 class Word2VecSettings:
     """Vectors of ``size`` values for the terms that occur at least ``min_count`` times.
 
-    Each context is set against as many ``negatives``. The sides are fitted in ``rounds`` turns of ``steps`` steps, with
+    Each context is set against as many ``negatives``. The sides are fitted in ``turns`` turns of ``steps`` steps, with
     the weight ``decay``. A term with more than ``contexts_per_fit`` contexts is fitted in parts, which are averaged.
     """
 
@@ -45,7 +45,7 @@ class Word2VecSettings:
     window: int = 5
     min_count: int = 5
     negatives: int = 5
-    rounds: int = 4
+    turns: int = 4
     steps: int = 15
     decay: float = 0.03
     contexts_per_fit: int = 65_536
@@ -90,7 +90,7 @@ def learn_vectors(sentences: DataFrame, vocabulary: Snapshot, settings: Word2Vec
     if vocabulary.rows:
         fits = _Fits.of(snapshot(count_pairs(sentences, vocabulary, settings.window)), random_vector, settings)
         noise_shares = _noise_shares(vocabulary.df, settings.seed)
-        for _ in range(settings.rounds):
+        for _ in range(settings.turns):
             vectors = _fit_side(fits, vectors, noise_shares, settings)
     return vectors.selectExpr("term", "cast(vector AS array<double>)")
 

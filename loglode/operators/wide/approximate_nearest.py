@@ -3,7 +3,7 @@
 A tree halves the sites along one random direction after another, and then halves the same directions again. So a
 site's path is a sort key, and one sort builds the whole tree (Tao, Yi, Sheng and Kalnis, "Quality and Efficiency in
 High Dimensional Nearest Neighbor Search", 2009). A site is measured only against the few others in its leaves and
-against its neighbors' neighbors (Dong, Charikar and Li, 2011), so a round's work per site doesn't grow with the table.
+against its neighbors' neighbors (Dong, Charikar and Li, 2011), so a pass's work per site doesn't grow with the table.
 """
 
 import math
@@ -30,7 +30,7 @@ _PAIR = ("site_id", "near_site_id")
 
 @dataclass(frozen=True)
 class Forest:
-    """Each round grows ``trees`` with at most ``leaf_sites`` in a leaf, and keeps as many ``neighbors`` per site."""
+    """Each pass grows ``trees`` with at most ``leaf_sites`` in a leaf, and keeps as many ``neighbors`` per site."""
 
     trees: int = 4
     leaf_sites: int = 256
@@ -42,17 +42,17 @@ def approximate_nearest(
 ) -> DataFrame:
     """Add a near other point's ``neighbor_id`` and the true ``distance`` to it; an equal point always wins.
 
-    Rounds go on until one leaves a ``recall`` share of all sites without a neighbor ``ratio`` times nearer than before.
+    Passes go on until one leaves a ``recall`` share of all sites without a neighbor ``ratio`` times nearer than before.
     """
     sites = Sites.of(points)
     moments, random, graph = Moments.of(sites), np.random.default_rng(seed), None
-    for rounds in count(1):
+    for passes in count(1):
         found = _leaf_neighbors(sites, moments, forest, random).withColumn("is_old", F.lit(False))
         if graph:
             old = graph.df.select(*_PAIR, "distance", F.lit(True))
             found = found.union(old).union(_through_neighbors(graph, sites).withColumn("is_old", F.lit(False)))
         graph = _nearest_few(found, forest.neighbors, ratio)
-        if sites.rows <= forest.leaf_sites or (rounds > 1 and graph.stats["improved"] <= (1 - recall) * sites.rows):
+        if sites.rows <= forest.leaf_sites or (passes > 1 and graph.stats["improved"] <= (1 - recall) * sites.rows):
             return with_nearest(points, sites, graph.df)
 
 

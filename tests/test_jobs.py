@@ -1,8 +1,11 @@
 """The file-to-file jobs, through the command line. All log lines here are made up for the tests."""
 
 import json
+from collections import Counter
 from itertools import product
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from loglode.cli import main
 from loglode.operators.logs.syslog import LogCalendar
 from loglode.plans.mining import MiningSettings
 from loglode.plans.upkeep import IdfStore, KindCatalog
+from loglode.queries import density, topics
+from loglode.sources.tables import Tables
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import lines_table, rows_of, table, written_lines
 
 DISK = "kernel: disk error on the sector, error count raised"
@@ -151,6 +157,24 @@ def test_unknown_choices_are_rejected(choices):
         MiningSettings(**choices)
 
 
+def test_the_log_likelihood_can_be_traced_in_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "scratch_path", lambda *_: str(tmp_path / "out"))
+    folder = write_tables(tmp_path, odd_rows())
+    report = topics.lda_log_likelihood(spark, folder).first()
+    shares = pd.read_parquet(tmp_path / "out/topics").pivot(index="term", columns="topic_id", values="share")
+    mixes = pd.read_parquet(tmp_path / "out/mixes").set_index("line_id").mix
+    lines = Tables(spark, folder).documents().collect()
+    total = sum(np.log(shares.loc[line.terms] @ mixes[line.line_id]).sum() for line in lines)
+    assert report.log_likelihood == pytest.approx(total / len(lines))
+
+
+def test_cluster_profiles_describe_the_points_that_are_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(density, "scratch_path", lambda *_: str(tmp_path / "out"))
+    profiles = density.cluster_profiles(spark, write_tables(tmp_path, odd_rows()))
+    written = Counter(int(line.rpartition(",")[2]) for line in written_lines(tmp_path / "out"))
+    assert written and written == dict(rows_of(profiles, "cluster_id", "n_points"))
+
+
 def test_the_catalog_takes_each_feed_line_once(spark, tmp_path):
     catalog = KindCatalog(spark, str(tmp_path / "catalog"), LogCalendar(1970))
     deliveries = [(1, "Jan 1 00:00:09 h both"), (1, "Jan 1 00:00:09 h both"), (2, "? ? ? h new")]

@@ -163,6 +163,6 @@ def test_approximate_neighbors_need_few_candidates_per_site(spark, checkpoints,
     coords, forest = np.random.default_rng(0).normal(size=(size, 16)), Forest(leaf_sites=64)
     found = column(approximate_nearest(points_table(spark, coords), forest=forest), "distance")
     nearest = np.sort(brute_force.distances(coords[:300], coords), axis=1)[:, 1]
-    rounds = sum("before" in step.columns for step in checkpoints)
+    passes = sum("before" in step.columns for step in checkpoints)
     assert np.mean(found[:300] <= 1.1 * nearest) >= 0.94
-    assert rounds * (forest.trees * forest.leaf_sites + forest.neighbors**2) < 1500
+    assert passes * (forest.trees * forest.leaf_sites + forest.neighbors**2) < 1500

@@ -107,9 +107,9 @@ def test_terms_of_one_theme_get_similar_vectors(two_themes, contexts_per_fit):
 
 
 def test_no_size_limit_changes_a_word_vector(spark, two_themes):
-    usual = learned_vectors(two_themes, rounds=2)
+    usual = learned_vectors(two_themes, turns=2)
     with session_conf(spark, {**AT_SCALE, MODEL_VALUES.key: 1}):
-        assert np.allclose(learned_vectors(two_themes, rounds=2), usual, atol=1e-5)
+        assert np.allclose(learned_vectors(two_themes, turns=2), usual, atol=1e-5)
 
 
 def test_the_best_topic_uses_raw_weights_and_the_smallest_id_on_ties(spark, both_plans):
@@ -185,7 +185,7 @@ def test_a_mix_does_not_depend_on_the_other_lines_in_its_batch(spark, two_themes
 
 
 @pytest.mark.parametrize("lines", [1, 7, 300, 10**6])
-def test_online_rounds_draw_a_binomial_share_of_each_bag(lines):
+def test_online_iterations_draw_a_binomial_share_of_each_bag(lines):
     drawn = topic_inference.lines_drawn(np.full(20_000, lines), 0.05, np.random.default_rng(0).random(20_000))
     assert (drawn.mean(), drawn.var()) == pytest.approx((lines * 0.05, lines * 0.05 * 0.95), rel=0.08)
 
