@@ -47,7 +47,7 @@ class Subtrees:
     def build(cls, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Self:
         """The trie of the strings ``symbols[start:stop]``, from the root down.
 
-        Each round reads the next symbols of the leaves that still share a path: the fewer leaves, the more symbols.
+        Each step reads the next symbols of the leaves that still share a path: the fewer leaves, the more symbols.
         """
         leaves = np.arange(len(starts))
         branches = np.where(leaves > 0, _UNKNOWN, 0)
