@@ -45,7 +45,8 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, budget: int) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about ``budget`` bytes of ``column``."""
-    return (batch[rows] for batch in batches for rows in portions(byte_lengths(batch[column]), budget))
+    yield from (batch[rows] for batch in batches for rows in portions(byte_lengths(batch[column]), budget))
+    release_memory()
 
 
 def whole_groups(
@@ -66,3 +67,10 @@ def whole_groups(
             last_key = keys[rows][-1]
     if held:
         yield pa.concat_batches(held)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker that idles through later stages counts against its executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.llm.common.batches import byte_lengths, portions
+from loglode.llm.common.batches import byte_lengths, portions, release_memory
 from loglode.llm.common.documents import doc_id, text
 from loglode.llm.common.words import Words
 from loglode.llm.toxicity.lexicon import Lexicon, plain_words
@@ -77,6 +77,7 @@ class ToxicityModel:
 
     def evidence(self, texts: pa.Array) -> Evidence:
         parts = [self._evidence(texts[rows]) for rows in portions(byte_lengths(texts), BATCH_BYTES)]
+        release_memory()
         return Evidence(np.vstack([part.features for part in parts]), pa.concat_arrays([part.hits for part in parts]))
 
     def _evidence(self, texts: pa.Array) -> Evidence:
