@@ -14,6 +14,9 @@ import numpy as np
 
 LONGEST_WORD = 31
 
+# A term that ends with this sign is a stem, and stands for every word that begins with it.
+ANY_ENDING = "-"
+
 
 class NearMatches(NamedTuple):
     """Word number ``word`` is ``edits`` insertions, deletions or substitutions away from term number ``term``."""
@@ -63,7 +66,10 @@ class TermTrie:
             near = edits <= self.edits
             yield np.stack([alive[near], np.full(near.sum(), self.term), edits[near]])
         for letter, child in self.children.items():
-            after = _read_letter(states[: child.most_edits + 1], steps[letter].take(alive))
+            if letter == ANY_ENDING:
+                after = _read_ending(states[: child.most_edits + 1], accepting[alive])
+            else:
+                after = _read_letter(states[: child.most_edits + 1], steps[letter].take(alive))
             if len(going_on := np.flatnonzero(after[-1] != 0)) == len(alive):
                 yield from child._walk(steps, accepting, alive, after)
             elif len(going_on):
@@ -81,6 +87,11 @@ def _transitions(words: np.ndarray, alphabet: list[str]) -> dict[str, np.ndarray
     return dict(zip(alphabet, bits))
 
 
+def _read_ending(states: list[np.ndarray], accepting: np.ndarray) -> list[np.ndarray]:
+    """Whichever prefix of its word an automaton has reached, the rest of the word costs no edit."""
+    return [accepting * (state & (accepting | accepting - 1) != 0) for state in states]
+
+
 def _read_letter(states: list[np.ndarray], fits: np.ndarray) -> list[np.ndarray]:
     after = [states[0] << 1 & fits]
     for state, with_one_less in zip(states[1:], states):

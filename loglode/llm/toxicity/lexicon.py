@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from loglode.llm.common.words import Words, binary_array, flat_bytes, split_words
-from loglode.llm.toxicity.automata import LONGEST_WORD, NearMatches, TermTrie
+from loglode.llm.toxicity.automata import ANY_ENDING, LONGEST_WORD, NearMatches, TermTrie
 
 # Common English insults, which count until labelled documents say otherwise.
 INSULTS = "asshole bastard cretin dumbass halfwit idiot imbecile jackass loser moron scum scumbag stupid".split()
@@ -23,15 +23,29 @@ _IS_WORD_BYTE = _IS_LETTER | np.isin(np.arange(256), list(b"0123456789*"))
 
 
 class Term(NamedTuple):
-    """A lower-case word, how surely it is abuse, and the share of that which remains with each edit to its spelling."""
+    """A lower-case word, how surely it is abuse, and the share of that which remains with each edit to its spelling.
+
+    A stem such as ``idiot-`` covers all its inflections and compounds, and so must be spelled exactly.
+    """
 
     word: str
     weight: float = 0.9
     per_edit: float = 0.85
 
+    @property
+    def is_stem(self) -> bool:
+        return self.word.endswith(ANY_ENDING)
+
     @property
     def allowed_edits(self) -> int:
-        return (len(self.word) >= 5) + (len(self.word) >= 9)
+        return 0 if self.is_stem else (len(self.word) >= 5) + (len(self.word) >= 9)
+
+    @property
+    def lengths(self) -> range:
+        """How many letters a matching word can have."""
+        letters = len(self.word.removesuffix(ANY_ENDING))
+        most = LONGEST_WORD if self.is_stem else min(letters + self.allowed_edits, LONGEST_WORD)
+        return range(letters - self.allowed_edits, most + 1)
 
 
 @dataclass(frozen=True)
@@ -48,13 +62,11 @@ class Lexicon:
         return TermTrie.of([term.word for term in self.terms], [term.allowed_edits for term in self.terms])
 
     def near_matches(self, words: pa.Array) -> NearMatches:
-        """The words that are a term or a misspelling of one."""
-        shortest = min((len(term.word) - term.allowed_edits for term in self.terms), default=1)
-        longest = min(max((len(term.word) + term.allowed_edits for term in self.terms), default=0), LONGEST_WORD)
-        lengths = pc.utf8_length(words).to_numpy()
+        """The words that are a term, a misspelling of one, or a form of a stem."""
+        lengths = sorted({1}.union(*(term.lengths for term in self.terms)))
         is_ordinary = pc.is_in(words, pa.array(self.ordinary, words.type)).to_numpy(zero_copy_only=False)
-        tried = np.flatnonzero((lengths >= shortest) & (lengths <= longest) & ~is_ordinary)
-        found = self._trie.near_matches(words.take(tried).to_numpy(zero_copy_only=False).astype(f"U{longest or 1}"))
+        tried = np.flatnonzero(np.isin(pc.utf8_length(words).to_numpy(), lengths) & ~is_ordinary)
+        found = self._trie.near_matches(words.take(tried).to_numpy(zero_copy_only=False).astype(f"U{lengths[-1]}"))
         return found._replace(word=tried[found.word])
 
     def weigh(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,18 +14,24 @@ from loglode.llm.common.documents import doc_id, text
 from loglode.llm.toxicity.automata import LONGEST_WORD
 from loglode.llm.toxicity.lexicon import Lexicon, Term, plain_words
 from loglode.llm.toxicity.scoring import BATCH_BYTES, ToxicityModel, logistic
+from loglode.llm.toxicity.stems import stem_counts, unexplained_forms
 from loglode.operators.core.batches import as_arrays, as_matrix
 from loglode.operators.core.joins import lookup
 from loglode.operators.core.workspace import Workspace
 
+_SURE_WEIGHT = 0.5
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """At most ``max_examples`` labelled documents, picked by a hash, yield at most ``max_terms`` new terms.
+    """At most ``max_examples`` labelled documents, picked by a hash, yield up to ``max_terms`` words and as many stems.
 
     A word becomes a term if the log likelihood ratio for its leaning toxic is ``least_evidence``, and if on average it
     has ``least_share`` of all such evidence in its toxic documents. That share tells abuse from words that only
     accompany it, such as those of a much-copied toxic document. Up to ``max_ordinary`` look-alikes are excused.
+
+    A stem must pass the same tests, with ``least_forms`` different words in at least two toxic documents. Stems catch
+    the inflections and compounds that the labels don't show, which are most of them in a language with few labels.
     """
 
     max_examples: int = 20_000
@@ -33,6 +39,7 @@ class TrainingSettings:
     max_ordinary: int = 20_000
     least_evidence: float = 4.0
     least_share: float = 0.03
+    least_forms: int = 3
 
 
 def train_toxicity(
@@ -53,7 +60,16 @@ def train_toxicity(
             return prior
         counts = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
         vocabulary = workspace.store(_distinct_words(examples).groupBy("word").agg(*counts))
-        terms = _telling_terms(examples, vocabulary, toxic_share, prior.lexicon, settings)
+        uses = workspace.store(_distinct_words(examples.where("toxic = 1")).drop("toxic"))
+        words = _telling(uses, vocabulary.withColumn("chance", F.lit(toxic_share)), settings)
+        terms = _with_prior(words, prior.lexicon, vocabulary, toxic_share)
+
+        forms = workspace.store(unexplained_forms(uses, [term.word for term in _sure(terms)]))
+        stem_uses = forms.selectExpr("example", "stem AS word").distinct()
+        stems = stem_counts(forms, vocabulary, toxic_share, settings.least_forms).withColumnRenamed("stem", "word")
+        # A stem matches so many words that even a small weight would add up, so a doubtful one is left out.
+        terms += _sure(_telling(stem_uses, stems, settings))
+
         model = replace(prior, lexicon=_with_look_alikes(terms, vocabulary, prior.lexicon, settings))
         return replace(model, coefficients=_calibrated(model, examples))
 
@@ -81,41 +97,49 @@ def _distinct_words(examples: DataFrame) -> DataFrame:
     return examples.mapInArrow(split, "example long, toxic int, word string").where(F.length("word") <= LONGEST_WORD)
 
 
-def _telling_terms(
-    examples: DataFrame, vocabulary: DataFrame, toxic_share: float, prior: Lexicon, settings: TrainingSettings
-) -> list[Term]:
-    """The words that mark toxic documents, and the prior's terms with weights that reflect their use here."""
-    toxic, clean = F.col("toxic"), F.col("clean")
+def _telling(uses: DataFrame, counts: DataFrame, settings: TrainingSettings) -> list[Term]:
+    """The words or stems that mark toxic documents, from their ``uses`` there and their ``counts``."""
+    toxic, clean, chance = F.col("toxic"), F.col("clean"), F.col("chance")
     precision = toxic / (toxic + clean)
-    evidence = toxic * F.log(precision / toxic_share) + F.zeroifnull(clean * F.log((1 - precision) / (1 - toxic_share)))
-    leaning = vocabulary.where((precision > toxic_share) & (evidence >= settings.least_evidence))
-    uses = _distinct_words(examples.where("toxic = 1")).drop("toxic")
+    against = F.zeroifnull(clean * F.log(F.try_divide(1 - precision, 1 - chance)))
+    evidence = toxic * F.log(precision / chance) + against
+    leaning = counts.where((precision > chance) & (evidence >= settings.least_evidence))
     share = evidence / F.sum(evidence).over(Window.partitionBy("example"))
     learned = (
         lookup(uses, leaning, "word")
         .withColumn("share", share)
-        .groupBy("word", "toxic", "clean", evidence.alias("evidence"))
+        .groupBy("word", "toxic", "clean", "chance", evidence.alias("evidence"))
         .agg(F.avg("share").alias("share"))
         .where(F.round("share", 9) >= settings.least_share)
         .orderBy(F.desc("evidence"), "word")
         .limit(settings.max_terms)
     )
-
-    def excess(toxic_uses: float, clean_uses: float) -> float:
-        """The share of a word's documents that are toxic beyond what chance explains."""
-        return max(0.0, (toxic_uses / (toxic_uses + clean_uses) - toxic_share) / (1 - toxic_share))
-
-    terms = {}
+    terms = []
     for row in learned.collect():
         # Among thousands of words, some reach the least evidence by chance; hardly any reach twice as much.
         belief = 1 / (1 + math.exp(2 * settings.least_evidence - row.evidence))
-        terms[row.word] = Term(row.word, belief * excess(row.toxic, row.clean))
+        terms.append(Term(row.word, belief * _excess(row.toxic, row.clean, row.chance)))
+    return terms
+
+
+def _sure(terms: list[Term]) -> list[Term]:
+    return [term for term in terms if term.weight >= _SURE_WEIGHT]
+
+
+def _excess(toxic_uses: float, clean_uses: float, chance: float) -> float:
+    """The share of a term's uses that are toxic beyond what chance explains."""
+    return max(0.0, (toxic_uses / (toxic_uses + clean_uses) - chance) / (1 - chance))
+
+
+def _with_prior(learned: list[Term], prior: Lexicon, vocabulary: DataFrame, toxic_share: float) -> list[Term]:
+    """Add the prior's terms, with weights that reflect their use here."""
+    terms = {term.word: term for term in learned}
     seen = {
         row.word: row for row in vocabulary.where(F.col("word").isin([term.word for term in prior.terms])).collect()
     }
     for term in prior.terms:
         row = seen.get(term.word)
-        weight = excess(row.toxic + term.weight, row.clean + 1 - term.weight) if row else term.weight
+        weight = _excess(row.toxic + term.weight, row.clean + 1 - term.weight, toxic_share) if row else term.weight
         terms[term.word] = term._replace(weight=weight)
     return list(terms.values())
 
@@ -129,8 +153,8 @@ def _with_look_alikes(terms: list[Term], vocabulary: DataFrame, prior: Lexicon,
 
     def resembling(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, term, edits = bare.near_matches(batch["word"])
-            yield batch.take(word[edits > 0]).append_column("term", pa.array(term[edits > 0]))
+            word, term, _ = bare.near_matches(batch["word"])
+            yield batch.take(word).append_column("term", pa.array(term))
 
     words = [term.word for term in terms]
     others = vocabulary.where((F.col("clean") >= F.col("toxic")) & ~F.col("word").isin(words)).select("word", "clean")

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loglode.llm.toxicity.automata import TermTrie
+from loglode.llm.toxicity.lexicon import Lexicon, Term
 from loglode.llm.toxicity.scoring import ToxicityModel, drop_toxic, score_toxicity
 from loglode.llm.toxicity.training import TrainingSettings, train_toxicity
 from tests.llm import brute_force
@@ -52,6 +53,27 @@ def test_the_automata_find_exactly_the_near_terms(terms, words):
     assert sorted(zip(*found)) == [(i, j, edits) for i, j, edits in distances if edits <= list(terms.values())[j]]
 
 
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.from_regex("[abé]{1,5}-?", fullmatch=True), st.integers(0, 2), max_size=8),
+    st.lists(st.text("abcé", min_size=1, max_size=8) | st.just("a" * 31), max_size=20),
+)
+def test_a_stem_is_as_near_as_the_nearest_beginning_of_a_word(terms, words):
+    def distance(word, term):
+        beginnings = [word[:letters] for letters in range(len(word) + 1)] if term.endswith("-") else [word]
+        return min(brute_force.edit_distance(beginning, term.rstrip("-")) for beginning in beginnings)
+
+    found = TermTrie.of(list(terms), list(terms.values())).near_matches(np.array(words, "U31"))
+    distances = [(i, j, distance(word, term)) for i, word in enumerate(words) for j, term in enumerate(terms)]
+    assert sorted(zip(*found)) == [(i, j, edits) for i, j, edits in distances if edits <= list(terms.values())[j]]
+
+
+def test_a_stem_covers_its_forms_but_no_ordinary_word_or_quotation(spark):
+    model = ToxicityModel(Lexicon((Term("idiot-"),), frozenset({"idiotype"})))
+    texts = ["you idiot", "you 1diotically vain man", "your idiotype", "your idiom", 'a sign: "you idiots"']
+    assert [score >= 0.3 for score in scores(spark, texts, model)] == [True, True, False, False, False]
+
+
 def test_misspelled_abuse_scores_high_and_quotation_low(spark):
     found = scores(spark, ABUSIVE + HARMLESS, ToxicityModel())
     assert [score >= 0.3 for score in found] == [True] * len(ABUSIVE) + [False] * len(HARMLESS)
@@ -79,6 +101,28 @@ def test_a_new_language_is_learned_from_labels(spark):
     assert misspelled >= 0.3 > max(harmless)
 
 
+def trained_on(spark, clean, toxic):
+    labels = [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(clean) + len(toxic))]
+    return train_toxicity(documents(spark, enumerate(clean + toxic)), table(spark, labels, LABELS))
+
+
+def test_a_stem_is_learned_from_forms_that_are_each_seen_once(spark):
+    endings = [("face", "ish", "er"), ("head", "ing", "bag"), ("ly", "wit", "dom")]
+    toxic = [f"{sentence(seed)} snarv{' snarv'.join(some)}" for seed, some in enumerate(endings, 100)]
+    model = trained_on(spark, [*map(sentence, range(40)), "snarvator"], toxic)
+    assert [term.word for term in model.lexicon.terms if term.is_stem] == ["snarv-"]
+    unseen, *harmless = scores(spark, ["snarvmonger snarvling", "snarvator snarvator", sentence(200)], model)
+    assert unseen >= 0.3 > max(harmless)
+
+
+def test_a_language_that_has_only_toxic_labels_yields_no_stem(spark):
+    def foreign(seed):
+        return sentence(seed).translate(str.maketrans("tnmksr", "bdfgpz"))
+
+    model = trained_on(spark, list(map(sentence, range(40))), [foreign(100), foreign(101)])
+    assert not any(term.is_stem for term in model.lexicon.terms)
+
+
 def test_odd_rows_get_a_score_and_only_abuse_is_dropped(spark):
     docs = documents(spark, odd_documents("you stupid idiot, you moron, you loser"))
     found = rows_of(score_toxicity(docs), "doc_id", "score")
