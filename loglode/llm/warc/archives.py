@@ -1,6 +1,5 @@
 """Archive files as a source and a sink. Files are streamed, so only one record at a time has to fit in memory."""
 
-import gzip
 import io
 import posixpath
 import re
@@ -16,13 +15,12 @@ from pyspark.sql import functions as F
 
 from loglode.llm.common.batches import small_batches
 from loglode.llm.common.task_files import create_file, new_folder, open_file
+from loglode.llm.warc.gzip_members import GZIP_MAGIC, InflatedMembers, gzip_member
 from loglode.llm.warc.records import RECORD_COLUMNS, Record, as_rows, digest_of, record_id_for, with_main_fields
 from loglode.operators.core.snapshots import materialize
 
 BATCH_BYTES = 4 << 20
 
-_GZIP_MAGIC = b"\x1f\x8b"
-_GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _LONGEST_LINE = 1 << 20
 _CONTENT_LENGTH = re.compile(r"\n(?i:content-length):\s*([0-9]{1,18})\s*$", re.MULTILINE)
 
@@ -79,7 +77,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
 
 def _parse(raw: io.BufferedReader) -> Iterator[tuple[Record, str | None]]:
-    stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
+    stream = io.BufferedReader(InflatedMembers(raw), 1 << 16) if raw.peek(2).startswith(GZIP_MAGIC) else raw
     try:
         while line := stream.readline(_LONGEST_LINE):
             if not line.startswith(b"WARC/"):
@@ -96,7 +94,7 @@ def _parse(raw: io.BufferedReader) -> Iterator[tuple[Record, str | None]]:
                 parts.append(part)
                 missing -= len(part)
             yield Record(header, b"".join(parts)), "truncated" if missing else None
-    except (EOFError, zlib.error, gzip.BadGzipFile):
+    except (EOFError, zlib.error):
         yield Record("", b""), "bad compression"
 
 
@@ -160,4 +158,4 @@ class _ArchiveFile(ExitStack):
 
     def add(self, record: Record) -> None:
         self.summary["n_records"] += 1
-        self.summary["n_bytes"] += self._stream.write(zlib.compress(record.serialized(), self._level, _GZIP_WINDOW))
+        self.summary["n_bytes"] += self._stream.write(gzip_member(record.serialized(), self._level))

@@ -1,14 +1,21 @@
 """All archives and pages here are made up, and some are broken on purpose."""
 
+import base64
 import gzip
+import hashlib
+import io
 import json
+import random
 import zlib
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from loglode.llm.warc.archives import list_archives, read_archives, response_records, write_archives
 from loglode.llm.warc.derivatives import build_derivatives, derive_records
+from loglode.llm.warc.gzip_members import InflatedMembers
 from loglode.llm.warc.payloads import read_page, split_response
 from loglode.llm.warc.records import Fields, Record, digest_holds, digest_of
 from tests.llm.corpora import documents
@@ -100,6 +107,33 @@ def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path):
     assert sorted(holds) == [False, False, True, True]
 
 
+def inflated(packed):
+    return InflatedMembers(io.BytesIO(packed)).read()
+
+
+@given(st.lists(st.binary() | st.sampled_from([bytes(1 << 16), random.Random(0).randbytes(40_000)]), max_size=6))
+def test_members_are_read_end_to_end(contents):
+    for padding in b"", bytes(3), bytes(40_000):
+        assert inflated(b"".join(gzip.compress(content, 1) + padding for content in contents)) == b"".join(contents)
+
+
+def test_a_member_that_breaks_off_or_fails_its_checksum_is_an_error():
+    member = gzip.compress(PAGE)
+    for length in range(1, len(member)):
+        with pytest.raises(EOFError):
+            inflated(member + member[:length])
+    with pytest.raises(zlib.error):
+        inflated(member[:-8] + bytes(4) + member[-4:])
+
+
+@given(st.binary(), st.sampled_from(["md5", "sha1", "sha256", "sha512"]))
+def test_digests_are_spelled_as_the_standard_library_does(data, algorithm):
+    assert digest_of(data) == f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
+    for spell in base64.b32encode, base64.b16encode:
+        labelled = f"{algorithm}:{spell(hashlib.new(algorithm, data).digest()).decode()}"
+        assert digest_holds(labelled, data) and not digest_holds(labelled, data + b"!")
+
+
 @pytest.mark.parametrize(
     "headers, body",
     [
