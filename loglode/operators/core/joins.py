@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -89,7 +89,7 @@ def salt_hot_keys(
         marked = side.select("*", key).join(F.broadcast(hot.df), "_key", "left")
         return marked.select(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.greatest(own, F.lit(1))).alias(own),
+            F.pmod(_row_hash(side), F.greatest(own, F.lit(1))).alias(own),
             F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other),
         )
 
@@ -112,6 +112,13 @@ def fits_broadcast(table: Snapshot) -> bool:
     return table.size <= BROADCAST_BYTES.of(table.df)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark refuses maps and variants, so a column that holds any is hashed as text."""
+    return F.xxhash64(
+        *(F.col(name).cast("string") if "map<" in kind or "variant" in kind else name for name, kind in rows.dtypes)
+    )
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """An equi-join. Spark sorts and hashes nested keys slowly, so it gets their hash and checks the matches."""
     key, *salts = keys

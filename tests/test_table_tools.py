@@ -56,6 +56,14 @@ def test_lookup_by_array_equals_a_plain_join(spark, both_plans, skewed, how):
     assert rows_of(lookup(rows, names, "key", how), *expected.columns) == rows_of(expected)
 
 
+@pytest.mark.parametrize("extra", ["map('id', id)", "struct(array(map(id, 1)))", "parse_json(string(id))"])
+def test_hot_rows_are_split_by_values_that_spark_cannot_hash(spark, skewed, extra):
+    names = spark.range(50).selectExpr("id AS key")
+    salted = salt_hot_keys(skewed.selectExpr("key", f"{extra} AS extra"), names, "key", 20, keep_right_whole=True)
+    assert rows_of(salted.join("left"), "key") == rows_of(skewed, "key")
+    assert salted.left.groupBy(*salted.keys).count().agg(F.max("count")).first()[0] < 50
+
+
 def test_match_equals_a_plain_join(both_plans, skewed):
     other = skewed.toDF("other_id", "key")
     assert rows_of(match(skewed, snapshot(other), "key")) == rows_of(skewed.join(other, "key"))
