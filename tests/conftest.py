@@ -68,6 +68,27 @@ def checkpoints(spark, monkeypatch):
     return tables
 
 
+@pytest.fixture
+def executor_losses(spark, monkeypatch):
+    """A function after which all shuffle outputs and cached blocks are lost whenever a checkpoint's last stage is due.
+
+    It returns a list that gets the number of shuffle outputs lost each time.
+    """
+    frame_class, context = type(spark.range(0)), spark.sparkContext._jsc
+    checkpoint, outputs, lost = frame_class.checkpoint, context.sc().env().mapOutputTracker(), []
+
+    def lose_and_checkpoint(df):
+        first_shuffle = context.sc().newShuffleId()
+        df._jdf.queryExecution().toRdd()
+        lost.append(sum(map(outputs.getNumAvailableOutputs, range(first_shuffle, context.sc().newShuffleId()))))
+        outputs.removeOutputsOnExecutor(context.sc().env().executorId())
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return checkpoint(df)
+
+    return lambda: monkeypatch.setattr(frame_class, "checkpoint", lose_and_checkpoint) or lost
+
+
 @pytest.fixture
 def pairs_measured(monkeypatch):
     """A function that tells how many pairs have met in distance joins since it was last called."""

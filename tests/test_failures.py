@@ -1,4 +1,4 @@
-"""Results don't change when tasks fail halfway and are run again."""
+"""Results don't change when tasks fail halfway and are run again, or when what an executor held is lost."""
 
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -37,3 +37,11 @@ def test_density_clusters_are_unchanged(spark):
     coords = mixed_points()
     model = dbscan(failing_once(points_table(spark, coords)), DbscanSettings(2, 5))
     assert column(model.points, "cluster_id") == brute_force.dbscan(coords, 2, 5)[0]
+
+
+def test_numbers_and_density_clusters_outlive_lost_shuffles(spark, executor_losses):
+    lost, coords = executor_losses(), mixed_points()
+    numbered = number_rows(spark.range(1000, numPartitions=3), [F.desc("id")], "number")
+    model = dbscan(points_table(spark, coords), DbscanSettings(2, 5))
+    assert column(numbered, "number", "id") == list(reversed(range(1000)))
+    assert column(model.points, "cluster_id") == brute_force.dbscan(coords, 2, 5)[0] and any(lost)
