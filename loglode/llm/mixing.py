@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from loglode.llm.common.documents import doc_id, text, whole_row
 from loglode.llm.common.words import WORD_PATTERN
-from loglode.operators.core.joins import lookup, shuffled_lookup
+from loglode.operators.core.joins import lookup
 from loglode.operators.core.ordering import number_rows, total_before
-from loglode.operators.core.snapshots import materialize
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 
 _PRIORITY_STEPS_PER_DOUBLING = 16
 
@@ -43,22 +43,33 @@ def plan_mix(docs: DataFrame, settings: MixSettings, priority: Column | None = N
     """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and ``source``.
 
     Sizes count words between ASCII white space, and ``taken`` is ``copies`` times ``size``. ``priority`` is any
-    expression over ``docs``, by default the size; where it is null or not positive, a document is drawn last.
+    function of a row of ``docs``, by default the size; where it is null or not positive, a document is drawn last.
 
     A null ``source`` is a source of its own. A document without words gets only the copies that its whole source
     gets. Repeated rows are drawn one after the other. The same rows and seed give the same result in any order.
     """
-    planned = _plan(materialize(_measured(docs, settings, priority)), settings)
+    rows = _numbered(_measured(docs, settings, priority))
+    planned = _drawn_in_turn(_ranked(rows, _sources(rows, settings)))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 
 
 def mix_sources(docs: DataFrame, settings: MixSettings, priority: Column | None = None) -> DataFrame:
-    """Every row of ``docs`` as many times as ``plan_mix`` gives it ``copies``."""
-    key = F.struct(doc_id(), F.xxhash64(text(), "source", whole_row().cast("string")).alias("row_hash")).alias("key")
-    planned = _plan(materialize(_measured(docs, settings, priority, key)), settings)
-    chosen = planned.where("copies > 0").select("key", "copies")
-    rows = docs.select(key, whole_row()).dropDuplicates(["key"])
-    return shuffled_lookup(chosen, rows, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Every row of ``docs`` as many times as ``plan_mix`` gives it ``copies``.
+
+    A row compares its own rank with the last one that its source draws, so no text is shuffled while the sources fit
+    a broadcast. Only if a sample ends among repeated rows are those counted off one by one.
+    """
+    rows = _numbered(_measured(docs, settings, priority))
+    sources = _with_last_rank(_sources(rows, settings), rows)
+    ranked = _ranked(_measured(docs, settings, priority, whole_row()), sources)
+    is_tied = F.col("ends_in_tie") & (F.col("rank") == F.col("last_rank"))
+    decided = ranked.where(~is_tied).select("row", _copies(F.col("rank") <= F.col("last_rank")))
+    if sources.stats["ties"]:
+        ahead = _ranked(rows, sources).where("ends_in_tie AND rank < last_rank").groupBy("source_key")
+        tied = lookup(ranked.where(is_tied), ahead.agg(F.sum("size").alias("ahead")), "source_key", "left")
+        tied = _numbered(tied.withColumn("rest", F.col("rest") - F.zeroifnull("ahead")))
+        decided = decided.union(_drawn_in_turn(tied).select("row", "copies"))
+    return decided.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*")
 
 
 def _measured(docs: DataFrame, settings: MixSettings, priority: Column | None, *carried: Column) -> DataFrame:
@@ -70,7 +81,6 @@ def _measured(docs: DataFrame, settings: MixSettings, priority: Column | None, *
         F.regexp_count(text(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
         F.lit(priority).cast("double").alias("priority"),
         ((random_bits + 0.5) / 2.0**52).alias("draw"),
-        F.monotonically_increasing_id().alias("number"),
         *carried,
     )
     doublings = F.log2("size" if priority is None else F.nanvl("priority", F.lit(0.0)))
@@ -80,19 +90,44 @@ def _measured(docs: DataFrame, settings: MixSettings, priority: Column | None, *
     return rows.withColumns({"priority": rounded, "source_key": F.expr("coalesce('0' || source, '1')")})
 
 
-def _plan(rows: DataFrame, settings: MixSettings) -> DataFrame:
-    """Add each row's ``copies``, with its source's ``source_size`` and ``target``."""
+def _numbered(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _sources(rows: DataFrame, settings: MixSettings) -> Snapshot:
+    """Each source's ``target``, as ``whole`` copies of its ``source_size`` and a ``rest`` that is drawn."""
     sources = _with_targets(_weighted_sources(rows, settings), settings)
     whole = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     sources = sources.withColumns({"whole": whole, "rest": F.col("target") - whole * F.col("source_size")})
-    described = lookup(rows, _with_inclusion_scale(sources, rows), "source_key")
+    return snapshot(_with_inclusion_scale(sources, rows))
+
 
+def _ranked(rows: DataFrame, sources: Snapshot) -> DataFrame:
+    """Add the columns of each row's source, and its ``rank``: its random odds by its inclusion odds, then its draw."""
     inclusion = F.least(F.col("scale") * F.col("priority"), F.lit(1.0))
     random_odds = F.col("draw") / (1 - F.col("draw"))
-    ranked = described.withColumn("pareto", F.try_divide(random_odds * (1 - inclusion), inclusion))
-    queued = total_before(ranked, ["source_number"], ["pareto", "draw", "number"], "size", "before")
-    is_drawn = (F.col("size") > 0) & (F.col("before") + F.col("size") / 2 < F.col("rest"))
-    return queued.withColumn("copies", (F.col("whole") + is_drawn.cast("int")).cast("int"))
+    pareto = F.try_divide(random_odds * (1 - inclusion), inclusion).alias("pareto")
+    return lookup(rows, sources, "source_key").withColumn("rank", F.struct(pareto, "draw"))
+
+
+def _drawn_in_turn(ranked: DataFrame) -> DataFrame:
+    """Add the ``copies`` that numbered rows get if each source draws them by rank until it has its ``rest``."""
+    queued = total_before(ranked, ["source_number"], ["rank.pareto", "draw", "number"], "size", "before")
+    return queued.select("*", _copies(F.col("before") + F.col("size") / 2 < F.col("rest")))
+
+
+def _copies(is_drawn: Column) -> Column:
+    return (F.col("whole") + F.when((F.col("size") > 0) & is_drawn, 1).otherwise(0)).cast("int").alias("copies")
+
+
+def _with_last_rank(sources: Snapshot, rows: DataFrame) -> Snapshot:
+    """Add the ``last_rank`` that each source draws, and whether it ``ends_in_tie`` with a row that it leaves."""
+    is_drawn = F.col("copies") > F.col("whole")
+    last, following = F.max(F.when(is_drawn, F.col("rank"))), F.min(F.when(~is_drawn, F.col("rank")))
+    ends = _drawn_in_turn(_ranked(rows.where("size > 0"), sources)).groupBy("source_key")
+    ends = ends.agg(last.alias("last_rank"), (last == following).alias("ends_in_tie"))
+    described = sources.df.join(ends, "source_key", "left").fillna({"ends_in_tie": False})
+    return snapshot(described, ties=F.count_if("ends_in_tie"))
 
 
 def _weighted_sources(rows: DataFrame, settings: MixSettings) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from loglode.llm.mixing import MixSettings, mix_sources, plan_mix
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_documents, prose
-from tests.support import rows_of
+from tests.support import rows_of, rows_shuffled
 
 SOURCED = "doc_id long, text string, source string"
 IN_TURN = MixSettings(weights=(1, 2, 3))
@@ -36,7 +36,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, both_pla
         assert all(row.copies <= 3 and row.copies - targets[name] // (sizes[name] or 1) in (0, 1) for row in rows)
 
 
-def test_the_mix_repeats_rows_as_planned_whatever_their_order(spark):
+def test_the_mix_repeats_rows_as_planned_whatever_their_order(spark, both_plans):
     planned = Counter()
     for row in plan_mix(documents(spark, CORPUS, SOURCED), IN_TURN).collect():
         planned[row.doc_id, row.source] += row.copies
@@ -45,6 +45,15 @@ def test_the_mix_repeats_rows_as_planned_whatever_their_order(spark):
     assert mixed.columns == docs.columns and Counter(rows_of(mixed, "doc_id", "source")) == +planned
 
 
+def test_the_mix_shuffles_no_document(spark):
+    docs = spark.range(500, numPartitions=3).selectExpr(
+        "id AS doc_id", "repeat('word ', id % 40) AS text", "string(id % 4) AS source", "id % 7 AS rank"
+    )
+    mixed = mix_sources(docs, IN_TURN, F.col("rank"))
+    planned = dict(rows_of(plan_mix(docs, IN_TURN, F.col("rank")).where("copies > 0"), "doc_id", "copies"))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned and rows_shuffled(mixed) == 0
+
+
 def test_inclusion_follows_priority_up_to_certainty(spark):
     rows = [(doc_id, "word", "only", [1.0, 3.0, 50.0, None][doc_id % 4]) for doc_id in range(8000)]
     docs = documents(spark, [*rows, (8000, "word", "unwanted", 1.0)], f"{SOURCED}, quality double")
