@@ -1,7 +1,10 @@
-"""Tasks that write files can fail halfway and be run again."""
+"""Tasks that write files can fail halfway and be run again, and what an executor held can be lost."""
+
+import os
 
 import pytest
 
+from loglode.llm import queries
 from loglode.llm.common.task_files import create_file
 from loglode.llm.packing.encoders import Vocabulary
 from loglode.llm.packing.packer import pack_documents, read_sequences
@@ -35,3 +38,19 @@ def test_packed_sequences_are_unchanged(spark, tmp_path):
     for name, source in ("calm", docs), ("troubled", failing_once(docs)):
         pack_documents(source, str(tmp_path / name), Vocabulary.load("byte_bpe_50k.tiktoken"), shard_bytes=10_000)
     assert rows_of(read_sequences(spark, f"{tmp_path}/troubled")) == rows_of(read_sequences(spark, f"{tmp_path}/calm"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_contamination,
+        queries.near_duplicates,
+        queries.repeated_bytes,
+        queries.repeated_passages,
+        queries.source_mix,
+    ],
+)
+def test_results_outlive_lost_shuffles(spark, data_root, executor_losses, query):
+    folder = os.path.join(data_root, "sf0.001")
+    calm, lost = rows_of(query(spark, folder)), executor_losses()
+    assert rows_of(query(spark, folder)) == calm and any(lost)
