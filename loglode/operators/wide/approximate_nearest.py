@@ -4,11 +4,12 @@ A tree halves the sites along one random direction after another, and then halve
 site's path is a sort key, and one sort builds the whole tree (Tao, Yi, Sheng and Kalnis, "Quality and Efficiency in
 High Dimensional Nearest Neighbor Search", 2009). A site is measured only against the few others in its leaves and
 against its neighbors' neighbors (Dong, Charikar and Li, 2011), so a pass's work per site doesn't grow with the table.
+The number of passes does: it is set by comparing the answers for some test sites with their exact nearest distances.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import count
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,18 @@ from pyspark.sql import functions as F
 from loglode.functions.geometry import squared_distances
 from loglode.functions.metrics import euclidean
 from loglode.operators.clustering.kmeans import SEED, Moments
-from loglode.operators.core.batches import as_matrix
-from loglode.operators.core.joins import lookup, match
+from loglode.operators.core.batches import as_matrix, meet_groups, reduce_batches, row_chunks
 from loglode.operators.core.ordering import number_rows
 from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.spatial.nearest import with_nearest
 from loglode.operators.spatial.sites import Sites
 
 _PAIR = ("site_id", "near_site_id")
+_MEASURED = "site_id long, near_site_id long, distance double"
+_BLOCK_SITES = 8192
+
+# So many test sites measure a recall of 98% with a standard error of 0.3%, however large the table is.
+_TEST_SITES = 2000
 
 
 @dataclass(frozen=True)
@@ -37,23 +42,75 @@ class Forest:
     neighbors: int = 6
 
 
+class _RecallTest(NamedTuple):
+    """The ``ids`` of some random sites, or of all in a small table, and the exact distance to each one's ``nearest``.
+
+    The search never sees these distances, so it does as well on the test sites as on the others.
+    """
+
+    ids: list[int]
+    nearest: np.ndarray
+
+    @classmethod
+    def of(cls, sites: Sites, seed: int) -> Self:
+        places = sites.df.select("site_id", "coords")
+        tests = places.orderBy(F.xxhash64("site_id", F.lit(seed)), "site_id").limit(_TEST_SITES).toArrow()
+        nearest = reduce_batches(places, lambda batch: _nearest_others(tests, batch)["distance"].to_numpy(), np.minimum)
+        return cls(tests["site_id"].to_pylist(), nearest)
+
+    def share_within(self, ratio: float, graph: Snapshot) -> float:
+        """The share of the test sites that have a neighbor within ``ratio`` times their nearest distance."""
+        tested = graph.df.where(f"place = 1 AND site_id IN ({', '.join(map(str, self.ids))})")
+        found = dict(tested.select("site_id", "distance").collect())
+        return np.mean([found.get(site_id, np.inf) for site_id in self.ids] <= ratio * (1 + 1e-12) * self.nearest)
+
+
 def approximate_nearest(
     points: DataFrame, ratio: float = 1.1, recall: float = 0.98, seed: int = SEED, forest: Forest = Forest()
 ) -> DataFrame:
     """Add a near other point's ``neighbor_id`` and the true ``distance`` to it; an equal point always wins.
 
-    Passes go on until one leaves a ``recall`` share of all sites without a neighbor ``ratio`` times nearer than before.
+    Passes go on until a ``recall`` share of the test sites has a neighbor within ``ratio`` times the exact nearest
+    distance. If that takes as many candidates per site as there are sites, all pairs are measured instead.
     """
     sites = Sites.of(points)
-    moments, random, graph = Moments.of(sites), np.random.default_rng(seed), None
-    for passes in count(1):
-        found = _leaf_neighbors(sites, moments, forest, random).withColumn("is_old", F.lit(False))
-        if graph:
-            old = graph.df.select(*_PAIR, "distance", F.lit(True))
-            found = found.union(old).union(_through_neighbors(graph, sites).withColumn("is_old", F.lit(False)))
-        graph = _nearest_few(found, forest.neighbors, ratio)
-        if sites.rows <= forest.leaf_sites or (passes > 1 and graph.stats["improved"] <= (1 - recall) * sites.rows):
-            return with_nearest(points, sites, graph.df)
+    if sites.rows > forest.leaf_sites:
+        moments, test, random, graph = Moments.of(sites), _RecallTest.of(sites, seed), np.random.default_rng(seed), None
+        for _ in range(math.ceil(sites.rows / (forest.trees * forest.leaf_sites))):
+            found = _leaf_neighbors(sites, moments, forest, random)
+            if graph:
+                found = found.union(graph.df.select(*_PAIR, "distance")).union(_through_neighbors(graph, sites))
+            graph = _nearest_few(found, forest.neighbors)
+            if test.share_within(ratio, graph) >= recall:
+                return with_nearest(points, sites, graph.df)
+    return with_nearest(points, sites, _nearest_few(_block_neighbors(sites), 1).df)
+
+
+def _nearest_others(some: pa.Table, others: pa.Table | pa.RecordBatch) -> pa.Table:
+    """Each site's exact nearest among ``others``, at an infinite distance if they hold only the site itself."""
+    ids, coords = some["site_id"].to_numpy(), as_matrix(some["coords"])
+    other_ids, other_coords = others["site_id"].to_numpy(), as_matrix(others["coords"])
+    near_ids, distances = ids.copy(), np.full(len(ids), np.inf)
+    for chunk in row_chunks(len(ids), len(other_ids)):
+        squared, error = squared_distances(coords[chunk], other_coords)
+        is_other = ids[chunk, None] != other_ids
+        least = squared.min(axis=1, keepdims=True, where=is_other, initial=np.inf)
+        # Those that the matrix product can't tell from the nearest are measured again directly.
+        for row, is_rival in enumerate(is_other & ~(squared > least + 2 * error), chunk.start):
+            if len(rivals := np.flatnonzero(is_rival)):
+                exact = np.linalg.norm(other_coords[rivals] - coords[row], axis=1)
+                near_ids[row], distances[row] = other_ids[rivals[exact == exact.min()]].min(), exact.min()
+    return pa.table([ids, near_ids, distances], [*_PAIR, "distance"])
+
+
+def _block_neighbors(sites: Sites) -> DataFrame:
+    """Each site's exact nearest other in each block of the table."""
+    blocks = math.ceil(sites.rows / _BLOCK_SITES) or 1
+    own, every = f"int(pmod(xxhash64(site_id), {blocks}))", f"explode(sequence(0, {blocks - 1}))"
+    some = sites.df.selectExpr("site_id", "coords", f"{own} AS block", f"{every} AS near_block")
+    others = sites.df.selectExpr("site_id", "coords", f"{every} AS block", f"{own} AS near_block")
+    tasks = sites.derive(some, copies=blocks).tasks
+    return meet_groups(some, others, ["block", "near_block"], tasks, _nearest_others, _MEASURED)
 
 
 def _leaf_neighbors(sites: Sites, moments: Moments, forest: Forest, random: np.random.Generator) -> DataFrame:
@@ -68,13 +125,13 @@ def _leaf_neighbors(sites: Sites, moments: Moments, forest: Forest, random: np.r
         return pa.table([ids.repeat(nearest.shape[1]), ids[nearest.ravel()], distances.ravel()], [*_PAIR, "distance"])
 
     leaves = math.ceil(sites.rows / forest.leaf_sites)
-    directions = random.normal(size=(forest.trees if leaves > 1 else 1, sites.dims, leaves.bit_length() + 1))
+    directions = random.normal(size=(forest.trees, sites.dims, leaves.bit_length() + 1))
     paths = sites.spread("site_id").select("site_id", F.posexplode(_paths(directions, moments)).alias("tree", "path"))
     placed = number_rows(paths, ["tree", "path", "site_id"], "number")
-    leaf = F.expr(f"cast(number AS decimal(19)) * {leaves} div {sites.rows or 1}")
-    members = lookup(placed.select("site_id", leaf.alias("leaf")), sites.select("site_id", "coords"), "site_id")
+    leaf = F.expr(f"cast(number AS decimal(19)) * {leaves} div {sites.rows}")
+    members = _with_coords(placed.select("site_id", leaf.alias("leaf")), sites)
     by_leaf = members.repartition(sites.tasks, "leaf").groupBy("leaf")
-    return by_leaf.applyInArrow(measure, "site_id long, near_site_id long, distance double")
+    return by_leaf.applyInArrow(measure, _MEASURED)
 
 
 def _paths(directions: np.ndarray, moments: Moments) -> Column:
@@ -95,25 +152,25 @@ def _paths(directions: np.ndarray, moments: Moments) -> Column:
 
 def _through_neighbors(graph: Snapshot, sites: Sites) -> DataFrame:
     """Each site with its neighbors' neighbors."""
-    onward = graph.select(F.col("site_id").alias("via"), "near_site_id")
-    pairs = match(graph.df.selectExpr("site_id", "near_site_id AS via"), onward, "via").where("site_id != near_site_id")
-    pairs = pairs.select(*_PAIR).repartition(sites.tasks, "site_id").distinct()
-    for end in "", "near_":
-        pairs = lookup(
-            pairs, sites.select(*(F.col(name).alias(end + name) for name in ("site_id", "coords"))), f"{end}site_id"
-        )
+    inward = _with_coords(graph.df.selectExpr("site_id", "near_site_id AS via"), sites)
+    onward = _with_coords(graph.df.selectExpr("site_id AS via", "near_site_id"), sites, "near_")
+    pairs = inward.join(onward.hint("merge"), "via").where("site_id != near_site_id")
     return pairs.select(*_PAIR, euclidean(sites.dims).distance(F.col("coords"), F.col("near_coords")))
 
 
-def _nearest_few(found: DataFrame, neighbors: int, ratio: float) -> Snapshot:
-    """Each site's nearest candidates. The statistic ``improved`` counts the sites whose old ones were much farther."""
+def _with_coords(rows: DataFrame, sites: Sites, end: str = "") -> DataFrame:
+    """Add the ``coords`` of the site at one ``end``. Broadcasts of them would pile up from pass to pass."""
+    places = sites.df.selectExpr(f"site_id AS {end}site_id", f"coords AS {end}coords")
+    return rows.join(places.hint("merge"), f"{end}site_id")
+
+
+def _nearest_few(found: DataFrame, neighbors: int) -> Snapshot:
+    """Each site's nearest candidates, with their ``place`` from 1 on."""
     outward = Window.partitionBy("site_id").orderBy("distance", "near_site_id")
-    before = F.min(F.when(F.col("is_old"), F.col("distance"))).over(Window.partitionBy("site_id"))
     ranked = (
         found.repartition("site_id")
         .groupBy(*_PAIR)
-        .agg(F.min("distance").alias("distance"), F.bool_or("is_old").alias("is_old"))
-        .withColumns({"place": F.row_number().over(outward), "before": before})
+        .agg(F.min("distance").alias("distance"))
+        .withColumn("place", F.row_number().over(outward))
     )
-    improved = F.count_if((F.col("place") == 1) & (F.col("before") > ratio * F.col("distance")))
-    return snapshot(ranked.where(F.col("place") <= neighbors), improved=improved)
+    return snapshot(ranked.where(F.col("place") <= neighbors))

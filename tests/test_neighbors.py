@@ -163,6 +163,30 @@ def test_approximate_neighbors_need_few_candidates_per_site(spark, checkpoints,
     coords, forest = np.random.default_rng(0).normal(size=(size, 16)), Forest(leaf_sites=64)
     found = column(approximate_nearest(points_table(spark, coords), forest=forest), "distance")
     nearest = np.sort(brute_force.distances(coords[:300], coords), axis=1)[:, 1]
-    passes = sum("before" in step.columns for step in checkpoints)
+    passes = sum("place" in step.columns for step in checkpoints)
     assert np.mean(found[:300] <= 1.1 * nearest) >= 0.94
-    assert passes * (forest.trees * forest.leaf_sites + forest.neighbors**2) < 1500
+    assert 0 < passes * (forest.trees * forest.leaf_sites + forest.neighbors**2) < 1500
+
+
+def nearest_distances(coords):
+    return np.array([np.partition(np.linalg.norm(coords - place, axis=1), 1)[1] for place in coords])
+
+
+def test_approximate_neighbors_reach_the_recall_where_each_pass_gains_little(spark):
+    coords = np.random.default_rng(0).normal(size=(2000, 64))
+    found = approximate_nearest(points_table(spark, coords), recall=0.8, forest=Forest(leaf_sites=10, neighbors=3))
+    assert 0.8 <= np.mean(column(found, "distance") <= 1.1 * nearest_distances(coords)) < 1
+
+
+def test_approximate_neighbors_are_exact_where_no_tree_splits_the_sites(spark, monkeypatch):
+    monkeypatch.setattr("loglode.operators.wide.approximate_nearest._BLOCK_SITES", 100)
+    # Beside one far outlier, all other sites have the same path in every tree.
+    coords = np.vstack([np.random.default_rng(0).normal(size=(399, 8)), np.full((1, 8), 1e15)])
+    found = approximate_nearest(points_table(spark, coords), forest=Forest(leaf_sites=50))
+    assert column(found, "distance") == pytest.approx(nearest_distances(coords))
+
+
+@pytest.mark.parametrize("size, expected", [(0, []), (1, [(0, None, None)]), (2, [(0, 1, 5.0), (1, 0, 5.0)])])
+def test_approximate_neighbors_of_hardly_any_points(spark, size, expected):
+    points = points_table(spark, np.array([[0.0, 0.0], [3.0, 4.0]])).where(F.col("point_id") < size)
+    assert rows_of(approximate_nearest(points), "point_id", "neighbor_id", "distance") == expected
