@@ -5,8 +5,8 @@ Embedding as Implicit Matrix Factorization", 2014), so one pass over the sentenc
 contexts' vectors, each term's vector is then a logistic regression of its own. The counts are symmetric, so the two
 sides swap roles from turn to turn, as in alternating least squares.
 
-Vectors stay in tables. A block of terms is sent only the vectors of its own contexts, and a fixed number of negative
-samples. No vector depends on how the terms fall into blocks or on the size of the cluster.
+Vectors stay in tables. A block of terms is sent only the vectors of its own contexts, and the negative samples,
+which are drawn anew in each turn. No vector depends on how the terms fall into blocks or on the size of the cluster.
 """
 
 import math
@@ -25,7 +25,6 @@ from loglode.operators.core.joins import lookup
 from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 
 _PAIRS_PER_BLOCK = 100_000
-_NOISE_TERMS = 256
 _NOISE_POWER = 0.75
 
 # The first contexts are random vectors of about this length, and each fit starts from this share of its term's.
@@ -39,6 +38,7 @@ class Word2VecSettings:
 
     Each context is set against as many ``negatives``. The sides are fitted in ``turns`` turns of ``steps`` steps, with
     the weight ``decay``. A term with more than ``contexts_per_fit`` contexts is fitted in parts, which are averaged.
+    In each turn, the negatives are spread over ``noise_terms`` terms that are newly drawn from the whole vocabulary.
     """
 
     size: int = 100
@@ -50,6 +50,7 @@ class Word2VecSettings:
     decay: float = 0.03
     contexts_per_fit: int = 65_536
     seed: int = 42
+    noise_terms: int = 256
 
 
 class _Noise(NamedTuple):
@@ -89,9 +90,8 @@ def learn_vectors(sentences: DataFrame, vocabulary: Snapshot, settings: Word2Vec
     vectors = vocabulary.df.selectExpr("term", f"{random_vector} AS vector")
     if vocabulary.rows:
         fits = _Fits.of(snapshot(count_pairs(sentences, vocabulary, settings.window)), random_vector, settings)
-        noise_shares = _noise_shares(vocabulary.df, settings.seed)
-        for _ in range(settings.turns):
-            vectors = _fit_side(fits, vectors, noise_shares, settings)
+        for turn in range(settings.turns):
+            vectors = _fit_side(fits, vectors, _noise_shares(vocabulary.df, settings, turn), settings)
     return vectors.selectExpr("term", "cast(vector AS array<double>)")
 
 
@@ -117,15 +117,16 @@ def count_pairs(sentences: DataFrame, vocabulary: Snapshot, window: int) -> Data
     return weighted.groupBy("term", "context").agg(F.sum("weight").alias("weight"))
 
 
-def _noise_shares(vocabulary: DataFrame, seed: int) -> dict[str, float]:
-    """A priority sample of terms that stands for their smoothed frequencies (Duffield, Lund and Thorup, 2007)."""
+def _noise_shares(vocabulary: DataFrame, settings: Word2VecSettings, turn: int) -> dict[str, float]:
+    """A turn's priority sample of terms, which stands for the smoothed frequencies (Duffield, Lund and Thorup, 2007)."""
     mass = F.pow("n", _NOISE_POWER)
-    luck = (F.shiftrightunsigned(F.xxhash64("term", F.lit(seed)), 11) + 1) / float(1 << 53)
+    luck = (F.shiftrightunsigned(F.xxhash64("term", F.lit(settings.seed), F.lit(turn)), 11) + 1) / float(1 << 53)
     ranked = vocabulary.select("term", mass.alias("mass"), (mass / luck).alias("priority")).orderBy(F.desc("priority"))
-    top = ranked.take(_NOISE_TERMS + 1)
-    bar = top[-1].priority if len(top) > _NOISE_TERMS else 0.0
-    masses = {row.term: max(row.mass, bar) for row in top[:_NOISE_TERMS]}
-    return {term: own / sum(masses.values()) for term, own in masses.items()}
+    top = ranked.take(settings.noise_terms + 1)
+    bar = top[-1].priority if len(top) > settings.noise_terms else 0.0
+    masses = {row.term: max(row.mass, bar) for row in top[: settings.noise_terms]}
+    total = sum(masses.values())
+    return {term: own / total for term, own in masses.items()}
 
 
 def _fit_side(

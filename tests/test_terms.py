@@ -7,7 +7,7 @@ import pytest
 
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
 from loglode.operators.core.snapshots import snapshot
-from loglode.operators.logs import terms, topic_inference
+from loglode.operators.logs import skip_gram, terms, topic_inference
 from loglode.operators.logs.kinds import frequent_kinds
 from loglode.operators.logs.labels import name_clusters, sample_clusters
 from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
@@ -112,6 +112,25 @@ def test_no_size_limit_changes_a_word_vector(spark, two_themes):
         assert np.allclose(learned_vectors(two_themes, turns=2), usual, atol=1e-5)
 
 
+def negatives_by_turn(spark, monkeypatch, **choices):
+    """The terms that serve as negatives in each turn, out of 400 equally frequent ones."""
+    drawn, fit_side, words = [], skip_gram._fit_side, [f"w{i}" for i in range(400)]
+    monkeypatch.setattr(skip_gram, "_fit_side", lambda *args: drawn.append(frozenset(args[2])) or fit_side(*args))
+    vocabulary = snapshot(table(spark, [(word, 1) for word in words], "term string, n long"))
+    sentences = documents(spark, [" ".join(words)]).select("terms")
+    assert skip_gram.learn_vectors(sentences, vocabulary, Word2VecSettings(size=8, **choices)).count() == 400
+    return drawn
+
+
+def test_each_turn_draws_its_own_negatives(spark, monkeypatch):
+    first, second = negatives_by_turn(spark, monkeypatch, turns=2)
+    assert len(first) == len(second) == 256 and len(first | second) > 320
+
+
+def test_the_whole_vocabulary_can_serve_as_negatives(spark, monkeypatch):
+    assert list(map(len, negatives_by_turn(spark, monkeypatch, turns=1, noise_terms=400))) == [400]
+
+
 def test_the_best_topic_uses_raw_weights_and_the_smallest_id_on_ties(spark, both_plans):
     rows = [(7, "a", 2.0), (9, "a", 2.0), (9, "b", 0.5), (4, "z", 90.0)]
     rows += [(1, "a", np.nan), (1, "b", -1.0), (2, "a", np.inf)]
