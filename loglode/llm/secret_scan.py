@@ -32,12 +32,16 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """In a run of ``characters``, every ``window`` with ``least_bits`` per character is part of a secret."""
+    """In a run of ``characters``, every ``window`` with ``least_bits`` per character is part of a secret.
+
+    The run must also hold a match of the pattern ``required``.
+    """
 
     kind: str
     characters: str
     window: int
     least_bits: float
+    required: str = ""
 
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -48,9 +52,12 @@ SHAPES = (
 )
 
 # Each bar lies a little below what a random window of that alphabet reaches, and above words and numbers.
+# Names in camel case reach the bar of base62 too, but seldom have a digit.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0),
     CharacterClass("entropy_base32", "A-Z2-7", 20, 3.6),
+    CharacterClass("entropy_base36", "a-z0-9", 20, 3.4),
+    CharacterClass("entropy_base62", "A-Za-z0-9", 20, 3.7, required="[0-9]"),
     CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", 20, 3.9),
 )
 
@@ -101,9 +108,9 @@ class SecretScanner:
     def _random_stretches(self, candidate: str, offset: int) -> Iterator[Finding]:
         """A candidate's stretches of high entropy. A later class reports only those that add to the earlier ones."""
         covered = np.zeros(len(candidate), bool)
-        for kind, characters, window, least_bits in self.classes:
+        for kind, characters, window, least_bits, required in self.classes:
             runs = re.finditer(f"[{characters}]{{{window},}}", candidate)
-            for run in (run for run in runs if not self.allow_list.allows(run[0])):
+            for run in (run for run in runs if re.search(required, run[0]) and not self.allow_list.allows(run[0])):
                 for start, end in random_spans(run[0], window, least_bits):
                     if not (stretch := covered[run.start() + start : run.start() + end]).all():
                         stretch.fill(True)

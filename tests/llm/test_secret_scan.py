@@ -1,6 +1,8 @@
 """All credentials here are made up for the tests."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import pyarrow as pa
@@ -39,12 +41,27 @@ def test_known_shapes_equal_their_definition(text):
         (RANDOM, "entropy_base64"),
         ("9F3A7C01E5B2D8467A0C93FE", "entropy_hex"),
         ("JBSWY3DPEHPK2QXT7MZA5NRV", "entropy_base32"),
+        ("k3x9k7qz3m1xw8q5z2mv", "entropy_base36"),
+        ("K3x9K7qZ3m1xW8q5Z2tv", "entropy_base62"),
     ],
 )
 def test_entropy_finds_what_no_shape_covers(secret, kind):
     assert scan(f"😀 use {secret}, please") == [(kind, 6, 6 + len(secret))]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters], ids=["lower case", "mixed case"])
+@pytest.mark.parametrize("length, least_share", [(20, 0.95), (32, 0.99)])
+def test_nearly_all_random_keys_of_letters_and_digits_are_found(letters, length, least_share):
+    draw = random.Random(0)
+    keys = ["".join(draw.choices(letters + string.digits, k=length)) for _ in range(2000)]
+    assert sum(map(bool, SecretScanner().scan(pa.array(keys)))) >= least_share * len(keys)
+
+
+@pytest.mark.parametrize("name", ["GBTClassificationModel", "PandasOnSparkBoxPlot", "internationalization2024"])
+def test_long_names_are_not_taken_for_keys(name):
+    assert not scan(name)
+
+
 def test_only_the_random_part_of_a_long_candidate_is_reported():
     ((_, start, end),) = scan(f"{'z' * 200}{RANDOM}{'z' * 200}")
     assert 190 < start <= 200 and 232 <= end < 242
