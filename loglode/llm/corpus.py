@@ -22,8 +22,9 @@ _SMALLEST_SPLIT = 4 << 20
 class Corpus:
     """The tables in ``folder``, each a file or folder named ``<table>.parquet``.
 
-    They are ``documents`` (``doc_id``, ``text``, ``source``), ``benchmark`` (``item_id``, ``text``), ``labels``
-    (``doc_id``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``).
+    They are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``benchmark`` (``item_id``, ``text``),
+    ``labels`` (``doc_id``, ``toxic``), ``embeddings`` (``vec_id``, ``embedding``) and ``conversations`` (``conv_id``,
+    ``turn``, ``role``, ``text``).
     """
 
     spark: SparkSession

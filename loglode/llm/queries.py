@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.llm.contamination.decontaminate import contamination
+from loglode.llm.conversations.prefix_trie import prefix_trie
+from loglode.llm.conversations.prefixes import Graft
 from loglode.llm.corpus import MIX, TOXICITY_THRESHOLD, Corpus, is_held_out, packed_for_training
 from loglode.llm.mixing import plan_mix
+from loglode.llm.phrases.collocations import mine_collocations
 from loglode.llm.repeats.byte_dedup import remove_repeated_bytes
 from loglode.llm.repeats.word_dedup import remove_repeated_words
 from loglode.llm.secret_scan import SHAPES, scan_secrets
 from loglode.llm.similarity.jaccard_join import near_duplicate_classes
+from loglode.llm.similarity.simhash import simhash_components
 from loglode.llm.similarity.top_k import exact_top_k, is_usable
 from loglode.llm.toxicity.scoring import score_toxicity
 from loglode.llm.toxicity.training import train_toxicity
@@ -142,3 +146,48 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(corpus.documents(), train_toxicity(corpus.documents(), corpus.training_labels()))
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, with the counts behind their scores."""
+    mined = mine_collocations(Corpus(spark, data_dir).documents())
+    return mined.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+frequent AS MATERIALIZED (
+    SELECT lang, words[start : start + width - 1] AS part, count(*) AS a
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start FROM pieces, range(1, 5) widths(width))
+    GROUP BY ALL HAVING a >= 30),
+holders AS (
+    SELECT lang, part[first : last] AS part, max(a) AS longer
+    FROM frequent, range(1, 5) firsts(first), range(1, 5) lasts(last)
+    WHERE first < last AND last <= len(part) AND last - first + 1 < len(part) GROUP BY 1, 2),
+cuts AS (
+    SELECT whole.lang, array_to_string(whole.part, ' ') AS phrase, whole.a, head.a AS l, rest.a AS r,
+           (2000000 * whole.a::HUGEINT // (head.a + rest.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(part))) AS k FROM frequent LEFT JOIN holders USING (lang, part)
+          WHERE 100 * coalesce(longer, 0) < 80 * a) whole
+    JOIN frequent head ON head.lang = whole.lang AND head.part = whole.part[: k]
+    JOIN frequent rest ON rest.lang = whole.lang AND rest.part = whole.part[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM cuts JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang) QUALIFY rank <= 2000
+"""
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over three-word shingles, and its group when fingerprints link within three bits."""
+    components = simhash_components(Corpus(spark, data_dir).documents())
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of the conversations, once each opens with up to five turns of the first of its hundred."""
+    graft = Graft(base=F.expr("conv_id - conv_id % 100"), head=F.expr("crc32(string(conv_id)) % 6"))
+    return prefix_trie(Corpus(spark, data_dir).read("conversations"), graft).drop("turn_ref")

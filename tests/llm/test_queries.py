@@ -13,6 +13,8 @@ from loglode.llm import queries
 from loglode.llm.corpus import VOCABULARY_FILE
 from loglode.llm.packing.encoders import Vocabulary
 from tests.llm import brute_force
+from tests.llm.test_prefix_trie import plain_trie
+from tests.llm.test_simhash import plain_components
 from tests.support import assert_same_rows
 
 
@@ -36,8 +38,9 @@ def sha256(data):
         (queries.benchmark_contamination, queries.BENCHMARK_CONTAMINATION_SQL),
         (queries.best_inner_products, queries.BEST_INNER_PRODUCTS_SQL),
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+        (queries.collocations, queries.COLLOCATIONS_SQL),
     ],
-    ids=["contamination", "inner products", "passages"],
+    ids=["contamination", "inner products", "passages", "collocations"],
 )
 def test_query_equals_its_sql(spark, data_dir, query, sql):
     with duckdb.connect() as database:
@@ -98,3 +101,14 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     judged = scored[scored.held_out].merge(pq.read_table(f"{folder}/labels.parquet").to_pandas())
     caught = (judged.predicted & judged.toxic).sum()
     assert caught >= 0.9 * judged.toxic.sum() and caught >= 0.95 * judged.predicted.sum()
+
+
+def test_simhash_groups(spark, small_dir, rows):
+    expected = [(doc_id, f"{bits % 2**64:016x}", component) for doc_id, bits, component in plain_components(rows)]
+    assert_same_rows(queries.simhash_groups(spark, small_dir).collect(), expected)
+
+
+def test_conversation_trie(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    turns = pq.read_table(f"{folder}/conversations.parquet", columns=["conv_id", "turn", "role", "text"]).to_pydict()
+    assert_same_rows(queries.conversation_trie(spark, folder).collect(), list(plain_trie(zip(*turns.values()), 100)))
