@@ -32,6 +32,11 @@ def as_arrays(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def index_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    return np.repeat(starts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+
+
 def row_chunks(rows: int, values_per_row: int, least_rows: int = 128) -> Iterator[slice]:
     """Slices of ``rows`` whose intermediate results fit the processor's cache, but of at least ``least_rows``."""
     step = max(least_rows, _CACHE_VALUES // max(1, values_per_row))

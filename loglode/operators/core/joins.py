@@ -1,12 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.session import BROADCAST_BYTES, KEY_SLICE_ROWS, PAIR_SLICE_ROWS
 
 _SALTS = ("_left_slice", "_right_slice")
@@ -15,6 +16,10 @@ _SAMPLED_PER_SLICE = 100
 # The list of salted keys is broadcast. A key that this many others outweigh can't unbalance a join.
 _SALTED_KEYS = 200_000
 
+# A Bloom filter is broadcast too. It never has more words than this, and with more keys just lets more rows through.
+_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
+
 
 class Salted(NamedTuple):
     """Two tables, and the ``keys`` on which they now meet."""
@@ -43,6 +48,25 @@ def shuffled_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inne
     return salt_hot_keys(rows, table, on, KEY_SLICE_ROWS.of(rows), keep_right_whole=True).join(how)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: str = "inner") -> DataFrame:
+    """A ``lookup`` for wide rows of which few have a match. However large the table, the others aren't shuffled."""
+    measured = table if isinstance(table, Snapshot) else snapshot(table)
+    if fits_broadcast(measured):
+        return lookup(rows, measured, on, how)
+    sieved = _sieved(rows, measured, on)
+    joined = shuffled_lookup(sieved.where("_may_match").drop("_may_match"), measured.df, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sieved.where("NOT _may_match").drop("_may_match"), allowMissingColumns=True)
+
+
+def may_match(rows: DataFrame, keys: Snapshot, on: str) -> DataFrame:
+    """The rows whose key is among the ``keys``, and perhaps a few others. No row is shuffled."""
+    if fits_broadcast(keys):
+        return lookup(rows, keys.select(on), on, "left_semi")
+    return _sieved(rows, keys, on).where("_may_match").drop("_may_match")
+
+
 def extend(table: Snapshot, values: DataFrame, on: str) -> Snapshot:
     """Add a few numbers to each row of a table by its unique key; they are null where ``values`` has no row.
 
@@ -74,7 +98,7 @@ def salt_hot_keys(
     Hot keys are found in a sample and stored, and a row's slice is a hash of its values. So the sample affects
     only the balance, and a task that is run again makes the same choices.
     """
-    key = F.xxhash64(F.col(on).cast(left.select(on).union(right.select(on)).schema[0].dataType)).alias("_key")
+    key = _key_hash(left, right, on).alias("_key")
     share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
     sample = left.select(key, F.lit(0).alias("side")).sample(share, seed=1)
     if not keep_right_whole:
@@ -112,6 +136,25 @@ def fits_broadcast(table: Snapshot) -> bool:
     return table.size <= BROADCAST_BYTES.of(table.df)
 
 
+def _sieved(rows: DataFrame, keys: Snapshot, on: str) -> DataFrame:
+    """Add ``_may_match`` from a Bloom filter of the keys: a table of words, in one of which each key sets four bits."""
+    hashed = _key_hash(rows, keys.df, on)
+    word = F.pmod(F.shiftright(hashed, 24), min(keys.rows // _KEYS_PER_WORD + 1, _FILTER_WORDS)).alias("_word")
+    bits = reduce(
+        lambda mask, shift: mask.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), shift.cast("int"))),
+        (F.shiftright(hashed, skipped).bitwiseAND(63) for skipped in range(0, 24, 6)),
+        F.expr("0L"),
+    )
+    words = materialize(keys.df.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    return marked.withColumn("_may_match", F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
+def _key_hash(left: DataFrame, right: DataFrame, on: str) -> Column:
+    """A hash of the key that is the same on both sides, even if their types differ."""
+    return F.xxhash64(F.col(on).cast(left.select(on).union(right.select(on)).schema[0].dataType))
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A hash of all columns. Spark refuses maps and variants, so a column that holds any is hashed as text."""
     return F.xxhash64(

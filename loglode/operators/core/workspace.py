@@ -1,6 +1,5 @@
 """Compressed intermediate tables, for jobs whose steps are too large to keep as checkpoints."""
 
-import itertools
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +19,33 @@ class Workspace:
     def __init__(self, spark: SparkSession, name: str) -> None:
         self._spark = spark
         self._folder = scratch_path(spark, name)
-        self._numbers = itertools.count()
+        self._paths: list[str] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        system, location = resolve(self._spark, self._folder)
-        system.delete(location, True)
+        self._delete(self._folder)
 
     def store(self, df: DataFrame) -> DataFrame:
         """Compute a table once, and free the shuffle files that went into it."""
-        return write_table(df, f"{self._folder}/{next(self._numbers)}")
+        return write_table(df, self.new_path())
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store a table, and then free all that the workspace held before."""
+        stored = self.store(df)
+        for path in self._paths[:-1]:
+            self._delete(path)
+        return stored
+
+    def new_path(self) -> str:
+        """An unused path inside the workspace."""
+        self._paths.append(f"{self._folder}/{len(self._paths)}")
+        return self._paths[-1]
+
+    def _delete(self, own_path: str) -> None:
+        system, location = resolve(self._spark, own_path)
+        system.delete(location, True)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from loglode.functions.arrays import is_finite_vector, run_lengths
 from loglode.operators.core.batches import reduce_batches
-from loglode.operators.core.joins import fill_missing_keys, keep_keys, lookup, match, salt_hot_keys
+from loglode.operators.core.joins import fill_missing_keys, keep_keys, lookup, match, salt_hot_keys, sparse_lookup
 from loglode.operators.core.ordering import max_before, number_rows, total_before
 from loglode.operators.core.snapshots import snapshot
-from loglode.session import session_conf, shared_folder
-from tests.support import column, rows_of, table
+from loglode.session import BROADCAST_BYTES, session_conf, shared_folder
+from tests.support import assert_same_rows, column, rows_of, rows_shuffled, table
 
 
 @pytest.fixture
@@ -120,3 +120,13 @@ def test_only_complete_finite_vectors_pass(spark):
 def test_run_lengths(spark):
     rows = table(spark, enumerate([[1, 1, 2, 5, 5, 5], [3], []]), "id long, v array<int>")
     assert column(rows.withColumn("runs", run_lengths(F.col("v"))), "runs", "id") == [[2, 1, 3], [1], []]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_shuffles_hardly_any_row_without_a_match(spark, how):
+    rows = spark.range(5000).selectExpr("nullif(int(id), 7) AS key", "string(id) AS text")
+    few = spark.range(0, 5000, 100).selectExpr("id AS key", "-id AS value")
+    with session_conf(spark, {BROADCAST_BYTES.key: 0}):
+        joined = sparse_lookup(rows, few, "key", how)
+        assert_same_rows(joined.collect(), rows.join(few, "key", how).collect())
+    assert rows_shuffled(joined) < 200
