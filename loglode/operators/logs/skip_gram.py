@@ -6,11 +6,14 @@ contexts' vectors, each term's vector is then a logistic regression of its own.
 sides swap roles from turn to turn, as in alternating least squares.
 
 Vectors stay in tables. A block of terms is sent only the vectors of its own contexts, and the negative samples,
-which are drawn anew in each turn. No vector depends on how the terms fall into blocks or on the size of the cluster.
+which are drawn anew in each turn. A hub, a term with too many contexts for one task, takes the very same steps on
+gradients that many tasks add up. So no vector depends on a size limit, on blocks or on the size of the cluster.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.functions.arrays import per_position
 from loglode.operators.core.batches import as_arrays, as_matrix, meet_groups, row_chunks
 from loglode.operators.core.joins import lookup
 from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
+from loglode.operators.logs.hub_terms import Hubs, logistic
 
 _PAIRS_PER_BLOCK = 100_000
 _NOISE_POWER = 0.75
@@ -37,7 +40,7 @@ class Word2VecSettings:
     """Vectors of ``size`` values for the terms that occur at least ``min_count`` times.
 
     Each context is set against as many ``negatives``. The sides are fitted in ``turns`` turns of ``steps`` steps, with
-    the weight ``decay``. A term with more than ``contexts_per_fit`` contexts is fitted in parts, which are averaged.
+    the weight ``decay``. A term with more than ``contexts_per_fit`` contexts is a hub, which changes only the plan.
     In each turn, the negatives are spread over ``noise_terms`` terms that are newly drawn from the whole vocabulary.
     """
 
@@ -61,26 +64,26 @@ class _Noise(NamedTuple):
 
 
 class _Fits(NamedTuple):
-    """A ``table`` with each ``term`` and ``part``, its ``block``, its ``start`` and a bounded list of ``contexts``.
+    """A ``table`` with each ``term`` but the ``hubs``, its ``block``, its ``start`` and its list of ``contexts``.
 
     ``needed`` lists each block's contexts once.
     """
 
-    table: Snapshot
+    table: DataFrame
     needed: DataFrame
     blocks: int
+    hubs: list[Hubs]
 
     @classmethod
     def of(cls, pairs: Snapshot, start: str, settings: Word2VecSettings) -> Self:
         blocks = max(pairs.tasks, math.ceil(pairs.rows / _PAIRS_PER_BLOCK))
-        parts = pairs.df.groupBy("term").agg(F.ceil(F.count("*") / settings.contexts_per_fit).alias("parts"))
-        part = F.zeroifnull(F.pmod(F.xxhash64("context"), "parts")).alias("part")
+        sizes = pairs.df.groupBy("term").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
+        hubs = snapshot(sizes.where(F.col("n") > settings.contexts_per_fit).drop("n"))
         contexts = F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("contexts")
-        listed = lookup(pairs.df, parts.where("parts > 1"), "term", "left").groupBy("term", part).agg(contexts)
-        placed = listed.selectExpr("*", f"pmod(xxhash64(term, part), {blocks}) AS block", f"{start} AS start")
-        table = snapshot(placed, last_part=F.max("part"))
-        needed = table.df.select("block", F.explode("contexts.context").alias("term")).distinct()
-        return cls(table, materialize(needed), blocks)
+        listed = lookup(pairs.df, hubs, "term", "left_anti").groupBy("term").agg(contexts)
+        table = materialize(listed.selectExpr("*", f"pmod(xxhash64(term), {blocks}) AS block", f"{start} AS start"))
+        needed = table.select("block", F.explode("contexts.context").alias("term")).distinct()
+        return cls(table, materialize(needed), blocks, Hubs.in_groups(hubs, pairs.df, start, settings.size))
 
 
 def learn_vectors(sentences: DataFrame, vocabulary: Snapshot, settings: Word2VecSettings) -> DataFrame:
@@ -137,6 +140,7 @@ def _fit_side(
     contexts = snapshot(other_side, noise=F.collect_set(F.when(is_noise, F.struct("term", "vector"))))
     terms, vectors = zip(*sorted(contexts.stats["noise"]))
     noise = _Noise(np.float32(vectors), settings.negatives * np.float32([noise_shares[term] for term in terms]))
+    descent = _Descent(noise, settings)
 
     def fit_block(block: pa.Table, known: pa.Table) -> pa.Table:
         listed = block["contexts"].combine_chunks()
@@ -146,23 +150,24 @@ def _fit_side(
         firsts = lengths.cumsum() - lengths
         totals = np.add.reduceat(weights, firsts).clip(1)
         fitted = _START_SHARE * as_matrix(block["start"], np.float32)
-        descend = _Descent(noise, settings)
         # Terms with about equally many contexts are padded to one width and fitted together.
         for width in np.unique(widths := 1 << np.ceil(np.log2(lengths)).astype(int)):
             alike = np.flatnonzero(widths == width)
             for some in (alike[chunk] for chunk in row_chunks(len(alike), width * settings.size, least_rows=1)):
                 cells = np.minimum(firsts[some, None] + np.arange(width), len(rows) - 1)
                 shares = (np.arange(width) < lengths[some, None]) * weights[cells] / totals[some, None]
-                fitted[some] = descend(fitted[some], table[rows[cells]], shares.astype(np.float32))
-        return pa.table({"term": block["term"], "weight": totals, "vector": as_arrays(fitted)})
+                fitted[some] = descent.among(fitted[some], table[rows[cells]], shares.astype(np.float32))
+        return pa.table({"term": block["term"], "vector": as_arrays(fitted)})
+
+    def fit_hubs(hubs: Hubs) -> DataFrame:
+        starts, around = hubs.starts(), hubs.among(contexts)
+        fitted = descent(_START_SHARE * as_matrix(starts["start"], np.float32), around.mean_squares(), around.pull)
+        learned = pa.table({"term": starts["term"], "vector": as_arrays(fitted.astype(np.float32))})
+        return materialize(other_side.sparkSession.createDataFrame(learned))
 
     sent = lookup(fits.needed, contexts, "term")
-    schema = "term string, weight long, vector array<float>"
-    fitted = meet_groups(fits.table.df, sent, ["block"], fits.blocks, fit_block, schema)
-    if not fits.table.stats["last_part"]:
-        return fitted.drop("weight")
-    mean = per_position("float(sum(vector[{i}] * weight) / sum(weight))", settings.size)
-    return fitted.groupBy("term").agg(mean.alias("vector"))
+    fitted = meet_groups(fits.table, sent, ["block"], fits.blocks, fit_block, "term string, vector array<float>")
+    return reduce(DataFrame.union, map(fit_hubs, fits.hubs), fitted)
 
 
 class _Descent:
@@ -172,19 +177,24 @@ class _Descent:
         self._noise, self._settings = noise, settings
         self._curvatures, self._directions = np.linalg.eigh(noise.vectors.T * noise.weights @ noise.vectors / 4)
 
-    def __call__(self, start: np.ndarray, contexts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    def among(self, start: np.ndarray, contexts: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """Fit each row of ``start`` to its own matrix of ``contexts``, which have the given ``shares``."""
+
+        def pull(vectors: np.ndarray) -> np.ndarray:
+            return np.vecmat(shares * logistic(-np.matvec(contexts, vectors)), contexts)
+
+        return self(start, np.vecdot(shares, np.vecdot(contexts, contexts)), pull)
+
+    def __call__(
+        self, start: np.ndarray, mean_squares: np.ndarray, pull: Callable[[np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """Fit each row of ``start``, given its contexts' mean squared length and their part of the gradient."""
         (noise, noise_weights), decay = self._noise, self._settings.decay
-        bound = self._curvatures + np.vecdot(shares, np.vecdot(contexts, contexts))[:, None] / 4 + decay
+        bound = self._curvatures + mean_squares[:, None] / 4 + decay
         fitted = ahead = start
         for step in range(self._settings.steps):
-            pull = np.vecmat(shares * _logistic(-np.matvec(contexts, ahead)), contexts)
-            push = noise_weights * _logistic(ahead @ noise.T) @ noise
-            move = (pull - push - decay * (ahead - start)) @ self._directions / bound @ self._directions.T
+            push = noise_weights * logistic(ahead @ noise.T) @ noise
+            move = (pull(ahead) - push - decay * (ahead - start)) @ self._directions / bound @ self._directions.T
             fitted, before = ahead + move, fitted
             ahead = fitted + step / (step + 3) * (fitted - before)
         return fitted
-
-
-def _logistic(x: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(x / 2)) / 2

@@ -99,9 +99,14 @@ def learned_vectors(corpus, **choices):
     return np.array([learned[term] for theme in THEMES for term in sorted(theme)])
 
 
-@pytest.mark.parametrize("contexts_per_fit", [100, 2], ids=["whole", "in parts"])
-def test_terms_of_one_theme_get_similar_vectors(two_themes, contexts_per_fit):
-    vectors = learned_vectors(two_themes, contexts_per_fit=contexts_per_fit)
+@pytest.fixture(scope="module")
+def vectors_by_limit(two_themes):
+    return {limit: learned_vectors(two_themes, contexts_per_fit=limit) for limit in (65_536, 2)}
+
+
+@pytest.mark.parametrize("contexts_per_fit", [65_536, 2], ids=["whole", "in parts"])
+def test_terms_of_one_theme_get_similar_vectors(vectors_by_limit, contexts_per_fit):
+    vectors = vectors_by_limit[contexts_per_fit]
     unit, same_theme = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.kron(np.eye(2), np.ones((5, 5))) > 0
     assert (unit @ unit.T)[same_theme].min() > (unit @ unit.T)[~same_theme].max() + 0.2
 
@@ -112,6 +117,22 @@ def test_no_size_limit_changes_a_word_vector(spark, two_themes):
         assert np.allclose(learned_vectors(two_themes, turns=2), usual, atol=1e-5)
 
 
+def test_hubs_get_the_vectors_of_a_fit_in_one_task(vectors_by_limit):
+    assert np.allclose(*vectors_by_limit.values(), atol=1e-4)
+
+
+def test_hubs_beside_ordinary_terms_and_in_several_groups(spark):
+    sentences = documents(spark, [f"hub w{i} w{i + 1} axis" for i in range(40)]).select("terms")
+    vocabulary = snapshot(sentences.selectExpr("explode(terms) AS term").groupBy("term").count().toDF("term", "n"))
+
+    def learned(limit):
+        settings = Word2VecSettings(size=8, turns=2, steps=4, contexts_per_fit=limit)
+        return [vector for _, vector in rows_of(skip_gram.learn_vectors(sentences, vocabulary, settings))]
+
+    with session_conf(spark, {MODEL_VALUES.key: 1}):
+        assert np.allclose(learned(10), learned(100), atol=1e-5)
+
+
 def negatives_by_turn(spark, monkeypatch, **choices):
     """The terms that serve as negatives in each turn, out of 400 equally frequent ones."""
     drawn, fit_side, words = [], skip_gram._fit_side, [f"w{i}" for i in range(400)]
