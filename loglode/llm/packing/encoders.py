@@ -2,8 +2,10 @@
 
 import base64
 import os
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -13,6 +15,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
+from loglode.llm.common.batches import byte_lengths
 from loglode.llm.common.words import binary_array, flat_bytes
 
 # How byte-level vocabularies of the GPT-2 family split a text before they merge bytes.
@@ -20,9 +23,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _END_OF_TEXT = "<|endoftext|>"
 _REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORD_BYTES = 32
 
-# A longer run of white space would overflow the stack of tiktoken's pattern matcher, so such runs are encoded in parts.
-_LONGEST_WORD = 400_000
+# A very long run of white space would overflow the stack of tiktoken's pattern matcher. This finds the piece that
+# SPLIT_PATTERN makes of such a run. Unicode's white space is Python's without the four information separators.
+_LONG_RUN = 10_000
+_SPACE, _NOT_SPACE = r"[^\S\x1C-\x1F]", r"[\S\x1C-\x1F]"
+_LONG_SPACE_PIECE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?!{_NOT_SPACE})")
 
 
 class Encoder(ABC):
@@ -48,13 +55,14 @@ class Encoder(ABC):
 
 
 class RankEncoder(Encoder):
-    """A ``.tiktoken`` file of ranked byte strings. Each distinct word is encoded once and then remembered."""
+    """A ``.tiktoken`` file of ranked byte strings. A short word is encoded once and then remembered."""
 
     def __init__(self, content: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
         self.end_id = max(ranks.values()) + 1
         self.size = self.end_id + 1
         self._model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._ranks = ranks
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -74,16 +82,23 @@ class RankEncoder(Encoder):
         coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
         new_ids, new_bounds = [], [0]
         for word in coded.dictionary[known:].cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            while len(word) > _LONGEST_WORD:
-                new_ids += self._model.encode_ordinary(word[:_LONGEST_WORD])
-                word = word[_LONGEST_WORD:]
-            new_ids += self._model.encode_ordinary(word)
+            new_ids += self._model.encode_ordinary(word) if len(word) < _LONG_RUN else self._encode_long(word)
             new_bounds.append(len(new_ids))
         new = binary_array(np.array(new_ids, self.dtype), np.array(new_bounds) * self.dtype.itemsize)
         ids = pa.concat_arrays([self._known_ids, new])
-        self._known_words, self._known_ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        if known < _REMEMBERED_WORDS:
+            short = np.flatnonzero(byte_lengths(coded.dictionary) <= _REMEMBERED_WORD_BYTES)[:_REMEMBERED_WORDS]
+            self._known_words, self._known_ids = coded.dictionary.take(short), ids.take(short)
         return ids.take(coded.indices[known:])
 
+    def _encode_long(self, word: str) -> Iterator[int]:
+        for number, part in enumerate(_LONG_SPACE_PIECE.split(word)):
+            yield from (self._one_piece if number % 2 else self._model).encode_ordinary(part)
+
+    @cached_property
+    def _one_piece(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
     def decode(self, ids: Sequence[int]) -> str:
         return self._model.decode(ids)
 

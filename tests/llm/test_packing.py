@@ -102,3 +102,19 @@ def test_copies_of_one_row_spread_over_the_shards(spark, tmp_path, vocabulary):
 def test_empty_table(spark, tmp_path, vocabulary):
     assert pack_documents(documents(spark, []), str(tmp_path / "packed"), vocabulary).collect() == []
     assert read_sequences(spark, str(tmp_path / "packed")).collect() == []
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["information\n", "漢字かな", "a", "x" + "\n" * 20_001 + "\x1c" + "\u2003" * 30_000],
+    ids=["lines", "no spaces", "one word", "other white space"],
+)
+def test_a_megabyte_without_blanks_gets_the_ids_of_the_vocabulary(twin_encoders, unit):
+    text = unit * (1_000_000 // len(unit.encode()))
+    assert encoded(twin_encoders[0], [text]) == encoded(twin_encoders[1], [text])
+
+
+def test_long_words_are_not_remembered(vocabulary):
+    encoder = vocabulary.encoder()
+    encoded(encoder, [f"{'漢字' * 500}{number} ok" for number in range(100)])
+    assert encoder._known_words.to_pylist() == [b" ok"]
