@@ -61,6 +61,9 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", 20, 3.9),
 )
 
+_SHORTEST_KEY = min(each.window for each in CHARACTER_CLASSES)
+_PLAIN_FOLDER = re.compile(r"(?:^|/)[A-Z]?[a-z_-]{3,}+(?=/|$)")
+
 
 @dataclass(frozen=True)
 class AllowList:
@@ -79,7 +82,12 @@ class AllowList:
     )
 
     def allows(self, candidate: str) -> bool:
-        return candidate in self.values or any(re.search(pattern, candidate) for pattern in self.patterns)
+        """A folder with a plain name, such as ``examples``, excuses no key elsewhere in the same path."""
+        rest = _PLAIN_FOLDER.sub("", candidate)
+        return candidate in self.values or (self._finds(candidate) and (len(rest) < _SHORTEST_KEY or self._finds(rest)))
+
+    def _finds(self, candidate: str) -> bool:
+        return any(re.search(pattern, candidate) for pattern in self.patterns)
 
 
 @dataclass(frozen=True)
@@ -150,7 +158,8 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner(), mask
     """One row per document: ``doc_id``, its ``findings`` (``kind``, ``start``, ``end``) and its ``redacted`` text.
 
     Positions are code points. Findings of different kinds may overlap, and are then masked as one. A null text is
-    empty and has no findings. Rows are scanned on their own, so null ids and repeated rows need no rule. No shuffle.
+    empty and has no findings. Rows are scanned on their own, so null ids and repeated rows need no rule. A long text is
+    scanned whole, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import string
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loglode.llm.secret_scan import AllowList, SecretScanner, scan_secrets, window_entropies
+from loglode.llm.secret_scan import CHARACTER_CLASSES, AllowList, SecretScanner, scan_secrets, window_entropies
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_documents
 
@@ -82,6 +83,28 @@ def test_the_allow_list_excuses_what_entropy_would_report(harmless):
     assert scan(harmless, SecretScanner(allow_list=AllowList(patterns=()))) and not scan(harmless)
 
 
+def test_a_harmless_folder_excuses_no_key_after_it():
+    address = "https://host.org/examples/v1/"
+    assert any(start <= len(address) and end == len(address + RANDOM) for _, start, end in scan(address + RANDOM))
+    assert not scan(f"{address}quick-start-guide")
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([RANDOM[:11], RANDOM[9:], "9f3a7c01e5b2", "JBSWY3DPEHPK", "zzzzzz", " "])).map("".join))
+def test_entropy_spans_equal_judging_every_window_alone(text):
+    expected, covered = [], set()
+    for kind, characters, window, least_bits, required in CHARACTER_CLASSES:
+        random_places = set()
+        for run in (run for run in re.finditer(f"[{characters}]+", text) if re.search(required, run[0])):
+            for start in range(run.start(), run.end() - window + 1):
+                shares = [count / window for count in Counter(text[start : start + window]).values()]
+                if -sum(share * math.log2(share) for share in shares) > least_bits - 1e-9:
+                    random_places.update(range(start, start + window))
+        expected += [(kind, *span) for span in brute_force.runs(random_places) if not covered >= set(range(*span))]
+        covered |= random_places
+    assert sorted(scan(text, SecretScanner(shapes=(), allow_list=AllowList(patterns=())))) == sorted(expected)
+
+
 def test_allowed_values_never_hide_a_known_shape():
     scanner = SecretScanner(allow_list=AllowList(values=frozenset([RANDOM])))
     assert not scan(RANDOM, scanner) and scan(f"token={RANDOM}", scanner) == [("assign", 6, 38)]
