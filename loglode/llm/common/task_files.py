@@ -38,8 +38,13 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
     folder, name = posixpath.split(path)
     system.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        system.delete_file(draft)
+        raise
     system.move(draft, path)
 
 

@@ -4,7 +4,7 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from contextlib import ExitStack
 from datetime import UTC, datetime
 
@@ -21,6 +21,7 @@ from loglode.operators.core.snapshots import materialize
 
 BATCH_BYTES = 4 << 20
 
+_OPENING = b"WARC/"
 _LONGEST_LINE = 1 << 20
 _CONTENT_LENGTH = re.compile(r"\n(?i:content-length):\s*([0-9]{1,18})\s*$", re.MULTILINE)
 
@@ -59,15 +60,15 @@ def list_archives(spark: SparkSession, *paths: str) -> DataFrame:
 def read_archives(files: DataFrame) -> DataFrame:
     """The records of each ``file``, plain or gzipped, with that file, their ``record_number`` in it and any ``damage``.
 
-    Bytes between records are skipped. A record with a bad length or a missing end is returned with its damage, and
-    so is an empty one for the rest of a file whose compression breaks off.
+    Bytes between records are skipped. A record with a bad length or a missing end is returned with its damage. So is
+    whatever header could be read from a corrupt gzip member, after which reading resumes at the next sound member.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch["file"].drop_null().to_pylist()):
             with open_file(file) as raw:
                 first = 0
-                for records, damages in _in_portions(_parse(io.BufferedReader(raw, 1 << 20))):
+                for records, damages in _in_portions(_parse(io.BufferedReader(raw, 1 << 20), file)):
                     rows = as_rows(records).append_column("file", pa.repeat(file, len(records)))
                     rows = rows.append_column("record_number", pa.array(range(first, first := first + len(records))))
                     yield rows.append_column("damage", pa.array(damages, pa.string()))
@@ -76,26 +77,43 @@ def read_archives(files: DataFrame) -> DataFrame:
     return with_main_fields(files.select("file").mapInArrow(read, schema))
 
 
-def _parse(raw: io.BufferedReader) -> Iterator[tuple[Record, str | None]]:
-    stream = io.BufferedReader(InflatedMembers(raw), 1 << 16) if raw.peek(2).startswith(GZIP_MAGIC) else raw
+def _parse(raw: io.BufferedReader, file: str) -> Iterator[tuple[Record, str | None]]:
+    head = raw.peek(len(_OPENING))
+    if not head.startswith(GZIP_MAGIC) and (head.startswith(_OPENING) or not file.endswith(".gz")):
+        yield from _until_corrupt(raw)
+        return
+    members = InflatedMembers(raw)
+    while (yield from _until_corrupt(stream := io.BufferedReader(members, 1 << 16))):
+        stream.detach().skip_damage(_OPENING)
+
+
+def _until_corrupt(stream: io.BufferedReader) -> Generator[tuple[Record, str | None], None, bool]:
+    """The records of a stream. The return value tells whether it ended in a corrupt gzip member."""
+    header = ""
     try:
         while line := stream.readline(_LONGEST_LINE):
-            if not line.startswith(b"WARC/"):
+            if not line.startswith(_OPENING):
                 continue
             lines = [line]
             while (line := stream.readline(_LONGEST_LINE)).rstrip(b"\r\n"):
                 lines.append(line)
             header = b"".join(lines).rstrip(b"\r\n").decode(errors="replace")
-            if not (declared := _CONTENT_LENGTH.search(header)):
-                yield Record(header, b""), "bad length"
-                continue
-            parts, missing = [], int(declared[1])
-            while missing and (part := stream.read(min(missing, BATCH_BYTES))):
-                parts.append(part)
-                missing -= len(part)
-            yield Record(header, b"".join(parts)), "truncated" if missing else None
+            yield _with_block(header, stream)
+            header = ""
     except (EOFError, zlib.error):
-        yield Record("", b""), "bad compression"
+        yield Record(header, b""), "bad compression"
+        return True
+    return False
+
+
+def _with_block(header: str, stream: io.BufferedReader) -> tuple[Record, str | None]:
+    if not (declared := _CONTENT_LENGTH.search(header)):
+        return Record(header, b""), "bad length"
+    parts, missing = [], int(declared[1])
+    while missing and (part := stream.read(min(missing, BATCH_BYTES))):
+        parts.append(part)
+        missing -= len(part)
+    return Record(header, b"".join(parts)), "truncated" if missing else None
 
 
 def _in_portions(parsed: Iterable[tuple[Record, str | None]]) -> Iterator[tuple[list[Record], list[str | None]]]:

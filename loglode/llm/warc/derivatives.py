@@ -22,22 +22,27 @@ from loglode.llm.warc.records import (
     with_main_fields,
 )
 
+# A guard against compression bombs: a task holds one inflated payload, and its text, at a time.
+LARGEST_PAYLOAD = 64 << 20
 
-def build_derivatives(files: DataFrame, folder: str) -> DataFrame:
+
+def build_derivatives(files: DataFrame, folder: str, largest_payload: int | None = LARGEST_PAYLOAD) -> DataFrame:
     """Write the ``*.warc.wat.gz`` and ``*.warc.wet.gz`` files of some archives into a new folder, and list them."""
     series = F.when(F.col("warc_type") == "metadata", "warc.wat").otherwise("warc.wet")
-    return write_archives(derive_records(read_archives(files)), folder, series)
+    return write_archives(derive_records(read_archives(files), largest_payload), folder, series)
 
 
-def derive_records(records: DataFrame, largest_payload: int = 64 << 20) -> DataFrame:
+def derive_records(records: DataFrame, largest_payload: int | None = LARGEST_PAYLOAD) -> DataFrame:
     """The derived records of the responses among the rows of ``read_archives``. Nothing is shuffled.
 
     Both kinds name their response in ``WARC-Refers-To`` and keep its address, date and digests. The metadata is JSON:
     all archive and HTTP headers, whether the digests hold, the title, metas and links, and the conversion's id.
 
-    Every response gets metadata, even a damaged one. It gets a conversion if its payload is text, even an empty one,
-    unless it is compressed and inflates beyond ``largest_payload``; else the metadata says why not. Fields that the
-    response lacks are left out, a null block is empty, and repeated responses give repeated records.
+    Every response gets metadata, even a damaged one, and so does any damage that hides what a record was. A response
+    gets a conversion if its payload is text of any length, even none; else the metadata says why not. The exception is a
+    compressed payload that inflates beyond ``largest_payload``, unless that is None. Fields that the response lacks
+    are left out, a null block is empty, and repeated responses give repeated records. Other columns are ignored, and
+    an empty table gives no records.
     """
 
     def derive(
@@ -50,14 +55,17 @@ def derive_records(records: DataFrame, largest_payload: int = 64 << 20) -> DataF
         for batch in small_batches(batches, "block", BATCH_BYTES):
             yield as_rows(chain.from_iterable(map(derive, *batch.to_pydict().values())))
 
-    responses = records.where("warc_type = 'response'").select("header", "block", "file", "record_number", "damage")
+    may_be_responses = records.where("warc_type = 'response' OR warc_type IS NULL AND damage IS NOT NULL")
+    responses = may_be_responses.select("header", "block", "file", "record_number", "damage")
     return with_main_fields(responses.mapInArrow(derive_all, RECORD_COLUMNS))
 
 
-def _derived(source: Fields, block: bytes, container: dict, largest_payload: int) -> list[Record]:
+def _derived(source: Fields, block: bytes, container: dict, largest_payload: int | None) -> list[Record]:
     head, body = split_response(block)
-    conversion_fields = _linked_fields(source, "conversion", "text/plain; charset=utf-8")
+    conversion_fields = _linked_fields(source, container, "conversion", "text/plain; charset=utf-8")
     try:
+        if container["Damage"] and not block:
+            raise ValueError("unreadable")
         page = read_page(head, body, largest_payload)
         outcome = {"Record-ID": conversion_fields["WARC-Record-ID"]}
     except ValueError as reason:
@@ -70,14 +78,15 @@ def _derived(source: Fields, block: bytes, container: dict, largest_payload: int
     }
     envelope = {"Format": source.first_line, "WARC-Header-Metadata": source.as_dict(), "Payload-Metadata": payload}
     described = json.dumps({"Container": container, "Envelope": envelope, "Conversion": outcome}, separators=(",", ":"))
-    metadata = Record.new(_linked_fields(source, "metadata", "application/json"), described.encode())
+    metadata = Record.new(_linked_fields(source, container, "metadata", "application/json"), described.encode())
     return [metadata, Record.new(conversion_fields, page.text.encode(errors="replace"))] if page else [metadata]
 
 
-def _linked_fields(source: Fields, warc_type: str, content_type: str) -> dict[str, str | None]:
+def _linked_fields(source: Fields, container: dict, warc_type: str, content_type: str) -> dict[str, str | None]:
+    identity = [source.get("warc-record-id"), source.get("warc-block-digest")]
     return {
         "WARC-Type": warc_type,
-        "WARC-Record-ID": record_id_for(source.get("warc-record-id"), source.get("warc-block-digest"), warc_type),
+        "WARC-Record-ID": record_id_for(*(identity if any(identity) else container.values()), warc_type),
         "WARC-Refers-To": source.get("warc-record-id"),
         "WARC-Date": source.get("warc-date"),
         "WARC-Target-URI": source.get("warc-target-uri"),

@@ -1,10 +1,13 @@
 """Files made of many small gzip members, on each of which ``gzip.GzipFile`` would spend more than on its bytes."""
 
 import io
+import re
 import zlib
+from contextlib import suppress
 
 GZIP_MAGIC = b"\x1f\x8b"
 
+_MEMBER_HEADER = re.compile(GZIP_MAGIC + b"\x08")
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 # What follows a member in its last piece is copied, so pieces are kept small.
@@ -19,11 +22,13 @@ def gzip_member(data: bytes, level: int) -> bytes:
 class InflatedMembers(io.RawIOBase):
     """The contents of all members, end to end. Zeros between members are skipped.
 
-    Reading raises ``zlib.error`` at a corrupt member, and ``EOFError`` at one that breaks off.
+    Reading raises ``zlib.error`` at a corrupt member, and ``EOFError`` at one that breaks off. After that,
+    ``skip_damage`` lets it go on.
     """
 
     def __init__(self, packed: io.BufferedReader) -> None:
         self._packed, self._piece, self._member = packed, b"", None
+        self._member_start = 0
 
     def readable(self) -> bool:
         return True
@@ -37,12 +42,26 @@ class InflatedMembers(io.RawIOBase):
                 raise EOFError("The last gzip member has no end.")
         return 0
 
+    def skip_damage(self, opening: bytes) -> None:
+        """Move on to the first member after the start of the damaged one whose content begins with ``opening``.
+
+        A damaged member can seem to run far into the next ones, so the search doesn't start where reading stopped.
+        """
+        self._piece, self._member, at = b"", None, self._member_start + 1
+        while self._packed.seek(at) and (window := self._packed.read(2 * _PIECE_BYTES)):
+            for header in _MEMBER_HEADER.finditer(window, 0, _PIECE_BYTES + len(GZIP_MAGIC)):
+                with suppress(zlib.error):
+                    if zlib.decompressobj(_GZIP_WINDOW).decompress(window[header.start() :], len(opening)) == opening:
+                        self._packed.seek(at + header.start())
+                        return
+            at += _PIECE_BYTES
+
     def _inflate(self, piece: bytes, most: int) -> bytes:
         if not self._member:
             self._piece = piece = piece.lstrip(b"\0")
             if not piece:
                 return b""
-            self._member = zlib.decompressobj(_GZIP_WINDOW)
+            self._member, self._member_start = zlib.decompressobj(_GZIP_WINDOW), self._packed.tell() - len(piece)
         content, self._piece = self._member.decompress(piece, most), self._member.unconsumed_tail
         if self._member.eof:
             self._piece, self._member = self._member.unused_data, None

@@ -3,19 +3,27 @@
 import codecs
 import html
 import re
+import sys
 import zlib
+from contextlib import suppress
 from typing import NamedTuple
 
+import pyarrow as pa
+
 from loglode.llm.warc.records import Fields
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,8})(?:;[^\n]*|[ \r]*)\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_CONTROL_BYTE = re.compile(rb"[\x00-\x08\x0E-\x1A\x1C-\x1F]")
 _MARKUP_TYPES = ("text/html", "application/xhtml+xml")
 
 _INVISIBLE = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.DOTALL | re.IGNORECASE)
-_TAG = re.compile(r"""<(/?[A-Za-z!?][^\s/<>]*+)((?:[^<>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>""")
+# A tag that is never closed matches too. So no stretch is scanned twice, and the time is linear on any input.
+_TAG = re.compile(r"""<(/?[A-Za-z!?][^\s/<>]*+)((?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(>?)""")
+_OVERLONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # The HTML elements that start a new line, those that stand side by side, and those that point to another resource.
@@ -52,15 +60,16 @@ def split_response(block: bytes) -> tuple[Fields, bytes]:
     return Fields(block[: end.start()].decode("latin-1")), block[end.end() :]
 
 
-def read_page(head: Fields, body: bytes, largest_payload: int) -> Page:
+def read_page(head: Fields, body: bytes, largest_payload: int | None) -> Page:
     """Undo the body's encodings and markup. A ``ValueError`` tells why a payload has no text."""
     media_type = head.get("content-type", "text/html").partition(";")[0].strip().lower()
     if not media_type.startswith(("text/", *_MARKUP_TYPES)):
         raise ValueError("not text")
     if "chunked" in head.get("transfer-encoding", "").lower():
         body = _without_chunks(body)
-    if head.get("content-encoding", "").lower() not in ("", "identity"):
-        body = _inflated(body, largest_payload)
+    for coding in reversed(head.get("content-encoding", "").lower().replace(",", " ").split()):
+        if coding != "identity":
+            body = _inflated(body, coding, largest_payload or sys.maxsize - 1)
     decoded = _decoded(body, head.get("content-type", ""))
     return _parse_markup(decoded) if media_type in _MARKUP_TYPES else Page(decoded, None, [], [])
 
@@ -74,16 +83,33 @@ def _without_chunks(body: bytes) -> bytes:
     return b"".join(chunks) if line or chunks else body
 
 
-def _inflated(body: bytes, largest_payload: int) -> bytes:
-    for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        try:
-            inflated = zlib.decompressobj(window).decompress(body, largest_payload + 1)
-        except zlib.error:
-            continue
-        if len(inflated) > largest_payload:
-            raise ValueError("inflates beyond the limit")
-        return inflated
-    raise ValueError("unknown content encoding")
+def _inflated(body: bytes, coding: str, largest_payload: int) -> bytes:
+    """Crawlers often store the inflated body under the old header, so one that already is text stays as it is."""
+    inflated = _decompressed(body, coding, largest_payload + 1)
+    if inflated is not None and len(inflated) > largest_payload:
+        raise ValueError("inflates beyond the limit")
+    is_text = body.startswith(tuple(_BYTE_ORDER_MARKS)) or not _CONTROL_BYTE.search(body, 0, 1024)
+    if inflated is None and not is_text:
+        raise ValueError("unknown content encoding")
+    return body if inflated is None else inflated
+
+
+def _decompressed(body: bytes, coding: str, most: int) -> bytes | None:
+    """About ``most`` bytes at most of what a body holds, or None if it isn't compressed that way."""
+    if coding in _ARROW_CODECS:
+        with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[coding]) as stream:
+            inflated = bytearray()
+            while len(inflated) < most and (part := stream.read(1 << 20)):
+                inflated += part
+            return bytes(inflated)
+    for has_header, window in (True, 32 + zlib.MAX_WBITS), (False, -zlib.MAX_WBITS):
+        with suppress(zlib.error):
+            inflater = zlib.decompressobj(window)
+            inflated = inflater.decompress(body, most)
+            # Without a header, only its proper end tells a stream from text that happens to inflate.
+            if inflater.eof or len(inflated) == most or (has_header and inflated):
+                return inflated
+    return None
 
 
 def _decoded(body: bytes, content_type: str) -> str:
@@ -101,7 +127,11 @@ def _parse_markup(markup: str) -> Page:
     """One line of text per block element. Tags need not be closed or balanced."""
     parts = _TAG.split(_INVISIBLE.sub("", markup.replace(_LINE_END, "�")))
     visible, title, metas, links = [parts[0]], None, [], []
-    for name, attributes, following in zip(map(str.lower, parts[1::3]), parts[2::3], parts[3::3]):
+    for spelled, attributes, end, following in zip(parts[1::4], parts[2::4], parts[3::4], parts[4::4]):
+        if not end:
+            visible += "<", spelled, attributes, following
+            continue
+        name = spelled.lower()
         visible += _GAPS.get(name, ""), following
         if name in _LINK_ATTRIBUTES:
             if url := _attributes(attributes).get(_LINK_ATTRIBUTES[name]):
@@ -117,9 +147,16 @@ def _parse_markup(markup: str) -> Page:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): html.unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
+    return {name.lower(): _unescaped("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
 
 
 def _line(source: str) -> str:
-    line = html.unescape(source)
+    line = _unescaped(source)
     return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())
+
+
+def _unescaped(source: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight are enough to name no character."""
+    if "&#" in source:
+        source = _OVERLONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", source)
+    return html.unescape(source)

@@ -18,7 +18,7 @@ def test_a_file_appears_whole_or_not_at_all(tmp_path):
     with pytest.raises(ConnectionError), create_file(f"file:{tmp_path}/data") as file:
         file.write(b"half")
         raise ConnectionError
-    assert not (tmp_path / "data").exists()
+    assert not list(tmp_path.iterdir())
     for _ in range(2):
         with create_file(f"file://{tmp_path}/data") as file:
             file.write(b"whole")
@@ -44,9 +44,12 @@ def test_packed_sequences_are_unchanged(spark, tmp_path):
     "query",
     [
         queries.benchmark_contamination,
+        queries.collocations,
+        queries.conversation_trie,
         queries.near_duplicates,
         queries.repeated_bytes,
         queries.repeated_passages,
+        queries.simhash_groups,
         queries.source_mix,
     ],
 )

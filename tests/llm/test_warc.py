@@ -6,14 +6,17 @@ import hashlib
 import io
 import json
 import random
+import time
 import zlib
+from html.parser import HTMLParser
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loglode.llm.warc.archives import list_archives, read_archives, response_records, write_archives
+from loglode.llm.warc.archives import _parse, list_archives, read_archives, response_records, write_archives
 from loglode.llm.warc.derivatives import build_derivatives, derive_records
 from loglode.llm.warc.gzip_members import InflatedMembers
 from loglode.llm.warc.payloads import read_page, split_response
@@ -142,6 +145,11 @@ def test_digests_are_spelled_as_the_standard_library_does(data, algorithm):
         (b"Content-Type: text/html;\r\n charset=no-such", "café".encode()),
         (b"Content-Type: text/html", "café".encode("utf-16")),
         (b"Content-Encoding: gzip", gzip.compress("café".encode(), mtime=0)),
+        (b"Content-Encoding: gzip", "café".encode()),
+        (b"Content-Encoding: deflate", zlib.compress("café".encode(), wbits=-15)),
+        (b"Content-Encoding: br", pa.compress("café".encode(), "brotli", asbytes=True)),
+        (b"Content-Encoding: br", "<p>café".encode()),
+        (b"Content-Encoding: zstd, gzip", gzip.compress(pa.compress("café".encode(), "zstd", asbytes=True), mtime=0)),
         (b"Transfer-Encoding: chunked", b"2\r\nca\r\n3;x=y\r\nf\xc3\xa9\r\n0\r\n\r\n"),
         (b"Transfer-Encoding: chunked", "café".encode()),
     ],
@@ -153,3 +161,64 @@ def test_encodings_are_undone(headers, body):
 def test_a_payload_cannot_inflate_without_end():
     with pytest.raises(ValueError, match="limit"):
         read_page(Fields("HTTP/1.1 200 OK\nContent-Encoding: gzip"), gzip.compress(bytes(10_000)), 100)
+    assert read_page(Fields("HTTP/1.1 200 OK\nContent-Encoding: gzip"), gzip.compress(b"x" * 10_000), None).text
+
+
+def numbered_members(count, filler=b""):
+    fields = ({"WARC-Type": "response", "WARC-Record-ID": f"<urn:x:{number}>"} for number in range(count))
+    return [gzip.compress(Record.new(each, HEAD.encode() + b"\r\n\r\nhi" + filler).serialized()) for each in fields]
+
+
+@pytest.mark.parametrize("filler", [b"", random.Random(0).randbytes(40_000)], ids=["short", "long"])
+def test_one_flipped_byte_costs_at_most_its_own_record(filler):
+    members = numbered_members(4, filler)
+    sound = list(_parse(io.BufferedReader(io.BytesIO(whole := b"".join(members))), "a.warc.gz"))
+    for at in range(0, len(whole), len(whole) // 700 + 1):
+        flipped = whole[:at] + bytes([whole[at] ^ 0x55]) + whole[at + 1 :]
+        read = list(_parse(io.BufferedReader(io.BytesIO(flipped)), "a.warc.gz"))
+        assert sum(record in read for record in sound) >= 3 and (read == sound or any(damage for _, damage in read))
+
+
+def test_a_bad_member_shows_in_the_derivatives(spark, tmp_path):
+    members = numbered_members(100)
+    members[3] = members[3][:60] + bytes([members[3][60] ^ 0xFF]) + members[3][61:]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    derived = derive_records(read_archives(list_archives(spark, str(tmp_path)))).collect()
+    assert {row.refers_to for row in derived if row.block == b"hi"} == {f"<urn:x:{n}>" for n in range(100) if n != 3}
+    containers = [json.loads(row.block)["Container"] for row in derived if row.warc_type == "metadata"]
+    assert [(each["Record-Number"], each["Damage"]) for each in containers if each["Damage"]] == [(3, "bad compression")]
+    assert len(derived) == 199
+
+
+def test_an_endless_numeric_entity_loses_no_text():
+    page = f"<p>a &#{'9' * 5000}; b &#{'0' * 5000}65; c".encode()
+    assert read_page(Fields(""), page, None).text == "a � b A c"
+
+
+@pytest.mark.parametrize("unit", ['x="<a y" ', "<a x='", '<a x="', "<a ", "<a x=  ", "<script ", "<!-", "&#1"])
+def test_a_hostile_megabyte_is_parsed_in_linear_time(unit):
+    began = time.process_time()
+    read_page(Fields(""), b"<a " + unit.encode() * (1_000_000 // len(unit)), None)
+    assert time.process_time() - began < 5
+
+
+@given(st.lists(st.sampled_from(["<p>", "</p>", "<b>", "<a href='u>v'>", "<!--x-->", "one ", "2", "&lt;", "&#233;"])))
+def test_text_and_links_equal_those_of_the_standard_parser(parts):
+    class Plain(HTMLParser):
+        text, links = "", ()
+
+        def handle_starttag(self, tag, attributes):
+            self.handle_endtag(tag)
+            self.links += tuple(value for _, value in attributes)
+
+        def handle_endtag(self, tag):
+            self.text += "\n" * (tag == "p")
+
+        def handle_data(self, data):
+            self.text += data
+
+    plain, page = Plain(), read_page(Fields(""), "".join(parts).encode(), None)
+    plain.feed("".join(parts))
+    plain.close()
+    assert page.text.splitlines() == [" ".join(line.split()) for line in plain.text.splitlines() if line.strip()]
+    assert tuple(link["url"] for link in page.links) == plain.links
