@@ -3,23 +3,21 @@
 Every word has an automaton that accepts the strings within a few edits of it. Its state is one bit set per number
 of edits (Wu and Manber, "Fast Text Searching Allowing Errors", 1992): bit ``j`` says that what was read so far is
 within that many edits of the word's first ``j`` letters. The automata of all words walk down the trie together, and
-each drops out of a branch as soon as it has no state left.
+each drops out of a branch as soon as it has no state left. Swapping two neighboring letters is one edit too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
 import numpy as np
 
-LONGEST_WORD = 31
-
 # A term that ends with this sign is a stem, and stands for every word that begins with it.
 ANY_ENDING = "-"
 
 
 class NearMatches(NamedTuple):
-    """Word number ``word`` is ``edits`` insertions, deletions or substitutions away from term number ``term``."""
+    """Word number ``word`` is ``edits`` insertions, deletions, substitutions or swaps from term number ``term``."""
 
     word: np.ndarray
     term: np.ndarray
@@ -46,54 +44,73 @@ class TermTrie:
             node.term, node.edits = number, edits
         return root
 
-    def letters(self) -> set[str]:
-        return set(self.children).union(*(child.letters() for child in self.children.values()))
-
     def near_matches(self, words: np.ndarray) -> NearMatches:
-        """Every word and term within the edits that the term allows. Words have 1 to ``LONGEST_WORD`` letters."""
-        steps = _transitions(words, sorted(self.letters()))
-        accepting = np.uint32(1) << np.strings.str_len(words).astype(np.uint32)
-        start = [np.full(len(words), (2 << edits) - 1, np.uint32) for edits in range(self.most_edits + 1)]
-        found = self._walk(steps, accepting, np.arange(len(words)), start)
-        return NearMatches(*np.hstack([np.zeros((3, 0), np.int64), *found]))
-
-    def _walk(
-        self, steps: dict[str, np.ndarray], accepting: np.ndarray, alive: np.ndarray, states: list[np.ndarray]
-    ) -> Iterator[np.ndarray]:
-        """The matches at and below this node, for the words that are still ``alive`` here in the given ``states``."""
-        if self.term is not None:
-            edits = sum(state & accepting[alive] == 0 for state in states)
-            near = edits <= self.edits
-            yield np.stack([alive[near], np.full(near.sum(), self.term), edits[near]])
-        for letter, child in self.children.items():
-            if letter == ANY_ENDING:
-                after = _read_ending(states[: child.most_edits + 1], accepting[alive])
-            else:
-                after = _read_letter(states[: child.most_edits + 1], steps[letter].take(alive))
-            if len(going_on := np.flatnonzero(after[-1] != 0)) == len(alive):
-                yield from child._walk(steps, accepting, alive, after)
-            elif len(going_on):
-                yield from child._walk(steps, accepting, alive[going_on], [state[going_on] for state in after])
-
-
-def _transitions(words: np.ndarray, alphabet: list[str]) -> dict[str, np.ndarray]:
-    """For each letter and word, the bits of the prefixes that end with that letter."""
-    code_points = words.view(np.uint32).reshape(len(words), words.itemsize // 4)
-    row_of = np.full(max(map(ord, alphabet), default=0) + 2, len(alphabet))
-    row_of[list(map(ord, alphabet))] = np.arange(len(alphabet))
-    bits, columns = np.zeros((len(alphabet) + 1, len(words)), np.uint32), np.arange(len(words))
-    for place, letters in enumerate(code_points.T):
-        bits[row_of.take(letters, mode="clip"), columns] |= 2 << place
-    return dict(zip(alphabet, bits))
-
-
-def _read_ending(states: list[np.ndarray], accepting: np.ndarray) -> list[np.ndarray]:
-    """Whichever prefix of its word an automaton has reached, the rest of the word costs no edit."""
-    return [accepting * (state & (accepting | accepting - 1) != 0) for state in states]
-
-
-def _read_letter(states: list[np.ndarray], fits: np.ndarray) -> list[np.ndarray]:
-    after = [states[0] << 1 & fits]
-    for state, with_one_less in zip(states[1:], states):
-        after.append(state << 1 & fits | with_one_less | (with_one_less | after[-1]) << 1)
-    return after
+        """Every word and term within the edits that the term allows. Words may be of any length but 0."""
+        found, branches = [np.zeros((3, 0), np.int64)], [(self, _Automata.of(words, self._letters(), self.most_edits))]
+        while branches:
+            node, automata = branches.pop()
+            if node.term is not None:
+                near = (edits := automata.edits()) <= node.edits
+                found.append(np.stack([automata.words[near], np.full(near.sum(), node.term), edits[near]]))
+            for letter, child in node.children.items():
+                if len((going_on := automata.read(letter, child.most_edits)).words):
+                    branches.append((child, going_on))
+        return NearMatches(*np.hstack(found))
+
+    def _letters(self) -> list[str]:
+        letters, nodes = set(), [self]
+        while nodes:
+            children = nodes.pop().children
+            letters.update(children)
+            nodes += children.values()
+        return sorted(letters)
+
+
+class _Automata(NamedTuple):
+    """The automata of the ``words`` that are still alive, with one array of ``states`` per number of edits.
+
+    ``halfway`` holds, likewise, the places that the last letter has skipped if it began a swap. ``fits`` has, for each
+    letter and for all words, the bits of the prefixes that end with that letter.
+    """
+
+    fits: dict[str, np.ndarray]
+    accepting: np.ndarray
+    words: np.ndarray
+    states: list[np.ndarray]
+    halfway: list[np.ndarray]
+
+    @classmethod
+    def of(cls, words: np.ndarray, alphabet: list[str], most_edits: int) -> Self:
+        """Bit sets are machine words as long as those are wide enough, and Python's integers beyond."""
+        code_points = words.view(np.uint32).reshape(len(words), words.itemsize // 4)
+        bit_set = np.min_scalar_type((2 << max(code_points.shape[1], most_edits)) - 1)
+        row_of = np.full(max(map(ord, alphabet), default=0) + 2, len(alphabet))
+        row_of[list(map(ord, alphabet))] = np.arange(len(alphabet))
+        fits, numbers = np.zeros((len(alphabet) + 1, len(words)), bit_set), np.arange(len(words))
+        for place, letters in enumerate(code_points.T):
+            fits[row_of.take(letters, mode="clip"), numbers] |= 2 << place
+        accepting = 1 << np.strings.str_len(words).astype(bit_set)
+        states = [np.full(len(words), (2 << edits) - 1, bit_set) for edits in range(most_edits + 1)]
+        return cls(dict(zip(alphabet, fits)), accepting, numbers, states, [np.zeros_like(accepting)] * most_edits)
+
+    def edits(self) -> np.ndarray:
+        """How far each whole word is from what was read, or one more than can be told."""
+        return sum(state & self.accepting[self.words] == 0 for state in self.states)
+
+    def read(self, letter: str, most_edits: int) -> Self:
+        """The automata that are within ``most_edits`` after one more letter."""
+        states, halfway = self.states[: most_edits + 1], self.halfway[:most_edits]
+        if letter == ANY_ENDING:
+            # Whichever prefix of its word an automaton has reached, the rest of the word costs no edit.
+            accepting = self.accepting[self.words]
+            after = [accepting * (state & (accepting | accepting - 1) != 0) for state in states]
+        else:
+            fits = self.fits[letter].take(self.words)
+            after = [states[0] << 1 & fits]
+            for state, one_less, swapping in zip(states[1:], states, halfway):
+                after.append(state << 1 & fits | one_less | (one_less | after[-1] | swapping & fits) << 1)
+            halfway = [state << 1 & fits >> 1 for state in states[:-1]]
+        if len(alive := np.flatnonzero(after[-1] != 0)) == len(self.words):
+            return self._replace(states=after, halfway=halfway)
+        after, halfway = ([bits[alive] for bits in sets] for sets in (after, halfway))
+        return self._replace(words=self.words[alive], states=after, halfway=halfway)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from loglode.llm.common.words import Words, binary_array, flat_bytes, split_words
-from loglode.llm.toxicity.automata import ANY_ENDING, LONGEST_WORD, NearMatches, TermTrie
+from loglode.llm.toxicity.automata import ANY_ENDING, NearMatches, TermTrie
 
 # Common English insults, which count until labelled documents say otherwise.
 INSULTS = "asshole bastard cretin dumbass halfwit idiot imbecile jackass loser moron scum scumbag stupid".split()
@@ -18,6 +18,7 @@ INSULTS = "asshole bastard cretin dumbass halfwit idiot imbecile jackass loser m
 _DISGUISES, _DISGUISED = b"013457@$!", b"oieastasi"
 _SIGNS_INSIDE_WORDS = np.isin(np.arange(256), list(b"@$!*"))
 _UNDISGUISED = np.frombuffer(bytes.maketrans(_DISGUISES, _DISGUISED), np.uint8)
+_ORDINARY_LETTERS = 15
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
 _IS_WORD_BYTE = _IS_LETTER | np.isin(np.arange(256), list(b"0123456789*"))
 
@@ -40,13 +41,6 @@ class Term(NamedTuple):
     def allowed_edits(self) -> int:
         return 0 if self.is_stem else (len(self.word) >= 5) + (len(self.word) >= 9)
 
-    @property
-    def lengths(self) -> range:
-        """How many letters a matching word can have."""
-        letters = len(self.word.removesuffix(ANY_ENDING))
-        most = LONGEST_WORD if self.is_stem else min(letters + self.allowed_edits, LONGEST_WORD)
-        return range(letters - self.allowed_edits, most + 1)
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -62,18 +56,27 @@ class Lexicon:
         return TermTrie.of([term.word for term in self.terms], [term.allowed_edits for term in self.terms])
 
     def near_matches(self, words: pa.Array) -> NearMatches:
-        """The words that are a term, a misspelling of one, or a form of a stem."""
-        lengths = sorted({1}.union(*(term.lengths for term in self.terms)))
+        """The words that are a term, a misspelling of one, or a form of a stem.
+
+        Only a stem can match a word that outgrows all terms, and then the letters beyond make no difference. Words of
+        similar length are matched together, so that a long one pads no short one.
+        """
+        telling = 1 + max((len(term.word) + term.allowed_edits for term in self.terms), default=0)
         is_ordinary = pc.is_in(words, pa.array(self.ordinary, words.type)).to_numpy(zero_copy_only=False)
-        tried = np.flatnonzero(np.isin(pc.utf8_length(words).to_numpy(), lengths) & ~is_ordinary)
-        found = self._trie.near_matches(words.take(tried).to_numpy(zero_copy_only=False).astype(f"U{lengths[-1]}"))
-        return found._replace(word=tried[found.word])
+        lengths = pc.utf8_length(words).to_numpy()
+        widths = np.minimum((1 << np.frexp(lengths.clip(_ORDINARY_LETTERS))[1].astype(int)) - 1, telling)
+        found = [np.zeros((3, 0), np.int64)]
+        for width in np.unique(widths).tolist():
+            tried = np.flatnonzero((widths == width) & ~is_ordinary)
+            word, *rest = self._trie.near_matches(words.take(tried).to_numpy(zero_copy_only=False).astype(f"U{width}"))
+            found.append(np.stack([tried[word], *rest]))
+        return NearMatches(*np.hstack(found))
 
     def weigh(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's weight, which is 0 for most, and the number of its nearest term."""
         word, term, edits = self.near_matches(words)
         weight, per_edit = np.array([each[1:] for each in self.terms]).reshape(-1, 2)[term].T
-        best_last = np.lexsort([weight, -edits])
+        best_last = np.lexsort([term, weight, -edits])
         weights, terms = np.zeros(len(words)), np.zeros(len(words), np.int64)
         weights[word[best_last]], terms[word[best_last]] = (weight * per_edit**edits)[best_last], term[best_last]
         return weights, terms
@@ -81,7 +84,8 @@ class Lexicon:
 
 def plain_words(texts: pa.Array) -> Words:
     """Words in lower case, with disguised letters spelled out. Every kind of quotation mark becomes a plain one."""
-    quoted = pc.replace_substring_regex(pc.utf8_lower(texts), "[“”„«»]", '"')
+    doubly_quoted = pc.replace_substring_regex(pc.utf8_lower(texts), r"\pZ»(\PL|$)|[“”„«»]", r'"\1')
+    quoted = pc.replace_substring_regex(doubly_quoted, "[‘’‚‹›]", "'")
     data, bounds = flat_bytes(pc.replace_substring_regex(quoted, r"[^\x00-\x7F\pL\pM\pN]", " "))
     data = data.copy()
     suspects = np.flatnonzero((_UNDISGUISED != np.arange(256)).take(data) | (data == ord("*")))

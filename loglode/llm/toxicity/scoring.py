@@ -5,65 +5,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglode.llm.common.batches import byte_lengths, portions, release_memory
 from loglode.llm.common.documents import doc_id, text
-from loglode.llm.common.words import Words
+from loglode.llm.toxicity.context import SETTINGS, Context
 from loglode.llm.toxicity.lexicon import Lexicon, plain_words
 
 BATCH_BYTES = 2 << 20
 
-# Words that address someone, and words that report or mention speech, in English, German, French and Spanish.
-_ADDRESSING = "you your youre yourself du dich dein toi tu vous eres tú usted".split()
-_REPORTING = (
-    "said says wrote called calls quote quoted word term slur insult "
-    "sagte nannte wort zitat dit traité mot citation dijo llamó palabra cita"
-).split()
-
 # A density is taken over at least this many words, so that one word in a very short text isn't overwhelming.
 _LEAST_WORDS = 40
 
 
-@dataclass(frozen=True)
-class Context:
-    """What a hit is multiplied by: between quotation marks that are at most ``quote_words`` away; or else if within
-    ``cue_words`` someone is ``addressed``, and if speech is ``reported`` there."""
-
-    cue_words: int = 4
-    quote_words: int = 25
-    quoted: float = 0.05
-    reported: float = 0.2
-    addressed: float = 2.0
-
-    def factors(self, words: Words, codes: np.ndarray, vocabulary: pa.Array, hits: np.ndarray) -> np.ndarray:
-        texts = np.searchsorted(words.bounds, hits, "right") - 1
-        first = np.maximum(hits - self.cue_words, words.bounds[texts])
-        stop = np.minimum(hits + self.cue_words + 1, words.bounds[texts + 1])
-
-        def factor_near(cues: list[str], factor: float) -> np.ndarray:
-            is_cue = pc.is_in(vocabulary, pa.array(cues, vocabulary.type)).to_numpy(zero_copy_only=False)
-            places = np.flatnonzero(is_cue.take(codes))
-            return np.where(np.searchsorted(places, stop) > np.searchsorted(places, first), factor, 1.0)
-
-        spoken = factor_near(_ADDRESSING, self.addressed) * factor_near(_REPORTING, self.reported)
-        return np.where(self._is_quoted(words, hits, texts), self.quoted, spoken)
-
-    def _is_quoted(self, words: Words, hits: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        marks = np.append(np.flatnonzero(words.data == ord('"')), len(words.data))
-        following = np.searchsorted(marks, words.starts[hits])
-        is_open = (following - np.searchsorted(marks, words.text_bounds[texts])) % 2 == 1
-        opening, closing = np.searchsorted(words.starts, [marks[following - 1], marks[following]])
-        is_near = np.maximum(hits - opening, closing - hits - 1) <= self.quote_words
-        return is_open & is_near & (marks[following] < words.text_bounds[texts + 1])
-
-
 class Evidence(NamedTuple):
-    """For each text, the ``features`` that its score is made from, and the ``hits`` behind them."""
+    """For each text: the summed weight of its hits in each setting (``amounts``), its ``n_words``, and the ``hits``."""
 
-    features: np.ndarray
+    amounts: np.ndarray
+    n_words: np.ndarray
     hits: pa.Array
 
 
@@ -75,10 +35,16 @@ class ToxicityModel:
     context: Context = Context()
     coefficients: tuple[float, ...] = (-4.0, 2.0, 2.0)
 
+    def log_odds(self, amounts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The log odds that texts with such evidence are toxic."""
+        abuse, (bias, per_amount, per_density) = (amounts * self.context.factors).sum(axis=1), self.coefficients
+        return bias + per_amount * np.log1p(abuse) + per_density * np.log1p(100 * abuse / (n_words + _LEAST_WORDS))
+
     def evidence(self, texts: pa.Array) -> Evidence:
         parts = [self._evidence(texts[rows]) for rows in portions(byte_lengths(texts), BATCH_BYTES)]
         release_memory()
-        return Evidence(np.vstack([part.features for part in parts]), pa.concat_arrays([part.hits for part in parts]))
+        amounts, n_words, hits = zip(*parts)
+        return Evidence(np.vstack(amounts), np.concatenate(n_words), pa.concat_arrays(hits))
 
     def _evidence(self, texts: pa.Array) -> Evidence:
         words = plain_words(texts)
@@ -86,25 +52,23 @@ class ToxicityModel:
         vocabulary = distinct.cast(pa.string())
         weights, terms = self.lexicon.weigh(vocabulary)
         hits = np.flatnonzero((weights > 0).take(codes))
-        abuse = weights[codes[hits]] * self.context.factors(words, codes, vocabulary, hits)
+        settings = self.context.settings(words, codes, vocabulary, hits)
+        abuse = weights[codes[hits]] * self.context.factors[settings]
 
         bounds = np.searchsorted(hits, words.bounds)
-        total = np.bincount(np.repeat(np.arange(len(texts)), np.diff(bounds)), abuse, len(texts))
-        percent = 100 * total / (np.diff(words.bounds) + _LEAST_WORDS)
-        features = np.stack([np.ones(len(texts)), np.log1p(total), np.log1p(percent)], axis=1)
+        amounts = np.zeros((len(texts), SETTINGS))
+        np.add.at(amounts, (np.repeat(np.arange(len(texts)), np.diff(bounds)), settings), weights[codes[hits]])
         names = pa.array([term.word for term in self.lexicon.terms], pa.string()).take(terms[codes[hits]])
         listed = pa.StructArray.from_arrays([vocabulary.take(codes[hits]), names, abuse], ["word", "term", "abuse"])
-        return Evidence(features, pa.ListArray.from_arrays(bounds, listed))
+        return Evidence(amounts, np.diff(words.bounds), pa.ListArray.from_arrays(bounds, listed))
 
     def judge(self, texts: Column) -> Column:
         """A struct of each text's ``score`` and ``hits``."""
 
         @F.arrow_udf("score double, hits array<struct<word: string, term: string, abuse: double>>")
         def judged(batch: pa.Array) -> pa.Array:
-            features, hits = self.evidence(batch)
-            return pa.StructArray.from_arrays(
-                [logistic((features * self.coefficients).sum(axis=1)), hits], ["score", "hits"]
-            )
+            amounts, n_words, hits = self.evidence(batch)
+            return pa.StructArray.from_arrays([logistic(self.log_odds(amounts, n_words)), hits], ["score", "hits"])
 
         return judged(texts)
 
@@ -118,7 +82,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     """One row per document: ``doc_id``, a ``score`` between 0 and 1, and its ``hits`` (``word``, ``term``, ``abuse``).
 
     The score depends on the text alone, so equal texts tie. A null or empty text scores like any text without hits.
-    Nothing is shuffled.
+    Texts and words of any length count whole, other columns are ignored, and an empty table gives no rows. Nothing is
+    shuffled.
     """
     return docs.select(doc_id(), model.judge(text()).alias("judged")).select("doc_id", "judged.*")
 

@@ -7,7 +7,8 @@ from loglode.llm.toxicity.automata import ANY_ENDING
 from loglode.operators.core.joins import lookup
 from loglode.operators.core.snapshots import snapshot
 
-_SHORTEST_STEM = 4
+# A family of words with a longer common beginning goes by its first letters.
+_SHORTEST_STEM, _LONGEST_STEM = 4, 31
 
 
 def unexplained_forms(uses: DataFrame, known_terms: list[str]) -> DataFrame:
@@ -29,7 +30,7 @@ def stem_counts(forms: DataFrame, vocabulary: DataFrame, toxic_share: float, lea
     only, all its stems lean toxic alike, and none stands out.
     """
     harmless = vocabulary.where("clean > toxic").select("word")
-    next_letter = F.expr("substring(word, letters + 1, 1)")
+    next_letter = F.expr(f"if(letters < {_LONGEST_STEM}, substring(word, letters + 1, 1), word)")
     is_family = (F.min("example") < F.max("example")) & (F.min(next_letter) < F.max(next_letter))
     toxic = (
         forms.join(harmless, "word", "left_anti")
@@ -51,6 +52,6 @@ def stem_counts(forms: DataFrame, vocabulary: DataFrame, toxic_share: float, lea
 
 def _with_stems(words: DataFrame) -> DataFrame:
     """Each row once for every ``stem`` of its word, with that stem's number of ``letters``."""
-    letters = F.explode(F.sequence(F.lit(_SHORTEST_STEM), F.length("word")))
+    letters = F.explode(F.sequence(F.lit(_SHORTEST_STEM), F.least(F.length("word"), F.lit(_LONGEST_STEM))))
     cut = words.where(F.length("word") >= _SHORTEST_STEM).withColumn("letters", letters)
     return cut.withColumn("stem", F.concat(F.left("word", "letters"), F.lit(ANY_ENDING)))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from loglode.llm.common.batches import changes, small_batches
 from loglode.llm.common.documents import doc_id, text
-from loglode.llm.toxicity.automata import LONGEST_WORD
 from loglode.llm.toxicity.lexicon import Lexicon, Term, plain_words
 from loglode.llm.toxicity.scoring import BATCH_BYTES, ToxicityModel, logistic
 from loglode.llm.toxicity.stems import stem_counts, unexplained_forms
@@ -20,23 +19,23 @@ from loglode.operators.core.joins import lookup
 from loglode.operators.core.workspace import Workspace
 
 _SURE_WEIGHT = 0.5
+_FACTORS = ("quoted", "reported", "addressed")
+_NUDGE = 1e-5
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """At most ``max_examples`` labelled documents, picked by a hash, yield up to ``max_terms`` words and as many stems.
+    """At most ``max_examples`` labelled documents, picked by a hash, yield all words and stems that pass the tests.
 
     A word becomes a term if the log likelihood ratio for its leaning toxic is ``least_evidence``, and if on average it
     has ``least_share`` of all such evidence in its toxic documents. That share tells abuse from words that only
-    accompany it, such as those of a much-copied toxic document. Up to ``max_ordinary`` look-alikes are excused.
+    accompany it, such as those of a much-copied toxic document. The examples' vocabulary bounds the lexicon.
 
     A stem must pass the same tests, with ``least_forms`` different words in at least two toxic documents. Stems catch
     the inflections and compounds that the labels don't show, which are most of them in a language with few labels.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 1000
-    max_ordinary: int = 20_000
     least_evidence: float = 4.0
     least_share: float = 0.03
     least_forms: int = 3
@@ -70,8 +69,7 @@ def train_toxicity(
         # A stem matches so many words that even a small weight would add up, so a doubtful one is left out.
         terms += _sure(_telling(stem_uses, stems, settings))
 
-        model = replace(prior, lexicon=_with_look_alikes(terms, vocabulary, prior.lexicon, settings))
-        return replace(model, coefficients=_calibrated(model, examples))
+        return _calibrated(replace(prior, lexicon=_with_look_alikes(terms, vocabulary, prior.lexicon)), examples)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -94,7 +92,7 @@ def _distinct_words(examples: DataFrame) -> DataFrame:
             rows = batch.select(["example", "toxic"]).take(pairs >> 32)
             yield rows.append_column("word", distinct.cast(pa.string()).take(pairs.astype(np.uint32)))
 
-    return examples.mapInArrow(split, "example long, toxic int, word string").where(F.length("word") <= LONGEST_WORD)
+    return examples.mapInArrow(split, "example long, toxic int, word string")
 
 
 def _telling(uses: DataFrame, counts: DataFrame, settings: TrainingSettings) -> list[Term]:
@@ -111,11 +109,9 @@ def _telling(uses: DataFrame, counts: DataFrame, settings: TrainingSettings) ->
         .groupBy("word", "toxic", "clean", "chance", evidence.alias("evidence"))
         .agg(F.avg("share").alias("share"))
         .where(F.round("share", 9) >= settings.least_share)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(settings.max_terms)
     )
     terms = []
-    for row in learned.collect():
+    for row in sorted(learned.collect()):
         # Among thousands of words, some reach the least evidence by chance; hardly any reach twice as much.
         belief = 1 / (1 + math.exp(2 * settings.least_evidence - row.evidence))
         terms.append(Term(row.word, belief * _excess(row.toxic, row.clean, row.chance)))
@@ -144,7 +140,7 @@ def _with_prior(learned: list[Term], prior: Lexicon, vocabulary: DataFrame, toxi
     return list(terms.values())
 
 
-def _with_look_alikes(terms: list[Term], vocabulary: DataFrame, prior: Lexicon, settings: TrainingSettings) -> Lexicon:
+def _with_look_alikes(terms: list[Term], vocabulary: DataFrame, prior: Lexicon) -> Lexicon:
     """Excuse the words of clean documents that resemble a term, and trust misspellings less where there are many.
 
     The look-alikes seen in just one clean document estimate how often yet unseen ones will occur (Good and Turing).
@@ -159,31 +155,44 @@ def _with_look_alikes(terms: list[Term], vocabulary: DataFrame, prior: Lexicon,
     words = [term.word for term in terms]
     others = vocabulary.where((F.col("clean") >= F.col("toxic")) & ~F.col("word").isin(words)).select("word", "clean")
     near = others.mapInArrow(resembling, "word string, clean long, term long")
-    alike = near.groupBy("word", "clean").agg(F.collect_list("term").alias("terms"))
-    found = alike.orderBy(F.desc("clean"), "word").limit(settings.max_ordinary).collect()
+    found = near.groupBy("word", "clean").agg(F.collect_list("term").alias("terms")).collect()
     strays = np.bincount([term for row in found if row.clean == 1 for term in row.terms], minlength=len(terms))
     trusted = (term._replace(per_edit=term.per_edit * 2 / (2 + int(count))) for term, count in zip(terms, strays))
     return Lexicon(tuple(trusted), prior.ordinary.difference(words).union(row.word for row in found))
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> tuple[float, ...]:
-    """Logistic regression, drawn toward the model's present coefficients. Equal feature rows are counted by Spark."""
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """Fit the coefficients and the context's factors together by Fisher scoring, drawn toward their present values.
+
+    A factor whose setting the examples never show stays as it is. Equal evidence is counted by Spark.
+    """
 
     @F.arrow_udf("array<double>")
-    def features_of(texts: pa.Array) -> pa.Array:
-        return as_arrays(model.evidence(texts).features.round(2))
+    def evidence_of(texts: pa.Array) -> pa.Array:
+        amounts, n_words, _ = model.evidence(texts)
+        return as_arrays(np.column_stack([amounts.round(3), n_words * amounts.any(axis=1)]))
 
-    counted = examples.groupBy(features_of("text").alias("features")).agg(
+    counted = examples.groupBy(evidence_of("text").alias("evidence")).agg(
         F.sum("toxic").alias("toxic"), F.count("*").alias("rows")
     )
     table = counted.toArrow()
-    table = table.take(np.lexsort(as_matrix(table["features"]).T))
-    features, toxic, rows = as_matrix(table["features"]), table["toxic"].to_numpy(), table["rows"].to_numpy()
-    prior = coefficients = np.array(model.coefficients)
+    table = table.take(np.lexsort(as_matrix(table["evidence"]).T))
+    evidence, toxic, rows = as_matrix(table["evidence"]), table["toxic"].to_numpy(), table["rows"].to_numpy()
+
+    def with_values(values: np.ndarray) -> ToxicityModel:
+        context = replace(model.context, **dict(zip(_FACTORS, np.exp(values[3:]).tolist())))
+        return replace(model, coefficients=tuple(values[:3].tolist()), context=context)
+
+    def log_odds(values: np.ndarray) -> np.ndarray:
+        return with_values(values).log_odds(evidence[:, :-1], evidence[:, -1])
+
+    factors = np.maximum([getattr(model.context, name) for name in _FACTORS], _NUDGE)
+    prior = values = np.concatenate([model.coefficients, np.log(factors)])
+    nudges = _NUDGE * np.eye(len(prior))
     for _ in range(100):
-        chance = logistic(features @ coefficients)
-        slope = features.T @ (toxic - rows * chance) - (coefficients - prior)
-        curvature = features.T * (rows * chance * (1 - chance)) @ features + np.eye(len(prior))
-        step = np.linalg.solve(curvature, slope)
-        coefficients = coefficients + step / max(1.0, np.abs(step).max())
-    return tuple(coefficients.tolist())
+        chance = logistic(log_odds(values))
+        effects = np.stack([log_odds(values + nudge) - log_odds(values - nudge) for nudge in nudges]) / (2 * _NUDGE)
+        slope = effects @ (toxic - rows * chance) - (values - prior)
+        step = np.linalg.solve(effects * (rows * chance * (1 - chance)) @ effects.T + np.eye(len(prior)), slope)
+        values = values + step / max(2.0, np.abs(step).max())
+    return with_values(values)

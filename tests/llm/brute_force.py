@@ -107,9 +107,13 @@ def known_secrets(text):
 
 
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
-    for i, letter in enumerate(one, 1):
-        above, row = row, [i]
+    """Insertions, deletions, substitutions and swaps of neighbors each count 1."""
+    rows = [list(range(len(other) + 1))]
+    for i, letter in enumerate(one):
+        rows.append([i + 1])
         for j, against in enumerate(other):
-            row.append(min(above[j] + (letter != against), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
+            ways = [rows[i][j] + (letter != against), rows[i][j + 1] + 1, rows[-1][j] + 1]
+            if i and j and (one[i - 1], letter) == (against, other[j - 1]):
+                ways.append(rows[i - 1][j - 1] + 1)
+            rows[-1].append(min(ways))
+    return rows[-1][-1]

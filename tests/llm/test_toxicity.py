@@ -1,13 +1,17 @@
 """The abusive sentences here are made up for the tests, and so are the insults of the invented language."""
 
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loglode.llm.toxicity.automata import TermTrie
+from loglode.llm.toxicity.context import ADDRESSING, REPORTING
 from loglode.llm.toxicity.lexicon import Lexicon, Term
 from loglode.llm.toxicity.scoring import ToxicityModel, drop_toxic, score_toxicity
 from loglode.llm.toxicity.training import TrainingSettings, train_toxicity
@@ -17,10 +21,26 @@ from tests.support import rows_of, table
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["grumblox", "snarvik", "dorfling", "plonkard"]
-ABUSIVE = ["You are an IDIOT!!", "you 1d10t", "you stuupid m*ron", "what an imbecille you are", 'a 5" nail, you lo$er']
+ABUSIVE = [
+    "You are an IDIOT!!",
+    "you 1d10t",
+    "you idoit",
+    "you stuupid m*ron",
+    "what an imbecille you are",
+    'a 5" nail, you lo$er, not a 6" one',
+    '"You are a stupid idiot!"',
+    "you're an idiot, aren't you",
+    "3 > 2, you idiot",
+    "> a polite question\nyou idiot",
+]
 HARMLESS = [
     'The sign read "you are an idiot" in red.',
     "The sign read «you are an idiot» in red.",
+    "Le panneau : « tu es un idiot ».",
+    "The sign read 'you're an idiot' in red.",
+    "The sign read ‘you are an idiot’ in red.",
+    'The 5" sign read "you are an idiot" in red.',
+    "> you are an idiot\nThat was unkind.",
     "The word idiot comes from Greek.",
     "You use an idiom when you move closer.",
     "",
@@ -144,3 +164,53 @@ def test_training_on_texts_without_words(spark):
         0 < score < 1
         for score in scores(spark, ["", "?"], train_toxicity(docs, table(spark, [(1, 0), (2, 1)], LABELS)))
     )
+
+
+def test_words_and_terms_of_any_length_match():
+    long_term = "".join(random.Random(0).choices("abcdefgh", k=2000))
+    lexicon = Lexicon((Term("idiot-"), Term(long_term), Term(long_term[:40])))
+    words = ["idiot" + "o" * 35, "idiot" + "o" * 5000, long_term[1:], long_term[:39] + "x", long_term + "xxx", "idio"]
+    assert sorted(zip(*lexicon.near_matches(pa.array(words)))) == [(0, 0, 0), (1, 0, 0), (2, 1, 1), (3, 2, 1)]
+
+
+def test_every_telling_word_is_learned(spark):
+    chance = random.Random(0)
+    planted = ["".join(chance.choices("bcdfghjlpqvwxz", k=9)) for _ in range(1500)]
+    toxic = [" ".join([*planted[first : first + 20], "ta" * turn]) for first in range(0, 1500, 20) for turn in range(6)]
+    model = trained_on(spark, [sentence(seed)[:60] for seed in range(1500)], toxic)
+    assert {term.word for term in model.lexicon.terms} >= set(planted)
+
+
+def test_the_labels_decide_what_a_quotation_weighs(spark):
+    clean, toxic = [sentence(seed) for seed in range(200)], [f"{sentence(seed)} moron" for seed in range(200, 240)]
+    quoting = [f'{sentence(seed)} "moron idiot"' for seed in range(300, 341)]
+    strict = trained_on(spark, clean, toxic + quoting[1:])
+    assert strict.context.quoted > 5 * ToxicityModel().context.quoted
+    assert scores(spark, quoting[:1], strict)[0] >= 0.3 > scores(spark, quoting[:1], ToxicityModel())[0]
+    assert strict.context.reported == pytest.approx(ToxicityModel().context.reported)
+
+
+def plain_log_odds(text, model=ToxicityModel()):
+    words, abuse = list(re.finditer("[a-z]+", text)), 0
+    for place, word in enumerate(words):
+        edits, term = min((brute_force.edit_distance(word[0], term.word), term) for term in model.lexicon.terms)
+        if edits > term.allowed_edits or word[0] in model.lexicon.ordinary:
+            continue
+        before, after = text[: word.start()], text[word.end() :]
+        opening, closing = re.search(r'(?<!\S)"[^"]*\Z', before), re.match(r'[^"]*"(?!\S)', after)
+        is_framed = opening and closing and (before[: opening.start()] + after[closing.end() :]).strip(" \n>")
+        around = {other[0] for other in words[max(0, place - 4) : place + 5]}
+        factor = (2 if around & set(ADDRESSING) else 1) * (0.2 if around & set(REPORTING) else 1)
+        is_quoted = is_framed or before.split("\n")[-1].lstrip().startswith(">")
+        abuse += term.weight * term.per_edit**edits * (0.05 if is_quoted else factor)
+    return -4 + 2 * math.log1p(abuse) + 2 * math.log1p(100 * abuse / (len(words) + 40))
+
+
+PARTS = ["you", "said", "so", "idiot", "mroon", "closer", '"scum', 'loser"', '"well', 'now"', "\n", ">"]
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map(" ".join), min_size=1, max_size=4))
+def test_scores_equal_judging_each_word_on_its_own(texts):
+    amounts, n_words, _ = ToxicityModel().evidence(pa.array(texts))
+    assert ToxicityModel().log_odds(amounts, n_words) == pytest.approx(list(map(plain_log_odds, texts)))
