@@ -47,6 +47,7 @@ def plan_mix(docs: DataFrame, settings: MixSettings, priority: Column | None = N
 
     A null ``source`` is a source of its own. A document without words gets only the copies that its whole source
     gets. Repeated rows are drawn one after the other. The same rows and seed give the same result in any order.
+    A long text is taken whole or not at all. Other columns are ignored, and an empty table gives no rows.
     """
     rows = _numbered(_measured(docs, settings, priority))
     planned = _drawn_in_turn(_ranked(rows, _sources(rows, settings)))

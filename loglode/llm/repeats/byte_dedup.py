@@ -26,7 +26,8 @@ def remove_repeated_bytes(
     """Remove each UTF-8 byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     The other place may be in the same document and may overlap; no string reaches across documents. All occurrences
-    go, so repeated rows lose their whole text, unless it is shorter than ``length``. A null text is empty.
+    go, so repeated rows lose their whole text, unless it is shorter than ``length``. A null text is empty, and a long
+    one is searched whole. Null ids don't matter, other columns are ignored, and an empty table gives no rows.
 
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, the removed byte ``spans``, the remaining
     ``kept_bytes``, and ``text``, which is those bytes without the remains of characters that were cut.

@@ -32,7 +32,8 @@ def remove_repeated_words(
     """Remove each word that lies in ``length`` consecutive words which a document with a smaller id also has.
 
     Words are separated by ASCII white space and compared unchanged. Rows with equal ids take nothing from each other,
-    and a row with a null id neither loses words nor takes any. A null text is empty.
+    and a row with a null id neither loses words nor takes any. A null text is empty, and a long one is searched whole.
+    Other columns are ignored, and an empty table gives no rows.
 
     Returns one row per document: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` by word position, which
     are as long as they can be, and the remaining ``text`` with its own white space.
