@@ -18,6 +18,7 @@ _IS_BREAK = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 
 _BASE = int(odd_multipliers(1)[0])
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_STRETCH = 1 << 14
 _SPACE = pa.scalar(b" ", pa.large_binary())
 
 
@@ -72,21 +73,33 @@ class Block:
     def fingerprints(self, length: int) -> np.ndarray:
         """The polynomial hash of every ``length`` consecutive words, each the difference of two prefix polynomials."""
         lang_hashes = np.uint64([zlib.crc32(lang.as_buffer()) for lang in self.langs])
-        terms = self.vocabulary.hashes()[self.codes] + lang_hashes[self.lang_codes]
-        prefixes = np.cumulative_sum(terms * _powers(_BASE, len(terms)), include_initial=True)
-        windows = prefixes[length:] - prefixes[:-length]
-        return scramble(windows * _powers(_INVERSE_BASE, len(windows)))
+        terms = self.vocabulary.hashes().take(self.codes)
+        terms ^= scramble(lang_hashes).take(self.lang_codes)
+        prefixes = np.cumulative_sum(_times_powers(terms, _BASE), include_initial=True)
+        return _times_powers(prefixes[length:] - prefixes[:-length], _INVERSE_BASE)
 
     def tally(self, length: int, fingerprint_bits: int) -> Tally:
         """Count the phrases of one length, ordered by fingerprint.
 
         Occurrences are counted together only if their words are the same, so a collision never mixes two counts.
         """
-        fingerprints = self.fingerprints(length) >> (64 - fingerprint_bits) << (64 - fingerprint_bits)
+        fingerprints = self.fingerprints(length)
+        fingerprints &= (1 << 64) - (1 << 64 - fingerprint_bits)
         starts = np.flatnonzero(self.pieces[: len(fingerprints)] == self.pieces[length - 1 :])
-        starts = starts[fingerprints[starts].argsort()]
-        runs = run_bounds(self.lang_codes[starts], *(self.codes[starts + i] for i in range(length)))
-        return Tally(fingerprints[starts[runs[:-1]]], np.diff(runs), starts[runs[:-1]])
+        # With each position in the place of its fingerprint's last bits, a plain sort orders both.
+        position_mask = np.uint64((1 << len(fingerprints).bit_length()) - 1)
+        keys = fingerprints[starts]
+        keys &= ~position_mask
+        keys |= starts.view(np.uint64)
+        keys.sort()
+        starts = (keys & position_mask).view(np.int64)
+        keys |= position_mask
+        is_new = np.ones(len(keys) + 1, bool)
+        repeats = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+        is_new[repeats] = self._differ(starts[repeats], starts[repeats - 1], length)
+        runs = np.flatnonzero(is_new)
+        firsts = starts[runs[:-1]]
+        return Tally(fingerprints[firsts], np.diff(runs), firsts)
 
     def spell(self, positions: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
         """The language and the space-joined words of the phrases that start at some positions."""
@@ -95,6 +108,17 @@ class Block:
         parts = (spellings.take(self.codes[positions + i]) for i in range(length))
         return self.langs.take(self.lang_codes[positions]), pc.binary_join_element_wise(*parts, _SPACE)
 
+    def _differ(self, some: np.ndarray, others: np.ndarray, length: int) -> np.ndarray:
+        differ = self.lang_codes[some] != self.lang_codes[others]
+        for shifted in (self.codes[i:] for i in range(length)):
+            differ |= shifted[some] != shifted[others]
+        return differ
 
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+
+def _times_powers(values: np.ndarray, base: int) -> np.ndarray:
+    """Multiply the i-th value by the i-th power, in place and a cache-sized stretch at a time."""
+    powers = np.cumprod(np.full(_STRETCH, base, np.uint64))
+    for start in range(0, len(values), _STRETCH):
+        values[start : start + _STRETCH] *= powers[: len(values) - start]
+        powers *= pow(base, _STRETCH, 1 << 64)
+    return values
