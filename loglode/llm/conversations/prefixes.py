@@ -35,9 +35,8 @@ def numbered_turns(conversations: DataFrame) -> DataFrame:
     """
     turns = referenced_turns(conversations).withColumn("slot", F.xxhash64("conv_id", "turn"))
     shared_slots = turns.groupBy("slot").count().where("count > 1")
-    narrow = lookup(turns, shared_slots, "slot", "left").selectExpr(
-        "conv_id", "turn", "if(count > 1, (role, text), NULL) AS said", "turn_ref", "length(text) AS n_chars", "1 AS one"
-    )
+    derived = ["if(count > 1, (role, text), NULL) AS said", "length(text) AS n_chars", "1 AS one"]
+    narrow = lookup(turns, shared_slots, "slot", "left").selectExpr("conv_id", "turn", "turn_ref", *derived)
     placed = total_before(materialize(narrow), ["conv_id"], ["turn", "said"], "one", "place")
     return placed.select("conv_id", "place", "turn_ref", "n_chars")
 

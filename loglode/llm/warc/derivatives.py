@@ -39,8 +39,8 @@ def derive_records(records: DataFrame, largest_payload: int | None = LARGEST_PAY
     all archive and HTTP headers, whether the digests hold, the title, metas and links, and the conversion's id.
 
     Every response gets metadata, even a damaged one, and so does any damage that hides what a record was. A response
-    gets a conversion if its payload is text of any length, even none; else the metadata says why not. The exception is a
-    compressed payload that inflates beyond ``largest_payload``, unless that is None. Fields that the response lacks
+    gets a conversion if its payload is text of any length, even none; else the metadata says why not. The exception is
+    a compressed payload that inflates beyond ``largest_payload``, unless that is None. Fields that the response lacks
     are left out, a null block is empty, and repeated responses give repeated records. Other columns are ignored, and
     an empty table gives no records.
     """

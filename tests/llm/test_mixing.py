@@ -69,3 +69,21 @@ def test_inclusion_follows_priority_up_to_certainty(spark):
 @pytest.mark.parametrize("operator", [plan_mix, mix_sources])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, [], SOURCED), IN_TURN).collect() == []
+
+
+def test_the_draw_is_the_head_of_the_pareto_ranking(spark):
+    sizes = [2 ** (doc_id % 8) for doc_id in range(200)]
+    docs = documents(spark, [(doc_id, prose(size, doc_id), "web") for doc_id, size in enumerate(sizes)], SOURCED)
+    hashes = rows_of(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text").alias("bits")))
+    draws = [((bits % 2**64 >> 12) + 0.5) / 2**52 for _, bits in hashes]
+    target, low, high = 0.8 * sum(sizes), 0.0, 1.0
+    for _ in range(60):
+        scale = (low + high) / 2
+        low, high = (scale, high) if sum(size * min(1, scale * size) for size in sizes) < target else (low, scale)
+    chances = [min(1, scale * size) for size in sizes]
+    ranks = [(draw / (1 - draw) * (1 - chance) / chance, draw) for draw, chance in zip(draws, chances)]
+    expected, words = [], 0
+    for doc_id in sorted(range(200), key=ranks.__getitem__):
+        expected.append((doc_id, int(words + sizes[doc_id] / 2 < target)))
+        words += sizes[doc_id]
+    assert rows_of(plan_mix(docs, MixSettings([1], budget=0.8)), "doc_id", "copies") == sorted(expected)

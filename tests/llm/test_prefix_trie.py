@@ -21,8 +21,8 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 def plain_trie(rows, family=None):
     """With a ``family``, each conversation borrows up to five turns from the first of so many."""
     original = defaultdict(list)
-    named = ((conv, turn is not None, turn, role or "", text or "") for conv, turn, role, text in rows if conv is not None)
-    for conv, _, _, role, text in sorted(named):
+    filled = ((conv, turn is not None, turn, role or "", text or "") for conv, turn, role, text in rows)
+    for conv, _, _, role, text in sorted(row for row in filled if row[0] is not None):
         original[conv].append((role, text))
     members, ends, children = defaultdict(list), defaultdict(list), defaultdict(list)
     for conv in sorted(original):

@@ -186,7 +186,7 @@ def test_a_bad_member_shows_in_the_derivatives(spark, tmp_path):
     derived = derive_records(read_archives(list_archives(spark, str(tmp_path)))).collect()
     assert {row.refers_to for row in derived if row.block == b"hi"} == {f"<urn:x:{n}>" for n in range(100) if n != 3}
     containers = [json.loads(row.block)["Container"] for row in derived if row.warc_type == "metadata"]
-    assert [(each["Record-Number"], each["Damage"]) for each in containers if each["Damage"]] == [(3, "bad compression")]
+    assert {each["Record-Number"]: each["Damage"] for each in containers if each["Damage"]} == {3: "bad compression"}
     assert len(derived) == 199
 
 
