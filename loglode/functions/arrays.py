@@ -1,5 +1,6 @@
 """Expressions over array columns."""
 
+import json
 import math
 from collections.abc import Callable
 
@@ -19,6 +20,11 @@ def per_position(template: str, size: int) -> Column:
     return F.expr(f"array({', '.join(template.format(i=i) for i in range(size))})")
 
 
+def constant_array(values: list, item_type: str) -> Column:
+    """A long list as one constant. ``lit`` would build an expression of its own for every item."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{item_type}>")
+
+
 def running_totals(values: Column) -> Column:
     """The sums of the first one, two, three, ... values."""
     return F.aggregate(

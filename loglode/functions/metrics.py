@@ -30,12 +30,15 @@ class Metric:
 
     ``cube_diameter`` is the greatest distance between two points that differ by at most 1 on every axis. If it
     is known, tight crowds of points are found in one pass; otherwise they are gathered around pivots.
+
+    From a radius of ``horizon`` on, no axis can rule a pair out, and searches use cells around vantage points.
     """
 
     distance: Distance
     axes: Callable[[Column], Column] | None = None
     cube_diameter: float | None = None
     reach: Callable[[Column], Column] = lambda radius: radius
+    horizon: float = math.inf
 
     @cached_property
     def on_axes(self) -> Column:
@@ -105,11 +108,13 @@ def canberra(dims: int) -> Metric:
     def signed_log(x: Column) -> Column:
         return F.when(x == 0, 0.0).otherwise(F.signum(x) * (F.log(F.abs(x)) + _LOG_SHIFT) / 2)
 
+    horizon = 0.999
     return Metric(
         distance=lambda a, b: _fold(a, b, dims, term),
         axes=lambda coords: F.transform(coords, signed_log),
         cube_diameter=dims,
-        reach=lambda radius: F.when(radius < 0.999, F.atanh(radius) + 1e-12).otherwise(2 * _LOG_SHIFT),
+        reach=lambda radius: F.when(radius < horizon, F.atanh(radius) + 1e-12).otherwise(2 * _LOG_SHIFT),
+        horizon=horizon,
     )
 
 

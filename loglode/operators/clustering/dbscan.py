@@ -19,6 +19,7 @@ from loglode.operators.clustering.density_graph import root_sites
 from loglode.operators.core.joins import extend, fits_broadcast, lookup
 from loglode.operators.core.snapshots import snapshot
 from loglode.operators.spatial.ball_tree import BallTree
+from loglode.operators.spatial.dual_tree import weigh_around
 from loglode.operators.spatial.grid import SLACK
 from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.operators.spatial.neighbors import count_around
@@ -142,7 +143,7 @@ class DbscanModel:
         """Per place with neighbors: how many there are by role, and the lowest cluster that meets each rule."""
         cluster = F.nullif("cluster_id", F.lit(NOISE)).alias("cluster")
         return (
-            self._tree_for(places).weigh_neighbors(places.spread("site_id"), "cluster_id", "is_core")
+            weigh_around(places, self._tree_for(places), "cluster_id", "is_core")
             .groupBy("site_id", cluster)
             .agg(F.expr("sum(n) AS n"), F.expr("sum(if(is_core, n, NULL)) AS n_core"))
             .groupBy("site_id")

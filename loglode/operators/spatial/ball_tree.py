@@ -1,78 +1,144 @@
-"""Exact neighbor counts in crowded places.
+"""Trees of balls over crowded places.
 
-Each crowd is divided into ever smaller balls. A ball wholly within a probe's reach counts as one, and only a ball on
-the edge of that reach is opened. So the fuller a place is, the smaller is the share of its pairs that gets measured.
+Each crowd is cut into packs of bounded size, and each pack is halved again and again. A ball wholly within reach counts
+as one, and only a ball on the edge of that reach is opened. So the fuller a place is, the smaller is the share of its
+pairs that gets measured.
 """
 
-import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loglode.operators.core.joins import lookup
+from loglode.operators.core.batches import as_matrix
+from loglode.operators.core.ordering import number_rows
 from loglode.operators.core.snapshots import Snapshot, snapshot
-from loglode.operators.spatial.crowds import Crowds, name_crowds, summarize_crowds
-from loglode.operators.spatial.grid import SLACK
+from loglode.operators.spatial.crowds import Crowds, summarize_crowds
+from loglode.operators.spatial.curve import with_curve_position
+from loglode.operators.spatial.grid import SLACK, measure_axes
 from loglode.operators.spatial.neighborhood import Neighborhood
-from loglode.session import CROWD_SITES
+from loglode.session import PACK_SITES
 
-# How many times narrower each level's cubes are. With an odd number, cubes around whole numbers nest.
-_CUTS_PER_LEVEL = 3
+# The sites in a ball on each level below the packs. The last level is that of the sites themselves.
+_BALL_SITES = (256, 32, 4, 1)
+_LEVEL_CODES = 8
 
 
 @dataclass(frozen=True)
 class BallTree:
-    """The ``crowds``, the ``levels`` of balls within them, and their ``members``. Each names its ``parent_id``."""
+    """The ``crowds``, their ``members`` in tree order, and the ``balls`` of all levels, which hold ``sizes`` sites.
+
+    A ball is a ``node`` with ``coords``, ``weight``, its radius ``outer``, its ``parent`` and its ``crowd``. Its
+    ``level`` is 0 for a pack. A member knows its ``slot`` in its pack, and the nodes on its ``path``, its own last.
+    """
 
     crowds: Crowds
-    levels: tuple[Snapshot, ...] = ()
+    sizes: tuple[int, ...] = ()
     members: Snapshot | None = None
+    balls: Snapshot | None = None
 
     @classmethod
     def of(cls, hood: Neighborhood, min_sites: int = 1) -> Self:
-        """Divide the crowds of at least ``min_sites`` until a ball holds about a quarter of the smallest crowd."""
+        """Build the tree of the crowds of at least ``min_sites``."""
         crowds = Crowds.find(hood, min_sites)
         if crowds.balls is None:
             return cls(crowds)
-        leaf_sites = CROWD_SITES.of(hood.sites.df) / 4
-        depth = round(math.log(crowds.balls.stats["fullest"] / leaf_sites, _CUTS_PER_LEVEL) / hood.sites.dims)
-        side = 2 * F.col("outer") / (hood.metric.cube_diameter or 1)
-        leaf_width = (side / F.pow(F.col("n_sites") / leaf_sites, 1 / hood.sites.dims)).alias("_width")
-        frames = crowds.balls.select("crowd_id", hood.metric.on_axes.alias("_center"), leaf_width)
-        steps = F.zip_with(hood.metric.on_axes, "_center", lambda own, center: F.try_divide(own - center, "_width"))
-        members = crowds.members.derive(lookup(crowds.members.df, frames, "crowd_id").withColumn("_steps", steps))
-
-        levels, own_columns = [], crowds.members.df.drop("crowd_id").columns
-        for above in reversed(range(depth)):
-            cube = F.struct(
-                "crowd_id", F.expr(f"transform(_steps, step -> rint(step / {_CUTS_PER_LEVEL**above})) AS part")
-            )
-            cut = members.df.select(*own_columns, "_steps", F.col("crowd_id").alias("parent_id"), cube.alias("_cube"))
-            members = snapshot(name_crowds(cut, cut).drop("_cube").sortWithinPartitions("crowd_id"))
-            levels.append(summarize_crowds(hood, members.df.drop("_steps")))
-        return cls(crowds, tuple(levels), members.select(*own_columns, F.col("crowd_id").alias("parent_id")))
+        pack_sites = max(2, min(PACK_SITES.of(hood.sites.df), crowds.balls.stats["fullest"]))
+        sizes = (pack_sites, *(size for size in _BALL_SITES if size < pack_sites))
+        rows = snapshot(_in_tree_order(crowds, pack_sites).withColumn("row", F.monotonically_increasing_id()))
+        path = ", ".join(f"(row - slot % {size}) * {_LEVEL_CODES} + {level}" for level, size in enumerate(sizes))
+        members = rows.derive(rows.df.selectExpr("* EXCEPT (row)", f"array({path}) AS path"))
+        in_balls = members.df.selectExpr("*", "posexplode(slice(path, 1, size(path) - 1)) AS (level, crowd_id)")
+        balls = summarize_crowds(hood, in_balls.selectExpr("* EXCEPT (path)", "get(path, level - 1) AS parent"))
+        return cls(crowds, sizes, members, balls.derive(balls.df.withColumnRenamed("crowd_id", "node")))
+
+    @property
+    def is_inside(self) -> Column:
+        """Whether all of a ball is within the radius of all of the near ball."""
+        return (F.col("distance") + F.col("outer") + F.col("near_outer")) * SLACK <= self.crowds.hood.radius
+
+    def packs(self, *more: str) -> Snapshot:
+        """The topmost balls, with some ``more`` of their columns."""
+        return self.balls.where("level = 0").select("node", "coords", "outer", "weight", *more)
+
+    def meet(self, balls: DataFrame, widest: float, *more: str) -> DataFrame:
+        """Pair balls whose ``outer`` is at most ``widest`` with the packs that they reach."""
+        hood = self.crowds.hood
+        reach = (hood.radius + widest + self.balls.stats["outer"]) * SLACK
+        return hood.pairs(balls, self.packs(*more), reach).where(F.col("distance") <= self._reach)
+
+    def open(self, met: DataFrame, level: int) -> DataFrame:
+        """Replace the near ball of each pair by its children on a ``level``, unless it is wholly in reach.
+
+        A settled ball is joined to itself, under the complement of its node. So a whole descent is one chain of joins.
+        """
+        ball = ("coords", "outer", "weight")
+        if level < len(self.sizes) - 1:
+            children = self.balls.df.where(F.col("level") == level).select("parent", "node", *ball)
+        else:
+            children = self.members.df.withColumn("outer", F.lit(0.0))
+            children = children.selectExpr(f"path[{level - 1}] AS parent", f"path[{level}] AS node", *ball)
+        settled = self.balls.df.where(F.col("level") < level).selectExpr("~node", "node", *ball)
+        is_settled = self.is_inside | (F.col("near_node") % _LEVEL_CODES < level - 1)
+        parent = F.when(is_settled, F.expr("~near_node")).otherwise(F.col("near_node"))
+        opened = met.withColumn("parent", parent).drop("distance", "near_node", *(f"near_{name}" for name in ball))
+        below = self.members.derive(children.union(settled), copies=2)
+        limit = F.when(F.expr("outer + near_outer > 0"), self._reach).otherwise(self.crowds.hood.radius)
+        return self.crowds.hood.meter.pairs(opened, below, "parent", limit)
+
+    def weigh_loose(self, probes: DataFrame, *by: str) -> DataFrame:
+        """As ``weigh_neighbors``, for only the sites outside the crowds."""
+        return _summed(self.crowds.hood.pairs(probes, self.crowds.loose), by)
 
     def weigh_neighbors(self, probes: DataFrame, *by: str) -> DataFrame:
         """Partial sums ``n`` of the weight in reach of each probe's ``site_id``, split by columns of the sites.
 
         The members of a crowd must agree in those columns, because a ball wholly in reach counts as one.
         """
-        hood, roots = self.crowds.hood, self.crowds.balls
-
-        def summed(pairs: DataFrame) -> DataFrame:
-            groups = pairs.groupBy("site_id", *(F.col(f"near_{name}").alias(name) for name in by))
-            return groups.agg(F.sum("near_weight").alias("n"))
-
-        sums = summed(hood.pairs(probes, self.crowds.loose))
-        if roots is None:
-            return sums
-        reach = (F.col("near_outer") + hood.radius) * SLACK
-        is_inside = (F.col("distance") + F.col("near_outer")) * SLACK <= hood.radius
-        met = hood.pairs(probes, roots, (hood.radius + roots.stats["outer"]) * SLACK).where(F.col("distance") <= reach)
-        for below, limit in [*((level, reach) for level in self.levels), (self.members, hood.radius)]:
-            sums = sums.union(summed(met.where(is_inside)))
-            opened = met.where(~is_inside).selectExpr("site_id", "coords", "near_crowd_id AS parent_id")
-            met = hood.meter.pairs(opened, below, "parent_id", limit)
-        return sums.union(summed(met))
+        if self.balls is None:
+            return self.weigh_loose(probes, *by)
+        met = self.meet(probes.selectExpr("site_id", "coords", "0D AS outer"), 0, *by)
+        for level in range(1, len(self.sizes)):
+            met = self.open(met, level)
+        return self.weigh_loose(probes, *by).union(_summed(met, by))
+
+    @property
+    def _reach(self) -> Column:
+        return (F.col("outer") + F.col("near_outer") + self.crowds.hood.radius) * SLACK
+
+
+def _summed(pairs: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    groups = pairs.groupBy("site_id", *(F.col(f"near_{name}").alias(name) for name in by))
+    return groups.agg(F.sum("near_weight").alias("n"))
+
+
+def _in_tree_order(crowds: Crowds, pack_sites: int) -> DataFrame:
+    """The members, pack by pack, with their ``slot``. A crowd too large for one pack is cut along a curve."""
+    hood, members = crowds.hood, crowds.members.df.withColumnRenamed("crowd_id", "crowd")
+    numbered = members.withColumn("_number", F.lit(0))
+    if crowds.balls.stats["fullest"] > pack_sites:
+        on_curve = with_curve_position(members, hood.metric, measure_axes(hood.sites, hood.metric))
+        numbered = number_rows(on_curve, ["crowd", "_coarse", "_fine", "site_id"], "_number")
+    pack = F.expr(f"_number div {pack_sites} AS _pack")
+    packs = numbered.select(*members.columns, pack, hood.metric.on_axes.alias("_axes"))
+
+    def arrange(sites: pa.Table) -> pa.Table:
+        arranged = sites.drop_columns(["_pack", "_axes"]).take(_halving_order(as_matrix(sites["_axes"])))
+        return arranged.append_column("slot", pa.array(np.arange(sites.num_rows)))
+
+    by_pack = packs.repartition(crowds.sites.tasks, "crowd", "_pack").groupBy("crowd", "_pack")
+    return by_pack.applyInArrow(arrange, StructType(list(members.schema)).add("slot", "long"))
+
+
+def _halving_order(values: np.ndarray) -> np.ndarray:
+    """Order rows so that each aligned run of 8, 16, 32, ... is cut in the middle across its longest side."""
+    order = slots = np.arange(len(values))
+    for bits in range((len(values) - 1).bit_length(), 2, -1):
+        ordered, starts = values[order], slots[:: 1 << bits]
+        longest = (np.maximum.reduceat(ordered, starts) - np.minimum.reduceat(ordered, starts)).argmax(axis=1)
+        order = order[np.lexsort([ordered[slots, longest[slots >> bits]], slots >> bits])]
+    return order

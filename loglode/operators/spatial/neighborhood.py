@@ -14,6 +14,7 @@ from loglode.operators.core.joins import keep_keys, match
 from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.spatial.grid import GRID_AXES, Grid, measure_axes, metric_with_axes
 from loglode.operators.spatial.sites import Sites
+from loglode.operators.spatial.vantage import VantagePoints
 
 _MOST_AXES = 8
 _CELLS_PER_PROBE = 8
@@ -60,6 +61,7 @@ class Neighborhood:
         self.sites = sites
         self.radius = float(radius)
         self.metric = metric_with_axes(metric, sites)
+        self.is_euclidean = metric == "euclidean"
         self.isolated = metric in _NORMS and sites.spacing > radius
         self.axes = self._choose_axes()
 
@@ -69,24 +71,36 @@ class Neighborhood:
 
     def pairs(self, probes: DataFrame, targets: Snapshot, radius: float | None = None) -> DataFrame:
         """Each probe with each target in reach, whose columns get the prefix ``near_``, and their ``distance``."""
-        limit = F.lit(radius or self.radius)
+        limit = radius or self.radius
         left, right = self._in_cells(probes, targets.df, limit)
         return self.meter.pairs(left, targets.derive(right), "_cell", limit)
 
     def around(self, probes: DataFrame, rows: DataFrame) -> DataFrame:
         """The ``rows`` in any cell that a probe reaches. If the probes are few, the rows are only scanned."""
-        searches, placed = self._in_cells(probes, rows, F.lit(self.radius))
+        searches, placed = self._in_cells(probes, rows, self.radius)
         return keep_keys(placed, searches, "_cell").drop("_cell")
 
+    def among(self, sites: Sites) -> Self:
+        """The same search among other sites."""
+        moved = copy(self)
+        moved.sites = sites
+        return moved
+
     def narrowed_to(self, probes: DataFrame) -> Self:
         """The same search among only the sites ``around`` some probes."""
-        narrowed, near = copy(self), snapshot(self.around(probes, self.sites.df))
-        narrowed.sites = replace(self.sites, df=near.df, rows=near.rows, size=near.size)
-        return narrowed
+        near = snapshot(self.around(probes, self.sites.df))
+        return self.among(replace(self.sites, df=near.df, rows=near.rows, size=near.size))
+
+    @cached_property
+    def _vantage_points(self) -> VantagePoints:
+        return VantagePoints.among(self.sites, self.metric)
 
-    def _in_cells(self, probes: DataFrame, targets: DataFrame, limit: Column) -> tuple[DataFrame, ...]:
+    def _in_cells(self, probes: DataFrame, targets: DataFrame, radius: float) -> tuple[DataFrame, ...]:
         if self.isolated:
             return tuple(side.withColumn("_cell", F.xxhash64("coords")) for side in (probes, targets))
+        if radius >= self.metric.horizon and self.sites.rows:
+            return self._vantage_points.cells(probes, targets, radius)
+        limit = F.lit(radius)
         grid = Grid(self.metric, self.axes, self.metric.reach(limit) * _cell_width(len(self.axes)))
         return grid.cells_within(probes, limit), grid.own_cell(targets)
 

@@ -9,6 +9,7 @@ from loglode.functions.metrics import MetricChoice, resolve_metric
 from loglode.operators.core.joins import lookup
 from loglode.operators.core.snapshots import snapshot
 from loglode.operators.spatial.ball_tree import BallTree
+from loglode.operators.spatial.dual_tree import weigh_trees
 from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.operators.spatial.sites import Sites
 
@@ -39,7 +40,7 @@ def neighbor_counts(points: DataFrame, radius: float, metric: MetricChoice = "eu
 
 def count_around(points: DataFrame, sites: Sites, tree: BallTree) -> DataFrame:
     """The points that lie on ``sites``, with the total weight ``n_neighbors`` of all sites in their reach."""
-    neighbors = tree.weigh_neighbors(sites.select("site_id", "coords").spread("site_id"))
+    neighbors = weigh_trees(tree, tree)
     return sites.to_points(points, neighbors.groupBy("site_id").agg(F.sum("n").alias("n_neighbors")))
 
 

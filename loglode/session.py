@@ -37,6 +37,9 @@ PAIR_SLICE_ROWS = Limit("spark.loglode.pairSliceRows", 4096)
 CROWD_SITES = Limit("spark.loglode.crowdSites", 32)
 CROWD_PAIRS = Limit("spark.loglode.crowdPairs", 2_000_000)
 
+# The sites of a crowd that form one pack, which meets one other pack at a time.
+PACK_SITES = Limit("spark.loglode.packSites", 2048)
+
 # What one task holds in memory when it merges components, searches a tree of boxes or elects leaders.
 EDGES_PER_TASK = Limit("spark.loglode.edgesPerTask", 1_000_000)
 TREE_SITES_PER_TASK = Limit("spark.loglode.treeSitesPerTask", 32_768)
@@ -49,6 +52,9 @@ TOPIC_COLUMNS = Limit("spark.loglode.topicColumns", 64)
 # The most numbers in a model that every task holds. Larger topic models stay in a table.
 MODEL_VALUES = Limit("spark.loglode.modelValues", 20_000_000)
 
+# The most numbers in centers against all of which k-means measures every site. Beyond it, keeping bounds pays.
+CENTER_VALUES = Limit("spark.loglode.centerValues", 1_000_000)
+
 
 def build_session(app_name: str, master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Whatever is not given here comes from ``spark-submit``."""

@@ -18,6 +18,7 @@ AT_SCALE = {
     session.BROADCAST_BYTES.key: -1,
     session.KEY_SLICE_ROWS.key: 20,
     session.PAIR_SLICE_ROWS.key: 40,
+    session.PACK_SITES.key: 10,
     session.EDGES_PER_TASK.key: 60,
     session.TREE_SITES_PER_TASK.key: 30,
     session.LEADER_SITES_PER_TASK.key: 25,
@@ -53,15 +54,16 @@ def rows_of(df, *names):
     return sorted((tuple(row) for row in df.select(*names or df.columns).collect()), key=_sort_key)
 
 
-def rows_shuffled(df):
-    """The rows that shuffles have written while a table was computed."""
+def rows_shuffled(df, carrying=""):
+    """The rows that shuffles have written while a table was computed, or only those whose schema spells some text."""
 
     def under(plan):
         if plan.nodeName() == "AdaptiveSparkPlan":
             return under(plan.executedPlan())
         if plan.nodeName().endswith("QueryStage"):
             return under(plan.plan())
-        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        counts = plan.nodeName() == "Exchange" and carrying in plan.schema().catalogString()
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if counts else 0
         return own + sum(under(plan.children().apply(child)) for child in range(plan.children().size()))
 
     return under(df._jdf.queryExecution().executedPlan())
