@@ -3,24 +3,26 @@
 Sites that follow each other along a Z-order curve are usually close, which gives each site an upper bound on
 the distance to its k-th neighbor. One join then finds everything within that bound: each site searches a grid
 whose cells are about as wide as its own bound, so knots and lone outliers both meet few candidates.
+
+Euclidean points with more values than a grid has axes are searched in pivot cells instead.
 """
 
-import sys
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import Metric, MetricChoice
 from loglode.operators.core.snapshots import Snapshot, snapshot
-from loglode.operators.spatial.grid import Axis, Grid, measure_axes, metric_with_axes
+from loglode.operators.spatial.curve import with_curve_position
+from loglode.operators.spatial.grid import GRID_AXES, Axis, Grid, measure_axes, metric_with_axes
 from loglode.operators.spatial.neighborhood import PairMeter
 from loglode.operators.spatial.sites import Sites
+from loglode.operators.wide.nearest_join import nearest_join
 from loglode.session import BROADCAST_BYTES
 
-_CURVE_AXES = 8
 _SEARCH_AXES = 6
 
 # Each grid's cells are this many times as wide as those of the next finer one.
@@ -33,7 +35,10 @@ def nearest_neighbors(points: DataFrame, metric: MetricChoice = "euclidean") ->
     Both are null only if there is no other point.
     """
     sites = Sites.of(points)
-    return with_nearest(points, sites, _within_bound(sites, metric, k=1))
+    if metric != "euclidean" or sites.dims <= GRID_AXES:
+        return with_nearest(points, sites, _within_bound(sites, metric, k=1))
+    found = nearest_join(sites.where("weight = 1").select("*", F.col("site_id").alias("except_id")), sites)
+    return with_nearest(points, sites, found.withColumn("distance", F.sqrt("sq_distance")))
 
 
 def with_nearest(points: DataFrame, sites: Sites, candidates: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def _within_bound(sites: Sites, choice: MetricChoice, k: int) -> DataFrame:
     axes = measure_axes(sites, metric)
     bound, layer = F.col("_bound"), F.col("_layer")
     own_layer = F.ceil(F.log(_LAYER_FACTOR, F.greatest(2 * metric.reach(bound), F.lit(1e-300))))
-    bounded = _with_bound(sites, metric, axes[:_CURVE_AXES], k).where(F.col("weight") <= k)
+    bounded = _with_bound(sites, metric, axes, k).where(F.col("weight") <= k)
     probes = snapshot(bounded.withColumn("_layer", own_layer))
 
     grid = Grid(metric, tuple(axis.index for axis in axes[:_SEARCH_AXES]), F.pow(_LAYER_FACTOR, layer), layer)
@@ -121,29 +126,10 @@ def _with_bound(sites: Sites, metric: Metric, axes: list[Axis], k: int) -> DataF
     distances = F.sort_array(F.transform(others, lambda other: metric.distance(F.col("coords"), other)))
     bound = F.get(distances, F.when(has_enough, k).otherwise(F.size(anywhere)) - 1)
     return (
-        _with_curve_position(sites.spread("site_id"), metric, axes)
+        with_curve_position(sites.spread("site_id"), metric, axes)
         .repartitionByRange(sites.tasks, "_coarse", "_fine", "site_id")
         .withColumn("_run", F.spark_partition_id())
         .repartitionById(sites.tasks, "_run")
         .withColumn("_beside", F.expr(f"array_compact(array({', '.join(beside)}))"))
         .select(*sites.df.columns, bound.alias("_bound"))
     )
-
-
-def _with_curve_position(sites: DataFrame, metric: Metric, axes: list[Axis]) -> DataFrame:
-    """Add the interleaved bits of the sites' positions, the leading ones as ``_coarse`` and the rest as ``_fine``."""
-    bits = min(24, 62 // len(axes))
-    span = min(16 * (axes[0].hi - axes[0].lo), sys.float_info.max) or 1.0
-    shares = [f"greatest(0, least(1, (_axes[{axis.index}] - {axis.lo!r}D) / {span!r}D + 0.5))" for axis in axes]
-    positions = [f"floor({share} * {4**bits - 1}) AS _at{i}" for i, share in enumerate(shares)]
-
-    def interleaved(part: str) -> Column:
-        """Reading a number's binary digits in base ``2 ** n`` leaves ``n - 1`` free bits between them."""
-        spaced = (f"bigint(conv(bin(_at{i} {part}), {2 ** len(axes)}, 10)) * {2**i}" for i in range(len(axes)))
-        return F.expr(" + ".join(spaced))
-
-    return (
-        sites.withColumn("_axes", metric.on_axes)
-        .selectExpr(*sites.columns, *positions)
-        .withColumns({"_coarse": interleaved(f"div {2**bits}"), "_fine": interleaved(f"% {2**bits}")})
-    )
