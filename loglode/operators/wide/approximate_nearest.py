@@ -1,13 +1,16 @@
 """Approximate nearest neighbors from random projection trees, refined through the neighbors of neighbors.
 
-A tree halves the sites along one random direction after another, and then halves the same directions again. So a
-site's path is a sort key, and one sort builds the whole tree (Tao, Yi, Sheng and Kalnis, "Quality and Efficiency in
-High Dimensional Nearest Neighbor Search", 2009). A site is measured only against the few others in its leaves and
-against its neighbors' neighbors (Dong, Charikar and Li, 2011), so a pass's work per site doesn't grow with the table.
+A tree halves the sites at the median of one random direction after another, and then halves the same directions at
+their quartiles, and so on. So a site's path is a sort key, and one sort builds the whole tree (Tao, Yi, Sheng and
+Kalnis, "Quality and Efficiency in High Dimensional Nearest Neighbor Search", 2009). A site is measured only against the
+few others in its leaves, and against those that share a neighbor with it in either direction (Dong, Charikar and Li,
+2011), so a pass's work per site doesn't grow with the table.
+
 The number of passes does: it is set by comparing the answers for some test sites with their exact nearest distances.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -16,18 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglode.functions.geometry import squared_distances
-from loglode.functions.metrics import euclidean
-from loglode.operators.clustering.kmeans import SEED, Moments
-from loglode.operators.core.batches import as_matrix, meet_groups, reduce_batches, row_chunks
+from loglode.operators.core.batches import as_matrix, reduce_batches, row_chunks
+from loglode.operators.core.joins import lookup, shuffled_lookup
 from loglode.operators.core.ordering import number_rows
 from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.spatial.nearest import with_nearest
 from loglode.operators.spatial.sites import Sites
+from loglode.operators.wide.boxes import Spots
+from loglode.operators.wide.nearest_join import nearest_join
+from loglode.operators.wide.pivot_cells import Nearest
+
+SEED = 42
 
 _PAIR = ("site_id", "near_site_id")
 _MEASURED = "site_id long, near_site_id long, distance double"
-_BLOCK_SITES = 8192
+_QUANTILES = 1024
 
 # So many test sites measure a recall of 98% with a standard error of 0.3%, however large the table is.
 _TEST_SITES = 2000
@@ -53,10 +59,15 @@ class _RecallTest(NamedTuple):
 
     @classmethod
     def of(cls, sites: Sites, seed: int) -> Self:
-        places = sites.df.select("site_id", "coords")
-        tests = places.orderBy(F.xxhash64("site_id", F.lit(seed)), "site_id").limit(_TEST_SITES).toArrow()
-        nearest = reduce_batches(places, lambda batch: _nearest_others(tests, batch)["distance"].to_numpy(), np.minimum)
-        return cls(tests["site_id"].to_pylist(), nearest)
+        tests = _sample(sites, _TEST_SITES, seed)
+
+        def nearest_in(batch: pa.RecordBatch) -> np.ndarray:
+            nearest, everyone = Nearest.within(np.full(len(tests.ids), np.inf), 1), np.arange(len(tests.ids))
+            for some in (batch[chunk] for chunk in row_chunks(batch.num_rows, len(tests.ids))):
+                nearest.improve(everyone, tests, Spots(some["site_id"].to_numpy(), as_matrix(some["coords"])))
+            return np.sqrt(nearest.squared[:, 0])
+
+        return cls(tests.ids.tolist(), reduce_batches(sites.df.select("site_id", "coords"), nearest_in, np.minimum))
 
     def share_within(self, ratio: float, graph: Snapshot) -> float:
         """The share of the test sites that have a neighbor within ``ratio`` times their nearest distance."""
@@ -71,78 +82,49 @@ def approximate_nearest(
     """Add a near other point's ``neighbor_id`` and the true ``distance`` to it; an equal point always wins.
 
     Passes go on until a ``recall`` share of the test sites has a neighbor within ``ratio`` times the exact nearest
-    distance. If that takes as many candidates per site as there are sites, all pairs are measured instead.
+    distance. If that takes as many candidates per site as there are sites, the exact nearest is sought instead.
     """
     sites = Sites.of(points)
     if sites.rows > forest.leaf_sites:
-        moments, test, random, graph = Moments.of(sites), _RecallTest.of(sites, seed), np.random.default_rng(seed), None
+        test, sample = _RecallTest.of(sites, seed), _sample(sites, _QUANTILES, seed + 1).coords
+        random, graph = np.random.default_rng(seed), None
         for _ in range(math.ceil(sites.rows / (forest.trees * forest.leaf_sites))):
-            found = _leaf_neighbors(sites, moments, forest, random)
-            if graph:
-                found = found.union(graph.df.select(*_PAIR, "distance")).union(_through_neighbors(graph, sites))
-            graph = _nearest_few(found, forest.neighbors)
+            groups = _leaves(sites, sample, forest, random)
+            found = _nearest_in_groups(groups.union(_circles(graph, forest)) if graph else groups, sites, forest)
+            graph = _nearest_few(found.union(graph.df.drop("place")) if graph else found, forest.neighbors)
             if test.share_within(ratio, graph) >= recall:
                 return with_nearest(points, sites, graph.df)
-    return with_nearest(points, sites, _nearest_few(_block_neighbors(sites), 1).df)
-
-
-def _nearest_others(some: pa.Table, others: pa.Table | pa.RecordBatch) -> pa.Table:
-    """Each site's exact nearest among ``others``, at an infinite distance if they hold only the site itself."""
-    ids, coords = some["site_id"].to_numpy(), as_matrix(some["coords"])
-    other_ids, other_coords = others["site_id"].to_numpy(), as_matrix(others["coords"])
-    near_ids, distances = ids.copy(), np.full(len(ids), np.inf)
-    for chunk in row_chunks(len(ids), len(other_ids)):
-        squared, error = squared_distances(coords[chunk], other_coords)
-        is_other = ids[chunk, None] != other_ids
-        least = squared.min(axis=1, keepdims=True, where=is_other, initial=np.inf)
-        # Those that the matrix product can't tell from the nearest are measured again directly.
-        for row, is_rival in enumerate(is_other & ~(squared > least + 2 * error), chunk.start):
-            if len(rivals := np.flatnonzero(is_rival)):
-                exact = np.linalg.norm(other_coords[rivals] - coords[row], axis=1)
-                near_ids[row], distances[row] = other_ids[rivals[exact == exact.min()]].min(), exact.min()
-    return pa.table([ids, near_ids, distances], [*_PAIR, "distance"])
-
-
-def _block_neighbors(sites: Sites) -> DataFrame:
-    """Each site's exact nearest other in each block of the table."""
-    blocks = math.ceil(sites.rows / _BLOCK_SITES) or 1
-    own, every = f"int(pmod(xxhash64(site_id), {blocks}))", f"explode(sequence(0, {blocks - 1}))"
-    some = sites.df.selectExpr("site_id", "coords", f"{own} AS block", f"{every} AS near_block")
-    others = sites.df.selectExpr("site_id", "coords", f"{every} AS block", f"{own} AS near_block")
-    tasks = sites.derive(some, copies=blocks).tasks
-    return meet_groups(some, others, ["block", "near_block"], tasks, _nearest_others, _MEASURED)
-
-
-def _leaf_neighbors(sites: Sites, moments: Moments, forest: Forest, random: np.random.Generator) -> DataFrame:
-    """Each site's nearest others in its leaf of each of some new trees."""
-
-    def measure(leaf: pa.Table) -> pa.Table:
-        ids, coords = leaf["site_id"].to_numpy(), as_matrix(leaf["coords"])
-        squared = squared_distances(coords, coords)[0]
-        np.fill_diagonal(squared, np.inf)
-        nearest = squared.argsort(axis=1)[:, : min(forest.neighbors, len(ids) - 1)]
-        distances = np.linalg.norm(coords[:, None] - coords[nearest], axis=2)
-        return pa.table([ids.repeat(nearest.shape[1]), ids[nearest.ravel()], distances.ravel()], [*_PAIR, "distance"])
+    exact = nearest_join(sites.select("*", F.col("site_id").alias("except_id")), sites)
+    return with_nearest(points, sites, exact.withColumn("distance", F.sqrt("sq_distance")))
+
+
+def _sample(sites: Sites, size: int, seed: int) -> Spots:
+    drawn = sites.df.orderBy(F.xxhash64("site_id", F.lit(seed)), "site_id").limit(size).toArrow()
+    return Spots(drawn["site_id"].to_numpy(), as_matrix(drawn["coords"]))
 
+
+def _leaves(sites: Sites, sample: np.ndarray, forest: Forest, random: np.random.Generator) -> DataFrame:
+    """Each ``site_id`` with its ``group``: its leaf in each of some new trees."""
     leaves = math.ceil(sites.rows / forest.leaf_sites)
-    directions = random.normal(size=(forest.trees, sites.dims, leaves.bit_length() + 1))
-    paths = sites.spread("site_id").select("site_id", F.posexplode(_paths(directions, moments)).alias("tree", "path"))
+    directions = random.normal(size=(forest.trees, leaves.bit_length() + 1, sites.dims))
+    paths = sites.spread("site_id").select("site_id", F.posexplode(_paths(directions, sample)).alias("tree", "path"))
     placed = number_rows(paths, ["tree", "path", "site_id"], "number")
-    leaf = F.expr(f"cast(number AS decimal(19)) * {leaves} div {sites.rows}")
-    members = _with_coords(placed.select("site_id", leaf.alias("leaf")), sites)
-    by_leaf = members.repartition(sites.tasks, "leaf").groupBy("leaf")
-    return by_leaf.applyInArrow(measure, _MEASURED)
+    return placed.selectExpr("site_id", f"cast(number AS decimal(19)) * {leaves} div {sites.rows} AS group")
+
 
+def _paths(directions: np.ndarray, sample: np.ndarray) -> Column:
+    """For each tree, the interleaved bits of a site's quantiles in a ``sample`` along that tree's ``directions``.
 
-def _paths(directions: np.ndarray, moments: Moments) -> Column:
-    """For each tree, the interleaved bits of a site's places along that tree's ``directions``."""
-    spread = math.sqrt(moments.cost / (moments.weight or 1)) or 1.0
+    Unlike a mean or a variance, a quantile doesn't care how far out an outlier lies.
+    """
+    middle, axes = np.median(sample, axis=0), directions.reshape(-1, directions.shape[2])
+    marks, shares = np.sort(axes @ (sample - middle).T), np.linspace(0, 2**32 - 1, len(sample))
 
     @F.arrow_udf("array<binary>")
     def paths(coords: pa.Array) -> pa.Array:
-        by_tree = (as_matrix(coords) - moments.mean) @ directions / spread
-        projected = by_tree.swapaxes(0, 1).reshape(-1, directions.shape[2])
-        places = ((np.arctan(projected) / np.pi + 0.5) * (2**32 - 1)).astype(">u4", order="C")
+        projected = np.nan_to_num(axes @ (as_matrix(coords) - middle).T)
+        quantiles = np.column_stack([np.interp(values, own, shares) for values, own in zip(projected, marks)])
+        places = quantiles.reshape(-1, directions.shape[1]).astype(">u4", order="C")
         bits = np.unpackbits(places.view(np.uint8), axis=1).reshape(*places.shape, 32)
         keys = np.packbits(bits.swapaxes(1, 2).reshape(len(places), -1), axis=1)
         return pa.ListArray.from_arrays(np.arange(len(coords) + 1) * len(directions), [key.tobytes() for key in keys])
@@ -150,18 +132,47 @@ def _paths(directions: np.ndarray, moments: Moments) -> Column:
     return paths("coords")
 
 
-def _through_neighbors(graph: Snapshot, sites: Sites) -> DataFrame:
-    """Each site with its neighbors' neighbors."""
-    inward = _with_coords(graph.df.selectExpr("site_id", "near_site_id AS via"), sites)
-    onward = _with_coords(graph.df.selectExpr("site_id AS via", "near_site_id"), sites, "near_")
-    pairs = inward.join(onward.hint("merge"), "via").where("site_id != near_site_id")
-    return pairs.select(*_PAIR, euclidean(sites.dims).distance(F.col("coords"), F.col("near_coords")))
+def _circles(graph: Snapshot, forest: Forest) -> DataFrame:
+    """Each site's circle as a ``group``: its own neighbors, and the sites that have it for a neighbor.
 
-
-def _with_coords(rows: DataFrame, sites: Sites, end: str = "") -> DataFrame:
-    """Add the ``coords`` of the site at one ``end``. Broadcasts of them would pile up from pass to pass."""
-    places = sites.df.selectExpr(f"site_id AS {end}site_id", f"coords AS {end}coords")
-    return rows.join(places.hint("merge"), f"{end}site_id")
+    A hub is the neighbor of very many. Those are dealt into slices, and its own neighbors join every slice.
+    """
+    inward = graph.df.selectExpr("near_site_id AS via", "site_id", "true AS is_inward")
+    outward = graph.df.selectExpr("site_id AS via", "near_site_id", "false")
+    hubs = inward.groupBy("via").agg(F.ceil(F.count("*") / forest.leaf_sites).alias("slices")).where("slices > 1")
+    members = lookup(inward.union(outward), hubs, "via", "left").fillna({"slices": 1})
+    slices = "explode(if(is_inward, array(pmod(xxhash64(site_id), slices)), sequence(0L, slices - 1))) AS slice"
+    return members.selectExpr("*", slices).selectExpr("site_id", "xxhash64(via, slice) AS group").distinct()
+
+
+def _nearest_in_groups(members: DataFrame, sites: Sites, forest: Forest) -> DataFrame:
+    """Each site's nearest others in each of its groups. Groups of equal size are measured together."""
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed, sizes = batch["sites"].flatten(), batch["sites"].value_lengths().to_numpy()
+            ids, coords = listed.field("site_id").to_numpy(), as_matrix(listed.field("coords"))
+            for size in np.unique(sizes[sizes > 1]).tolist():
+                rows = (sizes.cumsum() - sizes)[sizes == size, None] + np.arange(size)
+                for some in (rows[chunk] for chunk in row_chunks(len(rows), size * coords.shape[1], least_rows=1)):
+                    yield _nearest_within(ids[some], coords[some], min(forest.neighbors, size - 1))
+
+    # Broadcasts of the vectors would pile up from pass to pass.
+    placed = shuffled_lookup(members, sites.df.select("site_id", "coords"), "site_id").repartition(sites.tasks, "group")
+    listed = F.sort_array(F.collect_list(F.struct("site_id", "coords"))).alias("sites")
+    return placed.groupBy("group").agg(listed).mapInArrow(measure, _MEASURED)
+
+
+def _nearest_within(ids: np.ndarray, coords: np.ndarray, count: int) -> pa.RecordBatch:
+    """For a stack of equally large groups, the ``count`` nearest others of each site in its group."""
+    groups, size = ids.shape
+    centered = coords - np.median(coords[:, :5], axis=1, keepdims=True)
+    farness = np.vecdot(centered, centered)[:, None] - 2 * centered @ centered.mT
+    farness[:, np.arange(size), np.arange(size)] = np.inf
+    nearest = np.arange(groups)[:, None, None], farness.argpartition(count - 1)[..., :count]
+    gaps = coords[nearest] - coords[:, :, None]
+    columns = [ids.repeat(count), ids[nearest].ravel(), np.sqrt(np.vecdot(gaps, gaps)).ravel()]
+    return pa.record_batch(columns, [*_PAIR, "distance"])
 
 
 def _nearest_few(found: DataFrame, neighbors: int) -> Snapshot:

@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglode.functions.metrics import METRICS, manhattan
+from loglode.operators.core.snapshots import snapshot
 from loglode.operators.spatial.ball_tree import BallTree
 from loglode.operators.spatial.nearest import core_distances, nearest_neighbors
 from loglode.operators.spatial.neighborhood import Neighborhood
 from loglode.operators.spatial.neighbors import neighbor_counts, pair_distances, radius_search, radius_self_join
 from loglode.operators.spatial.sites import Sites
 from loglode.operators.wide import boxes
-from loglode.operators.wide.approximate_nearest import Forest, approximate_nearest
+from loglode.operators.wide.approximate_nearest import Forest, _circles, approximate_nearest
 from loglode.operators.wide.close_counts import close_counts
 from loglode.session import BROADCAST_BYTES, session_conf
 from tests import brute_force
@@ -45,6 +46,19 @@ def test_self_join_finds_exactly_the_pairs_in_reach(spark, metric, radius, dims)
     assert found == list(map(tuple, expected))
 
 
+def test_vantage_points_prune_where_no_axis_can(spark, pairs_measured):
+    shares = []
+    for size in 500, 4000:
+        random = np.random.default_rng(0)
+        places = random.choice([-1, 1], (50, 6)) * np.exp(random.normal(0, 1, (50, 6)))
+        coords = places.repeat(size // 50, axis=0) * random.uniform(0.5, 2, (size, 6))
+        found = radius_self_join(points_table(spark, coords), 1.1, "canberra").where("left_id < 100")
+        expected = np.argwhere(np.triu(brute_force.distances(coords[:100], coords, "canberra") <= 1.1, 1))
+        assert rows_of(found, "left_id", "right_id") == list(map(tuple, expected.tolist()))
+        shares.append(pairs_measured() / size**2)
+    assert shares[1] < 0.7 * shares[0] < 0.1
+
+
 def test_a_bare_distance_function_is_searched_by_pivots(spark):
     points = points_table(spark, mixed_points())
     by_pivots = radius_self_join(points, 2, manhattan(3).distance)
@@ -178,14 +192,31 @@ def test_approximate_neighbors_reach_the_recall_where_each_pass_gains_little(spa
     assert 0.8 <= np.mean(column(found, "distance") <= 1.1 * nearest_distances(coords)) < 1
 
 
-def test_approximate_neighbors_are_exact_where_no_tree_splits_the_sites(spark, monkeypatch):
-    monkeypatch.setattr("loglode.operators.wide.approximate_nearest._BLOCK_SITES", 100)
-    # Beside one far outlier, all other sites have the same path in every tree.
+def test_an_outlier_costs_approximate_neighbors_no_pass(spark, checkpoints):
+    coords, passes = np.random.default_rng(0).normal(size=(900, 8)), []
+    for last in 0.0, 1e15:
+        coords[-1] = last
+        found = column(approximate_nearest(points_table(spark, coords), forest=Forest(leaf_sites=40)), "distance")
+        assert np.mean(found <= 1.1 * nearest_distances(coords)) >= 0.98
+        passes.append(sum("place" in checkpoints.pop().columns for _ in range(len(checkpoints))))
+    assert passes[1] <= passes[0] <= 2
+
+
+def test_approximate_neighbors_are_exact_where_the_recall_is_out_of_reach(spark):
     coords = np.vstack([np.random.default_rng(0).normal(size=(399, 8)), np.full((1, 8), 1e15)])
-    found = approximate_nearest(points_table(spark, coords), forest=Forest(leaf_sites=50))
+    found = approximate_nearest(points_table(spark, coords), ratio=0.5, forest=Forest(leaf_sites=50))
     assert column(found, "distance") == pytest.approx(nearest_distances(coords))
 
 
+def test_the_circle_of_a_hub_is_split(spark):
+    edges = [(0, 1), (0, 2), *((site, 0) for site in range(3, 1003))]
+    graph = snapshot(table(spark, edges, "site_id long, near_site_id long"))
+    circles = _circles(graph, Forest(leaf_sites=50)).groupBy("group").agg(F.collect_list("site_id")).collect()
+    around_hub = [set(members) for _, members in circles if len(members) > 1]
+    assert len(around_hub) == 20 and all({1, 2} < members and len(members) < 90 for members in around_hub)
+    assert set.union(*around_hub) == set(range(1, 1003))
+
+
 @pytest.mark.parametrize("size, expected", [(0, []), (1, [(0, None, None)]), (2, [(0, 1, 5.0), (1, 0, 5.0)])])
 def test_approximate_neighbors_of_hardly_any_points(spark, size, expected):
     points = points_table(spark, np.array([[0.0, 0.0], [3.0, 4.0]])).where(F.col("point_id") < size)
