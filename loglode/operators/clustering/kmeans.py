@@ -2,31 +2,35 @@
 
 ``pyspark.ml``'s k-means can't start from stored centers, leaves ties to floating-point error, and ignores weights
 while it seeds. Here each of Lloyd's iterations is one pass that reduces the sites to per-center sums.
+
+Centers that are too many for that stay in a table, and their sites keep bounds that spare most distances.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.functions.geometry import nearest_centers, squared_distances
+from loglode.functions.geometry import nearest_centers
 from loglode.functions.metrics import squared_distance
+from loglode.operators.clustering.center_table import CenterTable, improve_centers
+from loglode.operators.clustering.seeding import CANDIDATES_PER_CENTER, few_seeds, many_seeds
 from loglode.operators.core.batches import as_arrays, as_matrix, reduce_batches
 from loglode.operators.core.snapshots import materialize, snapshot
 from loglode.operators.spatial.sites import Sites
-from loglode.session import MODEL_VALUES
+from loglode.session import CENTER_VALUES, MODEL_VALUES
 
 SEED = 42
 MAX_ITERATIONS = 20
 
 _NEAREST = "struct<sq_distance: double, center_id: long>"
-_SEED_CANDIDATES_PER_CENTER = 20
-_SEED_POOL_FACTOR = 100
+
+# Seeding in one process takes time that grows with the square of k.
+_FEW_SEEDS = 256
 
 
 @dataclass(frozen=True)
@@ -43,11 +47,11 @@ class KMeansModel:
         assigned = points.where(F.lit(len(self.centers) > 0)).withColumn("_nearest", nearest)
         return assigned.select(*points.columns, F.col("_nearest.center_id").alias("cluster_id"), "_nearest.sq_distance")
 
-    def to_arrow(self) -> pa.Table:
+    def clusters(self, spark: SparkSession) -> DataFrame:
         """One row per ``cluster_id`` with its ``center``, ``n_points`` and ``cost``."""
         ids = np.arange(len(self.centers), dtype=np.int32)
         columns = [ids, as_arrays(self.centers), self.sizes, self.costs]
-        return pa.table(columns, names=["cluster_id", "center", "n_points", "cost"])
+        return spark.createDataFrame(pa.table(columns, names=["cluster_id", "center", "n_points", "cost"]))
 
 
 @dataclass(frozen=True)
@@ -74,17 +78,38 @@ class Moments:
 
         return reduce_batches(sites.df, summarize, merge) or cls(0, np.zeros(sites.dims), 0.0)
 
+    @property
+    def importance(self) -> Column:
+        """A site's share of the weight plus its share of the cost."""
+        offset = squared_distance(F.col("coords"), F.lit(self.mean), len(self.mean))
+        return F.col("weight") * (offset / (self.cost or 1.0) + 1 / self.weight)
 
-def fit_kmeans(sites: Sites, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> KMeansModel:
-    """Fit ``k`` centers, or fewer if the points lie on fewer spots. Iterations end early only if nothing moves."""
-    return _fit_many(sites, Moments.of(sites), [k], max_iterations, seed)[0]
+
+def fit_kmeans(
+    sites: Sites, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
+) -> KMeansModel | CenterTable:
+    """Fit any number ``k`` of centers, or fewer if the points lie on fewer spots.
+
+    Iterations end early only if nothing moves.
+    """
+    _check_settings([k], max_iterations)
+    moments, k = Moments.of(sites), min(k, max(1, sites.rows))
+    if k <= _most_in_one_pass(sites):
+        return _fit_many(sites, moments, [k], max_iterations, seed)[0]
+    if k > _FEW_SEEDS:
+        return improve_centers(sites, many_seeds(sites, moments.importance, k, seed), max_iterations)
+    seeds = few_seeds(sites, moments.importance, [k], seed)[k]
+    stored = pa.table({"site_id": np.arange(len(seeds)), "coords": as_arrays(seeds)})
+    return improve_centers(sites, sites.df.sparkSession.createDataFrame(stored), max_iterations)
 
 
 def sweep_k(sites: Sites, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> DataFrame:
     """Per ``k``: the fitted ``centers`` and their ``cost``, next to the one-center ``total_cost`` of all ``n_points``.
 
-    All fits advance in the same passes over the sites.
+    All fits advance in the same passes over the sites. A row holds all centers of its fit, so they must fit in a task.
     """
+    if max(ks) > (most := _most_centers(sites.df, sites.dims)):
+        raise ValueError(f"Every task holds all centers of a sweep, and at most {most} fit. See {MODEL_VALUES.key}.")
     moments = Moments.of(sites)
     models = _fit_many(sites, moments, ks, max_iterations, seed)
     report = {
@@ -103,13 +128,15 @@ def refine_centers(points: DataFrame, centers: DataFrame, iterations: int = MAX_
     Returns ``center_id``, the final ``coords``, and the ``n_points`` of the last iteration.
     """
     sites = Sites.of(points)
-    most = _most_centers(sites.df, sites.dims)
+    most = _most_in_one_pass(sites)
     stored = centers.select("center_id", "coords").limit(most + 1).toArrow().sort_by("center_id")
-    _check_model_size(sites, stored.num_rows)
-    if not stored.num_rows:
+    if not (stored.num_rows and sites.rows and iterations):
         return centers.select("center_id", "coords", F.lit(0).cast("long").alias("n_points"))
+    if stored.num_rows > most:
+        refined = improve_centers(sites, centers.selectExpr("center_id AS site_id", "coords"), iterations - 1)
+        return refined.centers.df.selectExpr("site_id AS center_id", "mean AS coords", "n_points")
     places, sizes = as_matrix(stored["coords"]), np.zeros(stored.num_rows, np.int64)
-    for _ in range(iterations if sites.rows else 0):
+    for _ in range(iterations):
         [(model, places)] = _lloyd_step(sites, [places])
         sizes = model.sizes
         if np.array_equal(places, model.centers):
@@ -144,22 +171,26 @@ def _nearest_column(ids: np.ndarray, centers: np.ndarray) -> Column:
 
 
 def _most_centers(df: DataFrame, dims: int) -> int:
-    return max(1, MODEL_VALUES.of(df) // (dims * _SEED_CANDIDATES_PER_CENTER))
+    return max(1, MODEL_VALUES.of(df) // (dims * CANDIDATES_PER_CENTER))
 
 
-def _check_model_size(sites: Sites, k: int) -> None:
-    if k > (most := _most_centers(sites.df, sites.dims)):
-        raise ValueError(f"Every task holds all centers, and at most {most} fit. See {MODEL_VALUES.key}.")
+def _most_in_one_pass(sites: Sites) -> int:
+    return min(_most_centers(sites.df, sites.dims), max(1, CENTER_VALUES.of(sites.df) // sites.dims))
 
 
-def _fit_many(sites: Sites, moments: Moments, ks: Sequence[int], max_iterations: int, seed: int) -> list[KMeansModel]:
+def _check_settings(ks: Sequence[int], max_iterations: int) -> None:
     if min(ks) < 1 or max_iterations < 1:
         raise ValueError("k and the number of iterations must be at least 1.")
-    _check_model_size(sites, max(ks))
+
+
+def _fit_many(sites: Sites, moments: Moments, ks: Sequence[int], max_iterations: int, seed: int) -> list[KMeansModel]:
+    _check_settings(ks, max_iterations)
     if not sites.rows:
         return [KMeansModel(np.empty((0, sites.dims)), np.empty(0, np.int64), np.empty(0)) for _ in ks]
-    candidates, weights = _seed_candidates(sites, moments, max(ks) * _SEED_CANDIDATES_PER_CENTER, seed)
-    moving = {k: _pick_seeds(candidates, weights, k, np.random.default_rng(seed)) for k in ks}
+    small_ks = [k for k in ks if k <= _FEW_SEEDS]
+    moving = few_seeds(sites, moments.importance, small_ks, seed) if small_ks else {}
+    for k in set(ks) - set(small_ks):
+        moving[k] = as_matrix(many_seeds(sites, moments.importance, k, seed).toArrow().sort_by("site_id")["coords"])
     models: dict[int, KMeansModel] = {}
     # A step measures the centers that it starts from, so one more is needed to measure the last ones.
     for _ in range(max_iterations + 1):
@@ -193,34 +224,3 @@ def _lloyd_step(sites: Sites, center_sets: list[np.ndarray]) -> list[tuple[KMean
         means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
         steps.append((KMeansModel(centers, sizes.ravel().astype(np.int64), costs), means))
     return steps
-
-
-def _seed_candidates(sites: Sites, moments: Moments, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``size`` sites to seed from, weighted to stand for all.
-
-    Heavy and outlying sites are the most likely to be drawn (Bachem, Lucic and Krause, "Scalable k-Means
-    Clustering via Lightweight Coresets", 2018).
-    """
-    offset = squared_distance(F.col("coords"), F.lit(moments.mean), sites.dims)
-    importance = F.col("weight") * (offset / (moments.cost or 1.0) + 1 / moments.weight)
-    luck = (F.shiftrightunsigned(F.xxhash64("site_id", F.lit(seed)), 11) + 1) / float(1 << 53)
-    ranked = sites.df.select("coords", "weight", importance.alias("importance"), (importance / luck).alias("priority"))
-    if sites.rows > _SEED_POOL_FACTOR * size:
-        # The importances sum to 2, so this leaves the top-k a pool that doesn't grow with the table.
-        ranked = ranked.where(F.col("priority") > 2 / (_SEED_POOL_FACTOR * size))
-    top = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
-    bar = top["priority"][size].as_py() if top.num_rows > size else 0.0
-    drawn = top.slice(0, size)
-    return as_matrix(drawn["coords"]), drawn["weight"].to_numpy() * np.maximum(1, bar / drawn["importance"].to_numpy())
-
-
-def _pick_seeds(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: draw a few candidates by their present cost and keep the one that lowers the total most."""
-    chosen = [random.choice(len(candidates), p=weights / weights.sum())]
-    squared = np.square(candidates - candidates[chosen[0]]).sum(axis=1)
-    while len(chosen) < k and (cost := weights @ squared) > 0:
-        trials = random.choice(len(candidates), 2 + int(math.log(k)), p=weights * squared / cost)
-        outcomes = np.minimum(squared, squared_distances(candidates[trials], candidates)[0]) @ weights
-        chosen.append(trials[outcomes.argmin()])
-        squared = np.minimum(squared, np.square(candidates - candidates[chosen[-1]]).sum(axis=1))
-    return candidates[chosen]

@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglode.operators.clustering.center_table import CenterTable
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
 from loglode.operators.clustering.kmeans import MAX_ITERATIONS, SEED, KMeansModel, fit_kmeans
-from loglode.operators.core.snapshots import materialize, spread
+from loglode.operators.core.joins import lookup
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot, spread
 from loglode.operators.logs.syslog import long_lines
 from loglode.operators.logs.tfidf import TfidfCorpus
 from loglode.sources.files import require_absent
@@ -21,33 +23,30 @@ class HeldOutScores:
     """Test ``lines`` with their ``corpus``, ``coords``, ``cluster_id`` and ``sq_distance`` under a fitted ``model``."""
 
     lines: DataFrame
-    model: KMeansModel
+    model: KMeansModel | CenterTable
 
     def with_centers(self) -> DataFrame:
         """The lines with their cluster's ``center``."""
-        return self.lines.join(F.broadcast(self._clusters().select("cluster_id", "center")), "cluster_id")
+        return lookup(self.lines, self._clusters().select("cluster_id", "center"), "cluster_id")
 
     def drift(self, training_name: str = "archive") -> DataFrame:
         """The ``n_lines`` and their ``cost`` for every cluster and ``corpus``, the training one included."""
-        clusters = self._clusters().withColumnRenamed("n_points", "n_lines")
+        clusters = self._clusters()
         used = self.lines.groupBy("corpus", "cluster_id").agg(
             F.expr("count(*) AS n_lines"), F.expr("sum(sq_distance) AS cost")
         )
-        used = used.union(clusters.select(F.lit(training_name), "cluster_id", "n_lines", "cost"))
-        every_cluster = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(self.model.centers) - 1)))
+        used = used.union(clusters.df.select(F.lit(training_name), "cluster_id", "n_points", "cost"))
+        every_cluster = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(clusters.rows - 1)))
+        sizes = used.groupBy("corpus").agg(F.sum("n_lines").alias("corpus_lines"))
         return (
-            used.groupBy("corpus")
-            .agg(F.sum("n_lines").alias("corpus_lines"))
-            .withColumn("cluster_id", every_cluster)
-            .join(F.broadcast(clusters.select("cluster_id", "center")), "cluster_id")
+            lookup(sizes.withColumn("cluster_id", every_cluster), clusters.select("cluster_id", "center"), "cluster_id")
             .join(used, ["corpus", "cluster_id"], "left")
             .select("corpus", "cluster_id", "center", "n_lines", "cost", "corpus_lines")
             .fillna(0)
         )
 
-    def _clusters(self) -> DataFrame:
-        """At most as large as the model, which fits in every task."""
-        return self.lines.sparkSession.createDataFrame(self.model.to_arrow())
+    def _clusters(self) -> Snapshot:
+        return snapshot(self.model.clusters(self.lines.sparkSession))
 
 
 def score_held_out(

@@ -24,7 +24,7 @@ KMEANS_ASSIGN_SQL = statement(
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 k-means centers fitted to the points, with the size and cost of each cluster."""
-    return spark.createDataFrame(kmeans.fit_kmeans(Sites.of(Tables(spark, data_dir).points()), k=100).to_arrow())
+    return kmeans.fit_kmeans(Sites.of(Tables(spark, data_dir).points()), k=100).clusters(spark)
 
 
 def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ import pytest
 
 from loglode.functions.geometry import nearest_centers
 from loglode.operators.clustering import leader
-from loglode.operators.clustering.kmeans import assign_to_centers, fit_kmeans, refine_centers
+from loglode.operators.clustering.center_table import CenterTable
+from loglode.operators.clustering.kmeans import assign_to_centers, fit_kmeans, refine_centers, sweep_k
 from loglode.operators.clustering.leader import leader_clusters
 from loglode.operators.spatial.sites import Sites
 from loglode.session import LEADER_SITES_PER_TASK, MODEL_VALUES, session_conf
 from tests import brute_force
 from tests.point_sets import mixed_points
-from tests.support import column, points_table, rows_of
+from tests.support import assert_same_rows, column, points_table, rows_of
 
 LEADER_INPUTS = {
     "mixed": (mixed_points(), 4),
@@ -80,6 +81,40 @@ def test_fitting_goes_on_until_nothing_moves(spark):
     assert np.allclose(brute_force.lloyd(coords, centers, 1)[0], centers, rtol=1e-12, atol=0)
 
 
-def test_a_model_too_large_for_a_task_is_refused(spark):
+def test_no_k_is_too_large_for_a_fit_but_a_sweep_must_fit_in_a_row(spark):
+    sites = Sites.of(points_table(spark, [[0]]))
+    assert fit_kmeans(sites, 10**9).centers.tolist() == [[0.0]]
     with pytest.raises(ValueError, match=MODEL_VALUES.key):
-        fit_kmeans(Sites.of(points_table(spark, [[0]])), 10**9)
+        sweep_k(sites, [10**9])
+
+
+def blobs(count, size, dims=4):
+    random = np.random.default_rng(0)
+    return random.normal(0, 10, (count, dims)).repeat(size, axis=0) + random.normal(size=(count * size, dims))
+
+
+def test_centers_in_a_table_are_the_same_and_most_sites_never_search_again(spark, checkpoints):
+    points = points_table(spark, blobs(30, 40))
+    sites = Sites.of(points)
+    in_tasks = fit_kmeans(sites, 40, max_iterations=5)
+    with session_conf(spark, {MODEL_VALUES.key: 1}):
+        in_table = fit_kmeans(sites, 40, max_iterations=5)
+    assert isinstance(in_table, CenterTable)
+    assert_same_rows(in_table.clusters(spark).collect(), in_tasks.clusters(spark).collect())
+    assert_same_rows(in_table.assign(points).collect(), in_tasks.assign(points).collect())
+    searching = [step.where("is_unsure").count() for step in checkpoints if "is_unsure" in step.columns]
+    assert len(searching) > 2 and searching[-1] < searching[0] and sum(searching) < 0.2 * len(searching) * sites.rows
+
+
+def test_stored_centers_too_many_for_a_task_are_refined_in_a_table(spark):
+    centers = points_table(spark, [[0], [0], [99]], id_column="center_id")
+    with session_conf(spark, {MODEL_VALUES.key: 1}):
+        refined = refine_centers(points_table(spark, [[0], [0], [10], [12]]), centers)
+    assert rows_of(refined) == [(0, [11.0], 2), (1, [0.0], 2), (2, [99.0], 0)]
+
+
+@pytest.mark.parametrize("size", [8, 22], ids=["all sites", "a sample"])
+def test_seeds_picked_region_by_region_are_as_good_as_k_means_plus_plus(spark, size):
+    coords = blobs(300, size)
+    model = fit_kmeans(Sites.of(points_table(spark, coords)), 300, max_iterations=3)
+    assert len(model.centers) == 300 and model.costs.sum() < brute_force.kmeans_plus_plus_cost(coords, 300)
