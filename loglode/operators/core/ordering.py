@@ -26,6 +26,19 @@ def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     return runs.select(*df.columns, (F.col("_place") + shift).alias(name))
 
 
+def join_in_order(left: DataFrame, right: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The inner join of two tables that hold each key once, in ranges of an ``order`` of those keys. Nulls match.
+
+    Both sides go into the same range buckets, where partners are folded into one row. Sorting or numbering the result
+    by that order then needs no further shuffle.
+    """
+    sides = {"_left": left, "_right": right}
+    packed = [side.select(*keys, F.struct(*side.drop(*keys).columns).alias(name)) for name, side in sides.items()]
+    buckets = packed[0].unionByName(packed[1], allowMissingColumns=True).repartitionByRange(*order)
+    folded = buckets.groupBy(*keys).agg(*(F.first(name, ignorenulls=True).alias(name) for name in sides))
+    return folded.dropna(subset=list(sides)).select(*keys, "_left.*", "_right.*")
+
+
 def total_before(df: DataFrame, by: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same group, 0 for the first."""
     return _before(df, by, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))

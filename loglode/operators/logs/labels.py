@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglode.functions.arrays import run_lengths
 from loglode.functions.text import message_fields, with_letters
-from loglode.operators.core.joins import lookup
+from loglode.operators.core.joins import lookup, sparse_lookup
 from loglode.operators.core.ordering import number_rows
 from loglode.operators.logs.terms import StopList, with_terms
 
@@ -40,6 +40,11 @@ def with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return lookup(texts.select("line_id", "line"), rows, "line_id")
 
 
+def with_sampled_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """As ``with_text``, for a small share of all lines. The text of the others is never shuffled."""
+    return sparse_lookup(texts.select("line_id", "line"), rows, "line_id")
+
+
 def shared_fields(lines: DataFrame, group: str, order: str, limit: int = LABEL_FIELDS) -> DataFrame:
     """Per group, as ``common``: the first ``limit`` of its first line's ``fields`` that all its lines hold.
 
@@ -66,7 +71,7 @@ def name_clusters(
 ) -> DataFrame:
     """Each ``cluster_id`` with its ``label``: the terms of the fields that a sample of its lines shares."""
     drawn = sample_clusters(clustered, seed=seed)
-    sample = (drawn if texts is None else with_text(drawn, texts)).withColumns(
+    sample = (drawn if texts is None else with_sampled_text(drawn, texts)).withColumns(
         {
             "weight": F.lit(1),
             "n_lines": F.count("*").over(Window.partitionBy("cluster_id")),

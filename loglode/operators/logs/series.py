@@ -3,18 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.core.ordering import number_rows
+from loglode.operators.core.ordering import Order, number_rows
 from loglode.operators.logs.syslog import window_start
 
 METRIC_NAME = "log.clustering"
 
 
+def time_order() -> Order:
+    """By ``epoch_s``, lines without a time last, and then by ``line_id``."""
+    return [F.asc_nulls_last("epoch_s"), "line_id"]
+
+
 def number_events(lines: DataFrame) -> DataFrame:
     """Add ``unique_id``, which counts from 0 by ``epoch_s`` and then ``line_id``.
 
     The rows lie in that order. Lines without a time come last and have no number.
     """
-    numbered = number_rows(lines, [F.asc_nulls_last("epoch_s"), "line_id"], "unique_id")
+    numbered = number_rows(lines, time_order(), "unique_id")
     return numbered.withColumn("unique_id", F.when(F.col("epoch_s").isNotNull(), F.col("unique_id")))
 
 

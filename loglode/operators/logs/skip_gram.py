@@ -121,7 +121,7 @@ def count_pairs(sentences: DataFrame, vocabulary: Snapshot, window: int) -> Data
 
 
 def _noise_shares(vocabulary: DataFrame, settings: Word2VecSettings, turn: int) -> dict[str, float]:
-    """A turn's priority sample of terms, which stands for the smoothed frequencies (Duffield, Lund and Thorup, 2007)."""
+    """A turn's priority sample of terms, standing for the smoothed frequencies (Duffield, Lund and Thorup, 2007)."""
     mass = F.pow("n", _NOISE_POWER)
     luck = (F.shiftrightunsigned(F.xxhash64("term", F.lit(settings.seed), F.lit(turn)), 11) + 1) / float(1 << 53)
     ranked = vocabulary.select("term", mass.alias("mass"), (mass / luck).alias("priority")).orderBy(F.desc("priority"))

@@ -15,11 +15,13 @@ from loglode.functions.text import message_text
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
 from loglode.operators.clustering.kmeans import fit_kmeans
 from loglode.operators.clustering.leader import SQUARED_THRESHOLD, leader_clusters
-from loglode.operators.core.snapshots import materialize
+from loglode.operators.core.joins import fits_broadcast, lookup
+from loglode.operators.core.ordering import join_in_order
+from loglode.operators.core.snapshots import materialize, snapshot
 from loglode.operators.logs.labels import label_lines, with_text
 from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
 from loglode.operators.logs.principal_components import reduce_lines
-from loglode.operators.logs.series import METRIC_NAME, number_events
+from loglode.operators.logs.series import METRIC_NAME, number_events, time_order
 from loglode.operators.logs.skip_gram import Word2VecSettings
 from loglode.operators.logs.syslog import LogCalendar, long_lines, with_header
 from loglode.operators.logs.terms import VOCABULARY_SIZE, Bags, StopList, corpus_summary, with_terms
@@ -53,8 +55,9 @@ class MiningSettings:
     all terms, and ``strip_header`` keeps months and host names out of them. With ``components``, TF-IDF vectors are
     reduced to that many principal components first. ``keep_vectors`` returns the ``vector`` that was clustered.
 
-    TF-IDF writes only the clustered lines unless ``tfidf_series`` asks for labels and a series as well. A series
-    needs the ``calendar``, because syslog headers have neither year nor zone.
+    TF-IDF writes only the clustered lines unless ``tfidf_series`` asks for labels and a series as well; the
+    others export those unless ``series`` is off. A series needs the ``calendar``, because syslog headers have neither
+    year nor zone.
     """
 
     algorithm: str = "lda_online"
@@ -74,6 +77,7 @@ class MiningSettings:
     density: DbscanSettings = DbscanSettings()
     leader_threshold: float = SQUARED_THRESHOLD
     metric_name: str = METRIC_NAME
+    series: bool = True
     tfidf_series: bool = False
     keep_vectors: bool = False
 
@@ -90,7 +94,7 @@ class MiningSettings:
     @property
     def exports_series(self) -> bool:
         """Whether the job names its clusters and writes a time series."""
-        return self.algorithm != "tfidf" or self.tfidf_series
+        return self.tfidf_series if self.algorithm == "tfidf" else self.series
 
 
 class MiningResult(NamedTuple):
@@ -104,6 +108,14 @@ class MiningResult(NamedTuple):
     topics: LdaModel | None
 
 
+class Clustering(NamedTuple):
+    """Clustered ``lines``, any ``topics``, and ``reports`` on those: by name, a function that writes it to a path."""
+
+    lines: DataFrame
+    topics: LdaModel | None
+    reports: dict[str, Callable[[str], None]]
+
+
 def mine_logs(
     spark: SparkSession,
     inputs: LineSource,
@@ -120,25 +132,34 @@ def mine_logs(
     lines = long_lines(load_lines(spark, inputs, "line_id"))
     stop_list = load_stop_list(spark, stopwords if settings.exports_series else None)
 
-    topics = None
-    if settings.algorithm == "tfidf":
-        mined = materialize(with_text(cluster_by_tfidf(lines, settings), lines))
-        clustered, writes = mined.drop("line"), [partial(write_clustered_lines, mined, folder)]
-    elif settings.algorithm == "word2vec":
-        clustered, writes = _cluster_by_word_vectors(_documents(lines, stop_list, settings), settings), []
-    else:
-        topics = _learn_topics(_documents(lines, stop_list, settings), settings)
-        clustered, writes = _cluster_by_topics(topics, settings, folder)
-
+    clustered, topics, reports = cluster_lines(lines, stop_list, settings)
+    writes = [partial(write, f"{folder}/{name}") for name, write in reports.items()]
     if settings.exports_series:
-        # Density and leader ids have a meaning of their own, and TF-IDF ids must match the lines written above.
+        # Density and leader ids have a meaning of their own, and TF-IDF ids must match its lines by cluster.
         renumber = settings.method in (None, "kmeans") and settings.algorithm != "tfidf"
         mined = as_events(label_lines(clustered, stop_list, settings.seed, renumber, lines), lines, settings.calendar)
         writes += series_writes(mined, series_folder, settings.metric_name)
+    else:
+        mined = materialize(with_text(clustered, lines))
+    if settings.algorithm == "tfidf":
+        writes.append(partial(write_clustered_lines, mined, folder))
+    elif not settings.exports_series:
+        writes.append(partial(write_clustered_lines, mined, f"{folder}/origin"))
     run_together(spark, *writes)
     return MiningResult(mined, topics)
 
 
+def cluster_lines(lines: DataFrame, stop_list: StopList, settings: MiningSettings) -> Clustering:
+    """Replace each ``line`` by its ``cluster_id``, without writing anything."""
+    if settings.algorithm == "tfidf":
+        clustered = cluster_by_tfidf(lines, settings)
+        return Clustering(materialize(clustered) if settings.exports_series else clustered, None, {})
+    documents = _documents(lines, stop_list, settings)
+    if settings.algorithm == "word2vec":
+        return Clustering(_cluster_by_word_vectors(documents, settings), None, {})
+    return _cluster_by_topics(_learn_topics(documents, settings), settings)
+
+
 def cluster_by_tfidf(lines: DataFrame, settings: MiningSettings) -> DataFrame:
     """Replace each ``line`` by the ``cluster_id`` of its hashed TF-IDF vector."""
     if settings.components:
@@ -149,8 +170,15 @@ def cluster_by_tfidf(lines: DataFrame, settings: MiningSettings) -> DataFrame:
 
 
 def as_events(labelled: DataFrame, texts: DataFrame, calendar: LogCalendar) -> DataFrame:
-    """Give labelled rows their ``line``, ``epoch_s``, ``host`` and ``unique_id``."""
-    return number_events(with_header(with_text(labelled, texts), calendar))
+    """Give labelled rows their ``line``, ``epoch_s``, ``host`` and ``unique_id``. The text is shuffled once.
+
+    Rows too many for a broadcast first learn their time, and then meet their text in the buckets of the sort by time.
+    """
+    rows, dated = snapshot(labelled), with_header(texts.select("line_id", "line"), calendar)
+    if fits_broadcast(rows):
+        return number_events(lookup(dated, rows, "line_id"))
+    timed = materialize(rows.df.join(dated.select("line_id", "epoch_s").hint("merge"), "line_id"))
+    return number_events(join_in_order(dated, timed, ["epoch_s", "line_id"], time_order()))
 
 
 def series_writes(events: DataFrame, folder: str, metric_name: str = METRIC_NAME) -> list[Write]:
@@ -193,20 +221,20 @@ def _learn_topics(documents: DataFrame, settings: MiningSettings) -> LdaModel:
     return fit(CountCorpus.of(documents, settings.vocabulary_size), lda)
 
 
-def _cluster_by_topics(model: LdaModel, settings: MiningSettings, folder: str) -> tuple[DataFrame, list[Write]]:
+def _cluster_by_topics(model: LdaModel, settings: MiningSettings) -> Clustering:
     corpus = model.corpus
     summary = corpus_summary(corpus.bags.n_lines, corpus.vocabulary)
-    writes = [partial(write_summary, summary, f"{folder}/corpusSummary")]
+    reports = {"corpusSummary": partial(write_summary, summary)}
     if settings.algorithm == "lda_em":
         topics = materialize(model.mixes() if settings.method else model.mixes().drop("mix"))
-        writes.append(partial(write_summary, model.fit_report(topics), f"{folder}/logLikelihood"))
+        reports["logLikelihood"] = lambda path: write_summary(model.fit_report(topics), path)
     else:
         topics = materialize(model.mixes()) if settings.method else model.best_scoring_topics()
-    writes.append(partial(write_topic_report, model.topic_terms(), f"{folder}/describeTopics"))
+    reports["describeTopics"] = lambda path: write_topic_report(model.topic_terms(), path)
 
     if settings.method:
         points = topics.selectExpr("bag_id", "weight", "mix AS coords")
         by_bag = _cluster(points, Sites.of(points, "bag_id"), settings).drop("weight")
     else:
         by_bag = topics.selectExpr("bag_id", "bigint(topic) AS cluster_id")
-    return materialize(corpus.bags.to_lines(by_bag)), writes
+    return Clustering(materialize(corpus.bags.to_lines(by_bag)), model, reports)

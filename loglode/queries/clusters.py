@@ -40,7 +40,7 @@ def sample_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five example lines from every cluster, drawn fairly and repeatably."""
     clustered = _clustered(lines := Tables(spark, data_dir).lines())
     sample = labels.sample_clusters(clustered).join(labels.cluster_sizes(clustered, "cluster_size"), "cluster_id")
-    return labels.with_text(sample, lines).select("cluster_id", "draw", "cluster_size", "line_id", "line")
+    return labels.with_sampled_text(sample, lines).select("cluster_id", "draw", "cluster_size", "line_id", "line")
 
 
 SAMPLE_PER_CLUSTER_SQL = statement(

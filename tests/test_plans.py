@@ -2,8 +2,14 @@
 
 import pytest
 
+from loglode.plans.mining import MiningSettings, mine_logs
 from loglode.queries import clusters, density, logs, mining, neighbors, terms, tfidf, topics
+from loglode.session import BROADCAST_BYTES, session_conf
+from loglode.sources.tables import CALENDAR
 from tests.odd_tables import odd_rows, write_tables
+from tests.support import rows_of, rows_shuffled
+
+EVENT_COLUMNS = ["line_id", "cluster_id", "label", "line", "epoch_s", "host", "unique_id"]
 
 
 @pytest.fixture
@@ -59,3 +65,13 @@ def test_mining_stores_the_text_of_all_lines_once(spark, tmp_path, checkpoints,
     lines = [(i, "log", f"Mar  1 10:00:00 web {'disk error ' * 5}") for i in range(100)]
     query(spark, write_tables(tmp_path, {"syslog_lines": lines}))
     assert [step.count() for step in checkpoints if "line" in step.columns] == [100]
+
+
+def test_without_broadcasts_the_text_meets_its_label_inside_the_sort_by_time(spark, tmp_path, checkpoints):
+    line = "format_string('Mar  1 10:00:%02d web %s', 7 * id % 70, repeat('disk error ', int(5 + id % 2)))"
+    lines = spark.range(500, numPartitions=4).selectExpr("id AS line_id", f"{line} AS line")
+    settings = MiningSettings("tfidf", "dbscan", CALENDAR, tfidf_series=True)
+    with session_conf(spark, {BROADCAST_BYTES.key: 0}):
+        events = rows_of(mine_logs(spark, lines, str(tmp_path), "shuffled", settings).lines, *EVENT_COLUMNS)
+    assert 500 <= sum(rows_shuffled(step, carrying="line:string") for step in checkpoints) < 600
+    assert events == rows_of(mine_logs(spark, lines, str(tmp_path), "broadcast", settings).lines, *EVENT_COLUMNS)
