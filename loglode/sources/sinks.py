@@ -37,6 +37,11 @@ def write_topic_report(topic_terms: DataFrame, path: str) -> None:
     topic_terms.select(_joined("\t", "topic_id", "rank", "term", "weight", "share")).write.text(path)
 
 
+def write_tab_separated(report: DataFrame, path: str) -> None:
+    """Write all columns, unquoted and separated by tabs, in the order in which the rows lie."""
+    report.select(_joined("\t", *report.columns)).write.text(path)
+
+
 def write_summary(summary: DataFrame, path: str) -> None:
     """Write a table of one row as one ``name: value`` line per column."""
     lines = [_joined(": ", F.lit(name), name) for name in summary.columns]
