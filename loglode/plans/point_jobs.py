@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglode.functions.metrics import MetricChoice, resolve_metric
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
+from loglode.operators.clustering.silhouettes import mean_silhouettes, silhouettes
 from loglode.operators.core.snapshots import materialize
 from loglode.operators.spatial.extent import BUCKETS, histogram
 from loglode.operators.spatial.nearest import nearest_neighbors
@@ -26,11 +27,18 @@ def cluster_point_file(
     min_pts: int,
     metric: MetricChoice = "euclidean",
     border_as_noise: bool = False,
+    with_silhouettes: bool = False,
 ) -> DataFrame:
-    """Write each point with its density cluster. Returns ``point_id``, ``coords`` and ``cluster_id``."""
+    """Write each point with its density cluster. Returns ``point_id``, ``coords`` and ``cluster_id``.
+
+    On request, the mean silhouette of all clustered points and of each cluster goes to ``silhouettes``.
+    """
     settings = DbscanSettings(eps, min_pts, metric, border_as_noise)
     points, rejected = _load(spark, source, output, metric)
-    clustered = dbscan(points, settings).points.select("point_id", "coords", "cluster_id")
+    model = dbscan(points, settings)
+    clustered = model.points.select("point_id", "coords", "cluster_id")
+    if with_silhouettes:
+        mean_silhouettes(silhouettes(model)).write.csv(f"{output}/silhouettes", header=True)
     run_together(
         spark,
         lambda: write_point_clusters(clustered, f"{output}/clusters"),

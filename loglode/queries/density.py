@@ -11,6 +11,7 @@ from loglode.functions.metrics import Metric, squared_distance
 from loglode.operators.clustering import dbscan as density
 from loglode.operators.clustering.dbscan import DbscanModel, DbscanSettings
 from loglode.operators.clustering.density_tuning import sweep_settings
+from loglode.operators.clustering.silhouettes import mean_silhouettes, silhouettes
 from loglode.operators.spatial.sites import Sites
 from loglode.plans import point_jobs
 from loglode.plans.density_model import train_density_model
@@ -155,6 +156,33 @@ CLUSTER_PROFILES_SQL = statement(
 )
 
 
+def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each clustered point stands apart from the nearest other cluster. The means are written out as well."""
+    scored = silhouettes(_train(spark, data_dir)).drop("coords")
+    mean_silhouettes(scored).write.csv(scratch_path(spark, "mean-silhouettes"), header=True)
+    return scored
+
+
+CLUSTER_SILHOUETTES_SQL = statement(
+    MODEL,
+    f"""means AS (
+        SELECT a.id, a.cluster_id, b.cluster_id AS other, count(*) AS size,
+            sum({" + ".join(f"{gap} * {gap}" for gap in GAUGE_GAPS)}) AS total
+        FROM model a, model b WHERE a.cluster_id > 0 AND b.cluster_id > 0 GROUP BY ALL
+    )""",
+    """rivals AS (
+        SELECT id, other AS rival_id, total / size AS rival FROM means WHERE other != cluster_id
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY rival, other) = 1
+    )""",
+    """contrasts AS (
+        SELECT *, total / greatest(size - 1, 1) AS own, (rival - own) / greatest(rival, own) AS contrast
+        FROM means LEFT JOIN rivals USING (id) WHERE other = cluster_id
+    )""",
+    """SELECT id AS point_id, cluster_id, own, rival_id, rival,
+        if(rival IS NOT NULL AND (size = 1 OR abs(contrast) < 1e-6), 0, contrast) AS silhouette FROM contrasts""",
+)
+
+
 def dbscan_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each probe: the cluster it joins, -1 if it would form a new one, or 0; with and without border points."""
     verdicts = _train(spark, data_dir).predict(Tables(spark, data_dir).probes())
