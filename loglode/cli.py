@@ -2,20 +2,27 @@
 
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from pkgutil import resolve_name
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglode.functions.metrics import METRICS, MetricChoice
 from loglode.operators.clustering.dbscan import DbscanSettings
 from loglode.operators.logs.syslog import LogCalendar
+from loglode.operators.logs.templates import TemplateSettings
 from loglode.operators.logs.terms import VOCABULARY_SIZE
 from loglode.operators.spatial.extent import BUCKETS
 from loglode.plans import point_jobs
+from loglode.plans.comparison import compare_methods
+from loglode.plans.digest import digest_logs
 from loglode.plans.held_out import score_held_out
 from loglode.plans.mining import ALGORITHMS, METHODS, MiningSettings, mine_logs
+from loglode.plans.structuring import structure_logs
 from loglode.session import build_session
+from loglode.sources.files import require_absent
 from loglode.sources.text_files import LineSource
 
 # Other spellings of algorithms and methods, in lower case.
@@ -63,13 +70,31 @@ def _mine(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
 
 
 def _score(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
-    test = spark.read.parquet(*args.test) if args.parquet else args.test
-    score_held_out(spark, inputs, test, args.k, args.output)
+    require_absent(spark, *filter(None, [args.drift]))
+    test = args.test
+    if args.parquet:
+        tables = (spark.read.parquet(path).select("line_id", "line", F.lit(path).alias("corpus")) for path in set(test))
+        test = reduce(DataFrame.union, tables)
+    scores = score_held_out(spark, inputs, test, args.k, args.output)
+    if args.drift:
+        scores.drift().orderBy("corpus", "cluster_id").write.json(args.drift)
+
+
+def _digest(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
+    digest_logs(spark, inputs, args.output, args.k, args.stopwords)
+
+
+def _templates(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
+    structure_logs(spark, inputs, args.output, TemplateSettings(least_share=args.least_share))
+
+
+def _compare(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
+    compare_methods(spark, inputs, args.output, args.stopwords)
 
 
 def _dbscan(spark: SparkSession, inputs: LineSource, args: Namespace) -> None:
     point_jobs.cluster_point_file(
-        spark, inputs, args.output, args.eps, args.min_pts, args.distance, args.border_as_noise
+        spark, inputs, args.output, args.eps, args.min_pts, args.distance, args.border_as_noise, args.silhouettes
     )
 
 
@@ -101,8 +126,21 @@ def _parser() -> ArgumentParser:
     score = command("score", _score, "assign new log lines to the TF-IDF k-means clusters of the inputs")
     score.add_argument("--test", required=True, nargs="+", action="extend", help="files or folders of lines to assign")
     score.add_argument("--k", type=int, default=MiningSettings.k, help="number of centers")
+    score.add_argument("--drift", help="where to write how each test path fills and fits each cluster")
+
+    digest = command("digest", _digest, "condense log lines into one example for each of many fine clusters")
+    digest.add_argument("--k", type=int, help="most examples; by default a tenth of the lines, up to 20,000")
+    compare = command("compare", _compare, "score six mining methods by how well they follow the kinds of message")
+    for options in (digest, compare):
+        options.add_argument("--stopwords", help="text file of words to ignore")
+
+    templates = command("templates", _templates, "split log lines into discovered templates and their parameters")
+    purpose = "share of all lines that a template of its own needs"
+    templates.add_argument("--least-share", type=float, default=TemplateSettings.least_share, help=purpose)
 
-    _add_density_options(command("dbscan", _dbscan, "find density clusters among comma-separated points"))
+    density = command("dbscan", _dbscan, "find density clusters among comma-separated points")
+    density.add_argument("--silhouettes", action="store_true", help="also report how well the clusters stand apart")
+    _add_density_options(density)
 
     nearest = command("nearest-histogram", _nearest_histogram, "chart nearest-neighbor distances, to choose eps")
     counts = command("count-histogram", _count_histogram, "chart the points within eps of each, to choose min-pts")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loglode.cli import main
 from loglode.operators.logs.syslog import LogCalendar
+from loglode.plans.comparison import compare_methods
 from loglode.plans.mining import MiningSettings
 from loglode.plans.upkeep import IdfStore, KindCatalog
 from loglode.queries import density, topics
@@ -91,6 +92,56 @@ def test_several_held_out_paths_are_scored_by_one_fit(run, tmp_path):
     assert sorted(line[3:-1] for line in written_lines(tmp_path / "out")) == sorted(LOG[:4])
 
 
+def test_drift_is_reported_for_each_held_out_table(spark, run, tmp_path):
+    for name, lines in {"archive": LOG, "monday": LOG[:2], "tuesday": LOG[1:]}.items():
+        lines_table(spark, lines).write.parquet(str(tmp_path / name))
+    run("score @archive --parquet --test @monday @tuesday --k 2 --output @out --drift @drift")
+    drift = map(json.loads, written_lines(tmp_path / "drift"))
+    filled = sorted((row["corpus"].split("/")[-1], row["n_lines"]) for row in drift)
+    assert filled == [("archive", 2), ("archive", 2), ("monday", 0), ("monday", 2), ("tuesday", 1), ("tuesday", 2)]
+
+
+def test_a_digest_has_one_example_for_each_cluster(run, tmp_path):
+    (tmp_path / "many").write_text("\n".join(LOG * 10 + LOG[:1]))
+    run("digest @many --output @out --k 1000000 --stopwords @stop")
+    digest = [row.split("\t") for row in written_lines(tmp_path / "out/digest")]
+    assert sorted(row[1:] for row in digest) == [["20", LOG[2]], ["21", LOG[0]]]
+    by_cluster = [line[1] for line in written_lines(tmp_path / "out/lines")]
+    assert by_cluster == [cluster for cluster, size, _ in digest for _ in range(int(size))] == sorted(by_cluster)
+    with pytest.raises(SystemExit):
+        run("digest @many --output @out")
+
+
+def test_templates_and_their_parameters_are_written(run, tmp_path):
+    logins = [f"Jul  6 03:14:07 node1 sshd[{pid}]: login granted to {user} by key" for pid, user in enumerate("abca")]
+    (tmp_path / "mixed").write_text("\n".join(logins + LOG[:2] * 3))
+    run("templates @mixed --output @out")
+    login = [None, "login", "granted", "to", None, "by", "key"]
+    assert list(map(json.loads, written_lines(tmp_path / "out/templates"))) == [
+        {"template_id": 4, "n_fields": 9, "n_lines": 6, "template": DISK.split()},
+        {"template_id": 0, "n_fields": 7, "n_lines": 4, "template": login},
+    ]
+    records = pd.read_parquet(tmp_path / "out/records").sort_values("line_id")
+    assert records.parameters.map(list).tolist()[2:5] == [["sshd[2]:", "c"], ["sshd[3]:", "a"], []]
+    with pytest.raises(SystemExit):
+        run("templates @mixed --output @out")
+
+
+def test_the_comparison_reports_each_method(spark, tmp_path):
+    methods = {"one": MiningSettings("tfidf", "kmeans", k=1), "two": MiningSettings("tfidf", "kmeans", k=2)}
+    compare_methods(spark, lines_table(spark, LOG), str(tmp_path / "out"), methods=methods)
+    report = pd.read_csv(next((tmp_path / "out").glob("part-*")), index_col="method")
+    assert report.loc["one"].tolist() == [1, 0, 1, 0] and report.loc["two"].tolist() == [2, 1, 1, 1]
+
+
+def test_mean_silhouettes_are_reported(run, tmp_path):
+    (tmp_path / "line").write_text("0\n1\n10\n11\n50")
+    run("dbscan @line --output @out --eps 1 --min-pts 2 --silhouettes")
+    report = pd.concat(map(pd.read_csv, sorted((tmp_path / "out/silhouettes").glob("part-*"))))
+    assert report.n_points.tolist() == [4, 2, 2]
+    assert report.silhouette.tolist() == pytest.approx([1 - (1 / 110.5 + 1 / 90.5) / 2] * 3)
+
+
 @pytest.mark.parametrize(
     ("options", "folder"),
     [

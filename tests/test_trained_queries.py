@@ -3,6 +3,8 @@
 The quality that they promise for real logs is checked on the full tables only.
 """
 
+import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -297,3 +299,55 @@ def test_vocabulary_sizes_are_within_five_percent(result, lines):
         tokens = rows.terms.explode().dropna()
         assert estimate.n_tokens == len(tokens)
         assert estimate.n_terms == pytest.approx(tokens.nunique(), rel=0.05, abs=2)
+
+
+def test_the_digest_clusters_every_wording_and_names_its_example(result, lines):
+    digest = result("mine_log_digest", "first_line_id")
+    counts = Counter(term for bag in lines.terms for term in bag)
+    known = lines.terms.map(lambda bag: " ".join(sorted(term for term in bag if counts[term] >= 5)))
+    wordings = lines.line_id.groupby(known).agg(["min", "size"]).sort_values("min")
+    assert digest[["first_line_id", "n_lines"]].to_numpy().tolist() == wordings.to_numpy().tolist()
+    assert digest.n_known.tolist() == [len(wording.split()) for wording in wordings.index]
+    learned = result("word2vec_fit", "term").set_index("term").vector
+    sums = [sum(learned[wording.split()], np.zeros(100)) for wording in wordings.index[:300]]
+    assert np.allclose(np.stack(digest.vector[:300]), sums, atol=1e-3)
+
+    clusters = digest.cluster_id.nunique()
+    assert set(digest.cluster_id) == set(range(clusters)) and clusters <= -(-len(lines) // 10)
+    commonest = digest.sort_values("n_lines", ascending=False, kind="stable").groupby("cluster_id").first()
+    assert digest.example_id.tolist() == commonest.first_line_id[digest.cluster_id].tolist()
+
+
+def test_templates_and_parameters_restore_every_message(result, lines):
+    mined = result("mine_line_templates", "line_id")
+    fields = lines.line.map(lambda line: re.split(r"[ \t-\r]+", line.rstrip(" \t\v\f"))[4:])
+    assert mined.line_id.tolist() == lines.line_id.tolist() and mined.n_fields.tolist() == fields.map(len).tolist()
+    templates = set()
+    for template_id, group in mined.assign(fields=fields).groupby("template_id"):
+        template = tuple(column[0] if len(set(column)) == 1 else None for column in zip(*group.fields, strict=True))
+        assert template not in templates and template_id == group.line_id.min() and set(group.n_lines) == {len(group)}
+        templates.add(template)
+        for row in group.itertuples():
+            assert tuple(row.template) == template
+            assert list(row.parameters) == [field for field, fixed in zip(row.fields, template) if fixed is None]
+    numberless = fields.map(lambda own: tuple(re.sub(r"\A[0-9]+\Z", "0", field) for field in own))
+    assert mined.groupby(numberless).template_id.nunique().max() == 1
+    assert mined.template_id.value_counts(normalize=True).head(500).sum() >= 0.95
+    assert is_tiny(lines) or mined.parameters.map(len).sum() <= 0.3 * mined.n_fields.sum()
+
+
+def test_the_comparison_scores_the_clusters_that_each_job_finds(result, lines):
+    compared = result("compare_mining_methods", "method", "kind")
+    assert compared.method.nunique() == 6
+    for method, rows in compared.groupby("method"):
+        assert dict(zip(rows.kind, rows.n_lines)) == Counter(lines.kind)
+        cells = rows.explode(["cluster_ids", "counts"]).pivot(index="kind", columns="cluster_ids", values="counts")
+        cells = cells.astype(float).fillna(0).to_numpy()
+        assert np.array_equal(cells, pd.crosstab(lines.kind, result(method, "line_id").cluster_id))
+        parts = cells.sum(axis=1), cells.sum(axis=0), cells[cells > 0]
+        kinds, clusters, both = (-(part / len(lines) * np.log(part / len(lines))).sum() for part in parts)
+        same_kind, same_cluster, same_both = ((part * (part - 1)).sum() / 2 for part in parts)
+        by_chance = same_kind * same_cluster / math.comb(len(lines), 2)
+        expected = [(kinds + clusters - both) / own if own else 1 for own in (kinds, clusters)]
+        expected.append((same_both - by_chance) / ((same_kind + same_cluster) / 2 - by_chance))
+        assert np.allclose(rows[["homogeneity", "completeness", "adjusted_rand"]], expected)
