@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.core.joins import lookup
+from loglode.operators.core.joins import sparse_lookup
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
@@ -36,4 +36,4 @@ def whole_row() -> Column:
 def drop_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key isn't among the ``doc`` values of ``keys``."""
     rows = docs.select(document_key(), whole_row())
-    return lookup(rows, keys.select("doc").distinct(), "doc", "left_anti").select("row.*")
+    return sparse_lookup(rows, keys.select("doc").distinct(), "doc", "left_anti").select("row.*")

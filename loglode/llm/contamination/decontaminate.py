@@ -1,70 +1,109 @@
-"""How much of each document is benchmark text, and the corpus without the documents that hold too much."""
+"""How much of each document is benchmark text, and the corpus without the documents that hold too much.
+
+Each distinct window is searched once, however many items have it. Its matches become bits in masks of 64 words before
+they are grouped, and its items are joined apart from its places, so nothing grows with places times items.
+"""
 
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglode.llm.common.documents import drop_documents, keyed_texts, text
 from loglode.llm.contamination.phrase_index import PhraseIndex, count_words, words_of
-from loglode.operators.core.joins import lookup
-from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.core.joins import lookup, match, may_match, shuffled_lookup
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.operators.core.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class ContaminationRule:
-    """A document is contaminated if at least one word in ``one_in`` lies in ``window`` consecutive words of an item."""
+    """A document is contaminated if at least one word in ``one_in`` lies in ``window`` consecutive words of an item.
+
+    A window is *near* where all its words stand, in any order, within ``slack`` more words than it has. That shows
+    reworded items, but decides nothing.
+    """
 
     window: int = 13
     one_in: int = 20
+    slack: int = 3
 
 
-def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Every ``window`` consecutive words of each item as a query. A shorter item is one query."""
-    items = benchmark.select(F.col("item_id").alias("query_id"), words_of(text()).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    return items.select("*", F.explode(starts).alias("at")).select(
-        "query_id", F.slice("words", "at", window).alias("words")
-    )
+class _Windows(NamedTuple):
+    """The distinct windows of a benchmark as ``queries``, and each ``query_id`` with each of its ``items``."""
+
+    queries: DataFrame
+    items: Snapshot
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, window: int, step: int = 1, least_words: int = 1) -> Self:
+        """An item's windows start at every ``step``-th word and end with its last. A shorter item is one window."""
+        items = benchmark.select("item_id", words_of(text()).alias("words")).where(F.size("words") >= least_words)
+        last = F.greatest(F.size("words") - window + 1, F.lit(1))
+        placed = items.select("*", F.explode(F.array_append(F.sequence(F.lit(1), last, F.lit(step)), last)).alias("at"))
+        windows = placed.select("item_id", F.slice("words", "at", window).alias("words")).distinct()
+        digest = F.unhex(F.sha2(F.array_join("words", " "), 256)).substr(1, 16)
+        stored = snapshot(windows.withColumn("query_id", digest))
+        return cls(stored.df.drop("item_id"), stored.select("query_id", "item_id"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words``, ``n_hit``, ``items``, ``matches`` and ``contaminated``.
+    """One row per document: ``doc_id``, ``n_words``, ``n_hit``, ``spans``, ``items`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. ``n_hit`` counts the words inside any occurrence of an item's window,
-    ``matches`` lists those occurrences by word position, and ``items`` is the sorted set of their items. An item
-    without words matches nothing; one with a null id makes hits but isn't listed in ``items``; repeated items count
-    once. A document without words is clean, and repeated rows each get the same result.
+    ``spans`` lists their longest runs by word position, and ``items`` is the sorted set of those items. ``n_near``,
+    ``near_spans`` and ``near_items`` tell the same for proximity matches of the whole windows that tile each item.
+
+    An item without words matches nothing; one with a null id makes hits but isn't listed; repeated items count once.
+    A null or empty text is clean, a long one is searched whole, and repeated rows and null ids each get their result.
+    Other columns of either table are ignored. Without items nothing is hit, and without documents there are no rows.
     """
-    return _judged(keyed_texts(docs), _hits(docs, benchmark, rule), "left", rule).drop("doc")
+    exact, tiling = _Windows.of(benchmark, rule.window), _Windows.of(benchmark, rule.window, rule.window, rule.window)
+    with Workspace(docs.sparkSession, "phrase-index") as workspace:
+        index = PhraseIndex.build(docs, workspace.store)
+        hits = _findings(workspace.store(index.phrase_matches(exact.queries)), exact)
+        near = _findings(workspace.store(index.proximity_matches(tiling.queries, rule.window + rule.slack)), tiling)
+        found = materialize(hits.join(near.toDF("doc", "n_near", "near_spans", "near_items"), "doc", "full"))
+    measured = shuffled_lookup(materialize(_word_counts(keyed_texts(docs))), found, "doc", "left")
+    lists = {name: F.coalesce(name, F.array()) for name in ("spans", "items", "near_spans", "near_items")}
+    judged = _judged(measured.fillna(0, ["n_hit", "n_near"]).withColumns(lists), rule)
+    return judged.selectExpr("doc.doc_id", "* EXCEPT (doc)")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
-    """The rows of ``docs`` that ``contamination`` finds clean."""
-    with_hits = _judged(keyed_texts(docs), _hits(docs, benchmark, rule), "inner", rule)
-    return drop_documents(docs, with_hits.where("contaminated"))
+    """The rows of ``docs`` that ``contamination`` finds clean, with all their columns."""
+    with Workspace(docs.sparkSession, "phrase-index") as workspace:
+        index = PhraseIndex.build(docs, workspace.store)
+        hits = snapshot(_coverage(index.phrase_matches(_Windows.of(benchmark, rule.window).queries)).drop("spans"))
+    counted = materialize(_word_counts(may_match(keyed_texts(docs), hits, "doc")))
+    return drop_documents(docs, _judged(lookup(counted, hits, "doc"), rule).where("contaminated"))
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> Snapshot:
-    """The ``matches`` of each ``doc`` that has any."""
-    with Workspace(docs.sparkSession, "phrase-index") as workspace:
-        found = PhraseIndex.build(docs, workspace.store).phrase_matches(item_windows(benchmark, rule.window))
-        occurrence = F.struct("start", "stop", F.col("query_id").alias("item_id"))
-        return snapshot(found.groupBy("doc").agg(F.sort_array(F.collect_list(occurrence)).alias("matches")))
-
-
-def _judged(texts: DataFrame, hits: Snapshot, how: str, rule: ContaminationRule) -> DataFrame:
-    matches = F.coalesce("matches", F.array())
-    hit = F.array_distinct(F.flatten(F.transform(matches, lambda found: F.sequence(found["start"], found["stop"] - 1))))
-    measured = lookup(texts, hits, "doc", how).select(
-        "doc.doc_id",
-        "doc",
-        count_words(F.col("text")).alias("n_words"),
-        F.size(hit).cast("long").alias("n_hit"),
-        F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))).alias("items"),
-        matches.alias("matches"),
-    )
-    return measured.withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (rule.one_in * F.col("n_hit") >= F.col("n_words"))
+def _word_counts(texts: DataFrame) -> DataFrame:
+    return texts.select("doc", count_words(F.col("text")).alias("n_words"))
+
+
+def _judged(measured: DataFrame, rule: ContaminationRule) -> DataFrame:
+    return measured.withColumn("contaminated", F.expr(f"n_hit > 0 AND {rule.one_in} * n_hit >= n_words"))
+
+
+def _findings(matches: DataFrame, windows: _Windows) -> DataFrame:
+    """The ``n_hit``, ``spans`` and ``items`` of each ``doc`` that has a match."""
+    occurring = match(matches.select("doc", "query_id").distinct(), windows.items, "query_id")
+    items = occurring.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return _coverage(matches).join(items.hint("merge"), "doc")
+
+
+def _coverage(matches: DataFrame) -> DataFrame:
+    """A run that stops with one mask and starts again with the next is one span."""
+    in_masks = matches.selectExpr("*", "explode(sequence(start - start % 64, stop - 1, 64)) AS first")
+    bits = "shiftleft(-1L, greatest(start - first, 0)) & shiftrightunsigned(-1L, greatest(first + 64 - stop, 0))"
+    masks = in_masks.groupBy("doc", "first").agg(F.expr(f"bit_or({bits}) AS mask"))
+    starts, stops = (
+        F.expr(f"flatten(collect_list(transform(filter(sequence(0, 63), i -> getbit({edges}, i) = 1), i -> {place})))")
+        for edges, place in [("mask & ~(mask << 1)", "first + i"), ("mask & ~(mask >>> 1)", "first + i + 1")]
     )
+    runs = masks.groupBy("doc").agg(F.sum(F.bit_count("mask")).alias("n_hit"), starts.alias("a"), stops.alias("b"))
+    ends = (F.sort_array(F.array_except(own, other)) for own, other in ("ab", "ba"))
+    return runs.select("doc", "n_hit", F.arrays_zip(*ends).cast("array<struct<start: int, stop: int>>").alias("spans"))

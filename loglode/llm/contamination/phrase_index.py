@@ -5,7 +5,8 @@ corpus, ordered by term. Building it needs no shuffle, and the list of a frequen
 
 A search reads the lists of each query's rarest terms, shifts them by those terms' offsets in the query, and
 intersects them. The few places that remain are then checked against the document's own words, which stands in for
-the long lists of the frequent terms and makes the result independent of any hash.
+the long lists of the frequent terms and makes the result independent of any hash. Only the short passages
+around those places are cut out and moved, and each place is checked as a row of its own.
 """
 
 import string
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 
 from loglode.functions.arrays import once
 from loglode.llm.common.documents import keyed_texts
-from loglode.operators.core.joins import keep_keys, lookup, match
+from loglode.operators.core.joins import keep_keys, lookup, match, shuffled_lookup, sparse_lookup
 from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.operators.core.workspace import write_table
 
 # ASCII letters and digits, and every character beyond ASCII.
 _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 _RAREST_TERMS = 2
+_PASSAGE_STARTS = 16
 
 
 def words_of(text: Column) -> Column:
@@ -76,34 +78,31 @@ class PhraseIndex:
         """Every place where a query's words stand in a row, in their order."""
         probed = self._with_probes(queries, in_order=True)
         places = self._intersect(probed, F.col("position") - F.col("shift"))
-
-        def spans(words: Column, candidate: Column) -> Column:
-            start, length = candidate["place"] - candidate["lead"], F.size(candidate["words"])
-            is_match = (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, length) == candidate["words"])
-            return F.array(F.when(is_match, _span(candidate, start, start + length)))
-
-        return self._verify(places, probed, spans)
+        starts = places.withColumn("start", F.col("place") - F.col("lead")).where("start >= 0")
+        around = self._with_stretch(starts, probed, F.size("words"), probed.stats["longest"] or 0)
+        found = around.where("stretch = words")
+        return found.selectExpr("doc.doc_id", "doc", "query_id", "start", "start + size(words) AS stop")
 
     def proximity_matches(self, queries: DataFrame, within: int) -> DataFrame:
         """Every stretch of at most ``within`` words that holds all of a query's words and couldn't be shorter."""
         probed = self._with_probes(queries.select("query_id", F.array_distinct("words").alias("words")), in_order=False)
         block = F.floor(F.col("position") / within).cast("int")
         places = self._intersect(probed, F.explode(F.array(block - 1, block))).where("place >= 0")
-
-        def spans(words: Column, candidate: Column) -> Column:
-            def starting_at(start: Column, stretch: Column) -> Column:
-                firsts = F.transform(candidate["words"], lambda word: F.array_position(stretch, word).cast("int"))
-                length = F.greatest(F.array_max(firsts), F.lit(1))
-                head, rest = F.get(stretch, 0), F.slice(stretch, 2, length - 1)
-                needs_head = F.array_contains(candidate["words"], head) & ~F.array_contains(rest, head)
-                return F.when((F.array_min(firsts) > 0) & needs_head, _span(candidate, start, start + length))
-
-            starts = F.sequence(candidate["place"] * within, (candidate["place"] + 1) * within - 1)
-            return F.transform(
-                starts, lambda at: once(F.slice(words, at + 1, within), lambda part: starting_at(at, part))
-            )
-
-        return self._verify(places, probed, spans)
+        two_blocks = 2 * within - 1
+        starts = places.withColumn("start", F.col("place") * within)
+        around = self._with_stretch(starts, probed, F.lit(two_blocks), two_blocks)
+        return (
+            around.where("size(array_except(words, stretch)) = 0")
+            .selectExpr("*", f"posexplode(slice(stretch, 1, {within})) AS (skipped, head)")
+            .where("array_contains(words, head)")
+            .withColumn("start", F.col("start") + F.col("skipped"))
+            .selectExpr("*", f"slice(stretch, skipped + 1, {within}) AS part")
+            .selectExpr("*", "transform(words, word -> int(array_position(part, word))) AS firsts")
+            .selectExpr("*", "greatest(array_max(firsts), 1) AS length")
+            .where("array_min(firsts) > 0 AND NOT array_contains(slice(part, 2, length - 1), head)")
+            .selectExpr("doc.doc_id", "doc", "query_id", "start", "start + length AS stop")
+            .distinct()
+        )
 
     def _with_probes(self, queries: DataFrame, in_order: bool) -> Snapshot:
         """Give each query a ``probe``: its rarest terms, each with its ``shift`` from the rarest, word ``lead``.
@@ -128,14 +127,15 @@ class PhraseIndex:
             )
 
         probed = rarest.select("query_id", "words", lead.alias("lead"), F.transform("rarest", entry).alias("probe"))
-        return snapshot(probed.withColumn("probe_id", F.xxhash64("probe")))
+        ids = {"probe_id": F.xxhash64("probe"), "number": F.monotonically_increasing_id()}
+        return snapshot(probed.withColumns(ids), longest=F.max(F.size("words")))
 
     def _intersect(self, probed: Snapshot, place: Column) -> DataFrame:
-        """The ``doc_hash`` and ``place`` that all posting lists of a probe have in common."""
+        """Each ``doc_hash`` and ``place`` common to the posting lists of a query's probe, by the query's ``number``."""
         probes = probed.df.select("probe_id", "probe").distinct()
         lists = probes.select("probe_id", F.size("probe").alias("lists"), F.posexplode("probe").alias("list", "entry"))
         # As an aggregation, the intersection collapses the postings of repeated rows before they are shuffled.
-        return (
+        places = materialize(
             match(self.postings, probed.derive(lists.select("probe_id", "lists", "list", "entry.*")), "term")
             .select("doc_hash", "probe_id", "lists", "list", place.alias("place"))
             .groupBy("doc_hash", "probe_id", "lists", "place")
@@ -143,24 +143,25 @@ class PhraseIndex:
             .where("found = lists")
             .select("doc_hash", "probe_id", "place")
         )
-
-    def _verify(self, places: DataFrame, probed: Snapshot, spans: Callable[[Column, Column], Column]) -> DataFrame:
-        """The matches that ``spans`` finds, given a document's words and one candidate place of one query."""
-        places = materialize(places)
-        candidates = (
-            match(places, probed, "probe_id")
-            .groupBy("doc_hash")
-            .agg(F.collect_list(F.struct("query_id", "words", "lead", "place")).alias("candidates"))
-        )
-        texts = keep_keys(keyed_texts(self.docs).withColumn("doc_hash", F.xxhash64("doc")), places, "doc_hash")
-
-        def all_spans(words: Column) -> Column:
-            return F.flatten(F.transform("candidates", lambda candidate: F.array_compact(spans(words, candidate))))
-
-        found = F.inline(once(words_of(F.col("text")), all_spans))
-        checked = texts.distinct().join(candidates.hint("merge"), "doc_hash")
-        return checked.select("doc.doc_id", "doc", found).distinct()
-
-
-def _span(candidate: Column, start: Column, stop: Column) -> Column:
-    return F.struct(candidate["query_id"].alias("query_id"), start.alias("start"), stop.alias("stop"))
+        return match(places, probed.select("probe_id", "number", "lead"), "probe_id")
+
+    def _with_stretch(self, starts: DataFrame, probed: Snapshot, length: Column, longest: int) -> DataFrame:
+        """Give candidates their ``doc``, their query, and as ``stretch`` the document's words from their ``start``."""
+        passage = F.struct("doc_hash", (F.col("start") - F.col("start") % _PASSAGE_STARTS).alias("first"))
+        starts = starts.select("number", "start", passage.alias("passage"))
+        wanted = starts.groupBy("passage.doc_hash").agg(F.collect_set("passage.first").alias("firsts"))
+        texts = sparse_lookup(keyed_texts(self.docs).withColumn("doc_hash", F.xxhash64("doc")), wanted, "doc_hash")
+
+        def passages_in(words: Column) -> Column:
+            def cut(first: Column) -> Column:
+                content = F.transform(F.slice(words, first + 1, _PASSAGE_STARTS + longest - 1), _lower_ascii)
+                return F.struct(F.struct("doc_hash", first.alias("first")).alias("passage"), content.alias("content"))
+
+            return F.transform("firsts", cut)
+
+        all_words = F.regexp_extract_all("text", F.lit(_WORD), 0)
+        passages = texts.select("doc", F.inline(once(all_words, passages_in))).distinct()
+        stretch = F.slice("content", F.col("start") - F.col("passage.first") + 1, length).alias("stretch")
+        located = shuffled_lookup(starts, passages, "passage")
+        asked = lookup(located, probed.select("number", "query_id", "words"), "number")
+        return asked.select("doc", "query_id", "words", "start", stretch)

@@ -20,12 +20,18 @@ from loglode.llm.toxicity.training import train_toxicity
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words are benchmark text, from which items, and whether that is too many."""
+    """How many of each document's words are benchmark text, from which items, and whether that is too many.
+
+    ``near_spans`` and ``near_items`` add where, and from which items, such words stand close together in any order.
+    """
     corpus = Corpus(spark, data_dir)
     items_sha256 = F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256)
     judged = contamination(corpus.documents(), corpus.read("benchmark"))
     n_items = F.size("items").cast("long").alias("n_items")
-    return judged.select("doc_id", "n_words", "n_hit", n_items, items_sha256.alias("items_sha256"), "contaminated")
+    exact = ["n_words", "n_hit", n_items, items_sha256.alias("items_sha256"), "contaminated"]
+    near_spans = F.expr("array_join(transform(near_spans, span -> span.start || ':' || span.stop), ',') AS near_spans")
+    near_items = F.array_join(F.col("near_items").cast("array<string>"), ",").alias("near_items")
+    return judged.select("doc_id", *exact, near_spans, near_items)
 
 
 BENCHMARK_CONTAMINATION_SQL = r"""
@@ -45,11 +51,30 @@ hits AS (
     SELECT row, count(DISTINCT place) AS n_hit, list(DISTINCT item::VARCHAR) FILTER (item IS NOT NULL) AS items
     FROM (SELECT d.row, i.id AS item, unnest(range(d.start, d.start + d.width)) AS place
           FROM windows d JOIN windows i USING (phrase) WHERE i.is_item AND NOT d.is_item)
+    GROUP BY row),
+tiles AS (
+    SELECT DISTINCT id AS item, list_distinct(words[start : start + 12]) AS wanted
+    FROM (SELECT *, unnest(list_append(range(1, len(words) - 11, 13), len(words) - 12)) AS start
+          FROM worded WHERE is_item AND len(words) >= 13)),
+stretches AS (
+    SELECT row, item, wanted, start, words[start + 1 : start + 16] AS part,
+           list_max(list_transform(wanted, lambda word: list_position(part, word))) AS length
+    FROM (SELECT *, unnest(range(len(words))) AS start FROM worded JOIN tiles ON list_has_all(words, wanted)
+          WHERE NOT is_item)),
+near_words AS (
+    SELECT row, item, place, place - dense_rank() OVER (PARTITION BY row ORDER BY place) AS run
+    FROM (SELECT *, unnest(range(start, start + length)) AS place FROM stretches
+          WHERE list_has_all(part, wanted) AND NOT list_has_all(part[2 : length], wanted))),
+near AS (
+    SELECT row, string_agg(start || ':' || stop, ',' ORDER BY start) AS spans, flatten(list(items)) AS sources
+    FROM (SELECT row, min(place) AS start, max(place) + 1 AS stop, list(item) AS items
+          FROM near_words GROUP BY row, run)
     GROUP BY row)
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(list_sort(items), ','), '')) AS items_sha256,
-       coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
-FROM worded LEFT JOIN hits USING (row) WHERE NOT is_item
+       coalesce(20 * hits.n_hit >= len(words), false) AS contaminated, coalesce(spans, '') AS near_spans,
+       coalesce(array_to_string(list_sort(list_distinct(sources)), ','), '') AS near_items
+FROM worded LEFT JOIN hits USING (row) LEFT JOIN near USING (row) WHERE NOT is_item
 """
 
 
@@ -158,7 +183,8 @@ COLLOCATIONS_SQL = r"""
 WITH pieces AS MATERIALIZED (
     SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
     FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
-              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece
           FROM documents)),
 frequent AS MATERIALIZED (
     SELECT lang, words[start : start + width - 1] AS part, count(*) AS a
@@ -176,7 +202,8 @@ cuts AS (
     JOIN frequent head ON head.lang = whole.lang AND head.part = whole.part[: k]
     JOIN frequent rest ON rest.lang = whole.lang AND rest.part = whole.part[k + 1 :]
     QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1)
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM cuts JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang) QUALIFY rank <= 2000
 """
 

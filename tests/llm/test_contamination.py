@@ -71,3 +71,21 @@ def test_a_stored_index_answers_phrase_and_proximity_queries(spark, tmp_path):
     ]
     assert rows_of(index.phrase_matches(queries).drop("doc")) == phrases
     assert rows_of(index.proximity_matches(queries, within=5).drop("doc")) == near
+
+
+def test_spans_are_merged_and_reworded_items_are_near(spark):
+    words = QUESTION.split()
+    reworded = " ".join([*words[6:13], "and", "also", *words[5::-1]])
+    rows = [(1, f"{prose(50, 1)} {QUESTION} {QUESTION} x {QUESTION}"), (2, f"a b {reworded} c"), (3, prose(9, 3))]
+    found = contamination(documents(spark, rows), documents(spark, BENCHMARK, ITEMS))
+    assert rows_of(found, "doc_id", "spans", "items", "n_near", "near_spans", "near_items") == [
+        (1, [(50, 110), (111, 141)], [2, 10], 90, [(50, 110), (111, 141)], [2, 10]),
+        (2, [], [], 15, [(2, 17)], [2, 10]),
+        (3, [], [], 0, [], []),
+    ]
+
+
+def test_a_long_text_that_matches_many_items_everywhere(spark):
+    items = [(item_id, f"item{item_id} {'0 ' * 13}") for item_id in range(20)]
+    found = contamination(documents(spark, [(1, "0 " * 250_000)]), table(spark, items, ITEMS))
+    assert rows_of(found, "n_hit", "spans", "items") == [(250_000, [(0, 250_000)], list(range(20)))]

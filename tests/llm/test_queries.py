@@ -51,6 +51,15 @@ def test_query_equals_its_sql(spark, data_dir, query, sql):
         assert_same_rows(found.collect(), expected.fetchall())
 
 
+def test_benchmark_contamination(spark, small_dir, rows):
+    items = zip(*pq.read_table(f"{small_dir}/benchmark.parquet", columns=["item_id", "text"]).to_pydict().values())
+    expected = [
+        (doc_id, words, hit, len(found), sha256(",".join(sorted(map(str, found))).encode()), 20 * hit >= words > 0)
+        for doc_id, words, hit, found in brute_force.contamination(rows, items, 13)
+    ]
+    assert_same_rows([row[:6] for row in queries.benchmark_contamination(spark, small_dir).collect()], expected)
+
+
 def test_repeated_bytes(spark, small_dir, rows):
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
