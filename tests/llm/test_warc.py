@@ -8,6 +8,7 @@ import json
 import random
 import time
 import zlib
+from collections import Counter
 from html.parser import HTMLParser
 from pathlib import Path
 
@@ -106,8 +107,11 @@ def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path):
     damages = [row.damage for row in records.orderBy("file", "record_number").collect()]
     assert damages == [None, None, "truncated", "bad length", None, "bad compression"]
     described = (json.loads(row.block) for row in derive_records(records).where("warc_type = 'metadata'").collect())
-    holds = [each["Envelope"]["Payload-Metadata"]["Block-Digest-Holds"] for each in described]
-    assert sorted(holds) == [False, False, True, True]
+    reports = Counter(
+        (each["Container"]["Damage"], each["Envelope"]["Payload-Metadata"]["Block-Digest-Holds"]) for each in described
+    )
+    unreadable = {("bad length", None): 1, ("bad compression", None): 1}
+    assert reports == {(None, True): 2, (None, False): 1, ("truncated", False): 1, **unreadable}
 
 
 def inflated(packed):
