@@ -1,9 +1,10 @@
 """Joining a corpus with itself on the Jaccard similarity of word n-grams.
 
 Exact copies are collapsed first, so every distinct text is one *node*. Nodes that agree in a band of their signatures
-share a bucket, and all the buckets with the same least node form one *home*. A text travels once to each of its
-homes, not once per band or per pair. A large home is cut into blocks, and every two blocks make one tile of bounded
-size. Candidate pairs only ever exist inside a tile's task.
+share a bucket, and all the buckets with the same least node form one *home*. Up to here no text is shuffled. A text
+then travels once to each of its homes, not once per band or per pair. A large home first goes through a prefix filter,
+which drops most of its texts or splits it. What is still large is cut into blocks, and every two blocks make one tile
+of bounded size. Candidate pairs only ever exist inside a tile's task.
 
 Words are separated by ASCII white space. A text with fewer words than an n-gram is one n-gram. A text without
 words, or null, is like no other.
@@ -20,9 +21,10 @@ from loglode.llm.common.batches import small_batches, whole_groups
 from loglode.llm.common.documents import doc_id, text, whole_row
 from loglode.llm.common.words import WORD_PATTERN
 from loglode.llm.similarity.minhash import JaccardSettings, minhash_signatures
+from loglode.llm.similarity.prefix_filter import prefix_families
 from loglode.llm.similarity.tiles import BOTH, LEFT, RIGHT, Links, links_in
 from loglode.operators.core.components import label_components, spanning_stars
-from loglode.operators.core.joins import lookup, shuffled_lookup
+from loglode.operators.core.joins import lookup, shuffled_lookup, sparse_lookup
 from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.operators.core.workspace import Workspace
 
@@ -32,6 +34,9 @@ _TILE_BATCH_BYTES = 1 << 20
 # However short a text is, it fills this much of a block, which bounds the pairs of a tile as well as its bytes.
 _LEAST_TEXT_BYTES = 4096
 
+# Up to so many blocks, sending a home's texts to all its tiles costs less than filtering them.
+_UNFILTERED_BLOCKS = 2
+
 
 def similar_pairs(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings(), block_bytes: int = 2 << 20
@@ -46,7 +51,7 @@ def similar_pairs(
         return pa.record_batch({"a": ids.take(links.left), "b": ids.take(links.right), "similarity": links.similarity})
 
     with Workspace(docs.sparkSession, "jaccard-join") as workspace:
-        tiles = _tiles(workspace.store(_nodes(docs, settings)), settings, block_bytes, workspace)
+        tiles = _tiles(docs, workspace.store(_nodes(docs, settings)), settings, block_bytes, workspace)
         pairs = _search(tiles, settings, listed, "a long, b long, similarity double")
         return materialize(pairs.selectExpr("if(b < a, b, a) AS left_id", "if(b < a, a, b) AS right_id", "similarity"))
 
@@ -58,6 +63,9 @@ def near_duplicate_classes(
 
     ``n_links`` counts the other rows that are similar enough, exact copies and repeated rows included. A class is
     all that links connect, and its id is its least ``doc_id``, which is null only if all of them are.
+
+    A null or empty text is a class of its own, and a long one is compared whole. Other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = docs.select(doc_id(), _digest(text()))
     return shuffled_lookup(rows, _linked_texts(docs, settings, block_bytes).df, "digest", "left").selectExpr(
@@ -71,12 +79,12 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings(), block_bytes: int = 2 << 20
 ) -> DataFrame:
-    """Exactly one row of each class of ``near_duplicate_classes``: one with the class's id."""
+    """Exactly one row of each class of ``near_duplicate_classes``: one with the class's id, and all its columns."""
     linked = _linked_texts(docs, settings, block_bytes)
     rows = docs.select(doc_id(), _digest(text()), whole_row())
-    alone = lookup(rows, linked.select("digest"), "digest", "left_anti")
-    firsts = lookup(rows, linked.where("is_first").select("digest", "class_id"), "digest").where("doc_id <=> class_id")
-    return alone.select("row.*").union(firsts.dropDuplicates(["digest"]).select("row.*"))
+    alone = sparse_lookup(rows, linked.select("digest"), "digest", "left_anti")
+    firsts = sparse_lookup(rows, linked.where("is_first").select("digest", "class_id"), "digest")
+    return alone.select("row.*").union(firsts.where("doc_id <=> class_id").dropDuplicates(["digest"]).select("row.*"))
 
 
 def _digest(value: Column) -> Column:
@@ -87,7 +95,7 @@ def _linked_texts(docs: DataFrame, settings: JaccardSettings, block_bytes: int)
     """The class and the links of each text's ``digest``, for the texts that have a copy or a link."""
     with Workspace(docs.sparkSession, "jaccard-join") as workspace:
         nodes = workspace.store(_nodes(docs, settings))
-        tiles = _tiles(nodes, settings, block_bytes, workspace)
+        tiles = _tiles(docs, nodes, settings, block_bytes, workspace)
         stars = workspace.store(_search(tiles, settings, _summarized, "src long, dst long, partners long"))
         components = label_components(stars).withColumnRenamed("node_id", "node")
         partners = stars.groupBy(F.col("src").alias("node")).agg(F.sum("partners").alias("partners"))
@@ -106,46 +114,66 @@ def _linked_texts(docs: DataFrame, settings: JaccardSettings, block_bytes: int)
 
 
 def _nodes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each distinct text that has a word, with its ``signature``, its number of ``copies`` and its least id."""
+    """The ``digest`` of each distinct text that has a word, with its ``signature``, its ``copies`` and its least id."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _SIGNING_BYTES):
             signatures = [row.tobytes() for row in minhash_signatures(batch["text"], settings)]
-            yield batch.append_column("signature", pa.array(signatures, pa.binary()))
+            yield batch.drop_columns("text").append_column("signature", pa.array(signatures, pa.binary()))
 
     worded = docs.select(doc_id(), text()).where(F.col("text").rlike(WORD_PATTERN))
-    distinct = worded.groupBy("text").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    signed = distinct.mapInArrow(sign, "text string, copies long, first_id long, signature binary")
-    return signed.select("*", _digest(F.col("text")), F.monotonically_increasing_id().alias("node"))
+    measured = worded.select("*", _digest(F.col("text")), F.octet_length("text").alias("n_bytes"))
+    signed = measured.mapInArrow(sign, "doc_id long, digest binary, n_bytes int, signature binary")
+    figures = F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+    distinct = signed.groupBy("digest", "n_bytes", "signature").agg(*figures)
+    return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _tiles(nodes: DataFrame, settings: JaccardSettings, block_bytes: int, workspace: Workspace) -> DataFrame:
+def _tiles(
+    docs: DataFrame, nodes: DataFrame, settings: JaccardSettings, block_bytes: int, workspace: Workspace
+) -> DataFrame:
     """Each node once per ``tile``, with its ``side`` and a bit for each of its ``bands`` in that tile's home."""
+    members = workspace.store(_memberships(nodes, settings, block_bytes, workspace))
+    wanted = nodes.join(members.hint("merge"), "node", "left_semi")
+    texts = sparse_lookup(docs.select(_digest(text()), text()), wanted.select("digest"), "digest", "left_semi")
+    candidates = workspace.store(wanted.join(texts.dropDuplicates(["digest"]).hint("merge"), "digest"))
+
+    filled = members.groupBy("home").agg(F.sum("fill").alias("fill"))
+    large_homes = snapshot(filled.where(F.col("fill") > _UNFILTERED_BLOCKS).select("home"))
+    kept = lookup(members, large_homes, "home", "left_anti").withColumn("is_active", F.lit(True))
+    if large_homes.rows:
+        crowded = lookup(members, large_homes, "home", "left_semi")
+        families = prefix_families(candidates.join(crowded.hint("merge"), "node", "left_semi"), settings)
+        split = crowded.join(families.hint("merge"), "node").withColumn("home", F.xxhash64("home", "family"))
+        kept = workspace.store(kept.unionByName(split.drop("family")))
+    by_node = _in_tiles(kept).groupBy("node").agg(F.collect_list(F.struct("tile", "side", "bands")).alias("tiles"))
+    placed = candidates.join(by_node.hint("merge"), "node")
+    return placed.select(F.inline("tiles"), "node", "first_id", "copies", "signature", "text")
+
+
+def _memberships(nodes: DataFrame, settings: JaccardSettings, block_bytes: int, workspace: Workspace) -> DataFrame:
+    """Each ``node`` in each ``home`` of its, with the ``bands`` that lead there and its ``fill`` of a block."""
     band_bytes = 4 * settings.band_hashes
-    banded = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))).alias("band"))
+    banded = nodes.select("*", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))).alias("band"))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
-    banded = banded.select("node", "band", bucket.alias("bucket"))
+    banded = banded.select("node", "n_bytes", "band", bucket.alias("bucket"))
     homes = banded.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("size")).where("size > 1")
-    memberships = (
-        shuffled_lookup(banded, workspace.store(homes.drop("size")), "bucket")
-        .groupBy("node", "home")
-        .agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"))
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("home", "bands")).alias("homes"))
-    )
-    candidates = workspace.store(lookup(nodes.drop("digest"), memberships, "node"))
-    members = candidates.select("*", F.inline("homes")).drop("homes")
-    filled = F.expr(f"sum(least(greatest(octet_length(text), {_LEAST_TEXT_BYTES}), {block_bytes}))")
-    large_homes = members.groupBy("home").agg(F.ceil(filled / block_bytes).alias("blocks")).where("blocks > 1")
-
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    fill = F.expr(f"least(greatest(n_bytes, {_LEAST_TEXT_BYTES}) / {block_bytes}, 1) AS fill")
+    housed = shuffled_lookup(banded, workspace.store(homes.drop("size")), "bucket")
+    return housed.groupBy("node", "home", fill).agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"))
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """A home's active blocks come first. They meet all its blocks, and the others meet only them."""
+    counts = (F.expr(f"ceil(sum(if(is_active = {kind}, fill, 0)))") for kind in (True, False))
+    sizes = members.groupBy("home").agg(*counts).toDF("home", "active", "passive").where("active != 1 OR passive > 0")
+    sized = lookup(members, sizes, "home", "left").fillna({"active": 1, "passive": 0}).where("active > 0")
+    own = F.expr("if(is_active, pmod(xxhash64(node), active), active + pmod(xxhash64(node), passive))")
+    met = sized.selectExpr("*", "explode(sequence(0L, active + if(is_active, passive, 0) - 1)) AS other")
+    other = F.col("other")
     tile = F.xxhash64("home", F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, BOTH).when(own < other, LEFT).otherwise(RIGHT)
-    met = lookup(members, large_homes, "home", "left").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return met.select(
-        tile.alias("tile"), side.alias("side"), "bands", "node", "first_id", "copies", "signature", "text"
-    )
+    return met.select("node", tile.alias("tile"), side.alias("side"), "bands")
 
 
 def _search(

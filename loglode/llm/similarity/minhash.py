@@ -73,13 +73,19 @@ def promising(signatures: np.ndarray, left: np.ndarray, right: np.ndarray, setti
 
 def minhash_signatures(texts: pa.Array, settings: JaccardSettings) -> np.ndarray:
     """One row of 32-bit values for each text. Every text must have a word."""
-    words = split_words(pc.utf8_lower(texts))
-    padded, starts, counts = _lay_out(words, words.hashes(), settings.ngram)
-    ngrams, firsts = window_hashes(padded, settings.ngram)[starts], bounds_of(counts)[:-1]
+    ngrams, counts = ngram_hashes(texts, settings.ngram)
+    firsts = bounds_of(counts)[:-1]
     least = [np.minimum.reduceat(ngrams * multiplier, firsts) for multiplier in odd_multipliers(settings.hashes)]
     return np.stack(least, axis=1).astype(np.uint32)
 
 
+def ngram_hashes(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every n-gram, text after text and with repeats, and how many each text has."""
+    words = split_words(pc.utf8_lower(texts))
+    padded, starts, counts = _lay_out(words, words.hashes(), ngram)
+    return window_hashes(padded, ngram)[starts], counts
+
+
 def ngram_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text as small numbers, equal exactly for equal n-grams, and each text's bounds."""
 

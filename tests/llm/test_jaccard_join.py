@@ -1,14 +1,17 @@
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from loglode.llm.similarity import jaccard_join
 from loglode.llm.similarity.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from loglode.llm.similarity.minhash import JaccardSettings, chance_to_reach, minhash_signatures, promising
+from loglode.llm.similarity.prefix_filter import prefix_families
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table
 
 BASE = prose(200, "base")
 FAMILY = [(doc_id, edited(BASE, doc_id % 6, doc_id)) for doc_id in range(1, 90)]
@@ -71,3 +74,25 @@ def test_pruning_drops_distant_pairs_and_keeps_close_ones():
     texts = [BASE, *(edited(BASE, 2, seed) for seed in range(20)), *(edited(BASE, 30, seed) for seed in range(20))]
     signatures = minhash_signatures(pa.array(texts), JaccardSettings())
     assert promising(signatures, np.zeros(40, int), np.arange(1, 41), JaccardSettings()).tolist() == list(range(20))
+
+
+def test_the_prefix_filter_parts_no_similar_texts(spark):
+    chance = random.Random(0)
+    rows = [(node, f"{prose(40, node % 3)} {prose(chance.randrange(25), node % 50)}") for node in range(200)]
+    found = prefix_families(table(spark, rows, "node long, text string"), JaccardSettings())
+    families = {row.node: row for row in found.collect()}
+    links = brute_force.jaccard_links(rows)
+    assert 0.8 in links.values() and len(families) < len(rows)
+    for one, other in (map(families.get, pair) for pair in links):
+        assert one.family == other.family and (one.is_active or other.is_active)
+
+
+def test_pages_of_one_template_are_not_sent_around(spark, monkeypatch):
+    shipped, search = [], jaccard_join._search
+    monkeypatch.setattr(jaccard_join, "_search", lambda *given: shipped.append(given[0].count()) or search(*given))
+    for pages in 500, 2000:
+        rows = [(page, f"{prose(120, 'template')} {prose(20 + page % 21, page)}") for page in range(pages)]
+        copies = [(pages + page, f"{text} again") for page, text in rows[::50]]
+        found = similar_pairs(documents(spark, rows + copies), block_bytes=100_000)
+        assert rows_of(found, "left_id", "right_id") == [(page, pages + page) for page in range(0, pages, 50)]
+    assert shipped[1] <= 6 * shipped[0] and shipped[1] < 4 * 2000
