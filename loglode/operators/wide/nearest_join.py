@@ -3,7 +3,7 @@
 The targets are partitioned into cells around sampled pivots. A probe first searches its own cell, which bounds the
 distance to its neighbors. It then travels only to the cells that the triangle inequality can't rule out (Lu, Shen, Chen
 and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). A task divides its cell once more in
-the same way, so no pair ever becomes a row.
+the same way, so no pair ever becomes a row. Targets that fit in one task go to the probes, which aren't shuffled.
 """
 
 import math
@@ -16,17 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.operators.core.batches import as_matrix, meet_groups, row_chunks
-from loglode.operators.core.joins import salt_hot_keys
+from loglode.operators.core.joins import fits_broadcast, salt_hot_keys
 from loglode.operators.core.snapshots import Snapshot, materialize
 from loglode.operators.wide.boxes import NO_ID, Spots
-from loglode.operators.wide.pivot_cells import PivotCells, own_cells, search
+from loglode.operators.wide.pivot_cells import PivotCells, PivotIndex, own_cells
 from loglode.session import MODEL_VALUES, TREE_SITES_PER_TASK
 
-_FOUND = "site_id long, near_site_id long, sq_distance double"
+_FOUND = "site_id long, near_site_id long, sq_distance double, place int"
 
 # The average cell fills this part of a task, so that few have to be split.
 _CELLS_PER_TASK = 4
-_PROBES_WORTH_A_TASK = 2000
 
 
 def nearest_join(probes: Snapshot, targets: Snapshot, count: int = 1) -> DataFrame:
@@ -36,16 +35,13 @@ def nearest_join(probes: Snapshot, targets: Snapshot, count: int = 1) -> DataFra
     target with that id. A row has ``site_id``, ``near_site_id``, ``sq_distance`` and its ``place`` from 1.
     """
     except_id = "except_id" if "except_id" in probes.df.columns else "bigint(NULL) AS except_id"
-    asking = probes.df.selectExpr("site_id", "coords", except_id, "double(NULL) AS sq_limit")
+    asking = probes.spread("site_id").selectExpr("site_id", "coords", except_id, "double(NULL) AS sq_limit")
     offered, room = targets.df.select("site_id", "coords"), TREE_SITES_PER_TASK.of(targets.df)
+    if (targets.rows <= room and fits_broadcast(targets)) or offered.isEmpty():
+        return _search_in_place(asking, offered.toArrow(), probes.rows, count)
+
     tasks = max(probes.tasks, targets.tasks)
     meet = partial(meet_groups, tasks=tasks, meet=partial(_search_cell, count), schema=_FOUND)
-    if targets.rows <= room:
-        slices = max(min(tasks, probes.rows // _PROBES_WORTH_A_TASK), probes.rows // room + 1)
-        sliced = asking.selectExpr("*", f"int(pmod(xxhash64(site_id), {slices})) AS slice")
-        copies = offered.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS slice")
-        return _ranked(meet(sliced, copies, ["slice"]), count)
-
     pivots = _draw_pivots(offered, math.ceil(_CELLS_PER_TASK * targets.rows / room))
     residents, at_home = (materialize(_in_own_cells(side, pivots)) for side in (offered, asking))
     first = materialize(_ranked(meet(*salt_hot_keys(at_home, residents, "cell", room)), count))
@@ -57,7 +53,7 @@ def nearest_join(probes: Snapshot, targets: Snapshot, count: int = 1) -> DataFra
     bounded = at_home.drop("sq_limit", "offset").join(limits.hint("merge"), "site_id", "left")
     routed = materialize(_with_routes(bounded, PivotCells(pivots, radii)))
     abroad = routed.withColumn("cell", F.explode("route")).drop("route")
-    return _ranked(meet(*salt_hot_keys(abroad, residents, "cell", room)).union(first.drop("place")), count)
+    return _ranked(meet(*salt_hot_keys(abroad, residents, "cell", room)).union(first), count)
 
 
 def _draw_pivots(targets: DataFrame, wanted: int) -> np.ndarray:
@@ -88,12 +84,30 @@ def _with_routes(probes: DataFrame, cells: PivotCells) -> DataFrame:
     return probes.mapInArrow(route, f"{probes.schema.toNullable().toDDL()}, route array<long>")
 
 
+def _search_in_place(probes: DataFrame, targets: pa.Table, searches: int, count: int) -> DataFrame:
+    if not targets.num_rows:
+        return probes.sparkSession.createDataFrame([], _FOUND)
+    index = PivotIndex(_spots(targets, "site_id"), searches)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found for batch in batches if batch.num_rows for found in _search(index, batch, count).to_batches())
+
+    return probes.mapInArrow(search, _FOUND)
+
+
 def _search_cell(count: int, probes: pa.Table, targets: pa.Table) -> pa.Table:
-    asking = Spots(probes["except_id"].fill_null(NO_ID).to_numpy(), as_matrix(probes["coords"]))
-    found = search(asking, _limits(probes), Spots(targets["site_id"].to_numpy(), as_matrix(targets["coords"])), count)
+    return _search(PivotIndex(_spots(targets, "site_id"), probes.num_rows), probes, count)
+
+
+def _search(index: PivotIndex, probes: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
+    found = index.search(_spots(probes, "except_id"), _limits(probes), count)
     rows, places = np.nonzero(found.ids != NO_ID)
-    columns = [probes["site_id"].take(rows), found.ids[rows, places], found.squared[rows, places]]
-    return pa.table(columns, ["site_id", "near_site_id", "sq_distance"])
+    columns = [probes["site_id"].take(rows), found.ids[rows, places], found.squared[rows, places], np.int32(places + 1)]
+    return pa.table(columns, ["site_id", "near_site_id", "sq_distance", "place"])
+
+
+def _spots(rows: pa.Table | pa.RecordBatch, id_column: str) -> Spots:
+    return Spots(rows[id_column].fill_null(NO_ID).to_numpy(), as_matrix(rows["coords"]))
 
 
 def _limits(probes: pa.Table | pa.RecordBatch) -> np.ndarray:

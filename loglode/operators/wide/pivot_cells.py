@@ -31,6 +31,11 @@ class Nearest(NamedTuple):
 
     def improve(self, rows: np.ndarray, probes: Spots, targets: Spots) -> None:
         """Measure some rows of the probes against targets. A probe never takes a target with its own id."""
+        for chunk in row_chunks(len(rows), len(targets.ids), least_rows=16):
+            self._improve(rows[chunk], probes, targets)
+
+    def _improve(self, rows: np.ndarray, probes: Spots, targets: Spots) -> None:
+        """Only the targets that a matrix product can't rule out are measured directly."""
         least, margins = squared_bounds(probes.coords[rows], targets.coords)
         hopeful = np.flatnonzero(least.min(axis=1) <= self.squared[rows, -1])
         rows, least, count = rows[hopeful], least[hopeful], self.ids.shape[1]
@@ -96,35 +101,38 @@ def squared_bounds(coords: np.ndarray, others: np.ndarray) -> tuple[np.ndarray,
 
 def own_cells(coords: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's nearest pivot, and the distance to it."""
-    nearest, rows = Nearest.within(np.full(len(coords), np.inf), 1), np.arange(len(coords))
+    nearest = Nearest.within(np.full(len(coords), np.inf), 1)
     asking, numbered = Spots(np.full(len(coords), NO_ID), coords), Spots(np.arange(len(pivots)), pivots)
-    for chunk in row_chunks(len(coords), len(pivots)):
-        nearest.improve(rows[chunk], asking, numbered)
+    nearest.improve(np.arange(len(coords)), asking, numbered)
     return nearest.ids[:, 0], np.sqrt(nearest.squared[:, 0])
 
 
-def search(probes: Spots, limits: np.ndarray, targets: Spots, count: int) -> Nearest:
-    """The ``count`` nearest targets within each probe's squared limit, the smallest ids on ties.
+class PivotIndex:
+    """Targets that fit in one task, in as many cells as so many ``searches`` are worth."""
 
-    A probe looks into its own cell first, and then only into those that can still hold something nearer.
-    """
-    cells = min(len(targets.ids), _CELLS_PER_ROOT * math.isqrt(min(len(targets.ids), 16 * len(limits))))
-    pivots = targets.coords[np.random.default_rng(0).choice(len(targets.ids), cells, replace=False)]
-    homes, offsets = own_cells(targets.coords, pivots)
-    index = PivotCells(pivots, np.zeros(cells))
-    np.maximum.at(index.radii, homes, offsets)
-    residents = {cell: Spots(*(column[homes == cell] for column in targets)) for cell in np.unique(homes)}
-
-    nearest, own = Nearest.within(limits, count), own_cells(probes.coords, pivots)[0]
-    for rows in np.array_split(own.argsort(), math.ceil(len(own) / _PROBES_AT_ONCE)):
-        for cell in residents.keys() & own[rows].tolist():
-            nearest.improve(rows[own[rows] == cell], probes, residents[cell])
-        parts = (rows[chunk] for chunk in row_chunks(len(rows), cells))
-        least = np.hstack([index.least_squared(probes.coords[part], own[part]).T for part in parts])
-        for cell, inside in residents.items():
-            if len(visitors := rows[(least[cell] <= nearest.squared[rows, -1]) & (own[rows] != cell)]):
-                nearest.improve(visitors, probes, inside)
-    return nearest
+    def __init__(self, targets: Spots, searches: int):
+        count = min(len(targets.ids), _CELLS_PER_ROOT * math.isqrt(min(len(targets.ids), 16 * searches + 1)))
+        pivots = targets.coords[np.random.default_rng(0).choice(len(targets.ids), count, replace=False)]
+        homes, offsets = own_cells(targets.coords, pivots)
+        self._cells = PivotCells(pivots, np.zeros(count))
+        np.maximum.at(self._cells.radii, homes, offsets)
+        self._residents = {cell: Spots(*(column[homes == cell] for column in targets)) for cell in np.unique(homes)}
+
+    def search(self, probes: Spots, limits: np.ndarray, count: int) -> Nearest:
+        """The ``count`` nearest targets within each probe's squared limit, the smallest ids on ties.
+
+        A probe looks into its own cell first, and then only into those that can still hold something nearer.
+        """
+        nearest, own = Nearest.within(limits, count), own_cells(probes.coords, self._cells.pivots)[0]
+        for rows in np.array_split(own.argsort(), math.ceil(len(own) / _PROBES_AT_ONCE)):
+            for cell in self._residents.keys() & own[rows].tolist():
+                nearest.improve(rows[own[rows] == cell], probes, self._residents[cell])
+            parts = (rows[chunk] for chunk in row_chunks(len(rows), len(self._cells.pivots)))
+            least = np.hstack([self._cells.least_squared(probes.coords[part], own[part]).T for part in parts])
+            for cell, inside in self._residents.items():
+                if len(visitors := rows[(least[cell] <= nearest.squared[rows, -1]) & (own[rows] != cell)]):
+                    nearest.improve(visitors, probes, inside)
+        return nearest
 
 
 def _margin(sizes: np.ndarray) -> np.ndarray:

@@ -46,7 +46,7 @@ def test_the_share_of_pairs_falls_in_ten_dimensions(monkeypatch):
     monkeypatch.setattr(pivot_cells, "squared_bounds", lambda a, b: measured.append(len(a) * len(b)) or measure(a, b))
     for size in 2000, 16_000:
         spots = Spots(np.arange(size), np.random.default_rng(0).normal(size=(size, 10)))
-        found = pivot_cells.search(spots, np.full(size, np.inf), spots, 1)
+        found = pivot_cells.PivotIndex(spots, size).search(spots, np.full(size, np.inf), 1)
         expected = brute_force.distances(spots.coords[:100], spots.coords).argsort()[:, 1]
         assert found.ids[:100, 0].tolist() == expected.tolist()
         shares.append(sum(measured.pop() for _ in range(len(measured))) / size**2)
