@@ -55,18 +55,22 @@ def rows_of(df, *names):
 
 
 def rows_shuffled(df, carrying=""):
-    """The rows that shuffles have written while a table was computed, or only those whose schema spells some text."""
+    """The rows that shuffles have written while a table was computed."""
+    return sum(shuffle_sizes(df, carrying))
 
-    def under(plan):
+
+def shuffle_sizes(df, carrying=""):
+    """The rows of each shuffle that went into a table, or only of those whose schema spells some text."""
+    plans = [df._jdf.queryExecution().executedPlan()]
+    for plan in plans:
         if plan.nodeName() == "AdaptiveSparkPlan":
-            return under(plan.executedPlan())
-        if plan.nodeName().endswith("QueryStage"):
-            return under(plan.plan())
-        counts = plan.nodeName() == "Exchange" and carrying in plan.schema().catalogString()
-        own = plan.metrics().apply("shuffleRecordsWritten").value() if counts else 0
-        return own + sum(under(plan.children().apply(child)) for child in range(plan.children().size()))
-
-    return under(df._jdf.queryExecution().executedPlan())
+            plans.append(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            plans.append(plan.plan())
+        else:
+            plans += [plan.children().apply(child) for child in range(plan.children().size())]
+        if plan.nodeName() == "Exchange" and carrying in plan.schema().catalogString():
+            yield plan.metrics().apply("shuffleRecordsWritten").value()
 
 
 def written_lines(folder):

@@ -7,7 +7,7 @@ from loglode.queries import clusters, density, logs, mining, neighbors, terms, t
 from loglode.session import BROADCAST_BYTES, session_conf
 from loglode.sources.tables import CALENDAR
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import rows_of, rows_shuffled
+from tests.support import rows_of, shuffle_sizes
 
 EVENT_COLUMNS = ["line_id", "cluster_id", "label", "line", "epoch_s", "host", "unique_id"]
 
@@ -73,5 +73,5 @@ def test_without_broadcasts_the_text_meets_its_label_inside_the_sort_by_time(spa
     settings = MiningSettings("tfidf", "dbscan", CALENDAR, tfidf_series=True)
     with session_conf(spark, {BROADCAST_BYTES.key: 0}):
         events = rows_of(mine_logs(spark, lines, str(tmp_path), "shuffled", settings).lines, *EVENT_COLUMNS)
-    assert 500 <= sum(rows_shuffled(step, carrying="line:string") for step in checkpoints) < 600
+    assert sum(rows >= 500 for step in checkpoints for rows in shuffle_sizes(step, carrying="line:string")) == 1
     assert events == rows_of(mine_logs(spark, lines, str(tmp_path), "broadcast", settings).lines, *EVENT_COLUMNS)
