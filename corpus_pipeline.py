@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the corpus's other tables.
-All but the last return rows of their input, with all its columns. Null ids, null texts, repeated rows and empty
-tables pass through as each stage's operator describes.
+All but the last return rows of their input, with all its columns. Null ids, null, empty and long texts, repeated
+rows, extra columns and empty tables pass through as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder. Each reads its predecessor's result from Parquet."""
+    """Apply the stages to the ``documents`` in a folder. Each reads its predecessor's result from Parquet.
+
+    That result is deleted as soon as the next one is written.
+    """
     docs = Corpus(spark, sf_dir).documents()
     *filters, (_, last) = STAGES
     with Workspace(spark, "pipeline") as workspace:
         for _, stage in filters:
-            docs = workspace.store(stage(spark, docs, sf_dir))
+            docs = workspace.replace(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
