@@ -1,13 +1,17 @@
 """The corpus here is made up, with one planted case for each stage."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from loglode.operators.core import workspace
+from loglode.session import BROADCAST_BYTES, session_conf, shared_folder
 from tests.llm.corpora import documents, edited, odd_documents, prose
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, rows_of, rows_shuffled
 
 SCHEMAS = {
     "documents": "doc_id long, text string, source string",
@@ -50,3 +54,26 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
 def test_a_whole_run(spark, tmp_path, rows):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))
     assert [row.doc_ids for row in packed.collect()] == [[doc_id] for doc_id, *_ in rows]
+
+
+@pytest.mark.parametrize("name", ["near_duplicates", "decontamination"])
+def test_without_broadcasts_only_the_texts_in_question_are_shuffled(spark, tmp_path, checkpoints, monkeypatch, name):
+    rows = [(doc_id, prose(40, doc_id % 995), "web") for doc_id in range(1000)]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(item, prose(40, 10 + item)) for item in range(5)])
+    monkeypatch.setattr(workspace, "write_table", lambda df, _: df.checkpoint())
+    with session_conf(spark, {BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        assert len(kept.collect()) == 995
+    assert sum(rows_shuffled(step, carrying="text:string") for step in [*checkpoints, kept]) < 100
+
+
+def test_a_stage_finds_only_its_own_input_stored(spark, tmp_path, monkeypatch):
+    def stage(spark, docs, _):
+        stored.append(len(list(Path(urlsplit(shared_folder(spark)).path).glob("pipeline-*/*"))))
+        return docs
+
+    stored = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    shared_folder(spark)
+    corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[(7, "just one", "web")]))
+    assert stored == [0, 1, 1, 1]
