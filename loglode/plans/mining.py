@@ -132,6 +132,13 @@ def mine_logs(
     lines = long_lines(load_lines(spark, inputs, "line_id"))
     stop_list = load_stop_list(spark, stopwords if settings.exports_series else None)
 
+    if settings.algorithm == "tfidf" and not (settings.exports_series or settings.components):
+        # A line's cluster follows from its own vector, so hashing the text again spares joining it by id.
+        corpus = TfidfCorpus.fit(lines, settings.hash_buckets)
+        mined = materialize(_cluster(corpus.weights.transform(lines), corpus.sites(), settings))
+        write_clustered_lines(mined, folder)
+        return MiningResult(mined, None)
+
     clustered, topics, reports = cluster_lines(lines, stop_list, settings)
     writes = [partial(write, f"{folder}/{name}") for name, write in reports.items()]
     if settings.exports_series:
