@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import per_position
 from loglode.functions.metrics import squared_distance
 from loglode.operators.core.joins import lookup
-from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.core.snapshots import Snapshot, Store, snapshot
+from loglode.operators.core.workspace import Workspace
 from loglode.operators.spatial.grid import SLACK
 from loglode.operators.spatial.sites import Sites
 from loglode.operators.wide.nearest_join import nearest_join
@@ -44,14 +45,16 @@ def improve_centers(sites: Sites, centers: DataFrame, moves: int) -> CenterTable
     """Move centers with a ``site_id`` and ``coords`` to the means of their sites, at most ``moves`` times."""
     start = snapshot(centers)
     bounded = sites.derive(lookup(sites.df.select(*_SITE), _two_nearest(sites, start), "site_id"))
-    measured = _measured(start.df, bounded.df, sites.dims)
-    for _ in range(moves):
-        if not measured.stats["moving"]:
-            break
-        moved = measured.select("site_id", F.col("mean").alias("coords"), "is_moving")
-        bounded = _reassigned(bounded.df, moved, sites.dims)
-        measured = _measured(moved.df, bounded.df, sites.dims)
-    return CenterTable(measured)
+    spark = centers.sparkSession
+    with Workspace(spark, "bounds") as bounds, Workspace(spark, "centers") as means:
+        measured = _measured(start.df.selectExpr("*", "bigint(NULL) AS before"), bounded.df, sites.dims, means.replace)
+        for _ in range(moves):
+            if not measured.stats["moving"]:
+                break
+            moved = measured.select("site_id", F.expr("mean AS coords"), F.expr("members AS before"), "is_moving")
+            bounded = _reassigned(bounded.df, moved, sites.dims, bounds.replace)
+            measured = _measured(moved.df, bounded.df, sites.dims, means.replace)
+        return CenterTable(snapshot(measured.df))
 
 
 def _two_nearest(sites: Snapshot, centers: Snapshot) -> DataFrame:
@@ -64,23 +67,27 @@ def _two_nearest(sites: Snapshot, centers: Snapshot) -> DataFrame:
     return nearest_join(sites, centers, count=2).groupBy("site_id").agg(*map(F.expr, verdict))
 
 
-def _measured(centers: DataFrame, bounded: DataFrame, dims: int) -> Snapshot:
-    """The statistics are the number of centers that are ``moving`` to their means, and the ``longest`` move."""
+def _measured(centers: DataFrame, bounded: DataFrame, dims: int, store: Store) -> Snapshot:
+    """The statistics are the number of centers that are ``moving`` to their means, and the ``longest`` move.
+
+    Sums round differently in another row order, so a center stays put if the hash of its ``members`` is as ``before``.
+    """
     mean = per_position("sum(coords[{i}] * weight) / sum(weight)", dims).alias("mean")
     figures = F.expr("sum(weight) AS n_points"), F.expr("sum(weight * sq_distance) AS cost")
-    clusters = bounded.groupBy(F.col("cluster_id").alias("site_id")).agg(mean, *figures)
+    members = F.bit_xor(F.xxhash64("site_id")).alias("members")
+    clusters = bounded.groupBy("cluster_id").agg(mean, members, *figures).withColumnRenamed("cluster_id", "site_id")
     measured = (
-        centers.select("site_id", "coords")
+        centers.select("site_id", "coords", "before")
         .join(clusters.hint("merge"), "site_id", "left")
         .fillna(0, ["n_points", "cost"])
-        .withColumn("mean", F.coalesce("mean", "coords"))
+        .withColumn("mean", F.expr("if(members = before OR mean IS NULL, coords, mean)"))
         .withColumn("is_moving", F.col("mean") != F.col("coords"))
     )
     move = F.sqrt(squared_distance(F.col("coords"), F.col("mean"), dims))
-    return snapshot(measured, moving=F.count_if("is_moving"), longest=F.max(move))
+    return snapshot(measured, store, moving=F.count_if("is_moving"), longest=F.max(move))
 
 
-def _reassigned(bounded: DataFrame, centers: Snapshot, dims: int) -> Snapshot:
+def _reassigned(bounded: DataFrame, centers: Snapshot, dims: int, store: Store) -> Snapshot:
     """The sites under centers that have just moved.
 
     Only a center that has moved can have come nearer. It is no nearer than the longest move allows, and no nearer than
@@ -100,7 +107,7 @@ def _reassigned(bounded: DataFrame, centers: Snapshot, dims: int) -> Snapshot:
         .withColumn("lower", F.least("lower", to_movers))
         .select(*_SITE, *_VERDICT, (upper >= F.col("lower")).alias("is_unsure"))
     )
-    checked = snapshot(kept, unsure=F.count_if("is_unsure"))
+    checked = snapshot(kept, store, unsure=F.count_if("is_unsure"))
     if not checked.stats["unsure"]:
         return checked
     found = _two_nearest(_part(checked, "is_unsure", checked.stats["unsure"]), centers)

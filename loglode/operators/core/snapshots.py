@@ -1,5 +1,6 @@
 """Reliable checkpoints that are measured while they are written."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from loglode.session import shared_folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 _ROWS_WORTH_SPREADING = 5000
 _FEW_BYTES = 8 << 20
 _BYTES_PER_TASK = 128 << 20
@@ -53,12 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def snapshot(df: DataFrame, **aggregates: Column) -> Snapshot:
-    """Materialize a table and, in the same pass, measure it and evaluate the given aggregates over it."""
+def snapshot(df: DataFrame, store: Store = materialize, /, **aggregates: Column) -> Snapshot:
+    """Store a table and, in the same pass, measure it and evaluate the given aggregates over it.
+
+    A checkpoint keeps Spark's estimate of its size, and a join multiplies estimates. A loop that joins its own results
+    must therefore ``store`` them as files, or planning drowns in numbers whose digits double with every turn.
+    """
     row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
     measures = {"_rows": F.expr("count(1)"), "_size": F.expr(f"coalesce(sum({row_size}), 0)"), **aggregates}
     observation = Observation()
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    stored = store(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
     stats = dict(observation.get)
     return Snapshot(stored, stats.pop("_rows"), stats.pop("_size"), stats)
 

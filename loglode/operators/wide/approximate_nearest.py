@@ -23,6 +23,7 @@ from loglode.operators.core.batches import as_matrix, reduce_batches, row_chunks
 from loglode.operators.core.joins import lookup, shuffled_lookup
 from loglode.operators.core.ordering import number_rows
 from loglode.operators.core.snapshots import Snapshot, snapshot
+from loglode.operators.core.workspace import Workspace
 from loglode.operators.spatial.nearest import with_nearest
 from loglode.operators.spatial.sites import Sites
 from loglode.operators.wide.boxes import Spots
@@ -85,17 +86,26 @@ def approximate_nearest(
     distance. If that takes as many candidates per site as there are sites, the exact nearest is sought instead.
     """
     sites = Sites.of(points)
-    if sites.rows > forest.leaf_sites:
-        test, sample = _RecallTest.of(sites, seed), _sample(sites, _QUANTILES, seed + 1).coords
-        random, graph = np.random.default_rng(seed), None
+    found = _search_forest(sites, ratio, recall, seed, forest) if sites.rows > forest.leaf_sites else None
+    if found is None:
+        exact = nearest_join(sites.select("*", F.col("site_id").alias("except_id")), sites)
+        found = exact.withColumn("distance", F.sqrt("sq_distance"))
+    return with_nearest(points, sites, found)
+
+
+def _search_forest(sites: Sites, ratio: float, recall: float, seed: int, forest: Forest) -> DataFrame | None:
+    """Each site's best find once the recall is reached, or None if it isn't."""
+    test, sample = _RecallTest.of(sites, seed), _sample(sites, _QUANTILES, seed + 1).coords
+    random, graph = np.random.default_rng(seed), None
+    with Workspace(sites.df.sparkSession, "neighbor-graph") as workspace:
         for _ in range(math.ceil(sites.rows / (forest.trees * forest.leaf_sites))):
             groups = _leaves(sites, sample, forest, random)
             found = _nearest_in_groups(groups.union(_circles(graph, forest)) if graph else groups, sites, forest)
-            graph = _nearest_few(found.union(graph.df.drop("place")) if graph else found, forest.neighbors)
-            if test.share_within(ratio, graph) >= recall:
-                return with_nearest(points, sites, graph.df)
-    exact = nearest_join(sites.select("*", F.col("site_id").alias("except_id")), sites)
-    return with_nearest(points, sites, exact.withColumn("distance", F.sqrt("sq_distance")))
+            nearest = _nearest_few(found.union(graph.df.drop("place")) if graph else found, forest.neighbors)
+            if test.share_within(ratio, nearest) >= recall:
+                return nearest.df
+            graph = snapshot(nearest.df, workspace.replace)
+    return None
 
 
 def _sample(sites: Sites, size: int, seed: int) -> Spots:

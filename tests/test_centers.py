@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from loglode.functions.geometry import nearest_centers
-from loglode.operators.clustering import leader
+from loglode.operators.clustering import center_table, leader
 from loglode.operators.clustering.center_table import CenterTable
 from loglode.operators.clustering.kmeans import assign_to_centers, fit_kmeans, refine_centers, sweep_k
 from loglode.operators.clustering.leader import leader_clusters
@@ -93,7 +93,9 @@ def blobs(count, size, dims=4):
     return random.normal(0, 10, (count, dims)).repeat(size, axis=0) + random.normal(size=(count * size, dims))
 
 
-def test_centers_in_a_table_are_the_same_and_most_sites_never_search_again(spark, checkpoints):
+def test_centers_in_a_table_are_the_same_and_most_sites_never_search_again(spark, monkeypatch):
+    searches, search = [], center_table._two_nearest
+    monkeypatch.setattr(center_table, "_two_nearest", lambda *given: searches.append(given[0]) or search(*given))
     points = points_table(spark, blobs(30, 40))
     sites = Sites.of(points)
     in_tasks = fit_kmeans(sites, 40, max_iterations=5)
@@ -102,7 +104,8 @@ def test_centers_in_a_table_are_the_same_and_most_sites_never_search_again(spark
     assert isinstance(in_table, CenterTable)
     assert_same_rows(in_table.clusters(spark).collect(), in_tasks.clusters(spark).collect())
     assert_same_rows(in_table.assign(points).collect(), in_tasks.assign(points).collect())
-    searching = [step.where("is_unsure").count() for step in checkpoints if "is_unsure" in step.columns]
+    searching = [probes.rows for probes in searches[1:]]
+    assert searches[-1].df._jdf.queryExecution().analyzed().stats().sizeInBytes() < 10**9
     assert len(searching) > 2 and searching[-1] < searching[0] and sum(searching) < 0.2 * len(searching) * sites.rows
 
 
