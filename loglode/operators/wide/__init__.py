@@ -1,4 +1,4 @@
 """Euclidean neighbors among vectors too wide for a grid to tell apart.
 
-Trees take the grid's place, and within their leaves a matrix product measures a bounded number of sites at once.
+Trees and pivot cells take the grid's place, and in them a matrix product measures a bounded number of sites at once.
 """
