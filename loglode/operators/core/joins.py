@@ -91,12 +91,18 @@ def match(left: DataFrame | Snapshot, right: Snapshot, on: str) -> DataFrame:
 
 
 def salt_hot_keys(
-    left: DataFrame, right: DataFrame, on: str, slice_rows: int, keep_right_whole: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    slice_rows: int,
+    keep_right_whole: bool = False,
+    together: str | None = None,
 ) -> Salted:
     """Cut each side of a hot key into slices of about ``slice_rows``, so that every two slices meet once.
 
     Hot keys are found in a sample and stored, and a row's slice is a hash of its values. So the sample affects
-    only the balance, and a task that is run again makes the same choices.
+    only the balance, and a task that is run again makes the same choices. Rows that are equal in the column
+    ``together`` get the same slice; the caller sees to it that they are fewer than a slice holds.
     """
     key = _key_hash(left, right, on).alias("_key")
     share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
@@ -111,9 +117,10 @@ def salt_hot_keys(
 
     def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
         marked = side.select("*", key).join(F.broadcast(hot.df), "_key", "left")
+        place = F.xxhash64(together) if together in side.columns else _row_hash(side)
         return marked.select(
             *side.columns,
-            F.pmod(_row_hash(side), F.greatest(own, F.lit(1))).alias(own),
+            F.pmod(place, F.greatest(own, F.lit(1))).alias(own),
             F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other),
         )
 

@@ -26,9 +26,9 @@ from loglode.operators.core.snapshots import Snapshot, snapshot
 from loglode.operators.core.workspace import Workspace
 from loglode.operators.spatial.nearest import with_nearest
 from loglode.operators.spatial.sites import Sites
-from loglode.operators.wide.boxes import Spots
 from loglode.operators.wide.nearest_join import nearest_join
 from loglode.operators.wide.pivot_cells import Nearest
+from loglode.operators.wide.spots import Spots
 
 SEED = 42
 

@@ -1,23 +1,18 @@
 """Trees of boxes over a bounded number of sites, for use inside one task."""
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
 from loglode.functions.geometry import closer_than
 from loglode.operators.spatial.grid import SLACK
-
-NO_ID = np.iinfo(np.int64).max
+from loglode.operators.wide.halves import Halved, count_by_halves, steps_needed
+from loglode.operators.wide.spots import NO_ID, Spots
 
 _LEAF_SITES = 32
 
-
-class Spots(NamedTuple):
-    """Distinct ``coords`` with their ``ids``."""
-
-    ids: np.ndarray
-    coords: np.ndarray
+# A box is counted by halves, instead of being opened, if that takes one step for at least this many pairs.
+_PAIRS_PER_STEP = 16
 
 
 def judge_box(coords: np.ndarray, lo: np.ndarray, hi: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -46,13 +41,13 @@ def sort_into_boxes(coords: np.ndarray, sample: Spots, most: int) -> np.ndarray:
 def count_close(visitors: Spots, hosts: Spots, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The total weight and the least id of the hosts that are close to each visitor, itself aside."""
     totals, first_ids = np.zeros(len(visitors.ids), np.int64), np.full(len(visitors.ids), NO_ID)
-    for rows, weight, first_id in _findings(visitors, hosts, weights, threshold):
+    for rows, weight, first_id in _findings(Halved.of(visitors), Halved.of(hosts), weights, threshold):
         totals[rows] += weight
         first_ids[rows] = np.minimum(first_ids[rows], first_id)
     return totals, first_ids
 
 
-def _findings(visitors: Spots, hosts: Spots, weights: np.ndarray, threshold: float) -> Iterator[tuple]:
+def _findings(visitors: Halved, hosts: Halved, weights: np.ndarray, threshold: float) -> Iterator[tuple]:
     boxes = [(np.arange(len(hosts.ids)), np.arange(len(visitors.ids)))]
     while boxes:
         inside, rows = boxes.pop()
@@ -64,6 +59,8 @@ def _findings(visitors: Spots, hosts: Spots, weights: np.ndarray, threshold: flo
         if len(inside) <= _LEAF_SITES:
             close = closer_than(visitors.coords[rows], coords, threshold) & (visitors.ids[rows, None] != ids)
             yield rows, close @ weights[inside], np.where(close, ids, NO_ID).min(axis=1)
+        elif _PAIRS_PER_STEP * steps_needed(visitors.tails[rows], hosts.heads[inside]) <= len(rows) * len(inside):
+            yield rows, *count_by_halves(visitors.take(rows), hosts.take(inside), weights[inside], threshold)
         else:
             axis, middle = _cut(coords)
             boxes += (inside[coords[:, axis] <= middle], rows), (inside[coords[:, axis] > middle], rows)

@@ -3,6 +3,9 @@
 Each site walks down a tree of boxes. A box that lies wholly within its reach counts in full, one wholly beyond
 doesn't count, and only the others are opened. The upper levels of the tree are tables. A *cell* whose sites fit in a
 task is finished there, by a tree that goes on down to a few dozen sites. No pair ever becomes a row.
+
+Boxes prune badly where many pairs lie near the threshold. But as vectors of counts fill their lattice, ever more of
+them share their halves, and a box of such sites is counted by meeting in the middle instead of being opened.
 """
 
 from collections.abc import Callable
@@ -18,12 +21,15 @@ from loglode.operators.core.batches import as_matrix, meet_groups
 from loglode.operators.core.joins import lookup, salt_hot_keys
 from loglode.operators.core.snapshots import materialize, snapshot
 from loglode.operators.spatial.sites import Sites
-from loglode.operators.wide.boxes import NO_ID, Spots, count_close, judge_box, sort_into_boxes
+from loglode.operators.wide.boxes import count_close, judge_box, sort_into_boxes
+from loglode.operators.wide.halves import head_width
+from loglode.operators.wide.spots import NO_ID, Spots
 from loglode.session import PAIR_SLICE_ROWS, TREE_SITES_PER_TASK
 
 _COUNTS = "site_id long, n long, first_id long"
 _SAMPLED_PER_CELL = 1000
 _LEAST_BOXES_PER_CELL = 8
+_LEAST_TEAMS_PER_SLICE = 8
 
 
 def close_counts(points: DataFrame, sites: Sites, threshold: float, id_column: str) -> DataFrame:
@@ -45,7 +51,7 @@ def _partial_counts(sites: Sites, threshold: float) -> DataFrame:
     """Several rows per ``site_id``, each with the weight ``n`` and the ``first_id`` of some of its close sites."""
     room = TREE_SITES_PER_TASK.of(sites.df)
     residents = sites.df.select("site_id", "coords", "weight", F.lit(0).cast("long").alias("cell"))
-    visitors, is_large = residents.drop("weight"), F.col("is_large")
+    visitors, is_large = _in_teams(residents.drop("weight"), sites.dims), F.col("is_large")
     visit = partial(_visit, tasks=sites.tasks)
     finish = partial(visit, meet=partial(_count_in_cell, threshold), schema=_COUNTS)
     if sites.rows <= room:
@@ -58,10 +64,10 @@ def _partial_counts(sites: Sites, threshold: float) -> DataFrame:
         figures = map(F.expr, ["sum(weight) AS weight", "min(site_id) AS first_id", f"count(*) > {room} AS is_large"])
         boxes = snapshot(residents.groupBy("parent", "cell").agg(*corners, *figures), large=F.count_if(is_large))
         by_parent = boxes.df.withColumnRenamed("cell", "child").withColumnRenamed("parent", "cell")
-        schema = f"{_COUNTS}, coords array<double>, opened array<struct<cell: long, is_large: boolean>>"
+        schema = f"{_COUNTS}, coords array<double>, team long, opened array<struct<cell: long, is_large: boolean>>"
         judged = materialize(visit(visitors, by_parent, meet=partial(_judge_boxes, threshold), schema=schema))
 
-        visitors = judged.select("site_id", "coords", F.inline("opened"))
+        visitors = judged.select("site_id", "coords", "team", F.inline("opened"))
         residents = lookup(residents.drop("parent"), boxes.select("cell", "is_large"), "cell")
         counts += judged.select("site_id", "n", "first_id"), finish(
             visitors.where(~is_large), residents.where(~is_large)
@@ -75,10 +81,20 @@ def _visit(
     visitors: DataFrame, hosts: DataFrame, tasks: int, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Let each slice of a ``cell``'s visitors meet all of its hosts, which must be few enough for one task."""
-    salted = salt_hot_keys(visitors, hosts, "cell", PAIR_SLICE_ROWS.of(hosts), keep_right_whole=True)
+    together = "team" if "team" in visitors.columns else None
+    salted = salt_hot_keys(visitors, hosts, "cell", PAIR_SLICE_ROWS.of(hosts), keep_right_whole=True, together=together)
     return meet_groups(*salted, tasks, meet, schema)
 
 
+def _in_teams(visitors: DataFrame, dims: int) -> DataFrame:
+    """Add ``team``: visitors with one tail travel together and share its ladders. A hot tail has many teams."""
+    tailed = visitors.withColumn("tail", F.xxhash64(F.slice("coords", head_width(dims) + 1, dims)))
+    teams = F.ceil(F.count("*") * _LEAST_TEAMS_PER_SLICE / PAIR_SLICE_ROWS.of(visitors)).alias("teams")
+    hot = tailed.groupBy("tail").agg(teams).where("teams > 1")
+    team = F.xxhash64("tail", F.pmod(F.xxhash64("site_id"), F.greatest("teams", F.lit(1))))
+    return lookup(tailed, hot, "tail", "left").select(*visitors.columns, team.alias("team"))
+
+
 def _in_smaller_cells(residents: DataFrame, tasks: int) -> DataFrame:
     """Move every site from its cell, now its ``parent``, to one of the boxes that a sample of that cell suggests."""
 
@@ -109,6 +125,7 @@ def _judge_boxes(threshold: float, visitors: pa.Table, boxes: pa.Table) -> pa.Ta
         "n": reaches_all @ boxes["weight"].to_numpy(),
         "first_id": np.where(reaches_all, boxes["first_id"].to_numpy(), NO_ID).min(axis=1),
         "coords": visitors["coords"],
+        "team": visitors["team"],
         "opened": pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(coords) + 1)), children),
     }
     return pa.table({"site_id": visitors["site_id"], **found})

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from loglode.operators.core.batches import as_matrix, meet_groups, row_chunks
 from loglode.operators.core.joins import fits_broadcast, salt_hot_keys
 from loglode.operators.core.snapshots import Snapshot, materialize
-from loglode.operators.wide.boxes import NO_ID, Spots
 from loglode.operators.wide.pivot_cells import PivotCells, PivotIndex, own_cells
+from loglode.operators.wide.spots import NO_ID, Spots
 from loglode.session import MODEL_VALUES, TREE_SITES_PER_TASK
 
 _FOUND = "site_id long, near_site_id long, sq_distance double, place int"

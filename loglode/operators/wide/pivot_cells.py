@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 from loglode.operators.core.batches import row_chunks
-from loglode.operators.wide.boxes import NO_ID, Spots
+from loglode.operators.wide.spots import NO_ID, Spots
 
 _CELLS_PER_ROOT = 2
 _PROBES_AT_ONCE = 4096

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from loglode.operators.spatial.nearest import nearest_neighbors
 from loglode.operators.spatial.sites import Sites
 from loglode.operators.wide import pivot_cells
-from loglode.operators.wide.boxes import Spots
 from loglode.operators.wide.nearest_join import nearest_join
+from loglode.operators.wide.spots import Spots
 from loglode.session import TREE_SITES_PER_TASK, session_conf
 from tests import brute_force
 from tests.point_sets import mixed_points
