@@ -1,10 +1,12 @@
 """Compressed intermediate tables, for jobs whose steps are too large to keep as checkpoints."""
 
-from typing import Self
+from collections.abc import Callable
+from itertools import count
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglode.session import scratch_path, session_conf
+from loglode.session import run_together, scratch_path, session_conf
 from loglode.sources.files import resolve
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -20,6 +22,7 @@ class Workspace:
         self._spark = spark
         self._folder = scratch_path(spark, name)
         self._paths: list[str] = []
+        self._numbers = count()
 
     def __enter__(self) -> Self:
         return self
@@ -38,10 +41,17 @@ class Workspace:
             self._delete(path)
         return stored
 
+    def together(self, *steps: Callable[[], Any]) -> list:
+        """Run independent steps side by side, each of which may ``store`` tables, and return their results."""
+        # Held throughout, or one step's write would restore the setting in the middle of another's.
+        with session_conf(self._spark, _DROP_SHUFFLE_FILES):
+            return run_together(self._spark, *steps)
+
     def new_path(self) -> str:
         """An unused path inside the workspace."""
-        self._paths.append(f"{self._folder}/{len(self._paths)}")
-        return self._paths[-1]
+        path = f"{self._folder}/{next(self._numbers)}"
+        self._paths.append(path)
+        return path
 
     def _delete(self, own_path: str) -> None:
         system, location = resolve(self._spark, own_path)

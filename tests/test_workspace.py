@@ -1,0 +1,29 @@
+"""Steps that share a workspace while they run side by side."""
+
+from functools import partial
+from pathlib import Path
+from threading import Barrier
+
+import pytest
+
+from loglode.operators.core.workspace import Workspace
+
+
+def test_steps_overlap_keep_their_tables_apart_and_leave_the_settings_as_they_were(spark):
+    settings, all_started = spark.conf.getAll, Barrier(4, timeout=60)
+    with Workspace(spark, "steps") as workspace:
+
+        def step(rows):
+            all_started.wait()
+            return workspace.store(spark.range(rows))
+
+        tables = workspace.together(*(partial(step, rows) for rows in range(4)))
+        assert [stored.count() for stored in tables] == [0, 1, 2, 3]
+    assert spark.conf.getAll == settings
+
+
+def test_a_failed_step_is_reported_and_the_tables_of_the_others_are_freed(spark):
+    with pytest.raises(ZeroDivisionError), Workspace(spark, "steps") as workspace:
+        folder = Path(workspace.new_path().removeprefix("file:")).parent
+        workspace.together(lambda: 1 / 0, lambda: workspace.store(spark.range(5)))
+    assert folder.parent.exists() and not folder.exists()
