@@ -59,13 +59,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     A null or empty text is clean, a long one is searched whole, and repeated rows and null ids each get their result.
     Other columns of either table are ignored. Without items nothing is hit, and without documents there are no rows.
     """
-    exact, tiling = _Windows.of(benchmark, rule.window), _Windows.of(benchmark, rule.window, rule.window, rule.window)
+    within = rule.window + rule.slack
     with Workspace(docs.sparkSession, "phrase-index") as workspace:
-        index = PhraseIndex.build(docs, workspace.store)
-        hits = _findings(workspace.store(index.phrase_matches(exact.queries)), exact)
-        near = _findings(workspace.store(index.proximity_matches(tiling.queries, rule.window + rule.slack)), tiling)
+        index, counted, exact, tiling = workspace.together(
+            lambda: PhraseIndex.build(docs, workspace.store),
+            lambda: materialize(_word_counts(keyed_texts(docs))),
+            lambda: _Windows.of(benchmark, rule.window),
+            lambda: _Windows.of(benchmark, rule.window, rule.window, rule.window),
+        )
+        hits, near = workspace.together(
+            lambda: _findings(workspace.store(index.phrase_matches(exact.queries)), exact),
+            lambda: _findings(workspace.store(index.proximity_matches(tiling.queries, within)), tiling),
+        )
         found = materialize(hits.join(near.toDF("doc", "n_near", "near_spans", "near_items"), "doc", "full"))
-    measured = shuffled_lookup(materialize(_word_counts(keyed_texts(docs))), found, "doc", "left")
+    measured = shuffled_lookup(counted, found, "doc", "left")
     lists = {name: F.coalesce(name, F.array()) for name in ("spans", "items", "near_spans", "near_items")}
     judged = _judged(measured.fillna(0, ["n_hit", "n_near"]).withColumns(lists), rule)
     return judged.selectExpr("doc.doc_id", "* EXCEPT (doc)")
