@@ -4,9 +4,10 @@ A squared distance is that between two vectors' first halves, their *heads*, plu
 of small counts have far fewer heads and tails than there are vectors. So the hosts with one head form a *family*, and
 for each tail among the visitors, a *ladder* lists every family by distance from that tail, with running totals.
 A visitor takes what a family's head leaves of the threshold, and reads that far up the ladder. It thus settles a whole
-family in one step. Only where rounding could put the next rung on either side is the rest of a family measured.
+family in one step. Only hosts that rounding could put on either side of the threshold are measured one by one.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -100,11 +101,11 @@ class _Ladder:
         totals = self._weight_below[sure].sum(axis=1) - self._weight_below[families.starts].sum()
         first_ids = least.min(axis=1)
 
-        in_doubt = (sure < families.stops) & ~(spent + self._distance_at[sure] > threshold + margin)
-        rows, close = self._close_above(visitors, sure, in_doubt, threshold)
-        np.add.at(totals, rows, families.weights[close])
-        close_ids = families.hosts.ids[close]
-        np.minimum.at(first_ids, rows, np.where(close_ids == visitors.ids[rows], NO_ID, close_ids))
+        for rows, hosts in self._pairs_in_doubt(sure, threshold + margin - spent):
+            is_close = np.square(visitors.coords[rows] - families.hosts.coords[hosts]).sum(axis=1) < threshold
+            is_other = families.hosts.ids[hosts] != visitors.ids[rows]
+            np.add.at(totals, rows, families.weights[hosts] * is_close)
+            np.minimum.at(first_ids, rows, np.where(is_close & is_other, families.hosts.ids[hosts], NO_ID))
         return totals - self._own_weights(visitors.ids) * (threshold > 0), first_ids
 
     def _climb(self, budgets: np.ndarray) -> np.ndarray:
@@ -113,19 +114,19 @@ class _Ladder:
         passes_all = budgets > self._distance_at[stops - 1]
         reached = np.where(passes_all, stops, starts)
         partly = np.nonzero(~passes_all & (budgets > self._distance_at[starts]))
-        heights = partly[1] * len(self._distances) + self._distances.searchsorted(budgets[partly])
-        reached[partly] = self._heights.searchsorted(heights)
+        reached[partly] = self._first_rung(partly[1], self._distances.searchsorted(budgets[partly]))
         return reached
 
-    def _close_above(
-        self, visitors: Halved, sure: np.ndarray, in_doubt: np.ndarray, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Measure the rest of each family that is in doubt, and return the close pairs' visitors and hosts."""
-        rows, family = np.nonzero(in_doubt)
-        sizes = self._families.stops[family] - sure[rows, family]
-        rows, hosts = rows.repeat(sizes), self._rungs[index_ranges(sure[rows, family], sizes)]
-        is_close = np.square(visitors.coords[rows] - self._families.hosts.coords[hosts]).sum(axis=1) < threshold
-        return rows[is_close], hosts[is_close]
+    def _pairs_in_doubt(self, sure: np.ndarray, budgets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In bounded portions: visitors, and the hosts from rung ``sure`` on that may still be within their budgets."""
+        rows, family = np.nonzero((sure < self._families.stops) & ~(self._distance_at[sure] > budgets))
+        starts = sure[rows, family]
+        sizes = self._first_rung(family, self._distances.searchsorted(budgets[rows, family], "right")) - starts
+        for some in row_chunks(len(rows), sizes.max(initial=1), least_rows=1):
+            yield rows[some].repeat(sizes[some]), self._rungs[index_ranges(starts[some], sizes[some])]
+
+    def _first_rung(self, family: np.ndarray, level: np.ndarray) -> np.ndarray:
+        return self._heights.searchsorted(family * len(self._distances) + level)
 
     def _own_weights(self, ids: np.ndarray) -> np.ndarray:
         host_ids = self._families.hosts.ids

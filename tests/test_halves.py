@@ -1,5 +1,7 @@
 """Close counts by meeting in the middle, against all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -56,6 +58,17 @@ def test_an_outlier_in_either_half_changes_no_count(far, place):
         np.testing.assert_array_equal(found, by_all_pairs(spots, spots, weights, 3))
 
 
+def test_memory_stays_bounded_when_an_outlier_puts_every_pair_in_doubt():
+    coords = lattice(48_000)
+    coords[0, 0] = 1e9
+    hosts = Halved.of(Spots(np.arange(len(coords)), coords))
+    tracemalloc.start()
+    count_by_halves(hosts.take(hosts.tails == hosts.tails[1]), hosts, np.ones(len(coords), int), 20)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_the_steps_per_pair_fall_as_the_lattice_fills():
     shares = []
     for size in 3000, 48_000:
