@@ -12,7 +12,7 @@ from loglode.operators.wide.spots import NO_ID, Spots
 _LEAF_SITES = 32
 
 # A box is counted by halves, instead of being opened, if that takes one step for at least this many pairs.
-_PAIRS_PER_STEP = 16
+PAIRS_PER_STEP = 16
 
 
 def judge_box(coords: np.ndarray, lo: np.ndarray, hi: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -23,8 +23,11 @@ def judge_box(coords: np.ndarray, lo: np.ndarray, hi: np.ndarray, threshold: flo
     return reaches_all, ~reaches_all & (nearest <= threshold * SLACK)
 
 
-def sort_into_boxes(coords: np.ndarray, sample: Spots, most: int) -> np.ndarray:
-    """Halve space until each box holds at most ``most`` of the sample, and name each row's box by its least such id."""
+def sort_into_boxes(coords: np.ndarray, sample: Spots, most: int, leading: int = 0) -> np.ndarray:
+    """Halve space until each box holds at most ``most`` of the sample, and name each row's box by its least such id.
+
+    The ``leading`` axes are cut first, for as long as the sample differs in them.
+    """
     names = np.empty(len(coords), np.int64)
     boxes = [(np.arange(len(sample.ids)), np.arange(len(coords)))]
     while boxes:
@@ -32,7 +35,7 @@ def sort_into_boxes(coords: np.ndarray, sample: Spots, most: int) -> np.ndarray:
         if len(inside) <= most:
             names[rows] = sample.ids[inside].min()
         else:
-            axis, middle = _cut(sample.coords[inside])
+            axis, middle = _cut(sample.coords[inside], leading)
             lower_sample, lower_rows = sample.coords[inside, axis] <= middle, coords[rows, axis] <= middle
             boxes += (inside[lower_sample], rows[lower_rows]), (inside[~lower_sample], rows[~lower_rows])
     return names
@@ -59,15 +62,16 @@ def _findings(visitors: Halved, hosts: Halved, weights: np.ndarray, threshold: f
         if len(inside) <= _LEAF_SITES:
             close = closer_than(visitors.coords[rows], coords, threshold) & (visitors.ids[rows, None] != ids)
             yield rows, close @ weights[inside], np.where(close, ids, NO_ID).min(axis=1)
-        elif _PAIRS_PER_STEP * steps_needed(visitors.tails[rows], hosts.heads[inside]) <= len(rows) * len(inside):
+        elif PAIRS_PER_STEP * steps_needed(visitors.tails[rows], hosts.heads[inside]) <= len(rows) * len(inside):
             yield rows, *count_by_halves(visitors.take(rows), hosts.take(inside), weights[inside], threshold)
         else:
             axis, middle = _cut(coords)
             boxes += (inside[coords[:, axis] <= middle], rows), (inside[coords[:, axis] > middle], rows)
 
 
-def _cut(coords: np.ndarray) -> tuple[int, float]:
+def _cut(coords: np.ndarray, leading: int = 0) -> tuple[int, float]:
     """The longest side and its middle. Unlike a median, the middle soon peels outliers off the dense parts."""
-    axis = np.ptp(coords, axis=0).argmax()
+    sides = np.ptp(coords, axis=0)
+    axis = (sides[:leading] if sides[:leading].any() else sides).argmax()
     lo, hi = coords[:, axis].min(), coords[:, axis].max()
     return axis, min(lo / 2 + hi / 2, np.nextafter(hi, lo))

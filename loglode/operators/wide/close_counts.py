@@ -13,7 +13,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglode.functions.arrays import per_position
@@ -21,7 +21,7 @@ from loglode.operators.core.batches import as_matrix, meet_groups
 from loglode.operators.core.joins import lookup, salt_hot_keys
 from loglode.operators.core.snapshots import materialize, snapshot
 from loglode.operators.spatial.sites import Sites
-from loglode.operators.wide.boxes import count_close, judge_box, sort_into_boxes
+from loglode.operators.wide.boxes import PAIRS_PER_STEP, count_close, judge_box, sort_into_boxes
 from loglode.operators.wide.halves import head_width
 from loglode.operators.wide.spots import NO_ID, Spots
 from loglode.session import PAIR_SLICE_ROWS, TREE_SITES_PER_TASK
@@ -57,9 +57,9 @@ def _partial_counts(sites: Sites, threshold: float) -> DataFrame:
     if sites.rows <= room:
         return finish(visitors, residents)
 
-    counts = []
+    counts, leading = [], head_width(sites.dims) if _halves_repeat(sites) else 0
     while True:
-        residents = _in_smaller_cells(residents, sites.tasks)
+        residents = _in_smaller_cells(residents, sites.tasks, leading)
         corners = (per_position(f"{end}(coords[{{i}}])", sites.dims).alias(end) for end in ("min", "max"))
         figures = map(F.expr, ["sum(weight) AS weight", "min(site_id) AS first_id", f"count(*) > {room} AS is_large"])
         boxes = snapshot(residents.groupBy("parent", "cell").agg(*corners, *figures), large=F.count_if(is_large))
@@ -88,19 +88,31 @@ def _visit(
 
 def _in_teams(visitors: DataFrame, dims: int) -> DataFrame:
     """Add ``team``: visitors with one tail travel together and share its ladders. A hot tail has many teams."""
-    tailed = visitors.withColumn("tail", F.xxhash64(F.slice("coords", head_width(dims) + 1, dims)))
+    _, tail = _hashed_halves(dims)
+    tailed = visitors.withColumn("tail", tail)
     teams = F.ceil(F.count("*") * _LEAST_TEAMS_PER_SLICE / PAIR_SLICE_ROWS.of(visitors)).alias("teams")
     hot = tailed.groupBy("tail").agg(teams).where("teams > 1")
     team = F.xxhash64("tail", F.pmod(F.xxhash64("site_id"), F.greatest("teams", F.lit(1))))
     return lookup(tailed, hot, "tail", "left").select(*visitors.columns, team.alias("team"))
 
 
-def _in_smaller_cells(residents: DataFrame, tasks: int) -> DataFrame:
+def _halves_repeat(sites: Sites) -> bool:
+    """Whether counting by halves will pay. If so, cells are cut by heads first, which keeps families whole."""
+    halves = (F.approx_count_distinct(half) for half in _hashed_halves(sites.dims))
+    return PAIRS_PER_STEP * sum(sites.df.agg(*halves).first()) <= sites.rows
+
+
+def _hashed_halves(dims: int) -> tuple[Column, Column]:
+    middle = head_width(dims)
+    return F.xxhash64(F.slice("coords", 1, middle)), F.xxhash64(F.slice("coords", middle + 1, dims))
+
+
+def _in_smaller_cells(residents: DataFrame, tasks: int, leading: int) -> DataFrame:
     """Move every site from its cell, now its ``parent``, to one of the boxes that a sample of that cell suggests."""
 
     def place(sites: pa.Table, sample: pa.Table) -> pa.Table:
         most = max(1, sample.num_rows // _LEAST_BOXES_PER_CELL)
-        cells = sort_into_boxes(as_matrix(sites["coords"]), _spots(sample), most)
+        cells = sort_into_boxes(as_matrix(sites["coords"]), _spots(sample), most, leading)
         kept = sites.select(["site_id", "coords", "weight"])
         return kept.append_column("parent", sites["cell"]).append_column("cell", pa.array(cells))
 

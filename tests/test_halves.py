@@ -86,6 +86,14 @@ def test_a_full_lattice_is_counted_without_opening_a_leaf(monkeypatch):
     np.testing.assert_array_equal(found, by_all_pairs(visitors, hosts, weights, 20))
 
 
+def test_cells_keep_families_whole_unless_one_is_too_large():
+    coords = lattice(1000, dims=6) * [1, 1, 1, 5, 5, 5]
+    spots = Halved.of(Spots(np.arange(len(coords)), coords))
+    cells = boxes.sort_into_boxes(coords, spots, most=100, leading=3)
+    assert len(set(zip(spots.heads, cells))) == len(set(spots.heads))
+    assert np.bincount(boxes.sort_into_boxes(coords, spots, most=5, leading=3)).max() <= 5
+
+
 @pytest.mark.parametrize("sites_per_task", [32_768, 12_000], ids=["one cell", "many cells"])
 def test_a_full_lattice_is_counted_exactly_across_tasks(spark, sites_per_task):
     coords = np.random.default_rng(0).integers(0, 5, (40_000, 6)).astype(float)
