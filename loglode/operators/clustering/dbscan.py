@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import per_position
 from loglode.functions.metrics import MetricChoice, euclidean, resolve_metric
 from loglode.operators.clustering.density_graph import root_sites
-from loglode.operators.core.joins import extend, fits_broadcast, lookup
+from loglode.operators.core.joins import extend, fits_broadcast, lookup, weighted_lookup
 from loglode.operators.core.snapshots import snapshot
 from loglode.operators.spatial.ball_tree import BallTree
 from loglode.operators.spatial.dual_tree import weigh_around
@@ -81,9 +81,9 @@ class DbscanModel:
     @cached_property
     def points(self) -> DataFrame:
         """The training points with ``cluster_id``, ``is_core`` and ``role`` (core, border or noise)."""
-        verdicts = self.sites.select("coords", "cluster_id", "is_core")
+        verdicts = self.sites.select("coords", "weight", "cluster_id", "is_core")
         role = F.when(F.col("is_core"), "core").when(F.col("cluster_id") != NOISE, "border").otherwise("noise")
-        return lookup(self.training, verdicts, "coords").withColumn("role", role)
+        return weighted_lookup(self.training, verdicts, "coords").withColumn("role", role)
 
     def clustered_points(self) -> DataFrame:
         """The core and border points."""
@@ -119,11 +119,12 @@ class DbscanModel:
         lenient = F.coalesce("joined", "touched", unclustered(F.zeroifnull("n_noise")))
         verdicts = extend(places, self._votes(places, needed), "site_id").select(
             "coords",
+            "weight",
             F.zeroifnull("n").alias("n_neighbors"),
             (strict if self.settings.border_as_noise else lenient).alias("cluster_id"),
             strict.alias("strict_cluster_id"),
         )
-        return lookup(probes, verdicts, "coords")
+        return weighted_lookup(probes, verdicts, "coords")
 
     def save(self, path: str) -> None:
         """Store the labelled points and then the settings in a new folder."""

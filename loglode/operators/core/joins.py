@@ -1,13 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
+from loglode.operators.core.snapshots import Snapshot, materialize, snapshot, total_bytes
 from loglode.session import BROADCAST_BYTES, KEY_SLICE_ROWS, PAIR_SLICE_ROWS
 
 _SALTS = ("_left_slice", "_right_slice")
@@ -20,6 +21,12 @@ _SALTED_KEYS = 200_000
 _FILTER_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
 
+# Keys are graded by weight in so many steps per doubling, which makes at most 512 grades.
+_GRADES_PER_DOUBLING = 8
+
+# Broadcasting part of a table costs a second scan of the rows, and pays if it keeps this share of them in place.
+_LEAST_HEAD_SHARE = 0.25
+
 
 class Salted(NamedTuple):
     """Two tables, and the ``keys`` on which they now meet."""
@@ -60,6 +67,25 @@ def sparse_lookup(rows: DataFrame, table: DataFrame | Snapshot, on: str, how: st
     return joined.unionByName(sieved.where("NOT _may_match").drop("_may_match"), allowMissingColumns=True)
 
 
+def weighted_lookup(rows: DataFrame, table: Snapshot, on: str, weight: str = "weight") -> DataFrame:
+    """An inner ``lookup`` in a table whose ``weight``, which isn't returned, is at least the number of a key's rows.
+
+    Of a table too large for a broadcast, the heaviest keys that fit are broadcast all the same. Their rows, which in
+    logs are most, stay where they are. The others are shuffled, and salted only if their weights call for it.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table.derive(table.df.drop(weight)), on)
+    heaviest_shuffled, has_head = _split_by_weight(table.df, weight)
+    is_light = F.zeroifnull(weight) <= heaviest_shuffled
+    head, tail = F.broadcast(table.df.where(~is_light).drop(weight)), table.df.where(is_light).drop(weight)
+    if heaviest_shuffled < 0:
+        return _join(rows, head, [on], "inner")
+    rest = _join(rows, head.select(on), [on], "left_anti") if has_head else rows
+    is_skewed = heaviest_shuffled > KEY_SLICE_ROWS.of(rows)
+    shuffled = shuffled_lookup(rest, tail, on) if is_skewed else Salted(rest, tail, [on]).join("inner")
+    return _join(rows, head, [on], "inner").unionByName(shuffled) if has_head else shuffled
+
+
 def may_match(rows: DataFrame, keys: Snapshot, on: str) -> DataFrame:
     """The rows whose key is among the ``keys``, and perhaps a few others. No row is shuffled."""
     if fits_broadcast(keys):
@@ -143,6 +169,18 @@ def fits_broadcast(table: Snapshot) -> bool:
     return table.size <= BROADCAST_BYTES.of(table.df)
 
 
+def _split_by_weight(table: DataFrame, weight: str) -> tuple[int, bool]:
+    """The greatest weight that isn't broadcast, or -1 if all are, and whether any is."""
+    count = F.zeroifnull(weight)
+    figures = total_bytes(table.drop(weight)).alias("size"), F.sum(count).alias("rows"), F.max(count).alias("top")
+    graded = table.groupBy(F.floor(_GRADES_PER_DOUBLING * F.log2(count + 1))).agg(*figures)
+    grades, limit = sorted(graded.collect(), key=lambda grade: -grade.top), BROADCAST_BYTES.of(table)
+    fitting = sum(size <= limit for size in accumulate(grade.size for grade in grades))
+    if sum(grade.rows for grade in grades[:fitting]) < _LEAST_HEAD_SHARE * sum(grade.rows for grade in grades):
+        fitting = 0
+    return grades[fitting].top if fitting < len(grades) else -1, fitting > 0
+
+
 def _sieved(rows: DataFrame, keys: Snapshot, on: str) -> DataFrame:
     """Add ``_may_match`` from a Bloom filter of the keys: a table of words, in one of which each key sets four bits."""
     hashed = _key_hash(rows, keys.df, on)

@@ -62,14 +62,19 @@ def snapshot(df: DataFrame, store: Store = materialize, /, **aggregates: Column)
     A checkpoint keeps Spark's estimate of its size, and a join multiplies estimates. A loop that joins its own results
     must therefore ``store`` them as files, or planning drowns in numbers whose digits double with every turn.
     """
-    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
-    measures = {"_rows": F.expr("count(1)"), "_size": F.expr(f"coalesce(sum({row_size}), 0)"), **aggregates}
+    measures = {"_rows": F.expr("count(1)"), "_size": total_bytes(df), **aggregates}
     observation = Observation()
     stored = store(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
     stats = dict(observation.get)
     return Snapshot(stored, stats.pop("_rows"), stats.pop("_size"), stats)
 
 
+def total_bytes(df: DataFrame) -> Column:
+    """An aggregate: the bytes that the table's columns take in Spark's rows."""
+    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
+    return F.expr(f"coalesce(sum({row_size}), 0)")
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small scan. Larger inputs are left alone and not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -4,6 +4,9 @@ The covariance follows from how often each two buckets occur together, which one
 exactly. No line is ever spelled out as a wide vector.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,40 +15,78 @@ from pyspark.sql import functions as F
 from loglode.functions.hashing import field_buckets
 from loglode.functions.text import message_text
 from loglode.operators.core.batches import as_arrays, reduce_batches
-from loglode.operators.core.snapshots import materialize, snapshot
+from loglode.operators.core.snapshots import snapshot
+from loglode.operators.spatial.sites import Sites
 from loglode.session import MODEL_VALUES
 
 # A smaller residual is rounding error.
 _LEAST_RESIDUAL = 1e-6
 
 
-def reduce_lines(lines: DataFrame, buckets: int, components: int) -> DataFrame:
-    """Replace each ``line`` by its vector's ``coords`` along the leading components, and the ``residual`` they miss.
-
-    The coords are those of the uncentered vector. The residual is the centered vector's squared distance to their span.
-    """
-    if not components <= buckets <= MODEL_VALUES.of(lines) ** 0.5:
-        raise ValueError(f"The buckets must be at least the components, and their square at most {MODEL_VALUES.key}.")
-    hashed = snapshot(lines.withColumn("buckets", field_buckets(message_text(F.col("line")), buckets)).drop("line"))
-    sums = reduce_batches(hashed.df.select("buckets"), lambda batch: _sums(batch["buckets"], buckets), np.add)
-    users, totals, *products = np.zeros((buckets + 2, buckets)) if sums is None else sums
-    idf, n_lines = np.log((hashed.rows + 1) / (users + 1)), max(1, hashed.rows)
-    mean = idf * totals / n_lines
-    covariance = np.outer(idf, idf) * products / n_lines - np.outer(mean, mean)
-    axes = np.linalg.eigh(covariance).eigenvectors.T[::-1][:components].copy()
-
-    @F.arrow_udf("coords array<double>, residual double")
-    def project(listed: pa.Array) -> pa.Array:
-        rows, used, counts = _sparse(listed, buckets)
-        values = counts * idf[used]
-        coords = np.column_stack([np.bincount(rows, values * axis[used], len(listed)) for axis in axes]).astype(float)
-        centered_length = np.bincount(rows, values * (values - 2 * mean[used]), len(listed)) + mean @ mean
-        residual = centered_length - np.square(coords - axes @ mean).sum(axis=1)
-        columns = [as_arrays(coords), np.where(residual < _LEAST_RESIDUAL, 0.0, residual)]
-        return pa.StructArray.from_arrays(columns, ["coords", "residual"])
-
-    keys = hashed.df.drop("buckets").columns
-    return materialize(hashed.df.select(*keys, project("buckets").alias("_reduced")).select(*keys, "_reduced.*"))
+@dataclass(frozen=True)
+class PrincipalComponents:
+    """Each bucket's ``idf``, the ``mean`` vector, and as rows of ``axes`` the leading components."""
+
+    idf: np.ndarray
+    mean: np.ndarray
+    axes: np.ndarray
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        """Add the ``coords`` of each ``line``'s vector along the axes, and the ``residual`` that they miss.
+
+        The coords are those of the uncentered vector, and depend on nothing but the line, to the last bit. The residual
+        is the centered vector's squared distance to the span of the axes.
+        """
+        return self.project(_with_buckets(lines, len(self.idf)))
+
+    def project(self, hashed: DataFrame) -> DataFrame:
+        """As ``transform``, for lines whose fields are already hashed to ``buckets``. Those are dropped."""
+        idf, mean, axes = self.idf, self.mean, self.axes
+
+        @F.arrow_udf("coords array<double>, residual double")
+        def reduced(listed: pa.Array) -> pa.Array:
+            rows, used, counts = _sparse(listed, len(idf))
+            values = counts * idf[used]
+            sums = [np.bincount(rows, values * axis[used], len(listed)) for axis in axes]
+            coords = np.column_stack(sums).astype(float)
+            centered_length = np.bincount(rows, values * (values - 2 * mean[used]), len(listed)) + mean @ mean
+            residual = centered_length - np.square(coords - axes @ mean).sum(axis=1)
+            columns = [as_arrays(coords), np.where(residual < _LEAST_RESIDUAL, 0.0, residual)]
+            return pa.StructArray.from_arrays(columns, ["coords", "residual"])
+
+        keys = hashed.drop("buckets").columns
+        return hashed.select(*keys, reduced("buckets").alias("_reduced")).select(*keys, "_reduced.*")
+
+
+@dataclass(frozen=True)
+class ReducedCorpus:
+    """Lines with ``coords`` and a ``residual`` in place of their text, and the ``weights`` that made those."""
+
+    lines: DataFrame
+    weights: PrincipalComponents
+
+    @classmethod
+    def fit(cls, lines: DataFrame, buckets: int, components: int) -> Self:
+        """Hash every line once, find the leading components of all vectors, and project the lines on them."""
+        if not components <= buckets <= MODEL_VALUES.of(lines) ** 0.5:
+            limits = f"at least the components, and their square at most {MODEL_VALUES.key}"
+            raise ValueError(f"The buckets must be {limits}.")
+        hashed = snapshot(_with_buckets(lines, buckets).drop("line"))
+        sums = reduce_batches(hashed.df.select("buckets"), lambda batch: _sums(batch["buckets"], buckets), np.add)
+        users, totals, *products = np.zeros((buckets + 2, buckets)) if sums is None else sums
+        idf, n_lines = np.log((hashed.rows + 1) / (users + 1)), max(1, hashed.rows)
+        mean = idf * totals / n_lines
+        covariance = np.outer(idf, idf) * products / n_lines - np.outer(mean, mean)
+        weights = PrincipalComponents(idf, mean, np.linalg.eigh(covariance).eigenvectors.T[::-1][:components].copy())
+        return cls(weights.project(hashed.df), weights)
+
+    def sites(self) -> Sites:
+        """The distinct projections, each weighted by its number of lines."""
+        return Sites.of(self.lines, "line_id")
+
+
+def _with_buckets(lines: DataFrame, buckets: int) -> DataFrame:
+    return lines.withColumn("buckets", field_buckets(message_text(F.col("line")), buckets))
 
 
 def _sparse(listed: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

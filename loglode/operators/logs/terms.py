@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loglode.functions.arrays import per_position, run_lengths
 from loglode.functions.text import words
 from loglode.functions.vocabulary import count_vector
-from loglode.operators.core.joins import fits_broadcast, lookup
+from loglode.operators.core.joins import fits_broadcast, lookup, weighted_lookup
 from loglode.operators.core.ordering import number_rows, total_before
 from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.session import INLINE_STOPWORDS
@@ -78,10 +78,15 @@ class Bags:
         table = snapshot(bags, n_lines=F.sum("weight"))
         return cls(lines, table, table.stats["n_lines"] or 0)
 
-    def to_lines(self, results: DataFrame) -> DataFrame:
-        """Give every line the columns that ``results`` holds for its ``bag_id``."""
-        by_digest = self.table.df.select("bag_id", _bag_digest()).join(results, "bag_id").drop("bag_id")
-        return lookup(self.lines.select(*_keys(self.lines), _bag_digest()), by_digest, "_bag").drop("_bag")
+    def to_lines(self, results: DataFrame, documents: DataFrame | None = None) -> DataFrame:
+        """Give every line the columns that ``results`` holds for its ``bag_id``.
+
+        ``documents`` may be the same lines with more columns, such as their text, which then needs no join by id.
+        """
+        lines = self.lines if documents is None else documents
+        bags = self.table.df.select("bag_id", _bag_digest(), F.col("weight").alias("_lines"))
+        by_digest = snapshot(bags.join(results, "bag_id").drop("bag_id"))
+        return weighted_lookup(lines.select(*_keys(lines), _bag_digest()), by_digest, "_bag", "_lines").drop("_bag")
 
 
 def with_terms(lines: DataFrame, stop_list: StopList, text: Column | None = None) -> DataFrame:

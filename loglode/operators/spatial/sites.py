@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglode.operators.core.joins import extend, lookup
+from loglode.operators.core.joins import extend, lookup, weighted_lookup
 from loglode.operators.core.snapshots import Snapshot, snapshot
 
 
@@ -37,8 +37,8 @@ class Sites(Snapshot):
 
     def to_points(self, points: DataFrame, values: DataFrame) -> DataFrame:
         """Give every point the numbers that ``values`` holds for its ``site_id``, null if there are none."""
-        by_site = extend(self.select("site_id", "coords"), values, "site_id")
-        return lookup(points, by_site.derive(by_site.df.drop("site_id")), "coords")
+        by_site = extend(self.select("site_id", "coords", F.col("weight").alias("_points")), values, "site_id")
+        return weighted_lookup(points, by_site.derive(by_site.df.drop("site_id")), "coords", "_points")
 
     def to_points_with_twins(self, points: DataFrame, values: DataFrame, id_column: str = "point_id") -> DataFrame:
         """As ``to_points``, and add ``twin_id``: the smallest other id on the same spot, if there is one."""

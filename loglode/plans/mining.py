@@ -20,7 +20,7 @@ from loglode.operators.core.ordering import join_in_order
 from loglode.operators.core.snapshots import materialize, snapshot
 from loglode.operators.logs.labels import label_lines, with_text
 from loglode.operators.logs.lda import CountCorpus, LdaModel, LdaSettings
-from loglode.operators.logs.principal_components import reduce_lines
+from loglode.operators.logs.principal_components import ReducedCorpus
 from loglode.operators.logs.series import METRIC_NAME, number_events, time_order
 from loglode.operators.logs.skip_gram import Word2VecSettings
 from loglode.operators.logs.syslog import LogCalendar, long_lines, with_header
@@ -132,10 +132,8 @@ def mine_logs(
     lines = long_lines(load_lines(spark, inputs, "line_id"))
     stop_list = load_stop_list(spark, stopwords if settings.exports_series else None)
 
-    if settings.algorithm == "tfidf" and not (settings.exports_series or settings.components):
-        # A line's cluster follows from its own vector, so hashing the text again spares joining it by id.
-        corpus = TfidfCorpus.fit(lines, settings.hash_buckets)
-        mined = materialize(_cluster(corpus.weights.transform(lines), corpus.sites(), settings))
+    if settings.algorithm == "tfidf" and not settings.exports_series:
+        mined = materialize(cluster_by_tfidf(lines, settings, keep_text=True))
         write_clustered_lines(mined, folder)
         return MiningResult(mined, None)
 
@@ -167,13 +165,17 @@ def cluster_lines(lines: DataFrame, stop_list: StopList, settings: MiningSetting
     return _cluster_by_topics(_learn_topics(documents, settings), settings)
 
 
-def cluster_by_tfidf(lines: DataFrame, settings: MiningSettings) -> DataFrame:
-    """Replace each ``line`` by the ``cluster_id`` of its hashed TF-IDF vector."""
+def cluster_by_tfidf(lines: DataFrame, settings: MiningSettings, keep_text: bool = False) -> DataFrame:
+    """Replace each ``line`` by the ``cluster_id`` of its hashed TF-IDF vector, or with ``keep_text`` add that.
+
+    A line's cluster follows from its own vector, so hashing the text again spares joining it by id.
+    """
     if settings.components:
-        reduced = reduce_lines(lines, settings.hash_buckets, settings.components)
-        return _cluster(reduced, Sites.of(reduced, "line_id"), settings)
-    corpus = TfidfCorpus.fit(lines, settings.hash_buckets)
-    return _cluster(corpus.lines.drop("counts"), corpus.sites(), settings)
+        corpus = ReducedCorpus.fit(lines, settings.hash_buckets, settings.components)
+    else:
+        corpus = TfidfCorpus.fit(lines, settings.hash_buckets)
+    points = corpus.weights.transform(lines) if keep_text else corpus.lines.drop("counts")
+    return _cluster(points, corpus.sites(), settings)
 
 
 def as_events(labelled: DataFrame, texts: DataFrame, calendar: LogCalendar) -> DataFrame:

@@ -28,8 +28,8 @@ names AS (
 labelled AS (SELECT clustered.*, label FROM clustered JOIN names USING (cluster_id))"""
 
 
-def _clustered(lines: DataFrame) -> DataFrame:
-    return materialize(cluster_by_tfidf(lines, MiningSettings("tfidf", "dbscan")))
+def _clustered(lines: DataFrame, keep_text: bool = False) -> DataFrame:
+    return materialize(cluster_by_tfidf(lines, MiningSettings("tfidf", "dbscan"), keep_text))
 
 
 def _labelled(tables: Tables, lines: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ CLUSTER_LABELS_SQL = statement(
 def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mined line with its cluster and that cluster's name."""
     tables = Tables(spark, data_dir)
-    labelled = labels.with_text(_labelled(tables, lines := tables.lines()), lines)
+    labelled = labels.label_lines(_clustered(tables.lines(), keep_text=True), tables.stop_list())
     return labelled.select("line_id", "cluster_id", "label", "line")
 
 
