@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglode.llm.common.documents import drop_documents, keyed_texts, text
 from loglode.llm.contamination.phrase_index import PhraseIndex, count_words, words_of
-from loglode.operators.core.joins import lookup, match, may_match, shuffled_lookup
+from loglode.operators.core.joins import lookup, match, may_match
 from loglode.operators.core.snapshots import Snapshot, materialize, snapshot
 from loglode.operators.core.workspace import Workspace
 
@@ -37,13 +37,17 @@ class _Windows(NamedTuple):
     items: Snapshot
 
     @classmethod
-    def of(cls, benchmark: DataFrame, window: int, step: int = 1, least_words: int = 1) -> Self:
-        """An item's windows start at every ``step``-th word and end with its last. A shorter item is one window."""
-        items = benchmark.select("item_id", words_of(text()).alias("words")).where(F.size("words") >= least_words)
-        last = F.greatest(F.size("words") - window + 1, F.lit(1))
-        placed = items.select("*", F.explode(F.array_append(F.sequence(F.lit(1), last, F.lit(step)), last)).alias("at"))
-        windows = placed.select("item_id", F.slice("words", "at", window).alias("words")).distinct()
-        digest = F.unhex(F.sha2(F.array_join("words", " "), 256)).substr(1, 16)
+    def of(cls, benchmark: DataFrame, window: int, with_near: bool) -> Self:
+        """Every window is sought ``in_order``, and a shorter item is one window.
+
+        ``with_near``, the whole windows that tile an item, the last ending with it, are also sought in any order.
+        """
+        items = benchmark.select("item_id", words_of(text()).alias("words")).where(F.size("words") > 0)
+        placed = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window} + 1, 1))) AS at")
+        is_tile = f"size(words) >= {window} AND ((at - 1) % {window} = 0 OR at + {window} > size(words))"
+        kinds = f"explode(if({with_near} AND {is_tile}, array(true, false), array(true))) AS in_order"
+        windows = placed.selectExpr("item_id", f"slice(words, at, {window}) AS words", kinds).distinct()
+        digest = F.unhex(F.sha2(F.concat_ws(" ", F.col("in_order").cast("string"), "words"), 256)).substr(1, 16)
         stored = snapshot(windows.withColumn("query_id", digest))
         return cls(stored.df.drop("item_id"), stored.select("query_id", "item_id"))
 
@@ -59,13 +63,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     A null or empty text is clean, a long one is searched whole, and repeated rows and null ids each get their result.
     Other columns of either table are ignored. Without items nothing is hit, and without documents there are no rows.
     """
-    exact, tiling = _Windows.of(benchmark, rule.window), _Windows.of(benchmark, rule.window, rule.window, rule.window)
+    windows = _Windows.of(benchmark, rule.window, with_near=True)
     with Workspace(docs.sparkSession, "phrase-index") as workspace:
         index = PhraseIndex.build(docs, workspace.store)
-        hits = _findings(workspace.store(index.phrase_matches(exact.queries)), exact)
-        near = _findings(workspace.store(index.proximity_matches(tiling.queries, rule.window + rule.slack)), tiling)
-        found = materialize(hits.join(near.toDF("doc", "n_near", "near_spans", "near_items"), "doc", "full"))
-    measured = shuffled_lookup(materialize(_word_counts(keyed_texts(docs))), found, "doc", "left")
+        found = snapshot(_findings(workspace.store(index.matches(windows.queries, rule.window + rule.slack)), windows))
+    measured = lookup(materialize(_word_counts(keyed_texts(docs))), found, "doc", "left")
     lists = {name: F.coalesce(name, F.array()) for name in ("spans", "items", "near_spans", "near_items")}
     judged = _judged(measured.fillna(0, ["n_hit", "n_near"]).withColumns(lists), rule)
     return judged.selectExpr("doc.doc_id", "* EXCEPT (doc)")
@@ -75,7 +77,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     """The rows of ``docs`` that ``contamination`` finds clean, with all their columns."""
     with Workspace(docs.sparkSession, "phrase-index") as workspace:
         index = PhraseIndex.build(docs, workspace.store)
-        hits = snapshot(_coverage(index.phrase_matches(_Windows.of(benchmark, rule.window).queries)).drop("spans"))
+        matches = index.matches(_Windows.of(benchmark, rule.window, with_near=False).queries)
+        hits = snapshot(_coverage(matches).select("doc", "n_hit"))
     counted = materialize(_word_counts(may_match(keyed_texts(docs), hits, "doc")))
     return drop_documents(docs, _judged(lookup(counted, hits, "doc"), rule).where("contaminated"))
 
@@ -89,21 +92,28 @@ def _judged(measured: DataFrame, rule: ContaminationRule) -> DataFrame:
 
 
 def _findings(matches: DataFrame, windows: _Windows) -> DataFrame:
-    """The ``n_hit``, ``spans`` and ``items`` of each ``doc`` that has a match."""
-    occurring = match(matches.select("doc", "query_id").distinct(), windows.items, "query_id")
-    items = occurring.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    return _coverage(matches).join(items.hint("merge"), "doc")
+    """The covered words, the spans and the items of each ``doc`` that has a match; null for a kind that it lacks."""
+    occurring = match(matches.select("doc", "in_order", "query_id").distinct(), windows.items, "query_id")
+    items = occurring.groupBy("doc", "in_order").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    by_kind = _coverage(matches).join(items.hint("merge"), ["doc", "in_order"])
+    both = by_kind.groupBy("doc").agg(
+        F.expr("first(if(in_order, (n_hit, spans, items), NULL), true) AS exact"),
+        F.expr("first(if(in_order, NULL, (n_hit, spans, items)), true) AS near"),
+    )
+    return both.selectExpr("doc", "exact.*", "near.n_hit n_near", "near.spans near_spans", "near.items near_items")
 
 
 def _coverage(matches: DataFrame) -> DataFrame:
     """A run that stops with one mask and starts again with the next is one span."""
     in_masks = matches.selectExpr("*", "explode(sequence(start - start % 64, stop - 1, 64)) AS first")
     bits = "shiftleft(-1L, greatest(start - first, 0)) & shiftrightunsigned(-1L, greatest(first + 64 - stop, 0))"
-    masks = in_masks.groupBy("doc", "first").agg(F.expr(f"bit_or({bits}) AS mask"))
+    masks = in_masks.groupBy("doc", "in_order", "first").agg(F.expr(f"bit_or({bits}) AS mask"))
     starts, stops = (
         F.expr(f"flatten(collect_list(transform(filter(sequence(0, 63), i -> getbit({edges}, i) = 1), i -> {place})))")
         for edges, place in [("mask & ~(mask << 1)", "first + i"), ("mask & ~(mask >>> 1)", "first + i + 1")]
     )
-    runs = masks.groupBy("doc").agg(F.sum(F.bit_count("mask")).alias("n_hit"), starts.alias("a"), stops.alias("b"))
+    n_hit = F.sum(F.bit_count("mask")).alias("n_hit")
+    runs = masks.groupBy("doc", "in_order").agg(n_hit, starts.alias("a"), stops.alias("b"))
     ends = (F.sort_array(F.array_except(own, other)) for own, other in ("ab", "ba"))
-    return runs.select("doc", "n_hit", F.arrays_zip(*ends).cast("array<struct<start: int, stop: int>>").alias("spans"))
+    spans = F.arrays_zip(*ends).cast("array<struct<start: int, stop: int>>")
+    return runs.select("doc", "in_order", "n_hit", spans.alias("spans"))

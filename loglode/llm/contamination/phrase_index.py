@@ -76,74 +76,73 @@ class PhraseIndex:
 
     def phrase_matches(self, queries: DataFrame) -> DataFrame:
         """Every place where a query's words stand in a row, in their order."""
-        probed = self._with_probes(queries, in_order=True)
-        places = self._intersect(probed, F.col("position") - F.col("shift"))
-        starts = places.withColumn("start", F.col("place") - F.col("lead")).where("start >= 0")
-        around = self._with_stretch(starts, probed, F.size("words"), probed.stats["longest"] or 0)
-        found = around.where("stretch = words")
-        return found.selectExpr("doc.doc_id", "doc", "query_id", "start", "start + size(words) AS stop")
+        return self.matches(queries.withColumn("in_order", F.lit(True))).drop("in_order")
 
     def proximity_matches(self, queries: DataFrame, within: int) -> DataFrame:
         """Every stretch of at most ``within`` words that holds all of a query's words and couldn't be shorter."""
-        probed = self._with_probes(queries.select("query_id", F.array_distinct("words").alias("words")), in_order=False)
+        return self.matches(queries.withColumn("in_order", F.lit(False)), within).drop("in_order").distinct()
+
+    def matches(self, queries: DataFrame, within: int = 1) -> DataFrame:
+        """The phrase matches of the queries that are ``in_order`` and the proximity matches of the others, so marked.
+
+        Both kinds share every scan of the postings and of the texts.
+        """
+        in_order, two_blocks = F.col("in_order"), 2 * within - 1
+        probed = self._with_probes(queries.withColumn("words", F.expr("if(in_order, words, array_distinct(words))")))
         block = F.floor(F.col("position") / within).cast("int")
-        places = self._intersect(probed, F.explode(F.array(block - 1, block))).where("place >= 0")
-        two_blocks = 2 * within - 1
-        starts = places.withColumn("start", F.col("place") * within)
-        around = self._with_stretch(starts, probed, F.lit(two_blocks), two_blocks)
+        options = F.when(in_order, F.array(F.col("position") - F.col("shift"))).otherwise(F.array(block - 1, block))
+        places = self._intersect(probed, F.explode(options))
+        starts = places.withColumn("start", F.expr(f"if(in_order, place - lead, place * {within})")).where("start >= 0")
+        length = F.when(in_order, F.size("words")).otherwise(two_blocks)
+        around = self._with_stretch(starts, probed, length, max(probed.stats["longest"] or 0, two_blocks))
+        spans = F.when(in_order, F.expr("array((0 AS skipped, size(words) AS length))")).otherwise(_tightest(within))
         return (
-            around.where("size(array_except(words, stretch)) = 0")
-            .selectExpr("*", f"posexplode(slice(stretch, 1, {within})) AS (skipped, head)")
-            .where("array_contains(words, head)")
+            around.where("if(in_order, stretch = words, size(array_except(words, stretch)) = 0)")
+            .select("doc", "query_id", "in_order", "start", F.inline(spans))
             .withColumn("start", F.col("start") + F.col("skipped"))
-            .selectExpr("*", f"slice(stretch, skipped + 1, {within}) AS part")
-            .selectExpr("*", "transform(words, word -> int(array_position(part, word))) AS firsts")
-            .selectExpr("*", "greatest(array_max(firsts), 1) AS length")
-            .where("array_min(firsts) > 0 AND NOT array_contains(slice(part, 2, length - 1), head)")
-            .selectExpr("doc.doc_id", "doc", "query_id", "start", "start + length AS stop")
-            .distinct()
+            .selectExpr("doc.doc_id", "doc", "query_id", "in_order", "start", "start + length AS stop")
         )
 
-    def _with_probes(self, queries: DataFrame, in_order: bool) -> Snapshot:
+    def _with_probes(self, queries: DataFrame) -> Snapshot:
         """Give each query a ``probe``: its rarest terms, each with its ``shift`` from the rarest, word ``lead``.
 
         Overlapping queries mostly get the same probe, and then share its intersection.
         """
-        asked = queries.where(F.size("words") > 0).select("query_id", "words").distinct()
+        asked = queries.where(F.size("words") > 0).select("query_id", "in_order", "words").distinct()
         terms = asked.select("*", F.posexplode("words").alias("offset", "word")).withColumn("term", F.xxhash64("word"))
         frequencies = keep_keys(self.postings, terms, "term").groupBy("term").count()
         by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "offset", "term")))
         rarest = (
             lookup(terms, frequencies, "term", "left")
-            .groupBy("query_id", "words")
+            .groupBy(*asked.columns)
             .agg(F.slice(by_rarity, 1, _RAREST_TERMS).alias("rarest"))
             .where(F.col("rarest")[0]["count"] > 0)
         )
         lead = F.col("rarest")[0]["offset"]
 
         def entry(rare: Column) -> Column:
-            return F.struct(
-                rare["term"].alias("term"), (rare["offset"] - lead if in_order else F.lit(0)).alias("shift")
-            )
+            shift = F.when(F.col("in_order"), rare["offset"] - lead).otherwise(0)
+            return F.struct(rare["term"].alias("term"), shift.alias("shift"))
 
-        probed = rarest.select("query_id", "words", lead.alias("lead"), F.transform("rarest", entry).alias("probe"))
-        ids = {"probe_id": F.xxhash64("probe"), "number": F.monotonically_increasing_id()}
+        probed = rarest.select(*asked.columns, lead.alias("lead"), F.transform("rarest", entry).alias("probe"))
+        ids = {"probe_id": F.xxhash64("probe", "in_order"), "number": F.monotonically_increasing_id()}
         return snapshot(probed.withColumns(ids), longest=F.max(F.size("words")))
 
     def _intersect(self, probed: Snapshot, place: Column) -> DataFrame:
         """Each ``doc_hash`` and ``place`` common to the posting lists of a query's probe, by the query's ``number``."""
-        probes = probed.df.select("probe_id", "probe").distinct()
-        lists = probes.select("probe_id", F.size("probe").alias("lists"), F.posexplode("probe").alias("list", "entry"))
+        probes = probed.df.select("probe_id", "in_order", "probe").distinct()
+        entries = probes.select("*", F.size("probe").alias("lists"), F.posexplode("probe").alias("list", "entry"))
+        lists = entries.select("probe_id", "in_order", "lists", "list", "entry.*")
         # As an aggregation, the intersection collapses the postings of repeated rows before they are shuffled.
         places = materialize(
-            match(self.postings, probed.derive(lists.select("probe_id", "lists", "list", "entry.*")), "term")
+            match(self.postings, probed.derive(lists), "term")
             .select("doc_hash", "probe_id", "lists", "list", place.alias("place"))
             .groupBy("doc_hash", "probe_id", "lists", "place")
             .agg(F.expr("bit_count(bit_or(shiftleft(1, list))) AS found"))
             .where("found = lists")
             .select("doc_hash", "probe_id", "place")
         )
-        return match(places, probed.select("probe_id", "number", "lead"), "probe_id")
+        return match(places, probed.select("probe_id", "number", "in_order", "lead"), "probe_id")
 
     def _with_stretch(self, starts: DataFrame, probed: Snapshot, length: Column, longest: int) -> DataFrame:
         """Give candidates their ``doc``, their query, and as ``stretch`` the document's words from their ``start``."""
@@ -163,5 +162,18 @@ class PhraseIndex:
         passages = texts.select("doc", F.inline(once(all_words, passages_in))).distinct()
         stretch = F.slice("content", F.col("start") - F.col("passage.first") + 1, length).alias("stretch")
         located = shuffled_lookup(starts, passages, "passage")
-        asked = lookup(located, probed.select("number", "query_id", "words"), "number")
-        return asked.select("doc", "query_id", "words", "start", stretch)
+        asked = lookup(located, probed.select("number", "query_id", "in_order", "words"), "number")
+        return asked.select("doc", "query_id", "in_order", "words", "start", stretch)
+
+
+def _tightest(within: int) -> Column:
+    """The parts of a ``stretch`` that hold all ``words``, couldn't be shorter, and start in its first block."""
+    ahead = f"slice(stretch, skipped + 1, {within})"
+    return F.expr(f"""
+        filter(
+            transform(slice(stretch, 1, {within}), (head, skipped) -> (skipped AS skipped, CASE
+                WHEN array_contains(words, head) AND size(array_except(words, {ahead})) = 0
+                THEN array_max(transform(words, word -> int(array_position({ahead}, word))))
+            END AS length)),
+            part -> if(part.length IS NULL, false,
+                NOT array_contains(slice(stretch, part.skipped + 2, part.length - 1), stretch[part.skipped])))""")
