@@ -218,3 +218,34 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trie of the conversations, once each opens with up to five turns of the first of its hundred."""
     graft = Graft(base=F.expr("conv_id - conv_id % 100"), head=F.expr("crc32(string(conv_id)) % 6"))
     return prefix_trie(Corpus(spark, data_dir).read("conversations"), graft).drop("turn_ref")
+
+
+# CRC-32 is spelled out bit by bit: 3988292384 is its reversed polynomial, and 4294967295 its start and its last mask.
+CONVERSATION_TRIE_SQL = """
+WITH original AS MATERIALIZED (
+    SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS turns,
+           flatten([[(ascii(digit)::BIGINT >> place) & 1 FOR place IN range(8)]
+                    FOR digit IN string_split(conv_id::VARCHAR, '')]) AS bits
+    FROM (SELECT *, {role: coalesce(role, ''), text: coalesce(text, '')} AS said FROM conversations)
+    WHERE conv_id IS NOT NULL GROUP BY conv_id),
+heads AS (
+    SELECT conv_id, turns, xor(4294967295, list_reduce(
+        [4294967295] || bits, lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384))) % 6 AS h
+    FROM original),
+rebuilt AS (
+    SELECT own.conv_id, list_concat(coalesce(base.turns[: h], []), own.turns[h + 1 :]) AS turns
+    FROM heads own LEFT JOIN original base ON base.conv_id = own.conv_id - own.conv_id % 100),
+nodes AS MATERIALIZED (
+    SELECT turns[: depth] AS path, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+           string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (depth = len(turns)) AS ends
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM rebuilt) GROUP BY 1, 2),
+children AS (SELECT path[: depth - 1] AS path, count(*) AS n_children FROM nodes WHERE depth > 0 GROUP BY 1),
+subtrees AS (
+    SELECT path[: above] AS path, count_if(n_children IS NULL)::BIGINT AS n_leaves,
+           sum((n_convs - 1) * coalesce(length(path[-1].text), 0))::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS above FROM nodes LEFT JOIN children USING (path)) GROUP BY 1)
+SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs, coalesce(n_children, 0) AS n_children,
+       n_leaves, saved_tokens, sha256(coalesce(node.ends, '')) AS ends_sha256
+FROM nodes node JOIN subtrees USING (path) LEFT JOIN children USING (path)
+LEFT JOIN nodes parent ON parent.depth = node.depth - 1 AND parent.path = node.path[: node.depth - 1]
+"""

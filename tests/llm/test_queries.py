@@ -39,12 +39,13 @@ def sha256(data):
         (queries.best_inner_products, queries.BEST_INNER_PRODUCTS_SQL),
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
         (queries.collocations, queries.COLLOCATIONS_SQL),
+        (queries.conversation_trie, queries.CONVERSATION_TRIE_SQL),
     ],
-    ids=["contamination", "inner products", "passages", "collocations"],
+    ids=["contamination", "inner products", "passages", "collocations", "conversations"],
 )
 def test_query_equals_its_sql(spark, data_dir, query, sql):
     with duckdb.connect() as database:
-        for name in "documents", "benchmark", "embeddings":
+        for name in "documents", "benchmark", "embeddings", "conversations":
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected, found = database.sql(sql), query(spark, data_dir)
         assert found.columns == expected.columns
