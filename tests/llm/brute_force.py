@@ -97,10 +97,10 @@ def mix_targets(sizes, weights, repeats=3):
     return targets | full
 
 
-def known_secrets(text):
-    """The (kind, start, end) of the secrets with a known shape."""
+def known_secrets(text, group=2):
+    """The (kind, start, end) of the secrets with a known shape. An assignment spans that ``group`` of its match."""
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [("assign", *m.span(group)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda secret: secret[1])

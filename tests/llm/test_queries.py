@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -92,12 +93,21 @@ def test_secret_findings(spark, data_dir):
     found = queries.secret_findings(spark, data_dir).collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
-        secrets = brute_force.known_secrets(texts[row.doc_id])
+        secrets = brute_force.known_secrets(texts[row.doc_id], group=0)
         kinds, spelled = Counter(kind for kind, *_ in secrets), [":".join(map(str, secret)) for secret in secrets]
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(spelled).encode()) and set(spelled) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'😀 Token = "{"ab" * 12}" passwd=short', None]
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
+    spans = "assign:2:35,hex:11:35"
+    expected = [(1, 1, 0, 1, sha256(spans.encode()), spans), (2, 0, 0, 0, sha256(b""), "")]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)).collect(), expected)
+
+
 def test_source_mix_takes_about_as_many_words_as_there_are(spark, data_dir):
     plan = queries.source_mix(spark, data_dir).toPandas()
     assert plan.groupby("source").target.first().sum() == pytest.approx(plan["size"].sum())
