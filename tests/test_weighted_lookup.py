@@ -5,6 +5,7 @@ import pytest
 from loglode.operators.core.joins import weighted_lookup
 from loglode.operators.core.snapshots import snapshot
 from loglode.operators.logs.principal_components import ReducedCorpus
+from loglode.operators.logs.syslog import LogCalendar
 from loglode.plans.digest import digest_logs
 from loglode.plans.mining import MiningSettings, mine_logs
 from loglode.session import BROADCAST_BYTES, KEY_SLICE_ROWS, session_conf
@@ -86,3 +87,13 @@ def test_a_projection_depends_only_on_its_line(spark):
     corpus = ReducedCorpus.fit(lines := skewed_log(spark), buckets=50, components=3)
     again = corpus.weights.transform(lines.repartition(7))
     assert rows_of(again, "line_id", "coords") == rows_of(corpus.lines, "line_id", "coords")
+
+
+def test_kept_word_vectors_are_never_stored_line_by_line(spark, tmp_path, checkpoints):
+    settings = MiningSettings("word2vec", "leader", LogCalendar(2025, "UTC"), keep_vectors=True)
+    mined = mine_logs(spark, skewed_log(spark), str(tmp_path), "job", settings).lines
+    wide = [step for step in checkpoints if "array<double>" in step.schema.simpleString()]
+    assert wide and not any("line_id" in step.columns for step in wide)
+    vectors = [tuple(vector) for _, vector in rows_of(mined, "line_id", "vector")]
+    assert vectors[:COMMON_LINES] == vectors[:2] * (COMMON_LINES // 2)
+    assert len(vectors) == COMMON_LINES + RARE_LINES and len(set(vectors)) == 2 + RARE_LINES
