@@ -1,6 +1,7 @@
 """Stop words, vocabularies, vectors, topics and labels. All log lines here are made up for the tests."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -266,3 +267,14 @@ def test_frequent_kinds_survive_a_long_tail_of_rare_ones(spark):
     lines = spark.range(120_000, numPartitions=3).selectExpr(f"'a b c d ' || {kind} AS line")
     found = dict(rows_of(frequent_kinds(lines, min_share=0.005, tolerance=0.001), "kind", "n_lines"))
     assert found == pytest.approx({"": 40_000, "early": 600}, abs=120)
+
+
+def test_a_pass_over_large_topics_returns_one_summary_to_the_driver(spark, monkeypatch):
+    corpus = CountCorpus.of(documents(spark, [f"term{i} term{i + 1}" for i in range(1000)]))
+    corpus = replace(corpus, vectors=snapshot(corpus.vectors.df.repartition(4)))
+    frame_class, fetched = type(corpus.vectors.df), []
+    fetch = frame_class.toArrow
+    monkeypatch.setattr(frame_class, "toArrow", lambda df: fetched.append(fetch(df)) or fetched[-1])
+    model = LdaModel.fit_em(corpus, LdaSettings(iterations=2))
+    assert [summaries.num_rows for summaries in fetched] == [1, 1]
+    assert model.topics.weights.sum() == pytest.approx(2000 + 0.1 * 1001 * 100, rel=1e-5)
