@@ -121,3 +121,15 @@ def test_seeds_picked_region_by_region_are_as_good_as_k_means_plus_plus(spark, s
     coords = blobs(300, size)
     model = fit_kmeans(Sites.of(points_table(spark, coords)), 300, max_iterations=3)
     assert len(model.centers) == 300 and model.costs.sum() < brute_force.kmeans_plus_plus_cost(coords, 300)
+
+
+def test_centers_that_fit_a_task_reach_the_driver_again_only_when_they_move(spark, monkeypatch):
+    coords = blobs(30, 40)
+    sites, start = Sites.of(points_table(spark, coords)), points_table(spark, coords[::30], id_column="site_id")
+    frame_class, fetched, joined = type(start), [], []
+    fetch, lookup = frame_class.toArrow, center_table.lookup
+    monkeypatch.setattr(frame_class, "toArrow", lambda df: fetched.append(fetch(df)) or fetched[-1])
+    monkeypatch.setattr(center_table, "lookup", lambda *given: joined.append(given) or lookup(*given))
+    improved = center_table.improve_centers(sites, start, 4).centers.df
+    assert np.allclose(column(improved, "coords", "site_id"), brute_force.lloyd(coords, coords[::30], 4)[0], rtol=1e-12)
+    assert not joined and sum(part.num_rows for part in fetched if "coords" in part.column_names) < 4 * 40
