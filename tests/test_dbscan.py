@@ -142,3 +142,13 @@ def test_adding_points_in_steps_equals_retraining(spark, small_crowds, tmp_path)
 def test_bad_settings_are_rejected(changes):
     with pytest.raises(ValueError):
         DbscanSettings(**changes)
+
+
+def test_only_the_neighbors_that_training_skipped_are_counted_afterwards(spark, small_crowds, pairs_measured):
+    random = np.random.default_rng(0)
+    coords = np.vstack([random.uniform(10, 1000, (2000, 3)), random.uniform(500, 500.001, (20, 3))])
+    model = dbscan(points_table(spark, coords), DbscanSettings(0.001, 5, "canberra"))
+    pairs_measured()
+    expected = (brute_force.distances(coords, coords, "canberra") <= 0.001).sum(axis=1)
+    assert column(model.with_neighbor_counts(), "n_neighbors") == expected.tolist()
+    assert pairs_measured() < 1000
