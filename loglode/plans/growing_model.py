@@ -90,7 +90,7 @@ class GrowingDbscanModel:
         hood, cores = Neighborhood(sites, settings.eps, settings.metric), sites.where("root IS NOT NULL")
         roots = cores.df.select("site_id", "root")
         if not settings.border_as_noise:
-            beside_a_core = hood.pairs(sites.where("root IS NULL").spread("site_id"), cores)
+            beside_a_core = hood.pairs(sites.where("root IS NULL"), cores)
             roots = roots.union(beside_a_core.groupBy("site_id").agg(F.min("near_root")))
         origin, member_id = _origin_and_id(F.col("key"))
         root_origin, root_id = _origin_and_id(F.col("root"))

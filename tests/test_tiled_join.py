@@ -5,6 +5,7 @@ import pytest
 
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
 from loglode.operators.spatial.neighbors import radius_search
+from loglode.plans.growing_model import GrowingDbscanModel
 from loglode.session import BROADCAST_BYTES, PAIR_SLICE_ROWS, session_conf
 from tests import brute_force
 from tests.support import points_table, rows_of, rows_shuffled, shuffle_sizes
@@ -42,3 +43,11 @@ def test_the_slices_of_a_full_tile_find_each_pair_once(spark):
 def test_density_clustering_shuffles_few_copies_of_a_point(spark, checkpoints):
     dbscan(points_table(spark, SCATTER), DbscanSettings(2, 2, "manhattan"))
     assert most_coords_shuffled(checkpoints) < 2 * len(SCATTER)
+
+
+def test_a_growing_model_shuffles_few_copies_of_a_member(spark, tmp_path, checkpoints):
+    model = GrowingDbscanModel(spark, f"{tmp_path}/model")
+    model.create(dbscan(points_table(spark, SCATTER[:1000]), DbscanSettings(2, 2)))
+    model.add(points_table(spark, SCATTER[1000:], id_column="probe_id"))
+    assert model.members().checkpoint().count() == len(SCATTER)
+    assert most_coords_shuffled(checkpoints) < 2 * len(SCATTER)
