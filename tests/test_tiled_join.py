@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from loglode.operators.clustering.dbscan import DbscanSettings, dbscan
+from loglode.operators.clustering.leader import leader_clusters
 from loglode.operators.spatial.neighbors import radius_search
 from loglode.plans.growing_model import GrowingDbscanModel
 from loglode.session import BROADCAST_BYTES, PAIR_SLICE_ROWS, session_conf
@@ -51,3 +52,8 @@ def test_a_growing_model_shuffles_few_copies_of_a_member(spark, tmp_path, checkp
     model.add(points_table(spark, SCATTER[1000:], id_column="probe_id"))
     assert model.members().checkpoint().count() == len(SCATTER)
     assert most_coords_shuffled(checkpoints) < 2 * len(SCATTER)
+
+
+def test_leader_clustering_shuffles_few_copies_of_a_point(spark, checkpoints):
+    leader_clusters(points_table(spark, SCATTER), 4)
+    assert most_coords_shuffled(checkpoints) < 2 * len(SCATTER)
