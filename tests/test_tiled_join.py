@@ -9,7 +9,7 @@ from loglode.operators.spatial.neighbors import radius_search
 from loglode.plans.growing_model import GrowingDbscanModel
 from loglode.session import BROADCAST_BYTES, PAIR_SLICE_ROWS, session_conf
 from tests import brute_force
-from tests.support import points_table, rows_of, rows_shuffled, shuffle_sizes
+from tests.support import SMALL_CROWDS, points_table, rows_of, rows_shuffled, shuffle_sizes
 
 SCATTER = np.random.default_rng(0).uniform(-40, 40, (2000, 3))
 
@@ -57,3 +57,12 @@ def test_a_growing_model_shuffles_few_copies_of_a_member(spark, tmp_path, checkp
 def test_leader_clustering_shuffles_few_copies_of_a_point(spark, checkpoints):
     leader_clusters(points_table(spark, SCATTER), 4)
     assert most_coords_shuffled(checkpoints) < 2 * len(SCATTER)
+
+
+def test_a_crowd_does_not_cause_the_edges_of_loose_points_to_be_shuffled(spark, checkpoints):
+    lattice = np.indices((12, 12, 12)).reshape(3, -1).T
+    coords = np.vstack([lattice, 100 + SCATTER[:20] / 1000])
+    with session_conf(spark, SMALL_CROWDS):
+        model = dbscan(points_table(spark, coords), DbscanSettings(2, 5))
+    assert max(rows for step in checkpoints for rows in shuffle_sizes(step)) < 3 * len(coords)
+    assert rows_of(model.points.groupBy("cluster_id").count()) == [(1, len(lattice)), (len(lattice) + 1, 20)]
