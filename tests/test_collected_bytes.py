@@ -3,6 +3,16 @@
 import numpy as np
 
 from loglode.operators.logs.hub_terms import Hubs
+from loglode.plans.mining import MiningSettings, mine_logs
+from loglode.session import BROADCAST_BYTES, session_conf
+from loglode.sources.tables import Tables
+from tests.odd_tables import write_tables
+
+LINES = [(i, "log", f"Mar  1 10:00:00 web {'disk error ' * (5 + i % 7)}") for i in range(40)]
+
+
+def plans_of_joins_by_bag(checkpoints):
+    return [step._jdf.queryExecution().executedPlan().toString() for step in checkpoints if "_bag" in step.columns]
 
 
 def test_the_gradients_of_many_hubs_are_added_up_before_they_are_collected(spark, monkeypatch):
@@ -12,3 +22,12 @@ def test_the_gradients_of_many_hubs_are_added_up_before_they_are_collected(spark
     monkeypatch.setattr(type(contexts), "toArrow", lambda df: collected.append(to_arrow(df)) or collected[-1])
     assert np.array_equal(Hubs(spark.range(400), 400, contexts).pull(np.zeros((400, 100))), np.full((400, 100), 0.5))
     assert [sums.num_rows for sums in collected] == [1]
+
+
+def test_the_topics_of_bags_are_not_broadcast_beyond_the_limit(spark, tmp_path, checkpoints):
+    lines = Tables(spark, write_tables(tmp_path, {"syslog_lines": LINES})).read("syslog_lines")
+    settings = MiningSettings("lda_em", k=3, iterations=1, series=False)
+    with session_conf(spark, {BROADCAST_BYTES.key: 0}):
+        assert mine_logs(spark, lines, str(tmp_path), "job", settings).lines.count() == len(LINES)
+    [plan] = plans_of_joins_by_bag(checkpoints)
+    assert "Broadcast" not in plan
