@@ -4,6 +4,7 @@ import numpy as np
 
 from loglode.operators.logs.hub_terms import Hubs
 from loglode.plans.mining import MiningSettings, mine_logs
+from loglode.queries.topics import lda_log_likelihood
 from loglode.session import BROADCAST_BYTES, session_conf
 from loglode.sources.tables import Tables
 from tests.odd_tables import write_tables
@@ -31,3 +32,10 @@ def test_the_topics_of_bags_are_not_broadcast_beyond_the_limit(spark, tmp_path,
         assert mine_logs(spark, lines, str(tmp_path), "job", settings).lines.count() == len(LINES)
     [plan] = plans_of_joins_by_bag(checkpoints)
     assert "Broadcast" not in plan
+
+
+def test_the_mixes_of_bags_are_not_broadcast_beyond_the_limit(spark, tmp_path, checkpoints):
+    with session_conf(spark, {BROADCAST_BYTES.key: 0}):
+        assert lda_log_likelihood(spark, write_tables(tmp_path, {"syslog_lines": LINES})).first().n_lines == len(LINES)
+    [plan] = plans_of_joins_by_bag(checkpoints)
+    assert "Broadcast" not in plan
