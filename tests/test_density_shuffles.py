@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from loglode.functions.metrics import euclidean
-from loglode.operators.clustering.dbscan import DbscanSettings, approximate_dbscan, dbscan
+from loglode.operators.clustering.dbscan import DbscanSettings, approximate_dbscan, cluster_profiles, dbscan
 from loglode.operators.spatial.crowds import Crowds
 from loglode.operators.spatial.grid import SLACK
 from loglode.operators.spatial.neighborhood import Neighborhood
@@ -92,3 +92,13 @@ def test_the_search_for_crowds_shuffles_only_the_cubes_that_are_full(spark, chec
         crowds = Crowds.find(Neighborhood(sites, 2), 4)
     assert rows_of(crowds.balls.df, "crowd_id", "n_sites") == [(len(SCATTER), 20)]
     assert sum(rows_shuffled(step, carrying="array<double>") for step in checkpoints) < 20
+
+
+def test_profiles_leave_the_members_of_large_clusters_in_place(spark):
+    blob, strays = SCATTER / 2, 100 + 10.0 * np.arange(45).reshape(-1, 3)
+    model = dbscan(points_table(spark, np.vstack([blob, strays])), DbscanSettings(3, 1))
+    with session_conf(spark, {BROADCAST_BYTES.key: 500}):
+        profiles = cluster_profiles(model).select("cluster_id", "n_points", "radius")
+    radius = pytest.approx(np.linalg.norm(blob - blob.mean(axis=0), axis=1).max())
+    expected = [(1, len(blob), radius), *((len(blob) + 1 + i, 1, 0) for i in range(len(strays)))]
+    assert_rows_with_few_shuffled(profiles, expected)
