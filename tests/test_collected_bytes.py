@@ -1,13 +1,16 @@
 """What the mining jobs collect or broadcast, which must not grow with the logs. All lines are made up for the tests."""
 
 import numpy as np
+import pytest
 
 from loglode.operators.logs.hub_terms import Hubs
+from loglode.operators.logs.terms import Bags
 from loglode.plans.mining import MiningSettings, mine_logs
 from loglode.queries.topics import lda_log_likelihood
-from loglode.session import BROADCAST_BYTES, session_conf
+from loglode.session import BROADCAST_BYTES, KEY_SLICE_ROWS, session_conf
 from loglode.sources.tables import Tables
 from tests.odd_tables import write_tables
+from tests.support import shuffle_sizes, table
 
 LINES = [(i, "log", f"Mar  1 10:00:00 web {'disk error ' * (5 + i % 7)}") for i in range(40)]
 
@@ -39,3 +42,16 @@ def test_the_mixes_of_bags_are_not_broadcast_beyond_the_limit(spark, tmp_path, c
         assert lda_log_likelihood(spark, write_tables(tmp_path, {"syslog_lines": LINES})).first().n_lines == len(LINES)
     [plan] = plans_of_joins_by_bag(checkpoints)
     assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(("slice_rows", "slices"), [(20, 5), (1000, 1)], ids=["salted", "plain"])
+def test_not_even_the_mixes_of_the_heaviest_bags_are_broadcast_beyond_the_limit(spark, slice_rows, slices):
+    terms = [["disk", "error"], ["error", "disk"]] * 50 + [[f"user{i}"] for i in range(30)] + [[], []]
+    bags = Bags.of(table(spark, enumerate(terms), "line_id long, terms array<string>"))
+    mixes = bags.table.df.selectExpr("bag_id", "array_repeat(double(bag_id), 100) AS mix")
+    with session_conf(spark, {BROADCAST_BYTES.key: 5000, KEY_SLICE_ROWS.key: slice_rows}):
+        lines = bags.to_lines(mixes)
+    bag_ids = [0] * 100 + [*range(100, 130), 130, 130]
+    assert sorted(lines.collect()) == [(line_id, [bag_id] * 100) for line_id, bag_id in enumerate(bag_ids)]
+    assert list(shuffle_sizes(lines, carrying="line_id")) == [len(terms)]
+    assert list(shuffle_sizes(lines, carrying="mix")) == [bags.table.rows + slices - 1]
